@@ -1,0 +1,22 @@
+"""Reading JSON values whose type is only known row by row."""
+
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+
+def json_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    kind = F.schema_of_variant(value)
+    return (
+        F.when(kind == "STRING", "string")
+        .when(kind == "BOOLEAN", "boolean")
+        .when(kind == "VOID", "null")
+        .when(kind.startswith("ARRAY"), "array")
+        .when(kind.startswith("OBJECT"), "object")
+        .when(value.isNotNull(), "number")
+    )
+
+
+def json_text(value: Column) -> Column:
+    """The value if it is a JSON string; null for any other type."""
+    return F.when(F.schema_of_variant(value) == "STRING", value.cast("string"))

@@ -1,0 +1,76 @@
+"""Paths on whatever file system the cluster uses, reached through Spark's Hadoop client."""
+
+from dataclasses import dataclass
+from functools import cached_property
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+@dataclass(frozen=True)
+class Location:
+    """A file or folder. It can be created and moved, but never overwritten or deleted."""
+
+    spark: SparkSession
+    path: str
+
+    def __truediv__(self, name: str) -> "Location":
+        return Location(self.spark, f"{self.path.rstrip('/')}/{name}")
+
+    @property
+    def parent(self) -> "Location":
+        """The enclosing folder."""
+        return Location(self.spark, self.path.rpartition("/")[0])
+
+    def exists(self) -> bool:
+        """Whether anything is at this path."""
+        return self._files.exists(self._hadoop_path)
+
+    def names(self, pattern: str) -> list[str]:
+        """The sorted last path parts of everything that matches a glob below this folder."""
+        return [status.getPath().getName() for status in self._glob(pattern)]
+
+    def last_name(self, pattern: str) -> str | None:
+        """The last of ``names``, without fetching the others from the JVM."""
+        found = self._glob(pattern)
+        return found[-1].getPath().getName() if found else None
+
+    def read_text(self) -> str:
+        """The content of a small file."""
+        stream = self._files.open(self._hadoop_path)
+        try:
+            return self._java("org.apache.commons.io.IOUtils").toString(stream, "UTF-8")
+        finally:
+            stream.close()
+
+    def create_text(self, text: str) -> None:
+        """Create a small file that appears whole or not at all."""
+        draft = self.parent / f"_{uuid4().hex}.draft"
+        stream = self._files.create(draft._hadoop_path, False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        draft.move_to(self)
+
+    def move_to(self, target: "Location") -> None:
+        """Rename this to ``target``, which must not exist yet."""
+        if target.exists():
+            raise FileExistsError(target.path)
+        self._files.mkdirs(target._hadoop_path.getParent())
+        if not self._files.rename(self._hadoop_path, target._hadoop_path):
+            raise OSError(f"Could not move {self.path} to {target.path}")
+
+    def _glob(self, pattern: str):
+        return self._files.globStatus((self / pattern)._hadoop_path) or []
+
+    @cached_property
+    def _hadoop_path(self):
+        return self._java("org.apache.hadoop.fs.Path")(self.path)
+
+    @cached_property
+    def _files(self):
+        return self._hadoop_path.getFileSystem(self.spark._jsc.hadoopConfiguration())
+
+    def _java(self, class_name: str):
+        return getattr(self.spark._jvm, class_name)
