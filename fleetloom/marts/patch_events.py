@@ -73,7 +73,9 @@ def patch_dashboard(
         .withColumn("is_eol", F.coalesce(F.col("eol_date") <= F.lit(as_of), F.lit(False)))
         .selectExpr(*[name for name in LABELS if name != "row_id"])
     )
-    return number_rows(joined, ["activity_id"], "row_id").selectExpr(*LABELS)
+    # The rows of one event differ only in these, so ordering by them makes reruns number alike.
+    tie_breakers = [name for name in LABELS if name in {*states.columns, *builds.columns}]
+    return number_rows(joined, ["activity_id", *tie_breakers], "row_id").selectExpr(*LABELS)
 
 
 PATCH_EVENT_MART = Mart(

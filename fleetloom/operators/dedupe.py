@@ -31,3 +31,13 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
 def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows that share a key are known to be copies of each other."""
     return earliest(frame, keys, keys[:1])
+
+
+def latest_with_totals(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
+) -> DataFrame:
+    """Like ``latest``, followed by aggregates over all of the key's rows, which replace namesakes."""
+    carried = [name for name in frame.columns if name not in {*keys, *totals}]
+    winner = F.max_by(F.struct(*carried), F.struct(*order)).alias("_latest")
+    summed = frame.groupBy(*keys).agg(winner, *[total.alias(name) for name, total in totals.items()])
+    return summed.select(*keys, "_latest.*", *totals)

@@ -69,9 +69,14 @@ _STAGED_KEYS = {
 _STAGED_DETAILS = {key.replace(".", "_"): read(key) for key, read in _STAGED_KEYS.items()}
 
 
+def with_activity_date(logs: DataFrame) -> DataFrame:
+    """Add the event's time as ``activity_date``, null if its epoch is not usable."""
+    return logs.withColumn("activity_date", from_epoch_seconds(logs.date_s))
+
+
 def flatten_activity(logs: DataFrame) -> DataFrame:
     """The log's own fields as flat columns, with ``details`` still as text."""
-    return logs.withColumn("activity_date", from_epoch_seconds(F.col("date_s"))).selectExpr(
+    return with_activity_date(logs).selectExpr(
         "id",
         "pulled_at",
         "lower(entity) AS entity",
@@ -158,7 +163,8 @@ def _parsed(
         .selectExpr(
             *flat.drop("details").columns,
             *_STAGED_DETAILS,
-            *texts,
+            "hresult",
+            *[name for name in texts if name != "hresult"],
             *more,
             "IF(sound, NULL, details) AS broken_details",
         )

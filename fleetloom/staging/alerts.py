@@ -108,6 +108,14 @@ def with_page_cut(
     return skew_join(rows, stops, _LISTING, "left").withColumn("kept", kept).drop("stop_page")
 
 
+def resolved_alert_page_cut(
+    spark: SparkSession, landing: str, history: timedelta = RESOLVED_HISTORY
+) -> DataFrame:
+    """Show where each listing of resolved alerts passes ``history``, and which pages are kept."""
+    pages = resolved_pages(flatten_alerts(read_landed(spark, landing, "alert_feed")))
+    return with_page_cut(pages, pages, history)
+
+
 def context_columns(alerts: DataFrame, limit: int = MAX_CONTEXT_COLUMNS) -> dict[str, list[str]]:
     """The column names for the most frequent context keys, each with the keys that it holds."""
     keys = with_context_map(alerts).select(F.explode(F.map_keys("context")).alias("key"))
