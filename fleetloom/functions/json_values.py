@@ -3,18 +3,23 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# By the first four letters of the SQL type that a JSON value is parsed into.
+_TYPE_NAMES = {
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
 
 def json_type(value: Column) -> Column:
     """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
-    kind = F.schema_of_variant(value)
-    return (
-        F.when(kind == "STRING", "string")
-        .when(kind == "BOOLEAN", "boolean")
-        .when(kind == "VOID", "null")
-        .when(kind.startswith("ARRAY"), "array")
-        .when(kind.startswith("OBJECT"), "object")
-        .when(value.isNotNull(), "number")
-    )
+    names = F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))
+    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 4))
 
 
 def json_text(value: Column) -> Column:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest_with_totals
-from fleetloom.plans.incremental import merge_new_pulls
+from fleetloom.plans.incremental import count_pulls, merge_new_pulls
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.activity import flatten_activity
@@ -42,7 +42,7 @@ def _deliveries(logs: DataFrame) -> DataFrame:
         ["pulled_at"],
         first_pulled_at=F.min("pulled_at"),
         last_pulled_at=F.max("pulled_at"),
-        pull_count=F.count_distinct("pulled_at"),
+        pull_count=count_pulls(F.col("pulled_at")),
     ).drop("pulled_at")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest, latest_with_totals
-from fleetloom.plans.incremental import merge_new_pulls
+from fleetloom.plans.incremental import count_pulls, merge_new_pulls
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.alerts import COPY_ORDER, context_columns, flatten_alerts, widen_context
@@ -40,7 +40,7 @@ def _sightings(feed: DataFrame) -> DataFrame:
         COPY_ORDER,
         first_pulled_at=F.min("pulled_at"),
         last_pulled_at=F.max("pulled_at"),
-        open_pulls=F.expr("count(DISTINCT IF(feed = 'open', pulled_at, NULL))"),
+        open_pulls=count_pulls(F.expr("IF(feed = 'open', pulled_at, NULL)")),
     ).drop(*COPY_ORDER)
 
 

@@ -89,17 +89,15 @@ def device_change_history(
         if any(pull < max(merged) for pull in set(archived) - merged):
             if not merged <= set(archived):
                 raise ValueError("Merging an older pull needs all merged pulls in the archive")
-            table.replace(_joined_versions(_one_pull_versions(archive)), {"pulls": archived})
-    return merge_new_pulls(
-        archive, table, ["uid"], _one_pull_versions, _joined_versions, pulls_per_run
-    )
+            table.replace(_versions(archive), {"pulls": archived})
+    return merge_new_pulls(archive, table, ["uid"], _versions, _joined_versions, pulls_per_run)
 
 
-def _one_pull_versions(records: DataFrame) -> DataFrame:
+def _versions(records: DataFrame) -> DataFrame:
     versions = records.select("*", "antivirus.antivirus_status").selectExpr(
         "uid", "pulled_at AS valid_from", "1L AS pulls", *VERSIONED_COLUMNS
     )
-    return drop_copies(versions, ["uid", "valid_from"])
+    return _joined_versions(drop_copies(versions, ["uid", "valid_from"]))
 
 
 def _joined_versions(versions: DataFrame) -> DataFrame:

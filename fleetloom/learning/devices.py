@@ -101,8 +101,9 @@ def _clustered(devices: DataFrame, measures: list[str], segments: int, count: in
         .sortWithinPartitions("uid")
         .withColumn("features", array_to_vector(F.array(*measures)))
     )
-    model = KMeans(k=segments, seed=1, maxIter=100, tol=1e-3, predictionCol="segment").fit(points)
-    return model.transform(points)
+    # The block solver fails when there are fewer distinct devices than segments.
+    learner = KMeans(k=segments, seed=1, maxIter=100, tol=1e-3, solver="row")
+    return learner.setPredictionCol("segment").fit(points).transform(points)
 
 
 def _log_days_since(time: str) -> Column:

@@ -58,11 +58,9 @@ def with_template(rows: DataFrame, text: str) -> DataFrame:
     rows = materialize(rows.withColumns({"_masked": masked, "_message": F.md5(masked)}))
     messages = rows.groupBy("_message", "_masked").agg(F.count("*").alias("_copies"))
 
-    words = messages.select(
-        "_message",
-        "_copies",
-        F.md5(F.regexp_replace("_masked", _WORD, "w")).alias("shape"),
-        F.posexplode(F.regexp_extract_all("_masked", F.lit(_WORD), 0)).alias("place", "word"),
+    each_word = F.posexplode(F.regexp_extract_all("_masked", F.lit(_WORD), 0))
+    words = messages.withColumn("shape", F.md5(F.regexp_replace("_masked", _WORD, "w"))).select(
+        "_message", "_copies", "shape", each_word.alias("place", "word")
     )
     slot = ["shape", "place", "word"]
     supports = words.groupBy(*slot).agg(F.sum("_copies").alias("support"))

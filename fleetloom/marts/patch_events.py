@@ -50,6 +50,8 @@ LABELS = {
     "no_reboot_last_30_days": "No Reboot Last 30 Days",
 }
 
+_OF_EDITION = ["eol_date", "is_eol", "os_is_lts"]
+
 
 def patch_dashboard(
     activity: DataFrame, devices: DataFrame, releases: DataFrame, as_of: date
@@ -62,20 +64,20 @@ def patch_dashboard(
         "patch_activity_patch_install_start", "patch_activity_patch_install_end"
     )
     events = latest(activity.withColumn("install_minutes", minutes), ["id"], ["pulled_at"])
-    builds = releases.select("os_build", "eol_date", "os_is_lts")
-    taken = {*events.columns, "os_is_lts"}
-    states = devices.selectExpr(
-        "uid AS device_uid", *[name for name in devices.columns if name in LABELS.keys() - taken]
+    editions = releases.withColumn(
+        "is_eol", F.coalesce(releases.eol_date <= F.lit(as_of), F.lit(False))
     )
-    joined = (
-        skew_join(skew_join(events, states, ["device_uid"]), builds, ["os_build"])
-        .withColumnRenamed("id", "activity_id")
-        .withColumn("is_eol", F.coalesce(F.col("eol_date") <= F.lit(as_of), F.lit(False)))
-        .selectExpr(*[name for name in LABELS if name != "row_id"])
+    # A build has a handful of editions, however large the fleet.
+    builds = editions.groupBy("os_build").agg(
+        F.sort_array(F.collect_list(F.struct(*_OF_EDITION))).alias("editions")
     )
-    # The rows of one event differ only in these, so ordering by them makes reruns number alike.
-    tie_breakers = [name for name in LABELS if name in {*states.columns, *builds.columns}]
-    return number_rows(joined, ["activity_id", *tie_breakers], "row_id").selectExpr(*LABELS)
+    shown = [name for name in LABELS if name not in {"row_id", *_OF_EDITION}]
+    of_device = [name for name in shown if name in set(devices.columns) - set(events.columns)]
+    states = devices.selectExpr("uid AS device_uid", *of_device)
+    joined = skew_join(events, skew_join(states, builds, ["os_build"]), ["device_uid"])
+    rows = joined.withColumnRenamed("id", "activity_id").selectExpr(*shown, "editions")
+    # A device may be listed twice; ordering by its columns too makes reruns number alike.
+    return number_rows(rows, ["activity_id", *of_device], "row_id", "editions").selectExpr(*LABELS)
 
 
 PATCH_EVENT_MART = Mart(

@@ -15,6 +15,10 @@ joined AS (
     FROM patch_events e
     JOIN paged_devices d ON d.uid = e.device_uid
     JOIN stage_os_lifecycle r ON r.os_build = d.os_build
+),
+ordered AS (
+    SELECT * EXCLUDE (eol_date, is_eol, os_is_lts), eol_date, os_is_lts, joined AS whole_row
+    FROM joined
     ORDER BY ALL NULLS FIRST
 )
-SELECT row_number() OVER () AS row_id, * FROM joined
+SELECT row_number() OVER () AS row_id, unnest(whole_row) FROM ordered

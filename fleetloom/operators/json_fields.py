@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import FIRST_USABLE_MILLI, LAST_USABLE_MILLI
+from fleetloom.operators.costly import with_column_once
 
 _STRICT = {
     "allowSingleQuotes": "false",
@@ -89,6 +90,8 @@ def unpack(frame: DataFrame, json: Column, fields: Mapping[str, Field]) -> DataF
     The text is parsed once for all fields. Only rows that the parser complains about get a second,
     untyped look, which tells a wrongly typed value from broken syntax.
     """
+    # Most broken text is cut short, and is far cheaper to turn away here than by an exception.
+    json = F.when(F.rtrim(json, F.lit(" \t\r\n")).endswith("}"), json)
     parsed = F.col("_parsed")
     sound = parsed["error"].isNull() | _parse(json, _schema([]))["error"].isNull()
     whole = F.expr("IF(_parsed.ended AND size(_parsed.found) = 1, get(_parsed.found, 0), NULL)")
@@ -97,7 +100,7 @@ def unpack(frame: DataFrame, json: Column, fields: Mapping[str, Field]) -> DataF
         for name, field in fields.items()
     ]
     return (
-        frame.withColumn("_parsed", _parse(json, _schema(fields.values())))
+        with_column_once(frame, "_parsed", _parse(json, _schema(fields.values())))
         .withColumn("_object", F.when(sound, whole))
         .drop("_parsed", *(fields.keys() & set(frame.columns)))
         .selectExpr("*", *columns)

@@ -13,16 +13,24 @@ from fleetloom.session import materialize
 _PLACE_BITS = 33
 
 
-def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str) -> DataFrame:
+def number_rows(
+    frame: DataFrame, order: Sequence[Column | str], name: str, expand: str | None = None
+) -> DataFrame:
     """Add column ``name`` running from 1 in ``order``, without a single-partition window.
 
     Rows are range-sorted and counted within each partition; adding the sizes of the partitions
     before gives the number. The sorted rows are materialized first, because range bounds come from
     a sample and could move if the sort ran twice. One count per partition is collected.
+
+    ``expand`` names an array of structs whose elements become the rows to number. They are spread
+    out only after the sort, which then moves each repeated value once.
     """
-    placed = materialize(frame.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
-    partition = F.shiftright(name, _PLACE_BITS).cast("int")
-    sizes = dict(placed.groupBy(partition).count().collect())
+    ordered = materialize(frame.orderBy(*order)).withColumn("_partition", F.spark_partition_id())
+    weight = F.array_size(expand) if expand else F.lit(1)
+    sizes = dict(ordered.groupBy("_partition").agg(F.zeroifnull(F.sum(weight))).collect())
     in_order = [sizes.get(index, 0) for index in range(max(sizes, default=0))]
     starts = F.from_json(F.lit(json.dumps(list(accumulate(in_order, initial=1)))), "array<bigint>")
-    return placed.withColumn(name, F.get(starts, partition) + F.col(name) % 2**_PLACE_BITS)
+    if expand:
+        ordered = ordered.select("*", F.inline(expand)).drop(expand)
+    place = F.monotonically_increasing_id() % 2**_PLACE_BITS
+    return ordered.withColumn(name, F.get(starts, "_partition") + place).drop("_partition")

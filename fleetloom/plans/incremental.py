@@ -2,7 +2,8 @@
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from fleetloom.sinks.tables import Table
 from fleetloom.sources.landing import of_pulls, pull_times
@@ -24,11 +25,13 @@ def merge_new_pulls(
     """
     merged = merged_pulls(table)
     pending = sorted(set(pull_times(landed)) - set(merged))
-    for run in _runs(pending, pulls_per_run):
+    runs = _runs(pending, pulls_per_run)
+    if not table.exists():
+        merged = runs.pop(0) if runs else []
+        table.replace(summarize(of_pulls(landed, merged)), {"pulls": merged})
+    for run in runs:
         merged = sorted([*merged, *run])
         table.merge(summarize(of_pulls(landed, run)), keys, combine, {"pulls": merged})
-    if not table.exists():
-        table.replace(combine(summarize(landed)))
     return table.read()
 
 
@@ -37,6 +40,15 @@ def merged_pulls(table: Table) -> list[int]:
     return table.progress().get("pulls", [])
 
 
+def count_pulls(pulled_at: Column) -> Column:
+    """An aggregate for the number of distinct pulls.
+
+    Unlike ``count_distinct`` it needs no shuffle of its own, and its set holds at most one entry per
+    scheduled run, however many rows a key has.
+    """
+    return F.size(F.collect_set(pulled_at)).cast("bigint")
+
+
 def _runs(pending: list[int], size: int | None) -> list[list[int]]:
     """By default any backlog is one run, and the newest pull another."""
     if size:

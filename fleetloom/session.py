@@ -7,13 +7,19 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 
-SETTINGS = {
-    "spark.sql.session.timeZone": "UTC",
-    "spark.sql.adaptive.enabled": "true",
-    "spark.sql.adaptive.skewJoin.enabled": "true",
+# Safeguards for this data, which any session gets unless it has a value of its own.
+SAFEGUARDS = {
+    # Sizes guessed from compressed JSON can be a hundred times too small. So broadcast by the guess
+    # only what is tiny, and anything else by the size measured while the query runs.
+    "spark.sql.autoBroadcastJoinThreshold": "256KB",
+    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # A landed page is up to 400 KB, so the default batch of 4,096 rows can outgrow an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     "spark.sql.variant.allowDuplicateKeys": "true",
+}
+
+STARTUP_SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Recording a Python call site for every column costs more than planning the wide projections.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
@@ -25,11 +31,19 @@ SETTINGS = {
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
-    """Start a session tuned for these jobs. They also run on any session with Spark's defaults."""
-    builder = SparkSession.builder.appName("fleetloom").config(map={**SETTINGS, **(settings or {})})
+    """Start a session for these jobs. They also run on any session with adaptive execution on."""
+    builder = SparkSession.builder.appName("fleetloom")
+    builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def apply_safeguards(spark: SparkSession) -> None:
+    """Set those ``SAFEGUARDS`` that the session leaves unset."""
+    for key, value in SAFEGUARDS.items():
+        if spark.conf.get(key, None) is None:
+            spark.conf.set(key, value)
+
+
 def shared_folder(spark: SparkSession) -> str:
     """The scratch folder that every executor can reach, as named by ``spark.checkpoint.dir``.
 

@@ -25,6 +25,7 @@ FILE_TYPES = {
         **_EXACT_TIMES,
         "header": "true",
         "escape": '"',
+        "charToEscapeQuoteEscaping": '"',
         "quoteAll": "true",
         "multiLine": "true",
         "lineSep": "\n",

@@ -38,14 +38,14 @@ class Table:
         """What the last write recorded; empty for a new table."""
         return self._current().get("progress", {})
 
-    def schema(self) -> StructType:
-        """The table's current columns."""
-        return StructType.fromJson(self._committed()["schema"])
+    def folders(self) -> list[str]:
+        """The paths of the plain Parquet folders that hold the current rows."""
+        return [(self.location / folder).path for folder in _folders(self._committed())]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the returned frame."""
         version = self._committed()
-        return self._read(version, version["kept"] + version["written"])
+        return self._read(version, _folders(version))
 
     def read_last_write(self) -> DataFrame:
         """Only the rows that the last write stored."""

@@ -10,6 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import iso_date
+from fleetloom.operators.costly import spread, with_column_once
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -30,7 +31,7 @@ def csv_records(files: DataFrame, text: str, header: Sequence[str]) -> DataFrame
     """
     content = F.regexp_replace(text, "^" + _BYTE_ORDER_MARK, "")
     first_fields = _fields(_without_return(F.regexp_extract(content, _RECORD, 1)))
-    checked = files.withColumns(
+    checked = spread(files).withColumns(
         {
             "_known": first_fields == F.lit(list(header)),
             "_records": F.regexp_extract_all(content, F.lit(_RECORD)),
@@ -39,14 +40,13 @@ def csv_records(files: DataFrame, text: str, header: Sequence[str]) -> DataFrame
     problem = F.when(~F.col("_known"), "wrong_header").when(
         F.size("fields") != len(header), "wrong_field_count"
     )
-    return (
+    records = (
         checked.select("*", F.posexplode_outer("_records").alias("record_no", "record"))
         .where(r"IF(record_no = 0, NOT _known, record NOT IN ('', '\r'))")
         .withColumn("record", _without_return(F.col("record")))
-        .withColumn("fields", _fields(F.col("record")))
-        .withColumn("problem", problem)
-        .drop("_known", "_records")
     )
+    split = with_column_once(records, "fields", _fields(records.record))
+    return split.withColumn("problem", problem).drop("_known", "_records")
 
 
 def typed_field(field: Column, kind: str) -> Column:

@@ -6,11 +6,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from fleetloom.session import apply_safeguards
 from fleetloom.sources.schemas import LANDED_SCHEMAS
 
 
 def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """A landed table, read with its declared schema."""
+    apply_safeguards(spark)
     return spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{landing}/{table}.parquet")
 
 
@@ -18,6 +20,7 @@ def stream_landed(
     spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A landed table as a stream of its files, oldest first."""
+    apply_safeguards(spark)
     reader = spark.readStream.schema(LANDED_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

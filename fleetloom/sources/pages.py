@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.text import mask_json_passwords
+from fleetloom.operators.costly import spread
 from fleetloom.operators.json_fields import Field, documents, is_object, text, unpack
 
 NEXT_PAGE_URL = text("pageDetails", "nextPageUrl")
@@ -22,7 +23,7 @@ def parse_pages(pages: DataFrame, **fields: Field) -> DataFrame:
 
 def page_items(pages: DataFrame, array: str, fields: Mapping[str, Field]) -> DataFrame:
     """One row per element of ``array`` on the readable pages, with the page's own columns."""
-    parsed = parse_pages(pages, items=documents(array))
+    parsed = parse_pages(spread(pages), items=documents(array))
     return unpack_items(parsed.drop("body", "readable"), fields)
 
 
@@ -38,9 +39,8 @@ def unpack_items(
 
 def explode_items(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:
     """Replace column ``items`` by ``item_no`` and ``item``."""
-    # A plain explode makes Spark filter on the array first, and so parse every body twice.
-    rows = parsed.select("*", F.posexplode_outer("items").alias("item_no", "item")).drop("items")
-    return rows if keep_empty else rows.where("item_no IS NOT NULL")
+    explode = F.posexplode_outer if keep_empty else F.posexplode
+    return parsed.select("*", explode("items").alias("item_no", "item")).drop("items")
 
 
 def unreadable_pages(pages: DataFrame) -> DataFrame:

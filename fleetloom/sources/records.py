@@ -28,10 +28,10 @@ def activity_from_pages(pages: DataFrame) -> DataFrame:
     return _records(pages, "activities", "activity_logs", ["pulled_at"], keys)
 
 
-def alerts_from_pages(pages: DataFrame, feed: str) -> DataFrame:
-    """Pages of the 'open' or 'resolved' feed in the layout of ``alert_feed``, likewise."""
+def alerts_from_pages(pages: DataFrame) -> DataFrame:
+    """Alert pages, which name their ``feed``, in the layout of ``alert_feed``, likewise."""
     alerts = _records(
-        pages.withColumn("feed", F.lit(feed)),
+        pages,
         "alerts",
         "alert_feed",
         from_page=["pulled_at", "account_uid", "feed", "page_no"],
