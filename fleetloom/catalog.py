@@ -4,7 +4,11 @@ from fleetloom.history.activity import activity_history_merge
 from fleetloom.history.alerts import alert_context_wide, alert_state_upsert
 from fleetloom.history.devices import device_change_history, device_pull_upsert
 from fleetloom.history.sites import guarded_site_replace
-from fleetloom.history.snapshots import backfill_device_snapshots, snapshot_export_formats
+from fleetloom.history.snapshots import (
+    backfill_device_snapshots,
+    snapshot_export_formats,
+    unarchived_device_records,
+)
 from fleetloom.learning.alerts import learn_alert_ticket_risk
 from fleetloom.learning.devices import learn_device_health_segments, learn_device_offline_risk
 from fleetloom.learning.patches import learn_install_minutes, learn_patch_failure_risk
@@ -15,9 +19,10 @@ from fleetloom.marts.patch_events import mart_patch_events
 from fleetloom.marts.sql_file import mart_from_sql_file
 from fleetloom.plans.refresh import refresh_warehouse
 from fleetloom.quality.devices import device_record_validation
-from fleetloom.quality.pages import landing_page_audit, page_chain_walk
+from fleetloom.quality.pages import feed_freshness, landing_page_audit, page_chain_walk
 from fleetloom.quality.reconciliation import asset_device_reconciliation, site_count_reconciliation
 from fleetloom.quality.schemas import asset_column_types, details_schema_drift
+from fleetloom.reports.accounts import account_license_usage
 from fleetloom.reports.activity import (
     activity_log_search,
     activity_volume_spikes,
@@ -57,6 +62,7 @@ from fleetloom.reports.estimates import (
 from fleetloom.reports.identity import device_identity_groups
 from fleetloom.reports.lifecycle import (
     advisory_affected_devices,
+    client_upgrade_notices,
     eol_exposure_by_site,
     lifecycle_advisory,
     lifecycle_build_picks,
@@ -117,15 +123,18 @@ _JOBS = (
     device_pull_upsert,
     device_change_history,
     guarded_site_replace,
+    unarchived_device_records,
     backfill_device_snapshots,
     snapshot_export_formats,
     device_record_validation,
     landing_page_audit,
+    feed_freshness,
     page_chain_walk,
     site_count_reconciliation,
     asset_device_reconciliation,
     details_schema_drift,
     asset_column_types,
+    account_license_usage,
     activity_log_search,
     job_run_outcomes,
     technician_time_by_site,
@@ -158,6 +167,7 @@ _JOBS = (
     lifecycle_build_picks,
     lifecycle_advisory,
     advisory_affected_devices,
+    client_upgrade_notices,
     eol_exposure_by_site,
     lifecycle_match_gaps,
     patch_text_parse,

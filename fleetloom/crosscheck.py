@@ -1,7 +1,7 @@
 """Independent statements of what the jobs compute, as DuckDB SQL over the landed tables.
 
 Each package keeps them in ``sql/<job>.sql``. They favour plainness over scale, and the tests hold
-every job to its statement. A statement may select from another by its file name, and from the shared
+every job to its statement. A statement may select from another by its file name and from the shared
 steps in ``sql/steps/``, and may use the ``$name(...)`` shorthands below.
 """
 
@@ -17,7 +17,9 @@ _SHORTHANDS = {
     "flag": "if(json_type({0}, {1}) = 'BOOLEAN', json_extract_string({0}, {1}) = 'true', NULL)",
     "integer": "try_cast(if(json_type({0}, {1}) LIKE '%INT', {0} ->> {1}, NULL) AS BIGINT)",
     "number": "try_cast(json_extract({0}, {1})::VARCHAR AS DOUBLE)",
-    "millis": "make_timestamptz(if({0} BETWEEN -9214560000000 AND 9214646399999, {0}, NULL) * 1000)",
+    "millis": (
+        "make_timestamptz(if({0} BETWEEN -9214560000000 AND 9214646399999, {0}, NULL) * 1000)"
+    ),
     "date": "try_cast(if(regexp_full_match({0}, '\\d{{4}}-\\d\\d-\\d\\d'), {0}, NULL) AS DATE)",
     "utc": "make_timestamp(epoch_us({0}))",
     "strip": "regexp_replace({0}, '^[\\s\\pZ]+|[\\s\\pZ]+$', '', 'g')",

@@ -1,4 +1,4 @@
-"""Writing the device archive out as dated snapshots."""
+"""The device archive: adding a pull to it, and writing it out as dated snapshots."""
 
 from collections.abc import Collection, Sequence
 from datetime import datetime
@@ -12,7 +12,8 @@ from fleetloom.plans.staging import unstaged
 from fleetloom.session import concurrently, materialize
 from fleetloom.sinks.snapshots import FILE_TYPES, Source
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import read_landed
+from fleetloom.sources.landing import of_pulls, pull_times, read_landed
+from fleetloom.sources.records import archivable_devices
 from fleetloom.staging.devices import DEVICES, device_history, staged_devices
 
 EXPORT = Source("rmm", "device_export")
@@ -29,6 +30,17 @@ EXPORT_COLUMNS = [
 ]
 
 
+def unarchived_device_records(spark: SparkSession, landing: str) -> DataFrame:
+    """Turn landed device pages into the records that the archive still lacks, in its own layout.
+
+    Appending the result to ``device_snapshots`` archives the pull; after that the result is empty.
+    """
+    pages = read_landed(spark, landing, "device_pages")
+    archived = of_pulls(read_landed(spark, landing, "device_snapshots"), pull_times(pages))
+    keys = archived.select("uid", "pulled_at").distinct()
+    return archivable_devices(pages).join(keys, keys.columns, "left_anti").select(archived.columns)
+
+
 def backfill_device_snapshots(
     spark: SparkSession,
     landing: str,

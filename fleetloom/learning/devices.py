@@ -16,6 +16,7 @@ from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.devices import active_devices, device_history
 
 _DEVICES_PER_TASK = 500_000
+_MIN_TASKS = 8
 
 
 def learn_device_offline_risk(
@@ -23,7 +24,7 @@ def learn_device_offline_risk(
 ) -> DataFrame:
     """Predict which devices will be offline at their next pull, and so miss maintenance.
 
-    The model learns from records whose sequel was known by ``split``, and scores those from then on.
+    The model learns from records whose sequel was known by ``split``, and scores later ones.
     """
     in_order = Window.partitionBy("uid").orderBy("pulled_at")
     online, boundary = F.col("online"), F.lit(in_utc(split))
@@ -73,7 +74,10 @@ def learn_device_health_segments(
     ).first()
     scaling = {name: (mean or 0.0, sd or 0.0) for name, (mean, sd) in zip(measures, moments)}
     scaled = devices.withColumns(
-        {name: (F.col(name) - mean) / sd if sd else F.lit(0.0) for name, (mean, sd) in scaling.items()}
+        {
+            name: (F.col(name) - mean) / sd if sd else F.lit(0.0)
+            for name, (mean, sd) in scaling.items()
+        }
     )
     members = _clustered(scaled, list(measures), segments, count)
 
@@ -97,7 +101,7 @@ def _clustered(devices: DataFrame, measures: list[str], segments: int, count: in
     # k-means draws its first centres partition by partition. A layout that follows from the uids
     # alone makes reruns agree, however the input files or the cluster are divided.
     points = (
-        devices.repartition(ceil(count / _DEVICES_PER_TASK), "uid")
+        devices.repartition(max(ceil(count / _DEVICES_PER_TASK), _MIN_TASKS), "uid")
         .sortWithinPartitions("uid")
         .withColumn("features", array_to_vector(F.array(*measures)))
     )

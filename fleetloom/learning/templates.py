@@ -77,7 +77,8 @@ def with_template(rows: DataFrame, text: str) -> DataFrame:
         "words",
         lambda one: F.when(one["support"] > F.col("enough"), one["word"]).otherwise(ANY_WORD),
     )
-    pieces = F.zip_with(F.split("_masked", _WORD), wording, lambda gap, word: F.concat_ws("", gap, word))
+    gaps = F.split("_masked", _WORD)
+    pieces = F.zip_with(gaps, wording, lambda gap, word: F.concat_ws("", gap, word))
     templates = messages.join(weighed, "_message", "left").select(
         "_message", F.array_join(pieces, "").alias("template")
     )

@@ -11,7 +11,8 @@ joined AS (
            (round((epoch_ms(patch_activity_patch_install_end)
                    - epoch_ms(patch_activity_patch_install_start)) / 6)::BIGINT * 0.0001
            )::DECIMAL(18, 4) AS install_minutes,
-           last_audit_date, no_audit_last_30_days, offline_last_30_days, no_reboot_last_30_days
+           last_audit_date, no_audit_last_30_days, offline_last_30_days, no_reboot_last_30_days,
+           [page_id, item_no] AS listing
     FROM patch_events e
     JOIN paged_devices d ON d.uid = e.device_uid
     JOIN stage_os_lifecycle r ON r.os_build = d.os_build
@@ -21,4 +22,5 @@ ordered AS (
     FROM joined
     ORDER BY ALL NULLS FIRST
 )
-SELECT row_number() OVER () AS row_id, unnest(whole_row) FROM ordered
+SELECT * EXCLUDE (listing)
+FROM (SELECT row_number() OVER () AS row_id, unnest(whole_row) FROM ordered)

@@ -28,6 +28,17 @@ def latest(frame: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataF
     return earliest(frame, keys, [F.desc(name) for name in order])
 
 
+def still_latest(chosen: DataFrame, everything: DataFrame, key: str, order: str) -> DataFrame:
+    """Those ``chosen`` rows that no row of ``everything`` supersedes, one per key.
+
+    This equals filtering after ``latest``, but lets the filter reach the scan: of all other rows,
+    only the key and the order are read.
+    """
+    newest = everything.groupBy(key).agg(F.max(order).alias("_newest"))
+    paired = latest(chosen, [key], [order]).join(newest, key)
+    return paired.where(F.col(order) >= F.col("_newest")).drop("_newest")
+
+
 def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key, where rows that share a key are known to be copies of each other."""
     return earliest(frame, keys, keys[:1])
@@ -36,8 +47,8 @@ def drop_copies(frame: DataFrame, keys: Sequence[str]) -> DataFrame:
 def latest_with_totals(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], **totals: Column
 ) -> DataFrame:
-    """Like ``latest``, followed by aggregates over all of the key's rows, which replace namesakes."""
+    """Like ``latest``, with aggregates over all of the key's rows, which replace namesakes."""
     carried = [name for name in frame.columns if name not in {*keys, *totals}]
     winner = F.max_by(F.struct(*carried), F.struct(*order)).alias("_latest")
-    summed = frame.groupBy(*keys).agg(winner, *[total.alias(name) for name, total in totals.items()])
-    return summed.select(*keys, "_latest.*", *totals)
+    named = [total.alias(name) for name, total in totals.items()]
+    return frame.groupBy(*keys).agg(winner, *named).select(*keys, "_latest.*", *totals)

@@ -8,17 +8,14 @@ and a missing or wrongly typed value is null without harming its neighbours.
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import FIRST_USABLE_MILLI, LAST_USABLE_MILLI
 from fleetloom.operators.costly import with_column_once
 
-_STRICT = {
-    "allowSingleQuotes": "false",
-    "allowNonNumericNumbers": "false",
-    "columnNameOfCorruptRecord": "error",
-}
+_STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
+    'columnNameOfCorruptRecord', 'error')"""
 
 
 @dataclass(frozen=True)
@@ -84,39 +81,42 @@ def is_object() -> Field:
     return Field((), "", "{0} IS NOT NULL")
 
 
-def unpack(frame: DataFrame, json: Column, fields: Mapping[str, Field]) -> DataFrame:
-    """Add one column per field of the JSON object in ``json``, replacing any of the same name.
+def unpack(frame: DataFrame, json: str, fields: Mapping[str, Field]) -> DataFrame:
+    """Add one column per field of a JSON object, replacing any column of the same name.
 
-    The text is parsed once for all fields. Only rows that the parser complains about get a second,
-    untyped look, which tells a wrongly typed value from broken syntax.
+    ``json`` is a column name or SQL expression. Its text is parsed once for all fields. Only rows
+    that the parser complains about get a second, untyped look, which tells a wrongly typed value
+    from broken syntax.
     """
-    # Most broken text is cut short, and is far cheaper to turn away here than by an exception.
-    json = F.when(F.rtrim(json, F.lit(" \t\r\n")).endswith("}"), json)
-    parsed = F.col("_parsed")
-    sound = parsed["error"].isNull() | _parse(json, _schema([]))["error"].isNull()
-    whole = F.expr("IF(_parsed.ended AND size(_parsed.found) = 1, get(_parsed.found, 0), NULL)")
+    sound = f"_parsed.error IS NULL OR {_parse(json, [])}.error IS NULL"
+    whole = f"_parsed.ended AND size(_parsed.found) = 1 AND ({sound})"
     columns = [
         f"{field.finish.format('.'.join(['_object', *map(_quoted, field.path)]))} AS {name}"
         for name, field in fields.items()
     ]
+    replaced = ["_parsed", *(name for name in frame.columns if name in fields)]
     return (
-        with_column_once(frame, "_parsed", _parse(json, _schema(fields.values())))
-        .withColumn("_object", F.when(sound, whole))
-        .drop("_parsed", *(fields.keys() & set(frame.columns)))
-        .selectExpr("*", *columns)
-        .drop("_object")
+        with_column_once(frame, "_parsed", F.expr(_parse(json, fields.values())))
+        .selectExpr(
+            f"* EXCEPT ({', '.join(replaced)})",
+            f"IF({whole}, get(_parsed.found, 0), NULL) AS _object",
+        )
+        .selectExpr("* EXCEPT (_object)", *columns)
     )
 
 
-def unpack_array(frame: DataFrame, json: Column, name: str, kind=documents) -> DataFrame:
+def unpack_array(frame: DataFrame, json: str, name: str, kind=documents) -> DataFrame:
     """Add the bare JSON array in ``json`` as column ``name``; null if it is anything else."""
-    return unpack(frame, F.concat(F.lit('{"items":'), json, F.lit("}")), {name: kind("items")})
+    return unpack(frame, f"""concat('{{"items":', {json}, '}}')""", {name: kind("items")})
 
 
-def _parse(json: Column, schema: str) -> Column:
-    """Parse ``json`` inside a wrapper whose last key is reached only if nothing else follows it."""
-    wrapped = F.concat(F.lit('{"found":['), json, F.lit('],"ended":true}'))
-    return F.from_json(wrapped, f"found array<{schema}>, ended boolean, error string", _STRICT)
+def _parse(json: str, fields: Iterable[Field]) -> str:
+    """SQL that parses ``json`` in a wrapper whose last key is reached only if nothing trails."""
+    # Most broken text is cut short, which is far cheaper to notice here than by an exception.
+    closed = rf"endswith(trim(TRAILING ' \t\r\n' FROM {json}), '}}')"
+    wrapped = f"""concat('{{"found":[', {json}, '],"ended":true}}')"""
+    schema = f"found array<{_schema(fields)}>, ended boolean, error string"
+    return f"from_json(IF({closed}, {wrapped}, NULL), {schema!r}, {_STRICT})"
 
 
 def _schema(fields: Iterable[Field], depth: int = 0) -> str:

@@ -43,8 +43,8 @@ def merged_pulls(table: Table) -> list[int]:
 def count_pulls(pulled_at: Column) -> Column:
     """An aggregate for the number of distinct pulls.
 
-    Unlike ``count_distinct`` it needs no shuffle of its own, and its set holds at most one entry per
-    scheduled run, however many rows a key has.
+    Unlike ``count_distinct`` it needs no shuffle of its own, and its set holds at most one entry
+    per scheduled run, however many rows a key has.
     """
     return F.size(F.collect_set(pulled_at)).cast("bigint")
 

@@ -41,10 +41,14 @@ def device_record_validation(
         F.any_value(F.struct(*records.columns)).alias("record"), F.count("*").alias("copies")
     )
     rules = F.array_compact(F.array(F.when(copies.copies > 1, "repeated"), *breaches))
-    judged = materialize(copies.select("record.*", "copies").withColumn("rules", rules))
+    judged = materialize(
+        copies.select("record.*", "record", "copies")
+        .withColumn("rules", rules)
+        .selectExpr("pulled_at", "rules", "copies", "IF(size(rules) > 0, record, NULL) AS record")
+    )
 
     target = Warehouse(spark, warehouse)
-    failing = judged.where("size(rules) > 0")
+    failing = judged.where("size(rules) > 0").select("record.*", "copies", "rules")
     per_pull = judged.groupBy("pulled_at").agg(
         F.expr("count_if(size(rules) = 0) AS passed"), F.expr("count_if(size(rules) > 0) AS failed")
     )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.text import mask_json_passwords
+from fleetloom.functions.times import HOUR, micros, micros_between
 from fleetloom.operators.graphs import shortest_hops
 from fleetloom.operators.joins import skew_join
 from fleetloom.operators.json_fields import documents
@@ -60,6 +61,34 @@ def landing_page_audit(
     return audit.drop("http_status", "body")
 
 
+def feed_freshness(spark: SparkSession, landing: str) -> DataFrame:
+    """Show per feed and account how current the data is, to notice extracts that quietly stopped.
+
+    A pull is sound if all its pages are readable. ``hours_behind`` is the time from the account's
+    last sound pull to the feed's newest pull for any account.
+    """
+
+    def readability(table: str) -> DataFrame:
+        pages = parse_pages(read_landed(spark, landing, table))
+        return pages.selectExpr(f"'{table}' AS source", "account_uid", "pulled_at", "readable")
+
+    accounts = materialize(
+        reduce(DataFrame.union, map(readability, EXPECTED_ARRAYS))
+        .groupBy("source", "account_uid", "pulled_at")
+        .agg(F.bool_and("readable").alias("sound"))
+        .groupBy("source", "account_uid")
+        .agg(
+            F.count("*").alias("pulls"),
+            F.count_if("sound").alias("sound_pulls"),
+            F.max("pulled_at").alias("last_pull"),
+            F.expr("max(IF(sound, pulled_at, NULL)) AS last_sound_pull"),
+        )
+    )
+    feeds = accounts.groupBy("source").agg(F.max("last_pull").alias("newest"))
+    behind = micros_between("last_sound_pull", "newest") / micros(HOUR)
+    return skew_join(accounts, feeds, ["source"]).withColumn("hours_behind", behind).drop("newest")
+
+
 def page_chain_walk(spark: SparkSession, landing: str) -> DataFrame:
     """Follow next-page links from each listing's first page, to see where chains break.
 

@@ -15,8 +15,8 @@ from fleetloom.staging.assets import ASSET_COLUMNS, asset_records
 
 
 def details_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
-    """Inventory the keys and value types in activity details, with when and how often they occur."""
-    events = unpack(latest_events(spark, landing), F.col("details"), {"fields": members()})
+    """List the keys and value types in activity details, with when and how often they occur."""
+    events = unpack(latest_events(spark, landing), "details", {"fields": members()})
     fields = events.selectExpr(
         "category",
         "pulled_at",

@@ -6,7 +6,8 @@ WITH judged AS (
         if(category IS NULL, 'no_category', NULL),
         if(patches_approved_pending >= 0 AND patches_installed >= 0, NULL, 'bad_patch_counts'),
         if(list_count([seen_ms, reboot_ms, audit_ms, creation_ms])
-           > list_count([last_seen, last_reboot, last_audit_date, creation_date]), 'bad_epoch', NULL)
+           > list_count([last_seen, last_reboot, last_audit_date, creation_date]),
+           'bad_epoch', NULL)
     ] AS rules
     FROM archived_devices
     JOIN (SELECT uid, pulled_at, count(*) AS copies FROM device_snapshots GROUP BY ALL)

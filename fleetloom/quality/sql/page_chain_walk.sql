@@ -24,6 +24,7 @@ SELECT source, page_id, hops,
             WHEN targets IS NULL THEN 'dangling'
             ELSE 'linked' END AS link_state
 FROM listed
-LEFT JOIN (SELECT source, page_id, min(hops) AS hops FROM walks GROUP BY ALL) USING (source, page_id)
+LEFT JOIN (SELECT source, page_id, min(hops) AS hops FROM walks GROUP BY ALL)
+    USING (source, page_id)
 LEFT JOIN (SELECT source, page_id, count(*) AS targets FROM links GROUP BY ALL)
     USING (source, page_id)

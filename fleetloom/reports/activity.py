@@ -3,15 +3,18 @@
 from collections.abc import Sequence
 from datetime import UTC, datetime, timedelta
 from functools import reduce
+from math import ceil
 from operator import and_
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import in_utc, utc_day
+from fleetloom.operators.dedupe import still_latest
 from fleetloom.operators.numbering import number_rows
 from fleetloom.operators.sessions import sessions
-from fleetloom.staging.activity import latest_events
+from fleetloom.sources.landing import read_landed
+from fleetloom.staging.activity import flatten_activity, latest_events
 
 # Job statuses, lower-cased, with the column that counts each.
 JOB_OUTCOMES = {
@@ -51,12 +54,13 @@ def activity_log_search(
     }
     tests = [F.col(name).isin(*values) for name, values in allowed.items() if values is not None]
     if since:
-        tests.append(time >= F.lit(in_utc(since)))
+        tests += [time.isNotNull(), F.col("date_s") >= ceil(in_utc(since).timestamp())]
     if until:
-        tests.append(time < F.lit(in_utc(until)))
-    found = latest_events(spark, landing).where(reduce(and_, tests, F.lit(True)))
+        tests += [time.isNotNull(), F.col("date_s") < ceil(in_utc(until).timestamp())]
+    events = flatten_activity(read_landed(spark, landing, "activity_logs"))
+    found = still_latest(events.where(reduce(and_, tests, F.lit(True))), events, "id", "pulled_at")
     by_time = time.desc_nulls_last() if order == "desc" else time.asc_nulls_last()
-    numbered = number_rows(found.drop("pulled_at", "details"), [by_time, "id"], "seq")
+    numbered = number_rows(found.drop("pulled_at", "date_s", "details"), [by_time, "id"], "seq")
     return numbered.selectExpr("id", "seq", "* EXCEPT (id, seq)")
 
 

@@ -32,7 +32,7 @@ def device_identity_groups(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def _shared_traits(records: DataFrame) -> DataFrame:
-    """Link each holder of a trait to its least holder: n links, where pairs would need n squared."""
+    """Link each holder of a trait to its least holder, rather than all holders in pairs."""
 
     def trait(scope: str, column: str):
         value = match_key(F.col(column)).alias("value")

@@ -22,6 +22,10 @@ from fleetloom.staging.lifecycle import (
 
 NOTICE_LIST_LENGTH = 10
 NOTICE_PERIOD = timedelta(days=7)
+NOTICE_TEXT = (
+    "Support for Windows release %s ended on %s. %d of your computers still %s it or an older "
+    "release. We will start upgrading on %s."
+)
 WORKSTATION_MARKS = ("(W)", "(E)(W)")
 
 # The notice reads the list 'eol' before 'newest', which is also their alphabetical order.
@@ -109,6 +113,27 @@ def advisory_affected_devices(
     )
 
 
+def client_upgrade_notices(
+    spark: SparkSession, landing: str, as_of: date = DEFAULT_AS_OF
+) -> DataFrame:
+    """Write the upgrade notice for each client and ended release that its desktops still run."""
+    start = F.lit(as_of + NOTICE_PERIOD)
+    devices = F.count("*")
+    notice = F.format_string(
+        NOTICE_TEXT,
+        F.col("ended_release"),
+        spoken_date(F.col("support_date")),
+        devices,
+        F.when(devices == 1, "runs").otherwise("run"),
+        spoken_date(start),
+    )
+    return (
+        advisory_affected_devices(spark, landing, as_of)
+        .groupBy("site_uid", "ended_release", "support_date")
+        .agg(devices.alias("devices"), start.alias("upgrades_start"), notice.alias("notice"))
+    )
+
+
 def eol_exposure_by_site(
     spark: SparkSession, landing: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 WITH spans AS (
     SELECT account_uid, $utc(raised_at)::DATE AS opens,
-           if(resolved, if(resolved_at >= raised_at, $utc(resolved_at)::DATE, opens), NULL) AS closes
+           if(resolved, if(resolved_at >= raised_at, $utc(resolved_at)::DATE, opens), NULL)
+               AS closes
     FROM newest_alerts
     WHERE raised_at IS NOT NULL
 ),

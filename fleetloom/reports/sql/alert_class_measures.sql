@@ -14,7 +14,8 @@ SELECT alert_uid, alert_class,
        $number(resource, '/percentage') AS usage_percentage,
        $text(resource, '/type') AS resource_type,
        $text(service, '/serviceName') AS service_name,
-       if(alert_class = 'online_offline_status_ctx', 'OFFLINE', $text(service, '/status')) AS status,
+       if(alert_class = 'online_offline_status_ctx', 'OFFLINE', $text(service, '/status'))
+           AS status,
        len(json_keys(script))::INT AS sample_count,
        script::VARCHAR AS samples
 FROM classed

@@ -1,5 +1,6 @@
 WITH paused AS (
-    SELECT *, timestamp_ms - lag(timestamp_ms) OVER (PARTITION BY site_uid ORDER BY raised_at) AS lull
+    SELECT *,
+           timestamp_ms - lag(timestamp_ms) OVER (PARTITION BY site_uid ORDER BY raised_at) AS lull
     FROM newest_alerts
     WHERE site_uid IS NOT NULL AND raised_at IS NOT NULL
 ),

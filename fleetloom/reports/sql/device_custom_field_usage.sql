@@ -2,7 +2,9 @@ WITH newest AS (
     SELECT DISTINCT ON (uid) account_uid, udf FROM device_snapshots ORDER BY uid, pulled_at DESC
 ),
 fields AS (
-    UNPIVOT (SELECT account_uid, count(*) OVER (PARTITION BY account_uid) AS fleet, udf.* FROM newest)
+    UNPIVOT (
+        SELECT account_uid, count(*) OVER (PARTITION BY account_uid) AS fleet, udf.* FROM newest
+    )
     ON COLUMNS('^udf') INTO NAME field VALUE content
 ),
 counts AS (

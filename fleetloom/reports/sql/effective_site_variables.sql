@@ -13,4 +13,6 @@ SELECT account_uid, pulled_at, site_uid, name, value, masked,
             ELSE 'override' END AS origin
 FROM offers
 WINDOW same_name AS (PARTITION BY account_uid, pulled_at, site_uid, name)
-QUALIFY row_number() OVER (same_name ORDER BY own DESC, page_no DESC, page_id DESC, item_no DESC) = 1
+QUALIFY 1 = row_number() OVER (
+    same_name ORDER BY own DESC, page_no DESC, page_id DESC, item_no DESC
+)

@@ -1,5 +1,6 @@
 SELECT site_id,
-       (row_number() OVER (PARTITION BY site_id ORDER BY count(*) DESC, hresult))::INT AS error_rank,
+       (row_number() OVER (PARTITION BY site_id ORDER BY count(*) DESC, hresult))::INT
+           AS error_rank,
        hresult, count(*) AS failures, count(DISTINCT device_id) AS devices,
        count(*) / sum(count(*)) OVER (PARTITION BY site_id) AS share
 FROM newest_events

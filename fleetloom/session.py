@@ -27,6 +27,8 @@ STARTUP_SETTINGS = {
     "spark.ui.showConsoleProgress": "false",
 }
 
+_MAX_THREADS = 12
+
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
@@ -68,6 +70,7 @@ def materialize(frame: DataFrame) -> DataFrame:
 
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, wait for all, and raise the first failure if any."""
-    with ThreadPoolExecutor(max(len(actions), 1)) as pool:
-        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    as_caller = inheritable_thread_target(spark)
+    with ThreadPoolExecutor(_MAX_THREADS) as pool:
+        futures = [pool.submit(as_caller(action)) for action in actions]
     return [future.result() for future in futures]

@@ -4,6 +4,7 @@
 
 from dataclasses import dataclass
 from datetime import UTC, datetime
+from functools import partial
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetloom.functions.times import utc_text
+from fleetloom.session import concurrently
 from fleetloom.sinks.location import Location
 from fleetloom.sinks.tables import write_counted
 
@@ -67,8 +69,8 @@ class Draft:
 class Snapshots:
     """The snapshots of one source in one file type. Pulls are named by their epoch second.
 
-    Any number of pulls are drafted by a single Spark job and then moved to their dated paths one by
-    one, so a snapshot that exists is complete.
+    Any number of pulls are drafted by a single Spark job and then each is moved to its dated
+    path, so a snapshot that exists is complete.
     """
 
     def __init__(self, root: Location, source: Source, file_type: str = "parquet"):
@@ -120,11 +122,14 @@ class Snapshots:
     def publish(self, draft: Draft) -> int:
         """Move a draft's pulls into place. A snapshot they replace is kept under _superseded."""
         new = set(self.missing(draft.pulls))
-        for pull in draft.pulls:
+
+        def move(pull: int) -> None:
             target = self._root / self.path(pull)
             if pull not in new:
                 target.move_to(self._root / "_superseded" / uuid4().hex / self.path(pull))
             draft.folder(pull).move_to(target)
+
+        concurrently(self._root.spark, *[partial(move, pull) for pull in draft.pulls])
         return draft.row_count
 
     def write(self, rows: DataFrame) -> int:

@@ -23,7 +23,7 @@ class Table:
 
     ``progress`` is a job's own record of what a write covered, such as merged pulls or a batch
     number. It is committed together with the rows, which is what makes replays harmless.
-    With ``day``, rows are filed in one folder per day, so a merge rewrites only the days it touches.
+    With ``day``, rows are filed in one folder per day, and a merge rewrites only those it touches.
     """
 
     def __init__(self, location: Location, day: Column | None = None):

@@ -8,17 +8,13 @@ from pyspark.sql.types import StructType
 
 from fleetloom.functions.times import in_utc
 from fleetloom.sources.pages import NEXT_PAGE_URL, parse_pages
-from fleetloom.sources.records import (
-    activity_from_pages,
-    alerts_from_pages,
-    device_records_from_pages,
-)
+from fleetloom.sources.records import activity_from_pages, alerts_from_pages, archivable_devices
 from fleetloom.sources.schemas import LANDED_SCHEMAS
 
 _RECORD_TABLES = {
     "activity_logs": activity_from_pages,
     "alert_feed": alerts_from_pages,
-    "device_snapshots": device_records_from_pages,
+    "device_snapshots": archivable_devices,
 }
 
 
@@ -59,7 +55,12 @@ def read_pull_files(
 
 
 def land_pull_files(
-    spark: SparkSession, landing: str, folder: str, table: str, account_uid: str, pulled_at: datetime
+    spark: SparkSession,
+    landing: str,
+    folder: str,
+    table: str,
+    account_uid: str,
+    pulled_at: datetime,
 ) -> None:
     """Append one pull's files to a table of the landing folder."""
     rows = read_pull_files(spark, folder, table, account_uid, pulled_at)

@@ -17,7 +17,7 @@ NEXT_PAGE_URL = text("pageDetails", "nextPageUrl")
 
 def parse_pages(pages: DataFrame, **fields: Field) -> DataFrame:
     """Add ``readable`` and the given fields of the body, which are null on unreadable pages."""
-    body = F.expr("IF(http_status = 200, body, NULL)")
+    body = "IF(http_status = 200, body, NULL)"
     return unpack(pages, body, {"readable": is_object(), **fields})
 
 
@@ -34,7 +34,7 @@ def unpack_items(
 
     With ``keep_empty``, a row without elements stays, with nulls for all of these.
     """
-    return unpack(explode_items(parsed, keep_empty), F.col("item"), fields).drop("item")
+    return unpack(explode_items(parsed, keep_empty), "item", fields).drop("item")
 
 
 def explode_items(parsed: DataFrame, keep_empty: bool = False) -> DataFrame:

@@ -8,8 +8,9 @@ from collections.abc import Collection, Mapping
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StructField, StructType
 
+from fleetloom.operators.dedupe import latest
 from fleetloom.operators.json_fields import Field, flag, integer, raw, text
 from fleetloom.sources.pages import page_items
 from fleetloom.sources.schemas import LANDED_SCHEMAS
@@ -22,6 +23,12 @@ def device_records_from_pages(pages: DataFrame) -> DataFrame:
     return _records(pages, "devices", "device_snapshots", ["pulled_at", "account_uid"])
 
 
+def archivable_devices(pages: DataFrame) -> DataFrame:
+    """One record per device and pull, as last listed, if it has all the keys the archive needs."""
+    records = device_records_from_pages(pages).dropna(subset=["id", "uid", "site_id", "site_uid"])
+    return latest(records, ["uid", "pulled_at"], ["page_id", "item_no"]).drop("page_id", "item_no")
+
+
 def activity_from_pages(pages: DataFrame) -> DataFrame:
     """Activity pages in the layout of ``activity_logs``, after ``page_id`` and ``item_no``."""
     keys = {"date_s": "date", "user_info": "user"}
@@ -55,19 +62,18 @@ def _records(
     """``keys`` names the JSON keys that don't follow the rule; ``as_json`` columns stay text."""
     fields: dict[str, Field] = {}
 
-    def rebuild(name: str, kind, outer: tuple[str, ...]) -> str:
-        path = (*outer, (keys or {}).get(name) or _camel(name))
-        if isinstance(kind, StructType):
-            inner = [f"{rebuild(one.name, one.dataType, path)} AS {one.name}" for one in kind]
-            return f"struct({', '.join(inner)})"
+    def rebuild(column: StructField, *outer: str) -> str:
+        path = (*outer, (keys or {}).get(column.name) or _camel(column.name))
+        if isinstance(column.dataType, StructType):
+            inner = ", ".join(rebuild(part, *path) for part in column.dataType)
+            return f"struct({inner}) AS {column.name}"
         leaf = f"_field{len(fields)}"
-        fields[leaf] = (raw if name in as_json else _READERS[kind.simpleString()])(*path)
-        return leaf
+        reader = raw if column.name in as_json else _READERS[column.dataType.simpleString()]
+        fields[leaf] = reader(*path)
+        return f"{leaf} AS {column.name}"
 
-    columns = [
-        f"{one.name if one.name in from_page else rebuild(one.name, one.dataType, ())} AS {one.name}"
-        for one in StructType.fromDDL(LANDED_SCHEMAS[table])
-    ]
+    schema = StructType.fromDDL(LANDED_SCHEMAS[table])
+    columns = [column.name if column.name in from_page else rebuild(column) for column in schema]
     return page_items(pages, array, fields).selectExpr("page_id", "item_no", *columns)
 
 

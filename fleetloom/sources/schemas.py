@@ -33,7 +33,7 @@ LANDED_SCHEMAS = {
             site_name: string>,
         alert_monitor_info struct<creates_ticket: boolean, sends_emails: boolean>""",
     "device_snapshots": f"""
-        id bigint, uid string, pulled_at timestamp, account_uid string,
+        pulled_at timestamp, account_uid string, id bigint, uid string,
         site_id bigint, site_uid string, site_name string, hostname string,
         int_ip_address string, ext_ip_address string, operating_system string,
         last_logged_in_user string, domain string, cag_version string, display_version string,

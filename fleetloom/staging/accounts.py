@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetloom.operators.dedupe import earliest
 from fleetloom.operators.json_fields import integer, text
 from fleetloom.plans.staging import SnapshotJob
 from fleetloom.sinks.snapshots import Source
@@ -30,6 +31,11 @@ def flatten_accounts(pages: DataFrame) -> DataFrame:
     return accounts.select("page_id", "pulled_at", "account_uid", *ACCOUNT_FIELDS)
 
 
+def accounts_per_pull(pages: DataFrame) -> DataFrame:
+    """Each account's first readable response of each pull, as a flat row."""
+    return earliest(flatten_accounts(pages), ["account_uid", "pulled_at"], ["page_id"])
+
+
 ACCOUNT = SnapshotJob(
     dataset="account",
     source=Source("rmm", "account"),

@@ -91,6 +91,7 @@ def flatten_activity(logs: DataFrame) -> DataFrame:
         "user_info.user_name",
         "has_std_out",
         "has_std_err",
+        "date_s",
         "details",
     )
 
@@ -99,7 +100,7 @@ def with_details(events: DataFrame, *names: str) -> DataFrame:
     """Add the named ``DETAILS`` as columns."""
     if not names:
         return events
-    return unpack(events, F.col("details"), {name: DETAILS[name] for name in names})
+    return unpack(events, "details", {name: DETAILS[name] for name in names})
 
 
 def latest_events(
@@ -152,7 +153,7 @@ def _parsed(
     fields = {**_STAGED_DETAILS, **more, "result": DETAILS["result"], "sound": is_object()}
     texts = patch_text_columns(F.col("patch_update_title"), F.col("result"), hresult_pattern)
     return (
-        unpack(drop_copies(recent, ["id", "pulled_at"]), F.col("details"), fields)
+        unpack(drop_copies(recent, ["id", "pulled_at"]), "details", fields)
         .withColumns(
             {
                 **texts,
@@ -161,7 +162,7 @@ def _parsed(
             }
         )
         .selectExpr(
-            *flat.drop("details").columns,
+            *flat.drop("date_s", "details").columns,
             *_STAGED_DETAILS,
             "hresult",
             *[name for name in texts if name != "hresult"],

@@ -1,4 +1,4 @@
-"""Alerts, from the open and the resolved feed. An alert shows in many pulls, and may in both feeds."""
+"""Alerts, from the open and the resolved feed. An alert shows in many pulls and in both feeds."""
 
 from collections.abc import Mapping, Sequence
 from datetime import timedelta
@@ -52,9 +52,10 @@ _LISTING = ["account_uid", "pulled_at"]
 
 def flatten_alerts(feed: DataFrame) -> DataFrame:
     """Lift the source and monitor fields to columns and turn epochs into timestamps."""
+    times = {name: from_epoch_millis(F.col(name)) for name in ("raised_at", "resolved_on")}
     return (
         feed.withColumnRenamed("timestamp_ms", "raised_at")
-        .withColumns({name: from_epoch_millis(F.col(name)) for name in ("raised_at", "resolved_on")})
+        .withColumns(times)
         .selectExpr("*", "alert_source_info.*", "alert_monitor_info.*")
         .drop("alert_source_info", "alert_monitor_info")
     )
@@ -64,12 +65,12 @@ def with_context(alerts: DataFrame, *names: str) -> DataFrame:
     """Add the named ``CONTEXT`` fields as columns."""
     if not names:
         return alerts
-    return unpack(alerts, F.col("alert_context"), {name: CONTEXT[name] for name in names})
+    return unpack(alerts, "alert_context", {name: CONTEXT[name] for name in names})
 
 
 def with_context_map(alerts: DataFrame) -> DataFrame:
     """Add ``context``, the map of all keys, documented or not; null for a broken context."""
-    return unpack(alerts, F.col("alert_context"), {"context": members()})
+    return unpack(alerts, "alert_context", {"context": members()})
 
 
 def latest_alerts(spark: SparkSession, landing: str, *context: str) -> DataFrame:
@@ -142,7 +143,7 @@ def widen_context(alerts: DataFrame, columns: Mapping[str, Sequence[str]]) -> Da
     placed = [key for keys in columns.values() for key in keys]
     others = F.map_filter("context", lambda key, _: ~key.isin(placed))
     return (
-        with_context_map(unpack(alerts, F.col("alert_context"), typed))
+        with_context_map(unpack(alerts, "alert_context", typed))
         .drop(*(typed.keys() - columns.keys()))
         .withColumn("context", context)
         .withColumns({**texts, "other_context": others})
@@ -172,7 +173,10 @@ def staged_alerts(feed: DataFrame) -> DataFrame:
 
 
 ALERTS = SnapshotJob(
-    dataset="alerts", source=Source("rmm", "alerts"), inputs=("alert_feed",), transform=staged_alerts
+    dataset="alerts",
+    source=Source("rmm", "alerts"),
+    inputs=("alert_feed",),
+    transform=staged_alerts,
 )
 
 _FIXED_COLUMNS = """alert_uid pulled_at feed page_no account_uid priority diagnostics resolved

@@ -39,7 +39,7 @@ CYCLE_FIELDS = {
 def release_cycles(feeds: DataFrame) -> DataFrame:
     """One row per desktop and server cycle; ``item_no`` is its place in its product's feed."""
     products = feeds.where(feeds.product.isin(DESKTOP_PRODUCT, SERVER_PRODUCT))
-    listed = unpack_array(products, feeds.body, "items").select(
+    listed = unpack_array(products, "body", "items").select(
         "pulled_at", (feeds.product == SERVER_PRODUCT).alias("is_server"), "items"
     )
     dates = {name: iso_date(F.col(name)) for name in ("release_date", "support_date", "eol_date")}
@@ -121,5 +121,5 @@ def stage_os_lifecycle(
 def stage_product_names(spark: SparkSession, landing: str) -> DataFrame:
     """List every product that the lifecycle feed covers, in the feed's order."""
     feed = read_landed(spark, landing, "lifecycle_feeds").where(F.col("product") == PRODUCT_LIST)
-    names = explode_items(unpack_array(feed, feed.body, "items", values))
+    names = explode_items(unpack_array(feed, "body", "items", values))
     return names.select("item_no", json_text(names.item).alias("product_name"))

@@ -7,13 +7,12 @@ variables. Half a listing would look like deleted variables, so one bad page voi
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.operators.dedupe import earliest
 from fleetloom.operators.joins import skew_join
 from fleetloom.operators.json_fields import documents, flag, integer, text
 from fleetloom.plans.staging import SnapshotJob
 from fleetloom.sinks.snapshots import Source
 from fleetloom.sources.pages import parse_pages, unpack_items
-from fleetloom.staging.accounts import flatten_accounts
+from fleetloom.staging.accounts import accounts_per_pull
 from fleetloom.staging.sites import sites_per_pull
 
 LISTING = ["account_uid", "pulled_at", "site_uid"]
@@ -37,7 +36,8 @@ def intact_listings(pages: DataFrame) -> DataFrame:
 
 def flatten_variables(pages: DataFrame, site_pages: DataFrame, accounts: DataFrame) -> DataFrame:
     """One row per variable, tagged with the site or account that owned it in the same pull."""
-    owned = skew_join(_with_owner_key(intact_listings(pages)), _owners(site_pages, accounts), _OWNER)
+    listings = _with_owner_key(intact_listings(pages))
+    owned = skew_join(listings, _owners(site_pages, accounts), _OWNER)
     return unpack_items(owned, VARIABLE_FIELDS).select(
         "page_id",
         "item_no",
@@ -71,7 +71,7 @@ def _with_owner_key(listings: DataFrame) -> DataFrame:
 
 def _owners(site_pages: DataFrame, account_pages: DataFrame) -> DataFrame:
     sites = sites_per_pull(site_pages, "name")
-    accounts = earliest(flatten_accounts(account_pages), ["account_uid", "pulled_at"], ["page_id"])
+    accounts = accounts_per_pull(account_pages)
     return (
         sites.selectExpr("'site'", "site_uid", "pulled_at", "site_uid AS uid", "name")
         .union(accounts.selectExpr("'account'", "account_uid", "pulled_at", "uid", "name"))

@@ -54,8 +54,7 @@ def stream_activity_dedup(
         .where(is_on_time())
         .select("id", "pulled_at", "category", "action", "device_id", "site_id", "activity_date")
     )
-    job.run(job.to_batches(events, lambda *batch: first_deliveries(table, *batch, memory)))
-    return table.read()
+    return job.maintain(table, events, lambda *batch: first_deliveries(table, *batch, memory))
 
 
 def stream_late_activity(
@@ -86,7 +85,5 @@ def stream_late_activity(
         # Running totals can be stored twice, and the batch must be read for its state to commit.
         table.merge(updated, group, newest_totals)
 
-    job.run(
-        job.to_batches(totals, store), job.to_files(rows.where("on_time IS NOT TRUE"), "missed")
-    )
-    return table.read()
+    missed = job.to_files(rows.where("on_time IS NOT TRUE"), "missed")
+    return job.maintain(table, totals, store, missed)

@@ -42,5 +42,4 @@ def stream_open_alerts(
             )
         )
 
-    job.run(job.to_batches(copies, update))
-    return counts.read()
+    return job.maintain(counts, copies, update)

@@ -74,7 +74,7 @@ def stream_device_latest(
     )
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch_id, batch, ["uid"], lambda rows: latest(rows, ["uid"], ["pulled_at"]))
+        key = ["uid"]
+        merge_once(table, batch_id, batch, key, lambda rows: latest(rows, key, ["pulled_at"]))
 
-    job.run(job.to_batches(records, upsert))
-    return table.read()
+    return job.maintain(table, records, upsert)

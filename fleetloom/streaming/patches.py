@@ -92,8 +92,7 @@ def stream_patch_failures_hourly(
         )
         merge_once(hours, batch_id, added, ["hour_start"], summed)
 
-    job.run(job.to_batches(_on_time_patches(job, landing, "patch_uid", "success"), count))
-    return hours.read()
+    return job.maintain(hours, _on_time_patches(job, landing, "patch_uid", "success"), count)
 
 
 def stream_patch_enrichment(
@@ -124,8 +123,7 @@ def stream_patch_enrichment(
         enriched = skew_join(events, dated, ["device_uid"]).withColumn("is_eol", is_eol)
         append_once(mart, batch_id, enriched)
 
-    job.run(job.to_batches(_on_time_patches(job, landing, "device_uid", "success"), enrich))
-    return mart.read()
+    return job.maintain(mart, _on_time_patches(job, landing, "device_uid", "success"), enrich)
 
 
 def stream_patch_failure_streaks(
@@ -151,8 +149,7 @@ def stream_patch_failure_streaks(
         else:
             streaks.replace(_failure_streaks(events))
 
-    job.run(job.to_batches(_on_time_patches(job, landing, "success"), correct))
-    return streaks.read()
+    return job.maintain(streaks, _on_time_patches(job, landing, "success"), correct)
 
 
 def _failure_streaks(events: DataFrame) -> DataFrame:

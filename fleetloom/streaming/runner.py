@@ -25,6 +25,8 @@ class Pace:
 
 CATCH_UP = Pace()
 
+_BEFORE_FIRST_BATCH = -1
+
 
 @dataclass(frozen=True)
 class StreamJob:
@@ -38,8 +40,10 @@ class StreamJob:
         """A landed table as a stream."""
         return stream_landed(self.warehouse.spark, landing, table, self.pace.files_per_batch)
 
-    def to_files(self, rows: DataFrame, output: str, folders: Sequence[str] = ()) -> DataStreamWriter:
-        """Append ``rows`` to the Parquet folder ``output``, whose own log hides unfinished files."""
+    def to_files(
+        self, rows: DataFrame, output: str, folders: Sequence[str] = ()
+    ) -> DataStreamWriter:
+        """Append ``rows`` to the Parquet folder ``output``, whose log hides unfinished files."""
         writer = self._writer(rows, output).format("parquet").partitionBy(*folders)
         return writer.option("path", self._path(output))
 
@@ -47,9 +51,22 @@ class StreamJob:
         """What ``to_files`` has committed so far, with the columns of ``like``."""
         return self.warehouse.spark.read.schema(like.schema).parquet(self._path(output))
 
-    def to_batches(self, rows: DataFrame, handle: Callable[[DataFrame, int], None]) -> DataStreamWriter:
-        """Hand each batch and its number to ``handle``; after a stop the last one may come again."""
-        return self._writer(rows, "batches").outputMode("update").foreachBatch(handle)
+    def maintain(
+        self,
+        table: Table,
+        rows: DataFrame,
+        handle: Callable[[DataFrame, int], object],
+        *alongside: DataStreamWriter,
+    ) -> DataFrame:
+        """Keep ``table`` up to date by giving each batch and its number to ``handle``; return it.
+
+        After a stop, the last batch may be handed over again.
+        """
+        batches = self._writer(rows, "batches").outputMode("update").foreachBatch(handle)
+        self.run(batches, *alongside)
+        if not table.exists():
+            handle(self.warehouse.spark.createDataFrame([], rows.schema), _BEFORE_FIRST_BATCH)
+        return table.read()
 
     def run(self, *writers: DataStreamWriter) -> None:
         """Run the writers side by side until all have caught up, or one fails."""

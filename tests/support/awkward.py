@@ -26,7 +26,8 @@ from tests.support.landing import (
 ACCOUNTS = ["firm-a", "firm-b", "firm-c"]
 SITES = ["site-1", "site-1", "site-2", "site-3", "Site-3", "site-é"]
 TEXTS = [None, "", " ", "null", "nan", 'a, "b"', "c:\\dir\\", "x\ny\r\nz\r", " 商事 😀 ", "#\t'"]
-HOSTS = [None, "", "null", " Null ", "ec2amaz-1", "EC2AMAZON", "wsamzné", "ip-10", "IP-", " pc1", "PC1"]
+CLOUDY_HOSTS = ["ec2amaz-1", "EC2AMAZON", "wsamzné", "ip-10", "IP-"]
+HOSTS = [None, "", "null", " Null ", *CLOUDY_HOSTS, " pc1", "PC1"]
 SYSTEMS = [
     None,
     "null",
@@ -141,7 +142,9 @@ class Awkward(Random):
             "reboot_required": self.maybe(),
             "deleted": self.mostly(False, True, None),
             "device_type": self.mostly({"category": steady.one("Laptop", "web SERVER", "", None)}),
-            "antivirus": self.mostly({"antivirus_status": steady.one("RunningAndUpToDate", "null")}),
+            "antivirus": self.mostly(
+                {"antivirus_status": steady.one("RunningAndUpToDate", "null")}
+            ),
             "patch_management": self.mostly(patching),
             "udf": self.mostly(custom),
             **{name: self.epoch(day - 1, day - 30, day - 45) for name in times},
@@ -259,10 +262,11 @@ class Awkward(Random):
     def device_pages(self) -> list[dict]:
         def item() -> dict:
             number = self.one(0, *self.sample(range(100), 20))
-            return _camel_case({"uid": f"dev-{number}", **self.device_fields(number, 30)})
+            return camel_case({"uid": f"dev-{number}", **self.device_fields(number, 30)})
 
         pulls = [{"account_uid": name, "pulled_at": at(d)} for name in ACCOUNTS for d in (23, 30)]
-        return [one for pull in pulls for one in self.listing("devices", item, 9, **pull)]
+        pages = [one for pull in pulls for one in self.listing("devices", item, 9, **pull)]
+        return pages + [{**one, "page_id": -one["page_id"]} for one in pages[::4]]
 
     def site_pages(self) -> list[dict]:
         def item() -> dict:
@@ -292,9 +296,10 @@ class Awkward(Random):
 
     def account_pages(self) -> list[dict]:
         def body(name: str) -> str | None:
-            descriptor = {"bilingEmail": "billing@firm.example", "deviceLimit": 50}
-            uid = self.mostly(name.upper())
-            return self.damaged({"uid": uid, "name": self.choice(TEXTS), "descriptor": descriptor})
+            descriptor = {"bilingEmail": "billing@firm.example", "deviceLimit": self.one(50, 0)}
+            names = {"uid": self.mostly(name.upper()), "name": self.choice(TEXTS)}
+            status = {"numberOfDevices": self.mostly(self.randrange(60))}
+            return self.damaged({**names, "descriptor": descriptor, "devicesStatus": status})
 
         days = (9, 16, 23, 23, 30, 30.5)
         return [page(body(name), day, account_uid=name) for name in ACCOUNTS for day in days]
@@ -348,7 +353,8 @@ def fill_awkwardly(landing: Landing, tables, seed: int = 1) -> None:
         landing.add(table, *getattr(source, table)())
 
 
-def _camel_case(value):
+def camel_case(value):
+    """A record with its keys spelled as the API spells them."""
     if not isinstance(value, dict):
         return value
-    return {key[0] + key.title().replace("_", "")[1:]: _camel_case(value[key]) for key in value}
+    return {key[0] + key.title().replace("_", "")[1:]: camel_case(value[key]) for key in value}

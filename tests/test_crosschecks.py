@@ -42,4 +42,5 @@ def test_job_agrees_with_its_statement(verdicts, job, data):
     ],
 )
 def test_the_comparison_notices_differences(other):
-    assert differences(pa.table({"name": ["a", "a", None], "share": [0.5, 0.5, 1.0]}), pa.table(other))
+    result = pa.table({"name": ["a", "a", None], "share": [0.5, 0.5, 1.0]})
+    assert differences(result, pa.table(other))

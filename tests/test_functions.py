@@ -51,7 +51,8 @@ def test_operating_system_examples(spark):
 
 
 def test_system_patterns_match_like_their_plain_forms(spark):
-    inputs = jumbles(["Windows ", "éclair ", "12345 ", "Server\t", "R2", "10", ".0.1", " ", "\n", "a"])
+    words = ["Windows ", "éclair ", "12345 ", "Server\t"]
+    inputs = jumbles([*words, "R2", "10", ".0.1", " ", "\n", "a"])
     for value, found in zip(inputs, apply(spark, devices.os_columns, inputs)):
         release = group(r"^(\w{5,}\s)+([\dA-Z.]{1,4}\s?(R2)?)", value, 2)
         name, build = (group(r"(.*)\s(\d+\.\d+\.\d+)", value, number) for number in (1, 2))

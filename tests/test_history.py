@@ -9,10 +9,16 @@ from fleetloom.history.activity import activity_history_merge
 from fleetloom.history.alerts import alert_context_wide, alert_state_upsert
 from fleetloom.history.devices import device_change_history, device_pull_upsert
 from fleetloom.history.sites import guarded_site_replace
-from fleetloom.history.snapshots import backfill_device_snapshots, snapshot_export_formats
+from fleetloom.history.snapshots import (
+    backfill_device_snapshots,
+    snapshot_export_formats,
+    unarchived_device_records,
+)
 from fleetloom.sinks.location import Location
 from fleetloom.sinks.tables import Table
-from tests.support.awkward import Awkward
+from fleetloom.sources.landing import read_landed
+from fleetloom.staging.devices import flatten_devices
+from tests.support.awkward import Awkward, camel_case
 from tests.support.compare import differences, expected_rows
 from tests.support.faults import Stopped, failing, files_below
 from tests.support.landing import alert, at, device, event, page, rows, seconds
@@ -41,7 +47,7 @@ def test_pulls_may_arrive_out_of_order_and_be_replayed(landing, warehouse, run,
     assert files_below(warehouse.root.path) == stored
 
 
-def test_activity_history_resumes_and_files_late_events_under_their_own_day(landing, warehouse, run):
+def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing, warehouse, run):
     copies = [event("again", day, {"copy": day}, date_s=seconds()) for day in (0, 1, 2)]
     landing.add("activity_logs", *copies, event("late", 2, date_s=seconds(-40)))
     merges = count(1)
@@ -130,16 +136,30 @@ def test_incomplete_listings_never_replace_published_sites(landing, warehouse, r
     ]
 
 
+def test_paged_devices_return_to_the_archive_exactly_and_once(spark, landing):
+    source = Awkward(5)
+    records = [device(f"dev-{n}", **source.device_fields(n, 0)) for n in range(60)]
+    superseded, keyless = {**records[0], "hostname": "earlier"}, {**records[1], "uid": None}
+    listed = [camel_case({**one, "pulled_at": None}) for one in (superseded, keyless, *records)]
+    landing.add("device_pages", page({"devices": listed}))
+    returned = rows(flatten_devices(unarchived_device_records(spark, landing.path)))
+
+    landing.add("device_snapshots", *records)
+    assert returned == rows(flatten_devices(read_landed(spark, landing.path, "device_snapshots")))
+    assert unarchived_device_records(spark, landing.path).isEmpty()
+
+
 def test_a_backfill_redoes_only_unfinished_and_named_pulls(landing, warehouse, run):
     landing.add("device_snapshots", *[device("a", day) for day in (0, 1, 1, 2)])
     june = f"{warehouse.root.path}/snapshots/rmm/devices/api/2025/06"
     with failing(Location, "move_to", lambda _, to: "/06/02/" in to.path), pytest.raises(Stopped):
         run(backfill_device_snapshots)
     first = files_below(june)
-    assert {name[:2] for name in first} == {"01"}
+    assert {name[:2] for name in first} == {"01", "03"}
 
     def counts(**options):
-        return [n for _, n in rows(run(backfill_device_snapshots, **options), "pulled_at", "row_count")]
+        manifest = run(backfill_device_snapshots, **options)
+        return [written for _, written in rows(manifest, "pulled_at", "row_count")]
 
     assert counts() == [1, 1, 1]
     last = files_below(f"{june}/03")

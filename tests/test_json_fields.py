@@ -10,7 +10,7 @@ from fleetloom.operators.json_fields import unpack, unpack_array
 
 def read(spark, documents: list[str | None], **wanted) -> dict:
     frame = spark.createDataFrame([(one,) for one in documents], "json string")
-    found = unpack(frame, frame.json, wanted).toArrow().to_pylist()
+    found = unpack(frame, "json", wanted).toArrow().to_pylist()
     return {row.pop("json"): tuple(row.values()) for row in found}
 
 
@@ -85,12 +85,12 @@ def test_epochs_are_usable_from_1678_to_2261(spark):
 
 def test_members_keep_their_order_and_the_last_repeat_wins(spark):
     frame = spark.range(1).select(F.lit('{"z": 1, "a": 2, "z": 3, "m": null}').alias("json"))
-    found = unpack(frame, frame.json, {"all": fields.members()})
+    found = unpack(frame, "json", {"all": fields.members()})
     assert found.select(F.to_json("all")).first()[0] == '{"z":3,"a":2,"m":null}'
 
 
 def test_a_bare_array_must_be_whole(spark):
     documents = ['[{"a":1}, null]', '[{"a":1}', '[{"a":1}]]', '{"a":1}']
     frame = spark.createDataFrame([(one,) for one in documents], "json string")
-    found = dict(unpack_array(frame, frame.json, "items").collect())
+    found = dict(unpack_array(frame, "json", "items").collect())
     assert [found[one] for one in documents] == [['{"a":1}', None], None, None, None]

@@ -47,8 +47,8 @@ def test_risks_rank_well_and_are_calibrated(spark, fleet, warehouse, job, least_
 
 
 def test_install_minutes_beat_the_median_by_far(spark, fleet, warehouse):
-    events = expected_rows("newest_events", fleet).select(["id", "category", "activity_date", "minutes"])
-    timed = events.to_pandas().query("category == 'patch' and minutes > 0")
+    events = expected_rows("newest_events", fleet).to_pandas()
+    timed = events.query("category == 'patch' and minutes > 0")
     split = pandas.Timestamp("2025-06-10", tz="UTC")
     median = timed.minutes[timed.activity_date < split].median()
 
@@ -76,7 +76,8 @@ def test_a_risk_ignores_its_own_outcome_and_everything_later(spark, tmp_path):
 
 
 def test_without_any_history_the_risk_is_even(spark, landing):
-    landing.add("alert_feed", alert("new", 20, ticket_number="nan"), alert("undated", timestamp_ms=None))
+    undated = alert("undated", timestamp_ms=None)
+    landing.add("alert_feed", alert("new", 20, ticket_number="nan"), undated)
     assert rows(learn_alert_ticket_risk(spark, landing.path)) == [("new", False, 0.5)]
 
 
@@ -130,7 +131,9 @@ def test_equal_devices_share_a_segment(spark, landing):
 def test_templates_recover_the_wording_behind_messages(spark, landing):
     names = ["spool", "mirror", "relay", "café", "index"]
     long_start = "lorem ipsum " * 2000
-    messages = [f"Check {name} ended with code {n}\r\nafter 10.{n} s" for n, name in enumerate(names)]
+    messages = [
+        f"Check {name} ended with code {n}\r\nafter 10.{n} s" for n, name in enumerate(names)
+    ]
     messages += [f"Share {name} is full" for name in names] + ["Printer has no toner"] * 4
     messages += [f"{long_start}then {name}" for name in names[:3]] + ["seen once", "", "nan", None]
     alerts = [alert(f"a{n}", diagnostics=text) for n, text in enumerate(messages)]

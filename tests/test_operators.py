@@ -104,8 +104,8 @@ def test_rows_are_numbered_across_partitions(spark, random):
 
 
 def test_percentiles_are_exact(spark, random):
-    spreads = [3, 70_000, 10**12]
-    data = [(lopsided_key(random), random.randrange(-2, random.choice(spreads))) for _ in range(900)]
+    spreads = [3, 70_000, 10**12] * 300
+    data = [(lopsided_key(random), random.randrange(-2, spread)) for spread in spreads]
     data += [("alone", 5), ("pair", 0), ("pair", 10**9), (None, 1), (None, 4)]
     frame = spark.createDataFrame([*data, ("hot", None), ("blank", None)], "key string, value long")
     fractions = {"least": 0.0, "median": 0.5, "high": 0.9, "greatest": 1.0}

@@ -36,7 +36,9 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark):
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
     }
-    events = spark.range(0, 60_000, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id))")
+    events = spark.range(0, 60_000, 1, 8).selectExpr(
+        "IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS payload"
+    )
     devices = latest(spark.range(9000).selectExpr("id DIV 2 AS key", "id"), ["key"], ["id"])
     with session_settings(spark, settings):
         plain, guarded = events.join(devices, "key"), skew_join(events, devices, ["key"])

@@ -19,7 +19,9 @@ def test_search_filters_are_optional_and_combine(spark, landing):
     def by(name: str, day: int, site: int, user: int) -> dict:
         return event(name, day, site={"id": site}, user_info={"id": user}, entity="User")
 
-    landing.add("activity_logs", by("a", 0, 1, 7), by("b", 1, 1, 7), by("c", 2, 1, 8), by("d", 3, 2, 7))
+    events = [by("a", 0, 1, 7), by("b", 1, 1, 7), by("c", 2, 1, 8), by("d", 3, 2, 7)]
+    superseded = by("d", 2, 1, 7)
+    landing.add("activity_logs", *events, superseded)
     unset = dict.fromkeys(["since", "until", "entities", "categories", "actions"])
 
     def found(**filters) -> str:

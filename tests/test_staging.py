@@ -176,7 +176,8 @@ def test_context_keys_beyond_the_column_limit_are_kept_in_a_map(spark, landing):
 
 
 def test_a_long_term_server_gives_six_rows_that_outlive_a_broken_feed(landing, warehouse, run):
-    landed = landing.add("lifecycle_feeds", feed("windows-server", [{"cycle": "2019", "lts": True}]))
+    release = {"cycle": "2019", "lts": True}
+    landed = landing.add("lifecycle_feeds", feed("windows-server", [release]))
     expected = [(f"2019-{e}{long}", bool(long)) for e in "esw" for long in ("", "-ltsc")]
     assert rows(run(stage_os_lifecycle), "cycle", "os_is_lts") == expected
 

@@ -59,6 +59,13 @@ def test_batches_and_restarts_do_not_change_the_result(landing, run, name):
     assert differences(result.toArrow(), expected_rows(name, landing.path)) == ""
 
 
+@pytest.mark.parametrize("name", ["stream_patch_parse", "stream_open_alerts"])
+def test_a_stream_is_empty_until_its_first_file_lands(landing, run, name):
+    [placeholder] = Path(landing.path, f"{STREAMS[name][0]}.parquet").iterdir()
+    placeholder.unlink()
+    assert run(JOBS[name]).isEmpty()
+
+
 def test_a_stop_between_two_tables_loses_and_repeats_nothing(landing, warehouse, run):
     landing.add("activity_logs", attempt("a", 1, False), attempt("b", 2, True))
     with failing(Table, "merge", lambda *_: True, OSError), pytest.raises(StreamingQueryException):
