@@ -9,12 +9,12 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.dedupe import drop_copies
 from fleetloom.plans.staging import unstaged
-from fleetloom.session import concurrently, materialize
+from fleetloom.session import concurrently
 from fleetloom.sinks.snapshots import FILE_TYPES, Source
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import of_pulls, pull_times, read_landed
 from fleetloom.sources.records import archivable_devices
-from fleetloom.staging.devices import DEVICES, device_history, staged_devices
+from fleetloom.staging.devices import DEVICES, staged_devices
 
 EXPORT = Source("rmm", "device_export")
 EXPORT_COLUMNS = [
@@ -49,13 +49,14 @@ def backfill_device_snapshots(
 ) -> DataFrame:
     """Stage the archived device pulls into their dated snapshots, and return the manifest.
 
-    Only pulls without a snapshot and those in ``restage`` are written. The manifest's paths and
-    counts are read from the stored files.
+    Only pulls that are new, have grown or are in ``restage`` are written. The manifest's paths
+    and counts are read from the stored files.
     """
     snapshots = Warehouse(spark, warehouse).snapshots(DEVICES.source)
-    [records] = unstaged([read_landed(spark, landing, "device_snapshots")], snapshots, restage)
+    archive = read_landed(spark, landing, "device_snapshots")
+    [records], due = unstaged([archive], snapshots, restage)
     rows = DEVICES.source.stamp(staged_devices(drop_copies(records, ["uid", "pulled_at"])))
-    snapshots.write(rows)
+    snapshots.write(rows, due)
     return (
         snapshots.read(rows.schema)
         .groupBy("pulled_at", snapshots.path_of_row().alias("snapshot_path"))
@@ -79,10 +80,13 @@ def snapshot_export_formats(
     """
     target = Warehouse(spark, warehouse)
     exports = {file_type: target.snapshots(EXPORT, file_type) for file_type in file_types}
-    records = materialize(device_history(spark, landing).select(*EXPORT_COLUMNS).replace("", None))
-    concurrently(spark, *[partial(export.write, records) for export in exports.values()])
-    read_back = [
-        export.read(records.schema).select(F.lit(file_type).alias("file_type"), "*")
-        for file_type, export in exports.items()
-    ]
-    return reduce(DataFrame.union, read_back)
+    archive = read_landed(spark, landing, "device_snapshots")
+
+    def export(file_type: str) -> DataFrame:
+        [records], due = unstaged([archive], exports[file_type])
+        chosen = records.select("*", "patch_management.patches_installed").select(*EXPORT_COLUMNS)
+        rows = drop_copies(chosen, ["uid", "pulled_at"]).replace("", None)
+        exports[file_type].write(rows, due)
+        return exports[file_type].read(rows.schema).select(F.lit(file_type).alias("file_type"), "*")
+
+    return reduce(DataFrame.union, concurrently(spark, *[partial(export, one) for one in exports]))

@@ -13,7 +13,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.session import materialize
 from fleetloom.sinks.warehouse import Warehouse
 
@@ -102,7 +102,7 @@ def with_track_record(
         F.sum(F.count("*")).over(earlier).alias("_count"),
     )
     record = (F.zeroifnull("_sum") + weight * prior) / (F.zeroifnull("_count") + weight)
-    joined = skew_join(examples, so_far, [key, "day"], "left")
+    joined = skew_join(examples, broadcast_if_small(so_far), [key, "day"], "left")
     return joined.withColumn(f"{key}_record", record).drop("_sum", "_count")
 
 

@@ -43,6 +43,10 @@ class Location:
         finally:
             stream.close()
 
+    def touch(self) -> None:
+        """Create an empty file."""
+        self._files.create(self._hadoop_path, False).close()
+
     def create_text(self, text: str) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.parent / f"_{uuid4().hex}.draft"

@@ -12,7 +12,7 @@ joined AS (
                    - epoch_ms(patch_activity_patch_install_start)) / 6)::BIGINT * 0.0001
            )::DECIMAL(18, 4) AS install_minutes,
            last_audit_date, no_audit_last_30_days, offline_last_30_days, no_reboot_last_30_days,
-           [page_id, item_no] AS listing
+           [page_id, d.item_no] AS listing
     FROM patch_events e
     JOIN paged_devices d ON d.uid = e.device_uid
     JOIN stage_os_lifecycle r ON r.os_build = d.os_build

@@ -4,11 +4,11 @@ Both operators shorten chains as they go, so a chain of n links takes about log
 is materialized in the shared folder, which keeps plans short and survives lost executors.
 """
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import skew_join
-from fleetloom.session import materialize
+from fleetloom.session import materialize, materialize_with_totals
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -24,7 +24,8 @@ def connected_components(edges: DataFrame) -> DataFrame:
         .distinct()
     )
     while True:
-        edges, totals = _settle(_small_star(_large_star(edges)), moved="count_if(moved)")
+        shortened = _small_star(_large_star(edges))
+        edges, totals = materialize_with_totals(shortened, moved="count_if(moved)")
         if not totals["moved"]:
             return edges.selectExpr("node", "parent AS component")
 
@@ -64,10 +65,10 @@ def shortest_hops(links: DataFrame) -> DataFrame:
         "reached": "count_if(origin IS NULL)",
         "distance": "sum(IF(origin IS NULL, CAST(hops AS DECIMAL(20, 0)), 0))",
     }
-    links, totals = _settle(_shortest_links(links), **progress)
+    links, totals = materialize_with_totals(_shortest_links(links), **progress)
     while totals["open"]:
         before = totals
-        links, totals = _settle(_shortest_links(_shortcuts(links)), **progress)
+        links, totals = materialize_with_totals(_shortest_links(_shortcuts(links)), **progress)
         if all(totals[name] == before[name] for name in ("reached", "distance")):
             break
     return links.where("origin IS NULL").drop("origin")
@@ -95,10 +96,3 @@ def _shortcuts(links: DataFrame) -> DataFrame:
 def _shortest_links(links: DataFrame) -> DataFrame:
     useful = links.where("hops IS NOT NULL AND NOT origin <=> node")
     return useful.groupBy("origin", "node").agg(F.min("hops").alias("hops"))
-
-
-def _settle(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
-    """Materialize one pass and measure it on the way, at no further cost."""
-    observation = Observation()
-    measures = [F.expr(sql).alias(name) for name, sql in totals.items()]
-    return materialize(frame.observe(observation, *measures)), observation.get

@@ -7,6 +7,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import micros
+from fleetloom.session import materialize_with_totals
+
+MAX_BROADCAST_BYTES = 32 * 2**20
+_ROW_OVERHEAD_BYTES = 32
 
 
 def skew_join(
@@ -19,10 +23,10 @@ def skew_join(
 ) -> DataFrame:
     """Join on ``keys`` when a single key may hold a large share of ``left``.
 
-    Nothing is broadcast by hint: Spark does so only when ``right`` is under its size threshold, and
-    otherwise splits oversized partitions over many tasks. It can split only a join that reads both
-    sides straight from a shuffle, and a side just grouped by the same keys would not be shuffled
-    again. Also joining on the keys' hash brings that shuffle about without changing the result.
+    Spark broadcasts ``right`` if it is under the size threshold, and otherwise splits oversized
+    partitions over many tasks. It can split only a join that reads both sides straight from a
+    shuffle, and a side just grouped by the same keys would not be shuffled again. Also joining on
+    the keys' hash brings that shuffle about without changing the result.
     """
     left_types, right_types = dict(left.dtypes), dict(right.dtypes)
     if unlike := [key for key in keys if left_types[key] != right_types[key]]:
@@ -37,6 +41,17 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
+def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
+    """Compute ``frame`` now, and mark it for broadcast if its measured size allows.
+
+    Adaptive execution would come to the same join, but only after shuffling the other side. A frame
+    that turns out larger comes back unmarked, and is joined by shuffle.
+    """
+    size = f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})"
+    measured, totals = materialize_with_totals(frame, size=size)
+    return F.broadcast(measured) if (totals["size"] or 0) <= max_bytes else measured
+
+
 def join_facets(base: DataFrame, facets: Sequence[DataFrame], key: str) -> DataFrame:
     """Left-join frames that each describe the same entities. Of a shared column the first wins."""
     for facet in facets:

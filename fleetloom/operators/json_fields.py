@@ -113,7 +113,7 @@ def unpack_array(frame: DataFrame, json: str, name: str, kind=documents) -> Data
 def _parse(json: str, fields: Iterable[Field]) -> str:
     """SQL that parses ``json`` in a wrapper whose last key is reached only if nothing trails."""
     # Most broken text is cut short, which is far cheaper to notice here than by an exception.
-    closed = rf"endswith(trim(TRAILING ' \t\r\n' FROM {json}), '}}')"
+    closed = rf"{json} LIKE '%}}' OR trim(TRAILING ' \t\r\n' FROM {json}) LIKE '%}}'"
     wrapped = f"""concat('{{"found":[', {json}, '],"ended":true}}')"""
     schema = f"found array<{_schema(fields)}>, ended boolean, error string"
     return f"from_json(IF({closed}, {wrapped}, NULL), {schema!r}, {_STRICT})"

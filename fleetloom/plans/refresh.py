@@ -40,7 +40,7 @@ def refresh_warehouse(
     ``clock`` names the run and gives the marts their as-of date. Starting again with the same clock
     resumes: finished jobs are skipped. A failed job gets status 500, keeps its old table and holds
     back the marts that need it, while all others go on. ``only`` runs one job, with whatever it
-    needs. ``restage`` names pulls to stage anew, such as one whose missing pages came in late.
+    needs. ``restage`` names pulls to stage anew, for instance after a rule has changed.
     """
     target = Warehouse(spark, warehouse)
     ledger = target.ledger(clock)

@@ -1,17 +1,18 @@
 """The steps of a staging job: transform, stamp, snapshot, quarantine and replace the table."""
 
+from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.functions.times import epoch_second
+from fleetloom.functions.times import SECOND, epoch_second, micros
 from fleetloom.session import concurrently
 from fleetloom.sinks.ledger import Ledger
 from fleetloom.sinks.snapshots import LINEAGE_COLUMNS, Draft, Snapshots, Source
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import of_pulls, pull_times, read_landed
+from fleetloom.sources.landing import of_pulls, pull_sizes, read_landed
 
 
 @dataclass(frozen=True)
@@ -74,7 +75,7 @@ class StagingJob:
 class SnapshotJob(StagingJob):
     """A feed that arrives in pulls: each gets a dated snapshot, and the table holds the newest.
 
-    A run reads only the pulls that have no snapshot yet and those named in ``restage``.
+    A run reads only pulls that are new, that late rows were added to, or that ``restage`` names.
     ``rejects`` takes the newly staged rows and then the landed inputs, and returns what to
     quarantine. ``table_renames`` applies to the table but not to the snapshots.
     """
@@ -94,8 +95,8 @@ class SnapshotJob(StagingJob):
         """Run all steps. Snapshots appear last, so a pull counts as done only when all else is."""
         snapshots = warehouse.snapshots(self.source)
         with ledger.step(self.name, "transform") as step:
-            landed = unstaged(self.landed(warehouse.spark, landing), snapshots, restage)
-            draft = snapshots.draft(self.source.stamp(self.transform(*landed)))
+            landed, due = unstaged(self.landed(warehouse.spark, landing), snapshots, restage)
+            draft = snapshots.draft(self.source.stamp(self.transform(*landed)), due)
             step.row_count = draft.row_count
         concurrently(
             warehouse.spark,
@@ -117,7 +118,7 @@ class SnapshotJob(StagingJob):
     def _replace_table(self, draft: Draft, warehouse: Warehouse, ledger: Ledger) -> None:
         with ledger.step(self.name, "replace_table") as step:
             table = warehouse.table(self.table)
-            shown, newest = table.progress().get("pull"), max(draft.pulls, default=None)
+            shown, newest = table.progress().get("pull"), max(draft.landed_rows, default=None)
             if shown is not None and (newest is None or newest < shown):
                 step.row_count, step.message = 0, "No newer pull; kept the old table"
                 return
@@ -128,11 +129,19 @@ class SnapshotJob(StagingJob):
 
 def unstaged(
     landed: list[DataFrame], snapshots: Snapshots, restage: Collection[datetime] = ()
-) -> list[DataFrame]:
-    """Narrow all inputs to those pulls of the first that lack a snapshot or are to be restaged."""
-    if snapshots.is_empty():
-        return landed
-    second_of = {pull: pull // 1_000_000 for pull in pull_times(landed[0])}
-    due = {*snapshots.missing(list(second_of.values())), *map(epoch_second, restage)}
-    pulls = [pull for pull, second in second_of.items() if second in due]
-    return [of_pulls(rows, pulls) for rows in landed]
+) -> tuple[list[DataFrame], dict[int, int]]:
+    """Narrow the inputs to those pulls of the first that are new, grown, or named in ``restage``.
+
+    Also returns how many rows each of these pulls has landed, by its epoch second.
+    """
+    sizes = [pull_sizes(rows) for rows in landed]
+    second_of = {pull: pull // micros(SECOND) for pull in sizes[0]}
+    now = Counter()
+    for pull, second in second_of.items():
+        now[second] += sum(of_input.get(pull, 0) for of_input in sizes)
+    before = snapshots.landed_rows() | dict.fromkeys(map(epoch_second, restage), 0)
+    due = {second: size for second, size in now.items() if size > before.get(second, 0)}
+    if len(due) < len(now):
+        pulls = sorted(pull for pull, second in second_of.items() if second in due)
+        landed = [of_pulls(rows, pulls) for rows in landed]
+    return landed, due

@@ -14,7 +14,7 @@ def site_count_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
     """Compare the device count that each site reports with the devices listed in the same pull."""
     pages = read_landed(spark, landing, "site_pages")
     records = read_landed(spark, landing, "device_snapshots")
-    shared_pulls = pull_times(pages.select("pulled_at").intersect(records.select("pulled_at")))
+    shared_pulls = sorted(set(pull_times(pages)) & set(pull_times(records)))
     reported = sites_per_pull(of_pulls(pages, shared_pulls), "number_of_devices").selectExpr(
         "pulled_at", "site_uid", "number_of_devices AS reported_devices", "true AS has_site"
     )

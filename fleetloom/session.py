@@ -5,7 +5,8 @@ from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 # Safeguards for this data, which any session gets unless it has a value of its own.
 SAFEGUARDS = {
@@ -15,6 +16,8 @@ SAFEGUARDS = {
     "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
     # A landed page is up to 400 KB, so the default batch of 4,096 rows can outgrow an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
+    # The JVM never compiles a longer method, so the wide staging projections would run interpreted.
+    "spark.sql.codegen.hugeMethodLimit": "8000",
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
@@ -68,9 +71,16 @@ def materialize(frame: DataFrame) -> DataFrame:
     return frame.checkpoint()
 
 
+def materialize_with_totals(frame: DataFrame, **totals: str) -> tuple[DataFrame, dict]:
+    """``materialize``, also returning SQL aggregates that are computed on the way."""
+    observation = Observation()
+    measures = [F.expr(sql).alias(name) for name, sql in totals.items()]
+    return materialize(frame.observe(observation, *measures)), observation.get
+
+
 def concurrently(spark: SparkSession, *actions: Callable[[], object]) -> list:
     """Run independent actions at once, wait for all, and raise the first failure if any."""
-    as_caller = inheritable_thread_target(spark)
     with ThreadPoolExecutor(_MAX_THREADS) as pool:
-        futures = [pool.submit(as_caller(action)) for action in actions]
+        # One wrapper per action, since each holds a copy of the job properties that Spark changes.
+        futures = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
     return [future.result() for future in futures]

@@ -10,7 +10,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame
 
 from fleetloom.functions.times import in_utc
-from fleetloom.sinks.location import Location
+from fleetloom.location import Location
 
 SUCCEEDED = 200
 FAILED = 500

@@ -2,6 +2,7 @@
 ``product/subject/origin/YYYY/MM/DD/origin_YYYY_MM_DD_hhmmss_product_subject.<file type>``.
 """
 
+from collections.abc import Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -12,12 +13,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetloom.functions.times import utc_text
+from fleetloom.location import Location
 from fleetloom.session import concurrently
-from fleetloom.sinks.location import Location
 from fleetloom.sinks.tables import write_counted
 
 LINEAGE_COLUMNS = ["source_product", "source_subject", "source_origin", "utc_extraction_datetime"]
 
+# An empty file in each snapshot, whose name goes on with the pull and its number of landed rows.
+_MARKER = "_landed_"
+
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
 # Per file type, the options under which every value reads back as it was written.
@@ -58,7 +62,7 @@ class Draft:
 
     location: Location
     schema: StructType
-    pulls: list[int]
+    landed_rows: Mapping[int, int]
     row_count: int
 
     def folder(self, pull: int) -> Location:
@@ -93,14 +97,10 @@ class Snapshots:
         folder = F.regexp_replace("_metadata.file_path", "/[^/]+$", "")
         return F.substring_index(folder, "/", -len(self.path(0).split("/")))
 
-    def is_empty(self) -> bool:
-        """Whether no pull has a snapshot yet."""
-        return not self._names()
-
-    def missing(self, pulls: list[int]) -> list[int]:
-        """Those of ``pulls`` that have no snapshot."""
-        names = set(self._names())
-        return [pull for pull in pulls if self.path(pull).rpartition("/")[2] not in names]
+    def landed_rows(self) -> dict[int, int]:
+        """The pulls that have a snapshot, each with the number of landed rows it was made from."""
+        markers = (self._root / self._folder).names(f"*/*/*/*{self._name_end}/{_MARKER}*")
+        return dict(map(int, marker.removeprefix(_MARKER).split("_")) for marker in markers)
 
     def read(self, schema: StructType) -> DataFrame:
         """The rows of all snapshots."""
@@ -110,34 +110,33 @@ class Snapshots:
         """The rows of a draft, or of one of its pulls."""
         return self._load(draft.location if pull is None else draft.folder(pull), draft.schema)
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write ``rows`` out of sight, split by ``pulled_at``."""
+    def draft(self, rows: DataFrame, landed_rows: Mapping[int, int]) -> Draft:
+        """Write ``rows`` out of sight, split into the pulls that ``landed_rows`` lists."""
         location = self._root / "_drafts" / uuid4().hex
         by_pull = rows.withColumn("_pull", F.unix_seconds("pulled_at"))
+        if len(landed_rows) > 1:
+            by_pull = by_pull.hint("rebalance", "_pull")
         options = FILE_TYPES[self._file_type]
         count = write_counted(by_pull, location, "_pull", self._file_type, options)
-        pulls = sorted(int(name.removeprefix("_pull=")) for name in location.names("_pull=*"))
-        return Draft(location, rows.schema, pulls, count)
+        pulls = [int(name.removeprefix("_pull=")) for name in location.names("_pull=*")]
+        return Draft(location, rows.schema, {pull: landed_rows[pull] for pull in pulls}, count)
 
     def publish(self, draft: Draft) -> int:
         """Move a draft's pulls into place. A snapshot they replace is kept under _superseded."""
-        new = set(self.missing(draft.pulls))
 
         def move(pull: int) -> None:
-            target = self._root / self.path(pull)
-            if pull not in new:
+            drafted, target = draft.folder(pull), self._root / self.path(pull)
+            (drafted / f"{_MARKER}{pull}_{draft.landed_rows[pull]}").touch()
+            if target.exists():
                 target.move_to(self._root / "_superseded" / uuid4().hex / self.path(pull))
-            draft.folder(pull).move_to(target)
+            drafted.move_to(target)
 
-        concurrently(self._root.spark, *[partial(move, pull) for pull in draft.pulls])
+        concurrently(self._root.spark, *[partial(move, pull) for pull in draft.landed_rows])
         return draft.row_count
 
-    def write(self, rows: DataFrame) -> int:
+    def write(self, rows: DataFrame, landed_rows: Mapping[int, int]) -> int:
         """Draft and publish ``rows``; snapshots of other pulls are not touched."""
-        return self.publish(self.draft(rows))
-
-    def _names(self) -> list[str]:
-        return (self._root / self._folder).names(f"*/*/*/*{self._name_end}")
+        return self.publish(self.draft(rows, landed_rows))
 
     def _load(self, location: Location, schema: StructType) -> DataFrame:
         return location.spark.read.load(

@@ -14,8 +14,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from fleetloom.location import Location
 from fleetloom.session import materialize
-from fleetloom.sinks.location import Location
 
 
 class Table:
@@ -110,7 +110,9 @@ class Table:
             count = write_counted(rows, target)
             written = [name]
         else:
-            count = write_counted(rows.withColumn("_day", self._day), target, split_by="_day")
+            # Rebalancing gives a small day one file, and spreads a large one over many tasks.
+            by_day = rows.withColumn("_day", self._day).hint("rebalance", "_day")
+            count = write_counted(by_day, target, split_by="_day")
             written = [f"{name}/{day}" for day in target.names("_day=*")]
         version = {
             "number": previous.get("number", 0) + 1,
@@ -142,13 +144,7 @@ def write_counted(
     file_type: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> int:
-    """Write ``rows`` to a new folder and count them on the way.
-
-    With ``split_by`` there is a subfolder per value. Rebalancing gives small values one file each
-    and spreads a large value over many tasks.
-    """
-    if split_by:
-        rows = rows.hint("rebalance", split_by)
+    """Write ``rows`` to a new folder, with a subfolder per ``split_by`` value, and count them."""
     observation = Observation()
     writer = rows.observe(observation, F.count(F.lit(1)).alias("rows")).write
     writer.save(target.path, format=file_type, partitionBy=split_by, **(options or {}))

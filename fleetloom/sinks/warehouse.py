@@ -6,9 +6,9 @@ from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
+from fleetloom.location import Location
 from fleetloom.session import shared_folder
 from fleetloom.sinks.ledger import Ledger, read_entries
-from fleetloom.sinks.location import Location
 from fleetloom.sinks.snapshots import Snapshots, Source
 from fleetloom.sinks.tables import Table
 

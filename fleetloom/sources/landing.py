@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
+from fleetloom.location import Location
 from fleetloom.session import apply_safeguards
 from fleetloom.sources.schemas import LANDED_SCHEMAS
 
@@ -20,6 +21,8 @@ def stream_landed(
     spark: SparkSession, landing: str, table: str, files_per_batch: int | None = None
 ) -> DataFrame:
     """A landed table as a stream of its files, oldest first."""
+    if not Location(spark, f"{landing}/{table}.parquet").exists():
+        raise FileNotFoundError(f"No table {table} in {landing}")
     apply_safeguards(spark)
     reader = spark.readStream.schema(LANDED_SCHEMAS[table])
     if files_per_batch:
@@ -28,12 +31,17 @@ def stream_landed(
     return reader.parquet(f"{landing}/{{{table}.parquet}}")
 
 
-def pull_times(rows: DataFrame) -> list[int]:
-    """The pulls that delivered ``rows``, oldest first, as epoch microseconds.
+def pull_sizes(rows: DataFrame) -> dict[int, int]:
+    """The number of rows of each pull, by its time in epoch microseconds.
 
-    The list has one entry per scheduled run, so it does not grow with the fleet.
+    There is one entry per scheduled run, so the result does not grow with the fleet.
     """
-    return sorted(row[0] for row in rows.select(F.unix_micros("pulled_at")).distinct().collect())
+    return dict(rows.groupBy(F.unix_micros("pulled_at")).count().collect())
+
+
+def pull_times(rows: DataFrame) -> list[int]:
+    """The pulls that delivered ``rows``, oldest first, as epoch microseconds."""
+    return sorted(pull_sizes(rows))
 
 
 def of_pulls(rows: DataFrame, pulls: Collection[int]) -> DataFrame:

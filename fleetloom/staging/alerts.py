@@ -8,17 +8,12 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.alerts import MISSING, context_column_name, response_actions_json
 from fleetloom.functions.text import null_if_in
-from fleetloom.functions.times import (
-    SECOND,
-    floor_time,
-    from_epoch_millis,
-    micros,
-    micros_between,
-)
+from fleetloom.functions.times import SECOND, floor_time, from_epoch_millis, micros, micros_between
 from fleetloom.operators.dedupe import drop_copies, latest
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.json_fields import epoch_millis, is_object, members, number, text, unpack
 from fleetloom.plans.staging import SnapshotJob
+from fleetloom.session import materialize
 from fleetloom.sinks.snapshots import Source
 from fleetloom.sources.landing import read_landed
 
@@ -100,7 +95,7 @@ def with_page_cut(
     newest alert is too old.
     """
     too_old = micros_between("newest_alert", "pulled_at") > micros(history)
-    stops = (
+    stops = broadcast_if_small(
         pages.where((F.col("page_no") > 0) & too_old)
         .groupBy(*_LISTING)
         .agg(F.min("page_no").alias("stop_page"))
@@ -113,7 +108,7 @@ def resolved_alert_page_cut(
     spark: SparkSession, landing: str, history: timedelta = RESOLVED_HISTORY
 ) -> DataFrame:
     """Show where each listing of resolved alerts passes ``history``, and which pages are kept."""
-    pages = resolved_pages(flatten_alerts(read_landed(spark, landing, "alert_feed")))
+    pages = materialize(resolved_pages(flatten_alerts(read_landed(spark, landing, "alert_feed"))))
     return with_page_cut(pages, pages, history)
 
 
@@ -154,12 +149,12 @@ def widen_context(alerts: DataFrame, columns: Mapping[str, Sequence[str]]) -> Da
 def staged_alerts(feed: DataFrame) -> DataFrame:
     """The open and the recently resolved alerts of each pull, flat and with a widened context."""
     alerts = flatten_alerts(feed)
-    current = with_page_cut(alerts, resolved_pages(alerts)).where(
+    distinct = drop_copies(alerts, ["alert_uid", *COPY_ORDER])
+    current = with_page_cut(distinct, resolved_pages(alerts)).where(
         "feed = 'open' OR feed = 'resolved' AND kept"
     )
-    distinct = drop_copies(current.drop("kept"), ["alert_uid", *COPY_ORDER])
     return (
-        with_context(distinct, "alert_class", "last_triggered")
+        with_context(current.drop("kept"), "alert_class", "last_triggered")
         .withColumnRenamed("device_name", "hostname")
         .withColumns(
             {

@@ -16,7 +16,12 @@ def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
+        # Thousands of tiny queries: favour a quick start over peak speed.
         "spark.buffer.pageSize": "1m",
+        "spark.sql.codegen.cache.maxEntries": "2000",
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+        ),
         # Results must not depend on the session's zone, so the tests run far from UTC.
         "spark.sql.session.timeZone": "America/St_Johns",
     }

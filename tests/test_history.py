@@ -14,7 +14,7 @@ from fleetloom.history.snapshots import (
     snapshot_export_formats,
     unarchived_device_records,
 )
-from fleetloom.sinks.location import Location
+from fleetloom.location import Location
 from fleetloom.sinks.tables import Table
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.devices import flatten_devices
@@ -162,10 +162,11 @@ def test_a_backfill_redoes_only_unfinished_and_named_pulls(landing, warehouse, r
         return [written for _, written in rows(manifest, "pulled_at", "row_count")]
 
     assert counts() == [1, 1, 1]
-    last = files_below(f"{june}/03")
+    assert first.items() <= files_below(june).items()
+    finished = files_below(june)
     landing.add("device_snapshots", device("b", 1))
-    assert counts(restage=[at(1)]) == [1, 2, 1]
-    assert first.items() <= files_below(june).items() and files_below(f"{june}/03") == last
+    assert counts(restage=[at(2)]) == [1, 2, 1]
+    assert {name[:2] for name, _ in files_below(june).items() - finished.items()} == {"02", "03"}
 
 
 def test_an_unknown_file_type_is_refused_before_anything_is_written(landing, warehouse, run):

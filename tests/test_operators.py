@@ -175,6 +175,10 @@ def test_nearby_counts_include_the_reach_but_not_the_moment(spark, random):
     ]
 
 
+def counting_passes():
+    return patch.object(graphs, "materialize_with_totals", wraps=graphs.materialize_with_totals)
+
+
 def distances(links: list[tuple], start) -> dict:
     following, found, frontier = by_key(links), {start: 0}, [start]
     for node in frontier:
@@ -190,12 +194,12 @@ def test_components_of_long_chains_take_few_passes(spark, random):
     edges = [(n, n + 1) for n in range(300)] + list(zip(shuffled, shuffled[1:]))
     edges += [(2999, n) for n in range(2000, 2200)] + [(5, 5), (7, 6), (9000, 9000)]
     edges += [(random.randrange(3000, 3200), random.randrange(3000, 3200)) for _ in range(120)]
-    with patch.object(graphs, "materialize", wraps=graphs.materialize) as passes:
+    with counting_passes() as passes:
         found = graphs.connected_components(spark.createDataFrame(edges, "a int, b int"))
     both_ways = edges + [(b, a) for a, b in edges]
     least = {node: min(distances(both_ways, node)) for node in {a for a, _ in both_ways}}
     assert rows(found) == sorted((node, root) for node, root in least.items() if node != root)
-    assert passes.call_count <= 12
+    assert 2 <= passes.call_count <= 12
 
 
 def test_hops_are_least_despite_forks_and_loops(spark, random):
@@ -204,7 +208,7 @@ def test_hops_are_least_despite_forks_and_loops(spark, random):
     links += [(None, 3000), (3000, 3001), (3000, 3002)]
     links += [(random.randrange(3000, 3060), random.randrange(3000, 3060)) for _ in range(130)]
     frame = spark.createDataFrame(links, "origin int, node int").selectExpr("*", "1L AS hops")
-    with patch.object(graphs, "materialize", wraps=graphs.materialize) as passes:
+    with counting_passes() as passes:
         found = graphs.shortest_hops(frame)
     assert {None: 0, **dict(rows(found))} == distances(links, None)
-    assert passes.call_count <= 16
+    assert 2 <= passes.call_count <= 16

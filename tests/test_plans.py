@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.costly import spread
 from fleetloom.operators.dedupe import latest
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.numbering import number_rows
 from fleetloom.reports.devices import device_os_parse
 from fleetloom.reports.patches import maintenance_window_adherence, patch_rollout_curve
@@ -47,6 +47,15 @@ def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark):
     assert "skew=true" not in plan(plain)
 
 
+def test_a_side_is_broadcast_only_within_its_size_limit(spark):
+    def joined(limit: int) -> str:
+        return plan(skew_join(spark.range(99), broadcast_if_small(spark.range(99), limit), ["id"]))
+
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+        assert "BroadcastHashJoin" in joined(10_000)
+        assert "Broadcast" not in joined(1_000)
+
+
 def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward):
     above, _, below = plan(patch_rollout_curve(spark, awkward)).rpartition("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below)
@@ -73,7 +82,7 @@ def test_category_and_pull_filters_reach_the_scan(spark, awkward):
     ],
 )
 def test_reports_read_only_the_device_fields_they_need(spark, awkward, job, read):
-    assert f"ReadSchema: struct<uid:string,pulled_at:timestamp,{read}>" in plan(job(spark, awkward))
+    assert f"ReadSchema: struct<pulled_at:timestamp,uid:string,{read}>" in plan(job(spark, awkward))
 
 
 def test_numbering_uses_no_single_partition(spark):

@@ -89,7 +89,9 @@ def test_snapshots_read_back_exactly(spark, warehouse, file_type):
         "text string, pulled_at timestamp, seen timestamp, again string",
     )
     snapshots = warehouse.snapshots(SOURCE, file_type)
-    assert snapshots.write(written) == len(texts)
+    pulls = {seconds(day, hours=15): 1000 + day for day in (0, 1)}
+    assert snapshots.write(written, pulls) == len(texts)
+    assert snapshots.landed_rows() == pulls
     assert rows(snapshots.read(written.schema)) == rows(written)
     path = f"vendor/things/api/2025/06/02/api_2025_06_02_150000_vendor_things.{file_type}"
     assert snapshots.path(seconds(1, hours=15)) == path

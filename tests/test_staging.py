@@ -67,6 +67,16 @@ def test_a_later_run_stages_only_what_is_new(landing, warehouse, run):
     assert warehouse.table("quarantine.account").read().count() == 1
 
 
+def test_a_pull_is_staged_again_when_it_grows_but_not_when_it_expires(landing, warehouse, run):
+    early = landing.add("account_pages", page({"name": "early"}))
+    run(stage_account)
+    landing.add("account_pages", page({"name": "late"}, account_uid="slow firm"))
+    assert rows(run(stage_account), "name") == [("early",), ("late",)]
+    early.unlink()
+    assert rows(run(stage_account), "name") == [("early",), ("late",)]
+    assert warehouse.table("staging.account").read().count() == 2
+
+
 def test_a_run_stopped_before_its_snapshots_appear_is_redone_cleanly(landing, warehouse, run):
     landing.add("account_pages", page({"name": "a"}), page("{"))
     with failing(Snapshots, "publish", lambda *_: True), pytest.raises(Stopped):

@@ -66,6 +66,11 @@ def test_a_stream_is_empty_until_its_first_file_lands(landing, run, name):
     assert run(JOBS[name]).isEmpty()
 
 
+def test_a_stream_refuses_a_missing_table(spark, tmp_path):
+    with pytest.raises(FileNotFoundError, match="alert_feed"):
+        stream_open_alerts(spark, str(tmp_path))
+
+
 def test_a_stop_between_two_tables_loses_and_repeats_nothing(landing, warehouse, run):
     landing.add("activity_logs", attempt("a", 1, False), attempt("b", 2, True))
     with failing(Table, "merge", lambda *_: True, OSError), pytest.raises(StreamingQueryException):
