@@ -85,10 +85,13 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, d
         parser.add_argument("--files-per-batch", type=int)
         parser.add_argument("--interval", help="keep running and poll this often: '1 minute'")
         return
+    flag = parameter.name.replace("_", "-")
+    if kind is bool:
+        parser.add_argument(f"--{flag}", action=argparse.BooleanOptionalAction, default=default)
+        return
     if isinstance(kind, UnionType):
         kind, optional = get_args(kind)[0], NoneType in get_args(kind)
     many = get_origin(kind) in (Sequence, Collection)
-    flag = parameter.name.replace("_", "-")
     required = default is inspect.Parameter.empty
     parser.add_argument(
         f"--{flag}",

@@ -8,13 +8,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.operators.dedupe import drop_copies
-from fleetloom.plans.staging import unstaged
+from fleetloom.plans.backlog import find_backlog
 from fleetloom.session import concurrently
 from fleetloom.sinks.snapshots import FILE_TYPES, Source
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import of_pulls, pull_times, read_landed
 from fleetloom.sources.records import archivable_devices
-from fleetloom.staging.devices import DEVICES, staged_devices
+from fleetloom.staging.devices import DEVICES, flatten_devices, staged_devices
 
 EXPORT = Source("rmm", "device_export")
 EXPORT_COLUMNS = [
@@ -53,12 +53,11 @@ def backfill_device_snapshots(
     and counts are read from the stored files.
     """
     snapshots = Warehouse(spark, warehouse).snapshots(DEVICES.source)
-    archive = read_landed(spark, landing, "device_snapshots")
-    [records], due = unstaged([archive], snapshots, restage)
-    rows = DEVICES.source.stamp(staged_devices(drop_copies(records, ["uid", "pulled_at"])))
-    snapshots.write(rows, due)
+    backlog = find_backlog([read_landed(spark, landing, "device_snapshots")], snapshots, restage)
+    rows = DEVICES.source.stamp(staged_devices(drop_copies(*backlog.inputs, ["uid", "pulled_at"])))
+    snapshots.write(rows, backlog.due)
     return (
-        snapshots.read(rows.schema)
+        snapshots.read(rows.schema, backlog.pulls)
         .groupBy("pulled_at", snapshots.path_of_row().alias("snapshot_path"))
         .agg(
             F.count("*").alias("row_count"),
@@ -83,10 +82,12 @@ def snapshot_export_formats(
     archive = read_landed(spark, landing, "device_snapshots")
 
     def export(file_type: str) -> DataFrame:
-        [records], due = unstaged([archive], exports[file_type])
-        chosen = records.select("*", "patch_management.patches_installed").select(*EXPORT_COLUMNS)
+        snapshots = exports[file_type]
+        backlog = find_backlog([archive], snapshots)
+        chosen = flatten_devices(*backlog.inputs).select(*EXPORT_COLUMNS)
         rows = drop_copies(chosen, ["uid", "pulled_at"]).replace("", None)
-        exports[file_type].write(rows, due)
-        return exports[file_type].read(rows.schema).select(F.lit(file_type).alias("file_type"), "*")
+        snapshots.write(rows, backlog.due)
+        read_back = snapshots.read(rows.schema, backlog.pulls)
+        return read_back.select(F.lit(file_type).alias("file_type"), "*")
 
     return reduce(DataFrame.union, concurrently(spark, *[partial(export, one) for one in exports]))

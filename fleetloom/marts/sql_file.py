@@ -16,7 +16,7 @@ EXAMPLE = Path(__file__).parent / "definitions" / "client_patch_compliance.sql"
 def sql_mart(name: str, query: str) -> Mart:
     """A mart for one Spark SQL query.
 
-    The query sees each staged dataset, over all pulls, as ``staged_<dataset>``, and the as-of date
+    The query sees the staged rows of all landed pulls as ``staged_<dataset>``, and the as-of date
     as ``:as_of``. It runs as a subquery, so a statement that would change anything doesn't parse.
     """
     words = set(re.findall(r"\w+", query.lower()))

@@ -52,7 +52,7 @@ class Mart:
 
         def staged(job: StagingJob) -> DataFrame:
             if warehouse.table(job.table).exists():
-                return job.stored(warehouse)
+                return job.stored(landing, warehouse)
             return job.source.stamp(job.rows(spark, landing))
 
         return self.run(staged, warehouse, warehouse.ledger(), as_of)

@@ -34,6 +34,7 @@ def refresh_warehouse(
     clock: datetime = DEFAULT_CLOCK,
     only: str | None = None,
     restage: Collection[datetime] = (),
+    newest_only: bool = False,
 ) -> DataFrame:
     """Run all staging jobs side by side, then the marts, and return one ledger row per job.
 
@@ -41,6 +42,9 @@ def refresh_warehouse(
     resumes: finished jobs are skipped. A failed job gets status 500, keeps its old table and holds
     back the marts that need it, while all others go on. ``only`` runs one job, with whatever it
     needs. ``restage`` names pulls to stage anew, for instance after a rule has changed.
+
+    The marts cover every pull in the landing folder, and list a device once for each. If it keeps
+    old device pulls, pass ``newest_only`` to build them from each feed's newest pull alone.
     """
     target = Warehouse(spark, warehouse)
     ledger = target.ledger(clock)
@@ -50,10 +54,13 @@ def refresh_warehouse(
     def stage(job: StagingJob) -> DataFrame:
         return job.run(landing, target, ledger, restage)
 
+    def staged(job: StagingJob) -> DataFrame:
+        return target.table(job.table).read() if newest_only else job.stored(landing, target)
+
     def build(mart: Mart) -> DataFrame:
         if waiting := [job.name for job in mart.inputs if job.name not in finished]:
             raise RuntimeError(f"Not started, because {', '.join(waiting)} did not succeed")
-        return mart.run(lambda job: job.stored(target), target, ledger, ledger.clock.date())
+        return mart.run(staged, target, ledger, ledger.clock.date())
 
     def attempt(run, job: StagingJob | Mart) -> None:
         try:

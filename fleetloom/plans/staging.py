@@ -1,18 +1,17 @@
 """The steps of a staging job: transform, stamp, snapshot, quarantine and replace the table."""
 
-from collections import Counter
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import dataclass, field
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.functions.times import SECOND, epoch_second, micros
+from fleetloom.plans.backlog import find_backlog
 from fleetloom.session import concurrently
 from fleetloom.sinks.ledger import Ledger
-from fleetloom.sinks.snapshots import LINEAGE_COLUMNS, Draft, Snapshots, Source
+from fleetloom.sinks.snapshots import LINEAGE_COLUMNS, Draft, Source
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import of_pulls, pull_sizes, read_landed
+from fleetloom.sources.landing import read_landed
 
 
 @dataclass(frozen=True)
@@ -45,8 +44,8 @@ class StagingJob:
         """The staged rows of all landed pulls, computed on the fly without writing anything."""
         return self.transform(*self.landed(spark, landing))
 
-    def stored(self, warehouse: Warehouse) -> DataFrame:
-        """Everything staged in ``warehouse`` so far."""
+    def stored(self, landing: str, warehouse: Warehouse) -> DataFrame:
+        """What has been staged of the landed pulls."""
         return warehouse.table(self.table).read()
 
     def run(
@@ -83,11 +82,13 @@ class SnapshotJob(StagingJob):
     rejects: Callable[..., DataFrame] | None = None
     table_renames: Mapping[str, str] = field(default_factory=dict)
 
-    def stored(self, warehouse: Warehouse) -> DataFrame:
-        """The rows of all snapshots."""
+    def stored(self, landing: str, warehouse: Warehouse) -> DataFrame:
+        """The snapshots of the pulls that are in the landing folder; older ones are left out."""
         undo = {renamed: name for name, renamed in self.table_renames.items()}
-        schema = super().stored(warehouse).withColumnsRenamed(undo).schema
-        return warehouse.snapshots(self.source).read(schema)
+        schema = warehouse.table(self.table).read().withColumnsRenamed(undo).schema
+        snapshots = warehouse.snapshots(self.source)
+        backlog = find_backlog(self.landed(warehouse.spark, landing), snapshots)
+        return snapshots.read(schema, backlog.pulls)
 
     def run(
         self, landing: str, warehouse: Warehouse, ledger: Ledger, restage: Collection[datetime] = ()
@@ -95,17 +96,17 @@ class SnapshotJob(StagingJob):
         """Run all steps. Snapshots appear last, so a pull counts as done only when all else is."""
         snapshots = warehouse.snapshots(self.source)
         with ledger.step(self.name, "transform") as step:
-            landed, due = unstaged(self.landed(warehouse.spark, landing), snapshots, restage)
-            draft = snapshots.draft(self.source.stamp(self.transform(*landed)), due)
+            backlog = find_backlog(self.landed(warehouse.spark, landing), snapshots, restage)
+            draft = snapshots.draft(self.source.stamp(self.transform(*backlog.inputs)), backlog.due)
             step.row_count = draft.row_count
         concurrently(
             warehouse.spark,
-            lambda: self._quarantine(landed, draft, warehouse, ledger),
+            lambda: self._quarantine(backlog.inputs, draft, warehouse, ledger),
             lambda: self._replace_table(draft, warehouse, ledger),
         )
         with ledger.step(self.name, "publish_snapshots") as step:
             step.row_count = snapshots.publish(draft)
-        return snapshots.read(draft.schema)
+        return snapshots.read(draft.schema, backlog.pulls)
 
     def _quarantine(
         self, landed: list[DataFrame], draft: Draft, warehouse: Warehouse, ledger: Ledger
@@ -125,23 +126,3 @@ class SnapshotJob(StagingJob):
             rows = warehouse.snapshots(self.source).read_draft(draft, newest)
             renamed = rows.withColumnsRenamed(dict(self.table_renames))
             step.row_count = table.replace(renamed, {"pull": newest})
-
-
-def unstaged(
-    landed: list[DataFrame], snapshots: Snapshots, restage: Collection[datetime] = ()
-) -> tuple[list[DataFrame], dict[int, int]]:
-    """Narrow the inputs to those pulls of the first that are new, grown, or named in ``restage``.
-
-    Also returns how many rows each of these pulls has landed, by its epoch second.
-    """
-    sizes = [pull_sizes(rows) for rows in landed]
-    second_of = {pull: pull // micros(SECOND) for pull in sizes[0]}
-    now = Counter()
-    for pull, second in second_of.items():
-        now[second] += sum(of_input.get(pull, 0) for of_input in sizes)
-    before = snapshots.landed_rows() | dict.fromkeys(map(epoch_second, restage), 0)
-    due = {second: size for second, size in now.items() if size > before.get(second, 0)}
-    if len(due) < len(now):
-        pulls = sorted(pull for pull, second in second_of.items() if second in due)
-        landed = [of_pulls(rows, pulls) for rows in landed]
-    return landed, due

@@ -2,7 +2,7 @@
 ``product/subject/origin/YYYY/MM/DD/origin_YYYY_MM_DD_hhmmss_product_subject.<file type>``.
 """
 
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping
 from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
@@ -102,13 +102,15 @@ class Snapshots:
         markers = (self._root / self._folder).names(f"*/*/*/*{self._name_end}/{_MARKER}*")
         return dict(map(int, marker.removeprefix(_MARKER).split("_")) for marker in markers)
 
-    def read(self, schema: StructType) -> DataFrame:
-        """The rows of all snapshots."""
-        return self._load(self._root / self._folder, schema)
+    def read(self, schema: StructType, pulls: Collection[int] | None = None) -> DataFrame:
+        """The rows of all snapshots, or of those that ``pulls`` have."""
+        stored = self.landed_rows().keys()
+        chosen = sorted(stored if pulls is None else stored & set(pulls))
+        return self._load([self._root / self.path(pull) for pull in chosen], schema)
 
     def read_draft(self, draft: Draft, pull: int | None = None) -> DataFrame:
         """The rows of a draft, or of one of its pulls."""
-        return self._load(draft.location if pull is None else draft.folder(pull), draft.schema)
+        return self._load([draft.location if pull is None else draft.folder(pull)], draft.schema)
 
     def draft(self, rows: DataFrame, landed_rows: Mapping[int, int]) -> Draft:
         """Write ``rows`` out of sight, split into the pulls that ``landed_rows`` lists."""
@@ -138,12 +140,7 @@ class Snapshots:
         """Draft and publish ``rows``; snapshots of other pulls are not touched."""
         return self.publish(self.draft(rows, landed_rows))
 
-    def _load(self, location: Location, schema: StructType) -> DataFrame:
-        return location.spark.read.load(
-            [location.path] if location.exists() else [],
-            self._file_type,
-            schema,
-            recursiveFileLookup=True,
-            pathGlobFilter=f"*.{self._file_type}",
-            **FILE_TYPES[self._file_type],
-        )
+    def _load(self, folders: list[Location], schema: StructType) -> DataFrame:
+        paths, options = [folder.path for folder in folders], FILE_TYPES[self._file_type]
+        reader = self._root.spark.read.options(recursiveFileLookup=True, **options)
+        return reader.load(paths, self._file_type, schema)

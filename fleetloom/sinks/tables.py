@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetloom.location import Location
+from fleetloom.operators.joins import broadcast_if_small
 from fleetloom.session import materialize
 
 
@@ -94,8 +95,8 @@ class Table:
     def _folders_holding(self, version: dict, keys: DataFrame) -> list[str]:
         folder = F.regexp_extract("_metadata.file_path", r"(write-\w+(/_day=[^/]+)?)/[^/]+$", 1)
         stored = self._read(version, _folders(version)).select(*keys.columns, folder.alias("_in"))
-        hits = stored.join(keys.distinct(), keys.columns, "left_semi").select("_in").distinct()
-        return [row[0] for row in hits.collect()]
+        hits = stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+        return [row[0] for row in hits.select("_in").distinct().collect()]
 
     def _read(self, version: dict, folders: Sequence[str]) -> DataFrame:
         reader = self.location.spark.read.schema(StructType.fromJson(version["schema"]))

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.json_values import json_text
 from fleetloom.functions.lifecycle import release_columns
 from fleetloom.functions.times import iso_date
+from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import skew_join
 from fleetloom.operators.json_fields import flag, text, unpack_array, values
 from fleetloom.plans.staging import StagingJob
@@ -36,9 +37,14 @@ CYCLE_FIELDS = {
 }
 
 
+def current_documents(feeds: DataFrame, *products: str) -> DataFrame:
+    """The newest landed document of each product."""
+    return latest(feeds.where(feeds.product.isin(*products)), ["product"], ["pulled_at"])
+
+
 def release_cycles(feeds: DataFrame) -> DataFrame:
     """One row per desktop and server cycle; ``item_no`` is its place in its product's feed."""
-    products = feeds.where(feeds.product.isin(DESKTOP_PRODUCT, SERVER_PRODUCT))
+    products = current_documents(feeds, DESKTOP_PRODUCT, SERVER_PRODUCT)
     listed = unpack_array(products, "body", "items").select(
         "pulled_at", (feeds.product == SERVER_PRODUCT).alias("is_server"), "items"
     )
@@ -120,6 +126,6 @@ def stage_os_lifecycle(
 
 def stage_product_names(spark: SparkSession, landing: str) -> DataFrame:
     """List every product that the lifecycle feed covers, in the feed's order."""
-    feed = read_landed(spark, landing, "lifecycle_feeds").where(F.col("product") == PRODUCT_LIST)
+    feed = current_documents(read_landed(spark, landing, "lifecycle_feeds"), PRODUCT_LIST)
     names = explode_items(unpack_array(feed, "body", "items", values))
     return names.select("item_no", json_text(names.item).alias("product_name"))

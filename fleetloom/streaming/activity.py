@@ -11,6 +11,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import micros
 from fleetloom.operators.dedupe import earliest
+from fleetloom.operators.joins import broadcast_if_small
+from fleetloom.session import materialize
 from fleetloom.sinks.tables import Table
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_activity_date
@@ -27,11 +29,13 @@ def first_deliveries(
     """
     fresh = earliest(batch, ["id"], ["pulled_at"])
     if seen.exists():
-        known = seen.read()
+        fresh, known = materialize(fresh), seen.read()
         if memory is not None:
-            horizon = batch.agg(F.min(F.unix_micros("pulled_at")) - micros(memory)).first()[0]
+            horizon = fresh.agg(F.min(F.unix_micros("pulled_at")) - micros(memory)).first()[0]
             known = known.where(known.pulled_at >= F.timestamp_micros(F.lit(horizon)))
-        fresh = fresh.join(known.select("id"), "id", "left_anti")
+        # A small batch is looked up while the stored ids are scanned, so they are not shuffled.
+        repeats = known.select("id").join(broadcast_if_small(fresh.select("id")), "id", "left_semi")
+        fresh = fresh.join(repeats, "id", "left_anti")
     append_once(seen, batch_id, fresh)
     return seen.read_last_write()
 

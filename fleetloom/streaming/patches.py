@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from fleetloom.functions.devices import is_server
 from fleetloom.functions.patches import failure_rate, outcome_counts, patch_text_columns
 from fleetloom.functions.times import HOUR, SECOND, floor_time, utc_day
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.runs import outcome_runs
-from fleetloom.session import materialize
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_details
 from fleetloom.staging.devices import latest_devices, with_os
@@ -170,11 +169,11 @@ def _corrected_streaks(streaks: DataFrame, events: DataFrame, fresh: DataFrame)
     disturbed = fresh.groupBy(*device).agg(F.min("activity_date").alias("first_fresh"))
     before = F.col("activity_date") < F.col("first_fresh")
     last_successes = (
-        skew_join(events.where("success"), disturbed, device, condition=before)
+        skew_join(events.where("success"), broadcast_if_small(disturbed), device, condition=before)
         .groupBy(*device)
         .agg(F.expr("max((activity_date, id)) AS settled"))
     )
-    reopened = materialize(disturbed.select(*device).join(last_successes, device, "left"))
+    reopened = broadcast_if_small(disturbed.select(*device).join(last_successes, device, "left"))
 
     def unsettled(place: str):
         return F.expr(f"settled IS NULL OR ({place}) > settled")

@@ -44,7 +44,8 @@ def test_saved_files_are_landed_refreshed_and_shown(command, tmp_path, capsys):
         pull = ["--account-uid", "firm", "--pulled-at", "2025-06-01T00:00"]
         assert command("land_pull_files", *landing, *source, *pull) == 0
 
-    assert command("refresh_warehouse", *landing, *warehouse, "--only", "mart_devices") == 0
+    one_mart = ["--only", "mart_devices", "--newest-only"]
+    assert command("refresh_warehouse", *landing, *warehouse, *one_mart) == 0
     assert command("show_table", *warehouse, "--table", "marts.devices") == 0
     assert "2031-10-14" in capsys.readouterr().out
     assert command("refresh_warehouse", *landing, *warehouse, "--only", "stage_sites") == 1

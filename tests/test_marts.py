@@ -6,6 +6,7 @@ from decimal import Decimal
 import pytest
 from pyspark.errors import ParseException
 
+from fleetloom.history.snapshots import backfill_device_snapshots
 from fleetloom.marts.devices import mart_devices
 from fleetloom.marts.patch_events import mart_patch_events
 from fleetloom.marts.sql_file import mart_from_sql_file
@@ -13,7 +14,7 @@ from fleetloom.plans.marts import Mart
 from fleetloom.plans.refresh import refresh_warehouse
 from fleetloom.staging.devices import stage_devices
 from tests.support.faults import Stopped, failing, files_below
-from tests.support.landing import at, event, feed, millis, page, rows
+from tests.support.landing import at, device, event, feed, millis, page, rows
 
 
 @pytest.fixture(autouse=True)
@@ -50,6 +51,22 @@ def test_a_mart_reads_what_the_warehouse_has_staged(landing, run):
     assert rows(run(mart_devices), "uid") == [("known",), ("other",)]
 
 
+def test_backfilled_and_superseded_pulls_do_not_multiply_the_dashboard(landing, warehouse, run):
+    landing.add("device_snapshots", device("known", -7))
+    run(backfill_device_snapshots)
+    revised = {"releaseLabel": "10", "latest": "10.0.1", "lts": False, "eol": "2028-10-10"}
+    landing.add("lifecycle_feeds", feed("windows", [revised], day=1))
+
+    def dashboard(**options):
+        run(refresh_warehouse, only="mart_devices", **options)
+        return rows(warehouse.table("marts.devices").read(), "UID", "OS EOL Date")
+
+    assert dashboard(clock=at(1)) == [("known", date(2028, 10, 10)), ("other", None)]
+    landing.add("device_pages", page({"devices": [{"uid": "other"}]}, day=7))
+    assert dashboard(clock=at(7), newest_only=True) == [("other", None)]
+    assert rows(run(backfill_device_snapshots), "pulled_at") == [(at(-7),)]
+
+
 def test_patch_events_fan_out_over_editions_and_come_back_slowest_first(warehouse, run):
     mart = run(mart_patch_events).collect()
     assert [row.row_id for row in mart] == [4, 5, 6, 7, 8, 9, 1, 2, 3]

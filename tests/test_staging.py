@@ -187,11 +187,10 @@ def test_context_keys_beyond_the_column_limit_are_kept_in_a_map(spark, landing):
 
 def test_a_long_term_server_gives_six_rows_that_outlive_a_broken_feed(landing, warehouse, run):
     release = {"cycle": "2019", "lts": True}
-    landed = landing.add("lifecycle_feeds", feed("windows-server", [release]))
+    landing.add("lifecycle_feeds", feed("windows-server", [release]))
     expected = [(f"2019-{e}{long}", bool(long)) for e in "esw" for long in ("", "-ltsc")]
     assert rows(run(stage_os_lifecycle), "cycle", "os_is_lts") == expected
 
-    landed.unlink()
     landing.add("lifecycle_feeds", feed("windows-server", '[{"cycle": "20', day=1))
     assert run(stage_os_lifecycle).isEmpty()
     assert rows(warehouse.table("staging.os_lifecycle").read(), "cycle", "os_is_lts") == expected
@@ -211,4 +210,4 @@ def test_bad_asset_records_and_files_are_quarantined(landing, warehouse, run):
         ("wrong_header", "id,Name"),
     ]
     assert rows(warehouse.table("staging.hardware_assets").read(), "id") == [("a1",)]
-    assert rows(HARDWARE_ASSETS.stored(warehouse), "uid") == [("a1",)]
+    assert rows(HARDWARE_ASSETS.stored(landing.path, warehouse), "uid") == [("a1",)]
