@@ -5,7 +5,6 @@ from collections.abc import Sequence
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from fleetloom.functions.json_values import json_text
 from fleetloom.functions.text import capitalize, matches, null_if_in, strip
 
 # Values of a context's '@class'.
@@ -60,14 +59,12 @@ def monitor_source(
 def sample_named(samples: Column, name: str) -> Column:
     """The text of a script's first sample whose key is ``name`` in any case."""
     named = F.map_filter(samples, lambda key, _: F.lower(key) == name)
-    return json_text(F.get(F.map_values(named), 0))
+    return F.get(F.map_values(named), 0)
 
 
 def status_line(samples: Column) -> Column:
     """A script's sample keys and texts as one line, without labels and anything but plain words."""
-    pairs = F.transform(
-        F.map_entries(samples), lambda entry: F.array(entry["key"], json_text(entry["value"]))
-    )
+    pairs = F.transform(F.map_entries(samples), lambda pair: F.array(pair["key"], pair["value"]))
     readable = F.filter(
         F.flatten(pairs),
         lambda token: matches(token, r"^[\w\s.,-]+\z") & ~token.isin("status", "alert"),

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.dedupe import earliest
 from fleetloom.operators.joins import skew_join
-from fleetloom.operators.json_fields import documents
+from fleetloom.operators.json_fields import elements
 from fleetloom.session import concurrently, materialize
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
@@ -25,7 +25,7 @@ def guarded_site_replace(
     sites, marked ``is_stale``, even if those are no longer in the landing folder.
     """
     pages = parse_pages(
-        read_landed(spark, landing, "site_pages"), items=documents("sites"), next_url=NEXT_PAGE_URL
+        read_landed(spark, landing, "site_pages"), items=elements("sites"), next_url=NEXT_PAGE_URL
     )
     fields = {"site_uid": SITE_FIELDS["uid"], **{name: SITE_FIELDS[name] for name in _SITE[3:]}}
     listed = materialize(unpack_items(pages.drop("body", "page_url"), fields, keep_empty=True))

@@ -4,13 +4,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def with_column_once(frame: DataFrame, name: str, column: Column) -> DataFrame:
-    """``withColumn`` for a value that must be computed only once per row.
+def with_columns_once(frame: DataFrame, **columns: Column) -> DataFrame:
+    """Add columns that must be computed only once per row.
 
     Spark moves a filter below a projection by pasting in the expression of every column it uses, so
     filtering on parsed fields parses again for each mention. It cannot do that to a generator.
     """
-    return frame.withColumn(name, F.explode_outer(F.array(column)))
+    row = F.struct(*[column.alias(name) for name, column in columns.items()])
+    return frame.select("*", F.inline_outer(F.array(row)))
 
 
 def spread(documents: DataFrame) -> DataFrame:

@@ -3,33 +3,56 @@
 ``from_json`` alone forgives too much for vendor data: it ignores whatever follows the object, hands
 back the start of a broken one, and turns numbers into text. Here broken JSON has no keys at all,
 and a missing or wrongly typed value is null without harming its neighbours.
+
+Variants serve only to learn a value's type. Spark decodes their strings in the JVM's default
+charset, which garbles non-ASCII text on executors that don't run in UTF-8.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import FIRST_USABLE_MILLI, LAST_USABLE_MILLI
-from fleetloom.operators.costly import with_column_once
+from fleetloom.operators.costly import with_columns_once
 
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'error')"""
 
+# A line of text that could be some other JSON value which the parser has turned into text.
+_MAYBE_NOT_TEXT = r'\n([\[{"]|(true|false|-?\d++(\.\d++)?([eE][-+]?\d++)?)\n)'
+
+# JSON types by the first four letters of the SQL type that they are parsed into.
+_TYPE_NAMES = {
+    "STRI": "string",
+    "BIGI": "number",
+    "DECI": "number",
+    "DOUB": "number",
+    "BOOL": "boolean",
+    "VOID": "null",
+    "ARRA": "array",
+    "OBJE": "object",
+}
+
 
 @dataclass(frozen=True)
 class Field:
-    """Where a value sits, the type it is parsed as, and the SQL that finishes it as ``{0}``."""
+    """Where a value sits, the type it is parsed as, and the SQL that finishes it as ``{0}``.
+
+    ``strings`` is SQL for the texts in the value that must have been JSON strings. If any is in
+    doubt, ``finish`` gets the value again as ``{1}``, with variants for texts; otherwise null.
+    """
 
     path: tuple[str, ...]
     parsed_as: str
     finish: str = "{0}"
+    strings: str = ""
 
 
 def text(*path: str) -> Field:
     """A JSON string."""
-    return Field(path, "variant", "IF(schema_of_variant({0}) = 'STRING', string({0}), NULL)")
+    return Field(path, "string", _if_string("{0}", "{1}"), strings="{0}")
 
 
 def integer(*path: str) -> Field:
@@ -54,26 +77,35 @@ def epoch_millis(*path: str) -> Field:
 
 
 def raw(*path: str) -> Field:
-    """Any value, as JSON text."""
+    """Any value as text: a string as it is, and anything else as JSON."""
     return Field(path, "string")
 
 
-def documents(*path: str) -> Field:
-    """A JSON array, each element as JSON text to be unpacked in turn."""
+def elements(*path: str) -> Field:
+    """A JSON array of ``raw`` elements, such as objects to be unpacked in turn."""
     return Field(path, "array<string>")
 
 
-def values(*path: str) -> Field:
-    """A JSON array of variants."""
-    return Field(path, "array<variant>")
+def text_elements(*path: str) -> Field:
+    """A JSON array of strings, with null for any other element."""
+    checked = f"transform({{0}}, (one, i) -> {_if_string('one', 'get({1}, i)')})"
+    return Field(path, "array<string>", checked, strings="{0}")
 
 
 def members(*path: str) -> Field:
-    """A JSON object as a map of variants in written order. The last of a repeated key wins."""
-    keys = "array_distinct(map_keys({0}))"
-    last_value = "element_at(map_values({0}), -int(array_position(reverse(map_keys({0})), k)))"
-    distinct = f"map_from_arrays({keys}, transform({keys}, k -> {last_value}))"
-    return Field(path, "map<string,variant>", f"IF(size({keys}) < size({{0}}), {distinct}, {{0}})")
+    """A JSON object as a map of ``raw`` values in written order. A repeated key's last wins."""
+    return Field(path, "map<string,string>", _distinct_keys(_last_value("{0}")))
+
+
+def text_members(*path: str) -> Field:
+    """Like ``members``, with null for any value that is no string."""
+    checked = _distinct_keys(_if_string(_last_value("{0}"), _last_value("{1}")), "{1} IS NULL")
+    return Field(path, "map<string,string>", checked, strings="map_values({0})")
+
+
+def typed_members(*path: str) -> Field:
+    """Like ``members``, with values to be handed to ``json_type``."""
+    return Field(path, "map<string,variant>", _distinct_keys(_last_value("{0}")))
 
 
 def is_object() -> Field:
@@ -81,55 +113,84 @@ def is_object() -> Field:
     return Field((), "", "{0} IS NOT NULL")
 
 
+def json_type(value: Column) -> Column:
+    """'string', 'number', 'boolean', 'null', 'array' or 'object'."""
+    names = F.map_from_arrays(F.lit(list(_TYPE_NAMES)), F.lit(list(_TYPE_NAMES.values())))
+    return F.try_element_at(names, F.substring(F.schema_of_variant(value), 1, 4))
+
+
 def unpack(frame: DataFrame, json: str, fields: Mapping[str, Field]) -> DataFrame:
     """Add one column per field of a JSON object, replacing any column of the same name.
 
-    ``json`` is a column name or SQL expression. Its text is parsed once for all fields. Only rows
-    that the parser complains about get a second, untyped look, which tells a wrongly typed value
-    from broken syntax.
+    ``json`` is a column name or SQL expression. Its text is parsed once for all fields. Only
+    doubtful rows get a second look: to tell a wrongly typed value from broken syntax when the
+    parser complains, and to tell a text such as "7" from the number.
     """
-    sound = f"_parsed.error IS NULL OR {_parse(json, [])}.error IS NULL"
+    shapes = {one.path: one.parsed_as for one in fields.values() if one.parsed_as}
+    sound = f"_parsed.error IS NULL OR {_parse(json, {})}.error IS NULL"
     whole = f"_parsed.ended AND size(_parsed.found) = 1 AND ({sound})"
     columns = [
-        f"{field.finish.format('.'.join(['_object', *map(_quoted, field.path)]))} AS {name}"
-        for name, field in fields.items()
+        f"{one.finish.format(_at('_object', one.path), _at('_typed', one.path))} AS {name}"
+        for name, one in fields.items()
     ]
-    replaced = ["_parsed", *(name for name in frame.columns if name in fields)]
-    return (
-        with_column_once(frame, "_parsed", F.expr(_parse(json, fields.values())))
-        .selectExpr(
-            f"* EXCEPT ({', '.join(replaced)})",
-            f"IF({whole}, get(_parsed.found, 0), NULL) AS _object",
-        )
-        .selectExpr("* EXCEPT (_object)", *columns)
+    parsed = with_columns_once(frame, _parsed=F.expr(_parse(json, shapes)))
+    checked = with_columns_once(
+        parsed,
+        _object=F.expr(f"IF({whole}, get(_parsed.found, 0), NULL)"),
+        _typed=F.expr(_types_if_in_doubt(json, fields)),
     )
+    dropped = ["_parsed", "_object", "_typed", *(name for name in frame.columns if name in fields)]
+    return checked.selectExpr(f"* EXCEPT ({', '.join(dropped)})", *columns)
 
 
-def unpack_array(frame: DataFrame, json: str, name: str, kind=documents) -> DataFrame:
+def unpack_array(frame: DataFrame, json: str, name: str, kind=elements) -> DataFrame:
     """Add the bare JSON array in ``json`` as column ``name``; null if it is anything else."""
     return unpack(frame, f"""concat('{{"items":', {json}, '}}')""", {name: kind("items")})
 
 
-def _parse(json: str, fields: Iterable[Field]) -> str:
+def _parse(json: str, shapes: Mapping[tuple[str, ...], str]) -> str:
     """SQL that parses ``json`` in a wrapper whose last key is reached only if nothing trails."""
     # Most broken text is cut short, which is far cheaper to notice here than by an exception.
     closed = rf"{json} LIKE '%}}' OR trim(TRAILING ' \t\r\n' FROM {json}) LIKE '%}}'"
     wrapped = f"""concat('{{"found":[', {json}, '],"ended":true}}')"""
-    schema = f"found array<{_schema(fields)}>, ended boolean, error string"
+    schema = f"found array<{_schema(shapes)}>, ended boolean, error string"
     return f"from_json(IF({closed}, {wrapped}, NULL), {schema!r}, {_STRICT})"
 
 
-def _schema(fields: Iterable[Field], depth: int = 0) -> str:
-    """The type that holds all ``fields``, which share their first ``depth`` keys."""
-    children: dict[str, list[Field]] = {}
-    for field in fields:
-        if len(field.path) > depth:
-            children.setdefault(field.path[depth], []).append(field)
-        elif field.parsed_as:
-            return field.parsed_as
-    nested = [f"{_quoted(key)}:{_schema(inner, depth + 1)}" for key, inner in children.items()]
-    return f"struct<{','.join(nested)}>"
+def _types_if_in_doubt(json: str, fields: Mapping[str, Field]) -> str:
+    checked = [one for one in fields.values() if one.strings]
+    if not checked:
+        return "NULL"
+    texts = ", ".join(one.strings.format(_at("get(_parsed.found, 0)", one.path)) for one in checked)
+    shapes = {one.path: "variant".join(one.parsed_as.rsplit("string", 1)) for one in checked}
+    doubt = rf"concat_ws('\n', '', {texts}, '') RLIKE r'{_MAYBE_NOT_TEXT}'"
+    return f"IF({doubt}, get({_parse(json, shapes)}.found, 0), NULL)"
+
+
+def _schema(shapes: Mapping[tuple[str, ...], str]) -> str:
+    """The type of an object that has a value of each given type at each given path."""
+    if () in shapes:
+        return shapes[()]
+    children: dict[str, dict] = {}
+    for (key, *rest), shape in shapes.items():
+        children.setdefault(key, {})[tuple(rest)] = shape
+    return f"struct<{','.join(f'`{key}`:{_schema(inner)}' for key, inner in children.items())}>"
+
+
+def _at(root: str, path: tuple[str, ...]) -> str:
+    return ".".join([root, *(f"`{key}`" for key in path)])
 
 
-def _quoted(key: str) -> str:
-    return "`" + key.replace("`", "``") + "`"
+def _if_string(value: str, variant: str) -> str:
+    return f"IF(schema_of_variant({variant}) != 'STRING', NULL, {value})"
+
+
+def _last_value(pairs: str) -> str:
+    return f"element_at(map_values({pairs}), -int(array_position(reverse(map_keys({pairs})), k)))"
+
+
+def _distinct_keys(value_of_k: str, as_is: str = "true") -> str:
+    """The map ``{0}``, rebuilt key by key unless its keys are distinct and ``as_is`` holds."""
+    keys = "array_distinct(map_keys({0}))"
+    rebuilt = f"map_from_arrays({keys}, transform({keys}, k -> {value_of_k}))"
+    return f"IF({as_is} AND size({keys}) = size({{0}}), {{0}}, {rebuilt})"

@@ -9,7 +9,7 @@ from fleetloom.functions.text import mask_json_passwords
 from fleetloom.functions.times import HOUR, micros, micros_between
 from fleetloom.operators.graphs import shortest_hops
 from fleetloom.operators.joins import skew_join
-from fleetloom.operators.json_fields import documents
+from fleetloom.operators.json_fields import elements
 from fleetloom.session import materialize
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
@@ -32,7 +32,7 @@ def landing_page_audit(
 
     def counted(table: str, array: str | None) -> DataFrame:
         pages = read_landed(spark, landing, table)
-        parsed = parse_pages(pages, items=documents(array)) if array else parse_pages(pages)
+        parsed = parse_pages(pages, items=elements(array)) if array else parse_pages(pages)
         return parsed.selectExpr(
             f"'{table}' AS source",
             "page_id",

@@ -3,10 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.json_values import json_type
 from fleetloom.functions.times import iso_date
 from fleetloom.operators.joins import skew_join
-from fleetloom.operators.json_fields import members, unpack
+from fleetloom.operators.json_fields import json_type, typed_members, unpack
 from fleetloom.session import materialize
 from fleetloom.sources.csv_text import BOOLEAN, DECIMAL, INTEGER
 from fleetloom.sources.landing import read_landed
@@ -16,7 +15,7 @@ from fleetloom.staging.assets import ASSET_COLUMNS, asset_records
 
 def details_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
     """List the keys and value types in activity details, with when and how often they occur."""
-    events = unpack(latest_events(spark, landing), "details", {"fields": members()})
+    events = unpack(latest_events(spark, landing), "details", {"fields": typed_members()})
     fields = events.selectExpr(
         "category",
         "pulled_at",

@@ -18,9 +18,9 @@ from fleetloom.functions.alerts import (
     percent_free,
     status_line,
 )
-from fleetloom.functions.json_values import json_type
 from fleetloom.functions.text import extract, null_if_in
 from fleetloom.functions.times import SECOND, floor_time, from_epoch_millis
+from fleetloom.operators.json_fields import json_type, raw, typed_members, unpack
 from fleetloom.staging.alerts import latest_alerts, with_context_map
 
 # Who resolved an alert that names nobody. Existing dashboards filter on this spelling.
@@ -76,11 +76,12 @@ def normalize_alerts(spark: SparkSession, landing: str) -> DataFrame:
 
 def alert_context_fields(spark: SparkSession, landing: str) -> DataFrame:
     """Flatten contexts of any class into one typed row per alert and key."""
+    alerts = with_context_map(latest_alerts(spark, landing))
+    entries = "arrays_zip(map_keys(context), map_values(context), map_values(types))"
     fields = (
-        with_context_map(latest_alerts(spark, landing))
-        .select("alert_uid", F.explode_outer("context").alias("context_key", "value"))
-        .where("context_key IS NOT NULL")
-        .withColumn("json_type", json_type(F.col("value")))
+        unpack(alerts, "alert_context", {"types": typed_members()})
+        .selectExpr("alert_uid", f"inline({entries}) AS (context_key, value, typed)")
+        .withColumn("json_type", json_type(F.col("typed")))
     )
 
     def value_if(*types: str):
@@ -91,10 +92,10 @@ def alert_context_fields(spark: SparkSession, landing: str) -> DataFrame:
         "context_key",
         context_column_name(fields.context_key).alias("column_name"),
         "json_type",
-        null_if_in(value_if("string").cast("string"), MISSING).alias("text_value"),
-        value_if("number").cast("double").alias("number_value"),
+        null_if_in(value_if("string"), MISSING).alias("text_value"),
+        value_if("number").try_cast("double").alias("number_value"),
         value_if("boolean").cast("boolean").alias("flag_value"),
-        F.to_json(value_if("array", "object")).alias("nested_value"),
+        value_if("array", "object").alias("nested_value"),
     )
 
 
@@ -103,6 +104,9 @@ def alert_class_measures(spark: SparkSession, landing: str) -> DataFrame:
     disk = ["disk_name", "total_volume", "free_space"]
     others = ["percentage", "resource_type", "service_name", "status", "samples"]
     alerts = latest_alerts(spark, landing, "alert_class", *disk, *others)
+    script = f"IF(alert_class = '{SCRIPT_CLASS}' AND samples IS NOT NULL, alert_context, NULL)"
+    scripts = alerts.withColumn("script", F.expr(script))
+    alerts = unpack(scripts, "script", {"samples_json": raw("samples")})
 
     def of_class(alert_class: str, name: str):
         return F.when(alerts.alert_class == alert_class, alerts[name])
@@ -122,7 +126,7 @@ def alert_class_measures(spark: SparkSession, landing: str) -> DataFrame:
         of_class(SERVICE_CLASS, "service_name").alias("service_name"),
         offline.otherwise(of_class(SERVICE_CLASS, "status")).alias("status"),
         F.array_size(F.map_keys(samples)).alias("sample_count"),
-        F.to_json(samples).alias("samples"),
+        alerts.samples_json.alias("samples"),
     )
 
 

@@ -67,7 +67,7 @@ class Draft:
 
     def folder(self, pull: int) -> Location:
         """Where one pull's rows wait."""
-        return self.location / f"_pull={pull}"
+        return self.location / f"pull={pull}"
 
 
 class Snapshots:
@@ -115,12 +115,12 @@ class Snapshots:
     def draft(self, rows: DataFrame, landed_rows: Mapping[int, int]) -> Draft:
         """Write ``rows`` out of sight, split into the pulls that ``landed_rows`` lists."""
         location = self._root / "_drafts" / uuid4().hex
-        by_pull = rows.withColumn("_pull", F.unix_seconds("pulled_at"))
+        by_pull = rows.withColumn("pull", F.unix_seconds("pulled_at"))
         if len(landed_rows) > 1:
-            by_pull = by_pull.hint("rebalance", "_pull")
+            by_pull = by_pull.hint("rebalance", "pull")
         options = FILE_TYPES[self._file_type]
-        count = write_counted(by_pull, location, "_pull", self._file_type, options)
-        pulls = [int(name.removeprefix("_pull=")) for name in location.names("_pull=*")]
+        count = write_counted(by_pull, location, "pull", self._file_type, options)
+        pulls = [int(name.removeprefix("pull=")) for name in location.names("pull=*")]
         return Draft(location, rows.schema, {pull: landed_rows[pull] for pull in pulls}, count)
 
     def publish(self, draft: Draft) -> int:

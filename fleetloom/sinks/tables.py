@@ -93,7 +93,7 @@ class Table:
         return [(self.location / name).path for name in names if name not in live]
 
     def _folders_holding(self, version: dict, keys: DataFrame) -> list[str]:
-        folder = F.regexp_extract("_metadata.file_path", r"(write-\w+(/_day=[^/]+)?)/[^/]+$", 1)
+        folder = F.regexp_extract("_metadata.file_path", r"(write-\w+(/filed_on=[^/]+)?)/[^/]+$", 1)
         stored = self._read(version, _folders(version)).select(*keys.columns, folder.alias("_in"))
         hits = stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
         return [row[0] for row in hits.select("_in").distinct().collect()]
@@ -112,9 +112,9 @@ class Table:
             written = [name]
         else:
             # Rebalancing gives a small day one file, and spreads a large one over many tasks.
-            by_day = rows.withColumn("_day", self._day).hint("rebalance", "_day")
-            count = write_counted(by_day, target, split_by="_day")
-            written = [f"{name}/{day}" for day in target.names("_day=*")]
+            by_day = rows.withColumn("filed_on", self._day).hint("rebalance", "filed_on")
+            count = write_counted(by_day, target, split_by="filed_on")
+            written = [f"{name}/{day}" for day in target.names("filed_on=*")]
         version = {
             "number": previous.get("number", 0) + 1,
             "schema": rows.schema.jsonValue(),

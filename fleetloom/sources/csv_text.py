@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import iso_date
-from fleetloom.operators.costly import spread, with_column_once
+from fleetloom.operators.costly import spread, with_columns_once
 
 _BYTE_ORDER_MARK = chr(0xFEFF)
 _QUOTED = r'(?:[^"]++|"")*+'
@@ -45,7 +45,7 @@ def csv_records(files: DataFrame, text: str, header: Sequence[str]) -> DataFrame
         .where(r"IF(record_no = 0, NOT _known, record NOT IN ('', '\r'))")
         .withColumn("record", _without_return(F.col("record")))
     )
-    split = with_column_once(records, "fields", _fields(records.record))
+    split = with_columns_once(records, fields=_fields(records.record))
     return split.withColumn("problem", problem).drop("_known", "_records")
 
 

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.text import mask_json_passwords
 from fleetloom.operators.costly import spread
-from fleetloom.operators.json_fields import Field, documents, is_object, text, unpack
+from fleetloom.operators.json_fields import Field, elements, is_object, text, unpack
 
 NEXT_PAGE_URL = text("pageDetails", "nextPageUrl")
 
@@ -23,7 +23,7 @@ def parse_pages(pages: DataFrame, **fields: Field) -> DataFrame:
 
 def page_items(pages: DataFrame, array: str, fields: Mapping[str, Field]) -> DataFrame:
     """One row per element of ``array`` on the readable pages, with the page's own columns."""
-    parsed = parse_pages(spread(pages), items=documents(array))
+    parsed = parse_pages(spread(pages), items=elements(array))
     return unpack_items(parsed.drop("body", "readable"), fields)
 
 

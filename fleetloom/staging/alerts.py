@@ -11,7 +11,15 @@ from fleetloom.functions.text import null_if_in
 from fleetloom.functions.times import SECOND, floor_time, from_epoch_millis, micros, micros_between
 from fleetloom.operators.dedupe import drop_copies, latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
-from fleetloom.operators.json_fields import epoch_millis, is_object, members, number, text, unpack
+from fleetloom.operators.json_fields import (
+    epoch_millis,
+    is_object,
+    members,
+    number,
+    text,
+    text_members,
+    unpack,
+)
 from fleetloom.plans.staging import SnapshotJob
 from fleetloom.session import materialize
 from fleetloom.sinks.snapshots import Source
@@ -34,7 +42,7 @@ CONTEXT = {
     "resource_type": text("type"),
     "service_name": text("serviceName"),
     "status": text("status"),
-    "samples": members("samples"),
+    "samples": text_members("samples"),
 }
 
 # Keys beyond the most frequent ones are kept in a map column, so that a source that puts values in
@@ -129,7 +137,7 @@ def widen_context(alerts: DataFrame, columns: Mapping[str, Sequence[str]]) -> Da
     which pulls happened to be read together.
     """
     typed = {f"alert_context_{name}": CONTEXT[name] for name in _TYPED_CONTEXT}
-    context = F.transform_values("context", lambda _, one: null_if_in(one.cast("string"), MISSING))
+    context = F.transform_values("context", lambda _, one: null_if_in(one, MISSING))
     texts = {
         name: F.coalesce(*[F.col("context")[key] for key in keys])
         for name, keys in columns.items()

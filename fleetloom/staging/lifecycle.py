@@ -3,12 +3,11 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.json_values import json_text
 from fleetloom.functions.lifecycle import release_columns
 from fleetloom.functions.times import iso_date
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import skew_join
-from fleetloom.operators.json_fields import flag, text, unpack_array, values
+from fleetloom.operators.json_fields import flag, text, text_elements, unpack_array
 from fleetloom.plans.staging import StagingJob
 from fleetloom.sinks.snapshots import Source
 from fleetloom.sources.landing import read_landed
@@ -127,5 +126,5 @@ def stage_os_lifecycle(
 def stage_product_names(spark: SparkSession, landing: str) -> DataFrame:
     """List every product that the lifecycle feed covers, in the feed's order."""
     feed = current_documents(read_landed(spark, landing, "lifecycle_feeds"), PRODUCT_LIST)
-    names = explode_items(unpack_array(feed, "body", "items", values))
-    return names.select("item_no", json_text(names.item).alias("product_name"))
+    names = explode_items(unpack_array(feed, "body", "items", text_elements))
+    return names.selectExpr("item_no", "item AS product_name")

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.operators.joins import skew_join
-from fleetloom.operators.json_fields import documents, flag, integer, text
+from fleetloom.operators.json_fields import elements, flag, integer, text
 from fleetloom.plans.staging import SnapshotJob
 from fleetloom.sinks.snapshots import Source
 from fleetloom.sources.pages import parse_pages, unpack_items
@@ -31,7 +31,7 @@ def intact_listings(pages: DataFrame) -> DataFrame:
     """The pages of listings without an unreadable page, with their variables in ``items``."""
     spoiled = parse_pages(pages).where("NOT readable").select(*LISTING).distinct()
     intact = skew_join(pages, spoiled, LISTING, "left_anti", match_nulls=True)
-    return parse_pages(intact, items=documents("variables")).drop("body", "readable")
+    return parse_pages(intact, items=elements("variables")).drop("body", "readable")
 
 
 def flatten_variables(pages: DataFrame, site_pages: DataFrame, accounts: DataFrame) -> DataFrame:

@@ -10,19 +10,19 @@ from fleetloom.sources.schemas import LANDED_SCHEMAS
 from tests.support.awkward import fill_awkwardly
 from tests.support.landing import Landing
 
+# For thousands of tiny queries, a quick start matters more than peak speed.
+QUICK_START = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     settings = {
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # Thousands of tiny queries: favour a quick start over peak speed.
         "spark.buffer.pageSize": "1m",
         "spark.sql.codegen.cache.maxEntries": "2000",
-        "spark.driver.extraJavaOptions": (
-            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=400m -XX:+UseParallelGC"
-        ),
-        # Results must not depend on the session's zone, so the tests run far from UTC.
+        # Results must depend neither on the JVM's charset nor on the session's zone.
+        "spark.driver.extraJavaOptions": f"{QUICK_START} -Dfile.encoding=US-ASCII",
         "spark.sql.session.timeZone": "America/St_Johns",
     }
     session = build_session("local[*]", settings)

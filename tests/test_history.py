@@ -61,7 +61,8 @@ def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing
         ("again", 3, '{"copy": 2}'),
         ("late", 1, None),
     ]
-    assert {Path(one).name for one in table.folders()} == {"_day=2025-04-22", "_day=2025-06-01"}
+    days = {Path(folder).name for folder in table.folders()}
+    assert days == {"filed_on=2025-04-22", "filed_on=2025-06-01"}
 
 
 def test_the_wide_context_table_gains_columns(landing, run):

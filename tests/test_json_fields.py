@@ -2,8 +2,6 @@
 
 from datetime import UTC, datetime
 
-from pyspark.sql import functions as F
-
 from fleetloom.operators import json_fields as fields
 from fleetloom.operators.json_fields import unpack, unpack_array
 
@@ -47,6 +45,10 @@ def test_only_a_value_of_the_declared_type_is_read(spark):
         '""': ("", None, None, None),
         '"true"': ("true", None, None, None),
         '"NaN"': ("NaN", None, None, None),
+        '"[é]"': ("[é]", None, None, None),
+        "-0": (None, 0, 0.0, None),
+        "-2E-7": (None, None, -2e-7, None),
+        "1e999": (None, None, float("inf"), None),
         "7": (None, 7, 7.0, None),
         "7.5": (None, None, 7.5, None),
         "1" + "0" * 20: (None, None, 1e20, None),
@@ -84,9 +86,13 @@ def test_epochs_are_usable_from_1678_to_2261(spark):
 
 
 def test_members_keep_their_order_and_the_last_repeat_wins(spark):
-    frame = spark.range(1).select(F.lit('{"z": 1, "a": 2, "z": 3, "m": null}').alias("json"))
-    found = unpack(frame, "json", {"all": fields.members()})
-    assert found.select(F.to_json("all")).first()[0] == '{"z":3,"a":2,"m":null}'
+    document = '{"z": 1, "é": "2", "z": "商", "n": [2], "m": null}'
+    assert read(spark, [document], all=fields.members()) == {
+        document: ([("z", "商"), ("é", "2"), ("n", "[2]"), ("m", None)],)
+    }
+    assert read(spark, [document], all=fields.text_members()) == {
+        document: ([("z", "商"), ("é", "2"), ("n", None), ("m", None)],)
+    }
 
 
 def test_a_bare_array_must_be_whole(spark):

@@ -65,7 +65,8 @@ def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward
 def test_filtering_on_parsed_fields_does_not_parse_again(spark, awkward):
     logs = flatten_activity(read_landed(spark, awkward, "activity_logs"))
     parsed = with_details(logs, "title", "success").where("success AND title LIKE 'Fix%'")
-    assert len(re.findall(r"from_json\([^\n]*?patch_update\.title,", plan(parsed))) == 1
+    parses = re.findall(r"StructField\(patch_update\.title,(\w+)", plan(parsed))
+    assert sorted(parses) == ["StringType", "VariantType"]
 
 
 def test_category_and_pull_filters_reach_the_scan(spark, awkward):

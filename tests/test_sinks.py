@@ -56,7 +56,7 @@ def test_a_merge_rewrites_only_the_days_that_hold_its_keys(spark, warehouse):
         ("c", 1, two, None),
         ("d", 1, None, None),
     ]
-    assert [Path(kept).name for kept in before & set(table.folders())] == ["_day=2025-06-01"]
+    assert [Path(kept).name for kept in before & set(table.folders())] == ["filed_on=2025-06-01"]
 
 
 def test_of_two_racing_writers_the_slower_is_refused(spark, warehouse):
