@@ -5,11 +5,13 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest_with_totals
-from fleetloom.plans.incremental import count_pulls, merge_new_pulls
+from fleetloom.plans.incremental import distinct_pulls, merge_new_pulls, united_pulls
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.activity import flatten_activity
 
+_EVENT = ["category", "action", "device_id", "site_id", "activity_date", "activity_day"]
+
 
 def activity_history_merge(
     spark: SparkSession,
@@ -30,28 +32,20 @@ def activity_history_merge(
         _combine,
         pulls_per_run,
     )
-    return history.drop("details")
+    return history.selectExpr(
+        "id",
+        *_EVENT,
+        "array_min(pulls) AS first_pulled_at",
+        "pulled_at AS last_pulled_at",
+        "bigint(size(pulls)) AS pull_count",
+    )
 
 
 def _deliveries(logs: DataFrame) -> DataFrame:
     events = flatten_activity(logs).withColumn("activity_day", utc_day("activity_date"))
-    event = ["category", "action", "device_id", "site_id", "activity_date", "activity_day"]
-    return latest_with_totals(
-        events.selectExpr("id", *event, "details", "pulled_at"),
-        ["id"],
-        ["pulled_at"],
-        first_pulled_at=F.min("pulled_at"),
-        last_pulled_at=F.max("pulled_at"),
-        pull_count=count_pulls(F.col("pulled_at")),
-    ).drop("pulled_at")
+    copies = events.select("id", *_EVENT, "details", "pulled_at")
+    return latest_with_totals(copies, ["id"], ["pulled_at"], pulls=distinct_pulls(copies.pulled_at))
 
 
 def _combine(events: DataFrame) -> DataFrame:
-    return latest_with_totals(
-        events,
-        ["id"],
-        ["last_pulled_at"],
-        first_pulled_at=F.min("first_pulled_at"),
-        last_pulled_at=F.max("last_pulled_at"),
-        pull_count=F.sum("pull_count"),
-    )
+    return latest_with_totals(events, ["id"], ["pulled_at"], pulls=united_pulls("pulls"))

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest, latest_with_totals
-from fleetloom.plans.incremental import count_pulls, merge_new_pulls
+from fleetloom.plans.incremental import distinct_pulls, merge_new_pulls, united_pulls
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.alerts import COPY_ORDER, context_columns, flatten_alerts, widen_context
@@ -23,35 +23,41 @@ def alert_state_upsert(
 
     Alerts are filed under the day they were last seen, so long resolved ones are not rewritten.
     """
-    return merge_new_pulls(
+    alerts = merge_new_pulls(
         read_landed(spark, landing, "alert_feed"),
-        Warehouse(spark, warehouse).table("history.alerts", day=utc_day("last_pulled_at")),
+        Warehouse(spark, warehouse).table("history.alerts", day=utc_day("pulled_at")),
         ["alert_uid"],
         _sightings,
         _combine_sightings,
         pulls_per_run,
     )
+    return alerts.selectExpr(
+        "alert_uid",
+        "feed AS state",
+        *_STATE,
+        "first_pulled_at",
+        "pulled_at AS last_pulled_at",
+        "bigint(size(open_in)) AS open_pulls",
+    )
 
 
 def _sightings(feed: DataFrame) -> DataFrame:
     return latest_with_totals(
-        flatten_alerts(feed).selectExpr("alert_uid", "feed AS state", *_STATE, *COPY_ORDER),
+        flatten_alerts(feed).select("alert_uid", *COPY_ORDER, *_STATE),
         ["alert_uid"],
         COPY_ORDER,
         first_pulled_at=F.min("pulled_at"),
-        last_pulled_at=F.max("pulled_at"),
-        open_pulls=count_pulls(F.expr("IF(feed = 'open', pulled_at, NULL)")),
-    ).drop(*COPY_ORDER)
+        open_in=distinct_pulls(F.expr("IF(feed = 'open', pulled_at, NULL)")),
+    )
 
 
 def _combine_sightings(alerts: DataFrame) -> DataFrame:
     return latest_with_totals(
         alerts,
         ["alert_uid"],
-        ["last_pulled_at"],
+        COPY_ORDER,
         first_pulled_at=F.min("first_pulled_at"),
-        last_pulled_at=F.max("last_pulled_at"),
-        open_pulls=F.sum("open_pulls"),
+        open_in=united_pulls("open_in"),
     )
 
 

@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from fleetloom.operators.dedupe import drop_copies, latest
-from fleetloom.plans.incremental import merge_new_pulls, merged_pulls
+from fleetloom.plans.incremental import merge_new_pulls
 from fleetloom.session import materialize
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import pull_times, read_landed
+from fleetloom.sources.landing import read_landed
 from fleetloom.sources.records import device_records_from_pages
 from fleetloom.staging.devices import BLANKS
 
@@ -79,18 +79,18 @@ def device_change_history(
 ) -> DataFrame:
     """Keep each device's versions, with their validity periods, in 'history.device_versions'.
 
-    New pulls extend or close the stored versions. A pull older than one already merged could split
-    a version in two, so then the history is built again from the whole archive.
+    New pulls extend or close the stored versions. Late records of an earlier pull could split a
+    version in two, so then the history is built again from the whole archive.
     """
-    archive = read_landed(spark, landing, "device_snapshots")
-    table = Warehouse(spark, warehouse).table("history.device_versions")
-    if merged := set(merged_pulls(table)):
-        archived = pull_times(archive)
-        if any(pull < max(merged) for pull in set(archived) - merged):
-            if not merged <= set(archived):
-                raise ValueError("Merging an older pull needs all merged pulls in the archive")
-            table.replace(_versions(archive), {"pulls": archived})
-    return merge_new_pulls(archive, table, ["uid"], _versions, _joined_versions, pulls_per_run)
+    return merge_new_pulls(
+        read_landed(spark, landing, "device_snapshots"),
+        Warehouse(spark, warehouse).table("history.device_versions"),
+        ["uid"],
+        _versions,
+        _joined_versions,
+        pulls_per_run,
+        in_order=True,
+    )
 
 
 def _versions(records: DataFrame) -> DataFrame:

@@ -1,12 +1,12 @@
-"""Merging landed pulls into a stored table, each exactly once."""
+"""Merging landed pulls into a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.sinks.tables import Table
-from fleetloom.sources.landing import of_pulls, pull_times
+from fleetloom.sources.landing import of_pulls, pull_sizes
 
 
 def merge_new_pulls(
@@ -16,37 +16,50 @@ def merge_new_pulls(
     summarize: Callable[[DataFrame], DataFrame],
     combine: Callable[[DataFrame], DataFrame],
     pulls_per_run: int | None = None,
+    in_order: bool = False,
 ) -> DataFrame:
-    """Bring ``table`` up to date with the pulls that it has not seen, and return its rows.
+    """Bring ``table`` up to date with the pulls that are new or have grown, and return its rows.
 
     ``summarize`` turns landed rows into rows of the table, and ``combine`` reduces stored and new
-    rows of the same key. The merged pulls are committed with the rows, so a stopped job resumes
-    after its last finished run and a replayed pull is skipped.
+    rows of the same key. The merged pulls and their sizes are committed with the rows, so a stopped
+    job resumes after its last finished run.
+
+    ``combine`` must cope with any pull at any time, even twice. If it can only add later pulls, set
+    ``in_order``: for any other pull the table is then built again from all of ``landed``.
     """
-    merged = merged_pulls(table)
-    pending = sorted(set(pull_times(landed)) - set(merged))
-    runs = _runs(pending, pulls_per_run)
-    if not table.exists():
-        merged = runs.pop(0) if runs else []
-        table.replace(summarize(of_pulls(landed, merged)), {"pulls": merged})
+    sizes, merged = pull_sizes(landed), dict(table.progress().get("pulls", []))
+    pending = _grown(sizes, merged)
+    rebuild = in_order and bool(pending and merged) and pending[0] <= max(merged)
+    if rebuild and _grown(merged, sizes):
+        raise ValueError("Rows of an earlier pull need a rebuild, but merged pulls have expired")
+
+    runs = [sorted(sizes)] if rebuild else _runs(pending, pulls_per_run)
+    if rebuild or not table.exists():
+        merged = {pull: sizes[pull] for pull in (runs.pop(0) if runs else [])}
+        table.replace(summarize(of_pulls(landed, merged)), {"pulls": sorted(merged.items())})
     for run in runs:
-        merged = sorted([*merged, *run])
-        table.merge(summarize(of_pulls(landed, run)), keys, combine, {"pulls": merged})
+        merged |= {pull: sizes[pull] for pull in run}
+        incoming = summarize(of_pulls(landed, run))
+        table.merge(incoming, keys, combine, {"pulls": sorted(merged.items())})
     return table.read()
 
 
-def merged_pulls(table: Table) -> list[int]:
-    """The pulls that ``table`` holds, as epoch microseconds."""
-    return table.progress().get("pulls", [])
+def distinct_pulls(pulled_at: Column) -> Column:
+    """An aggregate listing the pulls that delivered a record.
+
+    Unlike a count, such lists can be merged twice without harm. One has at most an entry per
+    scheduled run, however many copies the record has.
+    """
+    return F.sort_array(F.collect_set(pulled_at))
 
 
-def count_pulls(pulled_at: Column) -> Column:
-    """An aggregate for the number of distinct pulls.
+def united_pulls(pulls: str) -> Column:
+    """An aggregate that unites a record's stored and new list of pulls."""
+    return F.sort_array(F.array_distinct(F.flatten(F.collect_list(pulls))))
 
-    Unlike ``count_distinct`` it needs no shuffle of its own, and its set holds at most one entry
-    per scheduled run, however many rows a key has.
-    """
-    return F.size(F.collect_set(pulled_at)).cast("bigint")
+
+def _grown(sizes: Mapping[int, int], before: Mapping[int, int]) -> list[int]:
+    return sorted(pull for pull, size in sizes.items() if size > before.get(pull, 0))
 
 
 def _runs(pending: list[int], size: int | None) -> list[list[int]]:

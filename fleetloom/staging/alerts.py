@@ -49,6 +49,32 @@ CONTEXT = {
 # its keys cannot widen a table without end.
 MAX_CONTEXT_COLUMNS = 256
 
+FIXED_COLUMNS = [
+    "alert_uid",
+    "pulled_at",
+    "feed",
+    "page_no",
+    "account_uid",
+    "priority",
+    "diagnostics",
+    "resolved",
+    "resolved_by",
+    "resolved_on",
+    "muted",
+    "ticket_number",
+    "raised_at",
+    "autoresolve_mins",
+    "device_uid",
+    "hostname",
+    "site_uid",
+    "site_name",
+    "creates_ticket",
+    "sends_emails",
+    "alert_class",
+    "last_triggered",
+    "response_actions",
+]
+
 _TYPED_CONTEXT = ["last_triggered", "total_volume", "free_space", "percentage"]
 _LISTING = ["account_uid", "pulled_at"]
 
@@ -182,14 +208,10 @@ ALERTS = SnapshotJob(
     transform=staged_alerts,
 )
 
-_FIXED_COLUMNS = """alert_uid pulled_at feed page_no account_uid priority diagnostics resolved
-    resolved_by resolved_on muted ticket_number raised_at autoresolve_mins device_uid hostname
-    site_uid site_name creates_ticket sends_emails alert_class last_triggered response_actions"""
-
 
 def stage_alerts(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
     """Stage open and recently resolved alerts, and return the columns that every pull has.
 
     The stored rows also have one column per context key.
     """
-    return ALERTS.run_alone(spark, landing, warehouse).select(_FIXED_COLUMNS.split())
+    return ALERTS.run_alone(spark, landing, warehouse).selectExpr(*FIXED_COLUMNS)

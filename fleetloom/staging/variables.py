@@ -49,14 +49,17 @@ def flatten_variables(pages: DataFrame, site_pages: DataFrame, accounts: DataFra
     )
 
 
-def skipped_listings(pages: DataFrame, site_pages: DataFrame, accounts: DataFrame) -> DataFrame:
-    """The listings that staging leaves out, with ``reason`` 'unreadable_page' or 'no_owner'."""
-    listings = parse_pages(pages).groupBy(*LISTING).agg(F.bool_and("readable").alias("intact"))
-    owners = _owners(site_pages, accounts).select(*_OWNER, F.lit(True).alias("owned"))
-    reason = "CASE WHEN NOT intact THEN 'unreadable_page' WHEN owned IS NULL THEN 'no_owner' END"
+def skipped_listings(staged: DataFrame, pages: DataFrame) -> DataFrame:
+    """The listings that staging left out, with ``reason`` 'unreadable_page' or 'no_owner'."""
+    taken = staged.selectExpr("page_id", "true AS taken").distinct()
+    reason = """CASE WHEN NOT bool_and(readable) THEN 'unreadable_page'
+                     WHEN sum(listed) > 0 AND count(taken) = 0 THEN 'no_owner' END"""
     return (
-        skew_join(_with_owner_key(listings), owners, _OWNER, "left")
-        .selectExpr(*LISTING, f"{reason} AS reason")
+        parse_pages(pages, items=elements("variables"))
+        .withColumn("listed", F.array_size("items"))
+        .join(taken, "page_id", "left")
+        .groupBy(*LISTING)
+        .agg(F.expr(reason).alias("reason"))
         .where("reason IS NOT NULL")
     )
 
@@ -84,7 +87,7 @@ VARIABLES = SnapshotJob(
     source=Source("rmm", "variables"),
     inputs=("variable_pages", "site_pages", "account_pages"),
     transform=flatten_variables,
-    rejects=lambda _, *landed: skipped_listings(*landed),
+    rejects=lambda staged, pages, *_: skipped_listings(staged, pages),
 )
 
 

@@ -32,13 +32,14 @@ class Landing:
             self.add(table)
 
     def add(self, table: str, *rows: dict) -> Path:
-        """Land one more file, dated after all earlier ones."""
+        """Land one more file, all at once and dated after all earlier ones."""
         number = next(_serial_numbers)
         path = Path(self.path) / f"{table}.parquet" / f"part-{number:06}.parquet"
         schema = to_arrow_schema(StructType.fromDDL(LANDED_SCHEMAS[table]))
-        pq.write_table(pa.Table.from_pylist(list(rows), schema), path)
-        os.utime(path, (time.time(), time.time() + number / 100))
-        return path
+        hidden = path.with_name(f"_{path.name}")
+        pq.write_table(pa.Table.from_pylist(list(rows), schema), hidden)
+        os.utime(hidden, (time.time(), time.time() + number / 100))
+        return hidden.rename(path)
 
 
 def at(days: float = 0, **more: float) -> datetime:

@@ -32,19 +32,31 @@ from tests.support.landing import alert, at, device, event, page, rows, seconds
         (device_change_history, "device_snapshots"),
     ],
 )
-def test_pulls_may_arrive_out_of_order_and_be_replayed(landing, warehouse, run, job, table):
+def test_pulls_may_arrive_out_of_order_in_parts_and_twice(landing, warehouse, run, job, table):
     landed = getattr(Awkward(4), table)()
     delayed = sorted({row["pulled_at"] for row in landed})[1::3]
-    landing.add(table, *[row for row in landed if row["pulled_at"] not in delayed])
+    prompt = [row for row in landed[40:] if row["pulled_at"] not in delayed]
+    landing.add(table, *prompt)
     run(job)
-    landing.add(table, *[row for row in landed if row["pulled_at"] in delayed])
-    merged = run(job, pulls_per_run=len(delayed))
-    assert differences(merged.toArrow(), expected_rows(job.__name__, landing.path)) == ""
+    landing.add(table, *landed[:40], *[row for row in landed[40:] if row["pulled_at"] in delayed])
+    expected = expected_rows(job.__name__, landing.path)
+    assert differences(run(job, pulls_per_run=99).toArrow(), expected) == ""
 
     stored = files_below(warehouse.root.path)
-    landing.add(table, *landed)
     run(job)
     assert files_below(warehouse.root.path) == stored
+    landing.add(table, *prompt)
+    assert differences(run(job, pulls_per_run=99).toArrow(), expected) == ""
+
+
+def test_versions_are_not_rebuilt_from_an_archive_that_has_lost_pulls(landing, warehouse, run):
+    expiring = landing.add("device_snapshots", device("a", 7))
+    run(device_change_history)
+    expiring.unlink()
+    landing.add("device_snapshots", device("a", 0))
+    with pytest.raises(ValueError, match="expired"):
+        run(device_change_history)
+    assert rows(warehouse.table("history.device_versions").read(), "valid_from") == [(at(7),)]
 
 
 def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing, warehouse, run):
@@ -54,12 +66,12 @@ def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing
     with failing(Table, "merge", lambda *_: next(merges) == 2), pytest.raises(Stopped):
         run(activity_history_merge, pulls_per_run=1)
     table = warehouse.table("history.activity")
-    assert rows(table.read(), "id", "pull_count") == [("again", 2)]
+    assert rows(table.read(), "id", "pulls") == [("again", [at(0), at(1)])]
 
     run(activity_history_merge, pulls_per_run=1)
-    assert rows(table.read(), "id", "pull_count", "details") == [
-        ("again", 3, '{"copy": 2}'),
-        ("late", 1, None),
+    assert rows(table.read(), "id", "pulls", "details") == [
+        ("again", [at(0), at(1), at(2)], '{"copy": 2}'),
+        ("late", [at(2)], None),
     ]
     days = {Path(folder).name for folder in table.folders()}
     assert days == {"filed_on=2025-04-22", "filed_on=2025-06-01"}

@@ -1,5 +1,7 @@
 """Streams give the batch answer, however their input is cut up and wherever they are stopped."""
 
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from pathlib import Path
 
@@ -71,6 +73,23 @@ def test_a_stream_refuses_a_missing_table(spark, tmp_path):
         stream_open_alerts(spark, str(tmp_path))
 
 
+def test_with_an_interval_a_stream_keeps_taking_in_files(spark, landing, warehouse, run):
+    table = warehouse.table("live.activity")
+    with ThreadPoolExecutor(1) as pool:
+        running = pool.submit(run, stream_activity_dedup, pace=Pace(interval="1 second"))
+        while not (spark.streams.active or running.done()):
+            time.sleep(0.1)
+        [query] = spark.streams.active
+        try:
+            for day in range(2):
+                landing.add("activity_logs", event(f"day {day}", day))
+                query.processAllAvailable()
+                assert table.read().count() == day + 1
+        finally:
+            query.stop()
+    assert running.result().count() == 2
+
+
 def test_a_stop_between_two_tables_loses_and_repeats_nothing(landing, warehouse, run):
     landing.add("activity_logs", attempt("a", 1, False), attempt("b", 2, True))
     with failing(Table, "merge", lambda *_: True, OSError), pytest.raises(StreamingQueryException):
