@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import drop_copies, latest
 from fleetloom.plans.incremental import merge_new_pulls
 from fleetloom.session import materialize
@@ -79,12 +80,16 @@ def device_change_history(
 ) -> DataFrame:
     """Keep each device's versions, with their validity periods, in 'history.device_versions'.
 
-    New pulls extend or close the stored versions. Late records of an earlier pull could split a
-    version in two, so then the history is built again from the whole archive.
+    A version lasts while site, host name, system, agent version and antivirus status stay the same.
+    New pulls extend or close the open versions, and leave closed ones alone. Late records of an
+    earlier pull could split a version in two, so then the history is built again from the archive.
     """
+    table = Warehouse(spark, warehouse).table(
+        "history.device_versions", day=utc_day("valid_to"), final="valid_to IS NOT NULL"
+    )
     return merge_new_pulls(
         read_landed(spark, landing, "device_snapshots"),
-        Warehouse(spark, warehouse).table("history.device_versions"),
+        table,
         ["uid"],
         _versions,
         _joined_versions,
@@ -95,18 +100,19 @@ def device_change_history(
 
 def _versions(records: DataFrame) -> DataFrame:
     versions = records.select("*", "antivirus.antivirus_status").selectExpr(
-        "uid", "pulled_at AS valid_from", "1L AS pulls", *VERSIONED_COLUMNS
+        "uid", "1 AS version_no", "pulled_at AS valid_from", "1L AS pulls", *VERSIONED_COLUMNS
     )
     return _joined_versions(drop_copies(versions, ["uid", "valid_from"]))
 
 
 def _joined_versions(versions: DataFrame) -> DataFrame:
-    """Join neighbouring versions that are equal, then number and close those that remain."""
+    """Join neighbouring versions that are equal, then close them and number on from the first."""
     in_order = Window.partitionBy("uid").orderBy("valid_from")
     state = F.struct(*VERSIONED_COLUMNS)
+    number = F.first("version_no").over(in_order) + F.count_if("changed").over(in_order) - 1
     return (
         versions.withColumn("changed", ~state.eqNullSafe(F.lag(state).over(in_order)))
-        .withColumn("version_no", F.count_if("changed").over(in_order).cast("int"))
+        .withColumn("version_no", number.cast("int"))
         .groupBy("uid", "version_no", *VERSIONED_COLUMNS)
         .agg(F.min("valid_from").alias("valid_from"), F.sum("pulls").alias("pulls"))
         .withColumn("valid_to", F.lead("valid_from").over(in_order))

@@ -60,5 +60,8 @@ DEVICE_MART = Mart("devices", (DEVICES, OS_LIFECYCLE), device_dashboard, LABELS)
 def mart_devices(
     spark: SparkSession, landing: str, warehouse: str | None = None, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Rebuild the device dashboard: end-of-life date, patch state and staleness of each device."""
+    """Rebuild the device dashboard: end-of-life date, patch state and staleness of each device.
+
+    ``is_eol`` is true if the release has ended by ``as_of``, and also if no release matches.
+    """
     return DEVICE_MART.run_alone(spark, landing, warehouse, as_of)

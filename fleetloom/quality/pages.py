@@ -28,7 +28,11 @@ LINKED_TABLES = ["device_pages", "site_pages"]
 def landing_page_audit(
     spark: SparkSession, landing: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Give every landed response a verdict, and quarantine the failed and broken ones."""
+    """Give every landed response a verdict, and quarantine the failed and broken ones.
+
+    The verdicts are 'http_error', 'bad_json', 'no_array', 'empty' and 'ok'. A body that is cut
+    short is 'bad_json', even if it starts with whole records.
+    """
 
     def counted(table: str, array: str | None) -> DataFrame:
         pages = read_landed(spark, landing, table)

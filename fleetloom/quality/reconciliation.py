@@ -11,7 +11,11 @@ from fleetloom.staging.sites import sites_per_pull
 
 
 def site_count_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
-    """Compare the device count that each site reports with the devices listed in the same pull."""
+    """Compare the device count that each site reports with the devices listed in the same pull.
+
+    Only pulls that both feeds have are compared. ``status`` is 'match', 'mismatch', 'not_reported',
+    or 'site_missing' if devices name a site that wasn't listed.
+    """
     pages = read_landed(spark, landing, "site_pages")
     records = read_landed(spark, landing, "device_snapshots")
     shared_pulls = sorted(set(pull_times(pages)) & set(pull_times(records)))
@@ -38,7 +42,11 @@ def site_count_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def asset_device_reconciliation(spark: SparkSession, landing: str) -> DataFrame:
-    """Match assets with devices by serial number, to find unmonitored and unrecorded machines."""
+    """Match assets with devices by serial number, to find unmonitored and unrecorded machines.
+
+    One row per account and serial number, ignoring case and outer spaces. ``status`` is 'matched',
+    'asset_only', 'device_only', or 'ambiguous' if a match has several on either side.
+    """
     assets = HARDWARE_ASSETS.rows(spark, landing).selectExpr(
         "account_uid", "serial", "uid AS asset_id"
     )

@@ -14,7 +14,11 @@ from fleetloom.staging.assets import ASSET_COLUMNS, asset_records
 
 
 def details_schema_drift(spark: SparkSession, landing: str) -> DataFrame:
-    """List the keys and value types in activity details, with when and how often they occur."""
+    """List the keys and value types in activity details, with when and how often they occur.
+
+    One row per category, key and type. A key with two types, a late first pull or a ``share`` below
+    1 shows where the source has changed.
+    """
     events = unpack(latest_events(spark, landing), "details", {"fields": typed_members()})
     fields = events.selectExpr(
         "category",

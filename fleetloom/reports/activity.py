@@ -65,7 +65,10 @@ def activity_log_search(
 
 
 def job_run_outcomes(spark: SparkSession, landing: str) -> DataFrame:
-    """Tabulate the outcomes of each automation job by week, Monday to Sunday."""
+    """Tabulate the outcomes of each automation job by week, Monday to Sunday.
+
+    Unknown and missing statuses count as ``other``, so the outcomes add up to ``runs``.
+    """
     runs = latest_events(spark, landing, "job", "job_name", "job_status")
     status = F.lower(F.coalesce("job_status", F.lit("")))
     return (
@@ -107,7 +110,12 @@ def activity_volume_spikes(
     deviations: int = 3,
     min_events: int = 10,
 ) -> DataFrame:
-    """Flag the days on which a client logs far more activity than on the days before."""
+    """Flag the days on which a client logs far more activity than on the days before.
+
+    The baseline is the preceding calendar days, quiet ones counting as 0. A spike has at least
+    ``min_events`` and exceeds their mean by more than ``deviations`` standard deviations. A site's
+    days are listed only once it has a full baseline.
+    """
     days = (
         latest_events(spark, landing)
         .select("site_id", utc_day("activity_date").alias("day"))

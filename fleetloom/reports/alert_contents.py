@@ -75,7 +75,11 @@ def normalize_alerts(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def alert_context_fields(spark: SparkSession, landing: str) -> DataFrame:
-    """Flatten contexts of any class into one typed row per alert and key."""
+    """Flatten contexts of any class into one typed row per alert and key.
+
+    A value sits in the column for its JSON type; arrays and objects stay JSON text. ``column_name``
+    is where the same key goes in the wide tables.
+    """
     alerts = with_context_map(latest_alerts(spark, landing))
     entries = "arrays_zip(map_keys(context), map_values(context), map_values(types))"
     fields = (
@@ -100,7 +104,10 @@ def alert_context_fields(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def alert_class_measures(spark: SparkSession, landing: str) -> DataFrame:
-    """Read each alert's measurements by its class: disk, resource, service or script."""
+    """Read each alert's measurements by its class: disk, resource, service or script.
+
+    One row per alert. Columns that belong to another class are null.
+    """
     disk = ["disk_name", "total_volume", "free_space"]
     others = ["percentage", "resource_type", "service_name", "status", "samples"]
     alerts = latest_alerts(spark, landing, "alert_class", *disk, *others)

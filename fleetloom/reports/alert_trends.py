@@ -21,7 +21,10 @@ STEADY_DISK_SLOPE = 0.001
 
 
 def alert_resolution_times(spark: SparkSession, landing: str) -> DataFrame:
-    """Report the mean and exact percentiles of the time to resolve, by priority and class."""
+    """Report the mean and exact percentiles of the time to resolve, by priority and class.
+
+    Durations come from the ``timed_alerts``: resolved ones with usable times in the right order.
+    """
     group = ["priority", "alert_class"]
     alerts = materialize(
         latest_alerts(spark, landing, "alert_class").select(
@@ -47,7 +50,10 @@ def alert_resolution_times(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def alert_backlog_daily(spark: SparkSession, landing: str) -> DataFrame:
-    """Track each account's opened, closed and still open alerts for every day, quiet ones too."""
+    """Track each account's opened, closed and still open alerts for every day, quiet ones too.
+
+    An account's days run from its first opening to its last opening or closing.
+    """
     opens = utc_day("raised_at")
     # A resolved alert without a believable time of resolution closes on the day it opened.
     closes = F.when(F.col("resolved"), F.greatest(opens, utc_day("resolved_on")))
@@ -81,7 +87,11 @@ def alert_storms(
     lull: timedelta = timedelta(minutes=10),
     min_devices: int = 3,
 ) -> DataFrame:
-    """Find incidents: bursts of alerts at a site, without a longer ``lull``, on several devices."""
+    """Find incidents: bursts of alerts at a site, without a longer ``lull``, on several devices.
+
+    One row per burst, which may last any length of time. Many ``offline_alerts`` point to an outage
+    of the site.
+    """
     alerts = (
         latest_alerts(spark, landing, "alert_class")
         .dropna(subset=["site_uid", "raised_at"])
@@ -102,7 +112,11 @@ def alert_storms(
 
 
 def disk_full_forecast(spark: SparkSession, landing: str) -> DataFrame:
-    """Project how soon each disk is full, from a straight line through a day or more of alerts."""
+    """Project how soon each disk is full, from a straight line through a day or more of alerts.
+
+    The line is a least-squares fit of the free percentage to at least three readings.
+    ``days_to_full`` counts from the last reading, and is null for a disk that isn't filling.
+    """
     alerts = latest_alerts(spark, landing, "alert_class", "disk_name", "total_volume", "free_space")
     readings = alerts.where((alerts.alert_class == DISK_CLASS) & (alerts.total_volume > 0)).select(
         "device_uid",

@@ -10,7 +10,11 @@ from fleetloom.staging.assets import HARDWARE_ASSETS
 
 
 def warranty_outlook(spark: SparkSession, landing: str, as_of: date = DEFAULT_AS_OF) -> DataFrame:
-    """Count and cost each client's hardware by when its warranty ends; repeats count once."""
+    """Count and cost each client's hardware by when its warranty ends; repeats count once.
+
+    One row per account, client and band: 'expired', 'within_90_days', 'within_365_days', 'later' or
+    'unknown'.
+    """
     assets = HARDWARE_ASSETS.rows(spark, landing).drop("export_id", "pulled_at").distinct()
     days_left = F.datediff("expires", F.lit(as_of))
     band = F.when(days_left < 0, "expired").otherwise(horizon_band(days_left))

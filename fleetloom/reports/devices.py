@@ -48,7 +48,11 @@ def device_health_flags(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def site_health_scorecard(spark: SparkSession, landing: str) -> DataFrame:
-    """Sum up each client's current devices: patching, antivirus cover, restarts and staleness."""
+    """Sum up each client's current devices: patching, antivirus cover, restarts and staleness.
+
+    A device counts at the site of its newest record, and not at all if that marks it deleted.
+    Protected means that its antivirus is running and up to date.
+    """
     devices = active_devices(spark, landing)
     devices = devices.withColumn("protected", devices.antivirus_status == PROTECTED_STATUS)
     return (
@@ -96,7 +100,11 @@ def fleet_health_trend(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def device_custom_field_usage(spark: SparkSession, landing: str) -> DataFrame:
-    """Show how often each account fills each custom device field, and with what."""
+    """Show how often each account fills each custom device field, and with what.
+
+    One row per account and field in use, from each device's newest record. Of equally frequent
+    values, the least is the ``top_value``.
+    """
     # Field 0 is filled on every device, which counts the account's devices in the same pass.
     fields = f"posexplode(array('any', {', '.join(CUSTOM_FIELDS)})) AS (field_no, value)"
     filled = latest_devices(spark, landing).selectExpr("account_uid", fields)
@@ -120,7 +128,11 @@ def device_custom_field_usage(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def fleet_churn(spark: SparkSession, landing: str) -> DataFrame:
-    """Count the devices that join, return to and leave each account from one pull to the next."""
+    """Count the devices that join, return to and leave each account from one pull to the next.
+
+    ``added`` devices were never listed before, ``returned`` ones were but not in the previous pull,
+    and ``removed`` ones were in the previous pull but not in this one.
+    """
     records = read_landed(spark, landing, "device_snapshots")
     by_device = Window.partitionBy("account_uid", "uid").orderBy("pulled_at")
     sightings = (
@@ -150,7 +162,11 @@ def fleet_churn(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def reboot_pending_streaks(spark: SparkSession, landing: str, min_pulls: int = 2) -> DataFrame:
-    """Find devices that wait for a restart in at least ``min_pulls`` records in a row."""
+    """Find devices that wait for a restart in at least ``min_pulls`` records in a row.
+
+    One row per streak. A pull that lacks the device doesn't end it; ``cleared_at`` is the pull of
+    the first record that no longer waits.
+    """
     in_order = Window.partitionBy("uid").orderBy("pulled_at")
     records = device_history(spark, landing).withColumns(
         {
@@ -174,7 +190,11 @@ def reboot_pending_streaks(spark: SparkSession, landing: str, min_pulls: int = 2
 
 
 def decommission_candidates(spark: SparkSession, landing: str) -> DataFrame:
-    """List still enrolled devices without a check-in, event or alert for over 30 days."""
+    """List still enrolled devices without a check-in, event or alert for over 30 days.
+
+    Still enrolled means listed in the account's last pull and not deleted. Any copy of an event or
+    alert counts as a sign of life, so the list errs toward keeping a device.
+    """
     last_pulls = (
         read_landed(spark, landing, "device_snapshots")
         .groupBy("account_uid")

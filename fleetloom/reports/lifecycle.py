@@ -95,7 +95,10 @@ def lifecycle_advisory(spark: SparkSession, landing: str, as_of: date = DEFAULT_
 def advisory_affected_devices(
     spark: SparkSession, landing: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """List the desktops at or below the release that the notice declares ended."""
+    """List the desktops at or below the release that the notice declares ended.
+
+    Builds compare as three numbers, so 10.0.900 is below 10.0.1000. The edition doesn't matter.
+    """
     ended = (
         lifecycle_build_picks(spark, landing, as_of)
         .where("list_name = 'eol'")
@@ -137,7 +140,11 @@ def client_upgrade_notices(
 def eol_exposure_by_site(
     spark: SparkSession, landing: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Count each client's Windows devices by how soon their release reaches end of life."""
+    """Count each client's Windows devices by how soon their release reaches end of life.
+
+    One row per site and band: 'ended', 'within_90_days', 'within_365_days', 'later', or 'unknown'
+    if no dated release matches.
+    """
     devices = active_devices(spark, landing).withColumn("is_server", is_server(F.col("category")))
     days_left = F.datediff("eol_date", F.lit(as_of))
     band = F.when(days_left <= 0, "ended").otherwise(horizon_band(days_left))

@@ -33,7 +33,11 @@ def patch_text_parse(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def patch_outcomes_by_kb(spark: SparkSession, landing: str) -> DataFrame:
-    """Report the reach, failure rate and exact install times of each KB article."""
+    """Report the reach, failure rate and exact install times of each KB article.
+
+    Events without a KB number form a group of their own. An install that claims to end before it
+    starts counts as an event but has no time.
+    """
     events = materialize(
         latest_events(
             spark, landing, "patch", "title", "success", "install_start", "install_end"
@@ -81,7 +85,11 @@ def patch_top_errors(spark: SparkSession, landing: str, top: int = 3) -> DataFra
 
 
 def patch_retry_outcomes(spark: SparkSession, landing: str) -> DataFrame:
-    """Follow each patch on each device through its retries: first try, recovered, or failing."""
+    """Follow each patch on each device through its retries: first try, recovered, or failing.
+
+    One row per device and patch. Only failures strictly before the first success count against it,
+    and all of them if it never succeeded.
+    """
     pair = ["device_id", "patch_uid"]
     attempts = materialize(_install_attempts(spark, landing))
     successes = (
@@ -108,7 +116,11 @@ def patch_retry_outcomes(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def patch_rollout_curve(spark: SparkSession, landing: str) -> DataFrame:
-    """Show day by day how far each patch has spread over the devices that tried it."""
+    """Show day by day how far each patch has spread over the devices that tried it.
+
+    A device counts from the day of its first success. Days on which no device got the patch have no
+    row.
+    """
     # Devices that never got the patch fall on a null day, which counts toward the total only.
     days = (
         _install_attempts(spark, landing)
@@ -125,7 +137,11 @@ def patch_rollout_curve(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def patch_events_point_in_time(spark: SparkSession, landing: str) -> DataFrame:
-    """Attach to each patch event the device's state at that time, rather than today's."""
+    """Attach to each patch event the device's state at that time, rather than today's.
+
+    The state is the device's newest archived record at or before the event, however old, and null
+    if there is none.
+    """
     events = latest_events(spark, landing, "patch", "device_uid", "success").select(
         "id", "activity_date", "device_uid", "success"
     )
@@ -141,7 +157,11 @@ def patch_events_point_in_time(spark: SparkSession, landing: str) -> DataFrame:
 
 
 def alerts_around_patches(spark: SparkSession, landing: str, reach: timedelta = DAY) -> DataFrame:
-    """Spot troublesome patches: compare a device's alerts after an install with those before."""
+    """Spot troublesome patches: compare a device's alerts after an install with those before.
+
+    One row per patch, over its successful installs. An alert within ``reach`` of several installs
+    counts for each.
+    """
     installs = (
         latest_events(spark, landing, "patch", "device_uid", "patch_uid", "success")
         .where("action = 'install' AND success")
@@ -163,7 +183,11 @@ def alerts_around_patches(spark: SparkSession, landing: str, reach: timedelta =
 def maintenance_window_adherence(
     spark: SparkSession, landing: str, opens_at_hour: int = 23, window_hours: int = 6
 ) -> DataFrame:
-    """Check per client whether installs start in the nightly window, by each device's own clock."""
+    """Check per client whether installs start in the nightly window, by each device's own clock.
+
+    A device's zone is its tenth custom field. Unless that is exactly an IANA name, its installs
+    count under ``unknown_zone``.
+    """
     starts = latest_events(spark, landing, "patch", "device_uid", "install_start").selectExpr(
         "device_uid AS uid", "install_start"
     )

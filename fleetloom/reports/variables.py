@@ -12,7 +12,11 @@ from fleetloom.staging.variables import LISTING, VARIABLE_FIELDS, intact_listing
 
 
 def effective_site_variables(spark: SparkSession, landing: str) -> DataFrame:
-    """Work out each site's variables per pull, where a site's own value overrides its account's."""
+    """Work out each site's variables per pull, where a site's own value overrides its account's.
+
+    ``origin`` is 'site', 'account' or 'override'. A site's null overrides too. Of a name that
+    repeats in a listing, the last one counts.
+    """
     pages = intact_listings(read_landed(spark, landing, "variable_pages"))
     # An empty listing stays as a nameless row, because its site still inherits from the account.
     listed = unpack_items(pages, VARIABLE_FIELDS, keep_empty=True)

@@ -18,6 +18,7 @@ SAFEGUARDS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM never compiles a longer method, so the wide staging projections would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
+    # JSON may repeat a key, and by default that would fail the look at a value's type.
     "spark.sql.variant.allowDuplicateKeys": "true",
 }
 

@@ -25,11 +25,13 @@ class Table:
     ``progress`` is a job's own record of what a write covered, such as merged pulls or a batch
     number. It is committed together with the rows, which is what makes replays harmless.
     With ``day``, rows are filed in one folder per day, and a merge rewrites only those it touches.
+    Rows that meet the SQL condition ``final`` never change, so they give no reason to touch theirs.
     """
 
-    def __init__(self, location: Location, day: Column | None = None):
+    def __init__(self, location: Location, day: Column | None = None, final: str = "false"):
         self.location = location
         self._day = day
+        self._final = final
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -94,7 +96,8 @@ class Table:
 
     def _folders_holding(self, version: dict, keys: DataFrame) -> list[str]:
         folder = F.regexp_extract("_metadata.file_path", r"(write-\w+(/filed_on=[^/]+)?)/[^/]+$", 1)
-        stored = self._read(version, _folders(version)).select(*keys.columns, folder.alias("_in"))
+        changeable = self._read(version, _folders(version)).where(f"NOT ({self._final})")
+        stored = changeable.select(*keys.columns, folder.alias("_in"))
         hits = stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
         return [row[0] for row in hits.select("_in").distinct().collect()]
 

@@ -23,11 +23,11 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, str(root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}"))
 
-    def table(self, name: str, day: Column | None = None) -> Table:
+    def table(self, name: str, day: Column | None = None, final: str = "false") -> Table:
         """The table named ``layer.table``, such as 'marts.devices'."""
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"A table name has the form layer.table, not {name!r}")
-        return Table(self.root / "tables" / name.replace(".", "/"), day)
+        return Table(self.root / "tables" / name.replace(".", "/"), day, final)
 
     def snapshots(self, source: Source, file_type: str = "parquet") -> Snapshots:
         """The dated snapshots of ``source``."""

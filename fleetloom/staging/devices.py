@@ -106,5 +106,8 @@ DEVICES = SnapshotJob(
 
 
 def stage_devices(spark: SparkSession, landing: str, warehouse: str | None = None) -> DataFrame:
-    """Stage the landed device pages: one row per listed device, with all derived columns."""
+    """Stage the landed device pages: one row per listed device, with all derived columns.
+
+    A device that is listed twice stays twice. Empty text and the text 'null' become null.
+    """
     return DEVICES.run_alone(spark, landing, warehouse)

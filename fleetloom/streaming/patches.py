@@ -1,6 +1,7 @@
 """Streams of patch events. Where an event counts once, files must land in the order of pulls."""
 
 from datetime import timedelta
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,6 +12,7 @@ from fleetloom.functions.times import HOUR, SECOND, floor_time, utc_day
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.runs import outcome_runs
 from fleetloom.sinks.warehouse import Warehouse
+from fleetloom.sources.landing import landed_files
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_details
 from fleetloom.staging.devices import latest_devices, with_os
 from fleetloom.staging.lifecycle import OS_LIFECYCLE, with_eol_date
@@ -103,21 +105,26 @@ def stream_patch_enrichment(
 ) -> DataFrame:
     """Append each patch event of a known device to 'marts.live_patch_events', with its system.
 
-    ``is_eol`` tells whether the release had ended by the day of the event. Devices and releases are
-    read anew for each batch, so a long-running stream sees them change.
+    ``is_eol`` tells whether the release had ended by the day of the event. The devices' facts are
+    kept between batches, and derived again when new device or lifecycle files have landed.
     """
     job = StreamJob("patch_enrichment", Warehouse(spark, warehouse), pace)
     seen = job.warehouse.table("live.patch_enrichment_events")
     mart = job.warehouse.table("marts.live_patch_events")
-    event, system = ["id", "activity_date", "device_uid", "success"], ["os_name", "os_build"]
 
-    def enrich(batch: DataFrame, batch_id: int) -> None:
+    @lru_cache(maxsize=1)
+    def device_facts(_files: frozenset[str]) -> DataFrame:
         devices = with_os(latest_devices(spark, landing))
         dated = with_eol_date(
             devices.withColumn("is_server", is_server(devices.category)),
             OS_LIFECYCLE.rows(spark, landing),
-        ).selectExpr("uid AS device_uid", "site_uid", *system, "eol_date")
-        events = first_deliveries(seen, batch, batch_id, memory).select(*event)
+        )
+        facts = dated.selectExpr("uid AS device_uid", "site_uid", "os_name", "os_build", "eol_date")
+        return broadcast_if_small(facts)
+
+    def enrich(batch: DataFrame, batch_id: int) -> None:
+        dated = device_facts(landed_files(spark, landing, "device_snapshots", "lifecycle_feeds"))
+        events = first_deliveries(seen, batch, batch_id, memory).drop("pulled_at", "device_id")
         is_eol = F.coalesce(F.col("eol_date") <= utc_day("activity_date"), F.lit(False))
         enriched = skew_join(events, dated, ["device_uid"]).withColumn("is_eol", is_eol)
         append_once(mart, batch_id, enriched)

@@ -49,6 +49,24 @@ def test_pulls_may_arrive_out_of_order_in_parts_and_twice(landing, warehouse, ru
     assert differences(run(job, pulls_per_run=99).toArrow(), expected) == ""
 
 
+def test_new_pulls_close_and_add_versions_but_leave_closed_ones(landing, warehouse, run):
+    names = ["a", "b", "b", "c", "c", "a"]
+    records = [device("pc", day, hostname=name) for day, name in enumerate(names)]
+    landing.add("device_snapshots", *records[:4])
+    run(device_change_history)
+    table = warehouse.table("history.device_versions")
+    closed = {folder for folder in table.folders() if "=2025" in folder}
+
+    landing.add("device_snapshots", *records[4:])
+    assert rows(run(device_change_history), "version_no", "hostname", "pulls", "valid_to") == [
+        (1, "a", 1, at(1)),
+        (2, "b", 2, at(3)),
+        (3, "c", 2, at(5)),
+        (4, "a", 1, None),
+    ]
+    assert len(closed) == 2 and closed < set(table.folders())
+
+
 def test_versions_are_not_rebuilt_from_an_archive_that_has_lost_pulls(landing, warehouse, run):
     expiring = landing.add("device_snapshots", device("a", 7))
     run(device_change_history)
