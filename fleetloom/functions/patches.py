@@ -17,18 +17,20 @@ JOB_HRESULT = r"HResult\s+:\s(\d+x\w+)\n"
 UPDATE_SOURCE = r"Update Source\s+:\s(\w+)"
 MESSAGE_TEXT = r"Message Text\s+:\s(.*)"
 
+# Each fact, with the text that it is found in and its pattern.
+TEXT_FACTS = {
+    "patch_title": ("title", PATCH_TITLE),
+    "kb_id": ("title", KB_ID),
+    "hresult": ("result", PATCH_HRESULT),
+    "update_source": ("result", UPDATE_SOURCE),
+    "message_text": ("result", MESSAGE_TEXT),
+}
 
-def patch_text_columns(
-    title: Column, result: Column, hresult_pattern: str = PATCH_HRESULT
-) -> dict[str, Column]:
+
+def patch_text_columns(title: Column, result: Column) -> dict[str, Column]:
     """Short title, KB article, result code, update source and message; null where absent."""
-    return {
-        "patch_title": extract(title, PATCH_TITLE),
-        "kb_id": extract(title, KB_ID),
-        "hresult": extract(result, hresult_pattern),
-        "update_source": extract(result, UPDATE_SOURCE),
-        "message_text": extract(result, MESSAGE_TEXT),
-    }
+    texts = {"title": title, "result": result}
+    return {name: extract(texts[text], pattern) for name, (text, pattern) in TEXT_FACTS.items()}
 
 
 def text_lines(text: Column) -> Column:

@@ -5,14 +5,7 @@ from datetime import timedelta
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from fleetloom.functions.patches import (
-    KB_ID,
-    PATCH_HRESULT,
-    failure_rate,
-    outcome_counts,
-    patch_text_columns,
-)
-from fleetloom.functions.text import extract
+from fleetloom.functions.patches import TEXT_FACTS, failure_rate, outcome_counts
 from fleetloom.functions.times import DAY, MILLIS_PER_MINUTE, elapsed_millis, utc_day
 from fleetloom.functions.zones import known_zone, local_hour
 from fleetloom.operators.dedupe import top_per_key
@@ -27,9 +20,7 @@ from fleetloom.staging.devices import device_history, latest_devices
 
 def patch_text_parse(spark: SparkSession, landing: str) -> DataFrame:
     """Extract title, KB article, result code, update source and message from each patch event."""
-    events = latest_events(spark, landing, "patch", "title", "result")
-    texts = patch_text_columns(events.title, events.result)
-    return events.withColumns(texts).select("id", *texts)
+    return latest_events(spark, landing, "patch", *TEXT_FACTS).select("id", *TEXT_FACTS)
 
 
 def patch_outcomes_by_kb(spark: SparkSession, landing: str) -> DataFrame:
@@ -38,15 +29,11 @@ def patch_outcomes_by_kb(spark: SparkSession, landing: str) -> DataFrame:
     Events without a KB number form a group of their own. An install that claims to end before it
     starts counts as an event but has no time.
     """
+    details = ["kb_id", "success", "install_start", "install_end"]
     events = materialize(
-        latest_events(
-            spark, landing, "patch", "title", "success", "install_start", "install_end"
-        ).select(
-            extract(F.col("title"), KB_ID).alias("kb_id"),
-            "device_id",
-            "success",
-            elapsed_millis("install_start", "install_end").alias("millis"),
-        )
+        latest_events(spark, landing, "patch", *details)
+        .withColumn("millis", elapsed_millis("install_start", "install_end"))
+        .select("kb_id", "device_id", "success", "millis")
     )
     outcomes = events.groupBy("kb_id").agg(
         F.count("*").alias("events"),
@@ -71,11 +58,10 @@ def patch_outcomes_by_kb(spark: SparkSession, landing: str) -> DataFrame:
 def patch_top_errors(spark: SparkSession, landing: str, top: int = 3) -> DataFrame:
     """Name each client's most frequent patch error codes, with their share of its failures."""
     codes = materialize(
-        latest_events(spark, landing, "patch", "success", "result")
-        .where("NOT success AND site_id IS NOT NULL")
-        .groupBy("site_id", extract(F.col("result"), PATCH_HRESULT).alias("hresult"))
+        latest_events(spark, landing, "patch", "success", "hresult")
+        .where("NOT success AND site_id IS NOT NULL AND hresult IS NOT NULL")
+        .groupBy("site_id", "hresult")
         .agg(F.count("*").alias("failures"), F.count_distinct("device_id").alias("devices"))
-        .where("hresult IS NOT NULL")
     )
     totals = codes.groupBy("site_id").agg(F.sum("failures").alias("total"))
     leading = top_per_key(codes, ["site_id"], [F.desc("failures"), "hresult"], top, "error_rank")

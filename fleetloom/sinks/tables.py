@@ -112,7 +112,7 @@ class Table:
         target = self.location / name
         if self._day is None:
             count = write_counted(rows, target)
-            written = [name]
+            written = [name] if count or not kept else []
         else:
             # Rebalancing gives a small day one file, and spreads a large one over many tasks.
             by_day = rows.withColumn("filed_on", self._day).hint("rebalance", "filed_on")

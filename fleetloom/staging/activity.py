@@ -6,8 +6,14 @@ from functools import partial
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.patches import JOB_HRESULT, PATCH_HRESULT, patch_text_columns, text_lines
-from fleetloom.functions.text import null_if_in
+from fleetloom.functions.patches import (
+    JOB_HRESULT,
+    PATCH_HRESULT,
+    TEXT_FACTS,
+    patch_text_columns,
+    text_lines,
+)
+from fleetloom.functions.text import extract, null_if_in
 from fleetloom.functions.times import DAY, from_epoch_seconds, micros, micros_between
 from fleetloom.operators.dedupe import drop_copies, latest
 from fleetloom.operators.json_fields import (
@@ -97,16 +103,21 @@ def flatten_activity(logs: DataFrame) -> DataFrame:
 
 
 def with_details(events: DataFrame, *names: str) -> DataFrame:
-    """Add the named ``DETAILS`` as columns."""
+    """Add the named ``DETAILS`` as columns, or ``TEXT_FACTS`` that are found within them."""
     if not names:
         return events
-    return unpack(events, "details", {name: DETAILS[name] for name in names})
+    keys = [TEXT_FACTS[name][0] if name in TEXT_FACTS else name for name in names]
+    unpacked = unpack(events, "details", {key: DETAILS[key] for key in keys})
+    facts = {name: TEXT_FACTS[name] for name in names if name in TEXT_FACTS}
+    return unpacked.withColumns(
+        {name: extract(F.col(key), pattern) for name, (key, pattern) in facts.items()}
+    )
 
 
 def latest_events(
     spark: SparkSession, landing: str, category: str | None = None, *details: str
 ) -> DataFrame:
-    """Each event's most recently pulled copy, if of ``category``, with the named ``DETAILS``.
+    """Each event's most recently pulled copy, if of ``category``, with the named details.
 
     A later copy may change the category, so all rows compete and the filter comes last. Details are
     parsed first and only within the category, which keeps their text out of the shuffle.
@@ -151,7 +162,9 @@ def _parsed(
     flat = flatten_activity(logs).drop("entity", "site_name")
     recent = flat.where((flat.category == category) & within_lookback(days))
     fields = {**_STAGED_DETAILS, **more, "result": DETAILS["result"], "sound": is_object()}
-    texts = patch_text_columns(F.col("patch_update_title"), F.col("result"), hresult_pattern)
+    texts = patch_text_columns(F.col("patch_update_title"), F.col("result"))
+    del texts["hresult"]
+    texts = {"hresult": extract(F.col("result"), hresult_pattern), **texts}
     return (
         unpack(drop_copies(recent, ["id", "pulled_at"]), "details", fields)
         .withColumns(
@@ -164,8 +177,7 @@ def _parsed(
         .selectExpr(
             *flat.drop("date_s", "details").columns,
             *_STAGED_DETAILS,
-            "hresult",
-            *[name for name in texts if name != "hresult"],
+            *texts,
             *more,
             "IF(sound, NULL, details) AS broken_details",
         )

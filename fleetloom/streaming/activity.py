@@ -16,7 +16,7 @@ from fleetloom.session import materialize
 from fleetloom.sinks.tables import Table
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_activity_date
-from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, append_once
+from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, append_once, merge_once
 
 
 def first_deliveries(
@@ -71,23 +71,22 @@ def stream_late_activity(
     job = StreamJob("late_activity", Warehouse(spark, warehouse), pace)
     table = job.warehouse.table("live.activity_lateness")
     group, counts = ["pulled_at", "category"], ["on_time_rows", "late_rows", "undated_rows"]
-    rows = with_activity_date(job.source(landing, "activity_logs")).withColumn(
-        "on_time", is_on_time()
-    )
-    totals = rows.groupBy(*group).agg(
-        F.expr("count_if(on_time) AS on_time_rows"),
-        F.expr("count_if(NOT on_time) AS late_rows"),
-        F.expr("count_if(on_time IS NULL) AS undated_rows"),
-        F.expr("min(IF(on_time, NULL, activity_date)) AS oldest_late_at"),
+    dated = with_activity_date(job.source(landing, "activity_logs"))
+    rows = dated.withColumn("on_time", is_on_time())
+    tallies = rows.selectExpr(
+        *group,
+        "bigint(on_time IS TRUE) AS on_time_rows",
+        "bigint(on_time IS FALSE) AS late_rows",
+        "bigint(on_time IS NULL) AS undated_rows",
+        "IF(on_time, NULL, activity_date) AS oldest_late_at",
     )
 
-    def newest_totals(versions: DataFrame) -> DataFrame:
-        grown = [F.max(name).alias(name) for name in counts]
-        return versions.groupBy(*group).agg(*grown, F.min("oldest_late_at").alias("oldest_late_at"))
+    def summed(parts: DataFrame) -> DataFrame:
+        sums = [F.sum(name).alias(name) for name in counts]
+        return parts.groupBy(*group).agg(*sums, F.min("oldest_late_at").alias("oldest_late_at"))
 
-    def store(updated: DataFrame, batch_id: int) -> None:
-        # Running totals can be stored twice, and the batch must be read for its state to commit.
-        table.merge(updated, group, newest_totals)
+    def count(batch: DataFrame, batch_id: int) -> None:
+        merge_once(table, batch_id, batch, group, summed)
 
     missed = job.to_files(rows.where("on_time IS NOT TRUE"), "missed")
-    return job.maintain(table, totals, store, missed)
+    return job.maintain(table, tallies, count, missed)

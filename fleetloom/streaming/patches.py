@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.devices import is_server
-from fleetloom.functions.patches import failure_rate, outcome_counts, patch_text_columns
+from fleetloom.functions.patches import TEXT_FACTS, failure_rate, outcome_counts
 from fleetloom.functions.times import HOUR, SECOND, floor_time, utc_day
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.runs import outcome_runs
@@ -27,13 +27,8 @@ def stream_patch_parse(
 ) -> DataFrame:
     """Unpack and parse every patch row as it arrives, by the rules of the batch job."""
     job = StreamJob("patch_parse", Warehouse(spark, warehouse), pace)
-    facts = ["device_uid", "success", "install_start", "install_end"]
-    texts = patch_text_columns(F.col("title"), F.col("result"))
-    parsed = (
-        _patch_rows(job, landing, *facts, "title", "result")
-        .withColumns(texts)
-        .select("id", "pulled_at", "activity_date", *facts, *texts)
-    )
+    facts = ["device_uid", "success", "install_start", "install_end", *TEXT_FACTS]
+    parsed = _patch_rows(job, landing, *facts).select("id", "pulled_at", "activity_date", *facts)
     job.run(job.to_files(parsed, "events"))
     return job.read_files("events", parsed)
 
@@ -51,11 +46,11 @@ def stream_patch_failure_notices(
     last ``memory``. That must exceed the time for which pulls overlap.
     """
     job = StreamJob("patch_failure_notices", Warehouse(spark, warehouse), pace)
-    facts = ["id", "activity_date", "site_id", "device_id", "kb_id", "hresult", "message_text"]
+    texts = ["kb_id", "hresult", "message_text"]
+    facts = ["id", "activity_date", "site_id", "device_id", *texts]
     notices = (
-        _patch_rows(job, landing, "success", "title", "result")
+        _patch_rows(job, landing, "success", *texts)
         .where(is_on_time() & ~F.col("success"))
-        .withColumns(patch_text_columns(F.col("title"), F.col("result")))
         .select(*facts, "pulled_at")
         .withWatermark("pulled_at", f"{memory // SECOND} seconds")
         .dropDuplicatesWithinWatermark(facts)

@@ -62,8 +62,7 @@ class StreamJob:
 
         After a stop, the last batch may be handed over again.
         """
-        batches = self._writer(rows, "batches").outputMode("update").foreachBatch(handle)
-        self.run(batches, *alongside)
+        self.run(self._writer(rows, "batches").foreachBatch(handle), *alongside)
         if not table.exists():
             handle(self.warehouse.spark.createDataFrame([], rows.schema), _BEFORE_FIRST_BATCH)
         return table.read()

@@ -10,11 +10,12 @@ from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from fleetloom.operators.dedupe import latest
-from fleetloom.session import shared_folder
+from fleetloom.session import materialize, shared_folder
 from fleetloom.sinks.publish import publish_to_catalog, publish_to_database
 from fleetloom.sinks.snapshots import FILE_TYPES, Source
+from fleetloom.sources.landing import read_landed
 from tests.support.faults import files_below
-from tests.support.landing import at, rows, seconds
+from tests.support.landing import at, device, rows, seconds
 
 SOURCE = Source("vendor", "things")
 
@@ -39,6 +40,14 @@ def test_a_table_can_be_replaced_from_itself_and_deletes_nothing(spark, warehous
     assert table.superseded() == old_folders
 
 
+def test_empty_appends_add_no_folders_to_read(spark, warehouse):
+    table = warehouse.table("test.numbers")
+    for size in (2, 0, 0):
+        table.append(spark.range(size), {"size": size})
+    assert (len(table.folders()), table.progress()) == (1, {"size": 0})
+    assert table.read().count() == 2 and table.read_last_write().isEmpty()
+
+
 def test_a_merge_rewrites_only_the_days_that_hold_its_keys(spark, warehouse):
     one, two, three = date(2025, 6, 1), date(2025, 6, 2), date(2025, 6, 3)
     table = warehouse.table("test.things", day=F.col("day"))
@@ -126,6 +135,15 @@ def test_publishing_to_a_database_limits_connections(spark, warehouse):
     assert (options["numPartitions"], options["truncate"]) == ("2", "true")
 
 
+def test_a_materialized_frame_needs_neither_its_source_nor_any_executors_memory(spark, landing):
+    source = landing.add("device_snapshots", device("a"))
+    cached_before = set(spark.sparkContext._jsc.getPersistentRDDs())
+    kept = materialize(read_landed(spark, landing.path, "device_snapshots").select("uid"))
+    source.unlink()
+    assert set(spark.sparkContext._jsc.getPersistentRDDs()) <= cached_before
+    assert rows(kept) == [("a",)]
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = MagicMock()
     cluster.sparkContext.master = "yarn"
