@@ -8,12 +8,15 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+BROADCAST_BY_GUESS = "spark.sql.autoBroadcastJoinThreshold"
+BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
+
 # Safeguards for this data, which any session gets unless it has a value of its own.
 SAFEGUARDS = {
     # Sizes guessed from compressed JSON can be a hundred times too small. So broadcast by the guess
     # only what is tiny, and anything else by the size measured while the query runs.
-    "spark.sql.autoBroadcastJoinThreshold": "256KB",
-    "spark.sql.adaptive.autoBroadcastJoinThreshold": "32MB",
+    BROADCAST_BY_GUESS: "256KB",
+    BROADCAST_BY_MEASURE: "32MB",
     # A landed page is up to 400 KB, so the default batch of 4,096 rows can outgrow an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM never compiles a longer method, so the wide staging projections would run interpreted.
@@ -45,9 +48,12 @@ def build_session(
 
 def apply_safeguards(spark: SparkSession) -> None:
     """Set those ``SAFEGUARDS`` that the session leaves unset."""
-    for key, value in SAFEGUARDS.items():
-        if spark.conf.get(key, None) is None:
-            spark.conf.set(key, value)
+    unset = {key for key in SAFEGUARDS if spark.conf.get(key, None) is None}
+    if BROADCAST_BY_GUESS not in unset:
+        # The measured limit defaults to this one, so whoever set it has chosen both.
+        unset.discard(BROADCAST_BY_MEASURE)
+    for key in unset:
+        spark.conf.set(key, SAFEGUARDS[key])
 
 
 def shared_folder(spark: SparkSession) -> str:

@@ -89,13 +89,16 @@ class Table:
         return self._write(version, combine(incoming), untouched, progress)
 
     def superseded(self) -> list[str]:
-        """Paths of the writes that no current row lives in, for the operator's retention policy."""
-        live = {folder.partition("/")[0] for folder in _folders(self._current())}
-        names = self.location.names("write-*")
-        return [(self.location / name).path for name in names if name not in live]
+        """Paths that hold no current row, for a retention policy. Ask while no job is writing."""
+        live, unused = set(_folders(self._current())), []
+        for write in self.location.names("write-*"):
+            days = [f"{write}/{day}" for day in (self.location / write).names("filed_on=*")]
+            unused += [folder for folder in days or [write] if folder not in live]
+        return [(self.location / folder).path for folder in unused]
 
     def _folders_holding(self, version: dict, keys: DataFrame) -> list[str]:
-        folder = F.regexp_extract("_metadata.file_path", r"(write-\w+(/filed_on=[^/]+)?)/[^/]+$", 1)
+        within_table = F.substring_index("_metadata.file_path", "/write-", -1)
+        folder = F.concat(F.lit("write-"), F.substring_index(within_table, "/part-", 1))
         changeable = self._read(version, _folders(version)).where(f"NOT ({self._final})")
         stored = changeable.select(*keys.columns, folder.alias("_in"))
         hits = stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")

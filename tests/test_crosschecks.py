@@ -12,7 +12,7 @@ from tests.support.compare import differences, expected_rows
 
 @pytest.fixture(scope="module")
 def verdicts(request, spark, awkward, sample_data):
-    """The selected comparisons, run side by side because small jobs mostly wait on each other."""
+    """The selected comparisons, run side by side because one small job leaves most cores idle."""
     folders = {"awkward": awkward, "sample": f"{sample_data}/sf0.01"}
 
     def compare(job: str, data: str) -> str:
@@ -20,7 +20,7 @@ def verdicts(request, spark, awkward, sample_data):
         return differences(result, expected_rows(job, folders[data]))
 
     cases = [one.callspec.params for one in request.session.items if "verdicts" in one.fixturenames]
-    with ThreadPoolExecutor(4) as pool:
+    with ThreadPoolExecutor(6) as pool:
         yield {(case["job"], case["data"]): pool.submit(compare, **case) for case in cases}
         pool.shutdown(cancel_futures=True)
 

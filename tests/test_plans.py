@@ -14,7 +14,7 @@ from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.numbering import number_rows
 from fleetloom.reports.devices import device_os_parse
 from fleetloom.reports.patches import maintenance_window_adherence, patch_rollout_curve
-from fleetloom.session import SAFEGUARDS
+from fleetloom.session import BROADCAST_BY_GUESS, BROADCAST_BY_MEASURE, SAFEGUARDS
 from fleetloom.sources.landing import of_pulls, read_landed
 from fleetloom.staging.activity import PATCH_ACTIVITY, flatten_activity, with_details
 from tests.support.faults import session_settings
@@ -30,8 +30,8 @@ def plan(frame: DataFrame) -> str:
 
 def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark):
     settings = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1",
+        BROADCAST_BY_GUESS: "-1",
+        BROADCAST_BY_MEASURE: "-1",
         "spark.sql.shuffle.partitions": "32",
         "spark.sql.adaptive.advisoryPartitionSizeInBytes": "16KB",
         "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16KB",
@@ -51,7 +51,7 @@ def test_a_side_is_broadcast_only_within_its_size_limit(spark):
     def joined(limit: int) -> str:
         return plan(skew_join(spark.range(99), broadcast_if_small(spark.range(99), limit), ["id"]))
 
-    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with session_settings(spark, {BROADCAST_BY_GUESS: "-1"}):
         assert "BroadcastHashJoin" in joined(10_000)
         assert "Broadcast" not in joined(1_000)
 
@@ -97,8 +97,13 @@ def test_documents_in_many_files_are_not_shuffled(spark, landing):
 
 
 def test_safeguards_yield_to_the_sessions_own_settings(spark, landing):
-    key, other = list(SAFEGUARDS)[:2]
-    with session_settings(spark, {key: "-1"}):
-        spark.conf.unset(other)
-        read_landed(spark, landing.path, "site_pages")
-        assert (spark.conf.get(key), spark.conf.get(other)) == ("-1", SAFEGUARDS[other])
+    def after_a_read(**own: str) -> dict:
+        session = spark.newSession()
+        with session_settings(session, own):
+            read_landed(session, landing.path, "site_pages")
+            return {key: session.conf.get(key, None) for key in SAFEGUARDS}
+
+    assert after_a_read() == SAFEGUARDS
+    no_broadcasts = {BROADCAST_BY_GUESS: "-1"}
+    expected = SAFEGUARDS | no_broadcasts | {BROADCAST_BY_MEASURE: None}
+    assert after_a_read(**no_broadcasts) == expected

@@ -66,6 +66,7 @@ def test_a_merge_rewrites_only_the_days_that_hold_its_keys(spark, warehouse):
         ("d", 1, None, None),
     ]
     assert [Path(kept).name for kept in before & set(table.folders())] == ["filed_on=2025-06-01"]
+    assert set(table.superseded()) == before - set(table.folders())
 
 
 def test_of_two_racing_writers_the_slower_is_refused(spark, warehouse):
