@@ -19,6 +19,11 @@ from fleetloom.streaming.runner import Pace
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
 
+_FOLDER_HELP = {
+    "landing": "the folder of landed tables",
+    "warehouse": "the folder of stored tables; a job without one writes to a new scratch folder",
+}
+
 
 def show_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Read a stored table, such as 'marts.devices'."""
@@ -67,9 +72,12 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     # Jobs never read the wall clock, so it enters here. A rerun within the hour resumes a refresh.
     present = {"as_of": now.date(), "clock": now.replace(minute=0, second=0, microsecond=0)}
     for command in (*JOBS.values(), land_pull_files, show_table, show_ledger, publish_table):
-        about = inspect.getdoc(command)
+        about = inspect.getdoc(command).replace("``", "'")
         subparser = commands.add_parser(
-            command.__name__, help=about.partition("\n")[0].replace("%", "%%"), description=about
+            command.__name__,
+            help=about.partition("\n")[0].replace("%", "%%"),
+            description=about,
+            formatter_class=argparse.RawDescriptionHelpFormatter,
         )
         for parameter in list(inspect.signature(command).parameters.values())[1:]:
             _add_option(subparser, parameter, present.get(parameter.name, parameter.default))
@@ -99,12 +107,17 @@ def _add_option(parser: argparse.ArgumentParser, parameter: inspect.Parameter, d
         nargs="+" if many else None,
         required=required,
         default=None if required else default,
-        help=None if required else f"default: {default}",
+        help=_FOLDER_HELP.get(parameter.name) or (None if required else _default_help(default)),
     )
     if optional and default is not None:
         parser.add_argument(f"--no-{flag}", dest=parameter.name, action="store_const", const=None)
 
 
+def _default_help(default) -> str:
+    shown = f"{default.total_seconds():g}s" if isinstance(default, timedelta) else default
+    return f"default: {shown}"
+
+
 def _reader(kind: type) -> Callable[[str], object]:
     readers = {date: date.fromisoformat, datetime: datetime.fromisoformat, timedelta: span}
     return readers.get(kind, kind)

@@ -42,7 +42,7 @@ def mart_from_sql_file(
     name: str | None = None,
     as_of: date = DEFAULT_AS_OF,
 ) -> DataFrame:
-    """Replace the table 'marts.<name>' with the result of a SQL file over the staged data.
+    """Replace the mart table ``name`` with the result of a SQL file over the staged data.
 
     The name defaults to the file's, and the file to the bundled report on patch compliance.
     """

@@ -26,6 +26,9 @@ def read_pull_files(
     A page's file name ends in its number from 0, as in 'page-3.json'. Alert pages lie in subfolders
     'feed=open' and 'feed=resolved', and a site's variables in 'site=<uid>'. A lifecycle document is
     named after its product, as in 'windows-server.json'.
+
+    Tables of pages take broken files as they are, for staging to quarantine. Tables of records have
+    no place for one, so there it is an error.
     """
     path, name = F.col("_metadata.file_path"), F.col("_metadata.file_name")
     pull = {"account_uid": F.lit(account_uid), "pulled_at": F.lit(in_utc(pulled_at))}
@@ -48,6 +51,8 @@ def read_pull_files(
     )
     columns = StructType.fromDDL(LANDED_SCHEMAS[table]).names
     if table in _RECORD_TABLES:
+        if broken := parse_pages(files).where("NOT readable").select("page_url").first():
+            raise ValueError(f"{broken.page_url} is not a whole JSON object")
         files = _RECORD_TABLES[table](files)
     elif "page_url" in columns:
         files = _with_requested_urls(files)

@@ -1,4 +1,4 @@
-"""From saved response files to results, through the command line."""
+"""From saved response files, which are made up for the tests, to results on the command line."""
 
 import json
 from pathlib import Path
@@ -92,6 +92,12 @@ def test_activity_pages_land_as_log_rows(spark, tmp_path):
     ]
 
 
+def test_a_broken_page_of_records_is_not_dropped_silently(spark, tmp_path):
+    folder = save(tmp_path, {"page-0.json": {"activities": []}, "page-1.json": '{"activities": ['})
+    with pytest.raises(ValueError, match="page-1.json"):
+        read_pull_files(spark, folder, "activity_logs", "firm", at())
+
+
 def test_landed_pages_keep_their_links(spark, landing, tmp_path):
     pages = {f"page-{n}.json": {"pageDetails": {"nextPageUrl": f"to/{n + 1}"}} for n in (0, 1, 3)}
     land_pull_files(spark, landing.path, save(tmp_path / "pull", pages), "site_pages", "firm", at())
