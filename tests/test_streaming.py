@@ -14,6 +14,7 @@ from fleetloom.streaming.activity import stream_activity_dedup, stream_late_acti
 from fleetloom.streaming.alerts import stream_open_alerts
 from fleetloom.streaming.devices import stream_device_pages
 from fleetloom.streaming.patches import (
+    stream_patch_enrichment,
     stream_patch_failure_notices,
     stream_patch_failure_streaks,
     stream_patch_failures_hourly,
@@ -22,7 +23,7 @@ from fleetloom.streaming.runner import Pace
 from tests.support.awkward import Awkward, fill_awkwardly
 from tests.support.compare import differences, expected_rows
 from tests.support.faults import failing
-from tests.support.landing import alert, event, page, rows, seconds
+from tests.support.landing import alert, device, event, page, rows, seconds
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -73,16 +74,19 @@ def test_a_stream_refuses_a_missing_table(spark, tmp_path):
         stream_open_alerts(spark, str(tmp_path))
 
 
-def test_with_an_interval_a_stream_keeps_taking_in_files(spark, landing, warehouse, run):
-    table = warehouse.table("live.activity")
+def test_a_running_stream_takes_in_new_events_and_new_devices(spark, landing, warehouse, run):
+    table = warehouse.table("marts.live_patch_events")
     with ThreadPoolExecutor(1) as pool:
-        running = pool.submit(run, stream_activity_dedup, pace=Pace(interval="1 second"))
+        running = pool.submit(run, stream_patch_enrichment, pace=Pace(interval="1 second"))
         while not (spark.streams.active or running.done()):
             time.sleep(0.1)
         [query] = spark.streams.active
         try:
             for day in range(2):
-                landing.add("activity_logs", event(f"day {day}", day))
+                landing.add("device_snapshots", device(f"pc {day}", day))
+                landing.add("activity_logs", event(f"day {day}", day, {"device.uid": f"pc {day}"}))
+                # The first wait may end on a look for files that began before this one landed.
+                query.processAllAvailable()
                 query.processAllAvailable()
                 assert table.read().count() == day + 1
         finally:
