@@ -48,11 +48,15 @@ class Location:
         self._files.create(self._hadoop_path, False).close()
 
     def create_text(self, text: str) -> None:
+        """``create_bytes`` with UTF-8 text."""
+        self.create_bytes(text.encode())
+
+    def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.parent / f"_{uuid4().hex}.draft"
         stream = self._files.create(draft._hadoop_path, False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         draft.move_to(self)
