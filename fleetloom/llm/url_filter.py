@@ -155,12 +155,10 @@ def _ancestors(host: Column, suffixes: Collection[str]) -> dict[str, Column]:
     """The registered ``domain`` and public ``suffix``. An IP address is its own domain."""
     name = F.regexp_replace(F.substring_index(host, "@", -1), r"\.?(:[0-9]*)?\z", "")
     last_one, last_two, last_three = (F.substring_index(name, ".", -n) for n in (1, 2, 3))
-    is_address, has_two = name.rlike(r"^([0-9.]+\z|\[)"), last_two.isin(*suffixes)
+    is_address, has_two = last_one.rlike(r"^[0-9]+\z|]\z"), last_two.isin(*suffixes)
     return {
         "domain": F.when(is_address, name).when(has_two, last_three).otherwise(last_two),
-        "suffix": F.when(is_address | last_two.rlike(r"^([0-9.]+\z|\[)"), "")
-        .when(has_two, last_two)
-        .otherwise(last_one),
+        "suffix": F.when(is_address, "").when(has_two, last_two).otherwise(last_one),
     }
 
 
