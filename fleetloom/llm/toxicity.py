@@ -29,7 +29,7 @@ _SENTENCE = re.compile(r"[^.!?\n]+[.!?\s]*|[.!?\s]+")
 _JUDGEMENT = "score double, sentences array<struct<start: bigint, end: bigint, score: double>>"
 
 # The log odds from which a sentence's cues have to lift it.
-_SENTENCE_BIAS = -4.0
+_SENTENCE_BIAS = -2.0
 # A cue must be in this many toxic texts, and this many times as common there as in clean ones.
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 3
@@ -77,8 +77,9 @@ def fit_toxicity(
     """Learn from ``labels``: ids with a ``toxic`` of 0 or 1, of which ``max_labels`` are sampled.
 
     Spark finds the ``max_cues`` most telling cues and reduces each text to them; only that is
-    collected. ``sparsity`` is the L1 penalty. Null ids and labels are ignored, copies of a text count
-    once, and where labels disagree toxic wins. Without toxic examples every text scores low.
+    collected. ``sparsity`` is the L1 penalty on cues that may be chance. Null ids and labels are
+    ignored, copies of a text count once, and where labels disagree toxic wins. Without toxic
+    examples every text scores low.
     """
     sample = (
         labels.select(F.col(id_column).alias("doc_id"), F.col("toxic").cast("int"))
@@ -96,7 +97,7 @@ def fit_toxicity(
         toxic="count_if(toxic)",
         clean="count_if(NOT toxic)",
     )
-    cues = _telling_cues(examples, totals.get("toxic", 0), totals.get("clean", 0), max_cues)
+    cues = _telling_cues(examples, totals["toxic"], totals["clean"], max_cues)
     bag = map_texts(
         docs.sparkSession, "text", partial(_bags, cues), "array<struct<sentence: int, cue: int>>"
     )
@@ -185,18 +186,24 @@ def _count_cues(batches: Batches) -> Batches:
 
 
 def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> pa.Array:
-    """The cues whose surplus of toxic texts is least likely to be chance."""
-    toxic, clean = F.col("toxic"), F.col("clean")
-    expected = (toxic + clean) * ((n_toxic + 1) / (n_toxic + n_clean + 2))
-    chosen = (
+    """The cues with the most evidence for a surplus of toxic texts, as a log-likelihood ratio."""
+    toxic, clean, rate = F.col("toxic"), F.col("clean"), (n_toxic + 1) / (n_toxic + n_clean + 2)
+    evidence = sum(
+        F.zeroifnull(count * F.log(count / (toxic + clean) / share))
+        for count, share in ((toxic, rate), (clean, 1 - rate))
+    )
+    rows = (
         map_batches(examples, _count_cues, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic * n_clean >= _MIN_LIFT * clean * n_toxic))
-        .orderBy(((toxic - expected) / F.sqrt(expected)).desc(), "cue")
+        .orderBy(evidence.desc(), "cue")
         .limit(limit)
+        .collect()
     )
-    return pa.array([row.cue for row in chosen.collect()], pa.string())
+    # A stem that finds no more toxic texts than a longer cue does could only catch innocent words.
+    needless = {(row.cue[:length], row.toxic) for row in rows for length in range(len(row.cue))}
+    return pa.array([row.cue for row in rows if (row.cue, row.toxic) not in needless], pa.string())
 
 
 def _bags(cues: pa.Array, texts: pa.Array) -> pa.ListArray:
