@@ -23,6 +23,7 @@ SLICE_BYTES = 3 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
+_MIN_BATCH_ROWS = 64
 _PACKAGE = Path(__file__).parents[1]
 _contexts_with_package = WeakSet()
 
@@ -95,15 +96,28 @@ def map_groups(
                 yield keys[start], batch.slice(start, end - start)
 
     def over_groups(batches: Batches) -> Batches:
-        for _, parts in groupby(keyed(batches), itemgetter(0)):
-            yield from compute(map(itemgetter(1), parts))
+        groups = groupby(keyed(batches), itemgetter(0))
+        return _bundled(one for _, parts in groups for one in compute(map(itemgetter(1), parts)))
 
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     grouped = frame.repartition(partitions, key).sortWithinPartitions(key, *order)
     return map_batches(grouped, over_groups, returns)
 
 
-def gathered(batches: Batches) -> pa.RecordBatch:
+def gathered(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """All rows of a group whose size is known to be bounded."""
     parts = list(batches)
     return parts[0] if len(parts) == 1 else pa.concat_batches(parts)
+
+
+def _bundled(batches: Iterable[pa.RecordBatch]) -> Batches:
+    """Join tiny batches, since handing one to the JVM costs more than its rows do."""
+    waiting, rows = [], 0
+    for batch in filter(len, batches):
+        waiting.append(batch)
+        rows += len(batch)
+        if rows >= _MIN_BATCH_ROWS:
+            yield gathered(waiting)
+            waiting, rows = [], 0
+    if waiting:
+        yield gathered(waiting)
