@@ -10,12 +10,16 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.llm.exact_dedup import mark_exact_copies
+from fleetloom.llm.jaccard_join import link_near_copies
+from fleetloom.llm.main_text import extract_main_text
+from fleetloom.llm.neighbours import nearest_neighbours
 from fleetloom.llm.packing import pack_pieces
+from fleetloom.llm.passage_dedup import remove_repeated_passages
 from fleetloom.llm.piece_codec import encode_texts
 from fleetloom.llm.pii import find_personal_data, fit_span_model
 from fleetloom.llm.pii_labelers import RULED_KINDS
 from fleetloom.llm.token_pieces import cut_into_pieces
-from fleetloom.llm.toxicity import fit_toxicity, score_toxicity
+from fleetloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fleetloom.llm.url_filter import Rule, filter_urls, url_parts
 from fleetloom.operators.costly import spread
 
@@ -31,6 +35,19 @@ URL_RULES = (
     Rule("allow", "org", "/fr/"),
 )
 
+# What ``exact_copy_groups`` returns, stated plainly for DuckDB. The tests compare the two.
+EXACT_COPY_GROUPS_SQL = """
+WITH folded AS (
+    SELECT doc_id,
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    FROM documents
+)
+SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
+    doc_id IS NOT DISTINCT FROM keep_id AS kept, sha256(text) AS text_sha256
+FROM folded
+WINDOW same AS (PARTITION BY text)
+"""
+
 
 def read_table(spark: SparkSession, corpus: str, table: str) -> DataFrame:
     """A table of the corpus folder."""
@@ -47,6 +64,19 @@ def is_held_out() -> Column:
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 5 == 0, F.lit(False))
 
 
+def toxicity_model(spark: SparkSession, corpus: str) -> ToxicityModel:
+    """The model learnt from those of the folder's labels that are not held out."""
+    labels = read_table(spark, corpus, "labels").where(~is_held_out())
+    return fit_toxicity(read_table(spark, corpus, "documents"), labels)
+
+
+def token_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
+    """The documents' tokens in pieces of at most ``SEQUENCE_LENGTH``, each with its checksum."""
+    vocabulary = tokenizer_file(PACKING_TOKENIZER, tokenizers)
+    pieces = cut_into_pieces(docs, vocabulary, SEQUENCE_LENGTH, END_OF_DOCUMENT)
+    return pieces.withColumn("ids_crc32", F.crc32("token_ids"))
+
+
 def exact_copy_groups(spark: SparkSession, corpus: str) -> DataFrame:
     """Per document, its group of texts that are equal but for the case of A to Z; the last stays."""
     docs = read_table(spark, corpus, "documents")
@@ -72,16 +102,33 @@ def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def repeated_passages(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, how much goes as passages of 50 bytes or more that an earlier one holds too."""
+    return remove_repeated_passages(_documents(spark, corpus), min_length=50).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "n_bytes - length(kept) AS n_removed",
+        "bigint(size(spans)) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def nearest_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """The ten nearest embeddings, among all, of each one whose id is divisible by 100."""
+    vectors = read_table(spark, corpus, "embeddings")
+    return nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"), k=10)
+
+
+def page_main_texts(spark: SparkSession, corpus: str) -> DataFrame:
+    """The article of each page, as plain text."""
+    pages = extract_main_text(spread(read_table(spark, corpus, "pages")))
+    return pages.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars")
+
+
 def packed_pieces(spark: SparkSession, corpus: str, tokenizers: str | None = None) -> DataFrame:
     """Where each piece of each document goes in sequences of ``SEQUENCE_LENGTH`` tokens."""
-    pieces = cut_into_pieces(
-        _documents(spark, corpus),
-        tokenizer_file(PACKING_TOKENIZER, tokenizers),
-        SEQUENCE_LENGTH,
-        END_OF_DOCUMENT,
-    )
-    digests = pieces.withColumn("ids_crc32", F.crc32("token_ids")).drop("token_ids")
-    return pack_pieces(digests, SEQUENCE_LENGTH)
+    pieces = token_pieces(_documents(spark, corpus), tokenizers)
+    return pack_pieces(pieces.drop("token_ids"), SEQUENCE_LENGTH)
 
 
 def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
@@ -103,11 +150,14 @@ def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
     )
 
 
+def near_copy_classes(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, its class and its links to texts sharing 0.8 of their five-word shingles."""
+    return link_near_copies(_documents(spark, corpus), width=5, threshold=0.8).drop("text_key")
+
+
 def toxicity_scores(spark: SparkSession, corpus: str) -> DataFrame:
     """Each document's toxicity and offending sentences, learnt from the labels not held out."""
-    docs = _documents(spark, corpus)
-    model = fit_toxicity(docs, read_table(spark, corpus, "labels").where(~is_held_out()))
-    return score_toxicity(docs, model).select(
+    return score_toxicity(_documents(spark, corpus), toxicity_model(spark, corpus)).select(
         "doc_id",
         is_held_out().alias("held_out"),
         "score",
