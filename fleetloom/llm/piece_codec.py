@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 from fleetloom.llm.arrays import offsets_of
 from fleetloom.llm.piece_model import MARKER, PieceModel
 from fleetloom.llm.tasks import map_texts, ship_package
-from fleetloom.llm.words import TokenCache, Words
+from fleetloom.llm.words import TOKEN_IDS, TokenCache, Words
 
 # Follows the cached ids of a word on which the two libraries differ.
 _DISPUTED = -1
@@ -105,14 +105,15 @@ class PieceCodec:
     def _tokenizer(self) -> Tokenizer:
         return self._model.tokenizer()
 
-    def _encode_and_verify(self, spaced_words: list[str]) -> list[list[int]]:
+    def _encode_and_verify(self, spaced_words: list[str]) -> pa.ListArray:
         words = [word[1:] for word in spaced_words]
         encoded = self._tokenizer.encode_batch_fast(words, add_special_tokens=False)
         expected = self._original.encode(words, num_threads=1)
-        return [
+        verified = [
             ids if (ids := one.ids) == wanted else [*ids, _DISPUTED]
             for one, wanted in zip(encoded, expected)
         ]
+        return pa.array(verified, TOKEN_IDS)
 
     def _dummy_spaces(self, ids: np.ndarray) -> int:
         """How many spaces at the start stand for markers that are no part of the text."""

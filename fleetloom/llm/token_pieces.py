@@ -17,6 +17,7 @@ from fleetloom.llm.tasks import Batches, map_batches, slices, whole_text
 from fleetloom.llm.words import TOKEN_IDS, TokenCache, Words
 
 _ID_TYPE = np.dtype("<u4")
+_SEPARATOR = "\n"
 
 # A tokenizer that gives this the same ids as its words one by one takes no notice of white space.
 _PROBE = " It's  a\tprobe,\r\nof the 12 3 kinds\n\n- (é)\x0b. .\x0cNew York "
@@ -65,7 +66,16 @@ def _encoder(definition: str) -> Callable[[pa.Array], pa.ListArray]:
     whole, *by_word = encode([_PROBE, *_PROBE.split()])
     if whole != [token for word in by_word for token in word]:
         return lambda texts: pa.array(encode(texts.to_pylist()), TOKEN_IDS)
-    cache = TokenCache(encode)
+    # Many words in one text cost half as much as each alone; a token of its own keeps them apart.
+    tokenizer.add_special_tokens([_SEPARATOR])
+
+    def encode_words(words: list[str]) -> pa.ListArray:
+        ids = np.array(*encode([_SEPARATOR.join([*words, ""])]), np.int32)
+        ends = np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+        lengths = np.diff(ends, prepend=-1) - 1
+        return pa.ListArray.from_arrays(offsets_of(lengths), np.delete(ids, ends))
+
+    cache = TokenCache(encode_words)
     return lambda texts: cache.encode(Words.of(pc.ascii_split_whitespace(texts)))
 
 

@@ -12,7 +12,7 @@ from fleetloom.llm.arrays import offsets_of
 TOKEN_IDS = pa.list_(pa.int32())
 
 _CACHE_BYTES = 48 * 2**20
-_WORDS_PER_CALL = 4096
+_WORDS_PER_CALL = 512
 
 
 @dataclass(frozen=True)
@@ -36,7 +36,7 @@ class Words:
 class TokenCache:
     """Encodes texts word by word, and remembers the ids of the most recently met words."""
 
-    def __init__(self, encode: Callable[[list[str]], list[list[int]]], size: int = _CACHE_BYTES):
+    def __init__(self, encode: Callable[[list[str]], pa.ListArray], size: int = _CACHE_BYTES):
         self._encode = encode
         self._size = size
         self._words = pa.array([], pa.string())
@@ -58,7 +58,7 @@ class TokenCache:
         new = distinct.filter(rows < 0)
         rows[rows < 0] = len(self._words) + np.arange(len(new))
         encoded = [
-            pa.array(self._encode(new[start : start + _WORDS_PER_CALL].to_pylist()), TOKEN_IDS)
+            self._encode(new[start : start + _WORDS_PER_CALL].to_pylist())
             for start in range(0, len(new), _WORDS_PER_CALL)
         ]
         self._words = pa.concat_arrays([self._words, new])
