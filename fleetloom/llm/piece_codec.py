@@ -8,6 +8,7 @@ library. So parity is verified for all of every text, at the cost of its distinc
 import os
 import re
 from functools import cached_property, lru_cache
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
@@ -19,7 +20,7 @@ from sentencepiece import SentencePieceProcessor
 from tokenizers import Tokenizer
 
 from fleetloom.llm.arrays import offsets_of
-from fleetloom.llm.piece_model import MARKER, PieceModel
+from fleetloom.llm.piece_model import MARKER, Kind, PieceModel
 from fleetloom.llm.tasks import map_texts, ship_package
 from fleetloom.llm.words import TOKEN_IDS, TokenCache, Words
 
@@ -78,6 +79,7 @@ class PieceCodec:
         self._cache = TokenCache(self._encode_and_verify)
         self._by_word = self._model.keeps_words_apart
         self._surfaces = pa.array(self._model.surfaces(), pa.binary())
+        self._is_control = np.array([piece.kind == Kind.CONTROL for piece in self._model.pieces])
         self._is_marked = np.array([piece.text[:1] == MARKER for piece in self._model.pieces])
 
     def encode(self, texts: pa.Array) -> tuple[pa.ListArray, np.ndarray]:
@@ -94,10 +96,13 @@ class PieceCodec:
         offsets = offsets_of(lists.value_lengths().fill_null(0).to_numpy())
         ids = lists.flatten().fill_null(-1).to_numpy()
         ids = np.where((ids >= 0) & (ids < len(self._surfaces)), ids, self._original.unk_id())
-        joined = pc.binary_join(pa.ListArray.from_arrays(offsets, self._surfaces.take(ids)), b"")
+        # Bytes do not combine into a character across a control id, so parts also end there.
+        cuts = np.union1d(offsets, np.flatnonzero(self._is_control[ids]))
+        joined = pc.binary_join(pa.ListArray.from_arrays(cuts, self._surfaces.take(ids)), b"")
+        parts = list(map(_as_text, joined.to_pylist()))
         texts = [
-            _as_text(content[self._dummy_spaces(ids[start:end]) :])
-            for content, start, end in zip(joined.to_pylist(), offsets, offsets[1:])
+            "".join(parts[first:last])[self._dummy_spaces(ids[cuts[first] : cuts[last]]) :]
+            for first, last in pairwise(np.searchsorted(cuts, offsets))
         ]
         return pa.array(texts, pa.string())
 
@@ -150,7 +155,7 @@ def _as_text(content: bytes) -> str:
     try:
         return content.decode()
     except UnicodeDecodeError:
-        return _STRAY_BYTE.sub("�", content.decode(errors="surrogateescape"))
+        return _STRAY_BYTE.sub("\ufffd", content.decode(errors="surrogateescape"))
 
 
 def _shared_model(frame: DataFrame, model_file: str):

@@ -11,7 +11,8 @@ from tokenizers import Regex, Tokenizer, models, normalizers
 MARKER = "▁"
 
 _UNIGRAM, _BPE = 1, 2
-_NEVER = -1e12
+_UNKNOWN_PENALTY = 10
+_NEVER = -1e6
 
 
 class Kind(IntEnum):
@@ -100,10 +101,23 @@ class PieceModel:
         return normalizers.Sequence([*steps, normalizers.Replace(" ", MARKER)])
 
     def _unigram(self, unknown: int) -> models.Model:
-        # Text that spells out a control or byte piece, such as '<s>', must not be given its id.
-        spelled = (Kind.NORMAL, Kind.USER_DEFINED)
-        scores = [(one.text, one.score if one.kind in spelled else _NEVER) for one in self.pieces]
-        return models.Unigram(scores, unknown, self.byte_fallback)
+        """Text that spells out a special piece, such as '<s>' or '<0x41>', must not get its id."""
+        ordinary = (Kind.NORMAL, Kind.USER_DEFINED)
+        scores = {piece.text: piece.score for piece in self.pieces if piece.kind in ordinary}
+        unknown_score = min(scores.values()) - _UNKNOWN_PENALTY
+
+        def entry(piece: Piece, surface: bytes) -> tuple[str, float]:
+            if piece.kind in ordinary:
+                return piece.text, piece.score
+            if piece.kind != Kind.BYTE:
+                # No space is left after normalising, so this name cannot match.
+                return f" {piece.text}", 0.0
+            if surface.isascii() and surface.decode() not in scores:
+                return surface.decode(), unknown_score
+            return piece.text, _NEVER
+
+        entries = list(map(entry, self.pieces, self.surfaces()))
+        return models.Unigram(entries, unknown, self.byte_fallback)
 
     def _bpe(self, unknown: int) -> models.Model:
         scores = {piece.text: piece.score for piece in self.pieces if piece.kind == Kind.NORMAL}
