@@ -10,6 +10,7 @@ charset, which garbles non-ASCII text on executors that don't run in UTF-8.
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from secrets import token_hex
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +21,12 @@ from fleetloom.operators.costly import with_columns_once
 _STRICT = """map('allowSingleQuotes', 'false', 'allowNonNumericNumbers', 'false',
     'columnNameOfCorruptRecord', 'error')"""
 
+# A word that no document can know, and so none can use to close the wrapper around it.
+_SEAL = f"s{token_hex(8)}"
+
+# JSON may repeat a key, and by default that would fail the look at a value's type.
+_REPEATED_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 # A line of text that could be some other JSON value which the parser has turned into text.
 _MAYBE_NOT_TEXT = r'\n([\[{"]|(true|false|-?\d++(\.\d++)?([eE][-+]?\d++)?)\n)'
 
@@ -127,8 +134,12 @@ def unpack(frame: DataFrame, json: str, fields: Mapping[str, Field]) -> DataFram
     parser complains, and to tell a text such as "7" from the number.
     """
     shapes = {one.path: one.parsed_as for one in fields.values() if one.parsed_as}
+    if frame.sparkSession.conf.get(_REPEATED_KEYS, None) is None:
+        frame.sparkSession.conf.set(_REPEATED_KEYS, "true")
+    last = f"get(_parsed.{_SEAL}, 1)"
+    sealed = f"get({last}, 0) = '{_SEAL}'" if _is_array(shapes) else f"{last}['{_SEAL}'] IS NOT NULL"
     sound = f"_parsed.error IS NULL OR {_parse(json, {})}.error IS NULL"
-    whole = f"_parsed.ended AND size(_parsed.found) = 1 AND ({sound})"
+    whole = f"{sealed} AND ({sound})"
     columns = [
         f"{one.finish.format(_at('_object', one.path), _at('_typed', one.path))} AS {name}"
         for name, one in fields.items()
@@ -136,7 +147,7 @@ def unpack(frame: DataFrame, json: str, fields: Mapping[str, Field]) -> DataFram
     parsed = with_columns_once(frame, _parsed=F.expr(_parse(json, shapes)))
     checked = with_columns_once(
         parsed,
-        _object=F.expr(f"IF({whole}, get(_parsed.found, 0), NULL)"),
+        _object=F.expr(f"IF({whole}, get(_parsed.{_SEAL}, 0), NULL)"),
         _typed=F.expr(_types_if_in_doubt(json, fields)),
     )
     dropped = ["_parsed", "_object", "_typed", *(name for name in frame.columns if name in fields)]
@@ -145,26 +156,32 @@ def unpack(frame: DataFrame, json: str, fields: Mapping[str, Field]) -> DataFram
 
 def unpack_array(frame: DataFrame, json: str, name: str, kind=elements) -> DataFrame:
     """Add the bare JSON array in ``json`` as column ``name``; null if it is anything else."""
-    return unpack(frame, f"""concat('{{"items":', {json}, '}}')""", {name: kind("items")})
+    return unpack(frame, json, {name: kind()})
 
 
 def _parse(json: str, shapes: Mapping[tuple[str, ...], str]) -> str:
-    """SQL that parses ``json`` in a wrapper whose last key is reached only if nothing trails."""
+    """SQL that parses ``json`` in a list, where a seal comes second only if nothing else trails."""
+    end, seal = ("]", f'["{_SEAL}"]') if _is_array(shapes) else ("}", f'{{"{_SEAL}":true}}')
     # Most broken text is cut short, which is far cheaper to notice here than by an exception.
-    closed = rf"{json} LIKE '%}}' OR trim(TRAILING ' \t\r\n' FROM {json}) LIKE '%}}'"
-    wrapped = f"""concat('{{"found":[', {json}, '],"ended":true}}')"""
-    schema = f"found array<{_schema(shapes)}>, ended boolean, error string"
+    closed = rf"{json} LIKE '%{end}' OR trim(TRAILING ' \t\r\n' FROM {json}) LIKE '%{end}'"
+    wrapped = f"""concat('{{"{_SEAL}":[', {json}, ',{seal}]}}')"""
+    schema = f"{_SEAL} array<{_schema({**shapes, (_SEAL,): 'boolean'})}>, error string"
     return f"from_json(IF({closed}, {wrapped}, NULL), {schema!r}, {_STRICT})"
 
 
+def _is_array(shapes: Mapping[tuple[str, ...], str]) -> bool:
+    return shapes.get((), "").startswith("array")
+
+
 def _types_if_in_doubt(json: str, fields: Mapping[str, Field]) -> str:
     checked = [one for one in fields.values() if one.strings]
     if not checked:
         return "NULL"
-    texts = ", ".join(one.strings.format(_at("get(_parsed.found, 0)", one.path)) for one in checked)
+    found = f"get(_parsed.{_SEAL}, 0)"
+    texts = ", ".join(one.strings.format(_at(found, one.path)) for one in checked)
     shapes = {one.path: "variant".join(one.parsed_as.rsplit("string", 1)) for one in checked}
     doubt = rf"concat_ws('\n', '', {texts}, '') RLIKE r'{_MAYBE_NOT_TEXT}'"
-    return f"IF({doubt}, get({_parse(json, shapes)}.found, 0), NULL)"
+    return f"IF({doubt}, get({_parse(json, shapes)}.{_SEAL}, 0), NULL)"
 
 
 def _schema(shapes: Mapping[tuple[str, ...], str]) -> str:

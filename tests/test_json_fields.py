@@ -25,6 +25,9 @@ def test_broken_json_has_no_keys(spark):
         f"{whole},{whole}",
         f"[{whole}]",
         whole + "]}",
+        whole + '],"ended":true}',
+        whole + '],"more":[{}',
+        whole + ',{}],"more":[{}',
         "{'a': 'x'}",
         '{"a": "x", "b": NaN}',
         '{"a": "x", "b": 01}',
@@ -96,7 +99,7 @@ def test_members_keep_their_order_and_the_last_repeat_wins(spark):
 
 
 def test_a_bare_array_must_be_whole(spark):
-    documents = ['[{"a":1}, null]', '[{"a":1}', '[{"a":1}]]', '{"a":1}']
+    documents = ['[{"a":1}, null]', '[{"a":1}', '[{"a":1}]]', '{"a":1}', '[1],"x":[2]', "[1],[2]"]
     frame = spark.createDataFrame([(one,) for one in documents], "json string")
     found = dict(unpack_array(frame, "json", "items").collect())
-    assert [found[one] for one in documents] == [['{"a":1}', None], None, None, None]
+    assert [found[one] for one in documents] == [['{"a":1}', None], *[None] * 5]
