@@ -35,6 +35,16 @@ def show_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
     return Warehouse(spark, warehouse).ledger_entries().orderBy("recorded_at", ascending=False)
 
 
+def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
+    """Unite a table's small folders, and list those that a retention policy may now remove.
+
+    Nothing is deleted. Run it while no job is writing to the table.
+    """
+    stored = Warehouse(spark, warehouse).table(table)
+    stored.compact()
+    return spark.createDataFrame(zip(stored.superseded()), "superseded_folder string")
+
+
 def publish_table(
     spark: SparkSession,
     warehouse: str,
@@ -71,7 +81,8 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     commands = parser.add_subparsers(required=True, metavar="command")
     # Jobs never read the wall clock, so it enters here. A rerun within the hour resumes a refresh.
     present = {"as_of": now.date(), "clock": now.replace(minute=0, second=0, microsecond=0)}
-    for command in (*JOBS.values(), land_pull_files, show_table, show_ledger, publish_table):
+    tools = (land_pull_files, show_table, show_ledger, compact_table, publish_table)
+    for command in (*JOBS.values(), *tools):
         about = inspect.getdoc(command).replace("``", "'")
         subparser = commands.add_parser(
             command.__name__,

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest_with_totals
 from fleetloom.plans.incremental import distinct_pulls, merge_new_pulls, united_pulls
+from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.activity import flatten_activity
@@ -26,7 +27,7 @@ def activity_history_merge(
     """
     history = merge_new_pulls(
         read_landed(spark, landing, "activity_logs"),
-        Warehouse(spark, warehouse).table("history.activity", day=F.col("activity_day")),
+        Warehouse(spark, warehouse).table("history.activity", Filing(F.col("activity_day"))),
         ["id"],
         _deliveries,
         _combine,

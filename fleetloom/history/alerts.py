@@ -6,9 +6,10 @@ from pyspark.sql import functions as F
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest, latest_with_totals
 from fleetloom.plans.incremental import distinct_pulls, merge_new_pulls, united_pulls
+from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
-from fleetloom.staging.alerts import COPY_ORDER, context_columns, flatten_alerts, widen_context
+from fleetloom.staging.alerts import COPY_ORDER, flatten_alerts, widen_context
 
 _STATE = ["priority", "ticket_number", "resolved_by", "device_uid", "raised_at", "resolved_on"]
 
@@ -25,7 +26,7 @@ def alert_state_upsert(
     """
     alerts = merge_new_pulls(
         read_landed(spark, landing, "alert_feed"),
-        Warehouse(spark, warehouse).table("history.alerts", day=utc_day("pulled_at")),
+        Warehouse(spark, warehouse).table("history.alerts", Filing(utc_day("pulled_at"))),
         ["alert_uid"],
         _sightings,
         _combine_sightings,
@@ -78,11 +79,11 @@ def alert_context_wide(
 
     def widened(feed: DataFrame) -> DataFrame:
         contexts = latest_copies(feed.select("alert_uid", *COPY_ORDER, "alert_context"))
-        return widen_context(contexts, context_columns(feed))
+        return widen_context(contexts)
 
     return merge_new_pulls(
         read_landed(spark, landing, "alert_feed"),
-        Warehouse(spark, warehouse).table("history.alert_contexts", day=utc_day("pulled_at")),
+        Warehouse(spark, warehouse).table("history.alert_contexts", Filing(utc_day("pulled_at"))),
         ["alert_uid"],
         widened,
         latest_copies,

@@ -7,6 +7,7 @@ from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import drop_copies, latest
 from fleetloom.plans.incremental import merge_new_pulls
 from fleetloom.session import materialize
+from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.sources.records import device_records_from_pages
@@ -85,7 +86,7 @@ def device_change_history(
     earlier pull could split a version in two, so then the history is built again from the archive.
     """
     table = Warehouse(spark, warehouse).table(
-        "history.device_versions", day=utc_day("valid_to"), final="valid_to IS NOT NULL"
+        "history.device_versions", Filing(utc_day("valid_to"), final="valid_to IS NOT NULL")
     )
     return merge_new_pulls(
         read_landed(spark, landing, "device_snapshots"),

@@ -14,8 +14,9 @@ from fleetloom.sinks.snapshots import FILE_TYPES, Source
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import of_pulls, pull_times, read_landed
 from fleetloom.sources.records import archivable_devices
-from fleetloom.staging.devices import DEVICES, flatten_devices, staged_devices
+from fleetloom.staging.devices import flatten_devices, staged_devices
 
+ARCHIVE = Source("rmm", "devices")
 EXPORT = Source("rmm", "device_export")
 EXPORT_COLUMNS = [
     "uid",
@@ -49,13 +50,14 @@ def backfill_device_snapshots(
 ) -> DataFrame:
     """Stage the archived device pulls into their dated snapshots, and return the manifest.
 
-    Only pulls that are new, have grown or are in ``restage`` are written. The manifest's paths
+    Only pulls that have an unseen file or are in ``restage`` are written. The manifest's paths
     and counts are read from the stored files.
     """
-    snapshots = Warehouse(spark, warehouse).snapshots(DEVICES.source)
-    backlog = find_backlog([read_landed(spark, landing, "device_snapshots")], snapshots, restage)
-    rows = DEVICES.source.stamp(staged_devices(drop_copies(*backlog.inputs, ["uid", "pulled_at"])))
-    snapshots.write(rows, backlog.due)
+    snapshots = Warehouse(spark, warehouse).snapshots(ARCHIVE)
+    archive = read_landed(spark, landing, "device_snapshots")
+    backlog = find_backlog([archive], snapshots, "backfill_device_snapshots", restage)
+    rows = ARCHIVE.stamp(staged_devices(drop_copies(*backlog.inputs, ["uid", "pulled_at"])))
+    snapshots.publish(backlog.draft(rows, ["uid"]))
     return (
         snapshots.read(rows.schema, backlog.pulls)
         .groupBy("pulled_at", snapshots.path_of_row().alias("snapshot_path"))
@@ -83,10 +85,10 @@ def snapshot_export_formats(
 
     def export(file_type: str) -> DataFrame:
         snapshots = exports[file_type]
-        backlog = find_backlog([archive], snapshots)
+        backlog = find_backlog([archive], snapshots, "snapshot_export_formats")
         chosen = flatten_devices(*backlog.inputs).select(*EXPORT_COLUMNS)
         rows = drop_copies(chosen, ["uid", "pulled_at"]).replace("", None)
-        snapshots.write(rows, backlog.due)
+        snapshots.publish(backlog.draft(rows, ["uid"]))
         read_back = snapshots.read(rows.schema, backlog.pulls)
         return read_back.select(F.lit(file_type).alias("file_type"), "*")
 

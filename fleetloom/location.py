@@ -43,10 +43,6 @@ class Location:
         finally:
             stream.close()
 
-    def touch(self) -> None:
-        """Create an empty file."""
-        self._files.create(self._hadoop_path, False).close()
-
     def create_text(self, text: str) -> None:
         """``create_bytes`` with UTF-8 text."""
         self.create_bytes(text.encode())

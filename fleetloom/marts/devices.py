@@ -58,10 +58,15 @@ DEVICE_MART = Mart("devices", (DEVICES, OS_LIFECYCLE), device_dashboard, LABELS)
 
 
 def mart_devices(
-    spark: SparkSession, landing: str, warehouse: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    landing: str,
+    warehouse: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    newest_only: bool = False,
 ) -> DataFrame:
     """Rebuild the device dashboard: end-of-life date, patch state and staleness of each device.
 
-    ``is_eol`` is true if the release has ended by ``as_of``, and also if no release matches.
+    ``is_eol`` is true if the release has ended by ``as_of``, and also if no release matches. A
+    device is listed once for each landed pull, or with ``newest_only`` just for the newest.
     """
-    return DEVICE_MART.run_alone(spark, landing, warehouse, as_of)
+    return DEVICE_MART.run_alone(spark, landing, warehouse, as_of, newest_only)

@@ -86,9 +86,16 @@ PATCH_EVENT_MART = Mart(
 
 
 def mart_patch_events(
-    spark: SparkSession, landing: str, warehouse: str | None = None, as_of: date = DEFAULT_AS_OF
+    spark: SparkSession,
+    landing: str,
+    warehouse: str | None = None,
+    as_of: date = DEFAULT_AS_OF,
+    newest_only: bool = False,
 ) -> DataFrame:
-    """Rebuild the patch dashboard, and return it with untimed and then slowest installs first."""
-    rows = PATCH_EVENT_MART.run_alone(spark, landing, warehouse, as_of)
+    """Rebuild the patch dashboard, and return it with untimed and then slowest installs first.
+
+    With ``newest_only``, only the newest pull of devices and that of events count.
+    """
+    rows = PATCH_EVENT_MART.run_alone(spark, landing, warehouse, as_of, newest_only)
     # The row id lets the sort spread a common install time, or its absence, over many tasks.
     return rows.orderBy(F.desc_nulls_first("install_minutes"), "row_id")

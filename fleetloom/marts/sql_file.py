@@ -41,11 +41,13 @@ def mart_from_sql_file(
     sql_file: str | None = None,
     name: str | None = None,
     as_of: date = DEFAULT_AS_OF,
+    newest_only: bool = False,
 ) -> DataFrame:
     """Replace the mart table ``name`` with the result of a SQL file over the staged data.
 
-    The name defaults to the file's, and the file to the bundled report on patch compliance.
+    The name defaults to the file's, and the file to the bundled report on patch compliance. With
+    ``newest_only``, the query sees just the newest pull of each feed.
     """
     path = Path(sql_file or EXAMPLE)
     mart = sql_mart(name or path.stem, path.read_text(encoding="utf-8"))
-    return mart.run_alone(spark, landing, warehouse, as_of)
+    return mart.run_alone(spark, landing, warehouse, as_of, newest_only)

@@ -13,24 +13,28 @@ def outcome_runs(
 ) -> DataFrame:
     """One row per maximal run of equal ``outcome`` in a key's events, ordered by time, then id.
 
-    Columns: the key, the outcome, ``first_event_id``, ``started_at``, ``ended_at``, ``events`` and
-    ``is_over``, which tells whether another event follows.
+    Columns: the key, the outcome, ``first_event_id``, ``started_at``, ``ended_at``, ``events``,
+    ``closed_at`` (the time of the next event, if any) and ``pieces``, a summary of the run per cell.
+    Passing a piece back in as a row, with its ``ended_at`` and ``events``, stands for its events.
 
     A busy key is never sorted in one task. Runs are found within each ``cell`` of time, and only
     the first and last piece of a cell, which may reach into its neighbours, are stitched per key.
     """
+    if "events" not in events.columns:
+        events = events.withColumns({"ended_at": F.col(time), "events": F.lit(1)})
     in_cell = Window.partitionBy(key, "_cell").orderBy(time, event_id)
     turns = ~F.col(outcome).eqNullSafe(F.lag(outcome).over(in_cell))
     pieces = (
         events.withColumn("_cell", floor_time(time, cell))
-        .withColumns({"_turns": turns, "_closes": F.lead(event_id).over(in_cell).isNull()})
+        .withColumns({"_turns": turns, "_next": F.lead(time).over(in_cell)})
         .withColumn("_piece", F.count_if("_turns").over(in_cell))
         .groupBy(key, "_cell", "_piece", outcome)
         .agg(
             F.min(F.struct(time, event_id)).alias("_first"),
-            F.max(time).alias("ended_at"),
-            F.count("*").alias("events"),
-            F.bool_or("_closes").alias("_closes"),
+            F.max(F.coalesce("ended_at", time)).alias("ended_at"),
+            F.sum(F.coalesce("events", F.lit(1))).alias("events"),
+            F.max("_next").alias("_next"),
+            F.bool_or(F.isnull("_next")).alias("_closes"),
         )
         .withColumn("_inside", F.when((F.col("_piece") > 1) & ~F.col("_closes"), F.col("_cell")))
     )
@@ -40,9 +44,10 @@ def outcome_runs(
     carries_on = (F.lag("_cell").over(in_order) < F.col("_cell")) & (
         F.lag(outcome).over(in_order) == F.col(outcome)
     )
-    followed = ~F.col("_closes") | F.lead("_cell").over(in_order).isNotNull()
+    next_cell_starts = F.lead(F.col("_first")[time]).over(in_order)
+    following = F.when(F.col("_closes"), next_cell_starts).otherwise(F.col("_next"))
     return (
-        pieces.withColumns({"_opens": ~carries_on.eqNullSafe(True), "is_over": followed})
+        pieces.withColumns({"_opens": ~carries_on.eqNullSafe(True), "_next": following})
         .withColumn("_run", F.count_if("_opens").over(in_order))
         .groupBy(key, outcome, "_inside", "_run")
         .agg(
@@ -50,7 +55,8 @@ def outcome_runs(
             F.min("_first")[time].alias("started_at"),
             F.max("ended_at").alias("ended_at"),
             F.sum("events").alias("events"),
-            F.bool_and("is_over").alias("is_over"),
+            F.max_by("_next", "_cell").alias("closed_at"),
+            F.collect_list(F.struct("_first.*", "ended_at", "events")).alias("pieces"),
         )
         .drop("_inside", "_run")
     )

@@ -1,44 +1,77 @@
 """Which landed pulls still need a snapshot."""
 
-from collections import Counter
-from collections.abc import Collection
+from collections import defaultdict
+from collections.abc import Collection, Sequence
 from dataclasses import dataclass
 from datetime import datetime
 
 from pyspark.sql import DataFrame
 
 from fleetloom.functions.times import SECOND, epoch_second, micros
-from fleetloom.sinks.snapshots import Snapshots
-from fleetloom.sources.landing import of_pulls, pull_sizes
+from fleetloom.operators.joins import skew_join
+from fleetloom.sinks.snapshots import Draft, Receipt, Snapshots
+from fleetloom.sources.arrivals import current_files
+from fleetloom.sources.landing import of_pulls
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """All landed ``pulls``, those that are ``due`` with their sizes, and the ``inputs`` of those.
+    """All landed ``pulls``, the receipts of the ``stored`` and the ``due``, and the due ``inputs``.
 
-    Pulls are named by their epoch second, as their snapshots are.
+    Pulls are named by their epoch second, as their snapshots are. ``partly_expired`` are those due
+    whose stored snapshot was made from a file that has since left the landing folder.
     """
 
+    snapshots: Snapshots
     pulls: list[int]
-    due: dict[int, int]
+    stored: dict[int, Receipt]
+    due: dict[int, Receipt]
+    partly_expired: list[int]
     inputs: list[DataFrame]
 
+    def draft(self, rows: DataFrame, record_key: Sequence[str]) -> Draft:
+        """Draft the due pulls from ``rows``, and from the stored rows that expired files gave.
+
+        ``record_key`` names, within a pull, the landed record that a row was made from.
+        """
+        if self.partly_expired:
+            keys = ["pulled_at", *record_key]
+            redone = rows.select(*keys)
+            if any(self.stored[pull].recipe != self.due[pull].recipe for pull in self.partly_expired):
+                # A record that the new recipe leaves out must not come back from the old snapshot.
+                redone = self.inputs[0].select(*keys)
+            old = self.snapshots.read_for_merge(rows.schema, self.partly_expired)
+            kept = skew_join(old, redone.distinct(), keys, "left_anti", match_nulls=True)
+            rows = rows.unionByName(kept, allowMissingColumns=True)
+        return self.snapshots.draft(rows, self.due)
+
 
 def find_backlog(
-    landed: list[DataFrame], snapshots: Snapshots, restage: Collection[datetime] = ()
+    landed: list[DataFrame], snapshots: Snapshots, recipe: str, restage: Collection[datetime] = ()
 ) -> Backlog:
-    """A pull of the first input is due if it is new, has grown in any input, or is in ``restage``.
+    """A pull of the first input is due if any input has a file of it that its snapshot has not seen.
 
-    One that has shrunk is not, since that is the landing folder expiring.
+    So is one that is in ``restage``, or whose snapshot was made by another ``recipe``: another job,
+    or other parameters. A pull that has only lost files is not, as that is the landing folder expiring.
     """
-    sizes = [pull_sizes(rows) for rows in landed]
-    second_of = {pull: pull // micros(SECOND) for pull in sizes[0]}
-    now = Counter()
-    for pull, second in second_of.items():
-        now[second] += sum(of_input.get(pull, 0) for of_input in sizes)
-    before = snapshots.landed_rows() | dict.fromkeys(map(epoch_second, restage), 0)
-    due = {second: size for second, size in now.items() if size > before.get(second, 0)}
-    if len(due) < len(now):
+    stored, forced = snapshots.receipts(), set(map(epoch_second, restage))
+    known = {file for receipt in stored.values() for file in receipt.files}
+    by_input = [current_files(rows, known) for rows in landed]
+    second_of = {pull: pull // micros(SECOND) for file in by_input[0] for pull in file.pulls}
+    present = defaultdict(set)
+    for file in frozenset().union(*by_input):
+        for pull in second_of.keys() & file.pulls:
+            present[second_of[pull]].add(file)
+
+    due, partly_expired = {}, []
+    for pull, files in present.items():
+        before = stored.get(pull, Receipt(recipe))
+        if pull in forced or before.recipe != recipe or not files <= before.files:
+            paths = {file.path for file in files}
+            if expired := {file for file in before.files if file.path not in paths}:
+                partly_expired.append(pull)
+            due[pull] = Receipt(recipe, frozenset(files | expired))
+    if len(due) < len(present):
         pulls = sorted(pull for pull, second in second_of.items() if second in due)
         landed = [of_pulls(rows, pulls) for rows in landed]
-    return Backlog(sorted(now), due, landed)
+    return Backlog(snapshots, sorted(present), stored, due, partly_expired, landed)

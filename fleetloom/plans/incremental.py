@@ -1,12 +1,13 @@
 """Merging landed pulls into a stored table."""
 
-from collections.abc import Callable, Mapping, Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.sinks.tables import Table
-from fleetloom.sources.landing import of_pulls, pull_sizes
+from fleetloom.sources.arrivals import current_files, files_from_json
+from fleetloom.sources.landing import of_pulls
 
 
 def merge_new_pulls(
@@ -18,29 +19,38 @@ def merge_new_pulls(
     pulls_per_run: int | None = None,
     in_order: bool = False,
 ) -> DataFrame:
-    """Bring ``table`` up to date with the pulls that are new or have grown, and return its rows.
+    """Bring ``table`` up to date with the pulls that unseen files hold, and return its rows.
 
     ``summarize`` turns landed rows into rows of the table, and ``combine`` reduces stored and new
-    rows of the same key. The merged pulls and their sizes are committed with the rows, so a stopped
-    job resumes after its last finished run.
+    rows of the same key. The files seen and the pulls still pending are committed with the rows, so
+    a stopped job resumes after its last finished run.
 
     ``combine`` must cope with any pull at any time, even twice. If it can only add later pulls, set
     ``in_order``: for any other pull the table is then built again from all of ``landed``.
     """
-    sizes, merged = pull_sizes(landed), dict(table.progress().get("pulls", []))
-    pending = _grown(sizes, merged)
-    rebuild = in_order and bool(pending and merged) and pending[0] <= max(merged)
-    if rebuild and _grown(merged, sizes):
+    before = table.progress()
+    seen = files_from_json(before.get("files", []))
+    files = current_files(landed, seen)
+    pending = {pull for file in files - seen for pull in file.pulls} | set(before.get("pending", []))
+    lost = {file.path for file in seen} - {file.path for file in files}
+    state = {"files": sorted(files), "has_expired": before.get("has_expired", False) or bool(lost)}
+    newest = before.get("newest")
+    rebuild = in_order and newest is not None and any(pull <= newest for pull in pending)
+    if rebuild and state["has_expired"]:
         raise ValueError("Rows of an earlier pull need a rebuild, but merged pulls have expired")
-
-    runs = [sorted(sizes)] if rebuild else _runs(pending, pulls_per_run)
-    if rebuild or not table.exists():
-        merged = {pull: sizes[pull] for pull in (runs.pop(0) if runs else [])}
-        table.replace(summarize(of_pulls(landed, merged)), {"pulls": sorted(merged.items())})
-    for run in runs:
-        merged |= {pull: sizes[pull] for pull in run}
+    if rebuild:
+        pending = {pull for file in files for pull in file.pulls}
+
+    runs = [sorted(pending)] if rebuild else _runs(sorted(pending), pulls_per_run)
+    for run in runs if runs or table.exists() else [[]]:
+        pending -= set(run)
+        newest = max(run if newest is None else [newest, *run], default=None)
+        progress = state | {"pending": sorted(pending), "newest": newest}
         incoming = summarize(of_pulls(landed, run))
-        table.merge(incoming, keys, combine, {"pulls": sorted(merged.items())})
+        if rebuild or not table.exists():
+            table.replace(incoming, progress)
+        else:
+            table.merge(incoming, keys, combine, progress)
     return table.read()
 
 
@@ -58,10 +68,6 @@ def united_pulls(pulls: str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_list(pulls))))
 
 
-def _grown(sizes: Mapping[int, int], before: Mapping[int, int]) -> list[int]:
-    return sorted(pull for pull, size in sizes.items() if size > before.get(pull, 0))
-
-
 def _runs(pending: list[int], size: int | None) -> list[list[int]]:
     """By default any backlog is one run, and the newest pull another."""
     if size:

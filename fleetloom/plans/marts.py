@@ -6,9 +6,11 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.plans.staging import StagingJob
+from fleetloom.plans.staging import SnapshotJob, StagingJob
+from fleetloom.session import materialize
 from fleetloom.sinks.ledger import Ledger
 from fleetloom.sinks.warehouse import Warehouse
+from fleetloom.sources.landing import of_pulls, pull_times
 
 
 @dataclass(frozen=True)
@@ -29,30 +31,38 @@ class Mart:
         """The job's name in the ledger."""
         return f"mart_{self.dataset}"
 
+    @property
+    def table(self) -> str:
+        """The name of its table."""
+        return f"marts.{self.dataset}"
+
     def run(
-        self,
-        staged: Callable[[StagingJob], DataFrame],
-        warehouse: Warehouse,
-        ledger: Ledger,
-        as_of: date,
+        self, landing: str, warehouse: Warehouse, ledger: Ledger, as_of: date, newest_only: bool
     ) -> DataFrame:
-        """Replace the table, getting each input's rows from ``staged``."""
+        """Replace the table, from all landed pulls or from each input's newest alone."""
         with ledger.step(self.name, "replace_table") as step:
-            table = warehouse.table(f"marts.{self.dataset}")
-            rows = self.transform(*map(staged, self.inputs), as_of=as_of)
+            table = warehouse.table(self.table)
+            inputs = [self._staged(job, landing, warehouse, newest_only) for job in self.inputs]
+            rows = self.transform(*inputs, as_of=as_of)
             labelled = rows.toDF(*[self.labels.get(name, name) for name in rows.columns])
             step.row_count = table.replace(labelled)
         return table.read().toDF(*rows.columns)
 
     def run_alone(
-        self, spark: SparkSession, landing: str, root: str | None, as_of: date
+        self, spark: SparkSession, landing: str, root: str | None, as_of: date, newest_only: bool
     ) -> DataFrame:
-        """Run outside a refresh. An input that the warehouse lacks is staged on the fly."""
+        """Run outside a refresh, in the warehouse at ``root``."""
         warehouse = Warehouse(spark, root)
+        return self.run(landing, warehouse, warehouse.ledger(), as_of, newest_only)
 
-        def staged(job: StagingJob) -> DataFrame:
-            if warehouse.table(job.table).exists():
-                return job.stored(landing, warehouse)
-            return job.source.stamp(job.rows(spark, landing))
-
-        return self.run(staged, warehouse, warehouse.ledger(), as_of)
+    def _staged(
+        self, job: StagingJob, landing: str, warehouse: Warehouse, newest_only: bool
+    ) -> DataFrame:
+        """An input's rows. One that the warehouse lacks is staged on the fly."""
+        if (table := warehouse.table(job.table)).exists():
+            return table.read() if newest_only else job.stored(landing, warehouse)
+        rows = job.source.stamp(job.rows(warehouse.spark, landing))
+        if newest_only and isinstance(job, SnapshotJob):
+            rows = materialize(rows)
+            return of_pulls(rows, pull_times(rows)[-1:])
+        return rows

@@ -4,11 +4,12 @@ import logging
 from collections.abc import Collection
 from datetime import UTC, datetime, time
 from functools import partial
+from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import DEFAULT_AS_OF
+from fleetloom.functions.times import DEFAULT_AS_OF, epoch_second
 from fleetloom.marts.devices import DEVICE_MART
 from fleetloom.marts.patch_events import PATCH_EVENT_MART
 from fleetloom.operators.dedupe import latest
@@ -16,7 +17,9 @@ from fleetloom.plans.marts import Mart
 from fleetloom.plans.staging import StagingJob
 from fleetloom.session import concurrently
 from fleetloom.sinks.ledger import SUCCEEDED, Ledger
+from fleetloom.sinks.publish import publish_to_catalog
 from fleetloom.sinks.warehouse import Warehouse
+from fleetloom.sources.arrivals import listing_digest
 from fleetloom.staging.catalog import STAGING_JOBS
 
 MARTS = (DEVICE_MART, PATCH_EVENT_MART)
@@ -35,45 +38,61 @@ def refresh_warehouse(
     only: str | None = None,
     restage: Collection[datetime] = (),
     newest_only: bool = False,
+    publish: bool = False,
 ) -> DataFrame:
     """Run all staging jobs side by side, then the marts, and return one ledger row per job.
 
     ``clock`` names the run and gives the marts their as-of date. Starting again with the same clock
-    resumes: finished jobs are skipped. A failed job gets status 500, keeps its old table and holds
-    back the marts that need it, while all others go on. ``only`` runs one job, with whatever it
-    needs. ``restage`` names pulls to stage anew, for instance after a rule has changed.
+    resumes: a finished job is skipped, unless its landed files or these options have changed. A
+    failed job gets status 500, keeps its old table and holds back the marts that need it, while all
+    others go on. ``only`` runs one job, with whatever it needs. ``restage`` names pulls to stage
+    anew, for instance after a rule has changed.
 
     The marts cover every pull in the landing folder, and list a device once for each. If it keeps
-    old device pulls, pass ``newest_only`` to build them from each feed's newest pull alone.
+    old device pulls, pass ``newest_only`` to build them from each feed's newest pull alone. With
+    ``publish``, each mart's view in Spark's catalog is moved on to its new rows.
     """
     target = Warehouse(spark, warehouse)
     ledger = target.ledger(clock)
     staging_jobs, marts = _selected(only)
-    finished = {row.job_name for row in _summary(ledger).collect() if row.status_code == SUCCEEDED}
-
-    def stage(job: StagingJob) -> DataFrame:
-        return job.run(landing, target, ledger, restage)
-
-    def staged(job: StagingJob) -> DataFrame:
-        return target.table(job.table).read() if newest_only else job.stored(landing, target)
-
-    def build(mart: Mart) -> DataFrame:
-        if waiting := [job.name for job in mart.inputs if job.name not in finished]:
+    attempts = _last_attempts(ledger).where(F.col("status_code") == SUCCEEDED).collect()
+    earlier = {row.job_name: row.inputs for row in attempts}
+    finished: dict[str, str] = {}
+
+    def inputs_of(job: StagingJob | Mart) -> str:
+        if isinstance(job, StagingJob):
+            parts = [listing_digest(spark, landing, job.inputs), sorted(map(epoch_second, restage))]
+        elif waiting := [one.name for one in job.inputs if one.name not in finished]:
             raise RuntimeError(f"Not started, because {', '.join(waiting)} did not succeed")
-        return mart.run(staged, target, ledger, ledger.clock.date())
+        else:
+            parts = [newest_only, *(finished[one.name] for one in job.inputs)]
+        return sha256(repr(parts).encode()).hexdigest()
 
-    def attempt(run, job: StagingJob | Mart) -> None:
+    def run(job: StagingJob | Mart) -> DataFrame:
+        if isinstance(job, StagingJob):
+            return job.run(landing, target, ledger, restage)
+        return job.run(landing, target, ledger, ledger.clock.date(), newest_only)
+
+    def attempt(job: StagingJob | Mart) -> None:
         try:
-            with ledger.step(job.name, _WHOLE_JOB) as entry:
-                entry.row_count = run(job).count()
-            finished.add(job.name)
+            with ledger.failures(job.name, _WHOLE_JOB):
+                inputs = inputs_of(job)
+            if inputs != earlier.get(job.name):
+                with ledger.step(job.name, _WHOLE_JOB) as entry:
+                    entry.row_count, entry.inputs = run(job).count(), inputs
+            finished[job.name] = inputs
         except Exception:
             logger.exception("%s failed", job.name)
 
-    for run, jobs in ((stage, staging_jobs), (build, marts)):
-        due = [job for job in jobs if job.name not in finished]
-        concurrently(spark, *[partial(attempt, run, job) for job in due])
-    return _summary(ledger)
+    for jobs in (staging_jobs, marts):
+        concurrently(spark, *[partial(attempt, job) for job in jobs])
+    for mart in marts if publish else ():
+        if mart.name in finished:
+            with ledger.step(mart.name, "publish_view"):
+                publish_to_catalog(target, mart.table)
+    is_mart = F.col("job_name").isin([mart.name for mart in MARTS])
+    layer = F.when(is_mart, "mart").otherwise("staging").alias("layer")
+    return _last_attempts(ledger).select("job_name", layer, "status_code", "row_count", "message")
 
 
 def _selected(only: str | None) -> tuple[Collection[StagingJob], Collection[Mart]]:
@@ -86,13 +105,5 @@ def _selected(only: str | None) -> tuple[Collection[StagingJob], Collection[Mart
     return (job.inputs, [job]) if isinstance(job, Mart) else ([job], [])
 
 
-def _summary(ledger: Ledger) -> DataFrame:
-    attempts = ledger.read().where(F.col("step") == _WHOLE_JOB)
-    is_mart = F.col("job_name").isin([mart.name for mart in MARTS])
-    return latest(attempts, ["job_name"], ["recorded_at"]).select(
-        "job_name",
-        F.when(is_mart, "mart").otherwise("staging").alias("layer"),
-        "status_code",
-        "row_count",
-        "message",
-    )
+def _last_attempts(ledger: Ledger) -> DataFrame:
+    return latest(ledger.read().where(F.col("step") == _WHOLE_JOB), ["job_name"], ["recorded_at"])

@@ -6,7 +6,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.plans.backlog import find_backlog
+from fleetloom.plans.backlog import Backlog, find_backlog
 from fleetloom.session import concurrently
 from fleetloom.sinks.ledger import Ledger
 from fleetloom.sinks.snapshots import LINEAGE_COLUMNS, Draft, Source
@@ -18,13 +18,16 @@ from fleetloom.sources.landing import read_landed
 class StagingJob:
     """A feed that is landed whole each time, so that its staging table is all there is to keep.
 
-    ``transform`` takes the landed ``inputs`` in order and returns rows with a ``pulled_at``.
+    ``transform`` takes the landed ``inputs`` in order and returns rows with a ``pulled_at``. If the
+    feed comes in several documents, the column ``document`` tells them apart: one that gives no rows
+    keeps those it has in the table.
     """
 
     dataset: str
     source: Source
     inputs: tuple[str, ...]
     transform: Callable[..., DataFrame]
+    document: str = "source_subject"
 
     @property
     def name(self) -> str:
@@ -55,11 +58,15 @@ class StagingJob:
         with ledger.step(self.name, "replace_table") as step:
             rows = self.source.stamp(self.rows(warehouse.spark, landing))
             table = warehouse.table(self.table)
-            if table.exists() and rows.isEmpty():
-                step.row_count, step.message = 0, "Nothing readable; kept the old table"
-                return rows
-            step.row_count = table.replace(rows)
-        return table.read()
+            unread = table.exists() and table.read().join(rows, self.document, "left_anti")
+            if not unread or unread.isEmpty():
+                step.row_count = table.replace(rows)
+                return table.read()
+            step.row_count = rows.count()
+            step.message = f"A document was missing or unreadable; kept its {unread.count()} rows"
+            if step.row_count:
+                table.replace(rows.unionByName(unread))
+            return rows
 
     def run_alone(
         self, spark: SparkSession, landing: str, root: str | None, lineage: bool = False
@@ -74,11 +81,14 @@ class StagingJob:
 class SnapshotJob(StagingJob):
     """A feed that arrives in pulls: each gets a dated snapshot, and the table holds the newest.
 
-    A run reads only pulls that are new, that late rows were added to, or that ``restage`` names.
+    A run reads only the pulls that have an unseen file, were staged with other ``parameters``, or
+    are named by ``restage``. ``record_key`` names the landed record that a row comes from.
     ``rejects`` takes the newly staged rows and then the landed inputs, and returns what to
     quarantine. ``table_renames`` applies to the table but not to the snapshots.
     """
 
+    record_key: tuple[str, ...] = ("page_id",)
+    parameters: str = ""
     rejects: Callable[..., DataFrame] | None = None
     table_renames: Mapping[str, str] = field(default_factory=dict)
 
@@ -86,27 +96,37 @@ class SnapshotJob(StagingJob):
         """The snapshots of the pulls that are in the landing folder; older ones are left out."""
         undo = {renamed: name for name, renamed in self.table_renames.items()}
         schema = warehouse.table(self.table).read().withColumnsRenamed(undo).schema
-        snapshots = warehouse.snapshots(self.source)
-        backlog = find_backlog(self.landed(warehouse.spark, landing), snapshots)
-        return snapshots.read(schema, backlog.pulls)
+        backlog = self._backlog(landing, warehouse)
+        return backlog.snapshots.read(schema, backlog.pulls)
 
     def run(
         self, landing: str, warehouse: Warehouse, ledger: Ledger, restage: Collection[datetime] = ()
     ) -> DataFrame:
-        """Run all steps. Snapshots appear last, so a pull counts as done only when all else is."""
-        snapshots = warehouse.snapshots(self.source)
+        """Run all steps. The table changes last, so any failure leaves it as it was."""
         with ledger.step(self.name, "transform") as step:
-            backlog = find_backlog(self.landed(warehouse.spark, landing), snapshots, restage)
-            draft = snapshots.draft(self.source.stamp(self.transform(*backlog.inputs)), backlog.due)
+            backlog = self._backlog(landing, warehouse, restage)
+            rows = self.source.stamp(self.transform(*backlog.inputs))
+            draft = backlog.draft(rows, self.record_key)
             step.row_count = draft.row_count
-        concurrently(
-            warehouse.spark,
-            lambda: self._quarantine(backlog.inputs, draft, warehouse, ledger),
-            lambda: self._replace_table(draft, warehouse, ledger),
-        )
-        with ledger.step(self.name, "publish_snapshots") as step:
-            step.row_count = snapshots.publish(draft)
-        return snapshots.read(draft.schema, backlog.pulls)
+        with ledger.step(self.name, "replace_table") as replacing:
+            _, commit = concurrently(
+                warehouse.spark,
+                lambda: self._quarantine(backlog.inputs, draft, warehouse, ledger),
+                lambda: self._prepare_table(backlog, draft, warehouse),
+            )
+            with ledger.step(self.name, "publish_snapshots") as step:
+                step.row_count = backlog.snapshots.publish(draft)
+            if commit:
+                replacing.row_count = commit()
+            else:
+                replacing.row_count, replacing.message = 0, "No newer pull; kept the old table"
+        return backlog.snapshots.read(draft.schema, backlog.pulls)
+
+    def _backlog(
+        self, landing: str, warehouse: Warehouse, restage: Collection[datetime] = ()
+    ) -> Backlog:
+        landed, recipe = self.landed(warehouse.spark, landing), f"{self.name}({self.parameters})"
+        return find_backlog(landed, warehouse.snapshots(self.source), recipe, restage)
 
     def _quarantine(
         self, landed: list[DataFrame], draft: Draft, warehouse: Warehouse, ledger: Ledger
@@ -116,13 +136,24 @@ class SnapshotJob(StagingJob):
                 staged = warehouse.snapshots(self.source).read_draft(draft)
                 step.row_count = warehouse.quarantine(self.dataset, self.rejects(staged, *landed))
 
-    def _replace_table(self, draft: Draft, warehouse: Warehouse, ledger: Ledger) -> None:
-        with ledger.step(self.name, "replace_table") as step:
-            table = warehouse.table(self.table)
-            shown, newest = table.progress().get("pull"), max(draft.landed_rows, default=None)
-            if shown is not None and (newest is None or newest < shown):
-                step.row_count, step.message = 0, "No newer pull; kept the old table"
-                return
-            rows = warehouse.snapshots(self.source).read_draft(draft, newest)
-            renamed = rows.withColumnsRenamed(dict(self.table_renames))
-            step.row_count = table.replace(renamed, {"pull": newest})
+    def _prepare_table(
+        self, backlog: Backlog, draft: Draft, warehouse: Warehouse
+    ) -> Callable[[], int] | None:
+        """Copy the newest snapshot, drafted or stored, unless the table already shows just that."""
+        table, snapshots = warehouse.table(self.table), backlog.snapshots
+        receipts = {pull: one for pull, one in backlog.stored.items() if pull not in backlog.due}
+        receipts |= draft.receipts
+        newest, shown = max(receipts, default=None), table.progress()
+        wanted = {
+            "pull": newest,
+            "edition": receipts[newest].edition if receipts else None,
+            "parameters": self.parameters,
+        }
+        is_older = shown.get("pull") is not None and (newest is None or newest < shown["pull"])
+        if wanted == shown or (is_older and shown["parameters"] == self.parameters):
+            return None
+        if newest is None or newest in draft.receipts:
+            rows = snapshots.read_draft(draft, newest)
+        else:
+            rows = snapshots.read_for_merge(draft.schema, [newest])
+        return table.prepare_replace(rows.withColumnsRenamed(dict(self.table_renames)), wanted)

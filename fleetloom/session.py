@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 BROADCAST_BY_GUESS = "spark.sql.autoBroadcastJoinThreshold"
 BROADCAST_BY_MEASURE = "spark.sql.adaptive.autoBroadcastJoinThreshold"
 
-# Safeguards for this data, which any session gets unless it has a value of its own.
+# Safeguards for this data, which ``build_session`` applies unless given other values.
 SAFEGUARDS = {
     # Sizes guessed from compressed JSON can be a hundred times too small. So broadcast by the guess
     # only what is tiny, and anything else by the size measured while the query runs.
@@ -21,8 +21,6 @@ SAFEGUARDS = {
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM never compiles a longer method, so the wide staging projections would run interpreted.
     "spark.sql.codegen.hugeMethodLimit": "8000",
-    # JSON may repeat a key, and by default that would fail the look at a value's type.
-    "spark.sql.variant.allowDuplicateKeys": "true",
 }
 
 STARTUP_SETTINGS = {
@@ -43,7 +41,9 @@ def build_session(
     """Start a session for these jobs. They also run on any session with adaptive execution on."""
     builder = SparkSession.builder.appName("fleetloom")
     builder = builder.config(map={**STARTUP_SETTINGS, **(settings or {})})
-    return (builder.master(master) if master else builder).getOrCreate()
+    spark = (builder.master(master) if master else builder).getOrCreate()
+    apply_safeguards(spark)
+    return spark
 
 
 def apply_safeguards(spark: SparkSession) -> None:

@@ -16,18 +16,22 @@ SUCCEEDED = 200
 FAILED = 500
 
 LEDGER_SCHEMA = """run_clock timestamp, job_name string, step string, status_code int,
-    row_count bigint, message string, recorded_at timestamp"""
+    row_count bigint, message string, inputs string, recorded_at timestamp"""
 
 
 @dataclass
 class Entry:
-    """How a step went. The step fills in its row count, and may say more in the message."""
+    """How a step went. The step fills in its row count, and may say more in the message.
+
+    ``inputs`` is a digest of what it worked from, by which a later run can tell that it is current.
+    """
 
     job_name: str
     step: str
     status_code: int = SUCCEEDED
     row_count: int | None = None
     message: str = "Success"
+    inputs: str | None = None
 
 
 class Ledger:
@@ -41,12 +45,18 @@ class Ledger:
     def step(self, job_name: str, step: str) -> Iterator[Entry]:
         """Record the enclosed work. A failure is recorded and then raised on."""
         entry = Entry(job_name, step)
-        try:
+        with self.failures(job_name, step):
             yield entry
+        self._append(entry)
+
+    @contextmanager
+    def failures(self, job_name: str, step: str) -> Iterator[None]:
+        """Record the enclosed work only if it fails."""
+        try:
+            yield
         except Exception as error:
             self._append(Entry(job_name, step, FAILED, None, f"{type(error).__name__}: {error}"))
             raise
-        self._append(entry)
 
     def read(self) -> DataFrame:
         """This run's entries so far."""

@@ -2,8 +2,9 @@
 ``product/subject/origin/YYYY/MM/DD/origin_YYYY_MM_DD_hhmmss_product_subject.<file type>``.
 """
 
+import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from functools import partial
 from uuid import uuid4
@@ -16,11 +17,12 @@ from fleetloom.functions.times import utc_text
 from fleetloom.location import Location
 from fleetloom.session import concurrently
 from fleetloom.sinks.tables import write_counted
+from fleetloom.sources.arrivals import LandedFile, files_from_json
 
 LINEAGE_COLUMNS = ["source_product", "source_subject", "source_origin", "utc_extraction_datetime"]
 
-# An empty file in each snapshot, whose name goes on with the pull and its number of landed rows.
-_MARKER = "_landed_"
+# The file that holds a snapshot's receipt. Its name goes on with the pull.
+_RECEIPT = "_receipt_"
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
 
@@ -56,13 +58,36 @@ class Source:
         return rows.withColumns(dict(zip(LINEAGE_COLUMNS, values)))
 
 
+@dataclass(frozen=True)
+class Receipt:
+    """What a snapshot was made from: the job with its parameters, and the landed files it read.
+
+    ``edition`` tells apart two snapshots of one pull.
+    """
+
+    recipe: str
+    files: frozenset[LandedFile] = frozenset()
+    edition: str = field(default_factory=lambda: uuid4().hex)
+
+    def dumps(self) -> str:
+        """The receipt as JSON."""
+        return json.dumps([self.recipe, sorted(self.files), self.edition])
+
+    @classmethod
+    def loads(cls, text: str) -> "Receipt":
+        """The reverse of ``dumps``."""
+        recipe, files, edition = json.loads(text)
+        return cls(recipe, files_from_json(files), edition)
+
+
 @dataclass(frozen=True)
 class Draft:
-    """Snapshots that are written but not yet visible. Pulls are named by their epoch second."""
+    """Snapshots that are written but not yet visible, and the ``empty`` pulls that gave no rows."""
 
     location: Location
     schema: StructType
-    landed_rows: Mapping[int, int]
+    receipts: Mapping[int, Receipt]
+    empty: Collection[int]
     row_count: int
 
     def folder(self, pull: int) -> Location:
@@ -97,49 +122,61 @@ class Snapshots:
         folder = F.regexp_replace("_metadata.file_path", "/[^/]+$", "")
         return F.substring_index(folder, "/", -len(self.path(0).split("/")))
 
-    def landed_rows(self) -> dict[int, int]:
-        """The pulls that have a snapshot, each with the number of landed rows it was made from."""
-        markers = (self._root / self._folder).names(f"*/*/*/*{self._name_end}/{_MARKER}*")
-        return dict(map(int, marker.removeprefix(_MARKER).split("_")) for marker in markers)
+    def pulls(self) -> list[int]:
+        """The pulls that have a snapshot."""
+        names = (self._root / self._folder).names(f"*/*/*/*{self._name_end}/{_RECEIPT}*")
+        return sorted(int(name.removeprefix(_RECEIPT)) for name in names)
+
+    def receipts(self) -> dict[int, Receipt]:
+        """The receipt of each pull that has a snapshot."""
+        files = {pull: self._root / self.path(pull) / f"{_RECEIPT}{pull}" for pull in self.pulls()}
+        texts = concurrently(self._root.spark, *[file.read_text for file in files.values()])
+        return dict(zip(files, map(Receipt.loads, texts)))
 
     def read(self, schema: StructType, pulls: Collection[int] | None = None) -> DataFrame:
         """The rows of all snapshots, or of those that ``pulls`` have."""
-        stored = self.landed_rows().keys()
-        chosen = sorted(stored if pulls is None else stored & set(pulls))
+        chosen = self.pulls() if pulls is None else sorted(set(self.pulls()) & set(pulls))
         return self._load([self._root / self.path(pull) for pull in chosen], schema)
 
+    def read_for_merge(self, schema: StructType, pulls: Collection[int]) -> DataFrame:
+        """Like ``read``, with any further columns that the files themselves declare."""
+        if self._file_type != "parquet":
+            return self.read(schema, pulls)
+        paths = [(self._root / self.path(pull)).path for pull in pulls]
+        return self._root.spark.read.parquet(*paths, mergeSchema=True)
+
     def read_draft(self, draft: Draft, pull: int | None = None) -> DataFrame:
         """The rows of a draft, or of one of its pulls."""
         return self._load([draft.location if pull is None else draft.folder(pull)], draft.schema)
 
-    def draft(self, rows: DataFrame, landed_rows: Mapping[int, int]) -> Draft:
-        """Write ``rows`` out of sight, split into the pulls that ``landed_rows`` lists."""
+    def draft(self, rows: DataFrame, receipts: Mapping[int, Receipt]) -> Draft:
+        """Write ``rows`` out of sight, split into the pulls that ``receipts`` lists."""
         location = self._root / "_drafts" / uuid4().hex
         by_pull = rows.withColumn("pull", F.unix_seconds("pulled_at"))
-        if len(landed_rows) > 1:
+        if len(receipts) > 1:
             by_pull = by_pull.hint("rebalance", "pull")
         options = FILE_TYPES[self._file_type]
         count = write_counted(by_pull, location, "pull", self._file_type, options)
         pulls = [int(name.removeprefix("pull=")) for name in location.names("pull=*")]
-        return Draft(location, rows.schema, {pull: landed_rows[pull] for pull in pulls}, count)
+        written = {pull: receipts[pull] for pull in pulls}
+        return Draft(location, rows.schema, written, receipts.keys() - written.keys(), count)
 
     def publish(self, draft: Draft) -> int:
         """Move a draft's pulls into place. A snapshot they replace is kept under _superseded."""
 
         def move(pull: int) -> None:
             drafted, target = draft.folder(pull), self._root / self.path(pull)
-            (drafted / f"{_MARKER}{pull}_{draft.landed_rows[pull]}").touch()
+            if pull in draft.receipts:
+                (drafted / f"{_RECEIPT}{pull}").create_text(draft.receipts[pull].dumps())
             if target.exists():
                 target.move_to(self._root / "_superseded" / uuid4().hex / self.path(pull))
-            drafted.move_to(target)
+            if pull in draft.receipts:
+                drafted.move_to(target)
 
-        concurrently(self._root.spark, *[partial(move, pull) for pull in draft.landed_rows])
+        moves = [partial(move, pull) for pull in (*draft.receipts, *draft.empty)]
+        concurrently(self._root.spark, *moves)
         return draft.row_count
 
-    def write(self, rows: DataFrame, landed_rows: Mapping[int, int]) -> int:
-        """Draft and publish ``rows``; snapshots of other pulls are not touched."""
-        return self.publish(self.draft(rows, landed_rows))
-
     def _load(self, folders: list[Location], schema: StructType) -> DataFrame:
         paths, options = [folder.path for folder in folders], FILE_TYPES[self._file_type]
         reader = self._root.spark.read.options(recursiveFileLookup=True, **options)

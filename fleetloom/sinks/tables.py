@@ -7,7 +7,10 @@ one writer at a time.
 """
 
 import json
+from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
+from datetime import date
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, Observation
@@ -18,20 +21,34 @@ from fleetloom.location import Location
 from fleetloom.operators.joins import broadcast_if_small
 from fleetloom.session import materialize
 
+_FILED = "filed_on"
+# What Spark calls the folder of a null value.
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
+
+@dataclass(frozen=True)
+class Filing:
+    """Filing rows in one folder per value of ``by``, such as a day, so that a write can skip most.
+
+    With ``follows_key``, the value depends on the merge key alone, so a merge knows its folders
+    without looking for the keys. Else rows that meet the SQL condition ``final`` are passed over.
+    """
+
+    by: Column
+    follows_key: bool = False
+    final: str = "false"
+
 
 class Table:
     """A stored table. Writes return the number of rows written.
 
     ``progress`` is a job's own record of what a write covered, such as merged pulls or a batch
     number. It is committed together with the rows, which is what makes replays harmless.
-    With ``day``, rows are filed in one folder per day, and a merge rewrites only those it touches.
-    Rows that meet the SQL condition ``final`` never change, so they give no reason to touch theirs.
     """
 
-    def __init__(self, location: Location, day: Column | None = None, final: str = "false"):
+    def __init__(self, location: Location, filing: Filing | None = None):
         self.location = location
-        self._day = day
-        self._final = final
+        self._filing = filing
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
@@ -50,21 +67,31 @@ class Table:
         version = self._committed()
         return self._read(version, _folders(version))
 
-    def read_last_write(self) -> DataFrame:
-        """Only the rows that the last write stored."""
+    def read_from(self, day: date) -> DataFrame:
+        """Of a table filed by day, the rows of ``day`` and later, and those without a day."""
         version = self._committed()
-        return self._read(version, version["written"])
+        return self._read(version, _from_day(_folders(version), day))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> int:
         """Make ``rows`` the whole table."""
+        return self.prepare_replace(rows, progress)()
+
+    def prepare_replace(self, rows: DataFrame, progress: Mapping | None = None) -> Callable[[], int]:
+        """Write ``rows`` out of sight. Calling the result makes them the whole table."""
         return self._write(self._current(), rows, [], progress)
 
+    def replace_from(self, day: date, rows: DataFrame) -> int:
+        """Put ``rows`` in the place of those that ``read_from`` gives."""
+        version = self._current()
+        earlier = set(_folders(version)) - set(_from_day(_folders(version), day))
+        return self._write(version, rows, sorted(earlier), None)()
+
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> int:
         """Add ``rows``. Columns that either side lacks read as null."""
         version = self._current()
         if version:
             rows = self._read(version, []).unionByName(rows, allowMissingColumns=True)
-        return self._write(version, rows, _folders(version), progress)
+        return self._write(version, rows, _folders(version), progress)()
 
     def merge(
         self,
@@ -82,26 +109,44 @@ class Table:
         folders = touched = _folders(version)
         if len(folders) > 1:
             incoming = materialize(incoming)
-            touched = self._folders_holding(version, incoming.select(*keys))
+            touched = self._folders_holding(version, incoming, keys)
         if touched:
             incoming = self._read(version, touched).unionByName(incoming, allowMissingColumns=True)
         untouched = sorted(set(folders) - set(touched))
-        return self._write(version, combine(incoming), untouched, progress)
+        return self._write(version, combine(incoming), untouched, progress)()
+
+    def compact(self) -> int:
+        """Unite the folders that appends have left, so that each day, or the table, has just one."""
+        version = self._committed()
+        shares = Counter(map(_filed_under, _folders(version)))
+        split = [folder for folder in _folders(version) if shares[_filed_under(folder)] > 1]
+        if not split:
+            return 0
+        as_before = F.regexp_extract("_metadata.file_path", f"/{_FILED}=([^/]+)/[^/]+$", 1)
+        same = Table(self.location, Filing(as_before) if _filed_under(split[0]) else None)
+        whole = sorted(set(_folders(version)) - set(split))
+        return same._write(version, self._read(version, split), whole, version["progress"])()
 
     def superseded(self) -> list[str]:
         """Paths that hold no current row, for a retention policy. Ask while no job is writing."""
         live, unused = set(_folders(self._current())), []
         for write in self.location.names("write-*"):
-            days = [f"{write}/{day}" for day in (self.location / write).names("filed_on=*")]
+            days = [f"{write}/{day}" for day in (self.location / write).names(f"{_FILED}=*")]
             unused += [folder for folder in days or [write] if folder not in live]
         return [(self.location / folder).path for folder in unused]
 
-    def _folders_holding(self, version: dict, keys: DataFrame) -> list[str]:
+    def _folders_holding(self, version: dict, rows: DataFrame, keys: Sequence[str]) -> list[str]:
+        filing = self._filing
+        if filing and filing.follows_key:
+            values = rows.select(filing.by.cast("string")).distinct().collect()
+            wanted = {value or _NO_VALUE for (value,) in values}
+            return [folder for folder in _folders(version) if _filed_under(folder) in wanted]
         within_table = F.substring_index("_metadata.file_path", "/write-", -1)
         folder = F.concat(F.lit("write-"), F.substring_index(within_table, "/part-", 1))
-        changeable = self._read(version, _folders(version)).where(f"NOT ({self._final})")
-        stored = changeable.select(*keys.columns, folder.alias("_in"))
-        hits = stored.join(broadcast_if_small(keys.distinct()), keys.columns, "left_semi")
+        final = filing.final if filing else "false"
+        changeable = self._read(version, _folders(version)).where(f"NOT ({final})")
+        stored = changeable.select(*keys, folder.alias("_in"))
+        hits = stored.join(broadcast_if_small(rows.select(*keys).distinct()), list(keys), "left_semi")
         return [row[0] for row in hits.select("_in").distinct().collect()]
 
     def _read(self, version: dict, folders: Sequence[str]) -> DataFrame:
@@ -110,17 +155,18 @@ class Table:
 
     def _write(
         self, previous: dict, rows: DataFrame, kept: list[str], progress: Mapping | None
-    ) -> int:
+    ) -> Callable[[], int]:
+        """Write a new folder, and return the step that commits it."""
         name = f"write-{uuid4().hex}"
         target = self.location / name
-        if self._day is None:
+        if self._filing is None:
             count = write_counted(rows, target)
             written = [name] if count or not kept else []
         else:
             # Rebalancing gives a small day one file, and spreads a large one over many tasks.
-            by_day = rows.withColumn("filed_on", self._day).hint("rebalance", "filed_on")
-            count = write_counted(by_day, target, split_by="filed_on")
-            written = [f"{name}/{day}" for day in target.names("filed_on=*")]
+            filed = rows.withColumn(_FILED, self._filing.by).hint("rebalance", _FILED)
+            count = write_counted(filed, target, split_by=_FILED)
+            written = [f"{name}/{value}" for value in target.names(f"{_FILED}=*")]
         version = {
             "number": previous.get("number", 0) + 1,
             "schema": rows.schema.jsonValue(),
@@ -128,8 +174,12 @@ class Table:
             "written": written,
             "progress": dict(progress or {}),
         }
-        self._version_file(f"{version['number']:010}.json").create_text(json.dumps(version))
-        return count
+
+        def commit() -> int:
+            self._version_file(f"{version['number']:010}.json").create_text(json.dumps(version))
+            return count
+
+        return commit
 
     def _version_file(self, name: str) -> Location:
         return self.location / "versions" / name
@@ -160,3 +210,12 @@ def write_counted(
 
 def _folders(version: dict) -> list[str]:
     return version.get("kept", []) + version.get("written", [])
+
+
+def _filed_under(folder: str) -> str:
+    return folder.partition("=")[2]
+
+
+def _from_day(folders: list[str], day: date) -> list[str]:
+    # The name for no day sorts after all dates.
+    return [folder for folder in folders if _filed_under(folder) >= day.isoformat()]

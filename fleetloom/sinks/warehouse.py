@@ -4,13 +4,13 @@ import re
 from datetime import UTC, datetime
 from uuid import uuid4
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.location import Location
 from fleetloom.session import shared_folder
 from fleetloom.sinks.ledger import Ledger, read_entries
 from fleetloom.sinks.snapshots import Snapshots, Source
-from fleetloom.sinks.tables import Table
+from fleetloom.sinks.tables import Filing, Table
 
 
 class Warehouse:
@@ -23,11 +23,11 @@ class Warehouse:
         self.spark = spark
         self.root = Location(spark, str(root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}"))
 
-    def table(self, name: str, day: Column | None = None, final: str = "false") -> Table:
+    def table(self, name: str, filing: Filing | None = None) -> Table:
         """The table named ``layer.table``, such as 'marts.devices'."""
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"A table name has the form layer.table, not {name!r}")
-        return Table(self.root / "tables" / name.replace(".", "/"), day, final)
+        return Table(self.root / "tables" / name.replace(".", "/"), filing)
 
     def snapshots(self, source: Source, file_type: str = "parquet") -> Snapshots:
         """The dated snapshots of ``source``."""

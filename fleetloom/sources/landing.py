@@ -7,13 +7,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, DataType, StructType
 
 from fleetloom.location import Location
-from fleetloom.session import apply_safeguards
 from fleetloom.sources.schemas import LANDED_SCHEMAS
 
 
 def read_landed(spark: SparkSession, landing: str, table: str) -> DataFrame:
     """A landed table, read with its declared schema."""
-    apply_safeguards(spark)
     return spark.read.schema(LANDED_SCHEMAS[table]).parquet(f"{landing}/{table}.parquet")
 
 
@@ -23,7 +21,6 @@ def stream_landed(
     """A landed table as a stream of its files, oldest first."""
     if not Location(spark, f"{landing}/{table}.parquet").exists():
         raise FileNotFoundError(f"No table {table} in {landing}")
-    apply_safeguards(spark)
     reader = spark.readStream.schema(LANDED_SCHEMAS[table])
     if files_per_batch:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
@@ -37,17 +34,12 @@ def landed_files(spark: SparkSession, landing: str, *tables: str) -> frozenset[s
     return frozenset(path for frame in frames for path in frame.inputFiles())
 
 
-def pull_sizes(rows: DataFrame) -> dict[int, int]:
-    """The number of rows of each pull, by its time in epoch microseconds.
+def pull_times(rows: DataFrame) -> list[int]:
+    """The pulls that delivered ``rows``, oldest first, as epoch microseconds.
 
     There is one entry per scheduled run, so the result does not grow with the fleet.
     """
-    return dict(rows.groupBy(F.unix_micros("pulled_at")).count().collect())
-
-
-def pull_times(rows: DataFrame) -> list[int]:
-    """The pulls that delivered ``rows``, oldest first, as epoch microseconds."""
-    return sorted(pull_sizes(rows))
+    return sorted(pull for (pull,) in rows.select(F.unix_micros("pulled_at")).distinct().collect())
 
 
 def of_pulls(rows: DataFrame, pulls: Collection[int]) -> DataFrame:

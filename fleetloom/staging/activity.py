@@ -1,6 +1,6 @@
 """The activity log. Pulls overlap, so an event arrives several times, and not always the same."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -188,18 +188,20 @@ def _broken_details(staged: DataFrame, _: DataFrame) -> DataFrame:
     return staged.where("broken_details IS NOT NULL").select("id", "pulled_at", "broken_details")
 
 
-def _staging_job(category: str, transform) -> SnapshotJob:
+def _staging_job(transform: Callable[..., DataFrame], category: str, days: int) -> SnapshotJob:
     return SnapshotJob(
         dataset=f"{category}_activity",
         source=Source("rmm", f"{category}_activity"),
         inputs=("activity_logs",),
-        transform=partial(transform, category=category),
+        transform=partial(transform, category=category, lookback_days=days),
+        record_key=("id",),
+        parameters=f"rules={transform.__name__}, lookback_days={days}",
         rejects=_broken_details,
     )
 
 
-PATCH_ACTIVITY = _staging_job("patch", patch_activity)
-JOB_ACTIVITY = _staging_job("job", job_activity)
+PATCH_ACTIVITY = _staging_job(patch_activity, "patch", LOOKBACK_DAYS["patch"])
+JOB_ACTIVITY = _staging_job(job_activity, "job", LOOKBACK_DAYS["job"])
 
 
 def stage_patch_activity(
@@ -213,7 +215,7 @@ def stage_patch_activity(
 
     An event with broken details keeps its row, with nulls; the text goes to the quarantine.
     """
-    job = _staging_job(category, partial(patch_activity, lookback_days=lookback_days))
+    job = _staging_job(patch_activity, category, lookback_days)
     return job.run_alone(spark, landing, warehouse).drop("broken_details")
 
 
@@ -225,5 +227,5 @@ def stage_job_activity(
     lookback_days: int = LOOKBACK_DAYS["job"],
 ) -> DataFrame:
     """Stage each pull's recent automation job events, in the same way as patch events."""
-    job = _staging_job(category, partial(job_activity, lookback_days=lookback_days))
+    job = _staging_job(job_activity, category, lookback_days)
     return job.run_alone(spark, landing, warehouse).drop("broken_details")

@@ -1,7 +1,8 @@
 """Alerts, from the open and the resolved feed. An alert shows in many pulls and in both feeds."""
 
-from collections.abc import Mapping, Sequence
 from datetime import timedelta
+from itertools import groupby
+from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,10 +46,6 @@ CONTEXT = {
     "samples": text_members("samples"),
 }
 
-# Keys beyond the most frequent ones are kept in a map column, so that a source that puts values in
-# its keys cannot widen a table without end.
-MAX_CONTEXT_COLUMNS = 256
-
 FIXED_COLUMNS = [
     "alert_uid",
     "pulled_at",
@@ -75,7 +72,14 @@ FIXED_COLUMNS = [
     "response_actions",
 ]
 
-_TYPED_CONTEXT = ["last_triggered", "total_volume", "free_space", "percentage"]
+# How the documented measures are read from their text; null where it is something else.
+_MEASURES = {
+    "alert_context_last_triggered": lambda value: from_epoch_millis(value.try_cast("bigint")),
+    **{
+        f"alert_context_{name}": lambda value: value.try_cast("double")
+        for name in ("total_volume", "free_space", "percentage")
+    },
+}
 _LISTING = ["account_uid", "pulled_at"]
 
 
@@ -146,49 +150,44 @@ def resolved_alert_page_cut(
     return with_page_cut(pages, pages, history)
 
 
-def context_columns(alerts: DataFrame, limit: int = MAX_CONTEXT_COLUMNS) -> dict[str, list[str]]:
-    """The column names for the most frequent context keys, each with the keys that it holds."""
-    keys = with_context_map(alerts).select(F.explode(F.map_keys("context")).alias("key"))
-    frequent = keys.groupBy("key").count().orderBy(F.desc("count"), "key").limit(limit)
-    columns: dict[str, list[str]] = {}
-    for name, key in sorted(frequent.select(context_column_name(keys.key), "key").collect()):
-        columns.setdefault(name, []).append(key)
-    return columns
-
-
-def widen_context(alerts: DataFrame, columns: Mapping[str, Sequence[str]]) -> DataFrame:
-    """Replace ``alert_context`` by ``columns``, and a map ``other_context`` for any further keys.
+def widen_context(alerts: DataFrame) -> DataFrame:
+    """Replace ``alert_context`` by one column for each key that any of the contexts has.
 
     Documented measures keep their type. All else is text, so that a column's type never depends on
-    which pulls happened to be read together.
+    which pulls happened to be read together. Keys that differ only in spelling share a column, where
+    the first in code point order wins. A value that loses so, or that does not fit its column's type,
+    is kept in the map ``other_context``.
     """
-    typed = {f"alert_context_{name}": CONTEXT[name] for name in _TYPED_CONTEXT}
-    context = F.transform_values("context", lambda _, one: null_if_in(one, MISSING))
-    texts = {
-        name: F.coalesce(*[F.col("context")[key] for key in keys])
-        for name, keys in columns.items()
-        if name not in typed
-    }
-    placed = [key for keys in columns.values() for key in keys]
-    others = F.map_filter("context", lambda key, _: ~key.isin(placed))
-    return (
-        with_context_map(unpack(alerts, "alert_context", typed))
-        .drop(*(typed.keys() - columns.keys()))
-        .withColumn("context", context)
-        .withColumns({**texts, "other_context": others})
-        .drop("alert_context", "context")
-    )
+    present = F.transform_values("context", lambda _, value: null_if_in(value, MISSING))
+    parsed = materialize(with_context_map(alerts).withColumn("context", present).drop("alert_context"))
+    keys = parsed.select(F.explode(F.map_keys("context")).alias("key")).distinct()
+    named = sorted(keys.select(context_column_name(keys.key), "key").collect())
+
+    columns, unplaced = {}, []
+    for name, pairs in groupby(named, itemgetter(0)):
+        read, values = _MEASURES.get(name), []
+        for _, key in pairs:
+            raw = F.col("context")[key]
+            value = read(raw) if read else raw
+            if read or values:
+                is_placed = value.isNotNull() & F.coalesce(*values, F.lit(None)).isNull()
+                unplaced.append(F.when(raw.isNotNull() & ~is_placed, F.struct(F.lit(key), raw)))
+            values.append(value)
+        columns[name] = F.coalesce(*values)
+    entries = F.array(*[one.cast("struct<key: string, value: string>") for one in unplaced])
+    others = F.array_compact(entries.cast("array<struct<key: string, value: string>>"))
+    return parsed.withColumns({**columns, "other_context": F.map_from_entries(others)}).drop("context")
 
 
 def staged_alerts(feed: DataFrame) -> DataFrame:
     """The open and the recently resolved alerts of each pull, flat and with a widened context."""
     alerts = flatten_alerts(feed)
-    distinct = drop_copies(alerts, ["alert_uid", *COPY_ORDER])
-    current = with_page_cut(distinct, resolved_pages(alerts)).where(
+    current = with_page_cut(alerts, resolved_pages(alerts)).where(
         "feed = 'open' OR feed = 'resolved' AND kept"
     )
+    distinct = drop_copies(current.drop("kept"), ["alert_uid", *COPY_ORDER])
     return (
-        with_context(current.drop("kept"), "alert_class", "last_triggered")
+        with_context(distinct, "alert_class", "last_triggered")
         .withColumnRenamed("device_name", "hostname")
         .withColumns(
             {
@@ -197,7 +196,7 @@ def staged_alerts(feed: DataFrame) -> DataFrame:
             }
         )
         .replace(MISSING, None)
-        .transform(widen_context, context_columns(feed))
+        .transform(widen_context)
     )
 
 
@@ -206,6 +205,7 @@ ALERTS = SnapshotJob(
     source=Source("rmm", "alerts"),
     inputs=("alert_feed",),
     transform=staged_alerts,
+    record_key=("alert_uid", "feed", "page_no"),
 )
 
 

@@ -59,6 +59,7 @@ HARDWARE_ASSETS = SnapshotJob(
     source=Source("asset_console", "hardware_assets", "frontend"),
     inputs=("asset_exports",),
     transform=typed_assets,
+    record_key=("export_id",),
     rejects=lambda _, exports: bad_asset_records(exports),
     table_renames={"uid": "id"},
 )

@@ -98,7 +98,7 @@ def active_devices(spark: SparkSession, landing: str) -> DataFrame:
 
 DEVICES = SnapshotJob(
     dataset="devices",
-    source=Source("rmm", "devices"),
+    source=Source("rmm", "device_pages"),
     inputs=("device_pages",),
     transform=staged_device_pages,
     rejects=lambda _, pages: unreadable_pages(pages),

@@ -113,13 +113,17 @@ OS_LIFECYCLE = StagingJob(
     source=Source("lifecycle", "windows"),
     inputs=("lifecycle_feeds",),
     transform=os_lifecycle,
+    document="is_server",
 )
 
 
 def stage_os_lifecycle(
     spark: SparkSession, landing: str, warehouse: str | None = None
 ) -> DataFrame:
-    """Stage desktop and server releases, expanded over editions and long-term support."""
+    """Stage desktop and server releases, expanded over editions and long-term support.
+
+    A product whose document is missing or broken gives no rows, and keeps those it has in the table.
+    """
     return OS_LIFECYCLE.run_alone(spark, landing, warehouse).drop("pulled_at")
 
 

@@ -4,52 +4,23 @@ Lateness is judged against each row's own pull rather than a watermark on event
 dated in the future would push such a watermark ahead and make Spark drop good rows.
 """
 
-from datetime import timedelta
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import micros
-from fleetloom.operators.dedupe import earliest
-from fleetloom.operators.joins import broadcast_if_small
-from fleetloom.session import materialize
-from fleetloom.sinks.tables import Table
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_activity_date
 from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, append_once, merge_once
-
-
-def first_deliveries(
-    seen: Table, batch: DataFrame, batch_id: int, memory: timedelta | None = None
-) -> DataFrame:
-    """Append to ``seen`` the earliest copy of each event that it lacks, and return just those.
-
-    After a restart, the same batch returns the same rows again. ``memory`` limits the look-up to
-    events first pulled that recently, which is exact if no event is delivered for longer.
-    """
-    fresh = earliest(batch, ["id"], ["pulled_at"])
-    if seen.exists():
-        fresh, known = materialize(fresh), seen.read()
-        if memory is not None:
-            horizon = fresh.agg(F.min(F.unix_micros("pulled_at")) - micros(memory)).first()[0]
-            known = known.where(known.pulled_at >= F.timestamp_micros(F.lit(horizon)))
-        # A small batch is looked up while the stored ids are scanned, so they are not shuffled.
-        repeats = known.select("id").join(broadcast_if_small(fresh.select("id")), "id", "left_semi")
-        fresh = fresh.join(repeats, "id", "left_anti")
-    append_once(seen, batch_id, fresh)
-    return seen.read_last_write()
+from fleetloom.streaming.state import first_deliveries
 
 
 def stream_activity_dedup(
-    spark: SparkSession,
-    landing: str,
-    warehouse: str | None = None,
-    pace: Pace = CATCH_UP,
-    memory: timedelta | None = None,
+    spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each event to 'live.activity' once, from the first pull that delivers it on time.
 
-    Files must land in the order of their pulls. See ``first_deliveries`` for ``memory``.
+    If files do not land in the order of their pulls, the first is the one that landed first.
     """
     job = StreamJob("activity_dedup", Warehouse(spark, warehouse), pace)
     table = job.warehouse.table("live.activity")
@@ -58,7 +29,7 @@ def stream_activity_dedup(
         .where(is_on_time())
         .select("id", "pulled_at", "category", "action", "device_id", "site_id", "activity_date")
     )
-    return job.maintain(table, events, lambda *batch: first_deliveries(table, *batch, memory))
+    return job.maintain(table, first_deliveries(events), partial(append_once, table))
 
 
 def stream_late_activity(
@@ -86,7 +57,7 @@ def stream_late_activity(
         return parts.groupBy(*group).agg(*sums, F.min("oldest_late_at").alias("oldest_late_at"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        merge_once(table, batch_id, batch, group, summed)
+        merge_once(table, batch, batch_id, group, summed)
 
     missed = job.to_files(rows.where("on_time IS NOT TRUE"), "missed")
     return job.maintain(table, tallies, count, missed)

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.alerts import MISSING
-from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.alerts import COPY_ORDER, flatten_alerts
 from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, merge_once
+from fleetloom.streaming.state import latest_so_far
 
 
 def stream_open_alerts(
@@ -16,11 +16,11 @@ def stream_open_alerts(
 ) -> DataFrame:
     """Keep a count of the open alerts per client and priority in 'live.open_alerts'.
 
-    Resolved alerts are remembered in 'live.alerts', so that an older copy that arrives late cannot
-    reopen them.
+    The stream's state remembers every alert's latest copy, so that an older one that arrives late
+    cannot reopen it. Only the open ones are kept in 'live.alerts', and counted after each batch.
     """
     job = StreamJob("open_alerts", Warehouse(spark, warehouse), pace)
-    states = job.warehouse.table("live.alerts", day=utc_day("pulled_at"))
+    still_open = job.warehouse.table("live.alerts")
     counts = job.warehouse.table("live.open_alerts")
     copies = (
         flatten_alerts(job.source(landing, "alert_feed"))
@@ -28,12 +28,13 @@ def stream_open_alerts(
         .replace(MISSING, None, "priority")
     )
 
+    def open_ones(alerts: DataFrame) -> DataFrame:
+        return latest(alerts, ["alert_uid"], COPY_ORDER).where("feed = 'open'")
+
     def update(batch: DataFrame, batch_id: int) -> None:
-        key = ["alert_uid"]
-        merge_once(states, batch_id, batch, key, lambda rows: latest(rows, key, COPY_ORDER))
+        merge_once(still_open, batch, batch_id, ["alert_uid"], open_ones)
         counts.replace(
-            states.read()
-            .where("feed = 'open'")
+            still_open.read()
             .groupBy("site_uid", "priority")
             .agg(
                 F.count("*").alias("open_alerts"),
@@ -42,4 +43,4 @@ def stream_open_alerts(
             )
         )
 
-    return job.maintain(counts, copies, update)
+    return job.maintain(counts, latest_so_far(copies, "alert_uid", COPY_ORDER), update)

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest
+from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.pages import unreadable_pages
 from fleetloom.staging.devices import (
@@ -16,6 +17,9 @@ from fleetloom.staging.devices import (
 )
 from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, merge_once
 
+# Stored tables depend on this number, so it cannot change without rebuilding them.
+_DEVICE_BUCKETS = 32
+
 
 def stream_device_pages(
     spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
@@ -56,9 +60,13 @@ def stream_device_pages(
 def stream_device_latest(
     spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Keep each device's newest record in 'live.devices', in whatever order the records arrive."""
+    """Keep each device's newest record in 'live.devices', in whatever order the records arrive.
+
+    Devices are filed by a hash of their uid, and a batch rewrites only the folders it has devices of.
+    """
     job = StreamJob("device_latest", Warehouse(spark, warehouse), pace)
-    table = job.warehouse.table("live.devices")
+    bucket = F.pmod(F.hash("uid"), F.lit(_DEVICE_BUCKETS))
+    table = job.warehouse.table("live.devices", Filing(bucket, follows_key=True))
     flat = flatten_devices(job.source(landing, "device_snapshots"))
     records = with_os(with_health(flat)).selectExpr(
         "uid",
@@ -75,6 +83,6 @@ def stream_device_latest(
 
     def upsert(batch: DataFrame, batch_id: int) -> None:
         key = ["uid"]
-        merge_once(table, batch_id, batch, key, lambda rows: latest(rows, key, ["pulled_at"]))
+        merge_once(table, batch, batch_id, key, lambda rows: latest(rows, key, ["pulled_at"]))
 
     return job.maintain(table, records, upsert)

@@ -1,23 +1,25 @@
-"""Streams of patch events. Where an event counts once, files must land in the order of pulls."""
+"""Streams of patch events. Where an event counts once, that is the copy which landed first."""
 
-from datetime import timedelta
-from functools import lru_cache
+from datetime import date
+from functools import lru_cache, partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.devices import is_server
 from fleetloom.functions.patches import TEXT_FACTS, failure_rate, outcome_counts
-from fleetloom.functions.times import HOUR, SECOND, floor_time, utc_day
+from fleetloom.functions.times import HOUR, floor_time, utc_day
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.runs import outcome_runs
+from fleetloom.session import materialize_with_totals
+from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import landed_files
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_details
 from fleetloom.staging.devices import latest_devices, with_os
 from fleetloom.staging.lifecycle import OS_LIFECYCLE, with_eol_date
-from fleetloom.streaming.activity import first_deliveries
 from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, append_once, merge_once
+from fleetloom.streaming.state import first_deliveries
 
 MIN_STREAK = 3
 
@@ -34,46 +36,33 @@ def stream_patch_parse(
 
 
 def stream_patch_failure_notices(
-    spark: SparkSession,
-    landing: str,
-    warehouse: str | None = None,
-    pace: Pace = CATCH_UP,
-    memory: timedelta = timedelta(days=7),
+    spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
-    """Emit one notice per failed patch for a ticket queue, and another only if its facts change.
+    """Append one notice per failed patch to 'live.patch_failure_notices', for a ticket queue.
 
-    Repeats are recognised in Spark's own state, which a watermark on the pull time keeps to the
-    last ``memory``. That must exceed the time for which pulls overlap.
+    It has the facts of the first copy that reports the failure on time, however late that pull lands.
     """
     job = StreamJob("patch_failure_notices", Warehouse(spark, warehouse), pace)
+    table = job.warehouse.table("live.patch_failure_notices")
     texts = ["kb_id", "hresult", "message_text"]
-    facts = ["id", "activity_date", "site_id", "device_id", *texts]
-    notices = (
+    failures = (
         _patch_rows(job, landing, "success", *texts)
         .where(is_on_time() & ~F.col("success"))
-        .select(*facts, "pulled_at")
-        .withWatermark("pulled_at", f"{memory // SECOND} seconds")
-        .dropDuplicatesWithinWatermark(facts)
-        .drop("pulled_at")
+        .select("id", "pulled_at", "activity_date", "site_id", "device_id", *texts)
     )
-    job.run(job.to_files(notices, "notices"))
-    return job.read_files("notices", notices)
+    notices = first_deliveries(failures).drop("pulled_at")
+    return job.maintain(table, notices, partial(append_once, table))
 
 
 def stream_patch_failures_hourly(
-    spark: SparkSession,
-    landing: str,
-    warehouse: str | None = None,
-    pace: Pace = CATCH_UP,
-    memory: timedelta | None = None,
+    spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep each patch's failure rate per hour in 'live.patch_hours', to halt a bad rollout early.
 
     A delayed event is added to its own hour; only the days that a batch touches are rewritten.
     """
     job = StreamJob("patch_failures_hourly", Warehouse(spark, warehouse), pace)
-    counted = job.warehouse.table("live.patch_hours_events")
-    hours = job.warehouse.table("live.patch_hours", day=utc_day("hour_start"))
+    hours = job.warehouse.table("live.patch_hours", Filing(utc_day("hour_start"), follows_key=True))
 
     def summed(counts: DataFrame) -> DataFrame:
         sums = [F.sum(name).alias(name) for name in ("events", "succeeded", "failed")]
@@ -81,22 +70,15 @@ def stream_patch_failures_hourly(
         return counts.groupBy("hour_start", "patch_uid").agg(*sums, rate.alias("failure_rate"))
 
     def count(batch: DataFrame, batch_id: int) -> None:
-        added = (
-            first_deliveries(counted, batch, batch_id, memory)
-            .groupBy(floor_time("activity_date", HOUR).alias("hour_start"), "patch_uid")
-            .agg(F.count("*").alias("events"), *outcome_counts(F.col("success")))
-        )
-        merge_once(hours, batch_id, added, ["hour_start"], summed)
+        by_hour = batch.groupBy(floor_time("activity_date", HOUR).alias("hour_start"), "patch_uid")
+        added = by_hour.agg(F.count("*").alias("events"), *outcome_counts(F.col("success")))
+        merge_once(hours, added, batch_id, ["hour_start"], summed)
 
-    return job.maintain(hours, _on_time_patches(job, landing, "patch_uid", "success"), count)
+    return job.maintain(hours, _new_patches(job, landing, "patch_uid", "success"), count)
 
 
 def stream_patch_enrichment(
-    spark: SparkSession,
-    landing: str,
-    warehouse: str | None = None,
-    pace: Pace = CATCH_UP,
-    memory: timedelta | None = None,
+    spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Append each patch event of a known device to 'marts.live_patch_events', with its system.
 
@@ -104,7 +86,6 @@ def stream_patch_enrichment(
     kept between batches, and derived again when new device or lifecycle files have landed.
     """
     job = StreamJob("patch_enrichment", Warehouse(spark, warehouse), pace)
-    seen = job.warehouse.table("live.patch_enrichment_events")
     mart = job.warehouse.table("marts.live_patch_events")
 
     @lru_cache(maxsize=1)
@@ -119,72 +100,76 @@ def stream_patch_enrichment(
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
         dated = device_facts(landed_files(spark, landing, "device_snapshots", "lifecycle_feeds"))
-        events = first_deliveries(seen, batch, batch_id, memory).drop("pulled_at", "device_id")
+        events = batch.drop("pulled_at", "device_id")
         is_eol = F.coalesce(F.col("eol_date") <= utc_day("activity_date"), F.lit(False))
         enriched = skew_join(events, dated, ["device_uid"]).withColumn("is_eol", is_eol)
-        append_once(mart, batch_id, enriched)
+        append_once(mart, enriched, batch_id)
 
-    return job.maintain(mart, _on_time_patches(job, landing, "device_uid", "success"), enrich)
+    return job.maintain(mart, _new_patches(job, landing, "device_uid", "success"), enrich)
 
 
 def stream_patch_failure_streaks(
-    spark: SparkSession,
-    landing: str,
-    warehouse: str | None = None,
-    pace: Pace = CATCH_UP,
-    memory: timedelta | None = None,
+    spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
 ) -> DataFrame:
     """Keep in 'live.patch_streaks' every run of three or more failed patches on a device.
 
-    A delayed event takes its place by time, and so may lengthen, end or split a stored streak.
+    A delayed event takes its place by time, and so may lengthen, end or split a stored streak. Events
+    are filed by day, and runs of failures by the day of the success that closed them. So a batch reads
+    only the days from its earliest event on, and the runs that are still open.
     """
     job = StreamJob("patch_failure_streaks", Warehouse(spark, warehouse), pace)
-    history = job.warehouse.table("live.patch_streak_events")
-    streaks = job.warehouse.table("live.patch_streaks")
+    events = job.warehouse.table("live.patch_streak_events", Filing(utc_day("activity_date")))
+    runs = job.warehouse.table("live.patch_failure_runs", Filing(utc_day("closed_at")))
+    streaks = job.warehouse.table("live.patch_streaks", Filing(utc_day("closed_at")))
 
     def correct(batch: DataFrame, batch_id: int) -> None:
-        fresh = first_deliveries(history, batch, batch_id, memory).dropna()
-        events = history.read().dropna()
-        if streaks.exists():
-            streaks.replace(_corrected_streaks(streaks.read(), events, fresh))
+        dated = batch.dropna().withColumn("day", utc_day("activity_date"))
+        fresh, totals = materialize_with_totals(dated, day="min(day)")
+        if not totals["day"] and streaks.exists():
+            return
+        day = totals["day"] or date.max
+        append_once(events, fresh.drop("day", "pulled_at"), batch_id)
+        if runs.exists():
+            corrected = _corrected_runs(runs.read_from(day), events.read_from(day), fresh, day)
         else:
-            streaks.replace(_failure_streaks(events))
+            corrected = _failure_runs(events.read())
+        runs.replace_from(day, corrected)
+        streaks.replace_from(day, _long_runs(runs.read_from(day)))
+
+    return job.maintain(streaks, _new_patches(job, landing, "success"), correct).drop("closed_at")
 
-    return job.maintain(streaks, _on_time_patches(job, landing, "success"), correct)
 
+def _failure_runs(events: DataFrame) -> DataFrame:
+    return outcome_runs(events, "device_id", "activity_date", "id", "success").where("NOT success")
 
-def _failure_streaks(events: DataFrame) -> DataFrame:
-    runs = outcome_runs(events, "device_id", "activity_date", "id", "success")
-    return runs.where(~runs.success & (runs.events >= MIN_STREAK)).selectExpr(
+
+def _long_runs(runs: DataFrame) -> DataFrame:
+    return runs.where(runs.events >= MIN_STREAK).selectExpr(
         "first_event_id",
         "device_id",
         "started_at",
         "ended_at",
         "events AS failures",
-        "is_over AS recovered",
+        "closed_at IS NOT NULL AS recovered",
+        "closed_at",
     )
 
 
-def _corrected_streaks(streaks: DataFrame, events: DataFrame, fresh: DataFrame) -> DataFrame:
-    """Redo a device's streaks from its last success before any fresh event; older ones stand."""
-    device = ["device_id"]
-    disturbed = fresh.groupBy(*device).agg(F.min("activity_date").alias("first_fresh"))
-    before = F.col("activity_date") < F.col("first_fresh")
-    last_successes = (
-        skew_join(events.where("success"), broadcast_if_small(disturbed), device, condition=before)
-        .groupBy(*device)
-        .agg(F.expr("max((activity_date, id)) AS settled"))
-    )
-    reopened = broadcast_if_small(disturbed.select(*device).join(last_successes, device, "left"))
-
-    def unsettled(place: str):
-        return F.expr(f"settled IS NULL OR ({place}) > settled")
+def _corrected_runs(runs: DataFrame, events: DataFrame, fresh: DataFrame, day: date) -> DataFrame:
+    """Redo the runs of devices with fresh events, from their events since ``day``.
 
-    standing = skew_join(
-        streaks, reopened, device, "left_anti", unsettled("started_at, first_event_id")
+    A run that was under way before then goes in as its earlier pieces, so those events stay unread.
+    """
+    device = ["device_id"]
+    disturbed = broadcast_if_small(fresh.select(*device).distinct())
+    under_way = (
+        skew_join(runs, disturbed, device, "left_semi")
+        .select(*device, "success", F.inline("pieces"))
+        .where(utc_day("activity_date") < F.lit(day))
     )
-    redone = skew_join(events, reopened, device, "left_semi", unsettled("activity_date, id"))
-    return standing.unionByName(_failure_streaks(redone))
+    recent = skew_join(events, disturbed, device, "left_semi")
+    redone = _failure_runs(recent.unionByName(under_way, allowMissingColumns=True))
+    return skew_join(runs, disturbed, device, "left_anti").unionByName(redone)
 
 
 def _patch_rows(job: StreamJob, landing: str, *details: str) -> DataFrame:
@@ -192,6 +177,6 @@ def _patch_rows(job: StreamJob, landing: str, *details: str) -> DataFrame:
     return with_details(rows.where("category = 'patch'"), *details)
 
 
-def _on_time_patches(job: StreamJob, landing: str, *details: str) -> DataFrame:
+def _new_patches(job: StreamJob, landing: str, *details: str) -> DataFrame:
     rows = _patch_rows(job, landing, *details).where(is_on_time())
-    return rows.select("id", "pulled_at", "activity_date", "device_id", *details)
+    return first_deliveries(rows.select("id", "pulled_at", "activity_date", "device_id", *details))

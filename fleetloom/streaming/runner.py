@@ -9,6 +9,7 @@ from pyspark.sql.streaming import DataStreamWriter
 from fleetloom.sinks.tables import Table
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import stream_landed
+from fleetloom.streaming.state import state_on_disk
 
 
 @dataclass(frozen=True)
@@ -62,7 +63,8 @@ class StreamJob:
 
         After a stop, the last batch may be handed over again.
         """
-        self.run(self._writer(rows, "batches").foreachBatch(handle), *alongside)
+        batches = self._writer(rows, "batches").outputMode("update")
+        self.run(batches.foreachBatch(handle), *alongside)
         if not table.exists():
             handle(self.warehouse.spark.createDataFrame([], rows.schema), _BEFORE_FIRST_BATCH)
         return table.read()
@@ -73,8 +75,9 @@ class StreamJob:
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         running = []
         try:
-            for writer in writers:
-                running.append(writer.trigger(**trigger).start())
+            with state_on_disk(self.warehouse.spark):
+                for writer in writers:
+                    running.append(writer.trigger(**trigger).start())
             while running:
                 running = [query for query in running if not query.awaitTermination(1)]
         finally:
@@ -91,17 +94,25 @@ class StreamJob:
 
 def merge_once(
     table: Table,
-    batch_id: int,
     rows: DataFrame,
+    batch_id: int,
     keys: Sequence[str],
     combine: Callable[[DataFrame], DataFrame],
 ) -> None:
     """``Table.merge``, unless this batch was already committed before a stop."""
-    if table.progress().get("batch") != batch_id:
+    if _is_due(table, batch_id, rows):
         table.merge(rows, keys, combine, {"batch": batch_id})
 
 
-def append_once(table: Table, batch_id: int, rows: DataFrame) -> None:
+def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """``Table.append``, unless this batch was already committed before a stop."""
-    if table.progress().get("batch") != batch_id:
+    if _is_due(table, batch_id, rows):
         table.append(rows, {"batch": batch_id})
+
+
+def _is_due(table: Table, batch_id: int, rows: DataFrame) -> bool:
+    if table.progress().get("batch") != batch_id:
+        return True
+    # A stream saves its state only as a batch's rows are computed, so even these must be.
+    rows.write.format("noop").mode("append").save()
+    return False

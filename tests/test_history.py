@@ -95,6 +95,14 @@ def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing
     assert days == {"filed_on=2025-04-22", "filed_on=2025-06-01"}
 
 
+def test_a_late_event_is_merged_after_the_rest_of_its_pull_has_expired(landing, run):
+    expiring = landing.add("activity_logs", event("a"), event("b"))
+    run(activity_history_merge)
+    expiring.unlink()
+    landing.add("activity_logs", event("late"))
+    assert rows(run(activity_history_merge), "id") == [("a",), ("b",), ("late",)]
+
+
 def test_the_wide_context_table_gains_columns(landing, run):
     landing.add("alert_feed", alert("old", 0, {"code": "7"}), alert("both", 1, {"code": "8"}))
     assert "alert_context_ipaddress" not in run(alert_context_wide).columns

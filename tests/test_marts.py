@@ -119,6 +119,21 @@ def test_a_stopped_refresh_resumes_and_a_finished_one_writes_nothing(warehouse,
     assert rows(warehouse.ledger_entries().select("run_clock").distinct()) == [(at(30),)]
 
 
+def test_refreshes_with_one_clock_take_in_new_pages_and_move_the_view(spark, landing, run):
+    for day in (1, 2, 3):
+        landing.add("device_pages", page({"devices": [{"uid": "old"}, {"uid": f"day {day}"}]}, day))
+        run(refresh_warehouse, only="mart_devices", newest_only=True, publish=True)
+        assert rows(spark.table("marts.devices"), "UID") == [(f"day {day}",), ("old",)]
+
+
+def test_marts_show_just_the_newest_pull_if_asked(landing, run):
+    landing.add("device_pages", page({"devices": [{"uid": "other", "siteUid": "s"}]}, day=7))
+    assert run(mart_devices).count() == 3
+    assert rows(run(mart_devices, newest_only=True), "uid") == [("other",)]
+    assert run(mart_patch_events, newest_only=True).isEmpty()
+    assert rows(run(mart_from_sql_file, newest_only=True))[0][:3] == ("s", None, 1)
+
+
 def test_a_failed_job_holds_back_its_marts_until_it_is_repaired(landing, warehouse, run):
     run(refresh_warehouse, only="mart_devices", clock=at(1))
     old_mart = warehouse.table("marts.devices").folders()

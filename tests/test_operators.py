@@ -143,10 +143,12 @@ def test_runs_are_stitched_across_cells(spark, random, cell):
     for key, ordered in by_key(sorted(events)).items():
         for outcome, members in groupby(ordered, key=lambda one: one[2]):
             run = list(members)
-            over = run[-1] != ordered[-1]
-            expected.append((key, outcome, run[0][1], run[0][0], run[-1][0], len(run), over))
+            closed = next((one[0] for one in ordered if one > run[-1]), None)
+            expected.append((key, outcome, run[0][1], run[0][0], run[-1][0], len(run), closed))
     frame = spark.createDataFrame(events, "key string, at timestamp, id string, ok boolean")
-    assert rows(outcome_runs(frame, "key", "at", "id", "ok", cell)) == sorted(expected)
+    runs = outcome_runs(frame, "key", "at", "id", "ok", cell)
+    from_pieces = outcome_runs(runs.selectExpr("key", "ok", "inline(pieces)"), *frame.columns, cell)
+    assert rows(runs.drop("pieces")) == rows(from_pieces.drop("pieces")) == sorted(expected)
 
 
 def test_nearby_counts_include_the_reach_but_not_the_moment(spark, random):

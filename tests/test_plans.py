@@ -14,7 +14,7 @@ from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.numbering import number_rows
 from fleetloom.reports.devices import device_os_parse
 from fleetloom.reports.patches import maintenance_window_adherence, patch_rollout_curve
-from fleetloom.session import BROADCAST_BY_GUESS, BROADCAST_BY_MEASURE, SAFEGUARDS
+from fleetloom.session import BROADCAST_BY_GUESS, BROADCAST_BY_MEASURE, SAFEGUARDS, apply_safeguards
 from fleetloom.sources.landing import of_pulls, read_landed
 from fleetloom.staging.activity import PATCH_ACTIVITY, flatten_activity, with_details
 from tests.support.faults import session_settings
@@ -96,14 +96,15 @@ def test_documents_in_many_files_are_not_shuffled(spark, landing):
     assert "Exchange" not in plan(spread(read_landed(spark, landing.path, "site_pages")))
 
 
-def test_safeguards_yield_to_the_sessions_own_settings(spark, landing):
-    def after_a_read(**own: str) -> dict:
+def test_safeguards_yield_to_the_sessions_own_settings_and_a_read_sets_none(spark, landing):
+    def after(action, **own: str) -> dict:
         session = spark.newSession()
         with session_settings(session, own):
-            read_landed(session, landing.path, "site_pages")
+            action(session)
             return {key: session.conf.get(key, None) for key in SAFEGUARDS}
 
-    assert after_a_read() == SAFEGUARDS
+    assert after(apply_safeguards) == SAFEGUARDS
     no_broadcasts = {BROADCAST_BY_GUESS: "-1"}
     expected = SAFEGUARDS | no_broadcasts | {BROADCAST_BY_MEASURE: None}
-    assert after_a_read(**no_broadcasts) == expected
+    assert after(apply_safeguards, **no_broadcasts) == expected
+    assert not any(after(lambda session: read_landed(session, landing.path, "site_pages")).values())

@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from fleetloom.operators.dedupe import latest
 from fleetloom.session import materialize, shared_folder
 from fleetloom.sinks.publish import publish_to_catalog, publish_to_database
-from fleetloom.sinks.snapshots import FILE_TYPES, Source
+from fleetloom.sinks.snapshots import FILE_TYPES, Receipt, Source
+from fleetloom.sinks.tables import Filing
+from fleetloom.sources.arrivals import LandedFile
 from fleetloom.sources.landing import read_landed
 from tests.support.faults import files_below
 from tests.support.landing import at, device, rows, seconds
@@ -45,12 +47,12 @@ def test_empty_appends_add_no_folders_to_read(spark, warehouse):
     for size in (2, 0, 0):
         table.append(spark.range(size), {"size": size})
     assert (len(table.folders()), table.progress()) == (1, {"size": 0})
-    assert table.read().count() == 2 and table.read_last_write().isEmpty()
+    assert table.read().count() == 2
 
 
 def test_a_merge_rewrites_only_the_days_that_hold_its_keys(spark, warehouse):
     one, two, three = date(2025, 6, 1), date(2025, 6, 2), date(2025, 6, 3)
-    table = warehouse.table("test.things", day=F.col("day"))
+    table = warehouse.table("test.things", Filing(F.col("day")))
     stored = [("a", 1, one), ("b", 1, two), ("c", 1, two), ("d", 1, None)]
     table.replace(spark.createDataFrame(stored, "key string, version int, day date"))
     before = set(table.folders())
@@ -69,6 +71,19 @@ def test_a_merge_rewrites_only_the_days_that_hold_its_keys(spark, warehouse):
     assert set(table.superseded()) == before - set(table.folders())
 
 
+@pytest.mark.parametrize(("by_day", "folders"), [(False, 1), (True, 3)])
+def test_compacting_leaves_one_folder_per_day_and_the_same_rows(spark, warehouse, by_day, folders):
+    table = warehouse.table("test.days", Filing(F.col("day")) if by_day else None)
+    for batch, days in enumerate([(1, None), (1, 2), (1, None)]):
+        added = [(batch, day and date(2025, 6, day)) for day in days]
+        table.append(spark.createDataFrame(added, "batch int, day date"), {"batch": batch})
+    before = rows(table.read())
+    warehouse.table("test.days").compact()
+    assert (len(table.folders()), table.progress()) == (folders, {"batch": 2})
+    assert rows(table.read()) == before and table.compact() == 0
+    assert not by_day or table.read_from(date(2025, 6, 2)).count() == 3
+
+
 def test_of_two_racing_writers_the_slower_is_refused(spark, warehouse):
     table = warehouse.table("test.numbers")
     table.replace(spark.range(1))
@@ -99,9 +114,10 @@ def test_snapshots_read_back_exactly(spark, warehouse, file_type):
         "text string, pulled_at timestamp, seen timestamp, again string",
     )
     snapshots = warehouse.snapshots(SOURCE, file_type)
-    pulls = {seconds(day, hours=15): 1000 + day for day in (0, 1)}
-    assert snapshots.write(written, pulls) == len(texts)
-    assert snapshots.landed_rows() == pulls
+    files = frozenset([LandedFile("some/file", -7, (1, 2))])
+    receipts = {seconds(day, hours=15): Receipt(f"job {day}", files) for day in (0, 1)}
+    assert snapshots.publish(snapshots.draft(written, receipts)) == len(texts)
+    assert snapshots.receipts() == receipts
     assert rows(snapshots.read(written.schema)) == rows(written)
     path = f"vendor/things/api/2025/06/02/api_2025_06_02_150000_vendor_things.{file_type}"
     assert snapshots.path(seconds(1, hours=15)) == path
@@ -114,7 +130,7 @@ def test_the_ledger_records_failures_and_raises_them(warehouse):
         step.row_count = 3
     with pytest.raises(KeyError), ledger.step("job", "second"):
         raise KeyError("gone")
-    assert rows(warehouse.ledger_entries().drop("recorded_at")) == [
+    assert rows(warehouse.ledger_entries().drop("inputs", "recorded_at")) == [
         (at(), "job", "first", 200, 3, "Success"),
         (at(), "job", "second", 500, None, "KeyError: 'gone'"),
     ]

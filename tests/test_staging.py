@@ -1,15 +1,18 @@
 """What staging jobs store. The passwords and broken payloads are made up for the tests."""
 
+import os
 from pathlib import Path
 
 import pytest
 from pyspark.errors import AnalysisException
 
+from fleetloom.history.snapshots import backfill_device_snapshots
+from fleetloom.location import Location
 from fleetloom.sinks.snapshots import LINEAGE_COLUMNS, Snapshots
-from fleetloom.sources.landing import read_landed
+from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.accounts import stage_account
 from fleetloom.staging.activity import stage_job_activity, stage_patch_activity
-from fleetloom.staging.alerts import context_columns, stage_alerts, widen_context
+from fleetloom.staging.alerts import stage_alerts
 from fleetloom.staging.assets import HARDWARE_ASSETS, stage_hardware_assets
 from fleetloom.staging.devices import stage_devices
 from fleetloom.staging.lifecycle import stage_os_lifecycle
@@ -21,6 +24,7 @@ from tests.support.landing import (
     ASSET_HEADER,
     alert,
     at,
+    device,
     event,
     export,
     feed,
@@ -77,6 +81,83 @@ def test_a_pull_is_staged_again_when_it_grows_but_not_when_it_expires(landing, w
     assert warehouse.table("staging.account").read().count() == 2
 
 
+@pytest.mark.parametrize("in_place", [False, True])
+def test_a_page_that_is_replaced_by_its_retry_is_staged(landing, run, in_place):
+    good, failed = page({"name": "good"}), page(None, http_status=502)
+    first = landing.add("account_pages", good, failed)
+    run(stage_account)
+    second = landing.add("account_pages", good, failed | {"http_status": 200, "body": '{"name":"retry"}'})
+    first.unlink()
+    if in_place:
+        second.rename(first)
+    assert rows(run(stage_account), "name") == [("good",), ("retry",)]
+
+
+def test_rows_of_expired_files_stay_when_late_ones_land(landing, warehouse, run):
+    for name in "abc":
+        landed = landing.add("alert_feed", alert(name, context={name: 1}))
+        staged = run(stage_alerts)
+        landed.unlink()
+    assert rows(staged, "alert_uid") == [("a",), ("b",), ("c",)]
+    table = warehouse.table("staging.alerts").read()
+    assert rows(table, "alert_uid", "alert_context_a") == [("a", "1"), ("b", None), ("c", None)]
+
+
+def test_an_unchanged_rerun_opens_no_landed_file_and_stores_nothing(landing, warehouse, run):
+    landed = landing.add("account_pages", page({"name": "a"}), page({"name": "b"}, 1))
+    run(stage_account)
+    folders = [f"{warehouse.root.path}/{part}" for part in ("snapshots/rmm", "tables/staging")]
+    stored, status = list(map(files_below, folders)), landed.stat()
+    landed.write_bytes(bytes(status.st_size))
+    os.utime(landed, ns=(status.st_atime_ns, status.st_mtime_ns))
+    assert rows(run(stage_account), "name") == [("a",), ("b",)]
+    assert list(map(files_below, folders)) == stored
+
+
+def test_a_backfill_does_not_disturb_staged_device_pages(landing, run):
+    landing.add("device_pages", page({"devices": [{"uid": "a"}, {"uid": "b"}]}))
+    run(stage_devices)
+    landing.add("device_snapshots", device("a"), device("b"))
+    run(backfill_device_snapshots)
+    landing.add("device_pages", page({"devices": [{"uid": "late"}]}, page_no=1))
+    assert rows(run(stage_devices), "uid", "item_no") == [("a", 0), ("b", 1), ("late", 0)]
+
+
+def test_other_parameters_stage_a_used_warehouse_again(landing, warehouse, run):
+    landing.add("activity_logs", event("recent", 20), event("old", 21, date_s=seconds()))
+
+    def staged(job, **options) -> list[list[tuple]]:
+        result = run(job, category="patch", **options)
+        return [rows(result, "id"), rows(warehouse.table("staging.patch_activity").read(), "id")]
+
+    narrow, wide = [[("recent",)], [("recent",)]], [[("old",), ("recent",)], [("old",)]]
+    assert staged(stage_patch_activity) == narrow
+    assert staged(stage_patch_activity, lookback_days=30) == wide
+    assert staged(stage_job_activity, lookback_days=30) == wide
+    assert "job_name" in warehouse.table("staging.patch_activity").read().columns
+    assert staged(stage_patch_activity) == narrow
+
+
+@pytest.mark.parametrize(
+    "fault",
+    [
+        (Warehouse, "quarantine", lambda *_: True),
+        (Snapshots, "publish", lambda *_: True),
+        (Location, "create_text", lambda file, _: "staging/account/versions" in file.path),
+    ],
+    ids=["quarantine", "publish", "commit"],
+)
+def test_any_failed_step_leaves_the_table_and_the_next_run_catches_up(landing, warehouse, run, fault):
+    landing.add("account_pages", page({"name": "old"}))
+    run(stage_account)
+    landing.add("account_pages", page({"name": "new"}, 1))
+    with failing(*fault, OSError), pytest.raises(OSError):
+        run(stage_account)
+    assert rows(warehouse.table("staging.account").read(), "name") == [("old",)]
+    run(stage_account)
+    assert rows(warehouse.table("staging.account").read(), "name") == [("new",)]
+
+
 def test_a_run_stopped_before_its_snapshots_appear_is_redone_cleanly(landing, warehouse, run):
     landing.add("account_pages", page({"name": "a"}), page("{"))
     with failing(Snapshots, "publish", lambda *_: True), pytest.raises(Stopped):
@@ -175,14 +256,28 @@ def test_stored_alerts_have_a_column_per_context_key(landing, warehouse, run):
     assert rows(stored, *columns) == [(None, None, None, None, "[1]"), ("x", "7", 2.0, at(), None)]
 
 
-def test_context_keys_beyond_the_column_limit_are_kept_in_a_map(spark, landing):
-    landing.add("alert_feed", *[alert(key, context={"usual": 1, key: "v"}) for key in "xy"])
-    alerts = read_landed(spark, landing.path, "alert_feed")
-    wide = widen_context(alerts, context_columns(alerts, limit=1))
-    assert rows(wide, "alert_context_usual", "other_context") == [
-        ("1", [("x", "v")]),
-        ("1", [("y", "v")]),
-    ]
+def test_every_context_key_gets_a_column_and_no_value_is_lost(landing, warehouse, run):
+    odd = {"@class": "x", "class": "v", "free_space": 77, "Percentage": 88, "lastTriggered": "then"}
+    many = {f"key{n}": n for n in range(300)}
+    landing.add("alert_feed", alert("odd", context=odd), alert("many", context=many))
+    run(stage_alerts)
+    stored = {row.alert_uid: row.asDict() for row in warehouse.table("staging.alerts").read().collect()}
+    assert {key: int(stored["many"][f"alert_context_{key}"]) for key in many} == many
+    names = ["class", "free_space", "percentage", "last_triggered"]
+    assert [stored["odd"][f"alert_context_{name}"] for name in names] == ["x", 77.0, 88.0, None]
+    assert stored["odd"]["other_context"] == {"class": "v", "lastTriggered": "then"}
+
+
+def test_a_broken_product_keeps_its_releases_while_the_other_is_updated(landing, warehouse, run):
+    def listing(build: str) -> list[dict]:
+        return [{"cycle": "1", "releaseLabel": "1 (E)", "latest": build}]
+
+    landing.add("lifecycle_feeds", feed("windows", listing("a")), feed("windows-server", listing("s")))
+    run(stage_os_lifecycle)
+    landing.add("lifecycle_feeds", feed("windows", listing("b"), 1), feed("windows-server", "[{", 1))
+    assert set(rows(run(stage_os_lifecycle), "os_build")) == {("b",)}
+    assert set(rows(warehouse.table("staging.os_lifecycle").read(), "os_build")) == {("b",), ("s",)}
+    assert warehouse.ledger_entries().where("message LIKE '%unreadable; kept%'").count() == 1
 
 
 def test_a_long_term_server_gives_six_rows_that_outlive_a_broken_feed(landing, warehouse, run):

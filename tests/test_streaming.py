@@ -2,7 +2,6 @@
 
 import time
 from concurrent.futures import ThreadPoolExecutor
-from datetime import timedelta
 from pathlib import Path
 
 import pytest
@@ -12,7 +11,7 @@ from fleetloom.catalog import JOBS
 from fleetloom.sinks.tables import Table
 from fleetloom.streaming.activity import stream_activity_dedup, stream_late_activity
 from fleetloom.streaming.alerts import stream_open_alerts
-from fleetloom.streaming.devices import stream_device_pages
+from fleetloom.streaming.devices import stream_device_latest, stream_device_pages
 from fleetloom.streaming.patches import (
     stream_patch_enrichment,
     stream_patch_failure_notices,
@@ -23,7 +22,7 @@ from fleetloom.streaming.runner import Pace
 from tests.support.awkward import Awkward, fill_awkwardly
 from tests.support.compare import differences, expected_rows
 from tests.support.faults import failing
-from tests.support.landing import alert, device, event, page, rows, seconds
+from tests.support.landing import alert, at, device, event, page, rows, seconds
 
 FILE_BY_FILE = Pace(files_per_batch=1)
 
@@ -94,7 +93,7 @@ def test_a_running_stream_takes_in_new_events_and_new_devices(spark, landing, wa
     assert running.result().count() == 2
 
 
-def test_a_stop_between_two_tables_loses_and_repeats_nothing(landing, warehouse, run):
+def test_a_stop_before_or_after_a_write_loses_and_repeats_nothing(landing, warehouse, run):
     landing.add("activity_logs", attempt("a", 1, False), attempt("b", 2, True))
     with failing(Table, "merge", lambda *_: True, OSError), pytest.raises(StreamingQueryException):
         run(stream_patch_failures_hourly)
@@ -105,6 +104,8 @@ def test_a_stop_between_two_tables_loses_and_repeats_nothing(landing, warehouse,
     for record in Path(warehouse.root.path, "checkpoints").glob("*/*/commits/*1*"):
         record.unlink()
     assert rows(run(stream_patch_failures_hourly), "events", "failed") == [(3, 2)]
+    landing.add("activity_logs", attempt("c", 3, False, pulled=2))
+    assert rows(run(stream_patch_failures_hourly), "events", "failed") == [(3, 2)]
 
 
 def test_a_delayed_success_splits_a_stored_streak(landing, run):
@@ -148,16 +149,42 @@ def test_device_pages_go_to_dated_folders_or_the_quarantine(spark, landing, ware
     assert rows(spark.read.parquet(str(output / "quarantine")), "verdict") == [("bad_json",)]
 
 
-def test_a_limited_memory_recognises_repeats_only_within_it(landing, run):
-    for day in (0, 2, 3):
+def test_a_repeat_is_recognised_however_late_it_comes(landing, run):
+    for day in (0, 2, 400):
         landing.add("activity_logs", event("a", day))
-    passed = run(stream_activity_dedup, pace=FILE_BY_FILE, memory=timedelta(days=2))
-    assert [pull.day for (pull,) in rows(passed, "pulled_at")] == [1, 4]
+    assert rows(run(stream_activity_dedup, pace=FILE_BY_FILE), "pulled_at") == [(at(0),)]
+
+
+def test_a_failure_gives_one_notice_even_if_it_changes_or_its_pull_is_delayed(landing, run):
+    first = attempt("changed", 0, False)
+    landing.add("activity_logs", first, attempt("recent", 30 * 24 * 60, False, pulled=30))
+    landing.add("activity_logs", {**first, "pulled_at": at(1), "device_id": 2})
+    landing.add("activity_logs", attempt("delayed", 0, False))
+    notices = run(stream_patch_failure_notices, pace=FILE_BY_FILE)
+    assert rows(notices, "id", "device_id") == [("changed", 1), ("delayed", 1), ("recent", 1)]
+
+
+def test_a_long_streak_goes_on_and_splits_without_reading_old_days(landing, warehouse, run):
+    def on_day(day: float, success: bool, pulled: float) -> dict:
+        return attempt(f"day {day}", round(day * 24 * 60), success, pulled)
+
+    landing.add("activity_logs", *[on_day(day, day == 0, day) for day in (0, 1, 1.5, 2, 9)])
+    run(stream_patch_failure_streaks)
+    for folder in warehouse.table("live.patch_streak_events").folders():
+        if "=2025-06-0" in folder:
+            next(Path(folder).glob("part-*")).write_text("made unreadable by the test")
+    later = [on_day(day, day == 8, pulled=11) for day in (8, 10, 11)]
+    landing.add("activity_logs", *later)
+    assert rows(run(stream_patch_failure_streaks).drop("device_id")) == [
+        ("day 1", at(1), at(2), 3, True),
+        ("day 9", at(9), at(11), 3, False),
+    ]
 
 
-def test_notice_state_is_dropped_as_pulls_move_on(spark, landing, tmp_path):
-    for day in (0, 20):
-        landing.add("activity_logs", attempt(f"day {day}", day * 24 * 60, False, pulled=day))
-    assert stream_patch_failure_notices(spark, landing.path, str(tmp_path)).count() == 2
-    checkpoint = f"{tmp_path}/checkpoints/patch_failure_notices/notices"
-    assert rows(spark.read.format("statestore").load(checkpoint), "key.id") == [("day 20",)]
+def test_a_small_batch_of_devices_rewrites_one_folder(landing, warehouse, run):
+    landing.add("device_snapshots", *[device(f"pc {n}") for n in range(20)])
+    run(stream_device_latest)
+    before = set(warehouse.table("live.devices").folders())
+    landing.add("device_snapshots", device("pc 3", 1))
+    assert rows(run(stream_device_latest), "pulled_at") == [(at(0),)] * 19 + [(at(1),)]
+    assert len(before - set(warehouse.table("live.devices").folders())) == 1 < len(before)
