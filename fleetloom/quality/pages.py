@@ -1,16 +1,17 @@
 """Whether the landed responses are sound, and whether their listings hang together."""
 
+from datetime import datetime
 from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.text import mask_json_passwords
-from fleetloom.functions.times import HOUR, micros, micros_between
+from fleetloom.functions.times import HOUR, in_utc, micros, micros_between
 from fleetloom.operators.graphs import shortest_hops
 from fleetloom.operators.joins import skew_join
 from fleetloom.operators.json_fields import elements
-from fleetloom.session import materialize
+from fleetloom.session import materialize, materialize_with_totals
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.sources.pages import NEXT_PAGE_URL, parse_pages
@@ -24,6 +25,10 @@ EXPECTED_ARRAYS = {
 }
 LINKED_TABLES = ["device_pages", "site_pages"]
 
+# The feeds that are pulled for each account, and those whose rows name none.
+ACCOUNT_FEEDS = [*EXPECTED_ARRAYS, "alert_feed", "asset_exports"]
+SHARED_FEEDS = ["activity_logs", "lifecycle_feeds"]
+
 
 def landing_page_audit(
     spark: SparkSession, landing: str, warehouse: str | None = None
@@ -65,32 +70,43 @@ def landing_page_audit(
     return audit.drop("http_status", "body")
 
 
-def feed_freshness(spark: SparkSession, landing: str) -> DataFrame:
+def feed_freshness(spark: SparkSession, landing: str, clock: datetime | None = None) -> DataFrame:
     """Show per feed and account how current the data is, to notice extracts that quietly stopped.
 
-    A pull is sound if all its pages are readable. ``hours_behind`` is the time from the account's
-    last sound pull to the feed's newest pull for any account.
+    A pull is sound if none of its pages is unreadable. ``hours_behind`` is the time from the last sound
+    pull to ``clock``, or else to the newest pull of any feed; it is null if there never was one. Every
+    account is listed under every feed that has accounts. The other feeds have one row, without one.
     """
 
-    def readability(table: str) -> DataFrame:
-        pages = parse_pages(read_landed(spark, landing, table))
-        return pages.selectExpr(f"'{table}' AS source", "account_uid", "pulled_at", "readable")
-
-    accounts = materialize(
-        reduce(DataFrame.union, map(readability, EXPECTED_ARRAYS))
-        .groupBy("source", "account_uid", "pulled_at")
-        .agg(F.bool_and("readable").alias("sound"))
-        .groupBy("source", "account_uid")
+    def pulls(table: str) -> DataFrame:
+        rows = read_landed(spark, landing, table)
+        account = "account_uid" if table in ACCOUNT_FEEDS else "string(NULL) AS account_uid"
+        rows = parse_pages(rows) if table in EXPECTED_ARRAYS else rows.withColumn("readable", F.lit(True))
+        return rows.selectExpr(f"'{table}' AS source", account, "pulled_at", "readable")
+
+    feed = ["source", "account_uid"]
+    seen, totals = materialize_with_totals(
+        reduce(DataFrame.union, map(pulls, ACCOUNT_FEEDS + SHARED_FEEDS))
+        .groupBy(*feed, "pulled_at")
+        .agg(F.bool_and("readable").alias("sound")),
+        newest="max(unix_micros(pulled_at))",
+    )
+    accounts = seen.select("account_uid").dropna().distinct()
+    expected = accounts.select(F.explode(F.lit(ACCOUNT_FEEDS)).alias("source"), "account_uid").union(
+        spark.range(1).select(F.explode(F.lit(SHARED_FEEDS)), F.lit(None))
+    )
+    now = F.lit(in_utc(clock)) if clock else F.timestamp_micros(F.lit(totals["newest"]).cast("long"))
+    return (
+        seen.unionByName(expected, allowMissingColumns=True)
+        .groupBy(*feed)
         .agg(
-            F.count("*").alias("pulls"),
+            F.count("pulled_at").alias("pulls"),
             F.count_if("sound").alias("sound_pulls"),
             F.max("pulled_at").alias("last_pull"),
             F.expr("max(IF(sound, pulled_at, NULL)) AS last_sound_pull"),
         )
+        .withColumn("hours_behind", micros_between("last_sound_pull", now) / micros(HOUR))
     )
-    feeds = accounts.groupBy("source").agg(F.max("last_pull").alias("newest"))
-    behind = micros_between("last_sound_pull", "newest") / micros(HOUR)
-    return skew_join(accounts, feeds, ["source"]).withColumn("hours_behind", behind).drop("newest")
 
 
 def page_chain_walk(spark: SparkSession, landing: str) -> DataFrame:

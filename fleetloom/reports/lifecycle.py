@@ -23,7 +23,7 @@ from fleetloom.staging.lifecycle import (
 NOTICE_LIST_LENGTH = 10
 NOTICE_PERIOD = timedelta(days=7)
 NOTICE_TEXT = (
-    "Support for Windows release %s ended on %s. %d of your computers still %s it or an older "
+    "Support for Windows %s, release %s, ended on %s. %d of your computers still %s it or an older "
     "release. We will start upgrading on %s."
 )
 WORKSTATION_MARKS = ("(W)", "(E)(W)")
@@ -99,6 +99,12 @@ def advisory_affected_devices(
 
     Builds compare as three numbers, so 10.0.900 is below 10.0.1000. The edition doesn't matter.
     """
+    return _affected_desktops(spark, landing, as_of).select(
+        "uid", "site_uid", "hostname", "os_build", "ended_release", "ended_build", "support_date"
+    )
+
+
+def _affected_desktops(spark: SparkSession, landing: str, as_of: date) -> DataFrame:
     ended = (
         lifecycle_build_picks(spark, landing, as_of)
         .where("list_name = 'eol'")
@@ -111,19 +117,18 @@ def advisory_affected_devices(
     )
     desktops = _windows(with_health(active_devices(spark, landing))).where("NOT is_server")
     behind = build_numbers(F.col("os_build")) <= build_numbers(F.col("ended_build"))
-    return skew_join(desktops, ended, ["release_info"], condition=behind).select(
-        "uid", "site_uid", "hostname", "os_build", "ended_release", "ended_build", "support_date"
-    )
+    return skew_join(desktops, ended, ["release_info"], condition=behind)
 
 
 def client_upgrade_notices(
     spark: SparkSession, landing: str, as_of: date = DEFAULT_AS_OF
 ) -> DataFrame:
-    """Write the upgrade notice for each client and ended release that its desktops still run."""
+    """Write the upgrade notice per client, system and ended release that its desktops still run."""
     start = F.lit(as_of + NOTICE_PERIOD)
     devices = F.count("*")
     notice = F.format_string(
         NOTICE_TEXT,
+        F.col("os_number"),
         F.col("ended_release"),
         spoken_date(F.col("support_date")),
         devices,
@@ -131,8 +136,9 @@ def client_upgrade_notices(
         spoken_date(start),
     )
     return (
-        advisory_affected_devices(spark, landing, as_of)
-        .groupBy("site_uid", "ended_release", "support_date")
+        _affected_desktops(spark, landing, as_of)
+        .withColumnRenamed("release_info", "os_number")
+        .groupBy("site_uid", "os_number", "ended_release", "support_date")
         .agg(devices.alias("devices"), start.alias("upgrades_start"), notice.alias("notice"))
     )
 

@@ -1,6 +1,6 @@
-SELECT site_uid, ended_release, support_date, count(*) AS devices,
+SELECT site_uid, os_number, ended_release, support_date, count(*) AS devices,
        DATE '2025-07-08' AS upgrades_start,
-       'Support for Windows release ' || ended_release || ' ended on '
+       'Support for Windows ' || os_number || ', release ' || ended_release || ', ended on '
        || strftime(support_date, '%B %-d')
        || CASE WHEN day(support_date) IN (1, 21, 31) THEN 'st'
                WHEN day(support_date) IN (2, 22) THEN 'nd'
@@ -10,4 +10,5 @@ SELECT site_uid, ended_release, support_date, count(*) AS devices,
        || if(devices = 1, 'runs', 'run')
        || ' it or an older release. We will start upgrading on July 8th, 2025.' AS notice
 FROM advisory_affected_devices
-GROUP BY site_uid, ended_release, support_date
+JOIN (SELECT uid, release_info AS os_number FROM newest_devices) USING (uid)
+GROUP BY site_uid, os_number, ended_release, support_date

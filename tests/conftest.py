@@ -8,7 +8,7 @@ from fleetloom.session import build_session
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.schemas import LANDED_SCHEMAS
 from tests.support.awkward import fill_awkwardly
-from tests.support.landing import Landing
+from tests.support.landing import Landing, rows
 
 # For thousands of tiny queries, a quick start matters more than peak speed.
 QUICK_START = (
@@ -62,3 +62,9 @@ def warehouse(spark, tmp_path) -> Warehouse:
 def run(spark, landing, warehouse):
     """Run a job that writes, from the test's landing folder into its warehouse."""
     return lambda job, **options: job(spark, landing.path, warehouse.root.path, **options)
+
+
+@pytest.fixture
+def report(spark, landing):
+    """Run a job that only reads the test's landing folder, and give the named columns as rows."""
+    return lambda job, *columns, **options: rows(job(spark, landing.path, **options), *columns)
