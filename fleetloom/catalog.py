@@ -2,7 +2,9 @@
 
 from fleetloom.history.activity import activity_history_merge
 from fleetloom.history.alerts import alert_context_wide, alert_state_upsert
+from fleetloom.history.archives import compact_stored_tables
 from fleetloom.history.devices import device_change_history, device_pull_upsert
+from fleetloom.history.purge import purge_offboarded_devices
 from fleetloom.history.sites import guarded_site_replace
 from fleetloom.history.snapshots import (
     backfill_device_snapshots,
@@ -13,10 +15,12 @@ from fleetloom.learning.alerts import learn_alert_ticket_risk
 from fleetloom.learning.devices import learn_device_health_segments, learn_device_offline_risk
 from fleetloom.learning.patches import learn_install_minutes, learn_patch_failure_risk
 from fleetloom.learning.templates import learn_diagnostics_templates
+from fleetloom.marts.current_fleet import publish_current_fleet
 from fleetloom.marts.devices import mart_devices
 from fleetloom.marts.overview import device_overview
 from fleetloom.marts.patch_events import mart_patch_events
 from fleetloom.marts.sql_file import mart_from_sql_file
+from fleetloom.marts.timeline import device_timeline
 from fleetloom.plans.refresh import refresh_warehouse
 from fleetloom.quality.devices import device_record_validation
 from fleetloom.quality.pages import feed_freshness, landing_page_audit, page_chain_walk
@@ -44,6 +48,7 @@ from fleetloom.reports.alert_trends import (
     disk_full_forecast,
 )
 from fleetloom.reports.assets import warranty_outlook
+from fleetloom.reports.availability import site_availability
 from fleetloom.reports.devices import (
     decommission_candidates,
     device_custom_field_usage,
@@ -116,6 +121,8 @@ _JOBS = (
     device_overview,
     mart_patch_events,
     mart_from_sql_file,
+    device_timeline,
+    publish_current_fleet,
     refresh_warehouse,
     activity_history_merge,
     alert_state_upsert,
@@ -126,6 +133,8 @@ _JOBS = (
     unarchived_device_records,
     backfill_device_snapshots,
     snapshot_export_formats,
+    compact_stored_tables,
+    purge_offboarded_devices,
     device_record_validation,
     landing_page_audit,
     feed_freshness,
@@ -150,6 +159,7 @@ _JOBS = (
     alert_storms,
     disk_full_forecast,
     warranty_outlook,
+    site_availability,
     device_os_parse,
     device_health_flags,
     site_health_scorecard,

@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.catalog import JOBS
 from fleetloom.session import build_session
+from fleetloom.sinks.compaction import TARGET_FILE_MB, compact
 from fleetloom.sinks.ledger import FAILED
 from fleetloom.sinks.publish import publish_to_catalog, publish_to_database
 from fleetloom.sinks.warehouse import Warehouse
@@ -35,14 +36,17 @@ def show_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
     return Warehouse(spark, warehouse).ledger_entries().orderBy("recorded_at", ascending=False)
 
 
-def compact_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
-    """Unite a table's small folders, and list those that a retention policy may now remove.
+def compact_table(
+    spark: SparkSession, warehouse: str, table: str, target_file_mb: float = TARGET_FILE_MB
+) -> DataFrame:
+    """Merge a table's small files, and list the superseded folders that may now be removed.
 
-    Nothing is deleted. Run it while no job is writing to the table.
+    Run it while no job is writing to the table.
     """
-    stored = Warehouse(spark, warehouse).table(table)
-    stored.compact()
-    return spark.createDataFrame(zip(stored.superseded()), "superseded_folder string")
+    target = Warehouse(spark, warehouse)
+    with target.ledger().step(table, "compact") as step:
+        step.row_count = compact(target.table(table), target_file_mb)
+    return spark.createDataFrame(zip(target.table(table).superseded()), "superseded_folder string")
 
 
 def publish_table(

@@ -21,6 +21,12 @@ DIAGNOSTICS_SUMMARY_LENGTH = 500
 
 FIREWALL_PROFILES_OFF = r"^(?:(?:private|public|domain)\s)++profile\sis\sdisabled\z"
 
+# What the scripts that look for another provider's agent report as their status, or as their alert.
+COMPETITOR_STATUSES = ("Atera Agent is not running.",)
+COMPETITOR_ALERTS = (
+    "Healthy", "Unsupported OS. Requires Server 2012 and up or Windows 8.1 and up."
+)
+
 
 def monitor_source(
     context_text: Column,
@@ -37,7 +43,8 @@ def monitor_source(
     said_status, said_alert = sample_named(samples, "status"), sample_named(samples, "alert")
     stopped = (F.lower(status) == "stopped") & service_name.isNotNull()
     service = F.replace(F.replace(F.lower(service_name), F.lit("service")), F.lit(" "))
-    competitor = matches(context_text, r"(?i)\brmm\b") | (said_alert == "Healthy")
+    competitor = matches(context_text, r"(?i)\brmm\b")
+    competitor |= said_status.isin(*COMPETITOR_STATUSES) | said_alert.isin(*COMPETITOR_ALERTS)
     if competitor_messages:
         competitor |= said_status.isin(*competitor_messages) | said_alert.isin(*competitor_messages)
     return (

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 # Jobs never read the wall clock; this is the date they report for unless given another.
 DEFAULT_AS_OF = date(2025, 7, 1)
+DEFAULT_CLOCK = datetime.combine(DEFAULT_AS_OF, datetime.min.time(), UTC)
 
 # Sources send placeholders such as year 1, and epochs in the wrong unit. Only epochs in the years
 # 1678 to 2261 are usable.

@@ -29,7 +29,7 @@ def guarded_site_replace(
     )
     fields = {"site_uid": SITE_FIELDS["uid"], **{name: SITE_FIELDS[name] for name in _SITE[3:]}}
     listed = materialize(unpack_items(pages.drop("body", "page_url"), fields, keep_empty=True))
-    listings = materialize(judge_listings(listed))
+    listings = materialize(judge_listings(listed, "site_uid", "no_sites"))
 
     target = Warehouse(spark, warehouse)
     table = target.table("history.sites")
@@ -42,13 +42,13 @@ def guarded_site_replace(
     return table.read()
 
 
-def judge_listings(listed: DataFrame) -> DataFrame:
+def judge_listings(listed: DataFrame, uid: str, if_empty: str) -> DataFrame:
     """One row per listing with the ``reason`` to refuse it, null if it is complete."""
-    reason = """CASE
+    reason = f"""CASE
         WHEN NOT bool_and(readable) THEN 'unreadable_page'
         WHEN min(page_no) != 0 OR count(DISTINCT page_no) <= max(page_no) THEN 'missing_page'
         WHEN max(IF(next_url IS NULL, NULL, page_no)) = max(page_no) THEN 'cut_short'
-        WHEN count(site_uid) = 0 THEN 'no_sites' END"""
+        WHEN count({uid}) = 0 THEN '{if_empty}' END"""
     return listed.groupBy(*_LISTING).agg(F.expr(reason).alias("reason"))
 
 

@@ -9,7 +9,7 @@ from pyspark.sql import SparkSession
 
 @dataclass(frozen=True)
 class Location:
-    """A file or folder. It can be created and moved, but never overwritten or deleted."""
+    """A file or folder. It is never overwritten."""
 
     spark: SparkSession
     path: str
@@ -65,6 +65,10 @@ class Location:
         if not self._files.rename(self._hadoop_path, target._hadoop_path):
             raise OSError(f"Could not move {self.path} to {target.path}")
 
+    def remove(self) -> None:
+        """Delete this with all that is in it. Only for what the running job has itself created."""
+        self._files.delete(self._hadoop_path, True)
+
     def _glob(self, pattern: str):
         return self._files.globStatus((self / pattern)._hadoop_path) or []
 

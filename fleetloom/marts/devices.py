@@ -2,7 +2,7 @@
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import DEFAULT_AS_OF
@@ -49,9 +49,12 @@ LABELS = {
 def device_dashboard(devices: DataFrame, releases: DataFrame, as_of: date) -> DataFrame:
     """One row per staged device and matching release, or one row if none matches."""
     dated = skew_join(devices, releases.select(*RELEASE_KEYS, "eol_date"), RELEASE_KEYS, "left")
-    # A system that the feed doesn't know is shown as ended, so that someone looks at it.
-    is_eol = F.coalesce(dated.eol_date <= F.lit(as_of), F.lit(True))
-    return dated.withColumn("is_eol", is_eol).selectExpr(*LABELS)
+    return dated.withColumn("is_eol", has_ended(as_of)).selectExpr(*LABELS)
+
+
+def has_ended(as_of: date) -> Column:
+    """Whether ``eol_date`` has come; also true without one, so that someone looks at it."""
+    return F.coalesce(F.col("eol_date") <= F.lit(as_of), F.lit(True))
 
 
 DEVICE_MART = Mart("devices", (DEVICES, OS_LIFECYCLE), device_dashboard, LABELS)

@@ -137,7 +137,9 @@ def unpack(frame: DataFrame, json: str, fields: Mapping[str, Field]) -> DataFram
     if frame.sparkSession.conf.get(_REPEATED_KEYS, None) is None:
         frame.sparkSession.conf.set(_REPEATED_KEYS, "true")
     last = f"get(_parsed.{_SEAL}, 1)"
-    sealed = f"get({last}, 0) = '{_SEAL}'" if _is_array(shapes) else f"{last}['{_SEAL}'] IS NOT NULL"
+    sealed = (
+        f"get({last}, 0) = '{_SEAL}'" if _is_array(shapes) else f"{last}['{_SEAL}'] IS NOT NULL"
+    )
     sound = f"_parsed.error IS NULL OR {_parse(json, {})}.error IS NULL"
     whole = f"{sealed} AND ({sound})"
     columns = [

@@ -14,8 +14,9 @@ def outcome_runs(
     """One row per maximal run of equal ``outcome`` in a key's events, ordered by time, then id.
 
     Columns: the key, the outcome, ``first_event_id``, ``started_at``, ``ended_at``, ``events``,
-    ``closed_at`` (the time of the next event, if any) and ``pieces``, a summary of the run per cell.
-    Passing a piece back in as a row, with its ``ended_at`` and ``events``, stands for its events.
+    ``closed_at`` (the time of the next event, if any) and ``pieces``, a summary of the run per
+    cell. Passing a piece back in as a row, with its ``ended_at`` and ``events``, stands for its
+    events.
 
     A busy key is never sorted in one task. Runs are found within each ``cell`` of time, and only
     the first and last piece of a cell, which may reach into its neighbours, are stitched per key.

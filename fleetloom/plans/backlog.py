@@ -37,7 +37,9 @@ class Backlog:
         if self.partly_expired:
             keys = ["pulled_at", *record_key]
             redone = rows.select(*keys)
-            if any(self.stored[pull].recipe != self.due[pull].recipe for pull in self.partly_expired):
+            if any(
+                self.stored[pull].recipe != self.due[pull].recipe for pull in self.partly_expired
+            ):
                 # A record that the new recipe leaves out must not come back from the old snapshot.
                 redone = self.inputs[0].select(*keys)
             old = self.snapshots.read_for_merge(rows.schema, self.partly_expired)
@@ -49,10 +51,11 @@ class Backlog:
 def find_backlog(
     landed: list[DataFrame], snapshots: Snapshots, recipe: str, restage: Collection[datetime] = ()
 ) -> Backlog:
-    """A pull of the first input is due if any input has a file of it that its snapshot has not seen.
+    """A pull of the first input is due if any input has a file of it that is not staged yet.
 
     So is one that is in ``restage``, or whose snapshot was made by another ``recipe``: another job,
-    or other parameters. A pull that has only lost files is not, as that is the landing folder expiring.
+    or other parameters. A pull that has only lost files is not, as that is the landing folder
+    expiring.
     """
     stored, forced = snapshots.receipts(), set(map(epoch_second, restage))
     known = {file for receipt in stored.values() for file in receipt.files}

@@ -1,15 +1,61 @@
 """Merging landed pulls into a stored table."""
 
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.sinks.tables import Table
-from fleetloom.sources.arrivals import current_files, files_from_json
+from fleetloom.sources.arrivals import LandedFile, current_files, files_from_json
 from fleetloom.sources.landing import of_pulls
 
 
+@dataclass(frozen=True)
+class Run:
+    """Some ``pulls``, all their landed rows (``inputs``), and the ``progress`` to commit with them.
+
+    ``files`` are the unseen ones, cut down to these pulls. ``replaces_files`` tells whether one of
+    the pulls has also lost a file that was seen before.
+    """
+
+    pulls: list[int]
+    inputs: list[DataFrame]
+    files: list[LandedFile]
+    replaces_files: bool
+    progress: dict
+
+
+def pending_runs(
+    landed: list[DataFrame], table: Table, pulls_per_run: int | None = None, singly: int = 1
+) -> list[Run]:
+    """The pulls in files that ``table`` has not seen, oldest first; one run at least if it is new.
+
+    By default any backlog is one run, and each of the ``singly`` newest pulls another.
+    """
+    before = table.progress()
+    seen = files_from_json(before.get("files", []))
+    files = frozenset().union(*[current_files(rows, seen) for rows in landed])
+    unseen = sorted((files - seen) | files_from_json(before.get("pending", [])))
+    pulls = sorted({pull for file in unseen for pull in file.pulls})
+    bereft = {pull for file in seen - files for pull in file.pulls}.union(before.get("bereft", []))
+    expired = {file.path for file in seen} - {file.path for file in files}
+    state = {"files": sorted(files), "has_expired": before.get("has_expired") or bool(expired)}
+
+    def cut_to(chosen: list[int]) -> list[LandedFile]:
+        cut = (file._replace(pulls=tuple(sorted(set(file.pulls) & set(chosen)))) for file in unseen)
+        return [file for file in cut if file.pulls]
+
+    runs, newest = [], before.get("newest")
+    for run in _grouped(pulls, pulls_per_run, singly) or [[]] * (not table.exists()):
+        pulls = pulls[len(run) :]
+        newest = max(run if newest is None else [newest, *run], default=None)
+        rest = {"pending": cut_to(pulls), "bereft": sorted(bereft & set(pulls)), "newest": newest}
+        inputs = [of_pulls(rows, run) for rows in landed]
+        runs.append(Run(run, inputs, cut_to(run), not bereft.isdisjoint(run), state | rest))
+    return runs
+
+
 def merge_new_pulls(
     landed: DataFrame,
     table: Table,
@@ -28,29 +74,19 @@ def merge_new_pulls(
     ``combine`` must cope with any pull at any time, even twice. If it can only add later pulls, set
     ``in_order``: for any other pull the table is then built again from all of ``landed``.
     """
-    before = table.progress()
-    seen = files_from_json(before.get("files", []))
-    files = current_files(landed, seen)
-    pending = {pull for file in files - seen for pull in file.pulls} | set(before.get("pending", []))
-    lost = {file.path for file in seen} - {file.path for file in files}
-    state = {"files": sorted(files), "has_expired": before.get("has_expired", False) or bool(lost)}
-    newest = before.get("newest")
-    rebuild = in_order and newest is not None and any(pull <= newest for pull in pending)
-    if rebuild and state["has_expired"]:
-        raise ValueError("Rows of an earlier pull need a rebuild, but merged pulls have expired")
-    if rebuild:
-        pending = {pull for file in files for pull in file.pulls}
-
-    runs = [sorted(pending)] if rebuild else _runs(sorted(pending), pulls_per_run)
-    for run in runs if runs or table.exists() else [[]]:
-        pending -= set(run)
-        newest = max(run if newest is None else [newest, *run], default=None)
-        progress = state | {"pending": sorted(pending), "newest": newest}
-        incoming = summarize(of_pulls(landed, run))
-        if rebuild or not table.exists():
-            table.replace(incoming, progress)
+    newest, runs = table.progress().get("newest"), pending_runs([landed], table, pulls_per_run)
+    if in_order and runs and newest is not None and runs[0].pulls[0] <= newest:
+        if runs[-1].progress["has_expired"]:
+            raise ValueError(
+                "Rows of an earlier pull need a rebuild, but merged pulls have expired"
+            )
+        table.replace(summarize(landed), runs[-1].progress)
+        return table.read()
+    for run in runs:
+        if table.exists():
+            table.merge(summarize(*run.inputs), keys, combine, run.progress)
         else:
-            table.merge(incoming, keys, combine, progress)
+            table.replace(summarize(*run.inputs), run.progress)
     return table.read()
 
 
@@ -68,8 +104,7 @@ def united_pulls(pulls: str) -> Column:
     return F.sort_array(F.array_distinct(F.flatten(F.collect_list(pulls))))
 
 
-def _runs(pending: list[int], size: int | None) -> list[list[int]]:
-    """By default any backlog is one run, and the newest pull another."""
+def _grouped(pulls: list[int], size: int | None, singly: int) -> list[list[int]]:
     if size:
-        return [pending[start : start + size] for start in range(0, len(pending), size)]
-    return [run for run in (pending[:-1], pending[-1:]) if run]
+        return [pulls[start : start + size] for start in range(0, len(pulls), size)]
+    return [run for run in (pulls[:-singly], *([pull] for pull in pulls[-singly:])) if run]

@@ -2,14 +2,14 @@
 
 import logging
 from collections.abc import Collection
-from datetime import UTC, datetime, time
+from datetime import datetime
 from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import DEFAULT_AS_OF, epoch_second
+from fleetloom.functions.times import DEFAULT_CLOCK, epoch_second
 from fleetloom.marts.devices import DEVICE_MART
 from fleetloom.marts.patch_events import PATCH_EVENT_MART
 from fleetloom.operators.dedupe import latest
@@ -23,7 +23,6 @@ from fleetloom.sources.arrivals import listing_digest
 from fleetloom.staging.catalog import STAGING_JOBS
 
 MARTS = (DEVICE_MART, PATCH_EVENT_MART)
-DEFAULT_CLOCK = datetime.combine(DEFAULT_AS_OF, time(), UTC)
 
 _WHOLE_JOB = "job"
 

@@ -19,8 +19,8 @@ class StagingJob:
     """A feed that is landed whole each time, so that its staging table is all there is to keep.
 
     ``transform`` takes the landed ``inputs`` in order and returns rows with a ``pulled_at``. If the
-    feed comes in several documents, the column ``document`` tells them apart: one that gives no rows
-    keeps those it has in the table.
+    feed comes in several documents, the column ``document`` tells them apart: one that gives no
+    rows keeps those it has in the table.
     """
 
     dataset: str

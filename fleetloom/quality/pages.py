@@ -73,15 +73,18 @@ def landing_page_audit(
 def feed_freshness(spark: SparkSession, landing: str, clock: datetime | None = None) -> DataFrame:
     """Show per feed and account how current the data is, to notice extracts that quietly stopped.
 
-    A pull is sound if none of its pages is unreadable. ``hours_behind`` is the time from the last sound
-    pull to ``clock``, or else to the newest pull of any feed; it is null if there never was one. Every
-    account is listed under every feed that has accounts. The other feeds have one row, without one.
+    A pull is sound if none of its pages is unreadable. ``hours_behind`` is the time from the last
+    sound pull to ``clock``, or else to the newest pull of any feed; it is null if there never was
+    one. Every account is listed under every feed that has accounts. The other feeds have one row,
+    without one.
     """
 
     def pulls(table: str) -> DataFrame:
         rows = read_landed(spark, landing, table)
         account = "account_uid" if table in ACCOUNT_FEEDS else "string(NULL) AS account_uid"
-        rows = parse_pages(rows) if table in EXPECTED_ARRAYS else rows.withColumn("readable", F.lit(True))
+        rows = parse_pages(rows) if table in EXPECTED_ARRAYS else rows.withColumn(
+            "readable", F.lit(True)
+        )
         return rows.selectExpr(f"'{table}' AS source", account, "pulled_at", "readable")
 
     feed = ["source", "account_uid"]
@@ -92,10 +95,14 @@ def feed_freshness(spark: SparkSession, landing: str, clock: datetime | None = N
         newest="max(unix_micros(pulled_at))",
     )
     accounts = seen.select("account_uid").dropna().distinct()
-    expected = accounts.select(F.explode(F.lit(ACCOUNT_FEEDS)).alias("source"), "account_uid").union(
+    expected = accounts.select(
+        F.explode(F.lit(ACCOUNT_FEEDS)).alias("source"), "account_uid"
+    ).union(
         spark.range(1).select(F.explode(F.lit(SHARED_FEEDS)), F.lit(None))
     )
-    now = F.lit(in_utc(clock)) if clock else F.timestamp_micros(F.lit(totals["newest"]).cast("long"))
+    now = F.lit(in_utc(clock)) if clock else F.timestamp_micros(
+        F.lit(totals["newest"]).cast("long")
+    )
     return (
         seen.unionByName(expected, allowMissingColumns=True)
         .groupBy(*feed)

@@ -23,6 +23,8 @@ SELECT alert_uid,
                 THEN 'Windows Firewall Disabled'
             WHEN st ILIKE '%webremote%' THEN 'WebRemote Error'
             WHEN regexp_matches(doc, '(?i)[^\pL\pN_]rmm[^\pL\pN_]') OR al = 'Healthy'
+                OR st = 'Atera Agent is not running.'
+                OR al = 'Unsupported OS. Requires Server 2012 and up or Windows 8.1 and up.'
                 THEN 'Competitor RMM Found'
             WHEN al ILIKE '%opendns%' THEN 'OpenDNS Automation Failed'
             WHEN st ILIKE '%wsus%' THEN 'WSUS Misconfigured' END AS monitor_source

@@ -156,7 +156,7 @@ class Snapshots:
         if len(receipts) > 1:
             by_pull = by_pull.hint("rebalance", "pull")
         options = FILE_TYPES[self._file_type]
-        count = write_counted(by_pull, location, "pull", self._file_type, options)
+        count = write_counted(by_pull, location, ["pull"], self._file_type, options)
         pulls = [int(name.removeprefix("pull=")) for name in location.names("pull=*")]
         written = {pull: receipts[pull] for pull in pulls}
         return Draft(location, rows.schema, written, receipts.keys() - written.keys(), count)

@@ -7,7 +7,6 @@ one writer at a time.
 """
 
 import json
-from collections import Counter
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
@@ -18,12 +17,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from fleetloom.location import Location
-from fleetloom.operators.joins import broadcast_if_small
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.session import materialize
 
-_FILED = "filed_on"
+FILED = "filed_on"
 # What Spark calls the folder of a null value.
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+_FOLDER_OF_FILE = f".*/(write-[^/]+(?:/{FILED}=([^/]+))?)/"
 
 
 @dataclass(frozen=True)
@@ -32,11 +32,13 @@ class Filing:
 
     With ``follows_key``, the value depends on the merge key alone, so a merge knows its folders
     without looking for the keys. Else rows that meet the SQL condition ``final`` are passed over.
+    With ``apart``, a write gives each value of that column files of its own.
     """
 
     by: Column
     follows_key: bool = False
     final: str = "false"
+    apart: Column | None = None
 
 
 class Table:
@@ -46,14 +48,19 @@ class Table:
     number. It is committed together with the rows, which is what makes replays harmless.
     """
 
-    def __init__(self, location: Location, filing: Filing | None = None):
+    def __init__(self, location: Location, filing: Filing | None, own_writes: list[Location]):
         self.location = location
-        self._filing = filing
+        self.filing = filing
+        self._own_writes = own_writes
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
         return bool(self._current())
 
+    def version(self) -> int:
+        """How many writes have been committed."""
+        return self._current().get("number", 0)
+
     def progress(self) -> dict:
         """What the last write recorded; empty for a new table."""
         return self._current().get("progress", {})
@@ -76,7 +83,9 @@ class Table:
         """Make ``rows`` the whole table."""
         return self.prepare_replace(rows, progress)()
 
-    def prepare_replace(self, rows: DataFrame, progress: Mapping | None = None) -> Callable[[], int]:
+    def prepare_replace(
+        self, rows: DataFrame, progress: Mapping | None = None
+    ) -> Callable[[], int]:
         """Write ``rows`` out of sight. Calling the result makes them the whole table."""
         return self._write(self._current(), rows, [], progress)
 
@@ -115,71 +124,119 @@ class Table:
         untouched = sorted(set(folders) - set(touched))
         return self._write(version, combine(incoming), untouched, progress)()
 
-    def compact(self) -> int:
-        """Unite the folders that appends have left, so that each day, or the table, has just one."""
+    def delete(self, keys: DataFrame) -> int:
+        """Drop the rows that match a row of ``keys``, rewriting only the folders that hold any."""
         version = self._committed()
-        shares = Counter(map(_filed_under, _folders(version)))
-        split = [folder for folder in _folders(version) if shares[_filed_under(folder)] > 1]
-        if not split:
-            return 0
-        as_before = F.regexp_extract("_metadata.file_path", f"/{_FILED}=([^/]+)/[^/]+$", 1)
-        same = Table(self.location, Filing(as_before) if _filed_under(split[0]) else None)
-        whole = sorted(set(_folders(version)) - set(split))
-        return same._write(version, self._read(version, split), whole, version["progress"])()
+        touched = self._folders_holding(version, keys, keys.columns)
+        rest = skew_join(self._read(version, touched), keys, keys.columns, "left_anti")
+        untouched = sorted(set(_folders(version)) - set(touched))
+        return self._write(version, rest, untouched, version["progress"])()
+
+    def rearrange(
+        self,
+        paths: Sequence[str],
+        deal: Callable[[DataFrame], DataFrame],
+        label: str,
+        verify: Callable[[DataFrame, DataFrame], None],
+    ) -> int:
+        """Write the rows of some ``folders`` again as ``deal`` lays them out, in a labelled folder.
+
+        ``verify`` gets the old and the new rows, and can raise to keep the old.
+        """
+        version = self._committed()
+        chosen = [path.removeprefix(f"{self.location.path}/") for path in paths]
+        dealt = deal(old := self._read(version, chosen))
+        written, count = self._store(dealt, [FILED] if FILED in dealt.columns else [], f"-{label}")
+        verify(old, self._read(version, written))
+        kept = sorted(set(_folders(version)) - set(chosen))
+        self._commit(version, old.schema, kept, written, version["progress"])
+        return count
 
     def superseded(self) -> list[str]:
         """Paths that hold no current row, for a retention policy. Ask while no job is writing."""
         live, unused = set(_folders(self._current())), []
         for write in self.location.names("write-*"):
-            days = [f"{write}/{day}" for day in (self.location / write).names(f"{_FILED}=*")]
+            days = [f"{write}/{day}" for day in (self.location / write).names(f"{FILED}=*")]
             unused += [folder for folder in days or [write] if folder not in live]
         return [(self.location / folder).path for folder in unused]
 
+    def free_superseded(self) -> list[str]:
+        """Delete the superseded folders that the running job wrote, and return the others."""
+        unused = set(self.superseded())
+        for folder in self._own_writes:
+            if folder.path in unused:
+                folder.remove()
+        for write in self._own_writes:
+            if write.parent.path == self.location.path and not write.names("[^_.]*"):
+                write.remove()
+        return self.superseded()
+
     def _folders_holding(self, version: dict, rows: DataFrame, keys: Sequence[str]) -> list[str]:
-        filing = self._filing
+        filing = self.filing
         if filing and filing.follows_key:
             values = rows.select(filing.by.cast("string")).distinct().collect()
             wanted = {value or _NO_VALUE for (value,) in values}
-            return [folder for folder in _folders(version) if _filed_under(folder) in wanted]
-        within_table = F.substring_index("_metadata.file_path", "/write-", -1)
-        folder = F.concat(F.lit("write-"), F.substring_index(within_table, "/part-", 1))
+            return [folder for folder in _folders(version) if filed_under(folder) in wanted]
+        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
         final = filing.final if filing else "false"
         changeable = self._read(version, _folders(version)).where(f"NOT ({final})")
         stored = changeable.select(*keys, folder.alias("_in"))
-        hits = stored.join(broadcast_if_small(rows.select(*keys).distinct()), list(keys), "left_semi")
+        hits = stored.join(
+            broadcast_if_small(rows.select(*keys).distinct()), list(keys), "left_semi"
+        )
         return [row[0] for row in hits.select("_in").distinct().collect()]
 
     def _read(self, version: dict, folders: Sequence[str]) -> DataFrame:
         reader = self.location.spark.read.schema(StructType.fromJson(version["schema"]))
-        return reader.parquet(*[(self.location / folder).path for folder in folders])
+        paths = [(self.location / folder).path for folder in folders]
+        return reader.parquet(*paths, recursiveFileLookup=True)
 
     def _write(
         self, previous: dict, rows: DataFrame, kept: list[str], progress: Mapping | None
     ) -> Callable[[], int]:
         """Write a new folder, and return the step that commits it."""
-        name = f"write-{uuid4().hex}"
-        target = self.location / name
-        if self._filing is None:
-            count = write_counted(rows, target)
-            written = [name] if count or not kept else []
-        else:
+        filed, split_by = rows, {}
+        if self.filing:
+            levels = {FILED: self.filing.by, "apart": self.filing.apart}
+            split_by = {name: value for name, value in levels.items() if value is not None}
             # Rebalancing gives a small day one file, and spreads a large one over many tasks.
-            filed = rows.withColumn(_FILED, self._filing.by).hint("rebalance", _FILED)
-            count = write_counted(filed, target, split_by=_FILED)
-            written = [f"{name}/{value}" for value in target.names(f"{_FILED}=*")]
+            filed = rows.withColumns(split_by).hint("rebalance", *split_by)
+        written, count = self._store(filed, list(split_by))
+
+        def commit() -> int:
+            self._commit(
+                previous, rows.schema, kept, written if count or not kept else [], progress
+            )
+            return count
+
+        return commit
+
+    def _store(
+        self, rows: DataFrame, split_by: list[str], label: str = ""
+    ) -> tuple[list[str], int]:
+        name = f"write-{uuid4().hex}{label}"
+        target = self.location / name
+        count = write_counted(rows, target, split_by)
+        values = [f"{name}/{value}" for value in target.names(f"{FILED}=*")] if split_by else []
+        self._own_writes += [self.location / folder for folder in (*values, name)]
+        return values if split_by else [name], count
+
+    def _commit(
+        self,
+        previous: dict,
+        schema: StructType,
+        kept: list,
+        written: list,
+        progress: Mapping | None,
+    ) -> None:
         version = {
             "number": previous.get("number", 0) + 1,
-            "schema": rows.schema.jsonValue(),
+            "schema": schema.jsonValue(),
             "kept": kept,
             "written": written,
             "progress": dict(progress or {}),
         }
-
-        def commit() -> int:
-            self._version_file(f"{version['number']:010}.json").create_text(json.dumps(version))
-            return count
-
-        return commit
+        self._version_file(f"{version['number']:010}.json").create_text(json.dumps(version))
 
     def _version_file(self, name: str) -> Location:
         return self.location / "versions" / name
@@ -197,14 +254,16 @@ class Table:
 def write_counted(
     rows: DataFrame,
     target: Location,
-    split_by: str | None = None,
+    split_by: Sequence[str] = (),
     file_type: str = "parquet",
     options: Mapping[str, str] | None = None,
 ) -> int:
-    """Write ``rows`` to a new folder, with a subfolder per ``split_by`` value, and count them."""
+    """Write ``rows`` to a new folder, with subfolders by ``split_by``, and count them."""
     observation = Observation()
     writer = rows.observe(observation, F.count(F.lit(1)).alias("rows")).write
-    writer.save(target.path, format=file_type, partitionBy=split_by, **(options or {}))
+    writer.save(
+        target.path, format=file_type, partitionBy=list(split_by) or None, **(options or {})
+    )
     return observation.get["rows"]
 
 
@@ -212,10 +271,16 @@ def _folders(version: dict) -> list[str]:
     return version.get("kept", []) + version.get("written", [])
 
 
-def _filed_under(folder: str) -> str:
-    return folder.partition("=")[2]
+def filed_under(folder: str) -> str:
+    """The value that a table's folder holds, as text; empty if the table has no filing."""
+    return folder.rpartition("/")[2].partition(f"{FILED}=")[2]
+
+
+def filing_value(file_path: str) -> Column:
+    """The same for a column of paths of data files."""
+    return F.regexp_extract(file_path, _FOLDER_OF_FILE, 2)
 
 
 def _from_day(folders: list[str], day: date) -> list[str]:
     # The name for no day sorts after all dates.
-    return [folder for folder in folders if _filed_under(folder) >= day.isoformat()]
+    return [folder for folder in folders if filed_under(folder) >= day.isoformat()]

@@ -22,12 +22,13 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}"))
+        self._own_writes: list[Location] = []
 
     def table(self, name: str, filing: Filing | None = None) -> Table:
         """The table named ``layer.table``, such as 'marts.devices'."""
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", name, re.ASCII):
             raise ValueError(f"A table name has the form layer.table, not {name!r}")
-        return Table(self.root / "tables" / name.replace(".", "/"), filing)
+        return Table(self.root / "tables" / name.replace(".", "/"), filing, self._own_writes)
 
     def snapshots(self, source: Source, file_type: str = "parquet") -> Snapshots:
         """The dated snapshots of ``source``."""

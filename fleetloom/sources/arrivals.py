@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 
 # Spark spells the start of a path in more than one way.
 _SCHEME = "^[^/]*/+"
+_PATH = f"regexp_replace(_metadata.file_path, '{_SCHEME}', '')"
+_STAMP = f"xxhash64({_PATH}, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class LandedFile(NamedTuple):
@@ -32,13 +34,12 @@ def current_files(landed: DataFrame, known: Collection[LandedFile] = ()) -> froz
     # Of a path that is known in two versions, only a look can tell which one is there now.
     for file in known - set(by_path.values()):
         by_path.pop(file.path, None)
-    path = f"regexp_replace(_metadata.file_path, '{_SCHEME}', '')"
-    stamp = f"xxhash64({path}, _metadata.file_size, _metadata.file_modification_time)"
     if by_path:
-        stamps = ", ".join(f"{file.stamp}L" for file in by_path.values())
-        landed = landed.where(f"{stamp} NOT IN ({stamps})")
+        landed = landed.where(f"{_STAMP} NOT IN ({_stamps(by_path.values())})")
     unseen = (
-        landed.selectExpr(f"{path} AS path", f"{stamp} AS stamp", "unix_micros(pulled_at) AS pull")
+        landed.selectExpr(
+            f"{_PATH} AS path", f"{_STAMP} AS stamp", "unix_micros(pulled_at) AS pull"
+        )
         .groupBy("path", "stamp")
         .agg(F.sort_array(F.collect_set("pull")))
     )
@@ -46,8 +47,21 @@ def current_files(landed: DataFrame, known: Collection[LandedFile] = ()) -> froz
     return frozenset(by_path.values())
 
 
+def of_files(landed: DataFrame, files: Collection[LandedFile]) -> DataFrame:
+    """The rows that each of ``files`` has of its listed pulls. No other file is opened."""
+    if not files:
+        return landed.where("false")
+    parts = ", ".join(f"xxhash64({file.stamp}L, {pull}L)" for file in files for pull in file.pulls)
+    opened = landed.where(f"{_STAMP} IN ({_stamps(files)})")
+    return opened.where(f"xxhash64({_STAMP}, unix_micros(pulled_at)) IN ({parts})")
+
+
 def listing_digest(spark: SparkSession, landing: str, tables: Iterable[str]) -> int:
     """A number that changes whenever a file of ``tables`` is added, removed or rewritten."""
     reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
     files = reader.load([f"{landing}/{table}.parquet" for table in tables])
     return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
+
+
+def _stamps(files: Iterable[LandedFile]) -> str:
+    return ", ".join(f"{file.stamp}L" for file in files)

@@ -154,12 +154,14 @@ def widen_context(alerts: DataFrame) -> DataFrame:
     """Replace ``alert_context`` by one column for each key that any of the contexts has.
 
     Documented measures keep their type. All else is text, so that a column's type never depends on
-    which pulls happened to be read together. Keys that differ only in spelling share a column, where
-    the first in code point order wins. A value that loses so, or that does not fit its column's type,
-    is kept in the map ``other_context``.
+    which pulls happened to be read together. Keys that differ only in spelling share a column,
+    where the first in code point order wins. A value that loses so, or that does not fit its
+    column's type, is kept in the map ``other_context``.
     """
     present = F.transform_values("context", lambda _, value: null_if_in(value, MISSING))
-    parsed = materialize(with_context_map(alerts).withColumn("context", present).drop("alert_context"))
+    parsed = materialize(
+        with_context_map(alerts).withColumn("context", present).drop("alert_context")
+    )
     keys = parsed.select(F.explode(F.map_keys("context")).alias("key")).distinct()
     named = sorted(keys.select(context_column_name(keys.key), "key").collect())
 
@@ -176,7 +178,9 @@ def widen_context(alerts: DataFrame) -> DataFrame:
         columns[name] = F.coalesce(*values)
     entries = F.array(*[one.cast("struct<key: string, value: string>") for one in unplaced])
     others = F.array_compact(entries.cast("array<struct<key: string, value: string>>"))
-    return parsed.withColumns({**columns, "other_context": F.map_from_entries(others)}).drop("context")
+    return parsed.withColumns(
+        {**columns, "other_context": F.map_from_entries(others)}
+    ).drop("context")
 
 
 def staged_alerts(feed: DataFrame) -> DataFrame:

@@ -122,7 +122,8 @@ def stage_os_lifecycle(
 ) -> DataFrame:
     """Stage desktop and server releases, expanded over editions and long-term support.
 
-    A product whose document is missing or broken gives no rows, and keeps those it has in the table.
+    A product whose document is missing or broken gives no rows, and keeps those it has in the
+    table.
     """
     return OS_LIFECYCLE.run_alone(spark, landing, warehouse).drop("pulled_at")
 

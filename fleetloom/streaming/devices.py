@@ -62,7 +62,8 @@ def stream_device_latest(
 ) -> DataFrame:
     """Keep each device's newest record in 'live.devices', in whatever order the records arrive.
 
-    Devices are filed by a hash of their uid, and a batch rewrites only the folders it has devices of.
+    Devices are filed by a hash of their uid, and a batch rewrites only the folders it has devices
+    of.
     """
     job = StreamJob("device_latest", Warehouse(spark, warehouse), pace)
     bucket = F.pmod(F.hash("uid"), F.lit(_DEVICE_BUCKETS))

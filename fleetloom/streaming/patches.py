@@ -40,7 +40,8 @@ def stream_patch_failure_notices(
 ) -> DataFrame:
     """Append one notice per failed patch to 'live.patch_failure_notices', for a ticket queue.
 
-    It has the facts of the first copy that reports the failure on time, however late that pull lands.
+    It has the facts of the first copy that reports the failure on time, however late that pull
+    lands.
     """
     job = StreamJob("patch_failure_notices", Warehouse(spark, warehouse), pace)
     table = job.warehouse.table("live.patch_failure_notices")
@@ -113,9 +114,9 @@ def stream_patch_failure_streaks(
 ) -> DataFrame:
     """Keep in 'live.patch_streaks' every run of three or more failed patches on a device.
 
-    A delayed event takes its place by time, and so may lengthen, end or split a stored streak. Events
-    are filed by day, and runs of failures by the day of the success that closed them. So a batch reads
-    only the days from its earliest event on, and the runs that are still open.
+    A delayed event takes its place by time, and so may lengthen, end or split a stored streak.
+    Events are filed by day, and runs of failures by the day of the success that closed them. So a
+    batch reads only the days from its earliest event on, and the runs that are still open.
     """
     job = StreamJob("patch_failure_streaks", Warehouse(spark, warehouse), pace)
     events = job.warehouse.table("live.patch_streak_events", Filing(utc_day("activity_date")))

@@ -1,6 +1,7 @@
 """What a stream remembers per key. It is kept in RocksDB and never expires.
 
-So a batch costs only the look-ups of its own keys, and a repeat is recognised however late it comes.
+So a batch costs only the look-ups of its own keys, and a repeat is recognised however late it
+comes.
 """
 
 from collections.abc import Iterator, Sequence
@@ -21,7 +22,7 @@ _starting = Lock()
 
 @contextmanager
 def state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams started within this keep their state in RocksDB, unless the session chose otherwise."""
+    """Streams started within this keep their state in RocksDB, unless the session says not to."""
     with _starting:
         unset = [key for key in _ON_DISK if spark.conf.get(key, None) is None]
         try:
@@ -52,6 +53,6 @@ def first_deliveries(events: DataFrame) -> DataFrame:
 
 
 def latest_so_far(copies: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """For each ``key`` that a batch touches, its greatest copy in ``order`` of all batches so far."""
+    """For each ``key`` that a batch touches, its greatest copy in ``order`` of any batch."""
     winner = F.max_by(F.struct(*copies.drop(key).columns), F.struct(*order))
     return copies.groupBy(key).agg(winner.alias("_latest")).select(key, "_latest.*")

@@ -4,6 +4,7 @@ from datetime import date
 from itertools import count
 
 from fleetloom.marts.overview import device_overview
+from fleetloom.marts.timeline import device_timeline
 from fleetloom.reports.activity import job_run_outcomes, technician_time_by_site
 from fleetloom.reports.patches import (
     alerts_around_patches,
@@ -15,7 +16,7 @@ from fleetloom.reports.patches import (
     patch_text_parse,
     patch_top_errors,
 )
-from tests.support.landing import alert, at, device, event, millis, seconds
+from tests.support.landing import alert, at, device, event, millis
 
 _numbers = count()
 
@@ -43,7 +44,9 @@ def test_a_sitting_outlasts_thirty_minutes_and_work_elsewhere(landing, report):
     landing.add(
         "activity_logs",
         *[
-            event(f"{n}", category="remote", site={"id": site}, user_info={"id": user}, date_s=second)
+            event(
+                f"{n}", category="remote", site={"id": site}, user_info={"id": user}, date_s=second
+            )
             for n, (site, user, second) in enumerate(work)
         ],
     )
@@ -52,7 +55,9 @@ def test_a_sitting_outlasts_thirty_minutes_and_work_elsewhere(landing, report):
 
 def test_patch_texts_give_the_last_kb_and_untrimmed_lines(landing, report):
     result = "HResult : 0x80A\nUpdate Source : WSUS\nMessage Text : no room\r\nmore"
-    landing.add("activity_logs", install(False, title="Big Fix (KB1) (KB22)", result=result), event("z"))
+    landing.add(
+        "activity_logs", install(False, title="Big Fix (KB1) (KB22)", result=result), event("z")
+    )
     columns = ["patch_title", "kb_id", "hresult", "update_source", "message_text"]
     assert report(patch_text_parse, *columns) == [
         (None,) * 5,
@@ -65,7 +70,9 @@ def test_outcomes_by_kb_ignore_unknown_results_and_negative_times(landing, repor
     landing.add(
         "activity_logs",
         *[
-            install(ok, title="Fix (KB1)", patch_install_start=0, patch_install_end=60_000 * minutes)
+            install(
+                ok, title="Fix (KB1)", patch_install_start=0, patch_install_end=60_000 * minutes
+            )
             for ok, minutes in attempts
         ],
         event("bare", device_id=None),
@@ -122,14 +129,24 @@ def test_alerts_count_up_to_a_day_from_an_install_but_not_at_its_instant(landing
     landing.add("activity_logs", install(True), install(True), install(False), install(True, pc=2))
     times = [millis(-1) - 1, millis(-1), millis(), millis() + 1, millis(1), millis(1) + 1]
     source = {"device_uid": "pc 1"}
-    landing.add("alert_feed", *[alert(f"{n}", timestamp_ms=n, alert_source_info=source) for n in times])
+    landing.add(
+        "alert_feed", *[alert(f"{n}", timestamp_ms=n, alert_source_info=source) for n in times]
+    )
     assert report(alerts_around_patches) == [("fix", 3, 2, 4, 2)]
 
 
 def test_the_maintenance_window_is_half_open_in_local_summer_time(landing, report):
     zones = {"pc 1": "Europe/Berlin", "pc 2": "UTC"}
-    landing.add("device_snapshots", *[device(uid, udf={"udf10": zone}) for uid, zone in zones.items()])
-    starts = [millis(hours=21) - 1, millis(hours=21), millis(), millis(hours=3) - 1, millis(hours=3)]
+    landing.add(
+        "device_snapshots", *[device(uid, udf={"udf10": zone}) for uid, zone in zones.items()]
+    )
+    starts = [
+        millis(hours=21) - 1,
+        millis(hours=21),
+        millis(),
+        millis(hours=3) - 1,
+        millis(hours=3),
+    ]
     installs = [install(True, patch_install_start=start) for start in starts]
     others = [install(True, pc=pc, patch_install_start=millis()) for pc in (2, 3)]
     landing.add("activity_logs", *installs, *others, install(True))
@@ -139,7 +156,9 @@ def test_the_maintenance_window_is_half_open_in_local_summer_time(landing, repor
 def test_the_overview_counts_each_event_and_alert_once(landing, report):
     landing.add("device_snapshots", device("busy", id=9), device("busy", 1), device("idle", id=2))
     events = [install(False), install(None), event("job", 3, category="job"), install(True, pc=9)]
-    landing.add("activity_logs", *events, *events, event("undated", category="remote", date_s=10**13))
+    landing.add(
+        "activity_logs", *events, *events, event("undated", category="remote", date_s=10**13)
+    )
     source = {"alert_source_info": {"device_uid": "busy"}}
     alerts = [alert("a", **source), alert("a", feed="resolved", **source), alert("b", 2, **source)]
     landing.add("alert_feed", *alerts)
@@ -147,3 +166,21 @@ def test_the_overview_counts_each_event_and_alert_once(landing, report):
         ("busy", 2, 1, 1, 1, at(3), 2, 1, at(2)),
         ("idle", 0, 0, 0, 0, None, 0, 0, None),
     ]
+
+
+def test_the_timeline_carries_open_alerts_and_the_last_patch_over_days(landing, report):
+    landing.add("device_snapshots", device("pc", deleted=True))
+    landing.add("activity_logs", event("b", 1), event("B", 1), event("job", 3, category="job"))
+    source = {"alert_source_info": {"device_uid": "pc"}, "resolved": True}
+    landing.add(
+        "alert_feed", alert("long", resolved_on=millis(5), **source), alert("brief", 1, **source)
+    )
+    assert report(device_timeline, "seq", "kind", "entry_id", "open_alerts", "last_patch_id") == [
+        (1, "alert_raised", "long", 1, None),
+        (2, "activity", "B", 1, "B"),
+        (3, "activity", "b", 1, "b"),
+        (4, "alert_raised", "brief", 2, "b"),
+        (5, "alert_resolved", "brief", 1, "b"),
+        (6, "activity", "job", 1, "b"),
+        (7, "alert_resolved", "long", 0, "b"),
+    ]

@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from fleetloom.functions.alerts import COMPETITOR_ALERTS
 from fleetloom.reports.alert_contents import (
     alert_class_measures,
     alert_monitor_source,
@@ -17,8 +18,9 @@ from fleetloom.reports.alert_trends import (
     alert_storms,
     disk_full_forecast,
 )
+from fleetloom.reports.availability import site_availability
 from fleetloom.staging.alerts import resolved_alert_page_cut
-from tests.support.landing import alert, at, millis
+from tests.support.landing import alert, at, device, millis
 
 DISK = {"@class": "perf_disk_usage_ctx", "diskName": "drive C:", "totalVolume": 800}
 
@@ -27,11 +29,19 @@ def on(device: str | None, site: str = "site") -> dict:
     return {"alert_source_info": {"device_uid": device, "site_uid": site}}
 
 
+def said(status: str, message: str) -> dict:
+    return {"samples": {"Status": status, "ALERT": message, "status": "a later one is not read"}}
+
+
 def test_a_listing_ends_at_its_first_page_that_is_more_than_five_days_old(landing, report):
     raised = [millis(-30), millis(5, milliseconds=999), None, millis(5) - 1, millis(10)]
-    pages = [alert("a", 10, feed="resolved", page_no=n, timestamp_ms=ms) for n, ms in enumerate(raised)]
+    pages = [
+        alert("a", 10, feed="resolved", page_no=n, timestamp_ms=ms) for n, ms in enumerate(raised)
+    ]
     landing.add("alert_feed", *pages, pages[0], pages[4] | {"account_uid": "other"})
-    assert report(resolved_alert_page_cut, "account_uid", "page_no", "alerts", "newest_alert", "kept") == [
+    assert report(
+        resolved_alert_page_cut, "account_uid", "page_no", "alerts", "newest_alert", "kept"
+    ) == [
         ("firm", 0, 1, at(-30), True),
         ("firm", 1, 1, at(5), True),
         ("firm", 2, 1, None, True),
@@ -41,6 +51,30 @@ def test_a_listing_ends_at_its_first_page_that_is_more_than_five_days_old(landin
     ]
 
 
+def test_each_monitor_rule_comes_before_the_next(landing, report):
+    stopped = {"status": "STOPPED", "serviceName": "Print Spooler Service"}
+    expected = [
+        ({"@class": "online_offline_status_ctx", "x": "Sophos"}, "Offline Alert"),
+        (DISK | {"x": "Sophos"}, "Disk Usage High"),
+        ({"@class": "perf_resource_usage_ctx", "x": "Sophos"}, "CPU High"),
+        (stopped | {"x": "by Sophos."}, "Sophos Automation Failed"),
+        (stopped | said("Manual Maintenance", "sophos Sophosx"), "Printspooler Stopped"),
+        (said("Manual Maintenance", "public profile is disabled"), "Backup Failed"),
+        (said("Domain Zone DISABLED!", "rmm"), "Windows Firewall Disabled"),
+        (said("webremote", "private domain profile is disabled"), "Windows Firewall Disabled"),
+        (said("no WebRemote RMM", "public profile is disabled now"), "WebRemote Error"),
+        (said("an RMM", "opendns"), "Competitor RMM Found"),
+        (said("Atera Agent is not running.", "opendns"), "Competitor RMM Found"),
+        *[(said("wsus", message), "Competitor RMM Found") for message in COMPETITOR_ALERTS],
+        (said("wsus rmms", "xOpenDNS"), "OpenDNS Automation Failed"),
+        (said("bad WSUS", "healthy"), "WSUS Misconfigured"),
+        (said("Healthy opendns", "wsus"), None),
+        ('{"x": "Sophos"', None),
+    ]
+    landing.add("alert_feed", *[alert(f"{n:02}", 0, one) for n, (one, _) in enumerate(expected)])
+    assert [source for _, source in report(alert_monitor_source)] == [name for _, name in expected]
+
+
 def test_normalised_alerts_get_defaults_whole_seconds_and_short_diagnostics(landing, report):
     done = {"feed": "resolved", "resolved_by": "me", "resolved_on": millis(1) + 999}
     long = alert("long", diagnostics="a\r\n" + "😀" * 600, autoresolve_mins=5, **done)
@@ -79,14 +113,19 @@ def test_status_lines_keep_plain_tokens_in_written_order(landing, report):
     samples = {"status": " Down, É-1. ", "Status": "alert", "path": "C:\\", "": "Last"}
     contexts = {"full": {"samples": samples}, "none": {"samples": {"alert": "50%"}}, "bare": {}}
     landing.add("alert_feed", *[alert(uid, context=one) for uid, one in contexts.items()])
-    assert report(alert_status_tokens) == [("full", "down, é-1. - status - path - last"), ("none", "")]
+    assert report(alert_status_tokens) == [
+        ("full", "down, é-1. - status - path - last"),
+        ("none", ""),
+    ]
 
 
 def test_only_a_missing_list_of_responses_gets_a_placeholder(landing, report):
     early = {"action_time": millis() - 5, "action_type": "MAIL"}
     lists = {"some": [early, early, None, {"action_time": 10**17}], "empty": [], "missing": None}
     landing.add("alert_feed", *[alert(uid, response_actions=one) for uid, one in lists.items()])
-    assert report(alert_response_actions, "alert_uid", "action_no", "is_placeholder", "delay_ms") == [
+    assert report(
+        alert_response_actions, "alert_uid", "action_no", "is_placeholder", "delay_ms"
+    ) == [
         ("missing", 0, True, None),
         ("some", 0, False, -5),
         ("some", 1, False, -5),
@@ -96,7 +135,9 @@ def test_only_a_missing_list_of_responses_gets_a_placeholder(landing, report):
 
 
 def test_resolution_times_leave_out_alerts_resolved_before_they_were_raised(landing, report):
-    resolved = [alert(f"a{n}", resolved=True, resolved_on=millis(minutes=n)) for n in (-1, 0, 10, 50)]
+    resolved = [
+        alert(f"a{n}", resolved=True, resolved_on=millis(minutes=n)) for n in (-1, 0, 10, 50)
+    ]
     landing.add("alert_feed", *resolved, alert("open", priority="nan", resolved_on=millis(1)))
     assert report(alert_resolution_times) == [(None, None, 5, 4, 3, 20.0, 10.0, pytest.approx(42))]
 
@@ -139,7 +180,29 @@ def test_a_forecast_needs_three_readings_over_a_day_and_a_falling_line(landing,
             for day, free in series.items()
         ],
     )
-    assert report(disk_full_forecast, "device_uid", "slope_per_day", "fitted_percent", "days_to_full") == [
+    assert report(
+        disk_full_forecast, "device_uid", "slope_per_day", "fitted_percent", "days_to_full"
+    ) == [
         pytest.approx(("falling", -10, 30, 3)),
         pytest.approx(("steady", 0, 10, None)),
     ]
+
+
+def test_uptime_counts_overlaps_once_and_splits_at_moves_and_months(landing, report):
+    records = [device("pc", -2), device("pc", 2, site_uid="new"), device("gone", -2, deleted=True)]
+    landing.add("device_snapshots", *records)
+    offline = {"@class": "online_offline_status_ctx"}
+    landing.add(
+        "alert_feed",
+        *[
+            alert(f"{start}", start, offline, resolved=True, resolved_on=millis(end), **on("pc"))
+            for start, end in [(-9, -1.5), (-0.5, 0.5), (0, 1), (1.5, 1.25)]
+        ],
+        alert("still open", 5, offline, **on("pc")),
+    )
+    day = 86_400_000
+    assert report(site_availability, clock=at(6)) == [
+        ("new", date(2025, 6, 1), 1, 4 * day, day, 0.75),
+        ("site", date(2025, 5, 1), 1, 2 * day, day, 0.5),
+        ("site", date(2025, 6, 1), 1, 2 * day, day, 0.5),
+    ]

@@ -1,4 +1,4 @@
-"""Device and release reports at their boundaries and ties, with expected rows worked out by hand."""
+"""Device and release reports at their boundaries and ties, with rows worked out by hand."""
 
 from datetime import date, timedelta
 
@@ -32,7 +32,9 @@ def windows(uid: str, build: str, name: str = "10 Pro", **fields) -> dict:
 
 
 def patches(installed: int, pending: int) -> dict:
-    return {"patch_management": {"patches_installed": installed, "patches_approved_pending": pending}}
+    return {
+        "patch_management": {"patches_installed": installed, "patches_approved_pending": pending}
+    }
 
 
 def test_each_record_is_parsed_once(landing, report):
@@ -40,7 +42,14 @@ def test_each_record_is_parsed_once(landing, report):
     landing.add("device_snapshots", server, server, device("blank"))
     assert [row[2:] for row in report(device_os_parse)] == [
         (None, None, "Unknown", None, False, None),
-        ("Microsoft Windows Server 2012 R2 Standard", "6.3.9600", "Microsoft", "Standard", False, "2012 R2"),
+        (
+            "Microsoft Windows Server 2012 R2 Standard",
+            "6.3.9600",
+            "Microsoft",
+            "Standard",
+            False,
+            "2012 R2",
+        ),
     ]
 
 
@@ -89,7 +98,9 @@ def test_churn_tells_returning_devices_from_new_ones(landing, report):
 
 def test_an_unknown_flag_ends_a_wait_for_a_restart_but_a_missed_pull_does_not(landing, report):
     flags = {0: True, 2: True, 3: None, 4: True, 5: False, 6: True, 7: True}
-    records = [device("a", day, reboot_required=flag, site_uid=f"s{day}") for day, flag in flags.items()]
+    records = [
+        device("a", day, reboot_required=flag, site_uid=f"s{day}") for day, flag in flags.items()
+    ]
     landing.add("device_snapshots", *records, records[3], device("b", 1))
     assert report(reboot_pending_streaks) == [
         ("a", at(0), at(2), 2, at(3), "s2"),
@@ -116,7 +127,9 @@ def test_cycles_and_products_keep_their_place_in_the_feed(landing, report):
     cycles = [{"cycle": "2008-R2-SP1", "releaseLabel": "2008 R2"}, {"cycle": "23H2"}]
     desktop = [{"cycle": "10-iot", "releaseLabel": "10 (E) IoT"}]
     products = feed("all", ["b", None, "b"])
-    landing.add("lifecycle_feeds", feed("windows-server", cycles), feed("windows", desktop), products)
+    landing.add(
+        "lifecycle_feeds", feed("windows-server", cycles), feed("windows", desktop), products
+    )
     columns = ["is_server", "item_no", "service_pack", "os_release_edition", "release_info"]
     assert report(lifecycle_release_parse, *columns) == [
         (False, 0, None, "IoT", "10"),
@@ -152,7 +165,9 @@ def test_notices_name_the_system_of_desktops_at_or_below_its_ended_build(landing
         windows("server", "10.0.900", device_type={"category": "Server"}),
         windows("deleted", "10.0.900", deleted=True),
     )
-    assert report(lifecycle_build_picks, "os_number", "list_rank", "release_name") == [("10", 2, "21H1")]
+    assert report(lifecycle_build_picks, "os_number", "list_rank", "release_name") == [
+        ("10", 2, "21H1")
+    ]
     assert report(advisory_affected_devices, "uid") == [("build 1000",), ("build 900",)]
     assert report(client_upgrade_notices, "site_uid", "notice") == [
         (
@@ -175,7 +190,9 @@ def test_exposure_bands_and_the_key_on_which_a_match_fails(landing, report):
         "os_release_edition": windows("d", "10.0.1", "10 Enterprise"),
         "os_is_lts": windows("e", "10.0.1", "10 Pro LTSC"),
     }
-    landing.add("device_snapshots", *[windows(f"{n}", f"10.0.{n}") for n in days], *unmatched.values())
+    landing.add(
+        "device_snapshots", *[windows(f"{n}", f"10.0.{n}") for n in days], *unmatched.values()
+    )
     assert report(eol_exposure_by_site, "band", "devices", "servers") == [
         ("ended", 1, 0),
         ("later", 1, 0),

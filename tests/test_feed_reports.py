@@ -16,7 +16,9 @@ from tests.support.landing import ASSET_HEADER, alert, at, device, event, export
 
 
 def assets(*records: dict) -> dict:
-    lines = (",".join(str(one.get(name, "")) for name in ASSET_HEADER.split(",")) for one in records)
+    lines = (
+        ",".join(str(one.get(name, "")) for name in ASSET_HEADER.split(",")) for one in records
+    )
     return export("\n".join([ASSET_HEADER, *lines]))
 
 
@@ -25,7 +27,9 @@ def test_a_feed_that_has_wholly_stopped_or_never_started_stands_out(landing, rep
     landing.add("site_pages", page({}, 60))
     landing.add("alert_feed", alert("a", 59))
     landing.add("activity_logs", event("e", 59.5))
-    assert report(feed_freshness, "source", "account_uid", "pulls", "sound_pulls", "hours_behind") == [
+    assert report(
+        feed_freshness, "source", "account_uid", "pulls", "sound_pulls", "hours_behind"
+    ) == [
         ("account_pages", "firm", 0, 0, None),
         ("activity_logs", None, 1, 1, 12.0),
         ("alert_feed", "firm", 1, 1, 24.0),
@@ -72,7 +76,9 @@ def test_site_counts_are_compared_only_in_pulls_that_both_feeds_have(landing, re
 
 def test_serials_match_within_an_account_whatever_their_case(landing, report):
     serials = {"a": " s1", "b": "S2", "c": "s2", "d": "S3", "e": "null"}
-    landing.add("asset_exports", assets(*[{"uid": uid, "Serial": one} for uid, one in serials.items()]))
+    landing.add(
+        "asset_exports", assets(*[{"uid": uid, "Serial": one} for uid, one in serials.items()])
+    )
     records = [device(uid, udf={"udf1": serial}) for uid, serial in zip("xyz", ["S1 ", "S2", "S3"])]
     landing.add("device_snapshots", *records[:2], records[2] | {"account_uid": "other"})
     assert report(asset_device_reconciliation) == [
@@ -84,7 +90,13 @@ def test_serials_match_within_an_account_whatever_their_case(landing, report):
 
 
 def test_a_column_has_a_type_only_if_all_its_filled_values_do(landing, report):
-    first = {"Cost": "1", "MemoryGb": "-8", "Type": "TRUE", "Purchased": "2024-02-29", "Serial": " 1"}
+    first = {
+        "Cost": "1",
+        "MemoryGb": "-8",
+        "Type": "TRUE",
+        "Purchased": "2024-02-29",
+        "Serial": " 1",
+    }
     second = {"Cost": "2.5", "Type": "false", "Expires": "2025-02-29"}
     landing.add("asset_exports", assets(first, second))
     found = report(asset_column_types, "column_name", "inferred_type", "filled_values")
@@ -127,7 +139,9 @@ def test_growth_skips_pulls_without_a_count_and_no_limit_has_no_share(landing, r
         {"devicesStatus": {"numberOfDevices": devices}, "descriptor": {"deviceLimit": limit}}
         for devices, limit in [(8, 10), (None, 10), (12, 10), (11, 0)]
     ]
-    landing.add("account_pages", *[page(one, day) for day, one in enumerate(bodies)], page(bodies[3]))
+    landing.add(
+        "account_pages", *[page(one, day) for day, one in enumerate(bodies)], page(bodies[3])
+    )
     assert report(account_license_usage, "pulled_at", "free_seats", "used_share", "growth") == [
         (at(0), 2, 0.8, None),
         (at(1), None, None, None),

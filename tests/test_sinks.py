@@ -11,9 +11,11 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.dedupe import latest
 from fleetloom.session import materialize, shared_folder
+from fleetloom.sinks.compaction import compact, file_sizes
 from fleetloom.sinks.publish import publish_to_catalog, publish_to_database
 from fleetloom.sinks.snapshots import FILE_TYPES, Receipt, Source
 from fleetloom.sinks.tables import Filing
+from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.arrivals import LandedFile
 from fleetloom.sources.landing import read_landed
 from tests.support.faults import files_below
@@ -78,12 +80,35 @@ def test_compacting_leaves_one_folder_per_day_and_the_same_rows(spark, warehouse
         added = [(batch, day and date(2025, 6, day)) for day in days]
         table.append(spark.createDataFrame(added, "batch int, day date"), {"batch": batch})
     before = rows(table.read())
-    warehouse.table("test.days").compact()
+    compact(warehouse.table("test.days"))
     assert (len(table.folders()), table.progress()) == (folders, {"batch": 2})
-    assert rows(table.read()) == before and table.compact() == 0
+    assert rows(table.read()) == before and compact(table) == 0
     assert not by_day or table.read_from(date(2025, 6, 2)).count() == 3
 
 
+def test_compacting_meets_the_file_size_and_keeps_the_old_rows_if_any_differs(spark, warehouse):
+    table = warehouse.table("test.texts")
+    table.append(spark.range(0, 30_000, 1, 12).selectExpr("sha2(string(id), 256) AS text"))
+    before = table.folders()
+    with patch.object(type(table.read()), "repartitionById", lambda frame, *_: frame.limit(5)):
+        with pytest.raises(RuntimeError, match="same rows"):
+            compact(table)
+    assert table.folders() == before
+    [(_, size)] = file_sizes(spark, before).values()
+    assert compact(table, size / 2**20 / 2.5) == 30_000
+    assert file_sizes(spark, table.folders())[""][0] == 3
+
+
+def test_a_job_frees_only_what_it_has_written_itself(spark, warehouse):
+    Warehouse(spark, warehouse.root.path).table("test.numbers").replace(spark.range(1))
+    table = warehouse.table("test.numbers")
+    of_an_earlier_job = table.folders()
+    for size in (2, 3, 4):
+        table.replace(spark.range(size))
+    assert table.free_superseded() == of_an_earlier_job
+    assert len(table.location.names("write-*")) == 2 and table.read().count() == 4
+
+
 def test_of_two_racing_writers_the_slower_is_refused(spark, warehouse):
     table = warehouse.table("test.numbers")
     table.replace(spark.range(1))

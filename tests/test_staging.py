@@ -86,7 +86,9 @@ def test_a_page_that_is_replaced_by_its_retry_is_staged(landing, run, in_place):
     good, failed = page({"name": "good"}), page(None, http_status=502)
     first = landing.add("account_pages", good, failed)
     run(stage_account)
-    second = landing.add("account_pages", good, failed | {"http_status": 200, "body": '{"name":"retry"}'})
+    second = landing.add(
+        "account_pages", good, failed | {"http_status": 200, "body": '{"name":"retry"}'}
+    )
     first.unlink()
     if in_place:
         second.rename(first)
@@ -147,7 +149,9 @@ def test_other_parameters_stage_a_used_warehouse_again(landing, warehouse, run):
     ],
     ids=["quarantine", "publish", "commit"],
 )
-def test_any_failed_step_leaves_the_table_and_the_next_run_catches_up(landing, warehouse, run, fault):
+def test_any_failed_step_leaves_the_table_and_the_next_run_catches_up(
+    landing, warehouse, run, fault
+):
     landing.add("account_pages", page({"name": "old"}))
     run(stage_account)
     landing.add("account_pages", page({"name": "new"}, 1))
@@ -261,7 +265,9 @@ def test_every_context_key_gets_a_column_and_no_value_is_lost(landing, warehouse
     many = {f"key{n}": n for n in range(300)}
     landing.add("alert_feed", alert("odd", context=odd), alert("many", context=many))
     run(stage_alerts)
-    stored = {row.alert_uid: row.asDict() for row in warehouse.table("staging.alerts").read().collect()}
+    stored = {
+        row.alert_uid: row.asDict() for row in warehouse.table("staging.alerts").read().collect()
+    }
     assert {key: int(stored["many"][f"alert_context_{key}"]) for key in many} == many
     names = ["class", "free_space", "percentage", "last_triggered"]
     assert [stored["odd"][f"alert_context_{name}"] for name in names] == ["x", 77.0, 88.0, None]
@@ -272,9 +278,13 @@ def test_a_broken_product_keeps_its_releases_while_the_other_is_updated(landing,
     def listing(build: str) -> list[dict]:
         return [{"cycle": "1", "releaseLabel": "1 (E)", "latest": build}]
 
-    landing.add("lifecycle_feeds", feed("windows", listing("a")), feed("windows-server", listing("s")))
+    landing.add(
+        "lifecycle_feeds", feed("windows", listing("a")), feed("windows-server", listing("s"))
+    )
     run(stage_os_lifecycle)
-    landing.add("lifecycle_feeds", feed("windows", listing("b"), 1), feed("windows-server", "[{", 1))
+    landing.add(
+        "lifecycle_feeds", feed("windows", listing("b"), 1), feed("windows-server", "[{", 1)
+    )
     assert set(rows(run(stage_os_lifecycle), "os_build")) == {("b",)}
     assert set(rows(warehouse.table("staging.os_lifecycle").read(), "os_build")) == {("b",), ("s",)}
     assert warehouse.ledger_entries().where("message LIKE '%unreadable; kept%'").count() == 1
