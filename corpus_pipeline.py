@@ -1,9 +1,9 @@
 """From raw documents to packed training sequences, in five stages.
 
-Each stage takes a session, the documents its predecessor kept, and the corpus folder. All but the last
-return the columns they were given. Null and empty texts pass the toxicity filter, one of them survives
-de-duplication, and it is packed as a lone end token. Of repeated rows one stays, long texts are read
-whole, and an empty table stays empty throughout.
+Each stage takes a session, the documents its predecessor kept, and the corpus folder. All but the
+last return the columns they were given. Null and empty texts pass the toxicity filter, one of them
+survives de-duplication, and it is packed as a lone end token. Of repeated rows one stays, long
+texts are read whole, and an empty table stays empty throughout.
 """
 
 from uuid import uuid4
@@ -62,8 +62,8 @@ STAGES = [
 def run(spark: SparkSession, corpus: str, output: str | None = None) -> DataFrame:
     """Apply ``STAGES`` to the corpus folder's documents, and return the packed pieces.
 
-    Each stage is written as Parquet to a new folder of its name under ``output`` and read from there
-    by the next. Without ``output``, they go to the cluster's shared scratch folder.
+    Each stage is written as Parquet to a new folder of its name under ``output`` and read from
+    there by the next. Without ``output``, they go to the cluster's shared scratch folder.
     """
     output = output or f"{shared_folder(spark)}/corpus-{uuid4().hex}"
     docs = read_table(spark, corpus, "documents")
