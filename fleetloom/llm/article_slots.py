@@ -16,19 +16,25 @@ from fleetloom.llm.wrappers import FLOW_TAGS, MAX_WITNESSES, TEXT, Term, align,
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav noscript template".split())
 _FURNITURE_WORDS = frozenset(
     """
-    ad ads adsense advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
-    commentlist comments complementary consent contentinfo cookie cookies copyright dialog discussion
-    disqus foot footer gdpr login masthead menu modal nav navbar navigation newsletter notice pager
-    pagination popup promo rail recommended related replies reply respond search share sharing side
-    sidebar signup social sponsor sponsored subscribe toolbar topbar trending widget
+    ad adbox ads adsense adslot alert banner complementary consent contentinfo copyright dialog
+    discussion disqus foot gdpr login masthead modal nav notice pager pagination popup promo rail
+    recommended related replies reply respond responses search share sharing side sidenav signup
+    social subscribe toolbar topbar topnav trending widget
     """.split()
 )
+# These do so even within a longer word.
+_FURNITURE_STEM = re.compile(
+    "advert|breadcrumb|comment(?!ary)|cookie|footer|menu|navbar|navigation|newsletter"
+    "|sidebar|sponsor"
+)
 _HEADER_WORDS = frozenset(["header", "head", "hdr"])
 _ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 # Names such as 'has-sidebar' or 'tag-cookies' say nothing about the box that bears them.
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d[a-z])|[A-Z]+(?![a-z])")
 
+_TABLE_TAGS = frozenset(["table", "caption", "tr", "th", "td", TEXT])
+_MAX_CELL_CHARS = 100
 _MAX_LINK_SHARE = 0.7
 # Different pages that must agree before a slot's whole text counts as literal.
 _MIN_WITNESSES = 3
@@ -42,7 +48,9 @@ def article_blocks(page: Page, wrapper: Term | None) -> list[str]:
     boxes = [part for part in _landmark(parts).walk() if part.is_box and part.own_prose()]
     if not boxes:
         return []
-    body = max(boxes, key=lambda box: _promise(box, titles, parts))
+    first_title = min((number for title in titles for number in title.numbers), default=0)
+    titled = {title.parent for title in titles if not title.in_header} - {root}
+    body = max(boxes, key=lambda box: _promise(box, first_title, titled))
     numbers = sorted(number for part in _region(body) for number in _kept(part, body))
     numbers = _lead_in(body, numbers, titles, parts) + numbers
     template = {number for part in parts for number in part.literals}
@@ -52,12 +60,13 @@ def article_blocks(page: Page, wrapper: Term | None) -> list[str]:
 
 
 class _Part:
-    """A term of the page that is no furniture, beside the term of the wrapper it is ``known`` as."""
+    """A term of the page that is no furniture, and the wrapper's term it is ``known`` as."""
 
     def __init__(self, page: Page, term: Term, known: Term, parent: "_Part | None"):
         self.term, self.known, self.parent, self.tag = term, known, parent, term.tag
-        self.is_box = self.tag not in FLOW_TAGS
-        self.in_header = _is_header(term.label) or bool(parent and parent.in_header)
+        self.in_data_table = _is_data_table(term) or bool(parent and parent.in_data_table)
+        self.is_box = self.tag not in FLOW_TAGS and not self.in_data_table
+        self.in_header = _is_header(term, page.wrapper) or bool(parent and parent.in_header)
         self.in_heading = self.tag in HEADINGS or bool(parent and parent.in_heading)
         self.children = [
             _Part(page, child, match, self)
@@ -104,7 +113,7 @@ class _Part:
 
     @property
     def is_record(self) -> bool:
-        """Whether it repeats with several slots, like a comment and unlike a section or table row."""
+        """Whether it repeats with several slots, like a comment and unlike a section."""
         is_item = self.tag in ("div", "article") or (
             self.tag == "li" and any(child.is_box for child in self.children)
         )
@@ -145,20 +154,19 @@ def _landmark(parts: list[_Part]) -> _Part:
     return max(titled or single or mains or parts[:1], key=lambda part: part.prose)
 
 
-def _promise(box: _Part, titles: list[_Part], parts: list[_Part]) -> float:
-    """How much a box looks like the body of the article."""
+def _promise(box: _Part, first_title: int, titled: set[_Part]) -> float:
+    """How much a box looks like the article's body, given the boxes that hold a title."""
     score, around = box.own_prose(), list(box.lineage())
-    score *= min(1.0, box.known.count / parts[0].known.count) ** 0.25
+    score *= 1 - box.term.linked / box.term.chars
+    score *= min(1.0, box.known.count / around[-1].known.count) ** 0.25
     if any(part.is_record for part in around):
         score /= 5
     if any(_words(part.term.label) & _ARTICLE_WORDS for part in around[:2]):
         score *= 2
-    if titles:
-        title = titles[-1]
-        if max(box.numbers) < min(title.numbers):
-            score /= 5
-        elif box.parent and (title.parent is box or title.parent is box.parent is not parts[0]):
-            score *= 4
+    if max(box.numbers) < first_title:
+        score /= 5
+    if titled.intersection(around[:2]):
+        score *= 4
     return score
 
 
@@ -175,27 +183,32 @@ def _region(body: _Part) -> list[_Part]:
     if body.parent.parent and any(part.tag == "h1" for part in siblings):
         return [part for part in siblings if not part.is_box or part.term.label == body.term.label]
     is_named = body.tag == "section" or body.term.label != body.tag
-    return [part for part in siblings if part is body or is_named and part.term.label == body.term.label]
+    return [
+        part for part in siblings if part is body or is_named and part.term.label == body.term.label
+    ]
 
 
 def _kept(part: _Part, body: _Part) -> list[int]:
-    """The blocks of a part, without the records and emptied boxes that follow the running text."""
-    numbers = [] if part.children else list(part.numbers)
-    running = [one for one in part.children if one.is_paragraph or one in body.lineage()]
+    """The blocks of a part, without boxes of links and the records that follow the running text."""
+    around_body = list(body.lineage())
+    if part not in around_body:
+        return [] if part.holds_records else part.numbers
+    running = {one for one in part.children if one.is_paragraph or one in around_body}
     end = max((number for one in running for number in one.numbers), default=-1)
-    for child in part.children:
-        if child in body.lineage():
-            numbers += _kept(child, body)
-        elif child in running or child.prose and not (min(child.numbers) > end and child.holds_records):
-            numbers += child.numbers
-    return [] if part.holds_records and part not in body.lineage() else numbers
+    numbers = [number for one in running for number in _kept(one, body)]
+    for box in part.children:
+        if box not in running and box.prose > box.term.linked:
+            numbers += [] if min(box.numbers) > end and box.holds_records else box.numbers
+    return numbers
 
 
 def _lead_in(body: _Part, numbers: list[int], titles: list[_Part], parts: list[_Part]) -> list[int]:
     """The title, where it stands before the region instead of in it."""
-    if not numbers or any(set(title.numbers) & set(numbers) for title in titles):
+    if not numbers or set(numbers).intersection(n for title in titles for n in title.numbers):
         return []
-    headings = {n: part for part in parts if part.tag in HEADINGS and part.prose for n in part.numbers}
+    headings = {
+        n: part for part in parts if part.tag in HEADINGS and part.prose for n in part.numbers
+    }
     if numbers[0] in headings:
         return []
     for number in sorted(headings, reverse=True):
@@ -209,21 +222,34 @@ def _lead_in(body: _Part, numbers: list[int], titles: list[_Part], parts: list[_
 
 
 def _is_furniture(term: Term, page: Term) -> bool:
-    """Whether a term is marked as furniture, and is not just a frame around title and article."""
-    if not _is_marked(term.label):
-        return False
+    return _is_marked(term.label) and not _frames_article(term, page)
+
+
+def _is_header(term: Term, page: Term) -> bool:
+    is_named = not _HEADER_WORDS.isdisjoint(_words(term.label))
+    return term.tag == "header" or (is_named and not _frames_article(term, page))
+
+
+def _frames_article(term: Term, page: Term) -> bool:
+    """Whether a box holds the article whatever it is called, like a form around a whole page."""
+    tags = {one.tag for one in term.walk()}
     holds_most = 2 * (term.chars - term.linked) > page.chars - page.linked
-    return not (holds_most and any(one.tag in ("h1", "main") for one in term.walk()))
+    return "main" in tags or ("h1" in tags and (holds_most or term.tag == "article"))
 
 
-@lru_cache(maxsize=4096)
-def _is_marked(label: str) -> bool:
-    tag = label.partition(" ")[0]
-    return tag in _FURNITURE_TAGS or label.endswith(HIDDEN) or bool(_words(label) & _FURNITURE_WORDS)
+def _is_data_table(term: Term) -> bool:
+    """Whether this is a table of short plain cells, rather than one that lays out the page."""
+    return term.tag == "table" and all(
+        one.tag in _TABLE_TAGS and (one.children or one.chars <= _MAX_CELL_CHARS * one.count)
+        for one in term.walk()
+    )
 
 
-def _is_header(label: str) -> bool:
-    return not _HEADER_WORDS.isdisjoint(_words(label))
+@lru_cache(maxsize=4096)
+def _is_marked(label: str) -> bool:
+    if label.partition(" ")[0] in _FURNITURE_TAGS or label.endswith(HIDDEN):
+        return True
+    return any(word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word) for word in _words(label))
 
 
 @lru_cache(maxsize=4096)

@@ -15,8 +15,10 @@ HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
 # Tags that start a block of text. Any other runs inline, unless it is a custom element.
 _BLOCK_TAGS = FLOW_TAGS | frozenset(
-    """address article aside center details dialog div fieldset footer form header hgroup legend main
-    menu nav noscript section summary table td template th tr""".split()
+    """
+    address article aside center details dialog div fieldset footer form header hgroup legend main
+    menu nav noscript section summary table td template th tr
+    """.split()
 )
 # Inline tags whose content is no reading text, and those that have no content.
 _SILENT_TAGS = frozenset("audio button canvas iframe object select svg video".split())
@@ -55,7 +57,7 @@ class Block(NamedTuple):
 
 
 class Page:
-    """The ``blocks`` of a page in order, and the ``wrapper`` that its own token stream folds into."""
+    """The ``blocks`` of a page in order, and the ``wrapper`` that its tokens fold into."""
 
     def __init__(self, html: str):
         self.blocks: list[Block] = []
@@ -65,7 +67,7 @@ class Page:
         self._text: list[str] = []
         self._linked = 0
         self._in_link = self._after_break = False
-        self._muted: list[str] = []
+        self._muting_tag, self._muted = "", 0
 
         parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
         self._add_text(parts[0])
@@ -87,7 +89,7 @@ class Page:
     def _add_tag(self, tag: str, closes: bool, attributes: str) -> None:
         if tag in _BLOCK_TAGS or "-" in tag:
             self._end_block()
-            self._muted.clear()
+            self._muted = 0
             if closes:
                 self._close(tag)
             else:
@@ -98,10 +100,10 @@ class Page:
             self._text.append(" ")
             self._after_break = True
         elif self._muted:
-            if tag == self._muted[0]:
-                self._muted = self._muted[1:] if closes else [*self._muted, tag]
+            if tag == self._muting_tag:
+                self._muted += -1 if closes else 1
         elif not closes and _mutes(tag, attributes):
-            self._muted = [tag]
+            self._muting_tag, self._muted = tag, 1
         elif tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
 
@@ -111,7 +113,7 @@ class Page:
             self._close_from(len(self._open) - 1)
         if tag in _IMPLIED_ENDS:
             ended, scope = _IMPLIED_ENDS[tag]
-            for depth in range(len(self._open) - 1, 0, -1):
+            for depth in range(len(self._open) - 1, 0, -1)[:_MAX_DEPTH]:
                 if self._open[depth][0] in scope:
                     break
                 if self._open[depth][0] in ended:
@@ -153,9 +155,12 @@ class Page:
         self._text, self._linked = [], 0
 
     def _record_values(self) -> None:
-        # Copies of one article must not pass for a template, so title and longest block name a page.
+        # Copies of one article must not pass for a template, so title and longest block
+        # name a page.
         terms = list(self.wrapper.walk())
-        titles = [self.blocks[n] for one in terms if one.tag == "h1" for n in one.children[0].blocks]
+        titles = [
+            self.blocks[n] for one in terms if one.tag == "h1" for n in one.children[0].blocks
+        ]
         longest = sorted(self.blocks, key=lambda block: len(block.text))[-1:]
         witness = frozenset([sum(block.key for block in titles + longest) % 2**32])
         for term in terms:
@@ -174,7 +179,9 @@ def _label(tag: str, attributes: str) -> str:
         or values.get("aria-hidden") == "true"
         or _INVISIBLE.search(values.get("style", ""))
     )
-    return " ".join([tag, *sorted(set(_SERIAL.sub("", names).split())), *[HIDDEN] * bool(is_hidden)])
+    return " ".join(
+        [tag, *sorted(set(_SERIAL.sub("", names).split())), *[HIDDEN] * bool(is_hidden)]
+    )
 
 
 def _mutes(tag: str, attributes: str) -> bool:

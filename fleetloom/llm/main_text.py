@@ -1,8 +1,8 @@
 """Extracting the main text of web pages with a wrapper inferred from all pages of their host.
 
-Each task aligns the pages it reads into one wrapper per host (see ``wrappers``). Those are aligned in
-turn, first within salted groups and then per host, so no host's pages ever meet in one task. A second
-pass reads each page through its host's wrapper (see ``article_slots``).
+Each task aligns the pages it reads into one wrapper per host (see ``wrappers``). Those are aligned
+in turn, first within salted groups and then per host, so no host's pages ever meet in one task. A
+second pass reads each page through its host's wrapper (see ``article_slots``).
 """
 
 from collections.abc import Iterable
@@ -26,12 +26,14 @@ _HOSTS_IN_MEMORY = 256
 _PAGES_PER_TRIM = 16
 
 
-def infer_wrappers(pages: DataFrame, url_column: str = "url", html_column: str = "html") -> DataFrame:
-    """Per ``host``, its number of ``pages`` with any text and their ``wrapper``, for ``Term.loads``."""
+def infer_wrappers(
+    pages: DataFrame, url_column: str = "url", html_column: str = "html"
+) -> DataFrame:
+    """Per ``host``, its number of ``pages`` with text, and their ``wrapper`` as JSON."""
     host = url_parts(F.col(url_column))["host"]
     sources = pages.select(whole_text(host).alias("host"), whole_text(html_column).alias("html"))
     wrappers = map_batches(sources, _align_pages, _WRAPPERS)
-    for salt in (F.pmod(F.xxhash64("wrapper"), F.lit(_SALTS)), F.lit(0)):
+    for salt in (F.spark_partition_id() % _SALTS, F.lit(0)):
         grouped = wrappers.withColumn("group", F.xxhash64("host", salt))
         wrappers = map_groups(grouped, "group", _align_wrappers, _WRAPPERS, ["wrapper"])
     return wrappers
@@ -42,9 +44,10 @@ def extract_main_text(
 ) -> DataFrame:
     """Add each page's ``text``: the blocks of its article, joined by empty lines.
 
-    Null html, or html without an article, gives an empty text, and broken or very long html is read to
-    its end. Pages without a host share one wrapper, and a host's only page is judged by its own
-    markup. Copies of a page each get its text. A ``text`` column is replaced, and all others are kept.
+    Null html, or html without an article, gives an empty text, and broken or very long html is read
+    to its end. Pages without a host share one wrapper, and a host's only page is judged by its own
+    markup. Copies of a page each get its text. A ``text`` column is replaced, and all others are
+    kept.
     """
 
     def extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:

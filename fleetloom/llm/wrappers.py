@@ -1,9 +1,10 @@
 """Wrappers: union-free regular expressions over tags and text, inferred by aligning pages.
 
 This follows the idea of Crescenzi, Mecca and Merialdo (2001). One page's token stream is a wrapper
-that accepts just itself. Aligning it with the next page generalises it at each mismatch: a part that
-only one has becomes optional, one that comes again becomes a repeated group, and text that differs
-becomes a slot. Two wrappers align in the same way, so a host's pages can be taken in any grouping.
+that accepts just itself. Aligning it with the next page generalises it at each mismatch: a part
+that only one has becomes optional, one that comes again becomes a repeated group, and text that
+differs becomes a slot. Two wrappers align in the same way, so a host's pages can be taken in any
+grouping.
 """
 
 import json
@@ -14,7 +15,8 @@ from dataclasses import dataclass, field
 
 TEXT = "#text"
 
-# Tags that make up running text. Unlike layout boxes, two of them with one label play the same part.
+# Tags that make up running text. Unlike layout boxes, two of them with one label play
+# the same part.
 FLOW_TAGS = frozenset(
     f"{TEXT} p h1 h2 h3 h4 h5 h6 ul ol li dl dt dd blockquote pre figure figcaption caption".split()
 )
@@ -169,11 +171,12 @@ def trim(wrapper: Term) -> None:
 
 
 def _twin_boxes(folded: list[Term], namesakes: list[int], box: Term) -> list[int]:
-    """The places of the boxes that ``box`` repeats. Two alike boxes may be chance, three are not."""
+    """The places of the boxes that ``box`` repeats. Two alike may be chance, three are not."""
     alike = [place for place in namesakes if _same_shape(folded[place], box)]
     if alike[-2:] == [len(folded) - 2, len(folded) - 1]:
         return alike[-2:]
-    if len(alike) > 2 or (alike[-1:] == [len(folded) - 1] and (box.repeated or folded[-1].repeated)):
+    follows_one = alike[-1:] == [len(folded) - 1]
+    if len(alike) > 2 or (follows_one and (box.repeated or folded[-1].repeated)):
         return alike[-1:]
     if len(namesakes) >= _MAX_NAMESAKES:
         return [max(namesakes, key=lambda place: likeness(folded[place], box))]

@@ -17,16 +17,18 @@ from tests.support.landing import rows
 # Per layout: the page, and the markup of one paragraph and of one comment.
 LAYOUTS = {
     "semantic": (
-        """<header><h1>The Site</h1><nav>{menu}</nav></header><main><article><header><h1>{title}</h1>
-        <p>By {other}</p></header>{body}<aside>{other}</aside><section id=comments>{comments}</section>
-        </article></main><form><label>{notice}</label></form><footer><p>{notice}</p></footer>""",
+        """<header><h1>The Site</h1><nav>{menu}</nav></header><main><article>
+        <header><h1>{title}</h1><p>By {other}</p></header>{body}<aside>{other}</aside>
+        <section id=comments>{comments}</section></article></main>
+        <form><label>{notice}</label></form><footer><p>{notice}</p></footer>""",
         "<p>{}</p>",
         "<article><b>{}</b><p>{}</p></article>",
     ),
     "named": (
-        """<div class='cookie-bar'><p>{notice}</p></div><div class='page has-sidebar'><div id=menu>{menu}
-        </div><div class='post post-{serial}'><h1>{title}</h1><div class=entryContent>{body}
-        <div class='ad-slot'>{other}</div></div></div><div class=sidebar><p>{other}</p></div>
+        """<div class='cookie-bar'><p>{notice}</p></div><div class='page has-sidebar'>
+        <div id=menu>{menu}</div><div class='post post-{serial}'><h1>{title}</h1>
+        <div class=entryContent>{body}<div class='ad-slot'>{other}</div></div></div>
+        <div class=sidebar><p>{other}</p></div>
         <div class='comment-list'>{comments}</div></div><div id=footer>{other}</div>""",
         "<p>{}",
         "<div><span>{}</span><p>{}</p></div>",
@@ -57,7 +59,9 @@ NOTICE = prose(Random(0), 45)
 
 def made_up_page(layout: str, random: Random) -> tuple[str, list[str]]:
     frame, paragraph, comment = LAYOUTS[layout]
-    blocks = [prose(random, size) for size in (6, *random.choices(range(3, 70), k=random.randint(1, 7)))]
+    blocks = [
+        prose(random, size) for size in (6, *random.choices(range(3, 70), k=random.randint(1, 7)))
+    ]
     comments = [(prose(random, 2), prose(random, 60)) for _ in range(random.randrange(7))]
     html = frame.format(
         menu=f"<ul>{''.join(f'<li><a href=/{n}>{prose(random, 2)}</a>' for n in range(5))}</ul>",
@@ -92,7 +96,9 @@ def test_mismatches_become_slots_optionals_and_repeated_groups():
 def test_a_wrapper_accepts_every_page_it_was_inferred_from():
     def tree(random: Random, depth: int) -> str:
         tags = random.choices(["div", "section", "blockquote", "figure"], k=random.randint(1, 4))
-        return "".join(f"<{tag}>{tree(random, depth - 1) if depth else 'x'}</{tag}>" for tag in tags)
+        return "".join(
+            f"<{tag}>{tree(random, depth - 1) if depth else 'x'}</{tag}>" for tag in tags
+        )
 
     for seed in range(150):
         random = Random(seed)
@@ -106,7 +112,9 @@ def test_a_wrapper_accepts_every_page_it_was_inferred_from():
 
 def test_a_wrapper_does_not_grow_without_end():
     names = ["".join(Random(n).choices("abcdefgh", k=9)) for n in range(1000)]
-    wrapper = wrapper_of("<p>a</p>", "<p>b</p>" + "".join(f"<div class={name}>x</div>" for name in names))
+    wrapper = wrapper_of(
+        "<p>a</p>", "<p>b</p>" + "".join(f"<div class={name}>x</div>" for name in names)
+    )
     trim(wrapper)
     assert wrapper.expression() == "<html> <p> #slot </p> </html>"
 
@@ -134,11 +142,27 @@ def test_a_hosts_only_page_is_read_by_its_markup(layout):
         ("<article><h2>T</h2><ul><li>a<li>b</ul><table><tr><td>c<td>d</table>e", [*"Tabcde"]),
         ("<article><h1>T</h1><section><h2>a</h2><p>b</section><section><p>c</section>", [*"Tabc"]),
         ("<article></article><div class=ad>buy</div><footer>ours</footer>", []),
-        ("<form><h1>Title</h1><p>the whole page is one form</form>", ["Title", "the whole page is one form"]),
+        (
+            "<form><h1>Title</h1><p>the whole page is one form</form>",
+            ["Title", "the whole page is one form"],
+        ),
+        (
+            "<div><h1>T</h1><p>a<table><tr><td>a longer cell<td>b</table>",
+            ["T", "a", "a longer cell", "b"],
+        ),
+        (
+            "<article><p>before<div><h3>See</h3><a href=/>this one too</a></div><p>after",
+            ["before", "after"],
+        ),
+        (
+            "<div id=sitefooter>a long legal note</div><article class=comments-on><h1>T</h1>a",
+            [*"Ta"],
+        ),
+        ("<div class=fixed-header><h1>T</h1><p>all of it</div>", ["T", "all of it"]),
         ("<div>" * 5000 + "deep" + "</span>" * 5000, ["deep"]),
         ("<p>cut &#" + "9" * 5000 + "; <a href='", ["cut \ufffd"]),
     ],
-    ids=range(9),
+    ids=range(13),
 )
 def test_markup_is_read_like_a_browser_would(html, blocks):
     assert article_blocks(Page(html), None) == blocks
@@ -153,7 +177,9 @@ def test_hosts_odd_pages_and_copies(spark):
     pages += [("http://copies.test/", "<h1>Same</h1><p>every time</p>", ["Same", "every time"])] * 9
     long = [f"line {n}" for n in range(20_000)]
     pages += [(None, "<p>".join(["", *long]), long), ("", "", []), ("http://bare.test/", None, [])]
-    frame = table(spark, [(n, *page[:2]) for n, page in enumerate(pages)], "n int, url string, html string")
+    frame = table(
+        spark, [(n, *page[:2]) for n, page in enumerate(pages)], "n int, url string, html string"
+    )
     assert rows(extract_main_text(with_clashes(frame)), "n", "text", "wrapper") == [
         (n, "\n\n".join(blocks), "mine") for n, (*_, blocks) in enumerate(pages)
     ]
