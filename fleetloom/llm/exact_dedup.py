@@ -34,7 +34,7 @@ def mark_exact_copies(
     fan_in: int = 16,
     run_length: int = 16_384,
 ) -> DataFrame:
-    """Say for each row which row of the same normalised text stays: the one whose id ``keep`` names.
+    """Say for each row which row of its normalised text stays: the one that ``keep`` names.
 
     Returns doc_id, keep_id, group_size, kept, text_sha256 and text_key; other columns are ignored.
     A null text is empty, and empty texts are copies of each other. A null id stays only if its
@@ -65,7 +65,7 @@ def mark_exact_copies(
 def drop_exact_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
-    """One row of each normalised text, with all its columns. Options as in ``mark_exact_copies``."""
+    """One row of each text, with all its columns. Options as in ``mark_exact_copies``."""
     marks = mark_exact_copies(docs, id_column, text_column, **options)
     return keep_marked(docs, marks.where("group_size > 1"), id_column, text_column)
 
@@ -88,7 +88,7 @@ def _fingerprints(
 
 
 def _tree_merge(prints: DataFrame, fan_in: int, run_length: int) -> DataFrame:
-    """One row per text: its identity, the smallest ``claim`` to it, and its number of ``copies``."""
+    """One row per text: its identity, the smallest ``claim`` to it, and its ``copies``."""
     last_lane, largest = prints.groupBy("lane").count().agg(F.max("lane"), F.max("count")).first()
 
     def slicer(lanes_merged: int) -> Callable[[Column], Column]:
@@ -112,7 +112,7 @@ def _leaf_runs(prints: DataFrame, slice_of: Callable[[Column], Column]) -> DataF
 
 
 def _merge_round(runs: DataFrame, span: int, slice_of: Callable[[Column], Column]) -> DataFrame:
-    """Cut the runs into finer slices, and merge those of each ``span`` lanes into the first lane."""
+    """Cut the runs into finer slices, and merge those of each ``span`` lanes into the first."""
     parts = _stretches(F.col("run"), lambda entry: slice_of(entry["digest"]))
     sent = runs.select(
         (F.col("lane") - F.col("lane") % span).alias("lane"), F.explode_outer(parts).alias("part")

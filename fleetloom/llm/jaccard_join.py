@@ -2,12 +2,13 @@
 
 Documents with the same set of word shingles are one *node*. A run starts with all nodes in one
 bucket, and splits it on a few sampled tokens: nodes that share a token go on together. That repeats
-until a bucket is small, or so alike that splitting gains nothing. Such a *leaf* is searched by brute
-force, cut into *tiles* of bounded size. As many runs as the target recall needs go side by side.
+until a bucket is small, or so alike that splitting gains nothing. Such a *leaf* is searched by
+brute force, cut into *tiles* of bounded size. As many runs as the target recall needs go side by
+side.
 
 Sketches rule out most pairs of a tile, and only the texts of the others are read again and compared
-exactly. A pair is judged in just one of the leaves it shares. A tile reports per node how many links
-it has and one node it is connected to, so pairs are never written out.
+exactly. A pair is judged in just one of the leaves it shares. A tile reports per node how many
+links it has and one node it is connected to, so pairs are never written out.
 """
 
 from dataclasses import dataclass
@@ -85,11 +86,12 @@ def link_near_copies(
     recall: float = 0.9999,
     bucket_size: int = 512,
 ) -> DataFrame:
-    """Link documents whose ``width``-word shingles have a Jaccard similarity of ``threshold`` or more.
+    """Link documents whose ``width``-word shingles reach the Jaccard similarity ``threshold``.
 
-    Returns per row its doc_id, class_id (the smallest id that links lead to), n_links (to other rows),
-    class_size, kept (whether it is that smallest one) and text_key. Every link is verified, and a true
-    one is found with at least the chance ``recall``, which rises fast with the similarity.
+    Returns per row its doc_id, class_id (the smallest id that links lead to), n_links (to other
+    rows), class_size, kept (whether it is that smallest one) and text_key. Every link is verified,
+    and a true one is found with at least the chance ``recall``, which rises fast with the
+    similarity.
 
     A text under ``width`` words is one shingle. Null and empty texts link to nothing. Repeated rows
     link to each other and get the same answer, and a null id names a class only if it has no other.
@@ -135,7 +137,7 @@ def drop_near_copies(
 
 
 def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
-    """Each node's leaves of two or more: the ``path`` there, and its ``members`` and ``shingles``."""
+    """Each node's shared leaves: the ``path`` there, and its ``members`` and ``shingles``."""
     places = F.lit([place for run in plan.token_places() for place in run])
 
     def branch(number: int) -> Column:
@@ -144,7 +146,7 @@ def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
         path = F.xxhash64("path", "run", turn, F.substring("sketch", start, TOKEN_BYTES))
         return F.struct(turn.alias("turn"), path.alias("path"))
 
-    # Splitting multiplies a bucket's pairs by the branches and by the square of the share that stays.
+    # A split multiplies a bucket's pairs by its branches and by the squared share that stays.
     is_leaf = F.expr(f"members <= {bucket_size} OR members * sqrt({plan.branches}) >= before")
     buckets = nodes.selectExpr(
         "*", f"explode(sequence(0, {plan.runs - 1})) AS run", "-1 AS turn", "0L AS path"
@@ -158,7 +160,9 @@ def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
             F.col("members").alias("before"),
             F.inline(F.array(*map(branch, range(plan.branches)))),
         )
-        sizes = split.groupBy("path").agg(F.count("*").alias("members"), F.sum("size").alias("shingles"))
+        sizes = split.groupBy("path").agg(
+            F.count("*").alias("members"), F.sum("size").alias("shingles")
+        )
         placed, totals = materialize_with_totals(
             skew_join(split, sizes.where("members > 1"), ["path"]).withColumn("is_leaf", is_leaf),
             open="count_if(NOT is_leaf)",
@@ -233,7 +237,7 @@ def _with_shingles(seats: DataFrame, nodes: DataFrame, texts: DataFrame, width:
 
 
 def _verify(threshold: float, batches: Batches) -> Batches:
-    """For each linked node, the documents it links to here, and the ``peer`` its component shares."""
+    """Per linked node, the documents it links to here, and a ``peer`` common to its component."""
     tile = gathered(batches)
     nodes, size = tile["node"].to_numpy(), tile["shingles"].value_lengths().to_numpy()
     common = overlaps(tile["shingles"])

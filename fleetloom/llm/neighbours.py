@@ -1,8 +1,9 @@
 """Approximate nearest neighbours by Euclidean distance, over learned partitions.
 
-A ``Router`` is fitted on a bounded sample, and files every vector under its most probable partition.
-A query visits its several most probable ones, where the vectors are reranked by their exact distance.
-How many it visits is not guessed: it is the fewest that reach the target recall against brute force.
+A ``Router`` is fitted on a bounded sample, and files every vector under its most probable
+partition. A query visits its several most probable ones, where the vectors are reranked by their
+exact distance. How many it visits is not guessed: it is the fewest that reach the target recall
+against brute force.
 """
 
 from dataclasses import dataclass
@@ -38,7 +39,9 @@ class VectorIndex:
     cell_rows: int
 
     @classmethod
-    def build(cls, vectors: DataFrame, count: int, sample_size: int, cell_rows: int) -> "VectorIndex":
+    def build(
+        cls, vectors: DataFrame, count: int, sample_size: int, cell_rows: int
+    ) -> "VectorIndex":
         """Index ``count`` usable vectors (vec_id, vector) in about √count partitions."""
         sample = _matrix(_sample(vectors, sample_size).toArrow()["vector"].combine_chunks())
         wanted = min(count**0.5, len(sample) / _MIN_SAMPLE_PER_PARTITION)
@@ -51,11 +54,12 @@ class VectorIndex:
 
         filed = map_batches(vectors, file, f"{vectors.schema.toDDL()}, partition int")
         rows = materialize(filed.withColumn("row", F.monotonically_increasing_id()))
-        sizes = dict(rows.groupBy("partition").count().collect())
-        return cls(router, rows, np.array([sizes.get(n, 0) for n in range(router.partitions)]), cell_rows)
+        counts = dict(rows.groupBy("partition").count().collect())
+        sizes = np.array([counts.get(number, 0) for number in range(router.partitions)])
+        return cls(router, rows, sizes, cell_rows)
 
     def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Each query's ``k`` nearest rows in its ``probes`` best partitions; all give brute force."""
+        """Each query's ``k`` nearest rows in its ``probes`` best partitions; exact with all."""
         cells = -(-self.sizes // self.cell_rows)
         partition = F.col("partition")
         cell = F.lit(offsets_of(cells).tolist())[partition] + F.pmod(
@@ -66,7 +70,9 @@ class VectorIndex:
         visits = map_batches(queries, route, f"{queries.schema.toDDL()}, cells array<long>")
         visitors = visits.select("vec_id", "vector", F.explode("cells"), F.lit(None))
         together = stored.union(visitors).withColumn("is_query", partition.isNull())
-        found = map_groups(together, "cell", partial(_search_cell, k), _FOUND, ["is_query", "vec_id"])
+        found = map_groups(
+            together, "cell", partial(_search_cell, k), _FOUND, ["is_query", "vec_id"]
+        )
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
@@ -96,14 +102,14 @@ def nearest_neighbours(
 ) -> DataFrame:
     """The ``k`` nearest ``vectors`` of each query, other than those with the query's own id.
 
-    Returns query_id, rank (from 1), vec_id and score, the exact distance; ties go to the smaller id.
-    ``probes`` and ``recall`` give the partitions visited and the recall measured on a sample of
+    Returns query_id, rank (from 1), vec_id and score, the exact distance; ties go to the smaller
+    id. ``probes`` and ``recall`` give the partitions visited and the recall measured on a sample of
     ``calibration_queries``. The router is fitted on ``sample_size`` vectors, and all are indexed.
 
     A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
-    value, or has another length than most. A repeated query id is answered once, for its least vector,
-    while each row of ``vectors`` is a candidate of its own. Other columns are ignored, and if either
-    table is empty so is the result.
+    value, or has another length than most. A repeated query id is answered once, for its least
+    vector, while each row of ``vectors`` is a candidate of its own. Other columns are ignored, and
+    if either table is empty so is the result.
     """
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
     length = F.size("vector").alias("length")
@@ -138,7 +144,7 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 def _route(
     router: Router, sizes: np.ndarray, cells: np.ndarray, k: int, probes: int, batches: Batches
 ) -> Batches:
-    """List the cells of each query's best partitions, and of more until they hold over ``k`` rows."""
+    """List the cells of each query's best partitions, and more until they exceed ``k`` rows."""
     for batch in batches:
         ranking = router.ranking(_matrix(batch["vector"]))
         rows_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
@@ -167,7 +173,9 @@ class _Cell:
         self._partition = rows["partition"][0].as_py()
         self._ids = rows["vec_id"].to_numpy()
         # Copies of a vector share one row here, so their distance is worked out once.
-        self._vectors, self._copy_of = np.unique(_matrix(rows["vector"]), axis=0, return_inverse=True)
+        self._vectors, self._copy_of = np.unique(
+            _matrix(rows["vector"]), axis=0, return_inverse=True
+        )
         self._squares = (self._vectors**2).sum(axis=1)
 
     def nearest(self, queries: pa.RecordBatch) -> pa.RecordBatch:
@@ -180,7 +188,8 @@ class _Cell:
             if len(rows) > self._k:
                 rough = (self._squares - 2 * products)[self._copy_of[rows]]
                 slack = 1e-12 * (self._squares + point @ point)[self._copy_of[rows]]
-                rows = rows[~(rough - slack > np.partition(rough + slack, self._k - 1)[self._k - 1])]
+                reach = np.partition(rough + slack, self._k - 1)[self._k - 1]
+                rows = rows[~(rough - slack > reach)]
             distinct, copy_of = np.unique(self._copy_of[rows], return_inverse=True)
             scores = np.sqrt(((self._vectors[distinct] - point) ** 2).sum(axis=1))[copy_of]
             best = np.argsort(scores, stable=True)[: self._k]

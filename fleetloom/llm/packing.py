@@ -2,8 +2,9 @@
 
 Pieces are dealt into partitions of bounded size, and each is packed by best-fit decreasing.
 Dual-feasible functions give a lower bound on the sequences a partition needs. One that meets its
-bound is proven optimal and done. The others exchange the pieces of their unfilled sequences and pack
-them again, keeping the new packing only where it is smaller. Only lengths take part in all this.
+bound is proven optimal and done. The others exchange the pieces of their unfilled sequences and
+pack them again, keeping the new packing only where it is smaller. Only lengths take part in all
+this.
 """
 
 from functools import partial
@@ -83,7 +84,8 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
     """For each length, the index of the first length in its bin, and its offset there."""
     firsts, offsets = np.zeros((2, len(lengths)), np.int64)
     bins_by_room: dict[int, list[int]] = {}
-    # Bit r is set while some bin has room r, so the tightest fit is the lowest bit from a length up.
+    # Bit r is set while some bin has room r, so the tightest fit is the lowest bit from
+    # a length up.
     rooms = 0
     order = np.argsort(-lengths, stable=True)
     for index, length in zip(order.tolist(), lengths[order].tolist()):
@@ -102,9 +104,9 @@ def best_fit_decreasing(lengths: np.ndarray, capacity: int) -> tuple[np.ndarray,
 def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     """A number of bins that no packing can beat.
 
-    A dual-feasible function maps lengths so that what fitted into a bin still does; the mapped total
-    is then a bound. This takes the best of those of Fekete and Schepers (2001): lengths under a
-    threshold count as nothing, those that leave less than it as a whole bin, and the others are
+    A dual-feasible function maps lengths so that what fitted into a bin still does; the mapped
+    total is then a bound. This takes the best of those of Fekete and Schepers (2001): lengths under
+    a threshold count as nothing, those that leave less than it as a whole bin, and the others are
     left alone or rounded down to a multiple of a k-th of a bin.
     """
     sizes, counts = np.arange(capacity + 1), np.bincount(lengths, minlength=capacity + 1)

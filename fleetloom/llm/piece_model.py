@@ -48,14 +48,15 @@ class PieceModel:
 
     @classmethod
     def parse(cls, content: bytes) -> "PieceModel":
-        """Read a serialised ModelProto. Field numbers and defaults are those of its public schema."""
+        """Read a ModelProto. Field numbers and defaults are those of its public schema."""
         model = _fields(content)
         trainer, normalizer = (_settings(b"".join(model[number])) for number in (2, 3))
         pieces = [
             Piece(one[1].decode(), *struct.unpack("<f", one.get(2, bytes(4))), Kind(one.get(3, 1)))
             for one in map(_settings, model[1])
         ]
-        algorithm, marks_ends, marks_spaces = trainer.get(3, 1), trainer.get(24), normalizer.get(5, 1)
+        algorithm = trainer.get(3, _UNIGRAM)
+        marks_ends, marks_spaces = trainer.get(24), normalizer.get(5, 1)
         if not pieces or algorithm not in (_UNIGRAM, _BPE) or marks_ends or not marks_spaces:
             raise ValueError("Expected a unigram or BPE model that marks the starts of words")
         return cls(

@@ -1,9 +1,10 @@
 """Finding personal data by weak supervision, without any labelled text.
 
-Regex, gazetteer and context labelers vote on every candidate span of the corpus. From how often they
-agree, expectation-maximisation estimates how reliable each one is, which turns the votes into soft
-labels. Those train a logistic span classifier that also sees a span's kind and shape. Spans are
-counted per combination of traits, so the fit covers all documents while collecting only those counts.
+Regex, gazetteer and context labelers vote on every candidate span of the corpus. From how often
+they agree, expectation-maximisation estimates how reliable each one is, which turns the votes into
+soft labels. Those train a logistic span classifier that also sees a span's kind and shape. Spans
+are counted per combination of traits, so the fit covers all documents while collecting only those
+counts.
 """
 
 from collections import Counter
@@ -49,7 +50,7 @@ class Span(NamedTuple):
 
 @dataclass(frozen=True)
 class SpanModel:
-    """The labelers' ``reliabilities``, and the classifier's ``weights`` and decision ``threshold``."""
+    """The labelers' ``reliabilities``, and the classifier's ``weights`` and ``threshold``."""
 
     reliabilities: dict[str, float]
     weights: np.ndarray
@@ -64,7 +65,7 @@ class SpanModel:
         ]
 
     def redact(self, text: str) -> str:
-        """The text with a placeholder such as '[EMAIL]' for each span; overlapping ones share one."""
+        """The text with a placeholder such as '[EMAIL]' for each span or overlapping group."""
         parts, done = [], 0
         for kind, start, end in sorted(self.spans(text), key=lambda span: (span.start, -span.end)):
             if start >= done:
@@ -93,9 +94,9 @@ def fit_span_model(docs: DataFrame, text_column: str = "text", threshold: float
 def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "text") -> DataFrame:
     """Add the ``spans`` (kind, start, end) of each whole text, replacing a column of that name.
 
-    E-mail and IPv4 addresses, card numbers and international phone numbers follow fixed rules and are
-    always reported; the classifier adds the other ``KINDS``. Null and empty texts have no spans. Rows
-    are judged by their text alone, so repeated rows and null ids need no rule.
+    E-mail and IPv4 addresses, card numbers and international phone numbers follow fixed rules and
+    are always reported; the classifier adds the other ``KINDS``. Null and empty texts have no
+    spans. Rows are judged by their text alone, so repeated rows and null ids need no rule.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -106,7 +107,7 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "te
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "text") -> DataFrame:
-    """Replace each span by a placeholder. Null texts, clean texts and other columns stay as they are."""
+    """Replace each span by a placeholder. Null or clean texts and other columns are untouched."""
 
     def redact(texts: pa.Array) -> pa.Array:
         pairs = ((text, model.redact(text)) for text in texts.to_pylist())
@@ -122,7 +123,8 @@ def estimate_reliabilities(
     """How often each labeler is right, and the chance that each row of ``votes`` is personal data.
 
     Rows hold 1, -1 or 0 per labeler and stand for ``counts`` spans. This is the one-coin model of
-    Dawid and Skene (1979): labelers err independently, and both classes are equally likely at first.
+    Dawid and Skene (1979): labelers err independently, and both classes are equally likely at
+    first.
     """
     reliabilities = np.full(votes.shape[1], _PRIOR_RELIABILITY)
     cast = counts @ np.abs(votes) + _PRIOR_VOTES
@@ -154,7 +156,7 @@ def _count_traits(batches: Batches) -> Batches:
 
 
 def _logistic_regression(traits: np.ndarray, labels: np.ndarray, counts: np.ndarray) -> np.ndarray:
-    """Newton's method on soft labels. Counts are damped, so that no common kind drowns a rare one."""
+    """Newton's method on soft labels. Counts are damped, lest a common kind drown a rare one."""
     weights, importance = np.zeros(_TRAIT_BITS), np.log2(1 + counts)
     for _ in range(50):
         predicted = sigmoid(traits @ weights)

@@ -10,9 +10,10 @@ YES, NO, ABSTAIN = 1, -1, 0
 # Gazetteers: frequent given names and surnames, and words that are capitalised but name no person.
 GIVEN_NAMES = """
     Ahmed Alice Andrea Andrew Anna Antonio Barbara Bob Carlos Carmen Charles Claire Daniel David
-    Elizabeth Emily Emma Fatima François Hans Isabel James Jane Javier Jean Jennifer Jessica John José
-    Joseph Juan Julia Karen Klaus Laura Linda Lucía Luis Maria María Marie Mary Michael Mohammed Olivia
-    Patricia Paul Peter Pierre Priya Richard Robert Sarah Sophie Stefan Susan Thomas Ursula William
+    Elizabeth Emily Emma Fatima François Hans Isabel James Jane Javier Jean Jennifer Jessica John
+    José Joseph Juan Julia Karen Klaus Laura Linda Lucía Luis Maria María Marie Mary Michael
+    Mohammed Olivia Patricia Paul Peter Pierre Priya Richard Robert Sarah Sophie Stefan Susan
+    Thomas Ursula William
 """.split()
 SURNAMES = """
     Anderson Becker Bernard Brown Chen Davis Doe Dubois Fernández Fischer Garcia García González
@@ -21,9 +22,10 @@ SURNAMES = """
 """.split()
 NOT_NAMES = frozenset(
     """
-    An And As At By For From In Is It Of On That The This To With Das Der Die Und El La Las Le Les Los
-    Airport Avenue Bank Church City College Company County Foundation General Hospital Hotel Inc
-    Institute License Ltd Museum National New Park Public Road School Street United University Version
+    An And As At By For From In Is It Of On That The This To With Das Der Die Und El La Las Le Les
+    Los Airport Avenue Bank Church City College Company County Foundation General Hospital Hotel
+    Inc Institute License Ltd Museum National New Park Public Road School Street United University
+    Version
     """.split()
 )
 
@@ -63,9 +65,9 @@ def _passes_mod_97(value: str) -> bool:
 class Kind:
     """A kind of personal data.
 
-    Group 1 of ``pattern`` proposes spans, in texts that hold a match of ``needs``. The labelers know
-    it by its unmistakable ``form``, a ``checksum``, ``listed`` values, and the ``cues`` that precede
-    it. A kind with a ``rule`` needs no votes: it is reported exactly where the rule holds.
+    Group 1 of ``pattern`` proposes spans, in texts that hold a match of ``needs``. The labelers
+    know it by its unmistakable ``form``, a ``checksum``, ``listed`` values, and the ``cues`` that
+    precede it. A kind with a ``rule`` needs no votes: it is reported exactly where the rule holds.
     """
 
     name: str
@@ -202,7 +204,7 @@ class Candidate(NamedTuple):
 
 
 def candidates(text: str) -> Iterator[Candidate]:
-    """All proposed spans, by kind and then by start. None overlaps a span of a rule but its like."""
+    """All proposed spans, by kind and start. Voted kinds keep clear of the ruled kinds' spans."""
     present = {needs: re.search(needs, text) for needs in {kind.needs for kind in KINDS}}
     ruled = bytearray(len(text))
     for kind in KINDS:

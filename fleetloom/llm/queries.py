@@ -38,8 +38,9 @@ URL_RULES = (
 # What ``exact_copy_groups`` returns, stated plainly for DuckDB. The tests compare the two.
 EXACT_COPY_GROUPS_SQL = """
 WITH folded AS (
-    SELECT doc_id,
-        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS text
+    SELECT doc_id, translate(
+        coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'
+    ) AS text
     FROM documents
 )
 SELECT doc_id, max(doc_id) OVER same AS keep_id, count(*) OVER same AS group_size,
@@ -78,7 +79,7 @@ def token_pieces(docs: DataFrame, tokenizers: str | None = None) -> DataFrame:
 
 
 def exact_copy_groups(spark: SparkSession, corpus: str) -> DataFrame:
-    """Per document, its group of texts that are equal but for the case of A to Z; the last stays."""
+    """Per document, its group of texts equal but for the case of A to Z; the last one stays."""
     docs = read_table(spark, corpus, "documents")
     return mark_exact_copies(docs, keep="largest").drop("text_key")
 
@@ -87,7 +88,8 @@ def url_verdicts(spark: SparkSession, corpus: str) -> DataFrame:
     """Allow or block each page by ``URL_RULES``, or else by the reputation of its host.
 
     Labels belong to documents, and a page's path ends in the number of the document it shows. The
-    page is bad if that is toxic or of low quality. A page that names no labelled one has no outcome.
+    page is bad if that is toxic or of low quality. A page that names no labelled one has no
+    outcome.
     """
     pages = read_table(spark, corpus, "pages").select("page_id", "url")
     shown = F.regexp_extract(url_parts(F.col("url"))["path"], r"/([0-9]+)(\.\w+|/)?\z", 1)
@@ -132,7 +134,7 @@ def packed_pieces(spark: SparkSession, corpus: str, tokenizers: str | None = Non
 
 
 def personal_data_spans(spark: SparkSession, corpus: str) -> DataFrame:
-    """Per document, counts and a digest of the spans of the fixed rules, and a list of all spans."""
+    """Per document, counts and a digest of the fixed rules' spans, and a list of all spans."""
     docs = _documents(spark, corpus)
 
     def of_kinds(*kinds: str) -> Column:

@@ -43,7 +43,7 @@ class Router:
         return self.weights.shape[1]
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector and partition, a number that rises with the chance of neighbours there."""
+        """Per vector and partition, a number that rises with the chance of neighbours there."""
         return _inputs(vectors, self.centre, self.scale) @ self.weights
 
     def ranking(self, vectors: np.ndarray) -> np.ndarray:
@@ -94,7 +94,9 @@ def _widest_direction(centred: np.ndarray) -> np.ndarray:
 def _fit_softmax(inputs: np.ndarray, neighbour_parts: np.ndarray, partitions: int) -> np.ndarray:
     """Weights that predict the share of a point's neighbours in each partition."""
     shares = np.zeros((len(inputs), partitions), np.float32)
-    np.add.at(shares, (np.arange(len(inputs))[:, None], neighbour_parts), 1 / neighbour_parts.shape[1])
+    np.add.at(
+        shares, (np.arange(len(inputs))[:, None], neighbour_parts), 1 / neighbour_parts.shape[1]
+    )
 
     def gradient(weights: np.ndarray) -> np.ndarray:
         logits = inputs @ weights

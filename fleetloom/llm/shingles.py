@@ -39,7 +39,9 @@ def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
 
 def shingle_lists(width: int, texts: pa.Array) -> pa.ListArray:
     """``shingle_sets`` as an Arrow array."""
-    return pa.array([one.view(np.int64) for one in shingle_sets(texts, width)], pa.list_(pa.int64()))
+    return pa.array(
+        [one.view(np.int64) for one in shingle_sets(texts, width)], pa.list_(pa.int64())
+    )
 
 
 def signatures(width: int, texts: pa.Array) -> pa.StructArray:
@@ -51,7 +53,9 @@ def signatures(width: int, texts: pa.Array) -> pa.StructArray:
     for shingles in shingle_sets(texts, width):
         least = np.full(SKETCH_TOKENS, np.iinfo(np.uint64).max, np.uint64)
         for first in range(0, len(shingles), _CHUNK):
-            least = np.minimum(least, (_PERMUTATIONS * shingles[first : first + _CHUNK]).min(axis=1))
+            least = np.minimum(
+                least, (_PERMUTATIONS * shingles[first : first + _CHUNK]).min(axis=1)
+            )
         rows.append((xxh3_128_digest(shingles), len(shingles), least.astype("<u4").tobytes()))
     fields = {"digest": pa.binary(), "size": pa.int64(), "sketch": pa.binary()}
     return pa.array(rows, pa.struct(fields))

@@ -50,7 +50,9 @@ def cut_into_pieces(
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"), whole_text(text_column).alias("text")
     )
-    return map_batches(texts, cut, "doc_id long, piece int, start long, length long, token_ids binary")
+    return map_batches(
+        texts, cut, "doc_id long, piece int, start long, length long, token_ids binary"
+    )
 
 
 @lru_cache(maxsize=1)

@@ -133,7 +133,7 @@ def drop_toxic(
 
 
 class _Sentences:
-    """The sentences of some texts: the ``text`` each is in, its ``start``, ``end`` and ``words``."""
+    """The sentences of some texts: the ``text`` of each, its ``start``, ``end`` and ``words``."""
 
     def __init__(self, texts: pa.Array):
         by_text = [_SENTENCE.findall(text) for text in texts.to_pylist()]

@@ -1,10 +1,10 @@
-"""Filtering URLs by fixed rules and, where none fits, by the empirical-Bayes reputation of the host.
+"""Filtering URLs by fixed rules and, where none fits, by empirical-Bayes host reputation.
 
-The share of bad pages follows a beta distribution at three levels. A public suffix is shrunk towards
-the whole corpus, a registered domain towards its suffix, and a host towards its domain. How strongly
-is estimated from how much the members of each level really differ. A host is blocked only when even
-the lower credible bound of its share is too high, so a few bad pages never condemn it, while a new
-host inherits the record of its domain.
+The share of bad pages follows a beta distribution at three levels. A public suffix is shrunk
+towards the whole corpus, a registered domain towards its suffix, and a host towards its domain. How
+strongly is estimated from how much the members of each level really differ. A host is blocked only
+when even the lower credible bound of its share is too high, so a few bad pages never condemn it,
+while a new host inherits the record of its domain.
 """
 
 from collections.abc import Collection
@@ -57,8 +57,8 @@ def filter_urls(
     """Add host, path, rule, verdict ('allow' or 'block'), bad_rate and bad_rate_bound to each page.
 
     ``outcomes`` has a ``url`` and a boolean ``bad`` per labelled page; a null outcome says nothing.
-    Of the rules that fit, the longest wins, and of equally long ones a block. Without one, a page is
-    blocked if its host's bad share exceeds ``max_bad_rate`` with the given ``confidence``.
+    Of the rules that fit, the longest wins, and of equally long ones a block. Without one, a page
+    is blocked if its host's bad share exceeds ``max_bad_rate`` with the given ``confidence``.
 
     A URL that is null or lacks '://' has an empty host and path, and such URLs share a reputation.
     Without outcomes only rules block. Every row is judged, repeated or not, an empty table stays
@@ -116,7 +116,7 @@ def host_reputation(
 
 
 def beta_lower_bound(alpha: Column, beta: Column, confidence: float) -> Column:
-    """The value that a beta variable exceeds with ``confidence``, by Paulson's cube-root formula."""
+    """What a beta variable exceeds with ``confidence``, by Paulson's cube-root formula."""
     z_squared = NormalDist().inv_cdf(confidence) ** 2
     alpha, beta = F.greatest(alpha, F.lit(0.25)), F.greatest(beta, F.lit(0.25))
     spread_a, spread_b = 1 / (9 * alpha), 1 / (9 * beta)

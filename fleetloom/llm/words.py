@@ -17,7 +17,7 @@ _WORDS_PER_CALL = 512
 
 @dataclass(frozen=True)
 class Words:
-    """Text ``i`` consists of the ``distinct`` words numbered ``codes[offsets[i]:offsets[i + 1]]``."""
+    """Text ``i`` is the ``distinct`` words numbered ``codes[offsets[i]:offsets[i + 1]]``."""
 
     distinct: pa.Array
     codes: np.ndarray

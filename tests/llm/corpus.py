@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 SYLLABLES = "ba de fi go hu ja ke li mo nu pa re si to vu wé zö".split()
 
 # Names that the operators use for columns of their own.
-CLASHING = """block claim count digest host item kept lane length node offset partition path rank row
-    rule score sentences size spans text_key token_ids toxic vector verdict wrapper""".split()
+CLASHING = """
+    block claim count digest host item kept lane length node offset partition path rank row rule
+    score sentences size spans text_key token_ids toxic vector verdict wrapper
+""".split()
 
 
 def prose(random: Random, words: int) -> str:
@@ -30,4 +32,6 @@ def documents(spark: SparkSession, rows, partitions: int = 3) -> DataFrame:
 
 def with_clashes(frame: DataFrame) -> DataFrame:
     """Add a column of the value 'mine' for each name in ``CLASHING`` that the frame lacks."""
-    return frame.withColumns({name: F.lit("mine") for name in CLASHING if name not in frame.columns})
+    return frame.withColumns(
+        {name: F.lit("mine") for name in CLASHING if name not in frame.columns}
+    )

@@ -11,11 +11,15 @@ from tests.support.landing import rows
 
 def run(spark, folder, docs, labels):
     """Each stage's stored result, by name."""
-    frame = with_clashes(documents(spark, docs)).withColumn("n_chars", F.length("text").cast("long"))
+    frame = with_clashes(documents(spark, docs)).withColumn(
+        "n_chars", F.length("text").cast("long")
+    )
     frame.write.parquet(f"{folder}/documents.parquet")
     table(spark, labels, "doc_id long, toxic int").write.parquet(f"{folder}/labels.parquet")
     corpus_pipeline.run(spark, str(folder), f"{folder}/out")
-    stages = {name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES}
+    stages = {
+        name: spark.read.parquet(f"{folder}/out/{name}") for name, _ in corpus_pipeline.STAGES
+    }
     assert all(stage.dtypes == frame.dtypes for stage in list(stages.values())[:-1])
     return stages
 

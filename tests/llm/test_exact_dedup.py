@@ -54,7 +54,9 @@ def test_one_row_of_each_text_stays_with_all_its_columns(spark):
     kept = drop_exact_copies(docs, keep="largest")
     assert kept.columns == docs.columns
     assert rows(kept, "doc_id", "kept") == [(n, "mine") for n in (None, 2, 4, 5, 7, 8, 2**63 - 1)]
-    assert rows(drop_exact_copies(docs), "doc_id") == [(n,) for n in (None, -(2**63), 1, 3, 4, 6, 8)]
+    assert rows(drop_exact_copies(docs), "doc_id") == [
+        (n,) for n in (None, -(2**63), 1, 3, 4, 6, 8)
+    ]
 
 
 def test_texts_with_one_digest_are_still_told_apart(spark, monkeypatch):

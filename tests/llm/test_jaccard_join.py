@@ -61,7 +61,14 @@ def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
 
 def test_odd_documents(spark):
     long = prose(Random(5), 60_000)
-    docs = [(1, None), (2, ""), (3, " \n"), (4, "Two  WORDS"), (4, "Two  WORDS"), (None, "two\twords")]
+    docs = [
+        (1, None),
+        (2, ""),
+        (3, " \n"),
+        (4, "Two  WORDS"),
+        (4, "Two  WORDS"),
+        (None, "two\twords"),
+    ]
     docs += [(5, "two words more"), (6, long), (7, long + " end"), (8, long[: len(long) // 2])]
     frame = with_clashes(documents(spark, docs))
     assert rows(link_near_copies(frame), *COLUMNS) == [

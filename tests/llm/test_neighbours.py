@@ -60,8 +60,16 @@ def test_the_sample_corpus_reaches_the_recall_it_reports(spark, sample_data):
 
 def test_odd_vectors(spark):
     unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf], [1.0, 1.0, 1.0]]
-    usable = [(0, [1.0, 0.0]), (2, [1.0, 2.0]), (1, [1.0, -2.0]), (1, [1.0, -2.0]), (3, [2.0**127, 0.0])]
-    vectors = with_clashes(table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 4)], SCHEMA))
+    usable = [
+        (0, [1.0, 0.0]),
+        (2, [1.0, 2.0]),
+        (1, [1.0, -2.0]),
+        (1, [1.0, -2.0]),
+        (3, [2.0**127, 0.0]),
+    ]
+    vectors = with_clashes(
+        table(spark, [*usable, (None, [1.0, 0.0]), *enumerate(unusable, 4)], SCHEMA)
+    )
     found = nearest_neighbours(vectors, vectors.where("vec_id NOT IN (2, 3)"))
     assert rows(found, "query_id", "rank", "vec_id", "score") == [
         (0, 1, 1, 2.0),
@@ -76,5 +84,7 @@ def test_odd_vectors(spark):
 
 def test_nothing_to_search_or_to_search_for(spark):
     empty, single = table(spark, [], SCHEMA), table(spark, [(0, [1.0])], SCHEMA)
-    results = [nearest_neighbours(*pair) for pair in ((empty, single), (single, empty), (single, single))]
+    results = [
+        nearest_neighbours(*pair) for pair in ((empty, single), (single, empty), (single, single))
+    ]
     assert all(result.isEmpty() and result.dtypes == results[0].dtypes for result in results)

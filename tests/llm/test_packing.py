@@ -54,7 +54,9 @@ def test_the_bound_never_exceeds_the_optimum_and_mostly_meets_it():
         capacity = random.randint(1, 30)
         lengths = np.array(random.choices(range(capacity + 1), k=random.randint(0, 7)), np.int64)
         best = optimum(lengths.tolist(), capacity)
-        assert fewest_bins(lengths, capacity) <= best <= len(set(best_fit_decreasing(lengths, capacity)[0]))
+        assert fewest_bins(lengths, capacity) <= best <= len(
+            set(best_fit_decreasing(lengths, capacity)[0])
+        )
         met += fewest_bins(lengths, capacity) == best
     assert met > 290
     assert fewest_bins(np.full(100, 34), 100) == 50
@@ -105,7 +107,9 @@ def test_sequences_hold_their_pieces_in_place(spark):
 
 
 def test_a_full_word_cache_forgets_but_stays_right():
-    cache = TokenCache(lambda words: pa.array([list(word.encode()) for word in words], TOKEN_IDS), 500)
+    cache = TokenCache(
+        lambda words: pa.array([list(word.encode()) for word in words], TOKEN_IDS), 500
+    )
     for seed in range(30):
         words = prose(Random(seed), 50).split()
         [ids] = cache.encode(Words.of(pa.array([words]))).to_pylist()

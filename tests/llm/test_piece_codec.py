@@ -37,8 +37,12 @@ def unigram_model(byte_fallback: bool, normalizer: bytes) -> bytes:
     pieces = [("<unk>", 0, Kind.UNKNOWN), ("<s>", 0, Kind.CONTROL)]
     pieces += [(f"<0x{n:02X}>", 0, Kind.BYTE) for n in range(256 * byte_fallback)]
     pieces += [(text, -random.uniform(2, 9), Kind.NORMAL) for text in sorted(texts)]
-    entries = (field(1, t.encode()) + b"\x15" + struct.pack("<f", s) + field(3, k) for t, s, k in pieces)
-    return b"".join(field(1, one) for one in entries) + field(2, field(35, byte_fallback)) + normalizer
+    entries = (
+        field(1, t.encode()) + b"\x15" + struct.pack("<f", s) + field(3, k) for t, s, k in pieces
+    )
+    return b"".join(field(1, one) for one in entries) + field(
+        2, field(35, byte_fallback)
+    ) + normalizer
 
 
 MODELS = {
@@ -60,7 +64,9 @@ def test_ids_and_decoded_texts_equal_the_librarys(name):
     texts = ["".join(random.choices(SIGNS, k=n % 14)) for n in range(3000)]
     texts += [f"a{' ' * n}b" for n in range(70)]
     ids, parity = codec.encode(pa.array(texts))
-    assert [pair for pair in zip(texts, ids.to_pylist()) if pair[1] != library.encode(pair[0])] == []
+    assert [
+        pair for pair in zip(texts, ids.to_pylist()) if pair[1] != library.encode(pair[0])
+    ] == []
     assert parity.all()
     lists = ids.to_pylist() + [random.choices(range(min(len(library), 300)), k=5) for _ in texts]
     assert codec.decode(pa.array(lists, TOKEN_IDS)).to_pylist() == list(map(library.decode, lists))
@@ -68,7 +74,9 @@ def test_ids_and_decoded_texts_equal_the_librarys(name):
 
 def test_a_lack_of_parity_is_reported():
     codec = PieceCodec(MODELS["bpe"]())
-    codec._tokenizer.normalizer = normalizers.Sequence([normalizers.Lowercase(), normalizers.Prepend("▁")])
+    codec._tokenizer.normalizer = normalizers.Sequence(
+        [normalizers.Lowercase(), normalizers.Prepend("▁")]
+    )
     ids, parity = codec.encode(pa.array(["one word", "one Word", ""]))
     assert parity.tolist() == [True, False, True] and ids[0] == ids[1]
 
@@ -81,7 +89,15 @@ def test_other_files_are_refused(content):
 
 def test_odd_documents_survive_the_round_trip(spark):
     model = tokenizer_file(PIECE_MODEL)
-    texts = [None, "", " ", " a  b \n", "\0😀\U0010ffff", prose(Random(16), 100_000), "x" * 50_000] * 2
+    texts = [
+        None,
+        "",
+        " ",
+        " a  b \n",
+        "\0😀\U0010ffff",
+        prose(Random(16), 100_000),
+        "x" * 50_000,
+    ] * 2
     docs = with_clashes(documents(spark, [(None, text) for text in texts]))
     decoded = decode_ids(encode_texts(docs, model), model, text_column="again").collect()
     assert len(decoded) == len(texts)
@@ -91,14 +107,18 @@ def test_odd_documents_survive_the_round_trip(spark):
 
 
 def test_odd_ids(spark):
-    lists = table(spark, enumerate([None, [1, 2], [None], [10**6], [3 + 0xC3]]), "n int, token_ids array<int>")
+    lists = table(
+        spark, enumerate([None, [1, 2], [None], [10**6], [3 + 0xC3]]), "n int, token_ids array<int>"
+    )
     decoded = rows(decode_ids(lists, tokenizer_file(PIECE_MODEL)), "n", "text")
     assert decoded == list(enumerate(["", "", " ⁇ ", " ⁇ ", "\ufffd"]))
 
 
 def test_the_sample_corpus(spark, sample_data):
     corpus, library = f"{sample_data}/sf0.01", SentencePieceProcessor(tokenizer_file(PIECE_MODEL))
-    assert rows(sentencepiece_ids(spark, corpus), "doc_id", "token_ids", "parity", "round_trip") == [
+    assert rows(
+        sentencepiece_ids(spark, corpus), "doc_id", "token_ids", "parity", "round_trip"
+    ) == [
         (doc_id, library.encode(text), True, True)
         for doc_id, text in rows(read_table(spark, corpus, "documents"), "doc_id", "text")
     ]

@@ -18,7 +18,9 @@ def model(spark):
     random = Random(12)
 
     def text(toxic: bool) -> str:
-        return f" {random.choice(RUDE) if toxic else 'kind'} ".join(prose(random, 40) for _ in "abc")
+        return f" {random.choice(RUDE) if toxic else 'kind'} ".join(
+            prose(random, 40) for _ in "abc"
+        )
 
     labels = [(n, int(n % 5 == 0)) for n in range(400)]
     docs = [(n, text(toxic)) for n, toxic in labels] + [(None, "snarq"), (400, None), (401, "")]

@@ -29,7 +29,9 @@ def test_the_longest_fitting_rule_decides(spark):
         "http://example.net?/en/": ("example.net", "", None, "allow"),
         "http://example.net:80/": ("example.net:80", "/", None, "allow"),
         "http://É.org/fr/\nhttp://b.net/": ("É.org", "/fr/\nhttp://b.net/", "org/fr/", "allow"),
-        "://example.com/de/" + "x" * 10**6: ("example.com", "/de/" + "x" * 10**6, "example.com/de/", "block"),
+        "://example.com/de/" + "x" * 10**6: (
+            "example.com", "/de/" + "x" * 10**6, "example.com/de/", "block"
+        ),
         "example.net/": ("", "", None, "allow"),
         "": ("", "", None, "allow"),
         None: ("", "", None, "allow"),
@@ -47,7 +49,9 @@ def test_hosts_are_judged_by_their_own_record_and_their_domains(spark):
     records |= {f"{sub}_farm_test": (29, 30) for sub in "abcd"} | {"unlucky_good1_test": (2, 2)}
 
     def blocked(**more: tuple[int, int]) -> list[tuple]:
-        judged = filter_urls(pages, outcomes(spark, **records, **more), [Rule("allow", "b.farm.test")])
+        judged = filter_urls(
+            pages, outcomes(spark, **records, **more), [Rule("allow", "b.farm.test")]
+        )
         return rows(judged.where("verdict = 'block'"), "host")
 
     assert blocked() == [("a.farm.test",), ("new.farm.test",)]
