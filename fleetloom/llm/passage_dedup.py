@@ -1,4 +1,4 @@
-"""Removing passages that an earlier document also holds, with a suffix array split over the cluster.
+"""Removing passages that an earlier document also holds, with a distributed suffix array.
 
 A suffix array of the whole corpus would be many times its size, and most suffixes repeat nothing.
 So the documents are stored once in blocks that never move again, and there are three exchanges:
@@ -15,6 +15,7 @@ Hashes only decide where suffixes meet. Whether two are equal is verified on the
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from functools import partial
+from itertools import pairwise
 from math import ceil, isqrt
 from uuid import uuid4
 
@@ -26,15 +27,16 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm.arrays import offsets_of, run_lengths, run_starts
-from fleetloom.llm.passages import REPEATS, Anchored, Passages
+from fleetloom.llm.passages import Anchored, Passages
 from fleetloom.llm.tasks import Batches, gathered, map_batches, map_groups, slices
 from fleetloom.session import materialize_with_totals, shared_folder
 
 _UNIQUE, _SHARED, _HOT = range(3)
 _LAST_ID = np.iinfo(np.int64).max
 
-# A parcel holds pieces on their way to a bucket or, if it names a block, repeats on their way home.
-_PARCELS = "route long, block long, content binary"
+# A parcel holds pieces on their route to a bucket, or the places of repeats for their block.
+_PARCELS = "route long, block long, fields binary, content binary"
+_PLACES = np.dtype([("start", "u4"), ("windows", "u1")])
 _RESULT = "doc_id long, n_bytes long, spans array<struct<start: long, end: long>>, kept binary"
 
 
@@ -49,10 +51,10 @@ def remove_repeated_passages(
 ) -> DataFrame:
     """Remove every byte within ``min_length`` bytes that a document with a smaller id also holds.
 
-    Returns per row its doc_id, n_bytes, the removed byte ``spans`` (start, end) and the ``kept`` bytes
-    of its UTF-8, which may end inside a character. Matches are judged on the input and never cross
-    documents. A null text is empty, and a null id comes after all others. Rows with the same id do
-    not count against each other, nor does a text against itself. Other columns are ignored.
+    Returns per row its doc_id, n_bytes, the removed byte ``spans`` (start, end) and the ``kept``
+    bytes of its UTF-8, which may end inside a character. Matches are judged on the input and never
+    cross documents. A null text is empty, and a null id comes after all others. Rows with the same
+    id do not count against each other, nor does a text against itself. Other columns are ignored.
 
     A task holds about ``block_bytes`` of text (or one longer text), or ``bucket_pieces`` pieces. An
     anchor is hot if it occurs more than ``hot_anchor`` times. None of the three changes the result.
@@ -84,9 +86,11 @@ def remove_repeated_passages(
         salts=isqrt(n_blocks) + 1,
     )
     parcels = map_batches(_with_mail(blocks, answers, "levels"), exchange.send_pieces, _PARCELS)
-    for settle in (exchange.settle_bucket, exchange.settle_winners):
-        parcels = map_groups(parcels, "route", settle, _PARCELS)
-    return map_batches(_with_mail(blocks, parcels, "content"), partial(_cut_out, min_length), _RESULT)
+    for _ in ("ordinary and salted buckets", "winners of the salted ones"):
+        parcels = map_groups(parcels, "route", exchange.settle_bucket, _PARCELS, pass_keyless=True)
+    return map_batches(
+        _with_mail(blocks, parcels, "content"), partial(_cut_out, min_length), _RESULT
+    )
 
 
 class _Block:
@@ -146,7 +150,7 @@ def _with_mail(blocks: DataFrame, letters: DataFrame, content: str) -> DataFrame
 
 
 def _send_anchors(passages: Passages, buckets: int, batches: Batches) -> Batches:
-    """Each distinct anchor in order, weighing 1 if a single document holds it and else its count."""
+    """Each distinct anchor in order, weighing 1 if one document holds it and else its count."""
     for block in _blocks(batches):
         pieces = passages.cut(block.data, block.bounds)
         order = np.argsort(pieces.anchor)
@@ -189,7 +193,7 @@ def _judge_anchors(hot_anchor: int, batches: Batches) -> Batches:
 
 @dataclass(frozen=True)
 class _Exchange:
-    """The way of the pieces. Ordinary ``buckets`` have routes from 0 up, salted ones from -1 down."""
+    """The way of the pieces. Ordinary buckets have routes from 0 up, salted ones below 0."""
 
     passages: Passages
     bucket_pieces: int
@@ -206,7 +210,7 @@ class _Exchange:
             levels = np.repeat(answers, run_lengths(pieces.anchor[order]))
             for repeats, rest in self._settled(block, pieces, order[levels == _SHARED]):
                 yield _homeward(repeats)
-                yield _onward(rest, _bucket_of(rest["key"], self.buckets))
+                yield self._onward(rest, _bucket_of(rest["key"], self.buckets))
             for repeats, rest in self._settled(block, pieces, order[levels == _HOT]):
                 yield _homeward(repeats)
                 yield from self._send_windows(rest, hash((block.number,)) % self.salts)
@@ -214,20 +218,13 @@ class _Exchange:
     def settle_bucket(self, batches: Batches) -> Batches:
         """Find all repeats of an ordinary bucket. A salted one sends its winners on."""
         rows = gathered(batches)
-        yield rows.filter(rows["block"].is_valid())
         repeats, rest = self.passages.settle_pieces(self._unpacked(rows))
         if rows["route"][0].as_py() < 0:
-            yield _onward(rest, _bucket_of(rest["key"], self.hot_buckets))
+            yield self._onward(rest, _bucket_of(rest["key"], self.hot_buckets))
         else:
             repeats = np.concatenate([repeats, self.passages.settle_windows(rest)])
         yield _homeward(repeats)
 
-    def settle_winners(self, batches: Batches) -> Batches:
-        """Find the repeats among the windows that won in their salted buckets."""
-        rows = gathered(batches)
-        yield rows.filter(rows["block"].is_valid())
-        yield _homeward(self.passages.settle_pieces(self._unpacked(rows))[0])
-
     def _settled(
         self, block: _Block, pieces: Anchored, chosen: np.ndarray
     ) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -242,37 +239,57 @@ class _Exchange:
             repeats, rest = self.passages.settle_pieces(self.passages.single_windows(some))
             salted = (_bucket_of(rest["key"], self.hot_buckets) + salt) % self.hot_buckets
             yield _homeward(repeats)
-            yield _onward(rest, -1 - salted)
+            yield self._onward(rest, -1 - salted)
+
+    def _onward(self, records: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
+        """A parcel per route. Fields go column by column and apart from text, to compress well."""
+        order = np.argsort(routes, stable=True)
+        routes, records = routes[order], records.take(order)
+        fields, contents = self.passages.split(records)
+        places = offsets_of(records["windows"].astype(np.int64) + self.passages.length - 1)
+        compress = zstandard.ZstdCompressor(level=1).compress
+        return _parcels(
+            {
+                "route": routes[first],
+                "fields": compress(fields[first:last].T.tobytes()),
+                "content": compress(contents[places[first] : places[last]]),
+            }
+            for first, last in pairwise(offsets_of(run_lengths(routes)))
+        )
 
     def _unpacked(self, rows: pa.RecordBatch) -> np.ndarray:
-        parcels = rows["content"].filter(rows["block"].is_null()).to_pylist()
-        content = b"".join(map(zstandard.ZstdDecompressor().decompress, parcels))
-        return np.frombuffer(content, self.passages.record)
-
+        def arrays(column: str) -> list[np.ndarray]:
+            parts = map(zstandard.ZstdDecompressor().decompress, rows[column].to_pylist())
+            return [np.frombuffer(part, np.uint8) for part in parts]
 
-def _onward(records: np.ndarray, routes: np.ndarray) -> pa.RecordBatch:
-    order = np.argsort(routes, stable=True)
-    routes, compress = routes[order], zstandard.ZstdCompressor(level=1).compress
-    parcels = _blobs(records.take(order), run_lengths(routes)).to_pylist()
-    return _parcels(routes[run_starts(routes)], [None] * len(parcels), map(compress, parcels))
+        width = self.passages.record.fields["content"][1]
+        fields = np.hstack([part.reshape(width, -1) for part in arrays("fields")])
+        return self.passages.joined(fields.T, np.concatenate(arrays("content")))
 
 
 def _homeward(repeats: np.ndarray) -> pa.RecordBatch:
-    repeats = repeats.take(np.argsort(repeats["block"]))
-    blocks = repeats["block"][run_starts(repeats["block"])]
-    return _parcels(blocks, blocks, _blobs(repeats, run_lengths(repeats["block"])).to_pylist())
+    """A parcel per block. It is sorted, so that a task that runs again sends the very same."""
+    repeats = repeats.take(np.lexsort((repeats["start"], repeats["block"])))
+    places = repeats[list(_PLACES.names)].astype(_PLACES)
+    return _parcels(
+        {"block": repeats["block"][first], "content": places[first:last].tobytes()}
+        for first, last in pairwise(offsets_of(run_lengths(repeats["block"])))
+    )
 
 
-def _parcels(routes: Iterable, blocks: Iterable, contents: Iterable[bytes]) -> pa.RecordBatch:
-    return pa.record_batch(
-        [pa.array(routes, pa.int64()), pa.array(blocks, pa.int64()), pa.array(contents, pa.binary())],
-        ["route", "block", "content"],
-    )
+def _parcels(rows: Iterable[dict]) -> pa.RecordBatch:
+    columns = {
+        "route": pa.int64(),
+        "block": pa.int64(),
+        "fields": pa.binary(),
+        "content": pa.binary(),
+    }
+    return pa.RecordBatch.from_pylist(list(rows), pa.schema(columns))
 
 
 def _cut_out(min_length: int, batches: Batches) -> Batches:
     for block in _blocks(batches):
-        repeats = np.frombuffer(b"".join(block.mail), REPEATS)
+        repeats = np.frombuffer(b"".join(block.mail), _PLACES)
         starts = np.sort(repeats["start"]).astype(np.int64)
         ends = np.sort(repeats["start"] + repeats["windows"]).astype(np.int64) + min_length - 1
         owners = block.owners(starts)
@@ -280,7 +297,9 @@ def _cut_out(min_length: int, batches: Batches) -> Batches:
         opens[1:] = (starts[1:] > ends[:-1]) | (owners[1:] != owners[:-1])
         starts, ends, owners = starts[opens], ends[np.roll(opens, -1)], owners[opens]
 
-        stretches = np.diff(np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data))
+        stretches = np.diff(
+            np.column_stack([starts, ends]).ravel(), prepend=0, append=len(block.data)
+        )
         is_kept = np.repeat(np.arange(len(stretches)) % 2 == 0, stretches)
         n_bytes, origins = np.diff(block.bounds), block.bounds[owners]
         n_removed = np.bincount(owners, ends - starts, len(n_bytes)).astype(np.int64)

@@ -1,9 +1,9 @@
 """What one task does to find repeated passages: cut text into pieces, and sort their suffixes.
 
-A *window* is a stretch of the minimum length. Its *anchor* is the shorter stretch inside it with the
-smallest hash, so equal windows have equal anchors. Neighbouring windows mostly share theirs, and such
-a run of windows is a *piece*. A window can repeat only within the pieces of its anchor, which makes
-those an independent part of the corpus's suffix array.
+A *window* is a stretch of the minimum length. Its *anchor* is the shorter stretch inside it with
+the smallest hash, so equal windows have equal anchors. Neighbouring windows mostly share theirs,
+and such a run of windows is a *piece*. A window can repeat only within the pieces of its anchor,
+which makes those an independent part of the corpus's suffix array.
 """
 
 from dataclasses import dataclass
@@ -16,17 +16,17 @@ from fleetloom.llm.arrays import offsets_of, owners_of, places_of, run_lengths,
 from fleetloom.llm.suffix_sort import sort_suffixes
 
 # Windows that repeat an earlier document: so many, from a start within a block of documents.
-REPEATS = np.dtype([("block", "i8"), ("start", "u4"), ("windows", "u1")])
+_REPEATS = np.dtype([("block", "i8"), ("start", "u4"), ("windows", "u1")])
 
 _WORD = 8
-_MAX_LEAD = 18
+_MAX_LEAD = 26
 _NO_WINDOW = 255
 _STRIP = 2**15
 _MULTIPLIER = np.uint64(0x9E3779B97F4A7C15)
 
 
 class Anchored(NamedTuple):
-    """Per piece: its ``start``, number of ``windows``, the ``lead`` to its anchor and that's hash."""
+    """Per piece: its ``start``, its ``windows``, the ``lead`` to its anchor, and its hash."""
 
     start: np.ndarray
     windows: np.ndarray
@@ -47,13 +47,13 @@ class Passages:
     @property
     def max_lead(self) -> int:
         """How far into a window its anchor can start."""
-        return min(_MAX_LEAD, self.length - _WORD)
+        return min(_MAX_LEAD, self.length // 2 + 1, self.length - _WORD)
 
     @property
     def record(self) -> np.dtype:
         """A piece with its bytes, padded by zeros. Equal windows are in pieces of one ``key``."""
         content = ("content", "u1", self.length + self.max_lead)
-        return np.dtype([("key", "u4"), ("lead", "u1"), ("doc", "i8"), *REPEATS.descr, content])
+        return np.dtype([("key", "u4"), ("lead", "u1"), ("doc", "i8"), *_REPEATS.descr, content])
 
     def cut(self, data: np.ndarray, bounds: np.ndarray) -> Anchored:
         """All pieces of the documents that lie between ``bounds`` in ``data``."""
@@ -78,8 +78,20 @@ class Passages:
         records["key"], records["lead"] = pieces.anchor >> 32, pieces.lead
         records["start"], records["windows"] = pieces.start, pieces.windows
         content = sliding_window_view(np.pad(data, (0, width)), width)[pieces.start]
-        content[:, self.length :] *= np.arange(1, self.max_lead + 1) < pieces.windows[:, None]
-        records["content"] = content
+        records["content"] = content * self._filled(records)
+        return records
+
+    def split(self, records: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """A matrix of the bytes of the records' fields, and their contents without padding."""
+        raw = records.view(np.uint8).reshape(len(records), records.itemsize)
+        return raw[:, : self.record.fields["content"][1]], records["content"][self._filled(records)]
+
+    def joined(self, fields: np.ndarray, contents: np.ndarray) -> np.ndarray:
+        """The reverse of ``split``."""
+        raw = np.zeros((len(fields), self.record.itemsize), np.uint8)
+        raw[:, : fields.shape[1]] = fields
+        records = raw.ravel().view(self.record)
+        records["content"][self._filled(records)] = contents
         return records
 
     def single_windows(self, records: np.ndarray) -> np.ndarray:
@@ -118,8 +130,12 @@ class Passages:
         lost = records.take(row[first])
         return _repeats(lost["block"], lost["start"] + shift[first], windows)
 
+    def _filled(self, records: np.ndarray) -> np.ndarray:
+        needed = np.arange(1 - self.length, self.max_lead + 1).clip(min=0).astype(np.uint8)
+        return needed < records["windows"][:, None]
+
     def _windows(self, records: np.ndarray) -> tuple[np.ndarray, ...]:
-        """The records' bytes, and for each window its record, its place there and in those bytes."""
+        """The records' bytes, and each window's record, place there, and place in the bytes."""
         row, shift = owners_of(records["windows"]), places_of(records["windows"])
         return records["content"].ravel(), row, shift, row * (self.length + self.max_lead) + shift
 
@@ -147,7 +163,7 @@ def _contested(lists: np.ndarray, docs: np.ndarray) -> np.ndarray:
 
 
 def _repeats(block: np.ndarray, start: np.ndarray, windows: np.ndarray) -> np.ndarray:
-    repeats = np.empty(len(start), REPEATS)
+    repeats = np.empty(len(start), _REPEATS)
     repeats["block"], repeats["start"], repeats["windows"] = block, start, windows
     return repeats
 

@@ -82,26 +82,32 @@ def map_groups(
     compute: Callable[[Batches], Batches],
     returns: str,
     order: Iterable[str] = (),
+    pass_keyless: bool = False,
 ) -> DataFrame:
-    """Stream the rows of each value of the integer column ``key`` through ``compute``, in ``order``.
+    """Stream the rows of each value of the integer ``key`` through ``compute``, in ``order``.
 
     Unlike ``applyInArrow``, many small groups share one Arrow batch, and rows come sorted. All
-    shuffle partitions are kept, since a few bytes here can stand for much work.
+    shuffle partitions are kept, since a few bytes here can stand for much work. With
+    ``pass_keyless``, rows whose key is null are finished already, and go through as they are.
     """
 
-    def keyed(batches: Batches) -> Iterator[tuple[int, pa.RecordBatch]]:
+    def keyed(batches: Batches) -> Iterator[tuple[int | None, pa.RecordBatch]]:
         for batch in batches:
-            keys = batch[key].to_numpy()
+            if keyless := batch[key].null_count:
+                yield None, batch.slice(0, keyless)
+            keys = batch[key][keyless:].to_numpy()
             for start, end in pairwise([*run_starts(keys), len(keys)]):
-                yield keys[start], batch.slice(start, end - start)
+                yield keys[start], batch.slice(keyless + start, end - start)
 
     def over_groups(batches: Batches) -> Batches:
-        groups = groupby(keyed(batches), itemgetter(0))
-        return _bundled(one for _, parts in groups for one in compute(map(itemgetter(1), parts)))
+        for value, parts in groupby(keyed(batches), itemgetter(0)):
+            rows = map(itemgetter(1), parts)
+            yield from rows if value is None else compute(rows)
 
     partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    grouped = frame.repartition(partitions, key).sortWithinPartitions(key, *order)
-    return map_batches(grouped, over_groups, returns)
+    place = F.coalesce(key, F.xxhash64(*frame.columns)) if pass_keyless else key
+    grouped = frame.repartition(partitions, place).sortWithinPartitions(key, *order)
+    return map_batches(grouped, lambda batches: _bundled(over_groups(batches)), returns)
 
 
 def gathered(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
