@@ -47,8 +47,9 @@ def purge_offboarded_devices(
     concurrently(
         spark, *[partial(update_archive, landing, target, ledger, one) for one in RECORD_KEYS]
     )
-    records = archive_of(target, "device_snapshots").read().selectExpr(
-        *_DEVICE, "id", "pulled_at", "IF(deleted, 'deleted', NULL) AS reason"
+    stored = archive_of(target, "device_snapshots").read()
+    records = stored.select(
+        *_DEVICE, "id", "pulled_at", F.when(stored.deleted, "deleted").alias("reason")
     )
     if offboarded.exists():
         records = records.unionByName(offboarded.read())
@@ -83,10 +84,8 @@ def _erase(warehouse: Warehouse, ledger: Ledger, source: str) -> None:
         step.row_count = doomed.agg(F.zeroifnull(F.sum("rows"))).first()[0]
         if step.row_count and log.progress().get(source) != table.version():
             lost = doomed.groupBy("uid").agg(F.sum("rows").alias("rows_removed"))
-            entries = devices.select(
-                *_DEVICE, "reason", F.lit(source).alias("source")
-            ).join(lost, "uid")
-            log.append(entries, log.progress() | {source: table.version()})
+            entries = devices.select(*_DEVICE, "reason", F.lit(source).alias("source"))
+            log.append(entries.join(lost, "uid"), log.progress() | {source: table.version()})
         if step.row_count:
             table.delete(doomed.select(RECORD_KEYS[source]))
         if left := table.free_superseded():
@@ -103,10 +102,9 @@ def _doomed_records(rows: DataFrame, source: str, devices: DataFrame) -> DataFra
     else:
         uid = "uid" if source == "device_snapshots" else "alert_source_info.device_uid"
         named = rows.selectExpr(key, f"{uid} AS device_uid")
+    by_uid = devices.selectExpr("uid AS device_uid", "uid AS by_uid")
     return (
-        skew_join(
-            named, devices.selectExpr("uid AS device_uid", "uid AS by_uid"), ["device_uid"], "left"
-        )
+        skew_join(named, by_uid, ["device_uid"], "left")
         .groupBy(F.col(key).alias("record"))
         .agg(F.min(owner).alias("uid"), F.count("*").alias("rows"))
         .where("uid IS NOT NULL")

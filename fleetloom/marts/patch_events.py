@@ -1,5 +1,6 @@
 """The patch dashboard."""
 
+from dataclasses import replace
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,7 +12,7 @@ from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import skew_join
 from fleetloom.operators.numbering import number_rows
 from fleetloom.plans.marts import Mart
-from fleetloom.staging.activity import PATCH_ACTIVITY
+from fleetloom.staging.activity import PATCH_ACTIVITY, latest_patch_events
 from fleetloom.staging.devices import DEVICES
 from fleetloom.staging.lifecycle import OS_LIFECYCLE
 
@@ -80,9 +81,10 @@ def patch_dashboard(
     return number_rows(rows, ["activity_id", *of_device], "row_id", "editions").selectExpr(*LABELS)
 
 
-PATCH_EVENT_MART = Mart(
-    "patch_events", (PATCH_ACTIVITY, DEVICES, OS_LIFECYCLE), patch_dashboard, LABELS
-)
+# Where events are staged on the fly, only the copies that the dashboard shows need to be.
+_EVENTS = replace(PATCH_ACTIVITY, transform=latest_patch_events)
+
+PATCH_EVENT_MART = Mart("patch_events", (_EVENTS, DEVICES, OS_LIFECYCLE), patch_dashboard, LABELS)
 
 
 def mart_patch_events(

@@ -22,8 +22,7 @@ def with_running(
     """Add ``sums``, and the ``lasts`` non-null values, over each key's events up to each one.
 
     ``order`` starts with a timestamp. Events are totalled per ``cell`` of time, and only those
-    totals are put in order per key. Each cell then carries on from what the cells before it came
-    to.
+    totals are put in order per key. Each cell then carries on from the cells before it.
     """
     lasts = lasts or {}
     steps = materialize(events.withColumns({**sums, **lasts, "_cell": floor_time(order[0], cell)}))
@@ -41,10 +40,9 @@ def with_running(
     earlier = Window.partitionBy(key).orderBy("_cell").rowsBetween(Window.unboundedPreceding, -1)
     in_cell = Window.partitionBy(key, "_cell").orderBy(*order)
     before, here = F.col("_before"), F.col("_here")
+    carried = cells.select(key, "_cell", so_far(earlier).alias("_before"))
     return (
-        skew_join(
-            steps, cells.select(key, "_cell", so_far(earlier).alias("_before")), [key, "_cell"]
-        )
+        skew_join(steps, carried, [key, "_cell"])
         .withColumn("_here", so_far(in_cell.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumns({name: before[name] + here[name] for name in sums})
         .withColumns({name: F.coalesce(here[name], before[name]) for name in lasts})

@@ -1,7 +1,6 @@
 """The activity log. Pulls overlap, so an event arrives several times, and not always the same."""
 
 from collections.abc import Callable, Mapping
-from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -139,34 +138,39 @@ def is_on_time() -> Column:
     return within_lookback(F.coalesce(*known, F.lit(DEFAULT_LOOKBACK_DAYS)))
 
 
-def patch_activity(
-    logs: DataFrame, category: str = "patch", lookback_days: int = LOOKBACK_DAYS["patch"]
-) -> DataFrame:
-    """One parsed row per patch event and pull that delivered it within the lookback."""
-    events = _parsed(logs, category, lookback_days, PATCH_HRESULT, {})
-    return events.withColumn("device_hostname", null_if_in(events.device_hostname, ""))
+def recent_events(logs: DataFrame, category: str, lookback_days: int) -> DataFrame:
+    """The flat rows of a category that were delivered within the lookback, copies included."""
+    flat = flatten_activity(logs)
+    return flat.where((flat.category == category) & within_lookback(lookback_days))
 
 
-def job_activity(
-    logs: DataFrame, category: str = "job", lookback_days: int = LOOKBACK_DAYS["job"]
-) -> DataFrame:
+def parse_patch_events(events: DataFrame) -> DataFrame:
+    """Unpack the details of flat patch events, and the facts in their texts."""
+    parsed = _parsed(events, PATCH_HRESULT, {})
+    return parsed.withColumn("device_hostname", null_if_in(parsed.device_hostname, ""))
+
+
+def parse_job_events(events: DataFrame) -> DataFrame:
     """The same for job events, which also carry the job's name and status."""
     job_details = {name: DETAILS[name] for name in ("job_name", "job_status")}
-    return _parsed(logs, category, lookback_days, JOB_HRESULT, job_details)
+    return _parsed(events, JOB_HRESULT, job_details)
 
 
-def _parsed(
-    logs: DataFrame, category: str, days: int, hresult_pattern: str, more: Mapping[str, Field]
-) -> DataFrame:
+def latest_patch_events(logs: DataFrame) -> DataFrame:
+    """The latest of the rows that staging gives for each patch event. No other copy is parsed."""
+    recent = recent_events(logs, "patch", LOOKBACK_DAYS["patch"])
+    return parse_patch_events(latest(recent, ["id"], ["pulled_at"]))
+
+
+def _parsed(events: DataFrame, hresult_pattern: str, more: Mapping[str, Field]) -> DataFrame:
     # The details' own entity and site name take the place of the log's.
-    flat = flatten_activity(logs).drop("entity", "site_name")
-    recent = flat.where((flat.category == category) & within_lookback(days))
+    flat = events.drop("entity", "site_name")
     fields = {**_STAGED_DETAILS, **more, "result": DETAILS["result"], "sound": is_object()}
     texts = patch_text_columns(F.col("patch_update_title"), F.col("result"))
     del texts["hresult"]
     texts = {"hresult": extract(F.col("result"), hresult_pattern), **texts}
     return (
-        unpack(drop_copies(recent, ["id", "pulled_at"]), "details", fields)
+        unpack(flat, "details", fields)
         .withColumns(
             {
                 **texts,
@@ -188,20 +192,23 @@ def _broken_details(staged: DataFrame, _: DataFrame) -> DataFrame:
     return staged.where("broken_details IS NOT NULL").select("id", "pulled_at", "broken_details")
 
 
-def _staging_job(transform: Callable[..., DataFrame], category: str, days: int) -> SnapshotJob:
+def _staging_job(parse: Callable[[DataFrame], DataFrame], category: str, days: int) -> SnapshotJob:
+    def transform(logs: DataFrame) -> DataFrame:
+        return parse(drop_copies(recent_events(logs, category, days), ["id", "pulled_at"]))
+
     return SnapshotJob(
         dataset=f"{category}_activity",
         source=Source("rmm", f"{category}_activity"),
         inputs=("activity_logs",),
-        transform=partial(transform, category=category, lookback_days=days),
+        transform=transform,
         record_key=("id",),
-        parameters=f"rules={transform.__name__}, lookback_days={days}",
+        parameters=f"rules={parse.__name__}, lookback_days={days}",
         rejects=_broken_details,
     )
 
 
-PATCH_ACTIVITY = _staging_job(patch_activity, "patch", LOOKBACK_DAYS["patch"])
-JOB_ACTIVITY = _staging_job(job_activity, "job", LOOKBACK_DAYS["job"])
+PATCH_ACTIVITY = _staging_job(parse_patch_events, "patch", LOOKBACK_DAYS["patch"])
+JOB_ACTIVITY = _staging_job(parse_job_events, "job", LOOKBACK_DAYS["job"])
 
 
 def stage_patch_activity(
@@ -215,7 +222,7 @@ def stage_patch_activity(
 
     An event with broken details keeps its row, with nulls; the text goes to the quarantine.
     """
-    job = _staging_job(patch_activity, category, lookback_days)
+    job = _staging_job(parse_patch_events, category, lookback_days)
     return job.run_alone(spark, landing, warehouse).drop("broken_details")
 
 
@@ -227,5 +234,5 @@ def stage_job_activity(
     lookback_days: int = LOOKBACK_DAYS["job"],
 ) -> DataFrame:
     """Stage each pull's recent automation job events, in the same way as patch events."""
-    job = _staging_job(job_activity, category, lookback_days)
+    job = _staging_job(parse_job_events, category, lookback_days)
     return job.run_alone(spark, landing, warehouse).drop("broken_details")
