@@ -26,9 +26,16 @@ import zstandard
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.llm.arrays import offsets_of, run_lengths, run_starts
+from fleetloom.llm.arrays import offsets_of, owners_of, run_lengths, run_starts
 from fleetloom.llm.passages import Anchored, Passages
-from fleetloom.llm.tasks import Batches, gathered, map_batches, map_groups, slices
+from fleetloom.llm.tasks import (
+    Batches,
+    gathered,
+    map_batches,
+    map_groups,
+    shuffle_partitions,
+    slices,
+)
 from fleetloom.session import materialize_with_totals, shared_folder
 
 _UNIQUE, _SHARED, _HOT = range(3)
@@ -47,7 +54,7 @@ def remove_repeated_passages(
     text_column: str = "text",
     block_bytes: int = 6 * 2**20,
     bucket_pieces: int = 48_000,
-    hot_anchor: int = 1_000,
+    hot_anchor: int = 4_800,
 ) -> DataFrame:
     """Remove every byte within ``min_length`` bytes that a document with a smaller id also holds.
 
@@ -57,9 +64,9 @@ def remove_repeated_passages(
     id do not count against each other, nor does a text against itself. Other columns are ignored.
 
     A task holds about ``block_bytes`` of text (or one longer text), or ``bucket_pieces`` pieces. An
-    anchor is hot if it occurs more than ``hot_anchor`` times. None of the three changes the result.
+    anchor is hot beyond ``hot_anchor`` pieces. None of the three changes the result.
     """
-    passages = Passages(min_length)
+    passages, tasks = Passages(min_length), shuffle_partitions(docs)
     texts = docs.select(
         F.col(id_column).cast("long").alias("doc_id"),
         F.coalesce(text_column, F.lit("")).cast("binary").alias("text"),
@@ -69,7 +76,7 @@ def remove_repeated_passages(
 
     anchors = map_batches(
         blocks,
-        partial(_send_anchors, passages, ceil(n_bytes / block_bytes)),
+        partial(_send_anchors, passages, max(tasks, ceil(n_bytes / block_bytes))),
         "route long, block long, hashes binary, weights binary",
     )
     answer = "route long, block long, levels binary, shared long, hot long"
@@ -81,8 +88,8 @@ def remove_repeated_passages(
     exchange = _Exchange(
         passages,
         bucket_pieces,
-        buckets=ceil(totals["shared"] / bucket_pieces),
-        hot_buckets=ceil(totals["hot"] * (1 + passages.max_lead / 2) / bucket_pieces),
+        buckets=max(tasks, ceil(totals["shared"] / bucket_pieces)),
+        hot_buckets=max(tasks, ceil(totals["hot"] * (1 + passages.max_lead / 2) / bucket_pieces)),
         salts=isqrt(n_blocks) + 1,
     )
     parcels = map_batches(_with_mail(blocks, answers, "levels"), exchange.send_pieces, _PARCELS)
@@ -134,7 +141,7 @@ def _store_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
     (
         map_batches(texts, pack, packed)
         .withColumn("block", F.monotonically_increasing_id())
-        .write.bucketBy(int(spark.conf.get("spark.sql.shuffle.partitions")), "block")
+        .write.bucketBy(shuffle_partitions(texts), "block")
         .option("parquet.page.size.row.check.min", 1)
         .saveAsTable(name, "parquet", path=f"{shared_folder(spark)}/{name}")
     )
@@ -150,14 +157,20 @@ def _with_mail(blocks: DataFrame, letters: DataFrame, content: str) -> DataFrame
 
 
 def _send_anchors(passages: Passages, buckets: int, batches: Batches) -> Batches:
-    """Each distinct anchor in order, weighing 1 if one document holds it and else its count."""
+    """Each distinct anchor in order, weighing as many different pieces as it has in the block.
+
+    An anchor of a single document weighs 1, and any other at least 2.
+    """
     for block in _blocks(batches):
         pieces = passages.cut(block.data, block.bounds)
         order = np.argsort(pieces.anchor)
         anchors, owners = pieces.anchor[order], block.owners(pieces.start)[order]
-        firsts = run_starts(anchors)
+        firsts, anchor = run_starts(anchors), owners_of(run_lengths(anchors))
         mixed = np.minimum.reduceat(owners, firsts) < np.maximum.reduceat(owners, firsts)
-        weights = np.where(mixed, run_lengths(anchors).clip(max=2**16 - 1), 1).astype(np.uint16)
+        shared, anchor = order[mixed[anchor]], anchor[mixed[anchor]]
+        prints = passages.fingerprints(block.data, pieces.start[shared], pieces.windows[shared])
+        different = np.bincount(anchor[np.unique(prints, return_index=True)[1]], None, len(firsts))
+        weights = different.clip(1 + mixed, 2**16 - 1).astype(np.uint16)
         routes = _bucket_of(anchors[firsts] >> 32, buckets)
         sizes = run_lengths(routes)
         yield pa.record_batch(

@@ -71,6 +71,13 @@ class Passages:
         anchor = scrambled(_hashes(words, start + lead[start], anchor_length))
         return Anchored(start, np.diff(edges)[inside], lead[start], anchor)
 
+    def fingerprints(self, data: np.ndarray, start: np.ndarray, windows: np.ndarray) -> np.ndarray:
+        """A hash of each piece's first and last window, which together cover all its bytes."""
+        first, last = (
+            _hashes(_words(data), at, self.length) for at in (start, start + windows - 1)
+        )
+        return scrambled(first) + last
+
     def records(self, data: np.ndarray, pieces: Anchored) -> np.ndarray:
         """The pieces with their bytes; ``doc`` and ``block`` are left to fill in."""
         width = self.length + self.max_lead

@@ -104,12 +104,20 @@ def map_groups(
             rows = map(itemgetter(1), parts)
             yield from rows if value is None else compute(rows)
 
-    partitions = int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    place = F.coalesce(key, F.xxhash64(*frame.columns)) if pass_keyless else key
-    grouped = frame.repartition(partitions, place).sortWithinPartitions(key, *order)
+    # Keys are hashes or run without gaps, so their remainders spread more evenly than
+    # hashing would.
+    partitions = shuffle_partitions(frame)
+    number = F.coalesce(key, F.xxhash64(*frame.columns)) if pass_keyless else key
+    place = F.pmod(number, F.lit(partitions)).cast("int")
+    grouped = frame.repartitionById(partitions, place).sortWithinPartitions(key, *order)
     return map_batches(grouped, lambda batches: _bundled(over_groups(batches)), returns)
 
 
+def shuffle_partitions(frame: DataFrame) -> int:
+    """Over how many tasks the frame's session spreads a shuffle."""
+    return int(frame.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+
+
 def gathered(batches: Iterable[pa.RecordBatch]) -> pa.RecordBatch:
     """All rows of a group whose size is known to be bounded."""
     parts = list(batches)
