@@ -9,7 +9,7 @@ from fleetloom import cli
 from fleetloom.catalog import JOBS
 from fleetloom.quality.pages import page_chain_walk
 from fleetloom.sources.files import land_pull_files, read_pull_files
-from tests.support.landing import at, event, millis, rows, seconds
+from tests.support.landing import alert, at, event, millis, rows, seconds
 
 
 @pytest.fixture
@@ -57,8 +57,22 @@ def test_job_parameters_become_options(spark, command, landing, tmp_path):
     where = ["--landing", landing.path, "--output"]
     command("activity_log_search", *filters.split(), *where, tmp_path / "found")
     assert rows(spark.read.parquet(str(tmp_path / "found")), "seq", "id") == [(1, "e3"), (2, "e2")]
-    command("stream_activity_dedup", "--memory", "50d", *where, tmp_path / "once")
+    command("stream_activity_dedup", "--files-per-batch", "1", *where, tmp_path / "once")
     assert spark.read.parquet(str(tmp_path / "once")).count() == 4
+    landing.add("alert_feed", alert("a", 30, feed="resolved", page_no=1, timestamp_ms=millis()))
+    command("resolved_alert_page_cut", "--history", "50d", *where, tmp_path / "cut")
+    assert rows(spark.read.parquet(str(tmp_path / "cut")), "kept") == [(True,)]
+
+
+def test_compacting_a_table_lists_the_folders_it_supersedes(spark, command, warehouse, tmp_path):
+    table = warehouse.table("test.numbers")
+    for _ in range(2):
+        table.append(spark.range(3))
+    before, output = table.folders(), tmp_path / "superseded"
+    where = ["--warehouse", warehouse.root.path, "--output", output]
+    command("compact_table", "--table", "test.numbers", "--target-file-mb", "0.5", *where)
+    assert rows(spark.read.parquet(str(output))) == sorted(zip(before))
+    assert len(table.folders()) == 1 and table.read().count() == 6
 
 
 def test_alert_pages_land_as_alert_records(spark, tmp_path):

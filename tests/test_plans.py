@@ -2,12 +2,16 @@
 
 import io
 import re
+from collections.abc import Callable
 from contextlib import redirect_stdout
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.functions.times import DEFAULT_AS_OF
+from fleetloom.marts.patch_events import PATCH_EVENT_MART
 from fleetloom.operators.costly import spread
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
@@ -17,6 +21,7 @@ from fleetloom.reports.patches import maintenance_window_adherence, patch_rollou
 from fleetloom.session import BROADCAST_BY_GUESS, BROADCAST_BY_MEASURE, SAFEGUARDS, apply_safeguards
 from fleetloom.sources.landing import of_pulls, read_landed
 from fleetloom.staging.activity import PATCH_ACTIVITY, flatten_activity, with_details
+from fleetloom.staging.alerts import ALERTS
 from tests.support.faults import session_settings
 
 
@@ -28,6 +33,15 @@ def plan(frame: DataFrame) -> str:
     return printed.getvalue()
 
 
+def all_plans(spark, build: Callable[[], DataFrame]) -> str:
+    """The plan of a frame, after those of the frames that were materialized to build it."""
+    frames, kind = [], type(spark.range(0))
+    checkpoint = kind.checkpoint
+    with patch.object(kind, "checkpoint", lambda one: frames.append(plan(one)) or checkpoint(one)):
+        result = build()
+    return "".join([*frames, plan(result)])
+
+
 def test_a_hot_key_is_split_even_when_the_other_side_was_just_grouped(spark):
     settings = {
         BROADCAST_BY_GUESS: "-1",
@@ -69,6 +83,27 @@ def test_filtering_on_parsed_fields_does_not_parse_again(spark, awkward):
     assert sorted(parses) == ["StringType", "VariantType"]
 
 
+def test_staging_alerts_reads_shuffles_and_maps_each_context_once(spark, awkward):
+    plans = all_plans(spark, lambda: ALERTS.rows(spark, awkward))
+    assert [
+        "alert_context" in read for read in re.findall("ReadSchema: .*", plans)
+    ] == [False, True]
+    assert plans.count("Exchange hashpartitioning(alert_uid") == 1
+    assert plans.count("ArrayType(MapType(StringType,StringType") == 1
+
+
+def test_the_patch_dashboard_shuffles_raw_events_once_and_parses_the_winners(spark, awkward):
+    def dashboard() -> DataFrame:
+        inputs = [job.rows(spark, awkward) for job in PATCH_EVENT_MART.inputs]
+        return PATCH_EVENT_MART.transform(*inputs, as_of=DEFAULT_AS_OF)
+
+    plans = all_plans(spark, dashboard)
+    above, below = plans.split("Exchange hashpartitioning(id#")
+    assert len(re.findall("FileScan .*activity_logs", plans)) == 1
+    assert above.count("StructField(patch_update.title,StringType") == 1
+    assert "patch_update.title" not in below
+
+
 def test_category_and_pull_filters_reach_the_scan(spark, awkward):
     logs = of_pulls(read_landed(spark, awkward, "activity_logs"), [1, 2])
     [pushed] = re.findall(r"PushedFilters: (.*), ReadSchema", plan(PATCH_ACTIVITY.transform(logs)))
