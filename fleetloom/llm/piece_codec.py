@@ -21,7 +21,7 @@ from tokenizers import Tokenizer
 
 from fleetloom.llm.arrays import offsets_of
 from fleetloom.llm.piece_model import MARKER, Kind, PieceModel
-from fleetloom.llm.tasks import map_texts, ship_package
+from fleetloom.llm.tasks import map_texts, prepare_session
 from fleetloom.llm.words import TOKEN_IDS, TokenCache, Words
 
 # Follows the cached ids of a word on which the two libraries differ.
@@ -66,7 +66,7 @@ def decode_ids(
     def decode(ids: pa.Array) -> pa.Array:
         return _codec(content.value).decode(ids)
 
-    ship_package(rows.sparkSession)
+    prepare_session(rows.sparkSession)
     return rows.withColumn(text_column, F.arrow_udf(decode, "string")(ids_column))
 
 

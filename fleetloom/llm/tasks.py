@@ -15,7 +15,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.llm.arrays import run_starts
+from fleetloom.llm.arrays import offsets_of, run_starts
 from fleetloom.location import Location
 from fleetloom.session import shared_folder
 
@@ -23,13 +23,20 @@ SLICE_BYTES = 3 * 2**20
 
 Batches = Iterator[pa.RecordBatch]
 
+_BATCH_BYTES = "spark.sql.execution.arrow.maxBytesPerBatch"
 _MIN_BATCH_ROWS = 64
 _PACKAGE = Path(__file__).parents[1]
 _contexts_with_package = WeakSet()
 
 
-def ship_package(spark: SparkSession) -> None:
-    """Let the executors import this package, even where only the submitting machine has it."""
+def prepare_session(spark: SparkSession) -> None:
+    """Let the executors import this package, even where only the submitting machine has it.
+
+    Unless the session has its own limit, Arrow batches are also kept to two slices. By default one
+    holds up to ten times as much text, on the side of the JVM and again on that of Python.
+    """
+    if spark.conf.get(_BATCH_BYTES, None) is None:
+        spark.conf.set(_BATCH_BYTES, 2 * SLICE_BYTES)
     if spark.sparkContext in _contexts_with_package:
         return
     content = io.BytesIO()
@@ -49,9 +56,12 @@ def whole_text(column: Column | str) -> Column:
 
 def slices(batches: Iterable[pa.RecordBatch], column: str, size: int = SLICE_BYTES) -> Batches:
     """Cut batches so that each holds about ``size`` bytes of ``column``. Rows are never split."""
+    # With a pool of its own, Arrow would hold on to the memory that numpy needs next.
+    pa.set_memory_pool(pa.system_memory_pool())
     for batch in batches:
-        filled = np.cumsum(pc.binary_length(batch[column]).to_numpy(), dtype=np.int64) // size
-        for start, end in pairwise([*run_starts(filled), len(batch)]):
+        *starts, total = offsets_of(pc.binary_length(batch[column]).to_numpy())
+        shares = np.array(starts) * round(total / size) // (total + 1)
+        for start, end in pairwise([*run_starts(shares), len(batch)]):
             yield batch.slice(start, end - start)
 
 
@@ -65,14 +75,14 @@ def map_texts(
         for batch in slices(batches, "text"):
             yield compute(batch["text"].cast(pa.string()))
 
-    ship_package(spark)
+    prepare_session(spark)
     # Being marked nondeterministic keeps Spark from computing it again in each filter that uses it.
     return F.arrow_udf(over_slices, returns).asNondeterministic()(whole_text(text))
 
 
 def map_batches(frame: DataFrame, compute: Callable[[Batches], Batches], returns: str) -> DataFrame:
     """``mapInArrow`` with code of this package."""
-    ship_package(frame.sparkSession)
+    prepare_session(frame.sparkSession)
     return frame.mapInArrow(compute, returns)
 
 
@@ -104,8 +114,7 @@ def map_groups(
             rows = map(itemgetter(1), parts)
             yield from rows if value is None else compute(rows)
 
-    # Keys are hashes or run without gaps, so their remainders spread more evenly than
-    # hashing would.
+    # Keys are hashes or run without gaps, so remainders spread them more evenly than a hash.
     partitions = shuffle_partitions(frame)
     number = F.coalesce(key, F.xxhash64(*frame.columns)) if pass_keyless else key
     place = F.pmod(number, F.lit(partitions)).cast("int")
