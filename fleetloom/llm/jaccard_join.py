@@ -36,6 +36,8 @@ from fleetloom.session import materialize, materialize_with_totals
 
 _SHINGLES_PER_BLOCK = 500_000
 _SEAT = ["tile", "side", "earlier"]
+_SEATS = "node long, tile long, side int, earlier array<long>"
+_LINKS = "node long, peer long, links long"
 
 
 @dataclass(frozen=True)
@@ -85,6 +87,7 @@ def link_near_copies(
     threshold: float = 0.8,
     recall: float = 0.9999,
     bucket_size: int = 512,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose ``width``-word shingles reach the Jaccard similarity ``threshold``.
 
@@ -93,6 +96,10 @@ def link_near_copies(
     and a true one is found with at least the chance ``recall``, which rises fast with the
     similarity.
 
+    Counting the links of a large group of near copies takes time in the square of its size. Without
+    ``count_links`` there is no n_links, and the same classes are found without comparing the
+    members of such a group that are known to be connected.
+
     A text under ``width`` words is one shingle. Null and empty texts link to nothing. Repeated rows
     link to each other and get the same answer, and a null id names a class only if it has no other.
     Other columns are ignored, and an empty table gives an empty result.
@@ -113,31 +120,33 @@ def link_near_copies(
         .agg(F.min("claim").alias("claim"), F.count("*").alias("copies"))
         .withColumn("node", F.monotonically_increasing_id())
     )
-    suspects = map_groups(
-        _tiles(_leaves(nodes, plan, bucket_size), nodes, bucket_size),
-        "tile",
-        partial(_screen, threshold, plan.min_agreement),
-        "node long, tile long, side int, earlier array<long>",
-    )
-    links = map_groups(
-        _with_shingles(suspects, nodes, texts, width),
-        "tile",
-        partial(_verify, threshold),
-        "node long, peer long, links long",
-    )
-    return _classes(signed, nodes, materialize(links))
+
+    def judge(seated: DataFrame) -> DataFrame:
+        screen = partial(_screen, threshold, plan.min_agreement)
+        suspects = map_groups(_tiles(seated, nodes), "tile", screen, _SEATS)
+        with_sets = _with_shingles(suspects, nodes, texts, width)
+        return materialize(map_groups(with_sets, "tile", partial(_verify, threshold), _LINKS))
+
+    leaves = _leaves(nodes, plan, bucket_size)
+    if count_links:
+        return _classes(signed, nodes, judge(_seated(leaves, reach=F.col("blocks"))))
+    links, large = judge(_seated(leaves, reach=F.lit(1))), leaves.where("blocks > 2")
+    if not large.isEmpty():
+        known = connected_components(links.select("node", "peer"))
+        links = judge(_seated_around_core(large, known)).union(links)
+    return _classes(signed, nodes, links).drop("n_links")
 
 
 def drop_near_copies(
     docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", **options
 ) -> DataFrame:
     """One row of each class, with all its columns. Options as in ``link_near_copies``."""
-    classes = link_near_copies(docs, id_column, text_column, **options)
+    classes = link_near_copies(docs, id_column, text_column, count_links=False, **options)
     return keep_marked(docs, classes.where("class_size > 1"), id_column, text_column)
 
 
 def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
-    """Each node's shared leaves: the ``path`` there, and its ``members`` and ``shingles``."""
+    """Each node's shared leaves: the ``path`` there, and its ``members`` and ``blocks``."""
     places = F.lit([place for run in plan.token_places() for place in run])
 
     def branch(number: int) -> Column:
@@ -148,6 +157,8 @@ def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
 
     # A split multiplies a bucket's pairs by its branches and by the squared share that stays.
     is_leaf = F.expr(f"members <= {bucket_size} OR members * sqrt({plan.branches}) >= before")
+    load = F.greatest(F.col("members") / bucket_size, F.col("shingles") / _SHINGLES_PER_BLOCK)
+    blocks = F.ceil(load).alias("blocks")
     buckets = nodes.selectExpr(
         "*", f"explode(sequence(0, {plan.runs - 1})) AS run", "-1 AS turn", "0L AS path"
     ).withColumn("members", F.lit(float("inf")))
@@ -167,29 +178,50 @@ def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
             skew_join(split, sizes.where("members > 1"), ["path"]).withColumn("is_leaf", is_leaf),
             open="count_if(NOT is_leaf)",
         )
-        leaves.append(placed.where("is_leaf").select("node", "path", "members", "shingles"))
+        leaves.append(placed.where("is_leaf").select("node", "path", "members", blocks))
         if not totals["open"]:
             return reduce(DataFrame.union, leaves)
         buckets = placed.where("NOT is_leaf").join(nodes.select("node", "sketch"), "node")
 
 
-def _tiles(leaves: DataFrame, nodes: DataFrame, bucket_size: int) -> DataFrame:
-    """Deal each leaf into blocks, and seat a node in the tile of its block with each other one.
+def _seated(leaves: DataFrame, reach: Column) -> DataFrame:
+    """Deal each leaf into blocks. A node's ``own`` meets those from ``first`` to ``last``."""
+    own = F.pmod(F.xxhash64("node"), "blocks")
+    first, last = F.greatest(own - reach, F.lit(0)), F.least(own + reach, F.col("blocks") - 1)
+    return leaves.withColumns({"own": own, "first": first, "last": last})
+
+
+def _seated_around_core(leaves: DataFrame, components: DataFrame) -> DataFrame:
+    """Likewise, but the blocks of a leaf's largest component meet only those of its other nodes."""
+    labelled = leaves.join(components, "node", "left").withColumn(
+        "component", F.coalesce("component", "node")
+    )
+    sizes = labelled.groupBy("path", "component").count()
+    cores = sizes.groupBy("path").agg(F.max(F.struct("count", "component")).alias("core"))
+    blocks, drawn = F.col("blocks"), F.xxhash64("node")
+    outer = F.ceil(blocks * (1 - F.col("core.count") / F.col("members")))
+    in_core = F.col("component") == F.col("core.component")
+    seats = {
+        "own": F.when(in_core, outer + F.pmod(drawn, blocks)).otherwise(F.pmod(drawn, outer)),
+        "first": F.lit(0),
+        "last": F.when(in_core, outer).otherwise(outer + blocks) - 1,
+    }
+    return skew_join(labelled, cores, ["path"]).where(outer > 0).withColumns(seats)
+
+
+def _tiles(seated: DataFrame, nodes: DataFrame) -> DataFrame:
+    """Give a node a seat in the tile of its own block with each block that it meets.
 
     A seat lists the node's ``earlier`` leaves, largest first, so that a tile can skip their pairs.
     """
-    blocks = F.ceil(
-        F.greatest(F.col("members") / bucket_size, F.col("shingles") / _SHINGLES_PER_BLOCK)
-    )
-    leaf = F.struct((-F.col("members")).alias("rank"), "path", blocks.alias("blocks"))
-    own, other = F.col("own"), F.col("other")
+    leaf = F.struct((-F.col("members")).alias("rank"), "path", "own", "first", "last")
+    own, other = F.col("leaf.own"), F.col("other")
     return (
-        leaves.groupBy("node")
+        seated.groupBy("node")
         .agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
         .join(nodes.select("node", "size", "sketch"), "node")
         .select("*", F.posexplode("leaves").alias("place", "leaf"))
-        .withColumn("own", F.pmod(F.xxhash64("node"), "leaf.blocks"))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), F.col("leaf.blocks") - 1)))
+        .withColumn("other", F.explode(F.sequence("leaf.first", "leaf.last")))
         .select(
             "node",
             "size",

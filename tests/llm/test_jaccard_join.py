@@ -53,6 +53,17 @@ def test_dense_groups_chains_and_boilerplate(spark):
     assert rows(found, *COLUMNS) == brute_force(docs)
 
 
+def test_classes_without_counts_include_nodes_with_one_link_into_a_large_group(spark):
+    random = Random(18)
+    base = prose(random, 400)
+    core = [edited(random, base, 3) for _ in range(120)]
+    docs = list(enumerate(core + [edited(random, text, 8) for text in core[:30]]))
+    found = link_near_copies(documents(spark, docs), bucket_size=10, count_links=False)
+    expected = brute_force(docs)
+    assert sum(links == 1 for *_, links in expected) > 10
+    assert rows(found, "doc_id", "class_id") == [row[:2] for row in expected]
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     texts = [counted(100 * n, 100 * n + size) for n in range(300) for size in (54, 44 - n % 2)]
     found = rows(link_near_copies(documents(spark, enumerate(texts))), *COLUMNS)
