@@ -7,10 +7,11 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.location import Location
-from fleetloom.session import shared_folder
+from fleetloom.session import materialize, shared_folder
 from fleetloom.sinks.ledger import Ledger, read_entries
 from fleetloom.sinks.snapshots import Snapshots, Source
 from fleetloom.sinks.tables import Filing, Table
+from fleetloom.sources.landing import of_pulls, pull_times
 
 
 class Warehouse:
@@ -35,9 +36,15 @@ class Warehouse:
         return Snapshots(self.root / "snapshots", source, file_type)
 
     def quarantine(self, name: str, rejects: DataFrame) -> int:
-        """Set rows aside in 'quarantine.<name>', apart from those an earlier attempt put there."""
+        """Set rows aside in 'quarantine.<name>', apart from those an earlier attempt put there.
+
+        Only the stored rows of the same pulls are read to tell.
+        """
         table = self.table(f"quarantine.{name}")
-        return table.append(rejects.exceptAll(table.read()) if table.exists() else rejects)
+        if table.exists():
+            rejects = materialize(rejects)
+            rejects = rejects.exceptAll(of_pulls(table.read(), pull_times(rejects)))
+        return table.append(rejects)
 
     def ledger(self, clock: datetime | None = None) -> Ledger:
         """The ledger of the run with this clock value, or of a new run that starts now."""
