@@ -50,12 +50,16 @@ class Location:
     def create_bytes(self, content: bytes) -> None:
         """Create a small file that appears whole or not at all."""
         draft = self.parent / f"_{uuid4().hex}.draft"
-        stream = self._files.create(draft._hadoop_path, False)
+        draft.write_new(content)
+        draft.move_to(self)
+
+    def write_new(self, content: bytes) -> None:
+        """Create a small file in place, where no reader looks yet."""
+        stream = self._files.create(self._hadoop_path, False)
         try:
             stream.write(content)
         finally:
             stream.close()
-        draft.move_to(self)
 
     def move_to(self, target: "Location") -> None:
         """Rename this to ``target``, which must not exist yet."""

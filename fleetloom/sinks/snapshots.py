@@ -167,7 +167,7 @@ class Snapshots:
         def move(pull: int) -> None:
             drafted, target = draft.folder(pull), self._root / self.path(pull)
             if pull in draft.receipts:
-                (drafted / f"{_RECEIPT}{pull}").create_text(draft.receipts[pull].dumps())
+                (drafted / f"{_RECEIPT}{pull}").write_new(draft.receipts[pull].dumps().encode())
             if target.exists():
                 target.move_to(self._root / "_superseded" / uuid4().hex / self.path(pull))
             if pull in draft.receipts:

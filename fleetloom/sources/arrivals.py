@@ -1,16 +1,14 @@
 """Telling which landed files a job has not consumed yet."""
 
 import re
+from collections import Counter
 from collections.abc import Collection, Iterable
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Spark spells the start of a path in more than one way.
-_SCHEME = "^[^/]*/+"
-_PATH = f"regexp_replace(_metadata.file_path, '{_SCHEME}', '')"
-_STAMP = f"xxhash64({_PATH}, _metadata.file_size, _metadata.file_modification_time)"
+_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
 
 
 class LandedFile(NamedTuple):
@@ -28,22 +26,18 @@ def files_from_json(entries: Iterable[list]) -> frozenset[LandedFile]:
 
 def current_files(landed: DataFrame, known: Collection[LandedFile] = ()) -> frozenset[LandedFile]:
     """The non-empty files of a landed table. Those ``known`` and unchanged are not even opened."""
-    listed = {re.sub(_SCHEME, "", path) for path in landed.inputFiles()}
-    known = {file for file in known if file.path in listed}
-    by_path = {file.path: file for file in known}
+    listed, versions = set(map(_plain, landed.inputFiles())), Counter(file.path for file in known)
     # Of a path that is known in two versions, only a look can tell which one is there now.
-    for file in known - set(by_path.values()):
-        by_path.pop(file.path, None)
+    by_path = {one.path: one for one in known if one.path in listed and versions[one.path] == 1}
     if by_path:
         landed = landed.where(f"{_STAMP} NOT IN ({_stamps(by_path.values())})")
     unseen = (
-        landed.selectExpr(
-            f"{_PATH} AS path", f"{_STAMP} AS stamp", "unix_micros(pulled_at) AS pull"
-        )
-        .groupBy("path", "stamp")
-        .agg(F.sort_array(F.collect_set("pull")))
+        landed.selectExpr("_metadata.file_path", f"{_STAMP} AS stamp", "pulled_at")
+        .groupBy("file_path", "stamp")
+        .agg(F.sort_array(F.collect_set(F.unix_micros("pulled_at"))))
     )
-    by_path |= {file.path: file for file in files_from_json(unseen.collect())}
+    for path, stamp, pulls in unseen.collect():
+        by_path[_plain(path)] = LandedFile(_plain(path), stamp, tuple(pulls))
     return frozenset(by_path.values())
 
 
@@ -65,3 +59,8 @@ def listing_digest(spark: SparkSession, landing: str, tables: Iterable[str]) ->
 
 def _stamps(files: Iterable[LandedFile]) -> str:
     return ", ".join(f"{file.stamp}L" for file in files)
+
+
+def _plain(path: str) -> str:
+    """A path without its scheme, which Spark spells in more than one way."""
+    return re.sub("^[^/]*/+", "", path)
