@@ -17,6 +17,8 @@ SAFEGUARDS = {
     # only what is tiny, and anything else by the size measured while the query runs.
     BROADCAST_BY_GUESS: "256KB",
     BROADCAST_BY_MEASURE: "32MB",
+    # For the same reason, a megabyte of shuffled JSON is too much work to leave cores idle for.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128KB",
     # A landed page is up to 400 KB, so the default batch of 4,096 rows can outgrow an executor.
     "spark.sql.parquet.columnarReaderBatchSize": "512",
     # The JVM never compiles a longer method, so the wide staging projections would run interpreted.
