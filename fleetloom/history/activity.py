@@ -1,4 +1,13 @@
-"""The permanent activity history."""
+"""The permanent activity history.
+
+Overlapping pulls deliver an event many times, and each time its list of pulls changes while its
+long details nearly always stay the same. So the two are stored apart, both filed by the event's
+day. 'history.activity' has one narrow row per event, which names the write of
+'history.activity_details' that holds its current details. That table is only ever added to.
+"""
+
+from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -6,7 +15,8 @@ from pyspark.sql import functions as F
 from fleetloom.functions.times import utc_day
 from fleetloom.operators.dedupe import latest_with_totals
 from fleetloom.plans.incremental import distinct_pulls, merge_new_pulls, united_pulls
-from fleetloom.sinks.tables import Filing
+from fleetloom.session import materialize
+from fleetloom.sinks.tables import Filing, Table
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.activity import flatten_activity
@@ -22,16 +32,19 @@ def activity_history_merge(
 ) -> DataFrame:
     """Grow 'history.activity' from overlapping pulls, storing each event once with its details.
 
-    An event is filed under its own day however late it arrives. New events are only added; a day's
-    stored folder is rewritten only if one of its events comes again.
+    An event is filed under its own day however late it arrives. New events are only added. If one
+    comes again, the narrow rows of its folder are rewritten, but its details are written only if
+    they have changed. ``stored_activity`` reads the events together with their details.
     """
+    events, details = _tables(Warehouse(spark, warehouse))
     history = merge_new_pulls(
         read_landed(spark, landing, "activity_logs"),
-        Warehouse(spark, warehouse).table("history.activity", Filing(F.col("activity_day"))),
+        events,
         ["id"],
         _deliveries,
         _combine,
         pulls_per_run,
+        finish=partial(_set_details_aside, details),
     )
     return history.selectExpr(
         "id",
@@ -42,11 +55,47 @@ def activity_history_merge(
     )
 
 
+def stored_activity(warehouse: Warehouse, since: date = date.min) -> DataFrame:
+    """The stored events from the day ``since`` on, and the undated ones, with their details."""
+    events, details = (table.read_from(since) for table in _tables(warehouse))
+    joined = events.join(details.drop("activity_day"), ["id", "details_write"])
+    return joined.drop("details_write", "details_digest")
+
+
+def _tables(warehouse: Warehouse) -> list[Table]:
+    by_day = Filing(F.col("activity_day"))
+    return [warehouse.table(f"history.{name}", by_day) for name in ("activity", "activity_details")]
+
+
 def _deliveries(logs: DataFrame) -> DataFrame:
     events = flatten_activity(logs).withColumn("activity_day", utc_day("activity_date"))
     copies = events.select("id", *_EVENT, "details", "pulled_at")
-    return latest_with_totals(copies, ["id"], ["pulled_at"], pulls=distinct_pulls(copies.pulled_at))
+    pulls = distinct_pulls(copies.pulled_at)
+    return latest_with_totals(copies, ["id"], ["pulled_at"], pulls=pulls).withColumns(
+        {
+            "details_digest": F.xxhash64("activity_day", "details"),
+            "details_write": F.lit(None).cast("int"),
+        }
+    )
 
 
 def _combine(events: DataFrame) -> DataFrame:
-    return latest_with_totals(events, ["id"], ["pulled_at"], pulls=united_pulls("pulls"))
+    """Each event's latest copy. It keeps its ``details_write`` if day and details are as stored."""
+    place = F.when(F.isnotnull("details_write"), F.struct("details_write", "details_digest"))
+    merged = latest_with_totals(
+        events, ["id"], ["pulled_at"], pulls=united_pulls("pulls"), stored=F.max(place)
+    )
+    kept = F.expr("IF(stored.details_digest = details_digest, stored.details_write, NULL)")
+    return merged.withColumn("details_write", kept).drop("stored")
+
+
+def _set_details_aside(details: Table, events: DataFrame) -> DataFrame:
+    """Store the details that have no write yet, and return the narrow rows that point to them.
+
+    Should the job stop before those are committed, no event names this write and none reads it.
+    """
+    is_new, write = F.isnull("details_write"), {"details_write": details.version() + 1}
+    events = materialize(events.withColumn("details", F.when(is_new, events.details)))
+    new = events.where(is_new).select("id", "activity_day", "details_write", "details")
+    details.append(new.fillna(write))
+    return events.drop("details").fillna(write)

@@ -64,12 +64,14 @@ def merge_new_pulls(
     combine: Callable[[DataFrame], DataFrame],
     pulls_per_run: int | None = None,
     in_order: bool = False,
+    finish: Callable[[DataFrame], DataFrame] = lambda rows: rows,
 ) -> DataFrame:
     """Bring ``table`` up to date with the pulls that unseen files hold, and return its rows.
 
     ``summarize`` turns landed rows into rows of the table, and ``combine`` reduces stored and new
-    rows of the same key. The files seen and the pulls still pending are committed with the rows, so
-    a stopped job resumes after its last finished run.
+    rows of the same key. ``finish`` is applied to whatever is about to be written. The files seen
+    and the pulls still pending are committed with the rows, so a stopped job resumes after its last
+    finished run.
 
     ``combine`` must cope with any pull at any time, even twice. If it can only add later pulls, set
     ``in_order``: for any other pull the table is then built again from all of ``landed``.
@@ -80,13 +82,14 @@ def merge_new_pulls(
             raise ValueError(
                 "Rows of an earlier pull need a rebuild, but merged pulls have expired"
             )
-        table.replace(summarize(landed), runs[-1].progress)
+        table.replace(finish(summarize(landed)), runs[-1].progress)
         return table.read()
     for run in runs:
+        incoming = summarize(*run.inputs)
         if table.exists():
-            table.merge(summarize(*run.inputs), keys, combine, run.progress)
+            table.merge(incoming, keys, lambda rows: finish(combine(rows)), run.progress)
         else:
-            table.replace(summarize(*run.inputs), run.progress)
+            table.replace(finish(incoming), run.progress)
     return table.read()
 
 

@@ -5,7 +5,7 @@ from pathlib import Path
 
 import pytest
 
-from fleetloom.history.activity import activity_history_merge
+from fleetloom.history.activity import activity_history_merge, stored_activity
 from fleetloom.history.alerts import alert_context_wide, alert_state_upsert
 from fleetloom.history.devices import device_change_history, device_pull_upsert
 from fleetloom.history.sites import guarded_site_replace
@@ -87,7 +87,7 @@ def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing
     assert rows(table.read(), "id", "pulls") == [("again", [at(0), at(1)])]
 
     run(activity_history_merge, pulls_per_run=1)
-    assert rows(table.read(), "id", "pulls", "details") == [
+    assert rows(stored_activity(warehouse), "id", "pulls", "details") == [
         ("again", [at(0), at(1), at(2)], '{"copy": 2}'),
         ("late", [at(2)], None),
     ]
@@ -95,6 +95,44 @@ def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing
     assert days == {"filed_on=2025-04-22", "filed_on=2025-06-01"}
 
 
+def test_details_are_written_only_when_they_change(landing, warehouse, run):
+    def deliver(day: int, edited: int, moved: int) -> None:
+        landing.add(
+            "activity_logs",
+            event("same", day, {"n": 0}, date_s=seconds()),
+            event("edited", day, {"n": edited}, date_s=seconds()),
+            event("moved", day, {"n": 0}, date_s=seconds(moved)),
+        )
+        run(activity_history_merge)
+
+    details = warehouse.table("history.activity_details")
+    deliver(0, edited=0, moved=-40)
+    first = files_below(details.location.path)
+    deliver(1, edited=1, moved=0)
+    assert first.items() <= files_below(details.location.path).items()
+    assert rows(details.read().where("details_write = 2"), "id") == [("edited",), ("moved",)]
+    for stored in (stored_activity(warehouse), stored_activity(warehouse, since=at(0).date())):
+        assert rows(stored, "id", "details") == [
+            ("edited", '{"n": 1}'),
+            ("moved", '{"n": 0}'),
+            ("same", '{"n": 0}'),
+        ]
+
+
+def test_details_of_a_stopped_merge_are_never_read(landing, warehouse, run):
+    landing.add("activity_logs", event("a", 0, {"n": 0}, date_s=seconds()))
+    run(activity_history_merge)
+    landing.add("activity_logs", event("a", 1, {"n": 1}, date_s=seconds()), event("b", 1))
+    with failing(Location, "create_text", lambda file, _: "/activity/versions/" in file.path):
+        with pytest.raises(Stopped):
+            run(activity_history_merge)
+    assert warehouse.table("history.activity_details").version() == 2
+    assert rows(stored_activity(warehouse), "id", "details") == [("a", '{"n": 0}')]
+
+    run(activity_history_merge)
+    assert rows(stored_activity(warehouse), "id", "details") == [("a", '{"n": 1}'), ("b", None)]
+
+
 def test_a_late_event_is_merged_after_the_rest_of_its_pull_has_expired(landing, run):
     expiring = landing.add("activity_logs", event("a"), event("b"))
     run(activity_history_merge)
