@@ -9,9 +9,10 @@ from pyspark.sql import functions as F
 from fleetloom.functions.patches import install_minutes
 from fleetloom.functions.times import DEFAULT_AS_OF
 from fleetloom.operators.dedupe import latest
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.numbering import number_rows
 from fleetloom.plans.marts import Mart
+from fleetloom.session import concurrently, materialize
 from fleetloom.staging.activity import PATCH_ACTIVITY, latest_patch_events
 from fleetloom.staging.devices import DEVICES
 from fleetloom.staging.lifecycle import OS_LIFECYCLE
@@ -74,9 +75,15 @@ def patch_dashboard(
     )
     shown = [name for name in LABELS if name not in {"row_id", *_OF_EDITION}]
     of_device = [name for name in shown if name in set(devices.columns) - set(events.columns)]
-    states = devices.selectExpr("uid AS device_uid", *of_device)
-    joined = skew_join(events, skew_join(states, builds, ["os_build"]), ["device_uid"])
-    rows = joined.withColumnRenamed("id", "activity_id").selectExpr(*shown, "editions")
+    of_event = [name for name in shown if name in events.columns]
+    states = skew_join(devices.selectExpr("uid AS device_uid", *of_device), builds, ["os_build"])
+    # A sort runs its input twice, first to sample it, so both sides are parsed beforehand.
+    parsed = concurrently(
+        events.sparkSession,
+        lambda: materialize(events.selectExpr("id AS activity_id", *of_event)),
+        lambda: broadcast_if_small(states),
+    )
+    rows = skew_join(*parsed, ["device_uid"]).selectExpr(*shown, "editions")
     # A device may be listed twice; ordering by its columns too makes reruns number alike.
     return number_rows(rows, ["activity_id", *of_device], "row_id", "editions").selectExpr(*LABELS)
 

@@ -102,6 +102,8 @@ def test_the_patch_dashboard_shuffles_raw_events_once_and_parses_the_winners(spa
     assert len(re.findall("FileScan .*activity_logs", plans)) == 1
     assert above.count("StructField(patch_update.title,StringType") == 1
     assert "patch_update.title" not in below
+    _, sampled = plans.split("Exchange rangepartitioning(activity_id#")
+    assert "FileScan" not in sampled and "from_json" not in sampled
 
 
 def test_category_and_pull_filters_reach_the_scan(spark, awkward):
