@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.llm.arrays import offsets_of, places_of
+from fleetloom.llm.arrays import offsets_of, places_of, run_lengths
 from fleetloom.llm.router import Router
 from fleetloom.llm.tasks import Batches, gathered, map_batches, map_groups
 from fleetloom.session import materialize
@@ -24,6 +24,9 @@ _FOUND = "query_id long, vec_id long, score double, partition int"
 _RESULT = "query_id long, rank int, vec_id long, score double, probes int, recall double"
 _MIN_SAMPLE_PER_PARTITION = 32
 _QUERIES_PER_STEP = 64
+_PAIRS_PER_STEP = 4096
+# How far a matrix product may be off, as a share of the squared lengths in it.
+_ROUNDING = 1e-12
 
 
 @dataclass(frozen=True)
@@ -168,34 +171,43 @@ def _search_cell(k: int, batches: Batches) -> Batches:
 
 
 class _Cell:
+    """Of ``rows`` in the order of their ids, those that can be among any query's ``k`` nearest."""
+
     def __init__(self, rows: pa.RecordBatch, k: int):
-        self._k = k
+        ids, vectors = rows["vec_id"].to_numpy(), _matrix(rows["vector"])
+        _, copy_of = np.unique(vectors.view(f"V{vectors.strides[0]}").ravel(), return_inverse=True)
+        # Copies of a vector tie, so only the first k count, and k more for a query among those.
+        kept = np.argsort(copy_of, stable=True)
+        kept = kept[places_of(run_lengths(copy_of[kept], ids[kept])) < k]
+        kept = np.sort(kept[places_of(run_lengths(copy_of[kept])) < 2 * k])
+        self._k = min(k, len(kept))
         self._partition = rows["partition"][0].as_py()
-        self._ids = rows["vec_id"].to_numpy()
-        # Copies of a vector share one row here, so their distance is worked out once.
-        self._vectors, self._copy_of = np.unique(
-            _matrix(rows["vector"]), axis=0, return_inverse=True
-        )
+        self._ids, self._vectors = ids[kept], vectors[kept]
         self._squares = (self._vectors**2).sum(axis=1)
 
     def nearest(self, queries: pa.RecordBatch) -> pa.RecordBatch:
-        """Shortlist by one matrix product, allowing for its rounding, then measure exactly."""
-        points, found = _matrix(queries["vector"]), []
-        for query_id, point, products in zip(
-            queries["vec_id"].to_numpy(), points, points @ self._vectors.T
-        ):
-            rows = np.flatnonzero(self._ids != query_id)
-            if len(rows) > self._k:
-                rough = (self._squares - 2 * products)[self._copy_of[rows]]
-                slack = 1e-12 * (self._squares + point @ point)[self._copy_of[rows]]
-                reach = np.partition(rough + slack, self._k - 1)[self._k - 1]
-                rows = rows[~(rough - slack > reach)]
-            distinct, copy_of = np.unique(self._copy_of[rows], return_inverse=True)
-            scores = np.sqrt(((self._vectors[distinct] - point) ** 2).sum(axis=1))[copy_of]
-            best = np.argsort(scores, stable=True)[: self._k]
-            found.append((np.full(len(best), query_id), self._ids[rows[best]], scores[best]))
-        query_ids, ids, scores = map(np.concatenate, zip(*found))
-        partition = np.full(len(ids), self._partition, np.int32)
+        """Each query's nearest rows by their exact distance, ties to the smaller id."""
+        ids, points = queries["vec_id"].to_numpy(), _matrix(queries["vector"])
+        query, row = self._shortlist(ids, points)
+        scores = np.empty(len(row))
+        for first in range(0, len(row), _PAIRS_PER_STEP):
+            pairs = slice(first, first + _PAIRS_PER_STEP)
+            differences = self._vectors[row[pairs]] - points[query[pairs]]
+            scores[pairs] = np.sqrt((differences**2).sum(axis=1))
+        best = np.lexsort((scores, query))[places_of(run_lengths(query)) < self._k]
+        partition = np.full(len(best), self._partition, np.int32)
         return pa.record_batch(
-            [query_ids, ids, scores, partition], ["query_id", "vec_id", "score", "partition"]
+            [ids[query[best]], self._ids[row[best]], scores[best], partition],
+            ["query_id", "vec_id", "score", "partition"],
         )
+
+    def _shortlist(self, ids: np.ndarray, points: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """The pairs of query and row that one matrix product cannot rule out, in that order."""
+        products, is_own = -2 * points @ self._vectors.T, ids[:, None] == self._ids
+        at_most = products + (1 + _ROUNDING) * self._squares
+        at_most[is_own] = np.inf
+        at_most.partition(self._k - 1, axis=1)
+        reach = at_most[:, self._k - 1] + 2 * _ROUNDING * (points**2).sum(axis=1)
+        at_least = np.add(products, (1 - _ROUNDING) * self._squares, out=products)
+        ruled_out = is_own | (at_least > reach[:, None])
+        return np.divmod(np.flatnonzero(~ruled_out), len(self._ids))

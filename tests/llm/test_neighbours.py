@@ -82,6 +82,14 @@ def test_odd_vectors(spark):
     ]
 
 
+def test_ties_among_many_copies_go_to_the_smallest_other_ids(spark):
+    ids = [0] * 30 + [1] * 4 + list(range(2, 60))
+    vectors = table(spark, [(vec_id, [1.0, 2.0]) for vec_id in ids], SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id IN (0, 59)"))
+    listed = [vec_id for *_, vec_id in rows(found, "query_id", "rank", "vec_id")]
+    assert listed == [1, 1, 1, 1, 2, 3, 4, 5, 6, 7] + [0] * 10
+
+
 def test_nothing_to_search_or_to_search_for(spark):
     empty, single = table(spark, [], SCHEMA), table(spark, [(0, [1.0])], SCHEMA)
     results = [
