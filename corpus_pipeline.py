@@ -6,6 +6,8 @@ survives de-duplication, and it is packed as a lone end token. Of repeated rows
 texts are read whole, and an empty table stays empty throughout.
 """
 
+import argparse
+from itertools import count
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,8 +19,10 @@ from fleetloom.llm.packing import pack_pieces
 from fleetloom.llm.pii import fit_span_model, redact_personal_data
 from fleetloom.llm.queries import SEQUENCE_LENGTH, read_table, token_pieces, toxicity_model
 from fleetloom.llm.toxicity import drop_toxic
+from fleetloom.location import Location
 from fleetloom.operators.costly import spread
-from fleetloom.session import shared_folder
+from fleetloom.session import build_session, shared_folder
+from fleetloom.sources.arrivals import listing_digest
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, corpus: str) -> DataFrame:
@@ -64,10 +68,39 @@ def run(spark: SparkSession, corpus: str, output: str | None = None) -> DataFram
 
     Each stage is written as Parquet to a new folder of its name under ``output`` and read from
     there by the next. Without ``output``, they go to the cluster's shared scratch folder.
+
+    Called again with the same ``output``, it goes on after the last finished stage. That is refused
+    if the documents or labels have changed since.
     """
-    output = output or f"{shared_folder(spark)}/corpus-{uuid4().hex}"
+    root = Location(spark, output or f"{shared_folder(spark)}/corpus-{uuid4().hex}")
+    if output:
+        _tie_to_inputs(root, corpus)
     docs = read_table(spark, corpus, "documents")
     for name, stage in STAGES:
-        stage(spark, docs, corpus).write.parquet(f"{output}/{name}")
-        docs = spark.read.parquet(f"{output}/{name}")
+        folder = _stage_folder(root, name)
+        if not folder.exists():
+            stage(spark, docs, corpus).write.parquet(folder.path)
+        docs = spark.read.parquet(folder.path)
     return docs
+
+
+def _tie_to_inputs(root: Location, corpus: str) -> None:
+    """Note which files the stages under ``root`` are made from, or raise if they were others."""
+    note, digest = root / "_inputs", listing_digest(root.spark, corpus, ["documents", "labels"])
+    if not note.exists():
+        note.create_text(str(digest))
+    elif note.read_text() != str(digest):
+        raise ValueError(f"{root.path} was made from other input files; choose a new output folder")
+
+
+def _stage_folder(root: Location, name: str) -> Location:
+    """The folder of the finished stage, or a new one. That of a broken attempt is passed over."""
+    attempts = (root / (f"{name}-{number}" if number > 1 else name) for number in count(1))
+    return next(one for one in attempts if not one.exists() or (one / "_SUCCESS").exists())
+
+
+if __name__ == "__main__":
+    parser = argparse.ArgumentParser(description=__doc__.partition("\n")[0])
+    parser.add_argument("--corpus", required=True, help="the folder of documents and labels")
+    parser.add_argument("--output", required=True, help="the folder for the stages' results")
+    run(build_session(), **vars(parser.parse_args()))

@@ -2,6 +2,8 @@
 
 from random import Random
 
+import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,3 +53,27 @@ def test_every_stage_takes_effect_and_spares_the_rest(spark, tmp_path):
 
 def test_an_empty_corpus_stays_empty(spark, tmp_path):
     assert all(stage.isEmpty() for stage in run(spark, tmp_path, [], []).values())
+
+
+def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, monkeypatch):
+    started = []
+
+    def run_with(**texts: str):
+        def stage(name: str):
+            return lambda _, docs, __: started.append(name) or docs.selectExpr(f"{texts[name]} text")
+
+        monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in texts])
+        return rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
+
+    documents(spark, [(1, "a")], 1).write.parquet(f"{tmp_path}/documents.parquet")
+    labels = table(spark, [(1, 0)], "doc_id long, toxic int", 1)
+    labels.write.parquet(f"{tmp_path}/labels.parquet")
+    with pytest.raises(PySparkException):
+        run_with(first="upper(text)", second="string(raise_error(text))")
+    for _ in range(2):
+        assert run_with(first="upper(text)", second="text || '!'") == [("A!",)]
+        assert started == ["first", "second", "second"]
+
+    labels.write.parquet(f"{tmp_path}/labels.parquet", mode="append")
+    with pytest.raises(ValueError, match="other input files"):
+        run_with(first="upper(text)")
