@@ -60,7 +60,8 @@ def test_a_failed_run_resumes_after_its_last_finished_stage(spark, tmp_path, mon
 
     def run_with(**texts: str):
         def stage(name: str):
-            return lambda _, docs, __: started.append(name) or docs.selectExpr(f"{texts[name]} text")
+            text = F.expr(texts[name]).alias("text")
+            return lambda _, docs, __: started.append(name) or docs.select(text)
 
         monkeypatch.setattr(corpus_pipeline, "STAGES", [(name, stage(name)) for name in texts])
         return rows(corpus_pipeline.run(spark, str(tmp_path), f"{tmp_path}/out"))
