@@ -18,6 +18,9 @@ COMMANDS = (
     queries.near_copy_classes,
     queries.toxicity_scores,
     queries.sentencepiece_ids,
+    queries.whitened_embeddings,
+    queries.near_copy_embeddings,
+    queries.collapsed_loops,
 )
 
 

@@ -1,7 +1,7 @@
 """The corpus operators with their production settings, applied to the tables of a corpus folder.
 
 The folder holds ``documents`` (doc_id, text), their ``labels`` (doc_id, quality, toxic), ``pages``
-(page_id, url, html) and ``embeddings`` (vec_id, embedding), each as ``<table>.parquet``.
+(page_id, url, html) and ``embeddings`` (vec_id, embedding, label), each as ``<table>.parquet``.
 """
 
 import os
@@ -15,18 +15,23 @@ from fleetloom.llm.main_text import extract_main_text
 from fleetloom.llm.neighbours import nearest_neighbours
 from fleetloom.llm.packing import pack_pieces
 from fleetloom.llm.passage_dedup import remove_repeated_passages
+from fleetloom.llm.periodic_runs import find_periodic_runs
 from fleetloom.llm.piece_codec import encode_texts
 from fleetloom.llm.pii import find_personal_data, fit_span_model
 from fleetloom.llm.pii_labelers import RULED_KINDS
 from fleetloom.llm.token_pieces import cut_into_pieces
 from fleetloom.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from fleetloom.llm.url_filter import Rule, filter_urls, url_parts
+from fleetloom.llm.vector_dedup import link_near_vectors
+from fleetloom.llm.whitening import fit_whitening, fixed_point, whiten
 from fleetloom.operators.costly import spread
 
 SEQUENCE_LENGTH = 2048
 END_OF_DOCUMENT = 0
 PACKING_TOKENIZER = "word_bpe_49k.json"
 PIECE_MODEL = "piece_bpe_32k.model"
+# Fixed-point steps per unit: as fine as single precision is for the entries of a unit vector.
+EMBEDDING_SCALE = 2**24
 
 URL_RULES = (
     Rule("block", "net", "/"),
@@ -175,5 +180,24 @@ def sentencepiece_ids(spark: SparkSession, corpus: str, tokenizers: str | None =
     return encoded.select("doc_id", n_tokens, "token_ids", "parity", "round_trip")
 
 
+def whitened_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Each embedding along the 32 axes of greatest variance, uncorrelated and of unit variance."""
+    fixed = fixed_point("embedding", EMBEDDING_SCALE).alias("embedding")
+    vectors = read_table(spark, corpus, "embeddings").select("vec_id", fixed)
+    return whiten(vectors, fit_whitening(vectors, components=32)).select("vec_id", "whitened")
+
+
+def near_copy_embeddings(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per embedding, its links to those of its label at a cosine of 0.93, and its component."""
+    vectors = read_table(spark, corpus, "embeddings")
+    return link_near_vectors(vectors, label_column="label", threshold=0.93)
+
+
+def collapsed_loops(spark: SparkSession, corpus: str) -> DataFrame:
+    """Per document, its runs of 24 or more words that repeat three times, and its text without."""
+    found = find_periodic_runs(_documents(spark, corpus), min_length=24, min_repeats=3)
+    return found.select("doc_id", "runs", "collapsed")
+
+
 def _documents(spark: SparkSession, corpus: str) -> DataFrame:
     return spread(read_table(spark, corpus, "documents").select("doc_id", "text"))
