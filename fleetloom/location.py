@@ -28,7 +28,20 @@ class Location:
 
     def names(self, pattern: str) -> list[str]:
         """The sorted last path parts of everything that matches a glob below this folder."""
-        return [status.getPath().getName() for status in self._glob(pattern)]
+        return [path.rpartition("/")[2] for path in self.matches(pattern)]
+
+    def matches(self, *patterns: str) -> list[str]:
+        """The paths below this folder that match each of the globs, relative to it."""
+        return [
+            "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
+            for pattern in patterns
+            for status in self._glob(pattern)
+        ]
+
+    def size(self) -> tuple[int, int]:
+        """The number and the bytes of all files below this folder."""
+        summary = self._files.getContentSummary(self._hadoop_path)
+        return summary.getFileCount(), summary.getLength()
 
     def last_name(self, pattern: str) -> str | None:
         """The last of ``names``, without fetching the others from the JVM."""

@@ -8,6 +8,7 @@ from math import ceil
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.sinks.keyed import KeyedTable
 from fleetloom.sinks.tables import FILED, Table, filed_under, filing_value
 
 TARGET_FILE_MB = 128.0
@@ -26,8 +27,9 @@ def compact(table: Table, target_file_mb: float = TARGET_FILE_MB) -> int:
     """Rewrite each day or month that has more files than its size calls for; return the rows.
 
     The new files take over only if they hold the same rows. Whatever has been compacted and not
-    added to since is left alone.
+    added to since is left alone. A keyed table first has its deltas folded in.
     """
+    folded = table.fold() if isinstance(table, KeyedTable) else 0
     folders = table.folders()
     loose = {filed_under(folder) for folder in folders if f"-{_COMPACTED}/" not in f"{folder}/"}
     wanted = {
@@ -36,7 +38,7 @@ def compact(table: Table, target_file_mb: float = TARGET_FILE_MB) -> int:
         if value in loose and files > (needed := ceil(size / (target_file_mb * 2**20)))
     }
     if not wanted:
-        return 0
+        return folded
 
     def dealt(rows: DataFrame) -> DataFrame:
         """One task for each wanted file."""

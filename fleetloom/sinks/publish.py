@@ -1,24 +1,31 @@
-"""Copying a warehouse table to where dashboards read it."""
+"""Offering a warehouse's tables where analysts and dashboards read them."""
 
 from collections.abc import Mapping
 
+from pyspark.sql import SparkSession
+
+from fleetloom.sinks.views import add_name, move_names
 from fleetloom.sinks.warehouse import Warehouse
 
 
 def publish_to_catalog(warehouse: Warehouse, table: str, target: str | None = None) -> None:
-    """Point a view in Spark's catalog, 'layer.table' by default, at the table's current rows.
+    """Give a table a lasting name in Spark's catalog, 'layer.table' by default.
 
-    The view moves from one version's files to the next in a single step, and no rows are copied.
-    It suits tables that are replaced whole, such as staging tables and marts.
+    Whichever job writes the table from then on, the name shows the new rows, and so do all views
+    over the name.
     """
-    folders = warehouse.table(table).folders()
-    if len(folders) != 1:
-        raise ValueError(f"{table} is spread over {len(folders)} folders; a view needs exactly one")
-    view = target or table
-    if "." in view:
-        warehouse.spark.sql("CREATE SCHEMA IF NOT EXISTS IDENTIFIER(?)", [view.rpartition(".")[0]])
-    name = ".".join(map(_quoted, view.split(".")))
-    warehouse.spark.sql(f"CREATE OR REPLACE VIEW {name} AS FROM parquet.{_quoted(folders[0])}")
+    add_name(warehouse.table(table), target or table)
+
+
+def open_warehouse(spark: SparkSession, root: str) -> Warehouse:
+    """The warehouse at ``root``, with all its published names set up in this session's catalog.
+
+    A session needs this if it does not share a metastore with the one that writes.
+    """
+    warehouse = Warehouse(spark, root)
+    for name in warehouse.table_names():
+        move_names(warehouse.table(name))
+    return warehouse
 
 
 def publish_to_database(
@@ -37,7 +44,3 @@ def publish_to_database(
     options = {"truncate": "true", "numPartitions": str(connections), "batchsize": "10000"}
     writer = warehouse.table(table).read().write
     writer.jdbc(url, target or table, "overwrite", {**options, **(properties or {})})
-
-
-def _quoted(name: str) -> str:
-    return "`" + name.replace("`", "``") + "`"

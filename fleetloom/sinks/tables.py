@@ -48,18 +48,33 @@ class Table:
     number. It is committed together with the rows, which is what makes replays harmless.
     """
 
-    def __init__(self, location: Location, filing: Filing | None, own_writes: list[Location]):
+    def __init__(
+        self,
+        location: Location,
+        filing: Filing | None,
+        own_writes: list[Location],
+        after_commit: Callable[["Table"], None] = lambda _: None,
+    ):
         self.location = location
         self.filing = filing
         self._own_writes = own_writes
+        self._after_commit = after_commit
 
     def exists(self) -> bool:
         """Whether any write has been committed."""
-        return bool(self._current())
+        return self.version() > 0
 
     def version(self) -> int:
         """How many writes have been committed."""
-        return self._current().get("number", 0)
+        return int((self.location.last_name("versions/*.json") or "0").removesuffix(".json"))
+
+    def schema(self) -> StructType:
+        """The stored columns."""
+        return StructType.fromJson(self._committed()["schema"])
+
+    def is_one_write(self) -> bool:
+        """Whether the last write made all current files, so that each has every column."""
+        return not self._committed()["kept"]
 
     def progress(self) -> dict:
         """What the last write recorded; empty for a new table."""
@@ -67,17 +82,17 @@ class Table:
 
     def folders(self) -> list[str]:
         """The paths of the plain Parquet folders that hold the current rows."""
-        return [(self.location / folder).path for folder in _folders(self._committed())]
+        return [(self.location / folder).path for folder in folders_of(self._committed())]
 
     def read(self) -> DataFrame:
         """The current rows. Later writes don't affect the returned frame."""
         version = self._committed()
-        return self._read(version, _folders(version))
+        return self._read(version, folders_of(version))
 
     def read_from(self, day: date) -> DataFrame:
         """Of a table filed by day, the rows of ``day`` and later, and those without a day."""
         version = self._committed()
-        return self._read(version, _from_day(_folders(version), day))
+        return self._read(version, _from_day(folders_of(version), day))
 
     def replace(self, rows: DataFrame, progress: Mapping | None = None) -> int:
         """Make ``rows`` the whole table."""
@@ -87,12 +102,12 @@ class Table:
         self, rows: DataFrame, progress: Mapping | None = None
     ) -> Callable[[], int]:
         """Write ``rows`` out of sight. Calling the result makes them the whole table."""
-        return self._write(self._current(), rows, [], progress)
+        return self._write({"number": self.version()}, rows, [], progress)
 
     def replace_from(self, day: date, rows: DataFrame) -> int:
         """Put ``rows`` in the place of those that ``read_from`` gives."""
         version = self._current()
-        earlier = set(_folders(version)) - set(_from_day(_folders(version), day))
+        earlier = set(folders_of(version)) - set(_from_day(folders_of(version), day))
         return self._write(version, rows, sorted(earlier), None)()
 
     def append(self, rows: DataFrame, progress: Mapping | None = None) -> int:
@@ -100,7 +115,7 @@ class Table:
         version = self._current()
         if version:
             rows = self._read(version, []).unionByName(rows, allowMissingColumns=True)
-        return self._write(version, rows, _folders(version), progress)()
+        return self._write(version, rows, folders_of(version), progress)()
 
     def merge(
         self,
@@ -115,7 +130,7 @@ class Table:
         folders that hold an incoming key.
         """
         version = self._current()
-        folders = touched = _folders(version)
+        folders = touched = folders_of(version)
         if len(folders) > 1:
             incoming = materialize(incoming)
             touched = self._folders_holding(version, incoming, keys)
@@ -129,7 +144,7 @@ class Table:
         version = self._committed()
         touched = self._folders_holding(version, keys, keys.columns)
         rest = skew_join(self._read(version, touched), keys, keys.columns, "left_anti")
-        untouched = sorted(set(_folders(version)) - set(touched))
+        untouched = sorted(set(folders_of(version)) - set(touched))
         return self._write(version, rest, untouched, version["progress"])()
 
     def rearrange(
@@ -148,17 +163,16 @@ class Table:
         dealt = deal(old := self._read(version, chosen))
         written, count = self._store(dealt, [FILED] if FILED in dealt.columns else [], f"-{label}")
         verify(old, self._read(version, written))
-        kept = sorted(set(_folders(version)) - set(chosen))
+        kept = sorted(set(folders_of(version)) - set(chosen))
         self._commit(version, old.schema, kept, written, version["progress"])
         return count
 
     def superseded(self) -> list[str]:
         """Paths that hold no current row, for a retention policy. Ask while no job is writing."""
-        live, unused = set(_folders(self._current())), []
-        for write in self.location.names("write-*"):
-            days = [f"{write}/{day}" for day in (self.location / write).names(f"{FILED}=*")]
-            unused += [folder for folder in days or [write] if folder not in live]
-        return [(self.location / folder).path for folder in unused]
+        filed = set(self.location.matches(f"write-*/{FILED}=*"))
+        plain = set(self.location.matches("write-*")) - {one.partition("/")[0] for one in filed}
+        unused = (filed | plain) - set(folders_of(self._current()))
+        return [(self.location / folder).path for folder in sorted(unused)]
 
     def free_superseded(self) -> list[str]:
         """Delete the superseded folders that the running job wrote, and return the others."""
@@ -176,16 +190,18 @@ class Table:
         if filing and filing.follows_key:
             values = rows.select(filing.by.cast("string")).distinct().collect()
             wanted = {value or _NO_VALUE for (value,) in values}
-            return [folder for folder in _folders(version) if filed_under(folder) in wanted]
-        folder = F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+            return [folder for folder in folders_of(version) if filed_under(folder) in wanted]
         final = filing.final if filing else "false"
-        changeable = self._read(version, _folders(version)).where(f"NOT ({final})")
-        stored = changeable.select(*keys, folder.alias("_in"))
+        possible = self._read(version, self._possible_folders(version, rows.select(*keys)))
+        stored = possible.where(f"NOT ({final})").select(*keys, folder_of_row().alias("_in"))
         hits = stored.join(
             broadcast_if_small(rows.select(*keys).distinct()), list(keys), "left_semi"
         )
         return [row[0] for row in hits.select("_in").distinct().collect()]
 
+    def _possible_folders(self, version: dict, keys: DataFrame) -> list[str]:
+        return folders_of(version)
+
     def _read(self, version: dict, folders: Sequence[str]) -> DataFrame:
         reader = self.location.spark.read.schema(StructType.fromJson(version["schema"]))
         paths = [(self.location / folder).path for folder in folders]
@@ -237,6 +253,7 @@ class Table:
             "progress": dict(progress or {}),
         }
         self._version_file(f"{version['number']:010}.json").create_text(json.dumps(version))
+        self._after_commit(self)
 
     def _version_file(self, name: str) -> Location:
         return self.location / "versions" / name
@@ -267,10 +284,16 @@ def write_counted(
     return observation.get["rows"]
 
 
-def _folders(version: dict) -> list[str]:
+def folders_of(version: dict) -> list[str]:
+    """The folders that a version file names, relative to the table."""
     return version.get("kept", []) + version.get("written", [])
 
 
+def folder_of_row() -> Column:
+    """For rows straight from a table's files, which of those folders they are in."""
+    return F.regexp_extract("_metadata.file_path", _FOLDER_OF_FILE, 1)
+
+
 def filed_under(folder: str) -> str:
     """The value that a table's folder holds, as text; empty if the table has no filing."""
     return folder.rpartition("/")[2].partition(f"{FILED}=")[2]

@@ -8,9 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from fleetloom.location import Location
 from fleetloom.session import materialize, shared_folder
+from fleetloom.sinks.indexed import IndexedTable
+from fleetloom.sinks.keyed import KEYS_FILE, KeyedTable
 from fleetloom.sinks.ledger import Ledger, read_entries
 from fleetloom.sinks.snapshots import Snapshots, Source
 from fleetloom.sinks.tables import Filing, Table
+from fleetloom.sinks.views import move_names
 from fleetloom.sources.landing import of_pulls, pull_times
 
 
@@ -27,9 +30,22 @@ class Warehouse:
 
     def table(self, name: str, filing: Filing | None = None) -> Table:
         """The table named ``layer.table``, such as 'marts.devices'."""
-        if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", name, re.ASCII):
-            raise ValueError(f"A table name has the form layer.table, not {name!r}")
-        return Table(self.root / "tables" / name.replace(".", "/"), filing, self._own_writes)
+        location = self._table_location(name)
+        kind = KeyedTable if (location / KEYS_FILE).exists() else Table
+        return kind(location, filing, self._own_writes, move_names)
+
+    def keyed_table(self, name: str) -> KeyedTable:
+        """A table that is written by upserts."""
+        return KeyedTable(self._table_location(name), None, self._own_writes, move_names)
+
+    def indexed_table(self, name: str, filing: Filing | None = None) -> IndexedTable:
+        """A table in which keys are looked up through Bloom filters."""
+        return IndexedTable(self._table_location(name), filing, self._own_writes, move_names)
+
+    def table_names(self) -> list[str]:
+        """The names of all tables that have been written."""
+        found = (self.root / "tables").matches("*/*/versions")
+        return [path.removesuffix("/versions").replace("/", ".") for path in found]
 
     def snapshots(self, source: Source, file_type: str = "parquet") -> Snapshots:
         """The dated snapshots of ``source``."""
@@ -53,3 +69,8 @@ class Warehouse:
     def ledger_entries(self) -> DataFrame:
         """The ledger of all runs, as a table."""
         return read_entries(self.root / "ledger")
+
+    def _table_location(self, name: str) -> Location:
+        if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", name, re.ASCII):
+            raise ValueError(f"A table name has the form layer.table, not {name!r}")
+        return self.root / "tables" / name.replace(".", "/")

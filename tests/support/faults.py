@@ -1,10 +1,12 @@
 """Stopping a job at a chosen moment, and telling whether anything was written."""
 
+import os
 from collections.abc import Callable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 from pyspark.sql import SparkSession
 
 
@@ -48,3 +50,18 @@ def files_below(folder: str) -> dict[str, int]:
     """Every file below ``folder`` with the time it was last changed."""
     found = (path for path in Path(folder).rglob("*") if path.is_file())
     return {str(path.relative_to(folder)): path.stat().st_mtime_ns for path in found}
+
+
+def rows_below(folder: str) -> int:
+    """The rows of all data files below ``folder``, superseded ones included."""
+    files = (path for path in Path(folder).rglob("part-*") if "_filters" not in path.parts)
+    return sum(pq.read_metadata(path).num_rows for path in files)
+
+
+def spoil(*paths: Path | str) -> None:
+    """Make files, or the data files of folders, unreadable without changing their size or time."""
+    for path in map(Path, paths):
+        for file in list(path.glob("part-*")) if path.is_dir() else [path]:
+            status = file.stat()
+            file.write_bytes(bytes(status.st_size))
+            os.utime(file, ns=(status.st_atime_ns, status.st_mtime_ns))
