@@ -34,7 +34,8 @@ def activity_history_merge(
 
     An event is filed under its own day however late it arrives. New events are only added. If one
     comes again, the narrow rows of its folder are rewritten, but its details are written only if
-    they have changed. ``stored_activity`` reads the events together with their details.
+    they have changed. Bloom filters tell which folders those may be, so no others are opened.
+    ``stored_activity`` reads the events together with their details.
     """
     events, details = _tables(Warehouse(spark, warehouse))
     history = merge_new_pulls(
@@ -64,7 +65,10 @@ def stored_activity(warehouse: Warehouse, since: date = date.min) -> DataFrame:
 
 def _tables(warehouse: Warehouse) -> list[Table]:
     by_day = Filing(F.col("activity_day"))
-    return [warehouse.table(f"history.{name}", by_day) for name in ("activity", "activity_details")]
+    return [
+        warehouse.indexed_table("history.activity", by_day),
+        warehouse.table("history.activity_details", by_day),
+    ]
 
 
 def _deliveries(logs: DataFrame) -> DataFrame:

@@ -28,12 +28,6 @@ def stream_landed(
     return reader.parquet(f"{landing}/{{{table}.parquet}}")
 
 
-def landed_files(spark: SparkSession, landing: str, *tables: str) -> frozenset[str]:
-    """The files that make up ``tables`` right now."""
-    frames = [read_landed(spark, landing, table) for table in tables]
-    return frozenset(path for frame in frames for path in frame.inputFiles())
-
-
 def pull_times(rows: DataFrame) -> list[int]:
     """The pulls that delivered ``rows``, oldest first, as epoch microseconds.
 

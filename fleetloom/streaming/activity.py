@@ -4,15 +4,13 @@ Lateness is judged against each row's own pull rather than a watermark on event
 dated in the future would push such a watermark ahead and make Spark drop good rows.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_activity_date
-from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, append_once, merge_once
-from fleetloom.streaming.state import first_deliveries
+from fleetloom.streaming.repeats import appending_new_events
+from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, merge_once
 
 
 def stream_activity_dedup(
@@ -23,13 +21,13 @@ def stream_activity_dedup(
     If files do not land in the order of their pulls, the first is the one that landed first.
     """
     job = StreamJob("activity_dedup", Warehouse(spark, warehouse), pace)
-    table = job.warehouse.table("live.activity")
+    table = job.warehouse.indexed_table("live.activity")
     events = (
         flatten_activity(job.source(landing, "activity_logs"))
         .where(is_on_time())
         .select("id", "pulled_at", "category", "action", "device_id", "site_id", "activity_date")
     )
-    return job.maintain(table, first_deliveries(events), partial(append_once, table))
+    return job.maintain(table, events, appending_new_events(table))
 
 
 def stream_late_activity(

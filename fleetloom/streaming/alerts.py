@@ -4,12 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.alerts import MISSING
-from fleetloom.operators.dedupe import latest
+from fleetloom.operators.joins import broadcast_if_small, skew_join
+from fleetloom.session import materialize
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.alerts import COPY_ORDER, flatten_alerts
-from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, merge_once
+from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, upsert_once
 from fleetloom.streaming.state import latest_so_far
 
+_ALERT = ["alert_uid"]
+_GROUP = ["site_uid", "priority"]
+_IS_OPEN = "feed = 'open'"
+
 
 def stream_open_alerts(
     spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
@@ -17,30 +22,45 @@ def stream_open_alerts(
     """Keep a count of the open alerts per client and priority in 'live.open_alerts'.
 
     The stream's state remembers every alert's latest copy, so that an older one that arrives late
-    cannot reopen it. Only the open ones are kept in 'live.alerts', and counted after each batch.
+    cannot reopen it. The open ones are kept in 'live.alerts'. A batch writes only its own alerts,
+    and counts again only the groups that they enter or leave.
     """
     job = StreamJob("open_alerts", Warehouse(spark, warehouse), pace)
-    still_open = job.warehouse.table("live.alerts")
-    counts = job.warehouse.table("live.open_alerts")
+    still_open = job.warehouse.keyed_table("live.alerts")
+    counts = job.warehouse.keyed_table("live.open_alerts")
     copies = (
         flatten_alerts(job.source(landing, "alert_feed"))
-        .select("alert_uid", *COPY_ORDER, "site_uid", "priority", "muted", "raised_at")
+        .select(*_ALERT, *COPY_ORDER, *_GROUP, "muted", "raised_at")
         .replace(MISSING, None, "priority")
     )
 
-    def open_ones(alerts: DataFrame) -> DataFrame:
-        return latest(alerts, ["alert_uid"], COPY_ORDER).where("feed = 'open'")
-
     def update(batch: DataFrame, batch_id: int) -> None:
-        merge_once(still_open, batch, batch_id, ["alert_uid"], open_ones)
-        counts.replace(
-            still_open.read()
-            .groupBy("site_uid", "priority")
-            .agg(
-                F.count("*").alias("open_alerts"),
-                F.count_if("muted").alias("muted_alerts"),
-                F.min("raised_at").alias("oldest_raised_at"),
-            )
-        )
+        changes = materialize(batch)
+        before = still_open.read() if still_open.exists() else changes.limit(0)
+        changed = broadcast_if_small(changes.select(*_ALERT))
+        replaced = materialize(skew_join(before, changed, _ALERT, "left_semi"))
+        unchanged = skew_join(before, changed, _ALERT, "left_anti")
+        opened = changes.where(_IS_OPEN)
+        closed = skew_join(changes.where(f"NOT {_IS_OPEN}"), replaced, _ALERT, "left_semi")
+        # The counts go first, since a replay can work them out only from the alerts as they were.
+        recounted = _recounted(unchanged, opened, replaced)
+        upsert_once(counts, recounted, batch_id, _GROUP, removed="open_alerts = 0")
+        upsert_once(still_open, opened.union(closed), batch_id, _ALERT, removed=f"NOT {_IS_OPEN}")
 
     return job.maintain(counts, latest_so_far(copies, "alert_uid", COPY_ORDER), update)
+
+
+def _recounted(unchanged: DataFrame, opened: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The new counts of each group that has an ``opened`` or ``replaced`` alert, even if zero."""
+    touched = broadcast_if_small(opened.unionByName(replaced).select(*_GROUP).distinct())
+    return (
+        skew_join(unchanged, touched, _GROUP, "left_semi", match_nulls=True)
+        .unionByName(opened)
+        .unionByName(replaced.select(*_GROUP), allowMissingColumns=True)
+        .groupBy(*_GROUP)
+        .agg(
+            F.count("alert_uid").alias("open_alerts"),
+            F.count_if("muted").alias("muted_alerts"),
+            F.min("raised_at").alias("oldest_raised_at"),
+        )
+    )

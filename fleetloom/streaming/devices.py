@@ -1,11 +1,11 @@
 """Streams of device records."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
-from fleetloom.operators.dedupe import latest
-from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.pages import unreadable_pages
 from fleetloom.staging.devices import (
@@ -15,10 +15,8 @@ from fleetloom.staging.devices import (
     with_health,
     with_os,
 )
-from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, merge_once
-
-# Stored tables depend on this number, so it cannot change without rebuilding them.
-_DEVICE_BUCKETS = 32
+from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, upsert_once
+from fleetloom.streaming.state import latest_so_far
 
 
 def stream_device_pages(
@@ -62,12 +60,11 @@ def stream_device_latest(
 ) -> DataFrame:
     """Keep each device's newest record in 'live.devices', in whatever order the records arrive.
 
-    Devices are filed by a hash of their uid, and a batch rewrites only the folders it has devices
-    of.
+    The stream's state knows each device's newest record, so a batch reads nothing of the table and
+    appends one row for each of its devices, however large the fleet.
     """
     job = StreamJob("device_latest", Warehouse(spark, warehouse), pace)
-    bucket = F.pmod(F.hash("uid"), F.lit(_DEVICE_BUCKETS))
-    table = job.warehouse.table("live.devices", Filing(bucket, follows_key=True))
+    table = job.warehouse.keyed_table("live.devices")
     flat = flatten_devices(job.source(landing, "device_snapshots"))
     records = with_os(with_health(flat)).selectExpr(
         "uid",
@@ -81,9 +78,5 @@ def stream_device_latest(
         "adjusted_last_seen",
         "patch_status_percentage",
     )
-
-    def upsert(batch: DataFrame, batch_id: int) -> None:
-        key = ["uid"]
-        merge_once(table, batch, batch_id, key, lambda rows: latest(rows, key, ["pulled_at"]))
-
-    return job.maintain(table, records, upsert)
+    newest = latest_so_far(records, "uid", ["pulled_at"])
+    return job.maintain(table, newest, partial(upsert_once, table, keys=["uid"]))

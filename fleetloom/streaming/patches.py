@@ -1,7 +1,7 @@
 """Streams of patch events. Where an event counts once, that is the copy which landed first."""
 
 from datetime import date
-from functools import lru_cache, partial
+from functools import lru_cache
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,15 +14,17 @@ from fleetloom.operators.runs import outcome_runs
 from fleetloom.session import materialize_with_totals
 from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import landed_files
+from fleetloom.sources.arrivals import listing_digest
 from fleetloom.staging.activity import flatten_activity, is_on_time, with_details
 from fleetloom.staging.devices import latest_devices, with_os
 from fleetloom.staging.lifecycle import OS_LIFECYCLE, with_eol_date
+from fleetloom.streaming.repeats import appending_new_events, for_new_events
 from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, append_once, merge_once
-from fleetloom.streaming.state import first_deliveries
 
 MIN_STREAK = 3
 
+_DEVICE_FACT_INPUTS = ("device_snapshots", "lifecycle_feeds")
+
 
 def stream_patch_parse(
     spark: SparkSession, landing: str, warehouse: str | None = None, pace: Pace = CATCH_UP
@@ -44,15 +46,14 @@ def stream_patch_failure_notices(
     lands.
     """
     job = StreamJob("patch_failure_notices", Warehouse(spark, warehouse), pace)
-    table = job.warehouse.table("live.patch_failure_notices")
+    table = job.warehouse.indexed_table("live.patch_failure_notices")
     texts = ["kb_id", "hresult", "message_text"]
     failures = (
         _patch_rows(job, landing, "success", *texts)
         .where(is_on_time() & ~F.col("success"))
         .select("id", "pulled_at", "activity_date", "site_id", "device_id", *texts)
     )
-    notices = first_deliveries(failures).drop("pulled_at")
-    return job.maintain(table, notices, partial(append_once, table))
+    return job.maintain(table, failures, appending_new_events(table, "pulled_at"))
 
 
 def stream_patch_failures_hourly(
@@ -75,7 +76,8 @@ def stream_patch_failures_hourly(
         added = by_hour.agg(F.count("*").alias("events"), *outcome_counts(F.col("success")))
         merge_once(hours, added, batch_id, ["hour_start"], summed)
 
-    return job.maintain(hours, _new_patches(job, landing, "patch_uid", "success"), count)
+    patches = _timely_patches(job, landing, "patch_uid", "success")
+    return job.maintain(hours, patches, for_new_events(job, count))
 
 
 def stream_patch_enrichment(
@@ -90,7 +92,7 @@ def stream_patch_enrichment(
     mart = job.warehouse.table("marts.live_patch_events")
 
     @lru_cache(maxsize=1)
-    def device_facts(_files: frozenset[str]) -> DataFrame:
+    def device_facts(_listing: int) -> DataFrame:
         devices = with_os(latest_devices(spark, landing))
         dated = with_eol_date(
             devices.withColumn("is_server", is_server(devices.category)),
@@ -100,13 +102,14 @@ def stream_patch_enrichment(
         return broadcast_if_small(facts)
 
     def enrich(batch: DataFrame, batch_id: int) -> None:
-        dated = device_facts(landed_files(spark, landing, "device_snapshots", "lifecycle_feeds"))
+        dated = device_facts(listing_digest(spark, landing, _DEVICE_FACT_INPUTS))
         events = batch.drop("pulled_at", "device_id")
         is_eol = F.coalesce(F.col("eol_date") <= utc_day("activity_date"), F.lit(False))
         enriched = skew_join(events, dated, ["device_uid"]).withColumn("is_eol", is_eol)
         append_once(mart, enriched, batch_id)
 
-    return job.maintain(mart, _new_patches(job, landing, "device_uid", "success"), enrich)
+    patches = _timely_patches(job, landing, "device_uid", "success")
+    return job.maintain(mart, patches, for_new_events(job, enrich))
 
 
 def stream_patch_failure_streaks(
@@ -137,7 +140,8 @@ def stream_patch_failure_streaks(
         runs.replace_from(day, corrected)
         streaks.replace_from(day, _long_runs(runs.read_from(day)))
 
-    return job.maintain(streaks, _new_patches(job, landing, "success"), correct).drop("closed_at")
+    patches = _timely_patches(job, landing, "success")
+    return job.maintain(streaks, patches, for_new_events(job, correct)).drop("closed_at")
 
 
 def _failure_runs(events: DataFrame) -> DataFrame:
@@ -178,6 +182,6 @@ def _patch_rows(job: StreamJob, landing: str, *details: str) -> DataFrame:
     return with_details(rows.where("category = 'patch'"), *details)
 
 
-def _new_patches(job: StreamJob, landing: str, *details: str) -> DataFrame:
+def _timely_patches(job: StreamJob, landing: str, *details: str) -> DataFrame:
     rows = _patch_rows(job, landing, *details).where(is_on_time())
-    return first_deliveries(rows.select("id", "pulled_at", "activity_date", "device_id", *details))
+    return rows.select("id", "pulled_at", "activity_date", "device_id", *details)

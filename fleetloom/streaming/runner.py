@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetloom.sinks.keyed import KeyedTable
 from fleetloom.sinks.tables import Table
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import stream_landed
@@ -110,8 +111,21 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
         table.append(rows, {"batch": batch_id})
 
 
+def upsert_once(
+    table: KeyedTable, rows: DataFrame, batch_id: int, keys: Sequence[str], removed: str = "false"
+) -> None:
+    """``KeyedTable.upsert``, unless this batch was already committed before a stop."""
+    if _is_due(table, batch_id, rows):
+        table.upsert(rows, keys, {"batch": batch_id}, removed)
+
+
+def has_taken(table: Table, batch_id: int) -> bool:
+    """Whether this batch is the last that was committed to ``table``."""
+    return table.progress().get("batch") == batch_id
+
+
 def _is_due(table: Table, batch_id: int, rows: DataFrame) -> bool:
-    if table.progress().get("batch") != batch_id:
+    if not has_taken(table, batch_id):
         return True
     # A stream saves its state only as a batch's rows are computed, so even these must be.
     rows.write.format("noop").mode("append").save()

@@ -1,8 +1,4 @@
-"""What a stream remembers per key. It is kept in RocksDB and never expires.
-
-So a batch costs only the look-ups of its own keys, and a repeat is recognised however late it
-comes.
-"""
+"""What a stream remembers per key. It is kept in RocksDB, so a batch looks up only its own keys."""
 
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
@@ -34,24 +30,6 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
-def first_deliveries(events: DataFrame) -> DataFrame:
-    """Pass on each ``id`` once: its earliest pulled copy in the first batch that has one.
-
-    ``dropDuplicates`` would pass any copy of that batch. A batch's time is its mark here, and Spark
-    gives a batch the same time again when it replays it after a stop.
-    """
-    return (
-        events.withColumn("_batch", F.current_timestamp())
-        .groupBy("id")
-        .agg(
-            F.min_by(F.struct(*events.drop("id").columns), "pulled_at").alias("_earliest"),
-            (F.min("_batch") == F.max("_batch")).alias("_is_new"),
-        )
-        .where("_is_new")
-        .select("id", "_earliest.*")
-    )
-
-
 def latest_so_far(copies: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
     """For each ``key`` that a batch touches, its greatest copy in ``order`` of any batch."""
     winner = F.max_by(F.struct(*copies.drop(key).columns), F.struct(*order))

@@ -20,7 +20,7 @@ from fleetloom.sources.landing import read_landed
 from fleetloom.staging.devices import flatten_devices
 from tests.support.awkward import Awkward, camel_case
 from tests.support.compare import differences, expected_rows
-from tests.support.faults import Stopped, failing, files_below
+from tests.support.faults import Stopped, failing, files_below, spoil
 from tests.support.landing import alert, at, device, event, page, rows, seconds
 
 
@@ -95,6 +95,18 @@ def test_activity_history_resumes_and_files_late_events_by_their_own_day(landing
     assert days == {"filed_on=2025-04-22", "filed_on=2025-06-01"}
 
 
+def test_a_merge_opens_only_the_days_that_hold_its_events(landing, warehouse, run):
+    days = [event(f"{day}/{n}", day) for day in range(6) for n in range(40)]
+    landing.add("activity_logs", *days)
+    run(activity_history_merge)
+    table = warehouse.table("history.activity")
+    spoil(*[folder for folder in table.folders() if folder[-5:] in ("06-02", "06-03", "06-04")])
+    landing.add("activity_logs", event("0/7", 9), *[event(f"9/{n}", 9) for n in range(40)])
+    run(activity_history_merge)
+    moved = table.read_from(at(9).date()).where("size(pulls) > 1")
+    assert rows(moved, "id", "pulls") == [("0/7", [at(0), at(9)])]
+
+
 def test_details_are_written_only_when_they_change(landing, warehouse, run):
     def deliver(day: int, edited: int, moved: int) -> None:
         landing.add(

@@ -8,6 +8,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from fleetloom.catalog import JOBS
+from fleetloom.sinks.keyed import KeyedTable
 from fleetloom.sinks.tables import Table
 from fleetloom.streaming.activity import stream_activity_dedup, stream_late_activity
 from fleetloom.streaming.alerts import stream_open_alerts
@@ -21,7 +22,7 @@ from fleetloom.streaming.patches import (
 from fleetloom.streaming.runner import Pace
 from tests.support.awkward import Awkward, fill_awkwardly
 from tests.support.compare import differences, expected_rows
-from tests.support.faults import failing
+from tests.support.faults import failing, files_below, rows_below, spoil
 from tests.support.landing import alert, at, device, event, page, rows, seconds
 
 FILE_BY_FILE = Pace(files_per_batch=1)
@@ -181,10 +182,56 @@ def test_a_long_streak_goes_on_and_splits_without_reading_old_days(landing, ware
     ]
 
 
-def test_a_small_batch_of_devices_rewrites_one_folder(landing, warehouse, run):
-    landing.add("device_snapshots", *[device(f"pc {n}") for n in range(20)])
+def test_repeats_are_found_without_state_and_without_opening_unrelated_batches(
+    landing, warehouse, run
+):
+    for day in range(4):
+        names = [f"event {n}" for n in range(50 * day, 50 * day + 60)]
+        landing.add("activity_logs", *[event(name, day) for name in names])
+    assert run(stream_activity_dedup, pace=FILE_BY_FILE).count() == 210
+    assert not list(Path(warehouse.root.path, "checkpoints").glob("*/*/state"))
+
+    table = warehouse.table("live.activity")
+    spoil(*table.folders()[1:3])
+    landing.add("activity_logs", event("event 0", 400), event("new", 400))
+    run(stream_activity_dedup)
+    assert rows(warehouse.spark.read.parquet(table.folders()[4]), "id") == [("new",)]
+
+
+def test_events_that_were_counted_but_not_yet_noted_are_not_counted_again(landing, run):
+    landing.add("activity_logs", attempt("a", 1, False))
+    with failing(Table, "append", lambda *_: True, OSError), pytest.raises(StreamingQueryException):
+        run(stream_patch_failures_hourly)
+    landing.add("activity_logs", attempt("a", 1, False, pulled=1), attempt("b", 2, True, pulled=1))
+    assert rows(run(stream_patch_failures_hourly), "events", "failed") == [(2, 1)]
+
+
+def test_a_batch_of_devices_writes_its_own_rows_whatever_the_fleet(landing, warehouse, run):
+    landing.add("device_snapshots", *[device(f"pc {n}") for n in range(20_000)])
+    run(stream_device_latest)
+    table = warehouse.table("live.devices")
+    before = files_below(table.location.path)
+    landing.add("device_snapshots", *[device(f"pc {n}", 1) for n in range(0, 20_000, 100)])
     run(stream_device_latest)
-    before = set(warehouse.table("live.devices").folders())
-    landing.add("device_snapshots", device("pc 3", 1))
-    assert rows(run(stream_device_latest), "pulled_at") == [(at(0),)] * 19 + [(at(1),)]
-    assert len(before - set(warehouse.table("live.devices").folders())) == 1 < len(before)
+    assert rows(table.read().groupBy("pulled_at").count()) == [(at(0), 19_800), (at(1), 200)]
+    assert before.items() <= files_below(table.location.path).items()
+    assert rows_below(table.location.path) == 20_200
+
+
+def test_a_batch_of_alerts_writes_only_its_alerts_and_groups_even_if_stopped(
+    landing, warehouse, run
+):
+    def at_site(number: int, site: int, day: int = 0, **fields) -> dict:
+        return alert(f"alert {number}", day, alert_source_info={"site_uid": f"{site}"}, **fields)
+
+    landing.add("alert_feed", *[at_site(n, n // 10) for n in range(1000)])
+    run(stream_open_alerts)
+    resolved = [at_site(number, 2, 1, feed="resolved") for number in (20, 5000)]
+    landing.add("alert_feed", at_site(0, 1, 1), *resolved)
+    with failing(KeyedTable, "upsert", lambda _, __, keys, *___: "alert_uid" in keys, OSError):
+        with pytest.raises(StreamingQueryException):
+            run(stream_open_alerts)
+    changed = run(stream_open_alerts).where("open_alerts != 10")
+    assert rows(changed, "site_uid", "open_alerts") == [("0", 9), ("1", 11), ("2", 9)]
+    written = [warehouse.table(f"live.{name}").location.path for name in ("alerts", "open_alerts")]
+    assert list(map(rows_below, written)) == [1000 + 2, 100 + 3]
