@@ -13,9 +13,11 @@ from fleetloom.catalog import JOBS
 from fleetloom.session import build_session
 from fleetloom.sinks.compaction import TARGET_FILE_MB, compact
 from fleetloom.sinks.ledger import FAILED
-from fleetloom.sinks.publish import publish_to_catalog, publish_to_database
+from fleetloom.sinks.publish import open_warehouse, publish_to_catalog, publish_to_database
+from fleetloom.sinks.retention import OLD_COPY_SCHEMA, old_copies
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.files import land_pull_files
+from fleetloom.staging.catalog import SNAPSHOT_JOBS
 from fleetloom.streaming.runner import Pace
 
 _SPAN_UNITS = {"s": "seconds", "m": "minutes", "h": "hours", "d": "days"}
@@ -31,9 +33,46 @@ def show_table(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     return Warehouse(spark, warehouse).table(table).read()
 
 
-def show_ledger(spark: SparkSession, warehouse: str) -> DataFrame:
-    """Read the run ledger, newest entries first."""
-    return Warehouse(spark, warehouse).ledger_entries().orderBy("recorded_at", ascending=False)
+def show_ledger(
+    spark: SparkSession, warehouse: str, since: date = date.min, until: date = date.max
+) -> DataFrame:
+    """Read the ledger of the runs of these days, both included, newest entries first."""
+    entries = Warehouse(spark, warehouse).ledger_entries(since, until)
+    return entries.orderBy("recorded_at", ascending=False)
+
+
+def show_snapshots(spark: SparkSession, warehouse: str) -> DataFrame:
+    """List each staged pull with the rows that it gave, without opening any snapshot."""
+    target = Warehouse(spark, warehouse)
+    pulls = [
+        (job.name, datetime.fromtimestamp(pull, UTC), receipt.row_count)
+        for job in SNAPSHOT_JOBS
+        for pull, receipt in sorted(target.snapshots(job.source).receipts().items())
+    ]
+    return spark.createDataFrame(pulls, "job_name string, pulled_at timestamp, row_count long")
+
+
+def show_old_copies(
+    spark: SparkSession, warehouse: str, unused_for: timedelta = timedelta(0)
+) -> DataFrame:
+    """List the folders that no table has needed for this long, with their files and bytes.
+
+    Nothing is deleted. Run it while no job is writing.
+    """
+    target, newest = Warehouse(spark, warehouse), datetime.now(UTC) - unused_for
+    copies = [
+        (name, *copy)
+        for name in target.table_names()
+        for copy in old_copies(target.table(name))
+        if not unused_for or copy.superseded_at <= newest
+    ]
+    return spark.createDataFrame(copies, f"table_name string, {OLD_COPY_SCHEMA}")
+
+
+def run_sql(spark: SparkSession, warehouse: str, query: str) -> DataFrame:
+    """Run Spark SQL in a session that knows the warehouse's published names."""
+    open_warehouse(spark, warehouse)
+    return spark.sql(query)
 
 
 def compact_table(
@@ -44,7 +83,7 @@ def compact_table(
     Run it while no job is writing to the table.
     """
     target = Warehouse(spark, warehouse)
-    with target.ledger().step(table, "compact") as step:
+    with target.run() as ledger, ledger.step(table, "compact") as step:
         step.row_count = compact(target.table(table), target_file_mb)
     return spark.createDataFrame(zip(target.table(table).superseded()), "superseded_folder string")
 
@@ -84,9 +123,10 @@ def _parser(now: datetime) -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="fleetloom")
     commands = parser.add_subparsers(required=True, metavar="command")
     # Jobs never read the wall clock, so it enters here. A rerun within the hour resumes a refresh.
-    present = {"as_of": now.date(), "clock": now.replace(minute=0, second=0, microsecond=0)}
-    tools = (land_pull_files, show_table, show_ledger, compact_table, publish_table)
-    for command in (*JOBS.values(), *tools):
+    hour = now.replace(minute=0, second=0, microsecond=0)
+    present = {"as_of": now.date(), "clock": hour, "restore_time": now}
+    readers = (show_table, show_ledger, show_snapshots, show_old_copies, run_sql)
+    for command in (*JOBS.values(), land_pull_files, *readers, compact_table, publish_table):
         about = inspect.getdoc(command).replace("``", "'")
         subparser = commands.add_parser(
             command.__name__,

@@ -18,7 +18,6 @@ from fleetloom.plans.incremental import distinct_pulls, merge_new_pulls, united_
 from fleetloom.session import materialize
 from fleetloom.sinks.tables import Filing, Table
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import read_landed
 from fleetloom.staging.activity import flatten_activity
 
 _EVENT = ["category", "action", "device_id", "site_id", "activity_date", "activity_day"]
@@ -39,7 +38,8 @@ def activity_history_merge(
     """
     events, details = _tables(Warehouse(spark, warehouse))
     history = merge_new_pulls(
-        read_landed(spark, landing, "activity_logs"),
+        landing,
+        "activity_logs",
         events,
         ["id"],
         _deliveries,

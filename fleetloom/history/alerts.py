@@ -8,7 +8,6 @@ from fleetloom.operators.dedupe import latest, latest_with_totals
 from fleetloom.plans.incremental import distinct_pulls, merge_new_pulls, united_pulls
 from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import read_landed
 from fleetloom.staging.alerts import COPY_ORDER, flatten_alerts, widen_context
 
 _STATE = ["priority", "ticket_number", "resolved_by", "device_uid", "raised_at", "resolved_on"]
@@ -25,7 +24,8 @@ def alert_state_upsert(
     Alerts are filed under the day they were last seen, so long resolved ones are not rewritten.
     """
     alerts = merge_new_pulls(
-        read_landed(spark, landing, "alert_feed"),
+        landing,
+        "alert_feed",
         Warehouse(spark, warehouse).table("history.alerts", Filing(utc_day("pulled_at"))),
         ["alert_uid"],
         _sightings,
@@ -71,19 +71,21 @@ def alert_context_wide(
     """Keep each alert's latest context in 'history.alert_contexts', with a column per key.
 
     The table gains a column when a pull brings a new key. Older rows read null there, without
-    being rewritten.
+    being rewritten. 'history.alert_context_keys' lists each key with its column and type.
     """
+    target = Warehouse(spark, warehouse)
 
     def latest_copies(alerts: DataFrame) -> DataFrame:
         return latest(alerts, ["alert_uid"], COPY_ORDER)
 
     def widened(feed: DataFrame) -> DataFrame:
         contexts = latest_copies(feed.select("alert_uid", *COPY_ORDER, "alert_context"))
-        return widen_context(contexts)
+        return widen_context(contexts, target.table("history.alert_context_keys"))
 
     return merge_new_pulls(
-        read_landed(spark, landing, "alert_feed"),
-        Warehouse(spark, warehouse).table("history.alert_contexts", Filing(utc_day("pulled_at"))),
+        landing,
+        "alert_feed",
+        target.table("history.alert_contexts", Filing(utc_day("pulled_at"))),
         ["alert_uid"],
         widened,
         latest_copies,

@@ -6,14 +6,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import utc_day
+from fleetloom.operators.joins import skew_join
 from fleetloom.plans.incremental import pending_runs
 from fleetloom.session import concurrently
 from fleetloom.sinks.compaction import TARGET_FILE_MB, compact, file_sizes
 from fleetloom.sinks.ledger import Ledger
+from fleetloom.sinks.retention import free_old_copies
 from fleetloom.sinks.tables import Filing, Table
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.arrivals import of_files
-from fleetloom.sources.landing import of_pulls, read_landed
+from fleetloom.sources.landing import of_pulls
 
 # The archived tables, each with the column that names the record which a row is a copy of.
 RECORD_KEYS = {"activity_logs": "id", "alert_feed": "alert_uid", "device_snapshots": "uid"}
@@ -25,17 +27,34 @@ def archive_of(warehouse: Warehouse, source: str) -> Table:
     return warehouse.table(f"archive.{source}", filing)
 
 
+def purged_records(warehouse: Warehouse, source: str) -> Table:
+    """The keys erased from an archive. Copies pulled up to ``purged_until``, or ever, stay out."""
+    return warehouse.table(f"compliance.purged_{source}")
+
+
+def join_purged(rows: DataFrame, warehouse: Warehouse, source: str, how: str) -> DataFrame:
+    """Semi- or anti-join rows of ``source`` with its ``purged_records``."""
+    is_covered = F.expr("purged_until IS NULL OR pulled_at <= purged_until")
+    purged = purged_records(warehouse, source).read()
+    return skew_join(rows, purged, [RECORD_KEYS[source]], how, is_covered)
+
+
 def update_archive(landing: str, warehouse: Warehouse, ledger: Ledger, source: str) -> Table:
-    """Append the rows of landed files that the archive has not seen, repeats included."""
+    """Append the rows of landed files that the archive has not seen, repeats included.
+
+    Rows of purged records are left out, however often they are delivered again.
+    """
     table = archive_of(warehouse, source)
-    for run in pending_runs([read_landed(warehouse.spark, landing, source)], table):
+    for run in pending_runs(landing, [source], table):
         with ledger.step(f"archive_{source}", "append") as step:
             [rows] = run.inputs
             if run.replaces_files:
                 # A file that took the place of another may hold rows that are stored already.
                 rows = rows.exceptAll(of_pulls(table.read(), run.pulls))
             else:
-                rows = of_files(rows, run.files)
+                rows = of_files(rows, run.arrivals.unseen_files())
+            if purged_records(warehouse, source).exists():
+                rows = join_purged(rows, warehouse, source, "left_anti")
             step.row_count = table.append(rows, run.progress)
     return table
 
@@ -49,17 +68,17 @@ def compact_stored_tables(
     """Bring the archives up to date, merge their small files, and describe each stored month.
 
     ``files_after`` and ``bytes_after`` cover all that is left in storage. That includes superseded
-    files of earlier calls, which a job never deletes; the command 'compact_table' lists them.
+    files of earlier calls, which a job never deletes; the command 'show_old_copies' lists them.
     """
     target = Warehouse(spark, warehouse)
-    ledger = target.ledger()
 
-    def compacted(source: str) -> DataFrame:
+    def compacted(source: str, ledger: Ledger) -> DataFrame:
         table = update_archive(landing, target, ledger, source)
         before = file_sizes(spark, table.folders())
         with ledger.step(f"archive_{source}", "compact") as step:
             step.row_count = compact(table, target_file_mb)
-        after = file_sizes(spark, table.folders() + table.free_superseded())
+        left = free_old_copies(table, ledger, f"archive_{source}")
+        after = file_sizes(spark, table.folders() + [copy.folder for copy in left])
         sizes = spark.createDataFrame(
             [(month, *before[month], *after[month]) for month in before if month],
             """month string, files_before long, bytes_before long,
@@ -77,6 +96,6 @@ def compact_stored_tables(
             *[f"{what}_{when}" for what in ("files", "bytes") for when in ("before", "after")],
         )
 
-    return reduce(
-        DataFrame.union, concurrently(spark, *[partial(compacted, one) for one in RECORD_KEYS])
-    )
+    with target.run() as ledger:
+        months = concurrently(spark, *[partial(compacted, one, ledger) for one in RECORD_KEYS])
+    return reduce(DataFrame.union, months)

@@ -89,7 +89,8 @@ def device_change_history(
         "history.device_versions", Filing(utc_day("valid_to"), final="valid_to IS NOT NULL")
     )
     return merge_new_pulls(
-        read_landed(spark, landing, "device_snapshots"),
+        landing,
+        "device_snapshots",
         table,
         ["uid"],
         _versions,

@@ -30,6 +30,8 @@ EXPORT_COLUMNS = [
     "patches_installed",
 ]
 
+_FEEDS = ["device_snapshots"]
+
 
 def unarchived_device_records(spark: SparkSession, landing: str) -> DataFrame:
     """Turn landed device pages into the records that the archive still lacks, in its own layout.
@@ -54,10 +56,9 @@ def backfill_device_snapshots(
     and counts are read from the stored files.
     """
     snapshots = Warehouse(spark, warehouse).snapshots(ARCHIVE)
-    archive = read_landed(spark, landing, "device_snapshots")
-    backlog = find_backlog([archive], snapshots, "backfill_device_snapshots", restage)
+    backlog = find_backlog(landing, _FEEDS, snapshots, "backfill_device_snapshots", restage)
     rows = ARCHIVE.stamp(staged_devices(drop_copies(*backlog.inputs, ["uid", "pulled_at"])))
-    snapshots.publish(backlog.draft(rows, ["uid"]))
+    backlog.publish(rows, ["uid"])
     return (
         snapshots.read(rows.schema, backlog.pulls)
         .groupBy("pulled_at", snapshots.path_of_row().alias("snapshot_path"))
@@ -81,14 +82,13 @@ def snapshot_export_formats(
     """
     target = Warehouse(spark, warehouse)
     exports = {file_type: target.snapshots(EXPORT, file_type) for file_type in file_types}
-    archive = read_landed(spark, landing, "device_snapshots")
 
     def export(file_type: str) -> DataFrame:
         snapshots = exports[file_type]
-        backlog = find_backlog([archive], snapshots, "snapshot_export_formats")
+        backlog = find_backlog(landing, _FEEDS, snapshots, "snapshot_export_formats")
         chosen = flatten_devices(*backlog.inputs).select(*EXPORT_COLUMNS)
         rows = drop_copies(chosen, ["uid", "pulled_at"]).replace("", None)
-        snapshots.publish(backlog.draft(rows, ["uid"]))
+        backlog.publish(rows, ["uid"])
         read_back = snapshots.read(rows.schema, backlog.pulls)
         return read_back.select(F.lit(file_type).alias("file_type"), "*")
 

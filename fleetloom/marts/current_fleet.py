@@ -10,9 +10,11 @@ from fleetloom.history.sites import judge_listings
 from fleetloom.marts.devices import LABELS, has_ended
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import skew_join
-from fleetloom.plans.incremental import pending_runs
+from fleetloom.plans.incremental import Run, pending_runs
 from fleetloom.session import materialize
+from fleetloom.sinks.ledger import Ledger
 from fleetloom.sinks.publish import publish_to_catalog
+from fleetloom.sinks.retention import free_old_copies
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.arrivals import listing_digest
 from fleetloom.sources.landing import read_landed
@@ -23,6 +25,8 @@ from fleetloom.staging.lifecycle import OS_LIFECYCLE, with_eol_date
 
 PUBLISHED = "marts.current_fleet"
 
+_FEEDS = ["device_snapshots", "device_pages"]
+_JOB = "publish_current_fleet"
 _LISTING = ["account_uid", "pulled_at"]
 _SHOWN = [name for name in LABELS if name not in ("eol_date", "is_eol")]
 
@@ -40,42 +44,57 @@ def publish_current_fleet(
     Archived listings are accepted, and landed ones if they are complete; the others go to the
     quarantine and leave their account ``is_stale``. Any backlog is one refresh, and each of the
     last two pulls another. ``view`` names a view in Spark's catalog that follows the table. The
-    copies that this call has written and then superseded are freed.
+    copies that this call has written and then superseded are freed; the ledger gives the files and
+    bytes of those that earlier calls wrote.
     """
     target = Warehouse(spark, warehouse)
     staged, published = target.table("staging.current_fleet"), target.table(PUBLISHED)
-    ledger, feeds = target.ledger(), listing_digest(spark, landing, OS_LIFECYCLE.inputs)
-    if published.progress().get("feeds") != feeds:
-        OS_LIFECYCLE.run(landing, target, ledger)
+    feeds = listing_digest(spark, landing, OS_LIFECYCLE.inputs)
 
-    def publish() -> None:
+    def publish(ledger: Ledger) -> None:
         basis = {"staged": staged.version(), "feeds": feeds, "as_of": as_of.isoformat()}
         if published.progress() != basis:
-            with ledger.step("publish_current_fleet", "replace_table") as step:
-                releases = OS_LIFECYCLE.stored(landing, target)
-                step.row_count = published.replace(
-                    _dashboard(staged.read(), releases, as_of), basis
-                )
+            with ledger.step(_JOB, "replace_table") as step:
+                rows = _dashboard(staged.read(), OS_LIFECYCLE.stored(landing, target), as_of)
+                step.row_count = published.replace(rows, basis)
+            for table in (staged, published):
+                free_old_copies(table, ledger, _JOB)
         if view:
             publish_to_catalog(target, PUBLISHED, view)
-        staged.free_superseded()
-        published.free_superseded()
-
-    landed = [read_landed(spark, landing, table) for table in ("device_snapshots", "device_pages")]
-    runs = pending_runs(landed, staged, pulls_per_run, singly=2)
-    for run in runs:
-        with ledger.step("publish_current_fleet", "stage") as step:
-            rows, refused = _listed(*run.inputs)
-            target.quarantine("device_listings", refused)
-            if staged.exists():
-                rows = rows.unionByName(staged.read())
-            step.row_count = staged.replace(_newest_listings(rows), run.progress)
-        publish()
-    if not runs:
-        publish()
+
+    with target.run() as ledger:
+        if published.progress().get("feeds") != feeds:
+            OS_LIFECYCLE.run(landing, target, ledger)
+        runs = pending_runs(landing, _FEEDS, staged, pulls_per_run, singly=2)
+        for run in runs:
+            with ledger.step(_JOB, "stage") as step:
+                # A corrected listing may now be refused, and then an older one has to take over.
+                whole = [read_landed(spark, landing, feed) for feed in _FEEDS if run.replaces_files]
+                rows, refused = _listed(*(whole or run.inputs))
+                target.quarantine("device_listings", refused)
+                if staged.exists():
+                    rows = rows.unionByName(_uncorrected(staged.read(), run, rows))
+                step.row_count = staged.replace(_newest_listings(rows), run.progress)
+            publish(ledger)
+        if not runs:
+            publish(ledger)
     return published.read()
 
 
+def _uncorrected(stored: DataFrame, run: Run, listed: DataFrame) -> DataFrame:
+    """The ``stored`` rows that no rewritten or replaced file takes back.
+
+    A pull whose files are all still there is simply read again. Where a file has gone, it may have
+    expired, so only a landed listing that is complete without it takes the stored one's place.
+    """
+    if not run.replaces_files:
+        return stored
+    rewritten = run.arrivals.bereft.intersection(run.pulls) - run.arrivals.expired
+    complete = listed.where("is_landed AND uid IS NOT NULL").select(*_LISTING, "is_landed")
+    kept = stored.where(~F.unix_micros("pulled_at").isin(rewritten))
+    return skew_join(kept, complete.distinct(), complete.columns, "left_anti")
+
+
 def _listed(archive: DataFrame, pages: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The accepted devices and a row without uid for each refused listing; and those listings."""
     records = archive.unionByName(device_records_from_pages(pages), allowMissingColumns=True)

@@ -1,31 +1,35 @@
 """Which landed pulls still need a snapshot."""
 
-from collections import defaultdict
-from collections.abc import Collection, Sequence
+from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from hashlib import sha256
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetloom.functions.times import SECOND, epoch_second, micros
 from fleetloom.operators.joins import skew_join
+from fleetloom.session import concurrently
+from fleetloom.sinks.manifest import Arrivals, find_arrivals
 from fleetloom.sinks.snapshots import Draft, Receipt, Snapshots
-from fleetloom.sources.arrivals import current_files
-from fleetloom.sources.landing import of_pulls
 
 
 @dataclass(frozen=True)
 class Backlog:
-    """All landed ``pulls``, the receipts of the ``stored`` and the ``due``, and the due ``inputs``.
+    """All landed ``pulls``, the receipts of the ``stored``, and the ``due`` with their ``inputs``.
 
     Pulls are named by their epoch second, as their snapshots are. ``partly_expired`` are those due
-    whose stored snapshot was made from a file that has since left the landing folder.
+    whose stored snapshot may have rows from a file that has since left the landing folder.
     """
 
     snapshots: Snapshots
+    arrivals: Arrivals
+    recipe: str
+    edition: int
     pulls: list[int]
     stored: dict[int, Receipt]
-    due: dict[int, Receipt]
+    due: set[int]
     partly_expired: list[int]
     inputs: list[DataFrame]
 
@@ -37,44 +41,74 @@ class Backlog:
         if self.partly_expired:
             keys = ["pulled_at", *record_key]
             redone = rows.select(*keys)
-            if any(
-                self.stored[pull].recipe != self.due[pull].recipe for pull in self.partly_expired
-            ):
+            if any(self.stored[pull].recipe != self.recipe for pull in self.partly_expired):
                 # A record that the new recipe leaves out must not come back from the old snapshot.
                 redone = self.inputs[0].select(*keys)
             old = self.snapshots.read_for_merge(rows.schema, self.partly_expired)
             kept = skew_join(old, redone.distinct(), keys, "left_anti", match_nulls=True)
             rows = rows.unionByName(kept, allowMissingColumns=True)
-        return self.snapshots.draft(rows, self.due)
+        return concurrently(
+            rows.sparkSession, lambda: self.snapshots.draft(rows, self.due), self._record_files
+        )[0]
+
+    def receipts(self, draft: Draft) -> dict[int, Receipt]:
+        """What to publish the draft with: a receipt for each due pull, even one without rows."""
+        counts = self.snapshots.row_counts(draft)
+        return {pull: Receipt(self.recipe, self.edition, counts.get(pull, 0)) for pull in self.due}
+
+    def publish(self, rows: DataFrame, record_key: Sequence[str]) -> None:
+        """``draft`` the due pulls and move them into place."""
+        draft = self.draft(rows, record_key)
+        self.snapshots.publish(draft, self.receipts(draft))
+
+    def _record_files(self) -> None:
+        if self.due:
+            self.arrivals.record(_within(self.arrivals.leading, self.due), self.edition)
 
 
 def find_backlog(
-    landed: list[DataFrame], snapshots: Snapshots, recipe: str, restage: Collection[datetime] = ()
+    landing: str,
+    feeds: Sequence[str],
+    snapshots: Snapshots,
+    recipe: str,
+    restage: Collection[datetime] = (),
+    pulled_before: datetime | None = None,
 ) -> Backlog:
-    """A pull of the first input is due if any input has a file of it that is not staged yet.
+    """A pull of the first feed is due if any feed has a file of it that is not staged yet.
 
     So is one that is in ``restage``, or whose snapshot was made by another ``recipe``: another job,
     or other parameters. A pull that has only lost files is not, as that is the landing folder
-    expiring.
+    expiring. Pulls from the second of ``pulled_before`` on count as not landed yet.
     """
-    stored, forced = snapshots.receipts(), set(map(epoch_second, restage))
-    known = {file for receipt in stored.values() for file in receipt.files}
-    by_input = [current_files(rows, known) for rows in landed]
-    second_of = {pull: pull // micros(SECOND) for file in by_input[0] for pull in file.pulls}
-    present = defaultdict(set)
-    for file in frozenset().union(*by_input):
-        for pull in second_of.keys() & file.pulls:
-            present[second_of[pull]].add(file)
-
-    due, partly_expired = {}, []
-    for pull, files in present.items():
-        before = stored.get(pull, Receipt(recipe))
-        if pull in forced or before.recipe != recipe or not files <= before.files:
-            paths = {file.path for file in files}
-            if expired := {file for file in before.files if file.path not in paths}:
-                partly_expired.append(pull)
-            due[pull] = Receipt(recipe, frozenset(files | expired))
-    if len(due) < len(present):
-        pulls = sorted(pull for pull, second in second_of.items() if second in due)
-        landed = [of_pulls(rows, pulls) for rows in landed]
-    return Backlog(snapshots, sorted(present), stored, due, partly_expired, landed)
+    stored, recipe = snapshots.receipts(), sha256(recipe.encode()).hexdigest()[:16]
+
+    def mark_consumed(recorded: DataFrame) -> DataFrame:
+        editions = recorded.sparkSession.createDataFrame(
+            [(pull, receipt.edition, True) for pull, receipt in stored.items()],
+            "second long, edition long, is_consumed boolean",
+        )
+        second = F.unix_seconds(F.timestamp_micros("pull"))
+        return recorded.withColumn("second", second).join(editions, ["second", "edition"], "left")
+
+    arrivals = find_arrivals(snapshots.manifest, landing, feeds, mark_consumed)
+    pulls = _seconds(arrivals.leading)
+    if pulled_before:
+        pulls = {pull for pull in pulls if pull < epoch_second(pulled_before)}
+    outdated = {pull for pull, receipt in stored.items() if receipt.recipe != recipe}
+    unseen = _seconds(arrivals.unseen & arrivals.leading)
+    due = pulls & (unseen | outdated | set(map(epoch_second, restage)))
+    intact = _seconds(arrivals.known) - _seconds(arrivals.expired)
+    partly_expired = sorted(one for one in due - intact if one in stored and stored[one].row_count)
+    edition = 1 + max([arrivals.manifest.version(), *(one.edition for one in stored.values())])
+    inputs = arrivals.rows(_within(arrivals.leading, due))
+    return Backlog(
+        snapshots, arrivals, recipe, edition, sorted(pulls), stored, due, partly_expired, inputs
+    )
+
+
+def _seconds(pulls: Iterable[int]) -> set[int]:
+    return {pull // micros(SECOND) for pull in pulls}
+
+
+def _within(pulls: Iterable[int], seconds: Collection[int]) -> list[int]:
+    return sorted(pull for pull in pulls if pull // micros(SECOND) in seconds)

@@ -6,58 +6,69 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.sinks.manifest import Arrivals, find_arrivals
 from fleetloom.sinks.tables import Table
-from fleetloom.sources.arrivals import LandedFile, current_files, files_from_json
-from fleetloom.sources.landing import of_pulls
+from fleetloom.sources.landing import of_pulls, read_landed
+
+_BEFORE_ANY_PULL = -(2**62)
 
 
 @dataclass(frozen=True)
 class Run:
-    """Some ``pulls``, all their landed rows (``inputs``), and the ``progress`` to commit with them.
-
-    ``files`` are the unseen ones, cut down to these pulls. ``replaces_files`` tells whether one of
-    the pulls has also lost a file that was seen before.
-    """
+    """Some ``pulls``, all their landed rows (``inputs``), and the ``progress`` to commit."""
 
     pulls: list[int]
     inputs: list[DataFrame]
-    files: list[LandedFile]
-    replaces_files: bool
     progress: dict
+    arrivals: Arrivals
+
+    @property
+    def replaces_files(self) -> bool:
+        """Whether one of the pulls has also had a consumed file rewritten or removed."""
+        return not self.arrivals.bereft.isdisjoint(self.pulls)
 
 
 def pending_runs(
-    landed: list[DataFrame], table: Table, pulls_per_run: int | None = None, singly: int = 1
+    landing: str,
+    feeds: Sequence[str],
+    table: Table,
+    pulls_per_run: int | None = None,
+    singly: int = 1,
 ) -> list[Run]:
     """The pulls in files that ``table`` has not seen, oldest first; one run at least if it is new.
 
-    By default any backlog is one run, and each of the ``singly`` newest pulls another.
+    By default any backlog is one run, and each of the ``singly`` newest pulls another. Their files
+    go into the table's manifest as a new edition. A run's progress names that edition, and for each
+    one that was left ``unfinished``, the first pull that it did not get to.
     """
     before = table.progress()
-    seen = files_from_json(before.get("files", []))
-    files = frozenset().union(*[current_files(rows, seen) for rows in landed])
-    unseen = sorted((files - seen) | files_from_json(before.get("pending", [])))
-    pulls = sorted({pull for file in unseen for pull in file.pulls})
-    bereft = {pull for file in seen - files for pull in file.pulls}.union(before.get("bereft", []))
-    expired = {file.path for file in seen} - {file.path for file in files}
-    state = {"files": sorted(files), "has_expired": before.get("has_expired") or bool(expired)}
-
-    def cut_to(chosen: list[int]) -> list[LandedFile]:
-        cut = (file._replace(pulls=tuple(sorted(set(file.pulls) & set(chosen)))) for file in unseen)
-        return [file for file in cut if file.pulls]
-
-    runs, newest = [], before.get("newest")
-    for run in _grouped(pulls, pulls_per_run, singly) or [[]] * (not table.exists()):
+    committed, unfinished = before.get("edition", 0), before.get("unfinished", [])
+
+    def mark_consumed(recorded: DataFrame) -> DataFrame:
+        tests = [f"(edition != {edition} OR pull < {pull}L)" for edition, pull in unfinished]
+        is_consumed = " AND ".join([f"edition <= {committed}", *tests])
+        return recorded.withColumn("is_consumed", F.expr(is_consumed))
+
+    arrivals = find_arrivals(table.location / "manifest", landing, feeds, mark_consumed)
+    pulls, edition = sorted(arrivals.unseen), max(arrivals.manifest.version(), committed) + 1
+    if not pulls and table.exists():
+        return []
+    arrivals.record(pulls, edition)
+    unfinished += [[never_begun, _BEFORE_ANY_PULL] for never_begun in range(committed + 1, edition)]
+
+    runs, newest, landed = [], before.get("newest"), arrivals.rows(pulls)
+    for run in _grouped(pulls, pulls_per_run, singly) or [[]]:
         pulls = pulls[len(run) :]
         newest = max(run if newest is None else [newest, *run], default=None)
-        rest = {"pending": cut_to(pulls), "bereft": sorted(bereft & set(pulls)), "newest": newest}
-        inputs = [of_pulls(rows, run) for rows in landed]
-        runs.append(Run(run, inputs, cut_to(run), not bereft.isdisjoint(run), state | rest))
+        left = unfinished + [[edition, pull] for pull in pulls[:1]]
+        progress = {"edition": edition, "unfinished": left, "newest": newest}
+        runs.append(Run(run, [of_pulls(rows, run) for rows in landed], progress, arrivals))
     return runs
 
 
 def merge_new_pulls(
-    landed: DataFrame,
+    landing: str,
+    feed: str,
     table: Table,
     keys: Sequence[str],
     summarize: Callable[[DataFrame], DataFrame],
@@ -74,14 +85,16 @@ def merge_new_pulls(
     finished run.
 
     ``combine`` must cope with any pull at any time, even twice. If it can only add later pulls, set
-    ``in_order``: for any other pull the table is then built again from all of ``landed``.
+    ``in_order``: for any other pull the table is then built again from the whole ``feed``.
     """
-    newest, runs = table.progress().get("newest"), pending_runs([landed], table, pulls_per_run)
+    newest = table.progress().get("newest")
+    runs = pending_runs(landing, [feed], table, pulls_per_run)
     if in_order and runs and newest is not None and runs[0].pulls[0] <= newest:
-        if runs[-1].progress["has_expired"]:
+        if runs[0].arrivals.expired:
             raise ValueError(
                 "Rows of an earlier pull need a rebuild, but merged pulls have expired"
             )
+        landed = read_landed(table.location.spark, landing, feed)
         table.replace(finish(summarize(landed)), runs[-1].progress)
         return table.read()
     for run in runs:

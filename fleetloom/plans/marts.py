@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetloom.plans.staging import SnapshotJob, StagingJob
 from fleetloom.session import materialize
 from fleetloom.sinks.ledger import Ledger
+from fleetloom.sinks.retention import free_old_copies
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import of_pulls, pull_times
 
@@ -42,10 +43,11 @@ class Mart:
         """Replace the table, from all landed pulls or from each input's newest alone."""
         with ledger.step(self.name, "replace_table") as step:
             table = warehouse.table(self.table)
-            inputs = [self._staged(job, landing, warehouse, newest_only) for job in self.inputs]
+            inputs = [staged_rows(job, landing, warehouse, newest_only) for job in self.inputs]
             rows = self.transform(*inputs, as_of=as_of)
             labelled = rows.toDF(*[self.labels.get(name, name) for name in rows.columns])
             step.row_count = table.replace(labelled)
+        free_old_copies(table, ledger, self.name)
         return table.read().toDF(*rows.columns)
 
     def run_alone(
@@ -53,16 +55,18 @@ class Mart:
     ) -> DataFrame:
         """Run outside a refresh, in the warehouse at ``root``."""
         warehouse = Warehouse(spark, root)
-        return self.run(landing, warehouse, warehouse.ledger(), as_of, newest_only)
+        with warehouse.run() as ledger:
+            return self.run(landing, warehouse, ledger, as_of, newest_only)
 
-    def _staged(
-        self, job: StagingJob, landing: str, warehouse: Warehouse, newest_only: bool
-    ) -> DataFrame:
-        """An input's rows. One that the warehouse lacks is staged on the fly."""
-        if (table := warehouse.table(job.table)).exists():
-            return table.read() if newest_only else job.stored(landing, warehouse)
-        rows = job.source.stamp(job.rows(warehouse.spark, landing))
-        if newest_only and isinstance(job, SnapshotJob):
-            rows = materialize(rows)
-            return of_pulls(rows, pull_times(rows)[-1:])
-        return rows
+
+def staged_rows(
+    job: StagingJob, landing: str, warehouse: Warehouse, newest_only: bool = False
+) -> DataFrame:
+    """A job's rows as a mart sees them. If the warehouse lacks them, they are staged on the fly."""
+    if (table := warehouse.table(job.table)).exists():
+        return table.read() if newest_only else job.stored(landing, warehouse)
+    rows = job.source.stamp(job.rows(warehouse.spark, landing))
+    if newest_only and isinstance(job, SnapshotJob):
+        rows = materialize(rows)
+        return of_pulls(rows, pull_times(rows)[-1:])
+    return rows

@@ -2,6 +2,7 @@
 
 import logging
 from collections.abc import Collection
+from dataclasses import dataclass, replace
 from datetime import datetime
 from functools import partial
 from hashlib import sha256
@@ -18,6 +19,7 @@ from fleetloom.plans.staging import StagingJob
 from fleetloom.session import concurrently
 from fleetloom.sinks.ledger import SUCCEEDED, Ledger
 from fleetloom.sinks.publish import publish_to_catalog
+from fleetloom.sinks.retention import describe, old_copies
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.arrivals import listing_digest
 from fleetloom.staging.catalog import STAGING_JOBS
@@ -29,6 +31,87 @@ _WHOLE_JOB = "job"
 logger = logging.getLogger(__name__)
 
 
+@dataclass(frozen=True)
+class Refresh:
+    """The options of ``refresh_warehouse``. ``prefix`` goes before the tables' published names."""
+
+    clock: datetime = DEFAULT_CLOCK
+    only: str | None = None
+    restage: Collection[datetime] = ()
+    newest_only: bool = False
+    publish: bool = False
+    pulled_before: datetime | None = None
+    rebuild: bool = False
+    prefix: str = ""
+
+    def run(self, landing: str, warehouse: Warehouse) -> DataFrame:
+        """Run the jobs that are due, and return the ledger's last row for each job."""
+        finished: dict[str, str] = {}
+        with warehouse.run(self.clock) as ledger:
+            succeeded = _last_attempts(ledger).where(F.col("status_code") == SUCCEEDED)
+            earlier = {} if self.rebuild else dict(succeeded.select("job_name", "inputs").collect())
+
+            def attempt(job: StagingJob | Mart) -> None:
+                try:
+                    with ledger.failures(job.name, _WHOLE_JOB):
+                        inputs = self._inputs_digest(job, landing, warehouse, finished)
+                        if is_done := inputs == earlier.get(job.name):
+                            self._publish(job, warehouse)
+                    if not is_done:
+                        self._run_job(job, landing, warehouse, ledger, inputs)
+                    finished[job.name] = inputs
+                except Exception:
+                    logger.exception("%s failed", job.name)
+
+            for jobs in _selected(self.only):
+                attempts = [partial(attempt, self._set_up(job)) for job in jobs]
+                concurrently(warehouse.spark, *attempts)
+        is_mart = F.col("job_name").isin([mart.name for mart in MARTS])
+        layer = F.when(is_mart, "mart").otherwise("staging").alias("layer")
+        shown = ["job_name", layer, "status_code", "row_count", "message"]
+        return _last_attempts(ledger).select(*shown)
+
+    def _set_up(self, job: StagingJob | Mart) -> StagingJob | Mart:
+        if isinstance(job, Mart):
+            return replace(job, inputs=tuple(map(self._set_up, job.inputs)))
+        return replace(job, pulled_before=self.pulled_before, rebuild=self.rebuild)
+
+    def _inputs_digest(
+        self, job: StagingJob | Mart, landing: str, warehouse: Warehouse, finished: dict[str, str]
+    ) -> str:
+        if isinstance(job, StagingJob):
+            files = listing_digest(warehouse.spark, landing, job.inputs)
+            parts = [files, sorted(map(epoch_second, self.restage)), self.pulled_before]
+        elif waiting := [one.name for one in job.inputs if one.name not in finished]:
+            raise RuntimeError(f"Not started, because {', '.join(waiting)} did not succeed")
+        else:
+            parts = [self.newest_only, *(finished[one.name] for one in job.inputs)]
+        return sha256(repr(parts).encode()).hexdigest()
+
+    def _run_job(
+        self,
+        job: StagingJob | Mart,
+        landing: str,
+        warehouse: Warehouse,
+        ledger: Ledger,
+        inputs: str,
+    ) -> None:
+        with ledger.step(job.name, _WHOLE_JOB) as entry:
+            if isinstance(job, StagingJob):
+                entry.row_count = job.run(landing, warehouse, ledger, self.restage).row_count
+            else:
+                rows = job.run(landing, warehouse, ledger, ledger.clock.date(), self.newest_only)
+                entry.row_count = rows.count()
+            self._publish(job, warehouse)
+            entry.inputs = inputs
+            if left := old_copies(warehouse.table(job.table)):
+                entry.message = describe(left)
+
+    def _publish(self, job: StagingJob | Mart, warehouse: Warehouse) -> None:
+        if self.publish:
+            publish_to_catalog(warehouse, job.table, self.prefix + job.table)
+
+
 def refresh_warehouse(
     spark: SparkSession,
     landing: str,
@@ -38,6 +121,8 @@ def refresh_warehouse(
     restage: Collection[datetime] = (),
     newest_only: bool = False,
     publish: bool = False,
+    pulled_before: datetime | None = None,
+    rebuild: bool = False,
 ) -> DataFrame:
     """Run all staging jobs side by side, then the marts, and return one ledger row per job.
 
@@ -45,53 +130,16 @@ def refresh_warehouse(
     resumes: a finished job is skipped, unless its landed files or these options have changed. A
     failed job gets status 500, keeps its old table and holds back the marts that need it, while all
     others go on. ``only`` runs one job, with whatever it needs. ``restage`` names pulls to stage
-    anew, for instance after a rule has changed.
+    anew, for instance after a rule has changed. ``pulled_before`` leaves later pulls for another
+    run, and ``rebuild`` replaces every table even if it is current.
 
     The marts cover every pull in the landing folder, and list a device once for each. If it keeps
     old device pulls, pass ``newest_only`` to build them from each feed's newest pull alone. With
-    ``publish``, each mart's view in Spark's catalog is moved on to its new rows.
+    ``publish``, every staging table and mart gets its own name in Spark's catalog, which lasts.
+    A job's message tells the files and bytes of any old copies that its table still has.
     """
-    target = Warehouse(spark, warehouse)
-    ledger = target.ledger(clock)
-    staging_jobs, marts = _selected(only)
-    attempts = _last_attempts(ledger).where(F.col("status_code") == SUCCEEDED).collect()
-    earlier = {row.job_name: row.inputs for row in attempts}
-    finished: dict[str, str] = {}
-
-    def inputs_of(job: StagingJob | Mart) -> str:
-        if isinstance(job, StagingJob):
-            parts = [listing_digest(spark, landing, job.inputs), sorted(map(epoch_second, restage))]
-        elif waiting := [one.name for one in job.inputs if one.name not in finished]:
-            raise RuntimeError(f"Not started, because {', '.join(waiting)} did not succeed")
-        else:
-            parts = [newest_only, *(finished[one.name] for one in job.inputs)]
-        return sha256(repr(parts).encode()).hexdigest()
-
-    def run(job: StagingJob | Mart) -> DataFrame:
-        if isinstance(job, StagingJob):
-            return job.run(landing, target, ledger, restage)
-        return job.run(landing, target, ledger, ledger.clock.date(), newest_only)
-
-    def attempt(job: StagingJob | Mart) -> None:
-        try:
-            with ledger.failures(job.name, _WHOLE_JOB):
-                inputs = inputs_of(job)
-            if inputs != earlier.get(job.name):
-                with ledger.step(job.name, _WHOLE_JOB) as entry:
-                    entry.row_count, entry.inputs = run(job).count(), inputs
-            finished[job.name] = inputs
-        except Exception:
-            logger.exception("%s failed", job.name)
-
-    for jobs in (staging_jobs, marts):
-        concurrently(spark, *[partial(attempt, job) for job in jobs])
-    for mart in marts if publish else ():
-        if mart.name in finished:
-            with ledger.step(mart.name, "publish_view"):
-                publish_to_catalog(target, mart.table)
-    is_mart = F.col("job_name").isin([mart.name for mart in MARTS])
-    layer = F.when(is_mart, "mart").otherwise("staging").alias("layer")
-    return _last_attempts(ledger).select("job_name", layer, "status_code", "row_count", "message")
+    refresh = Refresh(clock, only, restage, newest_only, publish, pulled_before, rebuild)
+    return refresh.run(landing, Warehouse(spark, warehouse))
 
 
 def _selected(only: str | None) -> tuple[Collection[StagingJob], Collection[Mart]]:

@@ -6,12 +6,23 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
+from fleetloom.functions.times import epoch_second
 from fleetloom.plans.backlog import Backlog, find_backlog
 from fleetloom.session import concurrently
 from fleetloom.sinks.ledger import Ledger
+from fleetloom.sinks.retention import free_old_copies
 from fleetloom.sinks.snapshots import LINEAGE_COLUMNS, Draft, Source
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
+from fleetloom.sources.schemas import LANDED_SCHEMAS
+
+
+@dataclass(frozen=True)
+class Staged:
+    """The staged rows of all landed pulls: their number, and how to ``read`` them if need be."""
+
+    row_count: int
+    read: Callable[[], DataFrame]
 
 
 @dataclass(frozen=True)
@@ -21,6 +32,9 @@ class StagingJob:
     ``transform`` takes the landed ``inputs`` in order and returns rows with a ``pulled_at``. If the
     feed comes in several documents, the column ``document`` tells them apart: one that gives no
     rows keeps those it has in the table.
+
+    With ``pulled_before``, the job leaves later pulls alone. With ``rebuild``, it replaces its
+    table even if that shows the right pull already.
     """
 
     dataset: str
@@ -28,6 +42,8 @@ class StagingJob:
     inputs: tuple[str, ...]
     transform: Callable[..., DataFrame]
     document: str = "source_subject"
+    pulled_before: datetime | None = None
+    rebuild: bool = False
 
     @property
     def name(self) -> str:
@@ -41,7 +57,16 @@ class StagingJob:
 
     def landed(self, spark: SparkSession, landing: str) -> list[DataFrame]:
         """The job's inputs."""
-        return [read_landed(spark, landing, table) for table in self.inputs]
+        inputs = [read_landed(spark, landing, table) for table in self.inputs]
+        if not self.pulled_before:
+            return inputs
+        is_earlier = f"pulled_at < timestamp_seconds({epoch_second(self.pulled_before)})"
+        return [rows.where(is_earlier) for rows in inputs]
+
+    def layout(self, spark: SparkSession) -> DataFrame:
+        """No rows, with the columns that the job stages."""
+        nothing = [spark.read.schema(LANDED_SCHEMAS[table]).parquet() for table in self.inputs]
+        return self.source.stamp(self.transform(*nothing))
 
     def rows(self, spark: SparkSession, landing: str) -> DataFrame:
         """The staged rows of all landed pulls, computed on the fly without writing anything."""
@@ -53,27 +78,29 @@ class StagingJob:
 
     def run(
         self, landing: str, warehouse: Warehouse, ledger: Ledger, restage: Collection[datetime] = ()
-    ) -> DataFrame:
+    ) -> Staged:
         """Run all steps and return the staged rows with their lineage."""
+        table = warehouse.table(self.table)
         with ledger.step(self.name, "replace_table") as step:
             rows = self.source.stamp(self.rows(warehouse.spark, landing))
-            table = warehouse.table(self.table)
             unread = table.exists() and table.read().join(rows, self.document, "left_anti")
-            if not unread or unread.isEmpty():
+            if is_whole := not unread or unread.isEmpty():
                 step.row_count = table.replace(rows)
-                return table.read()
-            step.row_count = rows.count()
-            step.message = f"A document was missing or unreadable; kept its {unread.count()} rows"
-            if step.row_count:
-                table.replace(rows.unionByName(unread))
-            return rows
+            else:
+                step.row_count, kept = rows.count(), unread.count()
+                step.message = f"A document was missing or unreadable; kept its {kept} rows"
+                if step.row_count:
+                    table.replace(rows.unionByName(unread))
+        free_old_copies(table, ledger, self.name)
+        return Staged(step.row_count, table.read if is_whole else lambda: rows)
 
     def run_alone(
         self, spark: SparkSession, landing: str, root: str | None, lineage: bool = False
     ) -> DataFrame:
         """Run outside a refresh, in the warehouse at ``root``, and return the staged rows."""
         warehouse = Warehouse(spark, root)
-        rows = self.run(landing, warehouse, warehouse.ledger())
+        with warehouse.run() as ledger:
+            rows = self.run(landing, warehouse, ledger).read()
         return rows if lineage else rows.drop(*LINEAGE_COLUMNS)
 
 
@@ -84,13 +111,15 @@ class SnapshotJob(StagingJob):
     A run reads only the pulls that have an unseen file, were staged with other ``parameters``, or
     are named by ``restage``. ``record_key`` names the landed record that a row comes from.
     ``rejects`` takes the newly staged rows and then the landed inputs, and returns what to
-    quarantine. ``table_renames`` applies to the table but not to the snapshots.
+    quarantine. ``table_renames`` applies to the table but not to the snapshots. If the staged
+    columns depend on the data, ``transform`` gets the table that lists them as ``registry``.
     """
 
     record_key: tuple[str, ...] = ("page_id",)
     parameters: str = ""
     rejects: Callable[..., DataFrame] | None = None
     table_renames: Mapping[str, str] = field(default_factory=dict)
+    registry: str | None = None
 
     def stored(self, landing: str, warehouse: Warehouse) -> DataFrame:
         """The snapshots of the pulls that are in the landing folder; older ones are left out."""
@@ -101,32 +130,57 @@ class SnapshotJob(StagingJob):
 
     def run(
         self, landing: str, warehouse: Warehouse, ledger: Ledger, restage: Collection[datetime] = ()
-    ) -> DataFrame:
-        """Run all steps. The table changes last, so any failure leaves it as it was."""
-        with ledger.step(self.name, "transform") as step:
-            backlog = self._backlog(landing, warehouse, restage)
-            rows = self.source.stamp(self.transform(*backlog.inputs))
-            draft = backlog.draft(rows, self.record_key)
-            step.row_count = draft.row_count
+    ) -> Staged:
+        """Run all steps. The table changes last, so any failure leaves it as it was.
+
+        Pulls that were staged before are counted from their receipts, without opening a snapshot.
+        """
+        backlog, draft = self._draft(landing, warehouse, ledger, restage)
         with ledger.step(self.name, "replace_table") as replacing:
-            _, commit = concurrently(
+            _, receipts, commit = concurrently(
                 warehouse.spark,
                 lambda: self._quarantine(backlog.inputs, draft, warehouse, ledger),
+                lambda: backlog.receipts(draft),
                 lambda: self._prepare_table(backlog, draft, warehouse),
             )
             with ledger.step(self.name, "publish_snapshots") as step:
-                step.row_count = backlog.snapshots.publish(draft)
+                step.row_count = backlog.snapshots.publish(draft, receipts)
             if commit:
                 replacing.row_count = commit()
             else:
                 replacing.row_count, replacing.message = 0, "No newer pull; kept the old table"
-        return backlog.snapshots.read(draft.schema, backlog.pulls)
+        free_old_copies(warehouse.table(self.table), ledger, self.name)
+        receipts = backlog.stored | receipts
+        row_count = sum(receipts[pull].row_count for pull in backlog.pulls)
+        return Staged(row_count, lambda: backlog.snapshots.read(draft.schema, backlog.pulls))
+
+    def snapshot(self, landing: str, warehouse: Warehouse, ledger: Ledger) -> None:
+        """Like ``run``, but leave the staging table alone."""
+        backlog, draft = self._draft(landing, warehouse, ledger)
+        self._quarantine(backlog.inputs, draft, warehouse, ledger)
+        with ledger.step(self.name, "publish_snapshots") as step:
+            step.row_count = backlog.snapshots.publish(draft, backlog.receipts(draft))
+
+    def progress(self, pull: int | None, edition: int | None) -> dict:
+        """What the staging table records of the snapshot that it shows."""
+        return {"pull": pull, "edition": edition, "parameters": self.parameters}
+
+    def _draft(
+        self, landing: str, warehouse: Warehouse, ledger: Ledger, restage: Collection[datetime] = ()
+    ) -> tuple[Backlog, Draft]:
+        with ledger.step(self.name, "transform") as step:
+            backlog = self._backlog(landing, warehouse, restage)
+            tables = {"registry": warehouse.table(self.registry)} if self.registry else {}
+            rows = self.source.stamp(self.transform(*backlog.inputs, **tables))
+            draft = backlog.draft(rows, self.record_key)
+            step.row_count = draft.row_count
+        return backlog, draft
 
     def _backlog(
         self, landing: str, warehouse: Warehouse, restage: Collection[datetime] = ()
     ) -> Backlog:
-        landed, recipe = self.landed(warehouse.spark, landing), f"{self.name}({self.parameters})"
-        return find_backlog(landed, warehouse.snapshots(self.source), recipe, restage)
+        snapshots, recipe = warehouse.snapshots(self.source), f"{self.name}({self.parameters})"
+        return find_backlog(landing, self.inputs, snapshots, recipe, restage, self.pulled_before)
 
     def _quarantine(
         self, landed: list[DataFrame], draft: Draft, warehouse: Warehouse, ledger: Ledger
@@ -141,18 +195,16 @@ class SnapshotJob(StagingJob):
     ) -> Callable[[], int] | None:
         """Copy the newest snapshot, drafted or stored, unless the table already shows just that."""
         table, snapshots = warehouse.table(self.table), backlog.snapshots
-        receipts = {pull: one for pull, one in backlog.stored.items() if pull not in backlog.due}
-        receipts |= draft.receipts
-        newest, shown = max(receipts, default=None), table.progress()
-        wanted = {
-            "pull": newest,
-            "edition": receipts[newest].edition if receipts else None,
-            "parameters": self.parameters,
-        }
+        kept = {pull: one for pull, one in backlog.stored.items() if pull not in backlog.due}
+        editions = {pull: receipt.edition for pull, receipt in kept.items() if receipt.row_count}
+        editions |= dict.fromkeys(draft.pulls, backlog.edition)
+        newest, shown = max(editions, default=None), table.progress()
+        wanted = self.progress(newest, editions.get(newest))
+        is_current = wanted == shown and not self.rebuild
         is_older = shown.get("pull") is not None and (newest is None or newest < shown["pull"])
-        if wanted == shown or (is_older and shown["parameters"] == self.parameters):
+        if is_current or (is_older and shown["parameters"] == self.parameters):
             return None
-        if newest is None or newest in draft.receipts:
+        if newest is None or newest in draft.pulls:
             rows = snapshots.read_draft(draft, newest)
         else:
             rows = snapshots.read_for_merge(draft.schema, [newest])

@@ -57,8 +57,8 @@ class IndexedTable(Table):
         self, version: dict, folders: Collection[str], keys: Sequence[str], hidden: str
     ) -> None:
         """Draft all filters in one job, and move each into its folder whole."""
-        stored = self._read(version, sorted(folders)).select(*keys, folder_of_row().alias("_folder"))
-        filters = bloom_filters(stored, "_folder", keys).withColumn("owner", F.sha2("_folder", 256))
+        rows = self._read(version, sorted(folders)).select(*keys, folder_of_row().alias("_folder"))
+        filters = bloom_filters(rows, "_folder", keys).withColumn("owner", F.sha2("_folder", 256))
         draft = self.location / f"_draft-{uuid4().hex}"
         filters.hint("rebalance", "owner").write.parquet(draft.path, partitionBy="owner")
 

@@ -83,8 +83,7 @@ class KeyedTable(Table):
         """Commit ``rows`` as the folder that follows the first ``after`` folders."""
         if version:
             rows = self._read(version, []).unionByName(rows, allowMissingColumns=True)
-        written, count = self._store(rows.hint("rebalance"), [])
-        written = written if count or not after else []
+        written, count = self._store(rows.hint("rebalance"), [], even_if_empty=not after)
         sizes = version.get("progress", {}).get(_SIZES, [])[:after] + [count] * len(written)
         kept = folders_of(version)[:after]
         self._commit(version, rows.schema, kept, written, {**(progress or {}), _SIZES: sizes})

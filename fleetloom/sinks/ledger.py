@@ -1,13 +1,18 @@
-"""The run ledger: one entry per finished or failed step, appended as it happens."""
+"""The run ledger: one entry per finished or failed step, filed by the UTC day of the run's clock.
+
+An entry is written as it happens, as a JSON file of its own, so that it outlives any failure. When
+a run ends, its entries are rolled up into one Parquet file in the day's folder.
+"""
 
 import json
 from collections.abc import Iterator
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass
-from datetime import UTC, datetime
+from datetime import UTC, date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from fleetloom.functions.times import in_utc
 from fleetloom.location import Location
@@ -35,11 +40,13 @@ class Entry:
 
 
 class Ledger:
-    """The entries of the run with a given clock value. Each is a JSON file in the run's folder."""
+    """The entries of the run with a given clock value."""
 
     def __init__(self, location: Location, clock: datetime):
         self.clock = in_utc(clock)
-        self._folder = location / f"{self.clock:%Y%m%dT%H%M%S%f}"
+        self._location = location
+        self._run = f"{self.clock:%Y%m%dT%H%M%S%f}"
+        self._loose = self._new_folder()
 
     @contextmanager
     def step(self, job_name: str, step: str) -> Iterator[Entry]:
@@ -59,15 +66,40 @@ class Ledger:
             raise
 
     def read(self) -> DataFrame:
-        """This run's entries so far."""
-        return read_entries(self._folder)
+        """This run's entries so far, those of earlier attempts included."""
+        entries = read_entries(self._location, self.clock.date(), self.clock.date())
+        return entries.where(F.col("run_clock") == F.lit(self.clock))
+
+    def roll_up(self) -> None:
+        """Put the entries that this object has written into one Parquet file; no step may be open.
+
+        The loose files of an attempt that was killed stay as they are, and are read like the rest.
+        """
+        loose, self._loose = self._loose, self._new_folder()
+        if loose.exists():
+            target = self._location / f"{self.clock:%Y%m%d}" / loose.path.rpartition("/")[2]
+            loose.spark.read.json(loose.path, LEDGER_SCHEMA).coalesce(1).write.parquet(target.path)
+            loose.remove()
+
+    def _new_folder(self) -> Location:
+        return self._location / f"{self._run}-{uuid4().hex}"
 
     def _append(self, entry: Entry) -> None:
         times = {"run_clock": self.clock.isoformat(), "recorded_at": datetime.now(UTC).isoformat()}
-        (self._folder / f"{uuid4().hex}.json").create_text(json.dumps(asdict(entry) | times))
+        (self._loose / f"{uuid4().hex}.json").create_text(json.dumps(asdict(entry) | times))
+
+
+def read_entries(location: Location, since: date = date.min, until: date = date.max) -> DataFrame:
+    """The entries of the runs of these days, both included. No other day's file is opened."""
+    paths = [
+        (location / name).path
+        for name in location.names("[0-9]*")
+        if since <= date.fromisoformat(name[:8]) <= until
+    ]
 
+    def of_type(file_type: str) -> DataFrame:
+        options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_type}"}
+        return location.spark.read.load(paths, file_type, LEDGER_SCHEMA, **options)
 
-def read_entries(location: Location) -> DataFrame:
-    """All ledger entries below ``location``."""
-    paths = [location.path] if location.exists() else []
-    return location.spark.read.json(paths, LEDGER_SCHEMA, recursiveFileLookup=True)
+    # A run that stopped while rolling up has left its entries in both forms.
+    return of_type("parquet").union(of_type("json")).distinct()

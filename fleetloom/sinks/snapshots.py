@@ -2,11 +2,11 @@
 ``product/subject/origin/YYYY/MM/DD/origin_YYYY_MM_DD_hhmmss_product_subject.<file type>``.
 """
 
-import json
 from collections.abc import Collection, Mapping
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 from datetime import UTC, datetime
 from functools import partial
+from typing import NamedTuple
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame
@@ -17,11 +17,10 @@ from fleetloom.functions.times import utc_text
 from fleetloom.location import Location
 from fleetloom.session import concurrently
 from fleetloom.sinks.tables import write_counted
-from fleetloom.sources.arrivals import LandedFile, files_from_json
 
 LINEAGE_COLUMNS = ["source_product", "source_subject", "source_origin", "utc_extraction_datetime"]
 
-# The file that holds a snapshot's receipt. Its name goes on with the pull.
+# An empty file whose name goes on with the pull and its receipt, so one listing gives them all.
 _RECEIPT = "_receipt_"
 
 _EXACT_TIMES = {"timestampFormat": "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX", "timeZone": "UTC"}
@@ -58,36 +57,25 @@ class Source:
         return rows.withColumns(dict(zip(LINEAGE_COLUMNS, values)))
 
 
-@dataclass(frozen=True)
-class Receipt:
-    """What a snapshot was made from: the job with its parameters, and the landed files it read.
+class Receipt(NamedTuple):
+    """How a pull was staged, and how many rows that gave.
 
-    ``edition`` tells apart two snapshots of one pull.
+    ``recipe`` is a digest of the job and its parameters. ``edition`` names the rows of the manifest
+    that list the landed files it was made from.
     """
 
     recipe: str
-    files: frozenset[LandedFile] = frozenset()
-    edition: str = field(default_factory=lambda: uuid4().hex)
-
-    def dumps(self) -> str:
-        """The receipt as JSON."""
-        return json.dumps([self.recipe, sorted(self.files), self.edition])
-
-    @classmethod
-    def loads(cls, text: str) -> "Receipt":
-        """The reverse of ``dumps``."""
-        recipe, files, edition = json.loads(text)
-        return cls(recipe, files_from_json(files), edition)
+    edition: int
+    row_count: int
 
 
 @dataclass(frozen=True)
 class Draft:
-    """Snapshots that are written but not yet visible, and the ``empty`` pulls that gave no rows."""
+    """Snapshots of some ``pulls`` that are written but not yet visible."""
 
     location: Location
     schema: StructType
-    receipts: Mapping[int, Receipt]
-    empty: Collection[int]
+    pulls: Collection[int]
     row_count: int
 
     def folder(self, pull: int) -> Location:
@@ -110,6 +98,8 @@ class Snapshots:
         self._folder = f"{source.product}/{source.subject}/{source.origin}"
         self._name_start = f"{source.origin}_"
         self._name_end = f"_{source.product}_{source.subject}.{file_type}"
+        self.manifest = root / "_manifests" / f"{self._folder}.{file_type}"
+        self._empty_pulls = self.manifest / "empty_pulls"
 
     def path(self, pull: int) -> str:
         """A pull's snapshot, relative to the root."""
@@ -124,14 +114,11 @@ class Snapshots:
 
     def pulls(self) -> list[int]:
         """The pulls that have a snapshot."""
-        names = (self._root / self._folder).names(f"*/*/*/*{self._name_end}/{_RECEIPT}*")
-        return sorted(int(name.removeprefix(_RECEIPT)) for name in names)
+        return sorted(self._receipts_of_snapshots())
 
     def receipts(self) -> dict[int, Receipt]:
-        """The receipt of each pull that has a snapshot."""
-        files = {pull: self._root / self.path(pull) / f"{_RECEIPT}{pull}" for pull in self.pulls()}
-        texts = concurrently(self._root.spark, *[file.read_text for file in files.values()])
-        return dict(zip(files, map(Receipt.loads, texts)))
+        """The receipt of each staged pull. One that gave no rows has a receipt but no snapshot."""
+        return _receipts(self._empty_pulls.names(f"{_RECEIPT}*")) | self._receipts_of_snapshots()
 
     def read(self, schema: StructType, pulls: Collection[int] | None = None) -> DataFrame:
         """The rows of all snapshots, or of those that ``pulls`` have."""
@@ -149,35 +136,55 @@ class Snapshots:
         """The rows of a draft, or of one of its pulls."""
         return self._load([draft.location if pull is None else draft.folder(pull)], draft.schema)
 
-    def draft(self, rows: DataFrame, receipts: Mapping[int, Receipt]) -> Draft:
-        """Write ``rows`` out of sight, split into the pulls that ``receipts`` lists."""
+    def draft(self, rows: DataFrame, pulls: Collection[int]) -> Draft:
+        """Write ``rows``, which are all of ``pulls``, out of sight and split by pull."""
         location = self._root / "_drafts" / uuid4().hex
         by_pull = rows.withColumn("pull", F.unix_seconds("pulled_at"))
-        if len(receipts) > 1:
+        if len(pulls) > 1:
             by_pull = by_pull.hint("rebalance", "pull")
         options = FILE_TYPES[self._file_type]
         count = write_counted(by_pull, location, ["pull"], self._file_type, options)
-        pulls = [int(name.removeprefix("pull=")) for name in location.names("pull=*")]
-        written = {pull: receipts[pull] for pull in pulls}
-        return Draft(location, rows.schema, written, receipts.keys() - written.keys(), count)
-
-    def publish(self, draft: Draft) -> int:
+        written = [int(name.removeprefix("pull=")) for name in location.names("pull=*")]
+        return Draft(location, rows.schema, written, count)
+
+    def row_counts(self, draft: Draft) -> dict[int, int]:
+        """The rows of each of a draft's pulls."""
+        if len(draft.pulls) < 2:
+            return dict.fromkeys(draft.pulls, draft.row_count)
+        files = self.read_draft(draft).groupBy(F.col("_metadata.file_path").alias("file")).count()
+        pull = F.regexp_extract("file", r"/pull=(-?\d+)/[^/]+$", 1).cast("long")
+        return dict(files.groupBy(pull).sum("count").collect())
+
+    def publish(self, draft: Draft, receipts: Mapping[int, Receipt]) -> int:
         """Move a draft's pulls into place. A snapshot they replace is kept under _superseded."""
 
         def move(pull: int) -> None:
             drafted, target = draft.folder(pull), self._root / self.path(pull)
-            if pull in draft.receipts:
-                (drafted / f"{_RECEIPT}{pull}").write_new(draft.receipts[pull].dumps().encode())
+            name = _RECEIPT + "_".join(map(str, (pull, *receipts[pull])))
+            if pull in draft.pulls:
+                (drafted / name).write_new(b"")
             if target.exists():
                 target.move_to(self._root / "_superseded" / uuid4().hex / self.path(pull))
-            if pull in draft.receipts:
+            if pull in draft.pulls:
                 drafted.move_to(target)
+            else:
+                (self._empty_pulls / name).write_new(b"")
 
-        moves = [partial(move, pull) for pull in (*draft.receipts, *draft.empty)]
-        concurrently(self._root.spark, *moves)
+        concurrently(self._root.spark, *[partial(move, pull) for pull in {*draft.pulls, *receipts}])
+        draft.location.remove()
         return draft.row_count
 
+    def _receipts_of_snapshots(self) -> dict[int, Receipt]:
+        return _receipts((self._root / self._folder).names(f"*/*/*/*{self._name_end}/{_RECEIPT}*"))
+
     def _load(self, folders: list[Location], schema: StructType) -> DataFrame:
         paths, options = [folder.path for folder in folders], FILE_TYPES[self._file_type]
         reader = self._root.spark.read.options(recursiveFileLookup=True, **options)
         return reader.load(paths, self._file_type, schema)
+
+
+def _receipts(names: Collection[str]) -> dict[int, Receipt]:
+    """Per pull, the newest of the receipts with these file names."""
+    parts = (name.removeprefix(_RECEIPT).split("_") for name in names)
+    found = [(int(pull), Receipt(recipe, *map(int, rest))) for pull, recipe, *rest in parts]
+    return dict(sorted(found, key=lambda one: one[1].edition))

@@ -217,22 +217,23 @@ class Table:
             split_by = {name: value for name, value in levels.items() if value is not None}
             # Rebalancing gives a small day one file, and spreads a large one over many tasks.
             filed = rows.withColumns(split_by).hint("rebalance", *split_by)
-        written, count = self._store(filed, list(split_by))
+        written, count = self._store(filed, list(split_by), even_if_empty=not kept)
 
         def commit() -> int:
-            self._commit(
-                previous, rows.schema, kept, written if count or not kept else [], progress
-            )
+            self._commit(previous, rows.schema, kept, written, progress)
             return count
 
         return commit
 
     def _store(
-        self, rows: DataFrame, split_by: list[str], label: str = ""
+        self, rows: DataFrame, split_by: list[str], label: str = "", even_if_empty: bool = True
     ) -> tuple[list[str], int]:
         name = f"write-{uuid4().hex}{label}"
         target = self.location / name
         count = write_counted(rows, target, split_by)
+        if not count and (split_by or not even_if_empty):
+            target.remove()
+            return [], 0
         values = [f"{name}/{value}" for value in target.names(f"{FILED}=*")] if split_by else []
         self._own_writes += [self.location / folder for folder in (*values, name)]
         return values if split_by else [name], count

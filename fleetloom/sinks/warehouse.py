@@ -1,7 +1,9 @@
 """The folder that jobs write to, and where each kind of output lives in it."""
 
 import re
-from datetime import UTC, datetime
+from collections.abc import Iterator
+from contextlib import contextmanager
+from datetime import UTC, date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -26,6 +28,7 @@ class Warehouse:
     def __init__(self, spark: SparkSession, root: str | None = None):
         self.spark = spark
         self.root = Location(spark, str(root or f"{shared_folder(spark)}/warehouse-{uuid4().hex}"))
+        self.is_one_off = not root
         self._own_writes: list[Location] = []
 
     def table(self, name: str, filing: Filing | None = None) -> Table:
@@ -66,9 +69,17 @@ class Warehouse:
         """The ledger of the run with this clock value, or of a new run that starts now."""
         return Ledger(self.root / "ledger", clock or datetime.now(UTC))
 
-    def ledger_entries(self) -> DataFrame:
-        """The ledger of all runs, as a table."""
-        return read_entries(self.root / "ledger")
+    @contextmanager
+    def run(self, clock: datetime | None = None) -> Iterator[Ledger]:
+        """A ``ledger`` that is rolled up once the enclosed work is done, unless it is a one-off."""
+        ledger = self.ledger(clock)
+        yield ledger
+        if not self.is_one_off:
+            ledger.roll_up()
+
+    def ledger_entries(self, since: date = date.min, until: date = date.max) -> DataFrame:
+        """The ledger of all runs whose clock falls on these days, as a table."""
+        return read_entries(self.root / "ledger", since, until)
 
     def _table_location(self, name: str) -> Location:
         if not re.fullmatch(r"[A-Za-z]\w*\.[A-Za-z]\w*", name, re.ASCII):

@@ -1,66 +1,68 @@
-"""Telling which landed files a job has not consumed yet."""
+"""The files of landed tables as rows, so that any number of them can be compared by a join."""
 
 import re
-from collections import Counter
-from collections.abc import Collection, Iterable
-from typing import NamedTuple
+from collections.abc import Iterable, Sequence
+from functools import reduce
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-_STAMP = "xxhash64(_metadata.file_path, _metadata.file_size, _metadata.file_modification_time)"
+from fleetloom.operators.joins import broadcast_if_small, skew_join
+from fleetloom.sources.landing import read_landed
+from fleetloom.sources.schemas import LANDED_SCHEMAS
 
+MAX_NAMED_FILES = 20_000
 
-class LandedFile(NamedTuple):
-    """A file, a ``stamp`` that changes with its size or time, and its ``pulls`` in microseconds."""
+_PATH = "_metadata.file_path AS path"
+_STAMP = "xxhash64(_metadata.file_size, _metadata.file_modification_time) AS stamp"
+_PULL = "unix_micros(pulled_at) AS pull"
 
-    path: str
-    stamp: int
-    pulls: tuple[int, ...]
 
+def list_files(spark: SparkSession, landing: str, feeds: Iterable[str]) -> DataFrame:
+    """Each file's ``feed``, ``path`` and a ``stamp`` of its size and time. No file is opened."""
 
-def files_from_json(entries: Iterable[list]) -> frozenset[LandedFile]:
-    """Files as they read back from JSON."""
-    return frozenset(LandedFile(path, stamp, tuple(pulls)) for path, stamp, pulls in entries)
+    def listed(feed: str) -> DataFrame:
+        files = spark.read.load(f"{landing}/{feed}.parquet", "binaryFile", recursiveFileLookup=True)
+        return files.selectExpr(f"'{feed}' AS feed", _PATH, _STAMP)
 
+    return reduce(DataFrame.union, map(listed, feeds))
 
-def current_files(landed: DataFrame, known: Collection[LandedFile] = ()) -> frozenset[LandedFile]:
-    """The non-empty files of a landed table. Those ``known`` and unchanged are not even opened."""
-    listed, versions = set(map(_plain, landed.inputFiles())), Counter(file.path for file in known)
-    # Of a path that is known in two versions, only a look can tell which one is there now.
-    by_path = {one.path: one for one in known if one.path in listed and versions[one.path] == 1}
-    if by_path:
-        landed = landed.where(f"{_STAMP} NOT IN ({_stamps(by_path.values())})")
-    unseen = (
-        landed.selectExpr("_metadata.file_path", f"{_STAMP} AS stamp", "pulled_at")
-        .groupBy("file_path", "stamp")
-        .agg(F.sort_array(F.collect_set(F.unix_micros("pulled_at"))))
-    )
-    for path, stamp, pulls in unseen.collect():
-        by_path[_plain(path)] = LandedFile(_plain(path), stamp, tuple(pulls))
-    return frozenset(by_path.values())
 
+def listing_digest(spark: SparkSession, landing: str, feeds: Iterable[str]) -> int:
+    """A number that changes whenever a file of ``feeds`` is added, removed or rewritten."""
+    digest = F.bit_xor(F.xxhash64("path", "stamp"))
+    return list_files(spark, landing, feeds).agg(digest).first()[0] or 0
 
-def of_files(landed: DataFrame, files: Collection[LandedFile]) -> DataFrame:
-    """The rows that each of ``files`` has of its listed pulls. No other file is opened."""
-    if not files:
-        return landed.where("false")
-    parts = ", ".join(f"xxhash64({file.stamp}L, {pull}L)" for file in files for pull in file.pulls)
-    opened = landed.where(f"{_STAMP} IN ({_stamps(files)})")
-    return opened.where(f"xxhash64({_STAMP}, unix_micros(pulled_at)) IN ({parts})")
 
+def pulls_by_file(feeds: Sequence[str], landed: Sequence[DataFrame]) -> DataFrame:
+    """Like ``list_files`` with a row per ``pull`` that a file holds, in epoch microseconds."""
+    parts = [
+        rows.selectExpr(f"'{feed}' AS feed", _PATH, _STAMP, _PULL)
+        for feed, rows in zip(feeds, landed)
+    ]
+    return reduce(DataFrame.union, parts).distinct()
 
-def listing_digest(spark: SparkSession, landing: str, tables: Iterable[str]) -> int:
-    """A number that changes whenever a file of ``tables`` is added, removed or rewritten."""
-    reader = spark.read.format("binaryFile").option("recursiveFileLookup", True)
-    files = reader.load([f"{landing}/{table}.parquet" for table in tables])
-    return files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0] or 0
 
+def read_files(landing: str, feeds: Sequence[str], files: DataFrame) -> list[DataFrame]:
+    """Each feed, narrowed to ``files`` unless those are too many to name; callers still filter."""
+    spark = files.sparkSession
+    named = files.select("feed", "path").distinct().limit(MAX_NAMED_FILES + 1).collect()
 
-def _stamps(files: Iterable[LandedFile]) -> str:
-    return ", ".join(f"{file.stamp}L" for file in files)
+    def narrowed(feed: str) -> DataFrame:
+        paths = [path for owner, path in named if owner == feed]
+        is_one_file = len(paths) == 1 and paths[0].endswith(f"/{feed}.parquet")
+        if len(named) > MAX_NAMED_FILES or is_one_file:
+            return read_landed(spark, landing, feed)
+        literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
+        base = {"basePath": f"{landing}/{feed}.parquet"} if paths else {}
+        return spark.read.schema(LANDED_SCHEMAS[feed]).options(**base).parquet(*literal)
 
+    return list(map(narrowed, feeds))
 
-def _plain(path: str) -> str:
-    """A path without its scheme, which Spark spells in more than one way."""
-    return re.sub("^[^/]*/+", "", path)
+
+def of_files(landed: DataFrame, files: DataFrame) -> DataFrame:
+    """The rows whose ``path`` and ``pull`` are among ``files``."""
+    located = landed.selectExpr("*", _PATH, _PULL)
+    wanted = broadcast_if_small(files.select("path", "pull"))
+    return skew_join(located, wanted, wanted.columns, "left_semi").drop(*wanted.columns)

@@ -1,14 +1,11 @@
 """Alerts, from the open and the resolved feed. An alert shows in many pulls and in both feeds."""
 
 from datetime import timedelta
-from itertools import groupby
-from operator import itemgetter
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.functions.alerts import MISSING, context_column_name, response_actions_json
-from fleetloom.functions.text import null_if_in
+from fleetloom.functions.alerts import MISSING, response_actions_json
 from fleetloom.functions.times import SECOND, floor_time, from_epoch_millis, micros, micros_between
 from fleetloom.operators.dedupe import drop_copies, latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
@@ -24,7 +21,10 @@ from fleetloom.operators.json_fields import (
 from fleetloom.plans.staging import SnapshotJob
 from fleetloom.session import materialize
 from fleetloom.sinks.snapshots import Source
+from fleetloom.sinks.tables import Table
+from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
+from fleetloom.staging.context_columns import REGISTRY, context_columns, with_context_columns
 
 # Which copy of an alert is the later one. Within a pull, 'resolved' sorts after 'open'.
 COPY_ORDER = ["pulled_at", "feed", "page_no"]
@@ -72,14 +72,6 @@ FIXED_COLUMNS = [
     "response_actions",
 ]
 
-# How the documented measures are read from their text; null where it is something else.
-_MEASURES = {
-    "alert_context_last_triggered": lambda value: from_epoch_millis(value.try_cast("bigint")),
-    **{
-        f"alert_context_{name}": lambda value: value.try_cast("double")
-        for name in ("total_volume", "free_space", "percentage")
-    },
-}
 _LISTING = ["account_uid", "pulled_at"]
 
 
@@ -150,40 +142,17 @@ def resolved_alert_page_cut(
     return with_page_cut(pages, pages, history)
 
 
-def widen_context(alerts: DataFrame) -> DataFrame:
+def widen_context(alerts: DataFrame, registry: Table | None = None) -> DataFrame:
     """Replace ``alert_context`` by one column for each key that any of the contexts has.
 
-    Documented measures keep their type. All else is text, so that a column's type never depends on
-    which pulls happened to be read together. Keys that differ only in spelling share a column,
-    where the first in code point order wins. A value that loses so, or that does not fit its
-    column's type, is kept in the map ``other_context``.
+    With a ``registry``, new keys are added to it and every column that it lists is there, in its
+    order, so the layout of stored rows only ever grows.
     """
-    present = F.transform_values("context", lambda _, value: null_if_in(value, MISSING))
-    parsed = materialize(
-        with_context_map(alerts).withColumn("context", present).drop("alert_context")
-    )
-    keys = parsed.select(F.explode(F.map_keys("context")).alias("key")).distinct()
-    named = sorted(keys.select(context_column_name(keys.key), "key").collect())
-
-    columns, unplaced = {}, []
-    for name, pairs in groupby(named, itemgetter(0)):
-        read, values = _MEASURES.get(name), []
-        for _, key in pairs:
-            raw = F.col("context")[key]
-            value = read(raw) if read else raw
-            if read or values:
-                is_placed = value.isNotNull() & F.coalesce(*values, F.lit(None)).isNull()
-                unplaced.append(F.when(raw.isNotNull() & ~is_placed, F.struct(F.lit(key), raw)))
-            values.append(value)
-        columns[name] = F.coalesce(*values)
-    entries = F.array(*[one.cast("struct<key: string, value: string>") for one in unplaced])
-    others = F.array_compact(entries.cast("array<struct<key: string, value: string>>"))
-    return parsed.withColumns(
-        {**columns, "other_context": F.map_from_entries(others)}
-    ).drop("context")
-
-
-def staged_alerts(feed: DataFrame) -> DataFrame:
+    parsed = materialize(with_context_map(alerts).drop("alert_context"))
+    return with_context_columns(parsed, context_columns(parsed, registry))
+
+
+def staged_alerts(feed: DataFrame, registry: Table | None = None) -> DataFrame:
     """The open and the recently resolved alerts of each pull, flat and with a widened context."""
     alerts = flatten_alerts(feed)
     current = with_page_cut(alerts, resolved_pages(alerts)).where(
@@ -200,7 +169,7 @@ def staged_alerts(feed: DataFrame) -> DataFrame:
             }
         )
         .replace(MISSING, None)
-        .transform(widen_context)
+        .transform(widen_context, registry)
     )
 
 
@@ -210,6 +179,7 @@ ALERTS = SnapshotJob(
     inputs=("alert_feed",),
     transform=staged_alerts,
     record_key=("alert_uid", "feed", "page_no"),
+    registry=REGISTRY,
 )
 
 
@@ -219,3 +189,16 @@ def stage_alerts(spark: SparkSession, landing: str, warehouse: str | None = None
     The stored rows also have one column per context key.
     """
     return ALERTS.run_alone(spark, landing, warehouse).selectExpr(*FIXED_COLUMNS)
+
+
+def alert_context_registry(
+    spark: SparkSession, landing: str, warehouse: str | None = None
+) -> DataFrame:
+    """Stage any new alerts, and list each context key with the column and type it is stored as.
+
+    ``first_pulled_at`` is the earliest pull with that key among those of the run that found it.
+    """
+    target = Warehouse(spark, warehouse)
+    with target.run() as ledger:
+        ALERTS.run(landing, target, ledger)
+    return target.table(REGISTRY).read()

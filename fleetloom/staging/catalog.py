@@ -1,5 +1,6 @@
 """All staging jobs."""
 
+from fleetloom.plans.staging import SnapshotJob
 from fleetloom.staging.accounts import ACCOUNT
 from fleetloom.staging.activity import JOB_ACTIVITY, PATCH_ACTIVITY
 from fleetloom.staging.alerts import ALERTS
@@ -20,3 +21,5 @@ STAGING_JOBS = (
     OS_LIFECYCLE,
     HARDWARE_ASSETS,
 )
+
+SNAPSHOT_JOBS = tuple(job for job in STAGING_JOBS if isinstance(job, SnapshotJob))

@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from fleetloom.sinks.compaction import compact
 from fleetloom.sinks.keyed import KeyedTable
@@ -18,8 +19,10 @@ def test_any_series_of_changes_reads_like_a_dictionary(spark, warehouse):
     table.upsert(spark.createDataFrame(expected.items(), CHANGES), ["key"])
     folders = []
     for step, size in enumerate([3] * 9 + [40, 40], start=1):
-        changes = {key: random.choice([step, None]) for key in random.sample([None, *range(44)], size)}
-        table.upsert(spark.createDataFrame(changes.items(), CHANGES), ["key"], None, "value IS NULL")
+        keys = random.sample([None, *range(44)], size)
+        changes = {key: random.choice([step, None]) for key in keys}
+        changed = spark.createDataFrame(changes.items(), CHANGES)
+        table.upsert(changed, ["key"], removed="value IS NULL")
         expected = {key: value for key, value in (expected | changes).items() if value is not None}
         stored = rows(warehouse.table("test.values").read())
         assert (dict(stored), len(stored)) == (expected, len(expected))
@@ -41,7 +44,7 @@ def test_a_stopped_fold_loses_nothing_and_compacting_finishes_it(spark, warehous
     table = warehouse.keyed_table("test.values")
     with failing(KeyedTable, "fold", lambda *_: True), pytest.raises(Stopped):
         for step in range(3):
-            table.upsert(spark.range(2).selectExpr("id", f"{step} AS step"), ["id"], {"batch": step})
+            table.upsert(spark.range(2).withColumn("step", F.lit(step)), ["id"], {"batch": step})
     assert rows(table.read()) == [(0, 2), (1, 2)]
     assert compact(warehouse.table("test.values")) == 2
     assert rows(table.read()) == [(0, 2), (1, 2)]

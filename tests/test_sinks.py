@@ -16,7 +16,6 @@ from fleetloom.sinks.publish import publish_to_catalog, publish_to_database
 from fleetloom.sinks.snapshots import FILE_TYPES, Receipt, Source
 from fleetloom.sinks.tables import Filing
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.arrivals import LandedFile
 from fleetloom.sources.landing import read_landed
 from tests.support.faults import files_below
 from tests.support.landing import at, device, rows, seconds
@@ -139,9 +138,11 @@ def test_snapshots_read_back_exactly(spark, warehouse, file_type):
         "text string, pulled_at timestamp, seen timestamp, again string",
     )
     snapshots = warehouse.snapshots(SOURCE, file_type)
-    files = frozenset([LandedFile("some/file", -7, (1, 2))])
-    receipts = {seconds(day, hours=15): Receipt(f"job {day}", files) for day in (0, 1)}
-    assert snapshots.publish(snapshots.draft(written, receipts)) == len(texts)
+    counts = {seconds(day, hours=15): len(texts[day::2]) for day in (0, 1)}
+    receipts = {pull: Receipt("recipe", 7, count) for pull, count in counts.items()}
+    draft = snapshots.draft(written, receipts)
+    assert snapshots.row_counts(draft) == counts
+    assert snapshots.publish(draft, receipts) == len(texts)
     assert snapshots.receipts() == receipts
     assert rows(snapshots.read(written.schema)) == rows(written)
     path = f"vendor/things/api/2025/06/02/api_2025_06_02_150000_vendor_things.{file_type}"

@@ -192,10 +192,10 @@ def test_repeats_are_found_without_state_and_without_opening_unrelated_batches(
     assert not list(Path(warehouse.root.path, "checkpoints").glob("*/*/state"))
 
     table = warehouse.table("live.activity")
-    spoil(*table.folders()[1:3])
+    spoil(*table.folders()[-3:-1])
     landing.add("activity_logs", event("event 0", 400), event("new", 400))
     run(stream_activity_dedup)
-    assert rows(warehouse.spark.read.parquet(table.folders()[4]), "id") == [("new",)]
+    assert rows(warehouse.spark.read.parquet(table.folders()[-1]), "id") == [("new",)]
 
 
 def test_events_that_were_counted_but_not_yet_noted_are_not_counted_again(landing, run):
