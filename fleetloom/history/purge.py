@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import micros, micros_between
-from fleetloom.history.archives import RECORD_KEYS, archive_of, update_archive
+from fleetloom.history.archives import (
+    RECORD_KEYS,
+    archive_of,
+    join_purged,
+    purged_records,
+    update_archive,
+)
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import skew_join
 from fleetloom.session import concurrently, materialize
-from fleetloom.sinks.ledger import Ledger
+from fleetloom.sinks.ledger import FAILED, Ledger
+from fleetloom.sinks.retention import describe, free_old_copies
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.activity import with_details
@@ -32,22 +39,30 @@ def purge_offboarded_devices(
 
     A device is offboarded if it is marked as deleted, or if its account's pulls have not listed it
     for more than ``unlisted_for``. They are kept in 'compliance.offboarded_devices', and the rows
-    that each lost in 'compliance.purge_log'. The landing folder is never changed.
+    that each lost in 'compliance.purge_log'. The landing folder is never changed, but the keys of
+    the purged records are stored, so that no later load brings them back.
 
-    Superseded files are deleted if this call wrote them. Those of earlier calls still hold the rows
-    until they are removed by hand; the ledger says so, and the command 'compact_table' lists them.
+    Superseded files are deleted if this call wrote them. While one of an earlier call still holds a
+    purged row, that archive's purge is recorded as failed, with the files and bytes that are left.
+    The command 'show_old_copies' lists them.
     """
     target = Warehouse(spark, warehouse)
-    ledger, offboarded = target.ledger(), target.table(OFFBOARDED)
-    for source, version in target.table(LOG).progress().items():
-        if version == archive_of(target, source).version():
-            # A stopped run has logged this removal, so it is finished before anything is added.
+    with target.run() as ledger:
+        for source, version in target.table(LOG).progress().items():
+            if version == archive_of(target, source).version():
+                # A stopped run has logged this removal, so it is finished before anything is added.
+                _erase(target, ledger, source)
+        loads = [partial(update_archive, landing, target, ledger, one) for one in RECORD_KEYS]
+        concurrently(spark, *loads)
+        _update_offboarded(target, unlisted_for)
+        for source in RECORD_KEYS:
             _erase(target, ledger, source)
+    return reduce(DataFrame.union, [_counts(landing, target, source) for source in RECORD_KEYS])
 
-    concurrently(
-        spark, *[partial(update_archive, landing, target, ledger, one) for one in RECORD_KEYS]
-    )
-    stored = archive_of(target, "device_snapshots").read()
+
+def _update_offboarded(warehouse: Warehouse, unlisted_for: timedelta) -> None:
+    offboarded = warehouse.table(OFFBOARDED)
+    stored = archive_of(warehouse, "device_snapshots").read()
     records = stored.select(
         *_DEVICE, "id", "pulled_at", F.when(stored.deleted, "deleted").alias("reason")
     )
@@ -56,9 +71,6 @@ def purge_offboarded_devices(
     devices = materialize(_offboarded(records, unlisted_for))
     if not offboarded.exists() or _differ(devices, offboarded.read()):
         offboarded.replace(devices)
-    for source in RECORD_KEYS:
-        _erase(target, ledger, source)
-    return reduce(DataFrame.union, [_counts(landing, target, source) for source in RECORD_KEYS])
 
 
 def _offboarded(records: DataFrame, unlisted_for: timedelta) -> DataFrame:
@@ -82,14 +94,28 @@ def _erase(warehouse: Warehouse, ledger: Ledger, source: str) -> None:
     with ledger.step(f"archive_{source}", "purge") as step:
         doomed = materialize(_doomed_records(table.read(), source, devices))
         step.row_count = doomed.agg(F.zeroifnull(F.sum("rows"))).first()[0]
-        if step.row_count and log.progress().get(source) != table.version():
-            lost = doomed.groupBy("uid").agg(F.sum("rows").alias("rows_removed"))
-            entries = devices.select(*_DEVICE, "reason", F.lit(source).alias("source"))
-            log.append(entries.join(lost, "uid"), log.progress() | {source: table.version()})
         if step.row_count:
+            _remember(doomed, warehouse, source)
+            if log.progress().get(source) != table.version():
+                lost = doomed.groupBy("uid").agg(F.sum("rows").alias("rows_removed"))
+                entries = devices.select(*_DEVICE, "reason", F.lit(source).alias("source"))
+                log.append(entries.join(lost, "uid"), log.progress() | {source: table.version()})
             table.delete(doomed.select(RECORD_KEYS[source]))
-        if left := table.free_superseded():
-            step.message = f"{len(left)} superseded folders of earlier runs are still to be removed"
+        left = free_old_copies(table, ledger, f"archive_{source}")
+        if left and purged_records(warehouse, source).exists():
+            reader = warehouse.spark.read.schema(table.schema())
+            old = reader.parquet(*[copy.folder for copy in left], recursiveFileLookup=True)
+            if remaining := join_purged(old, warehouse, source, "left_semi").count():
+                step.status_code = FAILED
+                step.message = f"{remaining} purged rows are still to be removed. {describe(left)}"
+
+
+def _remember(doomed: DataFrame, warehouse: Warehouse, source: str) -> None:
+    """A device may be enrolled again by a later record, but its events and alerts go for good."""
+    purged = purged_records(warehouse, source)
+    until = "last_pull" if source == "device_snapshots" else "timestamp(NULL)"
+    keys = doomed.selectExpr(RECORD_KEYS[source], f"{until} AS purged_until")
+    purged.append(keys.subtract(purged.read()) if purged.exists() else keys)
 
 
 def _doomed_records(rows: DataFrame, source: str, devices: DataFrame) -> DataFrame:
@@ -97,16 +123,20 @@ def _doomed_records(rows: DataFrame, source: str, devices: DataFrame) -> DataFra
     key, owner = RECORD_KEYS[source], F.col("by_uid")
     if source == "activity_logs":
         by_id = devices.groupBy(devices.id.alias("device_id")).agg(F.min("uid").alias("by_id"))
-        named = with_details(rows, "device_uid").select(key, "device_uid", "device_id")
+        named = with_details(rows, "device_uid").select(key, "pulled_at", "device_uid", "device_id")
         named, owner = skew_join(named, by_id, ["device_id"], "left"), F.coalesce(owner, "by_id")
     else:
         uid = "uid" if source == "device_snapshots" else "alert_source_info.device_uid"
-        named = rows.selectExpr(key, f"{uid} AS device_uid")
+        named = rows.selectExpr(key, "pulled_at", f"{uid} AS device_uid")
     by_uid = devices.selectExpr("uid AS device_uid", "uid AS by_uid")
     return (
         skew_join(named, by_uid, ["device_uid"], "left")
         .groupBy(F.col(key).alias("record"))
-        .agg(F.min(owner).alias("uid"), F.count("*").alias("rows"))
+        .agg(
+            F.min(owner).alias("uid"),
+            F.count("*").alias("rows"),
+            F.max("pulled_at").alias("last_pull"),
+        )
         .where("uid IS NOT NULL")
         .withColumn(key, F.col("record"))
     )

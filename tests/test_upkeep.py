@@ -1,5 +1,6 @@
 """Compacting and purging the archives, and keeping the current fleet published."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -12,8 +13,10 @@ from fleetloom.history.archives import (
 )
 from fleetloom.history.purge import LOG, purge_offboarded_devices
 from fleetloom.marts.current_fleet import PUBLISHED, publish_current_fleet
+from fleetloom.sinks.retention import old_copies
 from fleetloom.sinks.tables import Table
 from fleetloom.sources.landing import read_landed
+from tests.support.compare import differences, expected_rows
 from tests.support.faults import Stopped, failing, files_below
 from tests.support.landing import alert, at, device, event, page, rows
 
@@ -92,6 +95,62 @@ def test_a_stopped_purge_is_finished_and_logged_once(landing, warehouse, run):
     assert not warehouse.ledger_entries().where("message LIKE '%still to be removed'").isEmpty()
 
 
+def test_purged_rows_stay_out_when_their_files_are_touched_or_they_come_again(
+    landing, warehouse, run
+):
+    land_a_fleet_with_leavers(landing)
+    run(purge_offboarded_devices)
+    log = rows(warehouse.table(LOG).read())
+    for file in Path(landing.path).rglob("part-*"):
+        os.utime(file, (0, 0))
+    landing.add("activity_logs", event("moved", 9, device_id=3))
+    landing.add("alert_feed", alert("goes", 9))
+    run(compact_stored_tables)
+    archives = [archive_of(warehouse, source).read() for source in RECORD_KEYS]
+    assert list(map(rows, archives, RECORD_KEYS.values())) == [
+        [("stays",)] * 2,
+        [("stays",)],
+        [("edge",), ("kept",)],
+    ]
+    counts = run(purge_offboarded_devices).toArrow()
+    assert differences(counts, expected_rows("purge_offboarded_devices", landing.path)) == ""
+    assert rows(warehouse.table(LOG).read()) == log
+    assert warehouse.ledger_entries().where("status_code != 200").isEmpty()
+
+
+def test_a_purge_fails_while_an_earlier_calls_file_holds_its_rows_but_a_device_may_return(
+    landing, warehouse, run
+):
+    landing.add("device_snapshots", device("gone", deleted=True), device("kept"))
+    table = update_archive(landing.path, warehouse, warehouse.ledger(), "device_snapshots")
+    run(purge_offboarded_devices)
+    [copy] = old_copies(table)
+    [(job_name, message)] = rows(
+        warehouse.ledger_entries().where("status_code = 500"), "job_name", "message"
+    )
+    assert job_name == "archive_device_snapshots" and message.startswith("1 purged rows")
+    assert message.endswith(f"{copy.files} files, {copy.bytes} bytes")
+
+    landing.add("device_snapshots", device("gone", deleted=True), device("gone", 7))
+    update_archive(landing.path, warehouse, warehouse.ledger(), "device_snapshots")
+    assert rows(table.read(), "uid", "pulled_at") == [("gone", at(7)), ("kept", at(0))]
+
+
+@pytest.mark.parametrize(
+    ("corrected", "in_place", "shown"),
+    [({"devices": [{"uid": "x"}]}, False, "x"), ('{"devices": [', True, "archived")],
+)
+def test_the_current_fleet_follows_a_corrected_page(landing, run, corrected, in_place, shown):
+    landing.add("device_snapshots", device("archived"))
+    first = landing.add("device_pages", page({"devices": [{"uid": "x"}, {"uid": "y"}]}))
+    assert rows(run(publish_current_fleet), "uid") == [("x",), ("y",)]
+    second = landing.add("device_pages", page(corrected))
+    first.unlink()
+    if in_place:
+        second.rename(first)
+    assert rows(run(publish_current_fleet), "uid") == [(shown,)]
+
+
 def test_the_current_fleet_follows_complete_listings_only(spark, landing, warehouse, run):
     def listing(account: str, *names: str, more: str | None = None) -> dict:
         devices = [{"uid": name.lower(), "siteName": name} for name in names]
