@@ -21,9 +21,12 @@ from fleetloom.marts.overview import device_overview
 from fleetloom.marts.patch_events import mart_patch_events
 from fleetloom.marts.sql_file import mart_from_sql_file
 from fleetloom.marts.timeline import device_timeline
+from fleetloom.plans.published import publish_warehouse_catalog
 from fleetloom.plans.refresh import refresh_warehouse
+from fleetloom.plans.restore import restore_staging_tables
 from fleetloom.quality.devices import device_record_validation
 from fleetloom.quality.pages import feed_freshness, landing_page_audit, page_chain_walk
+from fleetloom.quality.patch_mart import reconcile_patch_mart
 from fleetloom.quality.reconciliation import asset_device_reconciliation, site_count_reconciliation
 from fleetloom.quality.schemas import asset_column_types, details_schema_drift
 from fleetloom.reports.accounts import account_license_usage
@@ -88,7 +91,7 @@ from fleetloom.reports.patches import (
 from fleetloom.reports.variables import effective_site_variables
 from fleetloom.staging.accounts import stage_account
 from fleetloom.staging.activity import stage_job_activity, stage_patch_activity
-from fleetloom.staging.alerts import resolved_alert_page_cut, stage_alerts
+from fleetloom.staging.alerts import alert_context_registry, resolved_alert_page_cut, stage_alerts
 from fleetloom.staging.assets import stage_hardware_assets
 from fleetloom.staging.devices import stage_devices
 from fleetloom.staging.lifecycle import stage_os_lifecycle, stage_product_names
@@ -111,6 +114,7 @@ _JOBS = (
     stage_job_activity,
     resolved_alert_page_cut,
     stage_alerts,
+    alert_context_registry,
     stage_hardware_assets,
     stage_devices,
     stage_os_lifecycle,
@@ -124,6 +128,8 @@ _JOBS = (
     device_timeline,
     publish_current_fleet,
     refresh_warehouse,
+    publish_warehouse_catalog,
+    restore_staging_tables,
     activity_history_merge,
     alert_state_upsert,
     alert_context_wide,
@@ -141,6 +147,7 @@ _JOBS = (
     page_chain_walk,
     site_count_reconciliation,
     asset_device_reconciliation,
+    reconcile_patch_mart,
     details_schema_drift,
     asset_column_types,
     account_license_usage,
