@@ -96,7 +96,8 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "te
 
     E-mail and IPv4 addresses, card numbers and international phone numbers follow fixed rules and
     are always reported; the classifier adds the other ``KINDS``. Null and empty texts have no
-    spans. Rows are judged by their text alone, so repeated rows and null ids need no rule.
+    spans. Rows are judged by their text alone, so repeated rows and null ids need no rule. An empty
+    table stays empty.
     """
 
     def find(texts: pa.Array) -> pa.Array:
@@ -107,7 +108,10 @@ def find_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "te
 
 
 def redact_personal_data(docs: DataFrame, model: SpanModel, text_column: str = "text") -> DataFrame:
-    """Replace each span by a placeholder. Null or clean texts and other columns are untouched."""
+    """Replace each span by a placeholder. Null or clean texts and other columns are untouched.
+
+    Texts and spans may have any length, every row stays, and an empty table stays empty.
+    """
 
     def redact(texts: pa.Array) -> pa.Array:
         pairs = ((text, model.redact(text)) for text in texts.to_pylist())

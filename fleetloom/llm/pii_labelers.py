@@ -166,15 +166,15 @@ KINDS = (
     ),
     Kind(
         "secret",
-        r"(?<![\w+/-])(?=[\w+/-]{0,40}[0-9])(?=[\w+/-]{0,40}[A-Za-z])([\w+/-]{8,200})(?![\w+/-])",
+        r"(?<![\w+/-])(?=[\w+/-]{8})(?=[\w+/-]*[0-9])(?=[\w+/-]*[A-Za-z])([\w+/-]++)",
         r"(?:password|passwd|pwd|secret|token|key)(?=\W{0,2}[:=]\W{0,3}$)|bearer(?= $)",
         form=r"(?:AKIA|ASIA)[A-Z0-9]{16}|gh[pos]_\w{36}",
         listed="AKIA|ASIA|AIza|gh[pos]_|xox[bp]-|sk_live_",
     ),
     Kind(
         "spelled_email",
-        r"(?i)(?<![\w.])([\w.]{1,64} ?[\[(]at[\])] ?[\w-]{1,64}"
-        r"(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]{1,64}){1,4})",
+        r"(?i)(?<![\w.])([\w.]++ ?[\[(]at[\])] ?[\w-]++"
+        r"(?:(?:\.| ?[\[(]dot[\])] ?)[\w-]++)+)",
         _EMAIL_CUES,
         needs=r"[\[(](?:at|AT)[\])]",
         form=r".*\W[A-Za-z]{2,6}",
