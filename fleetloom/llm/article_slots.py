@@ -2,24 +2,28 @@
 
 A page is aligned with its host's wrapper. Text that is literal there is template, boxes that repeat
 as records are comments or teasers, and the article is around the slots that carry the most prose
-across the host. What tags and names say about a box counts too, and is all a host's only page has.
+across the host.
+
+Tags and names count too, and are all that a host's only page has. But authors name sections after
+their subject, so a name such as 'side-effects' only raises a doubt, which the wrapper settles: the
+box stays if its text varies from page to page and the name is no class of the host's template.
 """
 
 import re
+from collections import defaultdict
 from collections.abc import Iterator
 from functools import lru_cache
 
-from fleetloom.llm.html_tokens import HEADINGS, HIDDEN, Page
+from fleetloom.llm.html_tokens import HEADINGS, HIDDEN, Page, without_id
 from fleetloom.llm.wrappers import FLOW_TAGS, MAX_WITNESSES, TEXT, Term, align, likeness
 
 # Tags, and words in class names, ids and roles, that mark the furniture around an article.
 _FURNITURE_TAGS = frozenset("aside dialog footer form menu nav noscript template".split())
 _FURNITURE_WORDS = frozenset(
     """
-    ad adbox ads adsense adslot alert banner complementary consent contentinfo copyright dialog
-    discussion disqus foot gdpr login masthead modal nav notice pager pagination popup promo rail
-    recommended related replies reply respond responses search share sharing side sidenav signup
-    social subscribe toolbar topbar topnav trending widget
+    ad adbox ads adsense adslot banner complementary consent contentinfo copyright disqus gdpr login
+    masthead modal nav notice pager pagination popup promo sidenav signup subscribe toolbar topbar
+    topnav
     """.split()
 )
 # These do so even within a longer word.
@@ -27,31 +31,44 @@ _FURNITURE_STEM = re.compile(
     "advert|breadcrumb|comment(?!ary)|cookie|footer|menu|navbar|navigation|newsletter"
     "|sidebar|sponsor"
 )
+# Words that name furniture as often as they name an article's subject.
+_DOUBTFUL_WORDS = frozenset(
+    """
+    alert dialog discussion foot rail recommended related replies reply respond responses search
+    share sharing side social trending widget
+    """.split()
+)
 _HEADER_WORDS = frozenset(["header", "head", "hdr"])
 _ARTICLE_WORDS = frozenset("article body content entry main post story".split())
 # Names such as 'has-sidebar' or 'tag-cookies' say nothing about the box that bears them.
 _STATE_NAME = re.compile(r"(?<!\S)(?:has|with|no|is|tag|category)[-_]\S*")
 _WORD = re.compile(r"[A-Z]?[a-z]+(?![a-z]*\d[a-z])|[A-Z]+(?![a-z])")
 
-_TABLE_TAGS = frozenset(["table", "caption", "tr", "th", "td", TEXT])
-_MAX_CELL_CHARS = 100
+# How bylines start, and what their boxes are called.
+_BYLINE = re.compile(r"(?i)(?:by|von|par|por|posted|published|updated|written)\b")
+_BYLINE_WORDS = frozenset("author byline date dateline meta".split())
+_MIN_LEAD_WORDS = 8
+
+_TABLE_PARTS = frozenset(["caption", "tr", "th", "td", TEXT])
+_LIST_TAGS = frozenset(["ul", "ol", "dl"])
 _MAX_LINK_SHARE = 0.7
 # Different pages that must agree before a slot's whole text counts as literal.
 _MIN_WITNESSES = 3
+# A box belongs to the host's template if it comes more often than this per page.
+_TEMPLATE_SHARE = 0.25
 
 
 def article_blocks(page: Page, wrapper: Term | None) -> list[str]:
     """The blocks of the page's article, in page order."""
-    root = _Part(page, page.wrapper, wrapper or page.wrapper, None)
-    parts = list(root.walk())
+    parts = _parts(page, wrapper or page.wrapper)
     titles = [part for part in parts if part.tag == "h1" and part.prose]
     boxes = [part for part in _landmark(parts).walk() if part.is_box and part.own_prose()]
     if not boxes:
         return []
-    first_title = min((number for title in titles for number in title.numbers), default=0)
-    titled = {title.parent for title in titles if not title.in_header} - {root}
+    first_title = min((number for title in titles for number in title.numbers()), default=0)
+    titled = {title.parent for title in titles if not title.in_header} - {parts[0]}
     body = max(boxes, key=lambda box: _promise(box, first_title, titled))
-    numbers = sorted(number for part in _region(body) for number in _kept(part, body))
+    numbers = sorted(_kept(_region(body), body))
     numbers = _lead_in(body, numbers, titles, parts) + numbers
     template = {number for part in parts for number in part.literals}
     while numbers and numbers[-1] in template:
@@ -60,36 +77,83 @@ def article_blocks(page: Page, wrapper: Term | None) -> list[str]:
 
 
 class _Part:
-    """A term of the page that is no furniture, and the wrapper's term it is ``known`` as."""
+    """A term of the page, and the wrapper's term that it is ``known`` as on a host of ``pages``.
+
+    Of its characters, ``prose`` are in blocks that vary and are not mainly links, and ``links`` in
+    blocks that are a link rather than a sentence with one.
+    """
 
     def __init__(self, page: Page, term: Term, known: Term, parent: "_Part | None"):
         self.term, self.known, self.parent, self.tag = term, known, parent, term.tag
+        self.pages = parent.pages if parent else known.count
         self.in_data_table = _is_data_table(term) or bool(parent and parent.in_data_table)
         self.is_box = self.tag not in FLOW_TAGS and not self.in_data_table
-        self.in_header = _is_header(term, page.wrapper) or bool(parent and parent.in_header)
+        self.in_article = bool(parent and (parent.in_article or parent.tag == "article"))
+        self.in_header = bool(parent and parent.in_header) or _is_header(term, page.wrapper)
         self.in_heading = self.tag in HEADINGS or bool(parent and parent.in_heading)
-        self.children = [
-            _Part(page, child, match, self)
-            for child, match in _matches(term, known)
-            if not _is_furniture(child, page.wrapper)
-        ]
-        self.literals, self.numbers, self.prose = set(), [], 0
-        if term.label == TEXT and (self.in_heading or not self.in_header):
+        self.frames_article = _is_named(term.label) and _frames_article(term, page.wrapper)
+        self.in_record, self.has_title = False, self.tag == "h1"
+        self.children: list[_Part] = []
+        self.literals, self.own_numbers = set(), []
+        self.prose = self.links = self.record_prose = self.last_number = 0
+        if term.label == TEXT:
             self._judge_blocks(page)
-        for child in self.children:
-            self.prose += child.prose
-            self.numbers += child.numbers
 
     def _judge_blocks(self, page: Page) -> None:
         blocks = {number: page.blocks[number] for number in self.term.blocks}
         fixed = {number for number, block in blocks.items() if block.key in self.known.fixed}
         needed = _MIN_WITNESSES if len(fixed) == len(blocks) else MAX_WITNESSES
         self.literals = fixed if len(self.known.witnesses) >= needed else set()
+        in_paragraph = self.parent.tag == "p"
         for number, block in blocks.items():
-            is_prose = number not in self.literals and block.linked <= _MAX_LINK_SHARE
-            self.prose += len(block.text) * is_prose
-            if is_prose or self.in_heading:
-                self.numbers.append(number)
+            if self.in_header and not (self.in_heading or self._is_lead(block.text)):
+                continue
+            varies, is_linked = number not in self.literals, block.linked > _MAX_LINK_SHARE
+            is_link = block.linked == 1 or (is_linked and not in_paragraph)
+            self.prose += len(block.text) * (varies and not is_linked)
+            self.links += len(block.text) * is_link
+            # A link that stands in a paragraph or list of the article goes only with its whole box.
+            if self.in_heading or varies and (not is_link or self._is_running_text()):
+                self.own_numbers.append(number)
+        self.last_number = max(self.own_numbers, default=0)
+
+    def _is_lead(self, text: str) -> bool:
+        """Whether text in a header is the article's own opening, rather than a byline or motto."""
+        is_byline = _BYLINE.match(text) or _words(self.parent.term.label) & _BYLINE_WORDS
+        is_sentence = text.endswith((".", "!", "?")) or len(text.split()) >= _MIN_LEAD_WORDS
+        return self.in_article and is_sentence and not is_byline
+
+    def _is_running_text(self) -> bool:
+        return self.parent.tag == "li" or (self.in_article and not self.parent.is_box)
+
+    def sum_up(self) -> None:
+        """Drop the children that turn out to be furniture, and add up the others."""
+        self.children = [child for child in self.children if not child._is_furniture()]
+        for child in self.children:
+            self.prose += child.prose
+            self.links += child.links
+            self.has_title |= child.has_title
+            self.last_number = max(self.last_number, child.last_number)
+            self.record_prose = max(self.record_prose, child.record_prose)
+        if self.is_record:
+            self.record_prose = self.prose
+
+    def _is_furniture(self) -> bool:
+        label = self.term.label
+        if not _is_named(label) or self.frames_article:
+            return False
+        if 2 * self.prose <= self.term.chars - self._heading_chars() or self.holds_records:
+            return True
+        is_pages_own = self.known.count <= _TEMPLATE_SHARE * self.pages
+        if _is_marked(label):
+            return not (is_pages_own and self._heading_chars() and "comment" not in label.lower())
+        if self.tag == "section" or (is_pages_own and (self.in_article or self._heading_chars())):
+            return False
+        return not self.in_article or _is_named(without_id(label))
+
+    def _heading_chars(self) -> int:
+        first = self.term.children[0]
+        return first.chars * (first.tag in HEADINGS)
 
     def walk(self) -> Iterator["_Part"]:
         waiting = [self]
@@ -104,26 +168,38 @@ class _Part:
             yield part
             part = part.parent
 
+    def numbers(self) -> list[int]:
+        """The blocks within it that may be article text."""
+        return [number for part in self.walk() for number in part.own_numbers]
+
     @property
     def is_paragraph(self) -> bool:
         """Whether it is running text, or a box that stands in for a paragraph."""
         if self.is_box:
-            return self.known.repeated and self._slots() == 1
+            return self.known.repeated and self.known.texts == self.known.count
         return not self.holds_records
 
     @property
     def is_record(self) -> bool:
         """Whether it repeats with several slots, like a comment and unlike a section."""
+        if not (self.known.repeated and self.known.texts > self.known.count):
+            return False
         is_item = self.tag in ("div", "article") or (
             self.tag == "li" and any(child.is_box for child in self.children)
         )
-        is_section = self.term.children and self.term.children[0].tag in ("h1", "h2", "h3")
-        return is_item and self.known.repeated and self._slots() > 1 and not is_section
+        # Outside the article, a minor heading is as likely to be a commenter's name.
+        openers = HEADINGS if self.in_article and self.tag != "article" else ("h1", "h2", "h3")
+        return is_item and self.term.children[0].tag not in openers
 
     @property
     def holds_records(self) -> bool:
         """Whether most of its prose is in records."""
-        return any(part.is_record and 2 * part.prose > self.prose for part in self.walk())
+        return 2 * self.record_prose > self.prose
+
+    @property
+    def holds_links(self) -> bool:
+        """Whether it is a box or a list that is mostly made of links."""
+        return (self.is_box or self.tag in _LIST_TAGS) and 2 * self.links > self.term.chars
 
     def own_prose(self) -> float:
         """The prose right inside one such box: on this page, plus what is usual on the host."""
@@ -131,16 +207,32 @@ class _Part:
         usual = sum(child.known.chars - child.known.linked for child in own) / self.known.count
         return sum(child.prose for child in own) / self.term.count + usual
 
-    def _slots(self) -> float:
-        return sum(one.count for one in self.known.walk() if one.label == TEXT) / self.known.count
+
+def _parts(page: Page, wrapper: Term) -> list[_Part]:
+    """The page's parts that are no furniture, in page order and starting with the whole."""
+    built = [_Part(page, page.wrapper, wrapper, None)]
+    for part in built:
+        for child, match in _matches(part.term, part.known):
+            if not _is_plainly_furniture(child) or _frames_article(child, page.wrapper):
+                part.children.append(_Part(page, child, match, part))
+        built += part.children
+    for part in reversed(built):
+        if part.children:
+            part.sum_up()
+    parts = list(built[0].walk())
+    for part in parts[1:]:
+        part.in_record = part.parent.in_record or part.is_record
+    return parts
 
 
 def _matches(term: Term, known: Term) -> Iterator[tuple[Term, Term]]:
     """Each child with the wrapper's term for it, or with itself if the wrapper has none."""
+    namesakes = defaultdict(list)
     for child, match in align(term.children, known.children) if term.children else ():
         if child and not match:
-            namesakes = [one for one in known.children if one.label == child.label]
-            match = max(namesakes, key=lambda one: likeness(child, one), default=child)
+            for one in () if namesakes else known.children:
+                namesakes[one.label].append(one)
+            match = max(namesakes[child.label], key=lambda one: likeness(child, one), default=child)
         if child:
             yield child, match
 
@@ -148,7 +240,7 @@ def _matches(term: Term, known: Term) -> Iterator[tuple[Term, Term]]:
 def _landmark(parts: list[_Part]) -> _Part:
     """The element that says it holds the article, or else the whole page."""
     articles = [part for part in parts if part.tag == "article"]
-    titled = [part for part in articles if any(one.tag == "h1" for one in part.walk())]
+    titled = [part for part in articles if part.has_title]
     single = [part for part in articles if len(articles) == 1 and not part.known.repeated]
     mains = [part for part in parts if part.tag == "main"]
     return max(titled or single or mains or parts[:1], key=lambda part: part.prose)
@@ -156,16 +248,16 @@ def _landmark(parts: list[_Part]) -> _Part:
 
 def _promise(box: _Part, first_title: int, titled: set[_Part]) -> float:
     """How much a box looks like the article's body, given the boxes that hold a title."""
-    score, around = box.own_prose(), list(box.lineage())
+    score, around = box.own_prose(), [box, box.parent or box]
     score *= 1 - box.term.linked / box.term.chars
-    score *= min(1.0, box.known.count / around[-1].known.count) ** 0.25
-    if any(part.is_record for part in around):
+    score *= min(1.0, box.known.count / box.pages) ** 0.25
+    if box.in_record:
         score /= 5
-    if any(_words(part.term.label) & _ARTICLE_WORDS for part in around[:2]):
+    if any(_words(part.term.label) & _ARTICLE_WORDS for part in around):
         score *= 2
-    if max(box.numbers) < first_title:
+    if box.last_number < first_title:
         score /= 5
-    if titled.intersection(around[:2]):
+    if titled.intersection(around):
         score *= 4
     return score
 
@@ -188,41 +280,50 @@ def _region(body: _Part) -> list[_Part]:
     ]
 
 
-def _kept(part: _Part, body: _Part) -> list[int]:
-    """The blocks of a part, without boxes of links and the records that follow the running text."""
-    around_body = list(body.lineage())
-    if part not in around_body:
-        return [] if part.holds_records else part.numbers
-    running = {one for one in part.children if one.is_paragraph or one in around_body}
-    end = max((number for one in running for number in one.numbers), default=-1)
-    numbers = [number for one in running for number in _kept(one, body)]
-    for box in part.children:
-        if box not in running and box.prose > box.term.linked:
-            numbers += [] if min(box.numbers) > end and box.holds_records else box.numbers
+def _kept(region: list[_Part], body: _Part) -> list[int]:
+    """The region's blocks, without boxes of links and the records that follow the running text."""
+    around_body, numbers = set(body.lineage()), []
+    waiting = [part for part in region if part in around_body or not part.holds_records]
+    while waiting:
+        part = waiting.pop()
+        if part in around_body:
+            running = {one for one in part.children if one.is_paragraph or one in around_body}
+            end = max((one.last_number for one in running if not one.holds_links), default=-1)
+            waiting += [
+                one
+                for one in part.children
+                if one in running or not (one.holds_records and min(one.numbers()) > end)
+            ]
+        elif not part.holds_links:
+            numbers += part.own_numbers
+            waiting += part.children
     return numbers
 
 
 def _lead_in(body: _Part, numbers: list[int], titles: list[_Part], parts: list[_Part]) -> list[int]:
     """The title, where it stands before the region instead of in it."""
-    if not numbers or set(numbers).intersection(n for title in titles for n in title.numbers):
+    if not numbers or set(numbers).intersection(n for title in titles for n in title.numbers()):
         return []
     headings = {
-        n: part for part in parts if part.tag in HEADINGS and part.prose for n in part.numbers
+        n: part for part in parts if part.tag in HEADINGS and part.prose for n in part.numbers()
     }
     if numbers[0] in headings:
         return []
-    for number in sorted(headings, reverse=True):
+    around_body = set(body.lineage())
+    for number in sorted((one for one in headings if one < numbers[0]), reverse=True):
         heading = headings[number]
-        common = next(part for part in heading.lineage() if part in body.lineage())
+        common = next(part for part in heading.lineage() if part in around_body)
         names_site = heading.in_header and not common.parent
-        if number < numbers[0] and not names_site:
-            if heading.tag == "h1" or (common.parent and number == numbers[0] - 1):
-                return [number]
+        if not names_site and (heading.tag == "h1" or (common.parent and number == numbers[0] - 1)):
+            return [number]
     return []
 
 
-def _is_furniture(term: Term, page: Term) -> bool:
-    return _is_marked(term.label) and not _frames_article(term, page)
+def _is_plainly_furniture(term: Term) -> bool:
+    """Whether no evidence from the host could make it part of the article."""
+    if term.tag in _FURNITURE_TAGS or term.label.endswith(HIDDEN):
+        return True
+    return _is_marked(term.label) and term.children[0].tag not in HEADINGS
 
 
 def _is_header(term: Term, page: Term) -> bool:
@@ -238,20 +339,24 @@ def _frames_article(term: Term, page: Term) -> bool:
 
 
 def _is_data_table(term: Term) -> bool:
-    """Whether this is a table of short plain cells, rather than one that lays out the page."""
+    """Whether this is a table with one plain text a cell, rather than one that lays out a page."""
     return term.tag == "table" and all(
-        one.tag in _TABLE_TAGS and (one.children or one.chars <= _MAX_CELL_CHARS * one.count)
-        for one in term.walk()
+        one.tag in _TABLE_PARTS and (one.tag == "tr" or one.texts == one.count)
+        for child in term.children
+        for one in child.walk()
     )
 
 
 @lru_cache(maxsize=4096)
 def _is_marked(label: str) -> bool:
-    if label.partition(" ")[0] in _FURNITURE_TAGS or label.endswith(HIDDEN):
-        return True
     return any(word in _FURNITURE_WORDS or _FURNITURE_STEM.search(word) for word in _words(label))
 
 
+@lru_cache(maxsize=4096)
+def _is_named(label: str) -> bool:
+    return _is_marked(label) or not _DOUBTFUL_WORDS.isdisjoint(_words(label))
+
+
 @lru_cache(maxsize=4096)
 def _words(label: str) -> frozenset[str]:
     return frozenset(word.lower() for word in _WORD.findall(_STATE_NAME.sub("", label)))

@@ -1,7 +1,7 @@
 """Reading HTML, however broken, as a balanced stream of block tags and blocks of text."""
 
 import re
-from collections import Counter
+from collections import defaultdict
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -13,7 +13,7 @@ from fleetloom.llm.wrappers import FLOW_TAGS, TEXT, Term, fold
 HIDDEN = "[hidden]"
 HEADINGS = frozenset("h1 h2 h3 h4 h5 h6".split())
 
-# Tags that start a block of text. Any other runs inline, unless it is a custom element.
+# Tags that start a block of text. Any other runs inline, but for a custom element outside of text.
 _BLOCK_TAGS = FLOW_TAGS | frozenset(
     """
     address article aside center details dialog div fieldset footer form header hgroup legend main
@@ -32,8 +32,6 @@ _IMPLIED_ENDS = {
     "th": ({"td", "th"}, {"tr", "table"}),
     "tr": ({"tr"}, {"table"}),
 }
-# Elements nested deeper than this count as their ancestor. Their text stays.
-_MAX_DEPTH = 100
 
 _MARKUP = re.compile(
     r"""<(?: !--.*?(?:-->|\Z)
@@ -44,12 +42,17 @@ _MARKUP = re.compile(
 )
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+_ADVERT = re.compile(r"\bads?\b|advert|sponsored", re.IGNORECASE)
+_LETTER = re.compile(r"\w")
 _SERIAL = re.compile(r"(?<=[-_])\d+|\d{3,}")
 _OVERLONG_REFERENCE = re.compile(r"&#\d{100,};?")
 
 
 class Block(NamedTuple):
-    """A block's ``text``, with references decoded and white space collapsed, and its link share."""
+    """A block's ``text``, with references decoded and white space collapsed, and its link share.
+
+    A block whose words are all in links has the share 1, whatever signs stand between them.
+    """
 
     text: str
     linked: float
@@ -63,10 +66,10 @@ class Page:
         self.blocks: list[Block] = []
         self.wrapper = Term("html")
         self._open = [("html", self.wrapper)]
-        self._open_tags = Counter()
+        self._depths: dict[str, list[int]] = defaultdict(list)
         self._text: list[str] = []
         self._linked = 0
-        self._in_link = self._after_break = False
+        self._in_link = self._after_break = self._has_own_words = False
         self._muting_tag, self._muted = "", 0
 
         parts = _MARKUP.split(_OVERLONG_REFERENCE.sub("\ufffd", html.removeprefix("\ufeff")))
@@ -83,11 +86,14 @@ class Page:
 
     def _add_text(self, text: str) -> None:
         self._text.append(text := unescape(text))
-        self._linked += len(text.strip()) if self._in_link else 0
+        if self._in_link:
+            self._linked += len(text.strip())
+        elif not self._has_own_words:
+            self._has_own_words = bool(_LETTER.search(text))
         self._after_break &= text.isspace()
 
     def _add_tag(self, tag: str, closes: bool, attributes: str) -> None:
-        if tag in _BLOCK_TAGS or "-" in tag:
+        if tag in _BLOCK_TAGS or ("-" in tag and self._is_custom_block(tag, closes)):
             self._end_block()
             self._muted = 0
             if closes:
@@ -107,40 +113,42 @@ class Page:
         elif tag == "a":
             self._in_link = not closes and "href" in attributes.lower()
 
+    def _is_custom_block(self, tag: str, closes: bool) -> bool:
+        if closes:
+            return bool(self._depths[tag])
+        innermost, follows_text = self._open[-1][0], self._has_own_words or self._linked
+        return not (innermost == "p" or innermost in HEADINGS or follows_text)
+
     def _start(self, tag: str, attributes: str) -> None:
         innermost = self._open[-1][0]
         if innermost == "p" or (innermost in HEADINGS and tag in FLOW_TAGS):
             self._close_from(len(self._open) - 1)
         if tag in _IMPLIED_ENDS:
-            ended, scope = _IMPLIED_ENDS[tag]
-            for depth in range(len(self._open) - 1, 0, -1)[:_MAX_DEPTH]:
-                if self._open[depth][0] in scope:
-                    break
-                if self._open[depth][0] in ended:
-                    self._close_from(depth)
-                    break
-        too_deep = len(self._open) > _MAX_DEPTH
-        self._open.append((tag, self._open[-1][1] if too_deep else Term(_label(tag, attributes))))
-        self._open_tags[tag] += 1
+            ended, scope = map(self._innermost, _IMPLIED_ENDS[tag])
+            if ended > scope:
+                self._close_from(ended)
+        self._depths[tag].append(len(self._open))
+        self._open.append((tag, Term(_label(tag, attributes))))
+
+    def _innermost(self, tags: set[str]) -> int:
+        return max([self._depths[tag][-1] for tag in tags if self._depths[tag]], default=0)
 
     def _close(self, tag: str) -> None:
-        if self._open_tags[tag]:
-            depth = len(self._open) - 1
-            while self._open[depth][0] != tag:
-                depth -= 1
-            self._close_from(depth)
+        if self._depths[tag]:
+            self._close_from(self._depths[tag][-1])
 
     def _close_from(self, depth: int) -> None:
         self._in_link = False
         while len(self._open) > depth:
             tag, term = self._open.pop()
-            self._open_tags[tag] -= 1
-            if term.children and term is not self._open[-1][1]:
+            self._depths[tag].pop()
+            if term.children:
                 self._finish(term)
                 self._open[-1][1].children.append(term)
 
     def _finish(self, term: Term) -> None:
         for child in term.children:
+            term.texts += child.texts
             term.chars += child.chars
             term.linked += child.linked
         if len(term.children) > 1:
@@ -149,10 +157,11 @@ class Page:
     def _end_block(self) -> None:
         if self._text and (text := " ".join("".join(self._text).split())):
             linked = min(self._linked, len(text))
-            slot = Term(TEXT, chars=len(text), linked=linked, blocks=[len(self.blocks)])
+            slot = Term(TEXT, texts=1, chars=len(text), linked=linked, blocks=[len(self.blocks)])
             self._open[-1][1].children.append(slot)
-            self.blocks.append(Block(text, linked / len(text), xxh3_64_intdigest(text.encode())))
-        self._text, self._linked = [], 0
+            share = linked / len(text) if self._has_own_words else float(linked > 0)
+            self.blocks.append(Block(text, share, xxh3_64_intdigest(text.encode())))
+        self._text, self._linked, self._has_own_words = [], 0, False
 
     def _record_values(self) -> None:
         # Copies of one article must not pass for a template, so title and longest block
@@ -169,11 +178,21 @@ class Page:
                 term.witnesses = witness
 
 
+def without_id(label: str) -> str:
+    """A label with only the names that elements share."""
+    return " ".join(name for name in label.split() if not name.startswith("#"))
+
+
 @lru_cache(maxsize=4096)
 def _label(tag: str, attributes: str) -> str:
-    """The tag and its names (class, id, role), without the serial numbers that differ by page."""
+    """The tag and its names (class, role, #id), without the serial numbers that differ by page.
+
+    A heading's id is left out, as it only spells the heading again.
+    """
     values = {name.lower(): "".join(value) for name, *value in _ATTRIBUTE.findall(attributes)}
-    names = " ".join(values.get(name, "") for name in ("class", "id", "role", "itemprop"))
+    names = " ".join(values.get(name, "") for name in ("class", "role", "itemprop"))
+    if "id" in values and tag not in HEADINGS:
+        names += "".join(f" #{name}" for name in _SERIAL.sub("", values["id"]).split())
     is_hidden = (
         "hidden" in values
         or values.get("aria-hidden") == "true"
@@ -187,5 +206,9 @@ def _label(tag: str, attributes: str) -> str:
 def _mutes(tag: str, attributes: str) -> bool:
     if tag in _VOID_TAGS or attributes.endswith("/"):
         return False
-    may_hide = "hidden" in attributes or "none" in attributes
-    return tag in _SILENT_TAGS or (may_hide and _label(tag, attributes).endswith(HIDDEN))
+    if tag in _SILENT_TAGS:
+        return True
+    if not ("hidden" in attributes or "none" in attributes or _ADVERT.search(attributes)):
+        return False
+    label = _label(tag, attributes)
+    return label.endswith(HIDDEN) or bool(_ADVERT.search(without_id(label)))

@@ -46,8 +46,8 @@ def extract_main_text(
 
     Null html, or html without an article, gives an empty text, and broken or very long html is read
     to its end. Pages without a host share one wrapper, and a host's only page is judged by its own
-    markup. Copies of a page each get its text. A ``text`` column is replaced, and all others are
-    kept.
+    markup. Copies of a page each get its text, and an empty table stays empty. A ``text`` column is
+    replaced, and all others are kept.
     """
 
     def extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:

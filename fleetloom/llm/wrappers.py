@@ -9,7 +9,7 @@ grouping.
 
 import json
 from bisect import bisect_left
-from collections import defaultdict
+from collections import defaultdict, deque
 from collections.abc import Iterator
 from dataclasses import dataclass, field
 
@@ -31,9 +31,9 @@ class Term:
     """Text, or a start tag with the ``children`` up to its end tag, and what it has matched so far.
 
     ``joined`` puts it into one repeated group with the term before it. It has matched ``count``
-    times, with ``chars`` characters of which ``linked`` were in links. For text, ``fixed`` has the
-    hashes of what every page held there, and ``witnesses`` tell apart a few of those pages. In the
-    wrapper of a single page, ``blocks`` numbers the matched blocks of text.
+    times, with ``texts`` blocks of ``chars`` characters, of which ``linked`` were in links. For
+    text, ``fixed`` has the hashes of what every page held there, and ``witnesses`` tell apart a few
+    of those pages. In the wrapper of a single page, ``blocks`` numbers the matched blocks of text.
     """
 
     label: str
@@ -42,6 +42,7 @@ class Term:
     repeated: bool = False
     joined: bool = False
     count: int = 1
+    texts: int = 0
     chars: int = 0
     linked: int = 0
     fixed: frozenset[int] = frozenset()
@@ -78,35 +79,27 @@ class Term:
         return " ".join([f"<{self.label}>", *parts, f"</{self.tag}>"])
 
     def dumps(self) -> str:
-        """The wrapper as JSON."""
-        return json.dumps(self, default=_as_json, separators=(",", ":"))
+        """The wrapper as JSON: a flat list of its terms, so that any depth reads back."""
+        return json.dumps([_as_json(term) for term in self.walk()], separators=(",", ":"))
 
     @classmethod
     def loads(cls, text: str) -> "Term":
         """The reverse of ``dumps``."""
+        built = []
+        for label, n_children, *plain, fixed, witnesses in reversed(json.loads(text)):
+            children = [built.pop() for _ in range(n_children)]
+            built.append(cls(label, children, *plain, frozenset(fixed), frozenset(witnesses)))
+        return built.pop()
 
-        def build(label: str, children: list, *rest) -> Term:
-            *plain, fixed, witnesses = rest
-            below = [build(*child) for child in children]
-            return cls(label, below, *plain, frozenset(fixed), frozenset(witnesses))
 
-        return build(*json.loads(text))
+# Pairs of terms that have become one, but whose children are still to be aligned.
+_Pending = deque[tuple[Term, Term]]
 
 
 def generalize(term: Term, other: Term) -> None:
     """Make ``term`` accept whatever ``other`` does too. It has the same label, and is used up."""
-    term.optional |= other.optional
-    term.repeated |= other.repeated
-    term.count += other.count
-    term.chars += other.chars
-    term.linked += other.linked
-    if term.label != TEXT:
-        term.children = _united(term.children, other.children)
-        return
-    term.blocks += other.blocks
-    term.fixed &= other.fixed
-    if len(term.witnesses) < MAX_WITNESSES:
-        term.witnesses |= other.witnesses
+    _absorb(term, other, pending := deque())
+    _settle(pending)
 
 
 def align(ours: list[Term], theirs: list[Term]) -> list[tuple[Term | None, Term | None]]:
@@ -144,32 +137,64 @@ def likeness(term: Term, other: Term) -> float:
 
 def fold(terms: list[Term]) -> list[Term]:
     """Turn terms that come again into repeated terms, or repeated groups if others lie between."""
+    folded = _folded(terms, pending := deque())
+    _settle(pending)
+    return folded
+
+
+def trim(wrapper: Term) -> None:
+    """Forget the rarest terms of an overgrown wrapper. Pages are judged by themselves in those."""
+    counts = sorted((term.count for term in wrapper.walk()), reverse=True)
+    if len(counts) > _MAX_TERMS:
+        for term in wrapper.walk():
+            term.children = [one for one in term.children if one.count > counts[_MAX_TERMS]]
+
+
+def _absorb(term: Term, other: Term, pending: _Pending) -> None:
+    term.optional |= other.optional
+    term.repeated |= other.repeated
+    term.count += other.count
+    term.texts += other.texts
+    term.chars += other.chars
+    term.linked += other.linked
+    if term.label != TEXT:
+        pending.append((term, other))
+        return
+    term.blocks += other.blocks
+    term.fixed &= other.fixed
+    if len(term.witnesses) < MAX_WITNESSES:
+        term.witnesses |= other.witnesses
+
+
+def _settle(pending: _Pending) -> None:
+    """Align level by level rather than by recursion, since pages nest to any depth."""
+    while pending:
+        term, other = pending.popleft()
+        term.children = _united(term.children, other.children, pending)
+
+
+def _folded(terms: list[Term], pending: _Pending) -> list[Term]:
     folded: list[Term] = []
     places: dict[str, list[int]] = defaultdict(list)
+    unjoined: list[int] = []
     for term in terms:
         namesakes = places[term.label]
         twins = namesakes if term.tag in FLOW_TAGS else _twin_boxes(folded, namesakes, term)
         if not twins:
             namesakes.append(len(folded))
+            unjoined.append(len(folded))
             folded.append(term)
             continue
         if len(twins) > 1:
-            namesakes.pop()
-            generalize(folded[-2], folded.pop())
-        generalize(folded[twins[0]], term)
+            if unjoined[-1] == namesakes.pop():
+                unjoined.pop()
+            _absorb(folded[-2], folded.pop(), pending)
+        _absorb(folded[twins[0]], term, pending)
         folded[twins[0]].repeated = True
-        _join_from(folded, twins[0])
+        _join_after(twins[0], folded, unjoined)
     return folded
 
 
-def trim(wrapper: Term) -> None:
-    """Forget the rarest terms of an overgrown wrapper. Pages are judged by themselves in those."""
-    counts = sorted((term.count for term in wrapper.walk()), reverse=True)
-    if len(counts) > _MAX_TERMS:
-        for term in wrapper.walk():
-            term.children = [one for one in term.children if one.count > counts[_MAX_TERMS]]
-
-
 def _twin_boxes(folded: list[Term], namesakes: list[int], box: Term) -> list[int]:
     """The places of the boxes that ``box`` repeats. Two alike may be chance, three are not."""
     alike = [place for place in namesakes if _same_shape(folded[place], box)]
@@ -192,25 +217,27 @@ def _same_shape(term: Term, other: Term) -> bool:
     return term.label == other.label
 
 
-def _united(ours: list[Term], theirs: list[Term]) -> list[Term]:
+def _united(ours: list[Term], theirs: list[Term], pending: _Pending) -> list[Term]:
     united: list[Term] = []
-    previous = [0, 0]
+    previous, unjoined = [0, 0], []
     for pair in align(ours, theirs):
         joins = [previous[side] for side, term in enumerate(pair) if term and term.joined]
         previous = [len(united) if term else place for term, place in zip(pair, previous)]
+        unjoined.append(len(united))
         united.append(pair[0] or pair[1])
         if all(pair):
-            generalize(*pair)
+            _absorb(*pair, pending)
         else:
             united[-1].optional = True
         if joins:
-            _join_from(united, min(joins))
-    return united if len(united) == len(ours) == len(theirs) else fold(united)
+            _join_after(min(joins), united, unjoined)
+    return united if len(united) == len(ours) == len(theirs) else _folded(united, pending)
 
 
-def _join_from(terms: list[Term], first: int) -> None:
-    for term in terms[first + 1 :]:
-        term.joined = True
+def _join_after(first: int, terms: list[Term], unjoined: list[int]) -> None:
+    """Make one group of the terms from ``first`` on. ``unjoined`` has the places not done yet."""
+    while unjoined[-1] > first:
+        terms[unjoined.pop()].joined = True
 
 
 def _quantified(term: Term, optional: bool) -> str:
@@ -221,4 +248,5 @@ def _quantified(term: Term, optional: bool) -> str:
 def _as_json(term: Term) -> list:
     flags = [term.optional, term.repeated, term.joined]
     evidence = [sorted(term.fixed), sorted(term.witnesses) if term.fixed else []]
-    return [term.label, term.children, *flags, term.count, term.chars, term.linked, *evidence]
+    totals = [term.count, term.texts, term.chars, term.linked]
+    return [term.label, len(term.children), *flags, *totals, *evidence]

@@ -1,6 +1,7 @@
 """Wrapper inference and article extraction. All pages and comments are made up for the tests."""
 
 import re
+import time
 from html import unescape
 from random import Random
 
@@ -168,6 +169,98 @@ def test_markup_is_read_like_a_browser_would(html, blocks):
     assert article_blocks(Page(html), None) == blocks
 
 
+def article_page(seed: int, inside: str) -> tuple[str, list[str]]:
+    """A page whose article ends with ``inside``, and the texts that its numbered fields got."""
+    random = Random(seed)
+    title, first, *texts = (prose(random, 12) for _ in range(8))
+    article = f"<article><h1>{title}</h1><p>{first}</p>{inside.format(*texts)}</article>"
+    html = f"<nav><a href=/>Home</a></nav>{article}<div id=side>{first}</div>"
+    return html, [title, first, *texts]
+
+
+SUBJECTS = ["side-effects", "discussion", "related-work", "social-impact", "search", "rail"]
+
+
+@pytest.mark.parametrize("on_every_page", [False, True])
+@pytest.mark.parametrize(
+    ("inside", "blocks"),
+    [
+        *[(f"<section id={name}><h2>T</h2><p>{{0}}</section>", ["T", "{0}"]) for name in SUBJECTS],
+        ("<h2 id=side-effects>{0}</h2><p>{1}", ["{0}", "{1}"]),
+        ("<div id=search><p>{0}</div>", ["{0}"]),
+        ("<p>See <a href=/>{0}</a>.</p><p><a href=/>{1}</a></p>", ["See {0}.", "{1}"]),
+        ("<section><h2>T</h2><p>See <a href=/>{0}</a></section>", ["T", "See {0}"]),
+        ("<header><p>{0}</p><p>By {1}</p><div class=meta>{2}</div></header>", ["{0}"]),
+        (
+            "".join(f"<div class=step><h4>{{{n}}}</h4><p>{{{n + 1}}}</div>" for n in (0, 2, 4)),
+            [f"{{{n}}}" for n in range(6)],
+        ),
+        ("<p>{0} <span class=advert>{1}</span> {2}", ["{0} {2}"]),
+        ("<p>{0} <my-term>{1}</my-term> {2}</p><my-box>{3}</my-box>", ["{0} {1} {2}", "{3}"]),
+        ("<table><tr><td>{0} {1} {2}<td>{3}</table>", ["{0} {1} {2}", "{3}"]),
+        ("<section id=related><h2>T</h2><ul><li><a href=/>{0}</a></ul></section>", []),
+        ("<section id=discussion>" + "<div><b>{0}</b><p>{1}</div>" * 3 + "</section>", []),
+        ("<div class=sponsor>{0}</div><p>{1}", ["{1}"]),
+    ],
+)
+def test_what_is_within_the_article_stays_unless_it_is_furniture(inside, blocks, on_every_page):
+    html, (title, first, *texts) = article_page(0, inside)
+    others = [article_page(seed, inside * on_every_page)[0] for seed in range(1, 20)]
+    expected = [title, first, *(block.format(*texts) for block in blocks)]
+    assert article_blocks(Page(html), wrapper_of(html, *others)) == expected
+
+
+@pytest.mark.parametrize(
+    "inside",
+    [
+        "<div><p>The same appeal to subscribe.</div><p>{0}",
+        "<div class=related><p>{0}</div>",
+        "<section id=cookie-recipes><h2>{0}</h2><p>{1}</section>",
+    ],
+)
+def test_the_hosts_wrapper_decides_whether_the_same_box_is_template(inside):
+    html, _ = article_page(0, inside)
+
+    def blocks(elsewhere: str) -> set[str]:
+        others = [article_page(seed, elsewhere)[0] for seed in range(1, 20)]
+        return set(article_blocks(Page(html), wrapper_of(html, *others)))
+
+    assert blocks(elsewhere=inside) < blocks(elsewhere="")
+
+
+def test_a_page_of_any_depth_gives_only_its_article():
+    pages = [article_page(seed, "") for seed in range(3)]
+    htmls = ["<div>" * 5000 + html + "<footer>ours</footer>" for html, _ in pages]
+    assert article_blocks(Page(htmls[0]), wrapper_of(*htmls)) == pages[0][1][:2]
+
+
+@pytest.mark.parametrize(
+    "part",
+    ["<h2 id={0}>{0}</h2><p>text {0}", "<p id={0}>{0}<p>text", "<div>text {0}", "<li>{0}<div>"],
+)
+def test_time_grows_in_step_with_the_page(part):
+    def seconds(parts: int) -> float:
+        names = ("".join(Random(n).choices("bcdfgh", k=12)) for n in range(parts))
+        html = "<article><h1>Title</h1>" + "".join(map(part.format, names))
+        start = time.process_time()
+        article_blocks(Page(html), wrapper_of(html, html))
+        return time.process_time() - start
+
+    assert seconds(8000) < 24 * seconds(1000)
+
+
+def test_the_text_does_not_depend_on_the_partitions(spark):
+    pages = [
+        (f"http://{layout}.test/{seed}", *made_up_page(layout, Random(seed)))
+        for layout in LAYOUTS
+        for seed in range(40)
+    ]
+    expected = sorted((url, "\n\n".join(blocks)) for url, _, blocks in pages)
+    for partitions in (1, 50):
+        frame = table(spark, [page[:2] for page in pages], "url string, html string", partitions)
+        assert rows(extract_main_text(frame), "url", "text") == expected
+
+
 def test_hosts_odd_pages_and_copies(spark):
     pages = [
         (f"http://{layout}.test/{seed}", *made_up_page(layout, Random(seed)))
