@@ -8,7 +8,8 @@ side.
 
 Sketches rule out most pairs of a tile, and only the texts of the others are read again and compared
 exactly. A pair is judged in just one of the leaves it shares. A tile reports per node how many
-links it has and one node it is connected to, so pairs are never written out.
+links it has and one node it is connected to, so pairs are never written out. The tight middle of a
+large group of near copies is a *core*, whose links follow from its size without any comparison.
 """
 
 from dataclasses import dataclass
@@ -30,11 +31,14 @@ from fleetloom.llm.shingles import (
     sketch_agreements,
 )
 from fleetloom.llm.tasks import Batches, gathered, map_groups, map_texts
+from fleetloom.operators.costly import with_columns_once
+from fleetloom.operators.dedupe import top_per_key
 from fleetloom.operators.graphs import connected_components
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.session import materialize, materialize_with_totals
 
 _SHINGLES_PER_BLOCK = 500_000
+_VOTERS_PER_CENTRE = 15
 _SEAT = ["tile", "side", "earlier"]
 _SEATS = "node long, tile long, side int, earlier array<long>"
 _LINKS = "node long, peer long, links long"
@@ -96,11 +100,12 @@ def link_near_copies(
     and a true one is found with at least the chance ``recall``, which rises fast with the
     similarity.
 
-    Counting the links of a large group of near copies takes time in the square of its size. Without
-    ``count_links`` there is no n_links, and the same classes are found without comparing the
-    members of such a group that are known to be connected.
+    In a large group of near copies, each member that is too far from the middle for its core is
+    compared with all others. Without ``count_links`` there is no n_links, and the same classes are
+    found without comparing any members that are known to be connected.
 
-    A text under ``width`` words is one shingle. Null and empty texts link to nothing. Repeated rows
+    A text under ``width`` words is one shingle, and one of any length is compared whole.
+    Null and empty texts link to nothing. Repeated rows
     link to each other and get the same answer, and a null id names a class only if it has no other.
     Other columns are ignored, and an empty table gives an empty result.
     """
@@ -121,20 +126,27 @@ def link_near_copies(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    def judge(seated: DataFrame) -> DataFrame:
+    def judge(seated: DataFrame, cores: DataFrame | None = None) -> DataFrame:
         screen = partial(_screen, threshold, plan.min_agreement)
-        suspects = map_groups(_tiles(seated, nodes), "tile", screen, _SEATS)
+        suspects = map_groups(_tiles(seated, nodes, cores), "tile", screen, _SEATS)
         with_sets = _with_shingles(suspects, nodes, texts, width)
         return materialize(map_groups(with_sets, "tile", partial(_verify, threshold), _LINKS))
 
     leaves = _leaves(nodes, plan, bucket_size)
-    if count_links:
-        return _classes(signed, nodes, judge(_seated(leaves, reach=F.col("blocks"))))
-    links, large = judge(_seated(leaves, reach=F.lit(1))), leaves.where("blocks > 2")
-    if not large.isEmpty():
+    small, large = leaves.where("blocks <= 2"), leaves.where("blocks > 2")
+    if large.isEmpty():
+        links = judge(_seated(small))
+    elif count_links:
+        cores = materialize(_cores(large, nodes, texts, width, threshold))
+        around = _seated_around_core(large, cores.selectExpr("node", "core AS component"))
+        seated = _seated(small).unionByName(around, allowMissingColumns=True)
+        links = judge(seated, cores).union(_core_links(cores))
+    else:
+        links = judge(_seated(leaves))
         known = connected_components(links.select("node", "peer"))
         links = judge(_seated_around_core(large, known)).union(links)
-    return _classes(signed, nodes, links).drop("n_links")
+    classes = _classes(signed, nodes, links)
+    return classes if count_links else classes.drop("n_links")
 
 
 def drop_near_copies(
@@ -184,10 +196,47 @@ def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
         buckets = placed.where("NOT is_leaf").join(nodes.select("node", "sketch"), "node")
 
 
-def _seated(leaves: DataFrame, reach: Column) -> DataFrame:
-    """Deal each leaf into blocks. A node's ``own`` meets those from ``first`` to ``last``."""
+def _cores(
+    large: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, threshold: float
+) -> DataFrame:
+    """The nodes that provably link to all others of their ``core``, with their ``copies``.
+
+    Nodes that share ``large`` leaves form a group, whose *centre* is the c shingles that most of a
+    few members hold. Two members that lack m and m' of those and add e and e' have a similarity of
+    at least (c - m - m') / (c + e + e'). That reaches the threshold t whenever each of them has
+    2 (m + t e) < (1 - t) c. So the choice of the centre only decides how much work is saved.
+    """
+    firsts = large.groupBy("path").agg(F.min("node").alias("peer"))
+    components = connected_components(skew_join(large, firsts, ["path"]).select("node", "peer"))
+    # Cores get negative numbers, which no node outside of them has.
+    groups = large.select("node").distinct().join(components, "node", "left")
+    groups = groups.selectExpr("node", "~coalesce(component, node) AS core")
+    members = materialize(_shingled(groups, nodes, texts, width))
+    voters = top_per_key(members, ["core"], [F.xxhash64("claim")], _VOTERS_PER_CENTRE, "voter")
+    centres = broadcast_if_small(
+        voters.select("core", F.explode("shingles").alias("shingle"))
+        .groupBy("core", "shingle")
+        .count()
+        .where(F.col("count") > _VOTERS_PER_CENTRE / 2)
+        .groupBy("core")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    common, centre = F.col("common"), F.size("centre")
+    distance = centre - common + threshold * (F.size("shingles") - common)
+    shared = F.size(F.array_intersect("shingles", "centre"))
+    measured = with_columns_once(skew_join(members, centres, ["core"]), common=shared)
+    return measured.where(2 * distance < (1 - threshold) * centre).select("node", "core", "copies")
+
+
+def _core_links(cores: DataFrame) -> DataFrame:
+    totals = cores.groupBy("core").agg(F.min("node").alias("peer"), F.sum("copies").alias("total"))
+    return skew_join(cores, totals, ["core"]).selectExpr("node", "peer", "total - copies AS links")
+
+
+def _seated(leaves: DataFrame) -> DataFrame:
+    """Deal each leaf into blocks. A node's ``own`` meets its neighbours, ``first`` to ``last``."""
     own = F.pmod(F.xxhash64("node"), "blocks")
-    first, last = F.greatest(own - reach, F.lit(0)), F.least(own + reach, F.col("blocks") - 1)
+    first, last = F.greatest(own - 1, F.lit(0)), F.least(own + 1, F.col("blocks") - 1)
     return leaves.withColumns({"own": own, "first": first, "last": last})
 
 
@@ -209,17 +258,22 @@ def _seated_around_core(leaves: DataFrame, components: DataFrame) -> DataFrame:
     return skew_join(labelled, cores, ["path"]).where(outer > 0).withColumns(seats)
 
 
-def _tiles(seated: DataFrame, nodes: DataFrame) -> DataFrame:
+def _tiles(seated: DataFrame, nodes: DataFrame, cores: DataFrame | None) -> DataFrame:
     """Give a node a seat in the tile of its own block with each block that it meets.
 
     A seat lists the node's ``earlier`` leaves, largest first, so that a tile can skip their pairs.
+    Its core, if it has one, counts as the earliest.
     """
+    described, core = nodes.select("node", "size", "sketch"), F.lit(None).cast("long")
+    if cores is not None:
+        described, core = described.join(cores, "node", "left"), F.col("core")
+    earlier = F.concat(F.array_compact(F.array(core)), F.slice("leaves.path", 1, F.col("place")))
     leaf = F.struct((-F.col("members")).alias("rank"), "path", "own", "first", "last")
     own, other = F.col("leaf.own"), F.col("other")
     return (
         seated.groupBy("node")
         .agg(F.sort_array(F.collect_list(leaf)).alias("leaves"))
-        .join(nodes.select("node", "size", "sketch"), "node")
+        .join(described, "node")
         .select("*", F.posexplode("leaves").alias("place", "leaf"))
         .withColumn("other", F.explode(F.sequence("leaf.first", "leaf.last")))
         .select(
@@ -228,7 +282,7 @@ def _tiles(seated: DataFrame, nodes: DataFrame) -> DataFrame:
             "sketch",
             F.xxhash64("leaf.path", F.least(own, other), F.greatest(own, other)).alias("tile"),
             F.signum(own - other).cast("int").alias("side"),
-            F.slice("leaves.path", 1, F.col("place")).alias("earlier"),
+            earlier.alias("earlier"),
         )
     )
 
@@ -252,20 +306,18 @@ def _screen(threshold: float, min_agreement: int, batches: Batches) -> Batches:
 
 
 def _with_shingles(seats: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
-    """Give each seat its node's ``copies`` and ``shingles``, from one text of that node."""
-    wanted = materialize(
-        seats.groupBy("node")
-        .agg(F.collect_list(F.struct(*_SEAT)).alias("seats"))
-        .join(nodes.select("node", "claim", "copies"), "node")
-    )
+    """Give each seat its node's ``copies`` and ``shingles``."""
+    by_node = seats.groupBy("node").agg(F.collect_list(F.struct(*_SEAT)).alias("seats"))
+    shingled = _shingled(by_node, nodes, texts, width)
+    return shingled.select("node", "copies", "shingles", F.inline("seats"))
+
+
+def _shingled(rows: DataFrame, nodes: DataFrame, texts: DataFrame, width: int) -> DataFrame:
+    """Add to one row per node its ``copies``, and the ``shingles`` of one of its texts."""
+    wanted = materialize(rows.join(nodes.select("node", "claim", "copies"), "node"))
     found = texts.join(broadcast_if_small(wanted.select("claim")), "claim", "left_semi")
     shingles = map_texts(texts.sparkSession, "text", partial(shingle_lists, width), "array<long>")
-    return (
-        found.dropDuplicates(["claim"])
-        .join(wanted, "claim")
-        .withColumn("shingles", shingles)
-        .select("node", "copies", "shingles", F.inline("seats"))
-    )
+    return found.dropDuplicates(["claim"]).join(wanted, "claim").withColumn("shingles", shingles)
 
 
 def _verify(threshold: float, batches: Batches) -> Batches:

@@ -2,11 +2,13 @@
 
 from itertools import combinations
 from random import Random
+from unittest.mock import patch
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from fleetloom.llm import jaccard_join
 from fleetloom.llm.jaccard_join import SearchPlan, drop_near_copies, link_near_copies
 from fleetloom.llm.queries import near_copy_classes, read_table
 from fleetloom.llm.shingles import SKETCH_TOKENS, signatures, sketch_agreements
@@ -64,6 +66,16 @@ def test_classes_without_counts_include_nodes_with_one_link_into_a_large_group(s
     assert rows(found, "doc_id", "class_id") == [row[:2] for row in expected]
 
 
+def test_a_tight_group_is_counted_exactly_without_seats_in_large_tiles(spark):
+    random, size = Random(7), 3000
+    base = prose(random, 200)
+    docs = documents(spark, enumerate(edited(random, base, 1) for _ in range(size)))
+    with patch.object(jaccard_join, "_with_shingles", wraps=jaccard_join._with_shingles) as fetch:
+        found = rows(link_near_copies(docs, bucket_size=64), *COLUMNS)
+    assert found == [(doc_id, 0, size - 1) for doc_id in range(size)]
+    assert fetch.call_args.args[0].count() < size / 10
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     texts = [counted(100 * n, 100 * n + size) for n in range(300) for size in (54, 44 - n % 2)]
     found = rows(link_near_copies(documents(spark, enumerate(texts))), *COLUMNS)
