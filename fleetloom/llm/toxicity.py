@@ -3,7 +3,8 @@
 A sentence's probability is a logistic function of its *cues*: its words and their stems. A noisy-or
 combines the sentences, so the weights can be learnt from labels of whole documents, and afterwards
 point at the offending sentences. Weights are sparse and never negative, and a sentence without cues
-counts for nothing. So polite padding cannot hide an insult, and length alone makes no text toxic.
+counts for nothing. So polite padding cannot hide an insult. Faint cues do add up, however, so a
+text of very many sentences that each have one can reach the threshold.
 """
 
 import re
@@ -21,7 +22,7 @@ from fleetloom.llm.arrays import offsets_of, opens_run, owners_of, sigmoid
 from fleetloom.llm.descent import minimize
 from fleetloom.llm.tasks import Batches, map_batches, map_texts, slices, whole_text
 from fleetloom.llm.words import Words
-from fleetloom.session import materialize_with_totals
+from fleetloom.session import materialize, materialize_with_totals
 
 STEM_LENGTHS = range(3, 9)
 
@@ -71,12 +72,11 @@ def fit_toxicity(
     id_column: str = "doc_id",
     text_column: str = "text",
     max_labels: int = 40_000,
-    max_cues: int = 20_000,
     sparsity: float = 1.0,
 ) -> ToxicityModel:
     """Learn from ``labels``: ids with a ``toxic`` of 0 or 1, of which ``max_labels`` are sampled.
 
-    Spark finds the ``max_cues`` most telling cues and reduces each text to them; only that is
+    Spark finds all telling cues of those texts and reduces each text to them; only that is
     collected. ``sparsity`` is the L1 penalty on cues that may be chance. Null ids and labels are
     ignored, copies of a text count once, and where labels disagree toxic wins. Without toxic
     examples every text scores low.
@@ -97,7 +97,7 @@ def fit_toxicity(
         toxic="count_if(toxic)",
         clean="count_if(NOT toxic)",
     )
-    cues = _telling_cues(examples, totals["toxic"], totals["clean"], max_cues)
+    cues = _telling_cues(examples, totals["toxic"], totals["clean"])
     bag = map_texts(
         docs.sparkSession, "text", partial(_bags, cues), "array<struct<sentence: int, cue: int>>"
     )
@@ -119,7 +119,7 @@ def score_toxicity(
 
     Places are code points, the end exclusive. Null and empty texts get the model's base rate, and
     long ones are read whole. Each row is scored by its text alone, so repeated rows and null ids
-    need no rule. Columns that have the name of an added one are replaced.
+    need no rule. An empty table stays empty, and columns named like an added one are replaced.
     """
     judged = docs.withColumn("score", _judgement(docs, model, text_column, sentence_threshold))
     return judged.withColumns({name: F.col("score")[name] for name in ("score", "sentences")})
@@ -128,7 +128,10 @@ def score_toxicity(
 def drop_toxic(
     docs: DataFrame, model: ToxicityModel, text_column: str = "text", threshold: float = 0.5
 ) -> DataFrame:
-    """The rows that score below ``threshold``, with their columns untouched."""
+    """The rows that ``score_toxicity`` puts below ``threshold``, with their columns untouched.
+
+    An empty table stays empty.
+    """
     return docs.where(_judgement(docs, model, text_column, np.inf)["score"] < threshold)
 
 
@@ -185,25 +188,20 @@ def _count_cues(batches: Batches) -> Batches:
         yield pa.record_batch([cues, *counts], ["cue", "toxic", "clean"])
 
 
-def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int, limit: int) -> pa.Array:
-    """The cues with the most evidence for a surplus of toxic texts, as a log-likelihood ratio."""
-    toxic, clean, rate = F.col("toxic"), F.col("clean"), (n_toxic + 1) / (n_toxic + n_clean + 2)
-    evidence = sum(
-        F.zeroifnull(count * F.log(count / (toxic + clean) / share))
-        for count, share in ((toxic, rate), (clean, 1 - rate))
-    )
-    rows = (
+def _telling_cues(examples: DataFrame, n_toxic: int, n_clean: int) -> pa.Array:
+    """Every cue that is clearly commoner in the toxic examples than in the clean."""
+    toxic, clean = F.col("toxic"), F.col("clean")
+    telling = materialize(
         map_batches(examples, _count_cues, "cue string, toxic long, clean long")
         .groupBy("cue")
         .agg(F.sum("toxic").alias("toxic"), F.sum("clean").alias("clean"))
         .where((toxic >= _MIN_TOXIC_TEXTS) & (toxic * n_clean >= _MIN_LIFT * clean * n_toxic))
-        .orderBy(evidence.desc(), "cue")
-        .limit(limit)
-        .collect()
     )
     # A stem that finds no more toxic texts than a longer cue does could only catch innocent words.
-    needless = {(row.cue[:length], row.toxic) for row in rows for length in range(len(row.cue))}
-    return pa.array([row.cue for row in rows if (row.cue, row.toxic) not in needless], pa.string())
+    lengths = telling.select("*", F.explode(F.lit(list(STEM_LENGTHS))).alias("length"))
+    needless = lengths.where("length < length(cue)").selectExpr("left(cue, length) AS cue", "toxic")
+    cues = telling.join(needless, ["cue", "toxic"], "left_anti").select("cue").toArrow()["cue"]
+    return cues.combine_chunks().cast(pa.string()).sort()
 
 
 def _bags(cues: pa.Array, texts: pa.Array) -> pa.ListArray:

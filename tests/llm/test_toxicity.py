@@ -1,5 +1,7 @@
 """Toxicity learnt from document labels. The rude words are made up for the tests."""
 
+import math
+import re
 from random import Random
 
 import pytest
@@ -39,6 +41,25 @@ def test_offending_sentences_are_located_and_combined_by_noisy_or(spark, model):
     assert 1 - row.score == pytest.approx(first * second, rel=0.02)
 
 
+def test_scores_equal_a_plain_noisy_or_over_sentences(spark, model):
+    weights = dict(zip(model.cues.to_pylist(), model.weights))
+
+    def plain_score(text: str) -> float:
+        harmless = 1 / (1 + math.exp(model.leak))
+        for sentence in re.split(r"[.!?\n]", text.lower()):
+            words = re.findall(r"[^\W_]+", sentence)
+            stems = [word[:size] for word in words for size in range(3, min(len(word), 8) + 1)]
+            lift = sum(weights.get(cue, 0) for cue in [*stems, *(f"{word}$" for word in words)])
+            harmless *= (1 + math.exp(-2)) / (1 + math.exp(lift - 2))
+        return 1 - harmless
+
+    random = Random(14)
+    pieces = [*RUDE, "SNARQ", "snar", "un-grumbix", "!", "\n", *prose(random, 60).split()]
+    texts = [" ".join(random.choices(pieces, k=size)) for size in range(120)]
+    scored = rows(score_toxicity(documents(spark, enumerate(texts)), model), "doc_id", "score")
+    assert [score for _, score in scored] == pytest.approx(list(map(plain_score, texts)))
+
+
 def test_odd_documents(spark, model):
     long = prose(Random(13), 200_000)
     docs = [(1, None), (2, ""), (3, "?!\n"), (None, long), (4, f"{long} snarq snarq")] * 2
