@@ -8,6 +8,7 @@ this.
 """
 
 from functools import partial
+from itertools import count
 from math import ceil
 from uuid import uuid4
 
@@ -26,12 +27,15 @@ _ROUNDING_STEPS = range(1, 21)
 
 
 def pack_pieces(
-    pieces: DataFrame, capacity: int, partition_size: int = 50_000, exchanges: int = 3
+    pieces: DataFrame, capacity: int, partition_size: int = 50_000, exchanges: int | None = None
 ) -> DataFrame:
     """Add a ``sequence_id`` and a gapless ``offset`` to every row, going by its ``length``.
 
-    A partition holds about ``partition_size`` pieces, and there are at most ``exchanges`` rounds of
-    exchange. Every row is placed, repeated or not; equal lengths go in input order, and a null
+    All rows also get the certificate: ``fewest_sequences``, which no packing of the whole table can
+    beat, and the ``gap`` by which this one exceeds it. A partition holds about ``partition_size``
+    pieces. Exchanges go on until there is no gap or no gain, or for at most ``exchanges`` rounds.
+
+    Every row is placed, repeated or not; equal lengths go in input order, and a null
     length takes no room. A length below 0 or above ``capacity`` is refused. Other columns are kept,
     unless they have the name of an added one. An empty table stays empty.
     """
@@ -51,17 +55,21 @@ def pack_pieces(
         "0L AS offset",
         "true AS loose",
     )
-    for round_number in range(1 + exchanges):
+    histogram = dict(placed.groupBy("length").count().collect())
+    fewest = _fewest_bins(np.array([histogram.get(length, 0) for length in range(capacity + 1)]))
+    for round_number in count() if exchanges is None else range(1 + exchanges):
         before, partitions = totals.get("sequences"), ceil(totals["loose"] / partition_size)
         placed, totals = materialize_with_totals(
             _exchange(placed, capacity, max(partitions, 1), round_number),
             loose="count_if(loose)",
             sequences="count_if(item = sequence_id)",
         )
-        if not totals["loose"] or totals["sequences"] == before:
+        if not totals["loose"] or totals["sequences"] in (before, fewest):
             break
     places = placed.select(F.col("item").alias(item), "sequence_id", "offset")
-    return numbered.join(broadcast_if_small(places), item).drop(item)
+    certificate = {"fewest_sequences": fewest, "gap": totals["sequences"] - fewest}
+    packed = numbered.join(broadcast_if_small(places), item).drop(item)
+    return packed.withColumns({name: F.lit(one).cast("long") for name, one in certificate.items()})
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:
@@ -109,15 +117,20 @@ def fewest_bins(lengths: np.ndarray, capacity: int) -> int:
     a threshold count as nothing, those that leave less than it as a whole bin, and the others are
     left alone or rounded down to a multiple of a k-th of a bin.
     """
-    sizes, counts = np.arange(capacity + 1), np.bincount(lengths, minlength=capacity + 1)
+    return _fewest_bins(np.bincount(lengths, minlength=capacity + 1))
+
+
+def _fewest_bins(counts: np.ndarray) -> int:
+    """The same from how often each length up to the capacity occurs."""
+    sizes, capacity, total = np.arange(len(counts)), len(counts) - 1, int(counts.sum())
     low = np.arange(capacity // 2 + 1)
     high = capacity - low + 1
-    large = len(lengths) - offsets_of(counts)[high]
+    large = total - offsets_of(counts)[high]
     scales = [(sizes, capacity)]
     for k in _ROUNDING_STEPS:
         steps, rest = np.divmod(sizes * (k + 1), capacity)
         scales.append((np.where(rest == 0, sizes * k, steps * capacity), capacity * k))
-    best = min(len(lengths), 1)
+    best = min(total, 1)
     for mapped, whole in scales:
         below = offsets_of(counts * mapped)
         best = max(best, int(np.max(large - (below[low] - below[high]) // whole)))

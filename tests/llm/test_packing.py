@@ -67,6 +67,14 @@ def test_a_piece_goes_where_it_leaves_least_room():
     assert (firsts.tolist(), offsets.tolist()) == ([2, 1, 2, 2], [19, 0, 0, 10])
 
 
+def test_exchanges_narrow_the_gap_that_the_result_certifies(spark):
+    sizes = np.random.default_rng(5).integers(20, 60, 600)
+    pieces = spark.createDataFrame(zip(sizes.tolist()), "length int")
+    few, many = (pack_pieces(pieces, 100, 40, rounds).collect() for rounds in (0, None))
+    assert many[0].fewest_sequences == fewest_bins(sizes, 100) and many[0].gap < few[0].gap
+    assert len({row.sequence_id for row in many}) == many[0].fewest_sequences + many[0].gap
+
+
 def test_exchanges_between_partitions_save_sequences(spark):
     random = Random(8)
     pieces = table(spark, [(n, random.randint(15, 70)) for n in range(1500)], "n int, length long")
