@@ -2,7 +2,7 @@
 
 The share of bad pages follows a beta distribution at three levels. A public suffix is shrunk
 towards the whole corpus, a registered domain towards its suffix, and a host towards its domain. How
-strongly is estimated from how much the members of each level really differ. A host is blocked only
+strongly is fitted to each level by marginal likelihood. A host is blocked only
 when even the lower credible bound of its share is too high, so a few bad pages never condemn it,
 while a new host inherits the record of its domain.
 """
@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.llm.documents import fold_ascii_case
 from fleetloom.operators.joins import broadcast_if_small, skew_join
-from fleetloom.session import materialize_with_totals
+from fleetloom.session import materialize, materialize_with_totals
 
 # Common public suffixes of two labels. Any other suffix is taken to be the last label.
 TWO_LABEL_SUFFIXES = (
@@ -25,10 +25,10 @@ TWO_LABEL_SUFFIXES = (
     "co.in", "co.jp", "co.kr", "com.mx", "co.nz", "com.tr", "co.za",
 )
 
-# A prior counts as this many pages at least and at most.
-_STRENGTH_RANGE = (1.0, 100.0)
-# In estimating a prior, no group weighs more than this, however large it is.
-_MAX_GROUP_WEIGHT = 50
+# The strengths that are tried for a prior, as the pages that it counts for.
+STRENGTHS = [2 ** (step / 2) for step in range(-8, 61)]
+
+_STIRLING_SHIFT = 6
 
 
 @dataclass(frozen=True)
@@ -61,8 +61,8 @@ def filter_urls(
     is blocked if its host's bad share exceeds ``max_bad_rate`` with the given ``confidence``.
 
     A URL that is null or lacks '://' has an empty host and path, and such URLs share a reputation.
-    Without outcomes only rules block. Every row is judged, repeated or not, an empty table stays
-    empty, and columns that have the name of an added one are replaced.
+    Without outcomes only rules block. Every row is judged, repeated or not and however long its URL
+    is, an empty table stays empty, and columns that have the name of an added one are replaced.
     """
     unlabelled = pages.select(F.col(url_column).alias("url"), F.lit(None).alias("bad"))
     hosts = host_reputation(outcomes.select("url", "bad").union(unlabelled), confidence, suffixes)
@@ -131,24 +131,44 @@ def _shrink(groups: DataFrame) -> DataFrame:
     """Replace the parent's posterior ``alpha`` and ``beta`` by each group's own.
 
     The prior mean is the parent's without the group's own pages, which would else count twice. Its
-    strength comes by the method of moments from the correlation of two pages of one group.
+    strength is the one under which the groups' counts are most likely. It is then weakened by what
+    is unknown about the parent's own mean, so a domain of two pages cannot condemn a new host.
     """
-    weight = f"IF(pages > 1, least(pages - 1, {_MAX_GROUP_WEIGHT}), NULL)"
-    both_bad = "try_divide(bad, pages) * try_divide(bad - 1, pages - 1)"
-    groups, moments = materialize_with_totals(
-        groups.withColumn("prior", F.expr("(alpha - bad) / (alpha + beta - pages)")),
-        covariance=f"sum({weight} * ({both_bad} - (2 * try_divide(bad, pages) - prior) * prior))",
-        variance=f"sum({weight} * prior * (1 - prior))",
+    groups = materialize(
+        groups.withColumn("others", F.expr("alpha + beta - pages")).withColumn(
+            "prior", F.expr("(alpha - bad) / others")
+        )
     )
-    weakest, strength = _STRENGTH_RANGE
-    if (moments["covariance"] or 0) > 0:
-        strength = max(weakest, min(strength, moments["variance"] / moments["covariance"] - 1))
+    fitted, others = _likeliest_strength(groups), F.col("others")
+    strength = fitted * others / (fitted + others + 1)
     return groups.withColumns(
         {
             "alpha": strength * F.col("prior") + F.col("bad"),
             "beta": strength * (1 - F.col("prior")) + F.col("pages") - F.col("bad"),
         }
-    ).drop("prior")
+    ).drop("prior", "others")
+
+
+def _likeliest_strength(groups: DataFrame) -> float:
+    """The best of ``STRENGTHS`` by the beta-binomial likelihood. One page alone tells nothing."""
+    strength, prior, pages, bad = map(F.col, ("strength", "prior", "pages", "bad"))
+    likelihood = (
+        _log_rising(strength * prior, bad)
+        + _log_rising(strength * (1 - prior), pages - bad)
+        - _log_rising(strength, pages)
+    )
+    tried = groups.where(pages > 1).withColumn("strength", F.explode(F.lit(STRENGTHS)))
+    totals = dict(tried.groupBy("strength").agg(F.sum(likelihood)).collect())
+    return max(reversed(STRENGTHS), key=lambda one: totals.get(one) or 0)
+
+
+def _log_rising(base: Column, count: Column) -> Column:
+    """log(base (base + 1) ... (base + count - 1)), by Stirling's series from further on."""
+    low = base + _STIRLING_SHIFT
+    high = low + count
+    series = (1 / high - 1 / low) / 12 - (high**-3 - low**-3) / 360
+    shifted = (low - 0.5) * F.log1p(count / low) + count * (F.log(high) - 1) + series
+    return shifted - sum(F.log1p(F.try_divide(count, base + n)) for n in range(_STIRLING_SHIFT))
 
 
 def _ancestors(host: Column, suffixes: Collection[str]) -> dict[str, Column]:

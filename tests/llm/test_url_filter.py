@@ -1,11 +1,14 @@
 """URL rules and host reputations. All hosts are made up for the tests."""
 
+from math import lgamma
+from random import Random
+
 import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.llm.queries import URL_RULES, url_verdicts
-from fleetloom.llm.url_filter import Rule, beta_lower_bound, filter_urls, host_reputation
+from fleetloom.llm.url_filter import STRENGTHS, Rule, beta_lower_bound, filter_urls, host_reputation
 from tests.llm.corpus import table, with_clashes
 from tests.support.landing import rows
 
@@ -67,6 +70,47 @@ def test_shrinking_is_strong_only_where_hosts_are_alike(spark):
     assert rate_of_small_host([9, 11] * 8) < 0.6 < 0.85 < rate_of_small_host([0, 20] * 8)
 
 
+def plain_posteriors(records: dict[tuple, tuple[int, int]]) -> dict[tuple, tuple[float, float]]:
+    """Alpha and beta by a host's labels from the right, given its bad pages and all its pages."""
+
+    def counts(group: tuple) -> list[int]:
+        members = [one for host, one in records.items() if host[: len(group)] == group]
+        return list(map(sum, zip(*members)))
+
+    def likelihood(strength: float, mean: float, bad: int, pages: int) -> float:
+        parts = [(strength * mean, bad), (strength * (1 - mean), pages - bad), (strength, pages)]
+        of_bad, of_good, of_all = (lgamma(base + count) - lgamma(base) for base, count in parts)
+        return of_bad + of_good - of_all
+
+    bad, pages = counts(())
+    found = {(): (bad + 1, pages - bad + 1)}
+    for depth in (1, 2, 3):
+        level = {}
+        for group in {host[:depth] for host in records}:
+            (alpha, beta), (bad, pages) = found[group[:-1]], counts(group)
+            level[group] = (others := alpha + beta - pages, (alpha - bad) / others, bad, pages)
+        best = max(STRENGTHS, key=lambda one: sum(likelihood(one, *g[1:]) for g in level.values()))
+        for group, (others, mean, bad, pages) in level.items():
+            # The variances of the parent's mean and of its members around that mean add up.
+            strength = 1 / (1 / (others + 1) + others / (others + 1) / (best + 1)) - 1
+            found[group] = (strength * mean + bad, strength * (1 - mean) + pages - bad)
+    return found
+
+
+def test_posteriors_equal_those_worked_out_group_by_group(spark):
+    random, records = Random(2), {}
+    for number in range(90):
+        pages, rate = random.randint(1, 80), number % 15 / 20 + random.random() / 4
+        host = (f"suffix{'abc'[number % 3]}", f"domain{number % 15}", f"host{number}")
+        records[host] = (sum(random.random() < rate for _ in range(pages)), pages)
+    expected = plain_posteriors(records)
+    labelled = outcomes(spark, **{"_".join(host[::-1]): one for host, one in records.items()})
+    hosts = host_reputation(labelled).collect()
+    assert len(hosts) == len(records)
+    for row in hosts:
+        assert (row.alpha, row.beta) == pytest.approx(expected[tuple(row.host.split(".")[::-1])])
+
+
 def test_domains_know_ports_users_addresses_and_long_suffixes(spark):
     urls = ["x://me@a.shop.co.uk:8080/", "x://a.b.site.test./", "x://192.0.2.1/", None]
     hosts = host_reputation(table(spark, [(url, None) for url in urls], "url string, bad boolean"))
