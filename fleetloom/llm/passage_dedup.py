@@ -64,7 +64,8 @@ def remove_repeated_passages(
     id do not count against each other, nor does a text against itself. Other columns are ignored.
 
     A task holds about ``block_bytes`` of text (or one longer text), or ``bucket_pieces`` pieces. An
-    anchor is hot beyond ``hot_anchor`` pieces. None of the three changes the result.
+    anchor is hot beyond ``hot_anchor`` pieces. None of the three changes the result. An empty table
+    gives no rows.
     """
     passages, tasks = Passages(min_length), shuffle_partitions(docs)
     texts = docs.select(

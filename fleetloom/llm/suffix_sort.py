@@ -3,18 +3,20 @@
 Polynomial hashes of all prefixes tell in constant time whether two stretches are equal, so a binary
 search finds how far two suffixes agree, and the next byte orders them. Many short lists are sorted
 side by side, one numpy operation per step for all of them. Since hashes can collide, the result is
-checked against the bytes, and sorted again with another base if it is wrong.
+checked against the bytes, and sorted again with another base if it is wrong. Some long strings,
+such as the Thue-Morse words, collide under every base, so the last resort is to sort the bytes.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable
 from functools import lru_cache
 
 import numpy as np
 from numpy.lib.stride_tricks import sliding_window_view
 
-from fleetloom.llm.arrays import places_of
+from fleetloom.llm.arrays import owners_of, places_of
 
 _PAIRS_PER_CHECK = 2**15
+_BASES = [8 * int(drawn) + 5 for drawn in np.random.default_rng(0).integers(2**61, size=3)]
 
 
 class _Collision(Exception):
@@ -33,13 +35,17 @@ def sort_suffixes(
     ``starts`` holds the lists end to end, and ``sizes`` their lengths. Returns the order, in which
     each list keeps its place, and how many bytes each suffix shares with the one before it there.
     """
-    for base in bases or _random_bases():
+    for base in bases or _BASES:
         try:
             order = _mergesort(_HashedBytes(data, base), starts, sizes, depth)
             return order, _verified_common_prefixes(data, starts[order], sizes, depth)
         except _Collision:
             continue
-    raise RuntimeError("The hashes collided under every base given")
+    if bases:
+        raise RuntimeError("The hashes collided under every base given")
+    heads = [data[start : start + depth].tobytes() for start in starts]
+    order = np.array([row for *_, row in sorted(zip(owners_of(sizes), heads, range(len(heads))))])
+    return order, _verified_common_prefixes(data, starts[order], sizes, depth)
 
 
 class _HashedBytes:
@@ -110,9 +116,3 @@ def _verified_common_prefixes(
 @lru_cache(maxsize=3)
 def _powers(base: int, count: int) -> np.ndarray:
     return np.cumprod(np.full(count, base, np.uint64))
-
-
-def _random_bases() -> Iterator[int]:
-    generator = np.random.default_rng(0)
-    while True:
-        yield 8 * int(generator.integers(2**61)) + 5
