@@ -39,7 +39,7 @@ def mark_exact_copies(
     Returns doc_id, keep_id, group_size, kept, text_sha256 and text_key; other columns are ignored.
     A null text is empty, and empty texts are copies of each other. A null id stays only if its
     group has no other. Rows repeated with the same id and text each count and get the same answer.
-    An empty table gives an empty result.
+    Texts of any length are read whole, and an empty table gives an empty result.
     """
     if keep not in ("smallest", "largest") or fan_in < 2:
         raise ValueError("keep must be 'smallest' or 'largest', and fan_in at least 2")

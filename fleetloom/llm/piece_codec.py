@@ -37,7 +37,7 @@ def encode_texts(
     Also adds ``parity``, whether the sentencepiece library gives the same ids, and ``round_trip``,
     whether decoding gives the text back; it cannot if the model normalises it or it holds '▁'. Null
     and empty texts have no ids. Rows are encoded by their text alone, so repeated rows and null ids
-    need no rule. Columns that have the name of an added one are replaced.
+    need no rule. An empty table stays empty, and columns named like an added one are replaced.
     """
     content = _shared_model(docs, model_file)
 
@@ -59,7 +59,8 @@ def decode_ids(
     """Put the text of each list of ids into ``text_column``.
 
     A null list is empty. Control ids give nothing, ids that are null or not in the model give its
-    sign for the unknown, and each byte that is no part of a character gives U+FFFD.
+    sign for the unknown, and each byte that is no part of a character gives U+FFFD. An empty table
+    stays empty.
     """
     content = _shared_model(rows, model_file)
 

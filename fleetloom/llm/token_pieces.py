@@ -35,7 +35,8 @@ def cut_into_pieces(
 
     Returns doc_id, piece (from 0), start, length and token_ids, as little-endian unsigned 32-bit
     integers. A null or empty text gives one piece that holds just ``end_id``. Every row gives its
-    own pieces, even with a null or repeated id, and other columns are ignored.
+    own pieces, even with a null or repeated id, and other columns are ignored. An empty table gives
+    no pieces.
     """
     definition = Path(tokenizer_file).read_text(encoding="utf-8")
     shared = docs.sparkSession.sparkContext.broadcast(definition)
