@@ -3,7 +3,8 @@
 Each stage takes a session, the documents its predecessor kept, and the corpus folder. All but the
 last return the columns they were given. Null and empty texts pass the toxicity filter, one of them
 survives de-duplication, and it is packed as a lone end token. Of repeated rows one stays, long
-texts are read whole, and an empty table stays empty throughout.
+texts are read whole, and an empty table stays empty throughout. Further columns pass through the
+first four stages whatever they are called, and the packing leaves them out.
 """
 
 import argparse
