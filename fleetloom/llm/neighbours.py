@@ -1,95 +1,112 @@
 """Approximate nearest neighbours by Euclidean distance, over learned partitions.
 
-A ``Router`` is fitted on a bounded sample, and files every vector under its most probable
-partition. A query visits its several most probable ones, where the vectors are reranked by their
-exact distance. How many it visits is not guessed: it is the fewest that reach the target recall
-against brute force.
+Two levels of routers are fitted on bounded samples, and file every vector under its most probable
+partition. Partitions grow with the cube root of the table. A query visits all that are probable
+enough for it, where the vectors are reranked by their exact distance. What is enough is not
+guessed: it is the highest floor that reaches the target recall against brute force.
 """
 
+import pickle
+from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 from math import ceil, log2
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+import pyarrow.compute as pc
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from fleetloom.llm.arrays import offsets_of, places_of, run_lengths
-from fleetloom.llm.router import Router
-from fleetloom.llm.tasks import Batches, gathered, map_batches, map_groups
-from fleetloom.session import materialize
+from fleetloom.llm.arrays import offsets_of, owners_of, places_of, run_lengths, run_starts
+from fleetloom.llm.router import NestedRouter, Router
+from fleetloom.llm.tasks import Batches, gathered, map_batches, map_groups, shuffle_partitions
+from fleetloom.operators.dedupe import top_per_key
+from fleetloom.session import materialize, materialize_with_totals
 
 _FOUND = "query_id long, vec_id long, score double, partition int"
 _RESULT = "query_id long, rank int, vec_id long, score double, probes int, recall double"
 _MIN_SAMPLE_PER_PARTITION = 32
+_ROWS_PER_CUBE_ROOT = 4
 _QUERIES_PER_STEP = 64
 _PAIRS_PER_STEP = 4096
 # How far a matrix product may be off, as a share of the squared lengths in it.
 _ROUNDING = 1e-12
 
 
+class Calibration(NamedTuple):
+    """A ``floor`` for scores, with its ``recall`` and a query's mean ``probes`` and rows."""
+
+    floor: float
+    recall: float
+    probes: float
+    rows_scanned: float
+
+
 @dataclass(frozen=True)
 class VectorIndex:
     """All ``rows`` with their partition, and the ``sizes`` of those.
 
-    A partition of more than ``cell_rows`` rows is dealt into several *cells*, each searched apart.
+    They are searched in *cells* of about ``cell_rows`` rows. Small partitions share a cell, so that
+    a query is sent there once for all of them, and a large one is dealt into several.
     """
 
-    router: Router
+    router: NestedRouter
     rows: DataFrame
     sizes: np.ndarray
     cell_rows: int
 
     @classmethod
     def build(
-        cls, vectors: DataFrame, count: int, sample_size: int, cell_rows: int
+        cls, vectors: DataFrame, count: int, k: int, sample_size: int, cell_rows: int
     ) -> "VectorIndex":
-        """Index ``count`` usable vectors (vec_id, vector) in about √count partitions."""
+        """Index ``count`` usable vectors (vec_id, vector) for searches of up to ``k`` rows."""
         sample = _matrix(_sample(vectors, sample_size).toArrow()["vector"].combine_chunks())
-        wanted = min(count**0.5, len(sample) / _MIN_SAMPLE_PER_PARTITION)
-        router = Router.fit(sample, halvings=int(log2(max(wanted, 1))))
-
-        def file(batches: Batches) -> Batches:
-            for batch in batches:
-                best = router.scores(_matrix(batch["vector"])).argmax(axis=1)
-                yield batch.append_column("partition", pa.array(best, pa.int32()))
-
-        filed = map_batches(vectors, file, f"{vectors.schema.toDDL()}, partition int")
-        rows = materialize(filed.withColumn("row", F.monotonically_increasing_id()))
-        counts = dict(rows.groupBy("partition").count().collect())
-        sizes = np.array([counts.get(number, 0) for number in range(router.partitions)])
+        top = Router.fit(sample, _halvings(count**0.5, len(sample)))
+        router = NestedRouter(top, [None] * top.partitions)
+        rows, sizes = _stored(_filed(vectors, router), router)
+        wanted_rows = _ROWS_PER_CUBE_ROOT * count ** (1 / 3)
+        halvings = [_halvings(size / wanted_rows, min(size, sample_size)) for size in sizes]
+        if any(halvings):
+            router = NestedRouter(top, _inner_routers(rows, sizes, halvings, sample_size))
+            rows, sizes = _stored(_filed(rows.select(vectors.columns), router), router)
+        if crowded := np.flatnonzero(sizes > cell_rows).tolist():
+            rows, sizes = _stored(_without_surplus_copies(rows, crowded, k), router)
         return cls(router, rows, sizes, cell_rows)
 
-    def search(self, queries: DataFrame, k: int, probes: int) -> DataFrame:
-        """Each query's ``k`` nearest rows in its ``probes`` best partitions; exact with all."""
-        cells = -(-self.sizes // self.cell_rows)
+    def search(self, queries: DataFrame, k: int, floor: float) -> DataFrame:
+        """Each query's ``k`` nearest rows in the partitions whose score reaches ``floor``."""
+        capacity = min(self.cell_rows, ceil(self.sizes.sum() / shuffle_partitions(queries)))
+        firsts, spans = offsets_of(self.sizes)[:-1] // capacity, -(-self.sizes // capacity)
         partition = F.col("partition")
-        cell = F.lit(offsets_of(cells).tolist())[partition] + F.pmod(
-            F.xxhash64("row"), F.lit(cells.tolist())[partition]
-        )
+        cell = _array(firsts)[partition] + F.pmod(F.xxhash64("row"), _array(spans)[partition])
         stored = self.rows.select("vec_id", "vector", cell.alias("cell"), "partition")
-        route = partial(_route, self.router, self.sizes, cells, k, probes)
-        visits = map_batches(queries, route, f"{queries.schema.toDDL()}, cells array<long>")
-        visitors = visits.select("vec_id", "vector", F.explode("cells"), F.lit(None))
-        together = stored.union(visitors).withColumn("is_query", partition.isNull())
-        found = map_groups(
-            together, "cell", partial(_search_cell, k), _FOUND, ["is_query", "vec_id"]
-        )
+        route = partial(_route, self.router, self.sizes, firsts, spans, k, floor)
+        visits = f"{queries.schema.toDDL()}, cell long, wanted array<long>"
+        together = stored.unionByName(map_batches(queries, route, visits), allowMissingColumns=True)
+        seated = together.withColumn("is_query", partition.isNull())
+        found = map_groups(seated, "cell", partial(_search_cell, k), _FOUND, ["is_query", "vec_id"])
         rank = F.row_number().over(Window.partitionBy("query_id").orderBy("score", "vec_id"))
         return found.withColumn("rank", rank).where(F.col("rank") <= k)
 
-    def calibrate(self, queries: DataFrame, k: int, recall: float) -> tuple[int, float]:
-        """The fewest probes that reach ``recall`` on a few queries, and the recall they reach."""
-        asked = queries.toArrow()
-        truth = self.search(queries, k, self.router.partitions).collect() if len(asked) else []
-        if not truth:
-            return 1, 1.0
-        turns = np.argsort(self.router.ranking(_matrix(asked["vector"].combine_chunks())), axis=1)
-        turns = dict(zip(asked["vec_id"].to_pylist(), turns))
-        needed = np.sort([turns[row.query_id][row.partition] + 1 for row in truth])
-        probes = int(needed[ceil(recall * len(needed)) - 1])
-        return probes, float(np.mean(needed <= probes))
+    def calibrate(self, queries: DataFrame, size: int, k: int, recall: float) -> Calibration:
+        """The highest floor that reaches ``recall`` on ``size`` queries, as measured on others.
+
+        If there are no others, the measures are those of all queries.
+        """
+        sample = materialize(_sample(queries, 2 * size))
+        asked, truth = sample.toArrow(), self.search(sample, k, -np.inf).toArrow()
+        if not len(truth):
+            return Calibration(0.0, 1.0, 1.0, 0.0)
+        scores = self.router.scores(_matrix(asked["vector"].combine_chunks()))
+        query = pc.index_in(truth["query_id"], asked["vec_id"]).to_numpy()
+        needed = scores[query, truth["partition"].to_numpy()]
+        floor = float(-np.quantile(-needed[query < size], recall, method="inverted_cdf"))
+        first = size if query.max() >= size else 0
+        visited = scores[first:] >= floor
+        costs = (float(visited.mean(axis=0) @ cost) for cost in (self.sizes > 0, self.sizes))
+        return Calibration(floor, float(np.mean(needed[query >= first] >= floor)), *costs)
 
 
 def nearest_neighbours(
@@ -106,25 +123,85 @@ def nearest_neighbours(
     """The ``k`` nearest ``vectors`` of each query, other than those with the query's own id.
 
     Returns query_id, rank (from 1), vec_id and score, the exact distance; ties go to the smaller
-    id. ``probes`` and ``recall`` give the partitions visited and the recall measured on a sample of
-    ``calibration_queries``. The router is fitted on ``sample_size`` vectors, and all are indexed.
-
-    A row takes no part if its id is null, or its vector is null, zero, holds a null or non-finite
-    value, or has another length than most. A repeated query id is answered once, for its least
-    vector, while each row of ``vectors`` is a candidate of its own. Other columns are ignored, and
-    if either table is empty so is the result.
+    id. The search is tuned on ``calibration_queries`` of the queries; ``recall`` and the mean
+    number of ``probes`` are measured on as many others. Each router is fitted on at most
+    ``sample_size`` vectors, and all are indexed.
+
+    Vectors may have any length, and each length is searched apart. A row takes no part if its id is
+    null, or its vector is null, zero or holds a null or non-finite value. A repeated query id is
+    answered once, for its least vector, while each row of ``vectors`` is a candidate of its own.
+    Other columns are ignored, and if either table is empty so is the result.
     """
     vectors, queries = (_usable(rows, id_column, vector_column) for rows in (vectors, queries))
+    queries, totals = materialize_with_totals(
+        queries.groupBy("vec_id").agg(F.min("vector").alias("vector")),
+        lengths="collect_set(size(vector))",
+    )
     length = F.size("vector").alias("length")
-    usual = vectors.groupBy(length).count().orderBy(F.desc("count"), "length").first()
-    if usual is None:
+
+    def search(of_length: int, count: int) -> DataFrame:
+        stored, asked = (rows.where(length == of_length) for rows in (vectors, queries))
+        index = VectorIndex.build(stored, count, k, sample_size, cell_rows)
+        floor, measured, probes, _ = index.calibrate(asked, calibration_queries, k, recall)
+        found = index.search(asked, k, floor).select("query_id", "rank", "vec_id", "score")
+        return found.withColumns({"probes": F.lit(ceil(probes)), "recall": F.lit(measured)})
+
+    counts = vectors.where(length.isin(totals["lengths"])).groupBy(length).count().collect()
+    if not counts:
         return vectors.sparkSession.createDataFrame([], _RESULT)
-    vectors, queries = (rows.where(length == usual["length"]) for rows in (vectors, queries))
-    queries = materialize(queries.groupBy("vec_id").agg(F.min("vector").alias("vector")))
-    index = VectorIndex.build(vectors, usual["count"], sample_size, cell_rows)
-    probes, measured = index.calibrate(_sample(queries, calibration_queries), k, recall)
-    found = index.search(queries, k, probes).select("query_id", "rank", "vec_id", "score")
-    return found.withColumns({"probes": F.lit(probes), "recall": F.lit(measured)})
+    return reduce(DataFrame.union, [search(*row) for row in counts])
+
+
+def _halvings(wanted_partitions: float, sampled: int) -> int:
+    return int(log2(max(min(wanted_partitions, sampled / _MIN_SAMPLE_PER_PARTITION), 1)))
+
+
+def _filed(vectors: DataFrame, router: NestedRouter) -> DataFrame:
+    def file(batches: Batches) -> Batches:
+        for batch in batches:
+            partitions = router.file(_matrix(batch["vector"]))
+            yield batch.append_column("partition", pa.array(partitions, pa.int32()))
+
+    filed = map_batches(vectors, file, f"{vectors.schema.toDDL()}, partition int")
+    return filed.withColumn("row", F.monotonically_increasing_id())
+
+
+def _stored(rows: DataFrame, router: NestedRouter) -> tuple[DataFrame, np.ndarray]:
+    """The filed rows, materialized, and how many each partition has."""
+    rows = materialize(rows)
+    counts = dict(rows.groupBy("partition").count().collect())
+    return rows, np.array([counts.get(number, 0) for number in range(router.firsts[-1])])
+
+
+def _inner_routers(
+    rows: DataFrame, sizes: np.ndarray, halvings: list[int], sample_size: int
+) -> list[Router | None]:
+    """Fit a router for each partition that is to be halved, each in a task on its own sample."""
+
+    def fit(batches: Batches) -> Batches:
+        sample = gathered(batches)[:sample_size]
+        number = sample["partition"][0].as_py()
+        router = Router.fit(_matrix(sample["vector"]), halvings[number])
+        yield pa.record_batch({"partition": [number], "router": [pickle.dumps(router)]})
+
+    partition = F.col("partition")
+    drawn = rows.withColumn("lot", F.pmod(F.xxhash64("row"), _array(sizes)[partition]))
+    drawn = drawn.where((_array(halvings)[partition] > 0) & (drawn.lot < sample_size))
+    fitted = map_groups(drawn, "partition", fit, "partition long, router binary", ["lot"])
+    routers = {number: pickle.loads(router) for number, router in fitted.collect()}
+    return [routers.get(number) for number in range(len(sizes))]
+
+
+def _without_surplus_copies(rows: DataFrame, crowded: list[int], k: int) -> DataFrame:
+    """Keep of each vector in the ``crowded`` partitions the copies that any search can return."""
+    is_crowded = F.col("partition").isin(crowded)
+    kept = top_per_key(rows.where(is_crowded), ["vector", "vec_id"], ["row"], k, "copy")
+    kept = top_per_key(kept, ["vector"], ["vec_id"], 2 * k, "copy").drop("copy")
+    return rows.where(~is_crowded).union(kept)
+
+
+def _array(numbers: np.ndarray | list[int]) -> Column:
+    return F.from_json(F.lit(str(np.asarray(numbers).tolist())), "array<long>")
 
 
 def _usable(rows: DataFrame, id_column: str, vector_column: str) -> DataFrame:
@@ -145,32 +222,75 @@ def _matrix(vectors: pa.ListArray) -> np.ndarray:
 
 
 def _route(
-    router: Router, sizes: np.ndarray, cells: np.ndarray, k: int, probes: int, batches: Batches
+    router: NestedRouter,
+    sizes: np.ndarray,
+    first_cells: np.ndarray,
+    spans: np.ndarray,
+    k: int,
+    floor: float,
+    batches: Batches,
 ) -> Batches:
-    """List the cells of each query's best partitions, and more until they exceed ``k`` rows."""
+    """Send each query to the cells of its probable partitions, which must exceed ``k`` rows."""
     for batch in batches:
-        ranking = router.ranking(_matrix(batch["vector"]))
-        rows_before = np.cumsum(sizes[ranking], axis=1) - sizes[ranking]
-        visited = (np.arange(router.partitions) < probes) | (rows_before <= k)
-        chosen = ranking[visited]
-        listed = np.repeat(offsets_of(cells)[chosen], cells[chosen]) + places_of(cells[chosen])
-        offsets = offsets_of((cells[ranking] * visited).sum(axis=1))
-        yield batch.append_column("cells", pa.ListArray.from_arrays(offsets, listed))
+        for first in range(0, len(batch), _QUERIES_PER_STEP):
+            queries = batch.slice(first, _QUERIES_PER_STEP)
+            scores = router.scores(_matrix(queries["vector"]))
+            visited = scores >= floor
+            for short in np.flatnonzero(visited @ sizes <= k):
+                ranking = np.argsort(-scores[short], stable=True)
+                visited[short, ranking[offsets_of(sizes[ranking])[:-1] <= k]] = True
+            query, partition = np.nonzero(visited)
+            copies = spans[partition]
+            query, partition = np.repeat(query, copies), np.repeat(partition, copies)
+            cell = first_cells[partition] + places_of(copies)
+            starts = run_starts(query, cell)
+            wanted = pa.ListArray.from_arrays(np.append(starts, len(query)), partition)
+            visits = queries.take(query[starts]).append_column("cell", cell[starts])
+            yield visits.append_column("wanted", wanted)
 
 
 def _search_cell(k: int, batches: Batches) -> Batches:
     """Hold a cell's rows, which come first, and let any number of queries stream past them."""
-    stored, cell = [], None
+    stored, partitions = [], {}
     for batch in batches:
         n_stored = len(batch) - batch["partition"].null_count
         if n_stored:
             stored.append(batch.slice(0, n_stored))
-        for first in range(n_stored, len(batch), _QUERIES_PER_STEP) if stored else ():
-            cell = cell or _Cell(gathered(stored), k)
-            yield cell.nearest(batch.slice(first, _QUERIES_PER_STEP))
+        if n_stored == len(batch) or not stored:
+            continue
+        if not partitions:
+            rows = gathered(stored)
+            groups = _places_by_value(rows["partition"].to_numpy())
+            partitions = {number: _Partition(rows.take(places), k) for number, places in groups}
+        yield from _nearest_in(partitions, batch.slice(n_stored), k)
+
+
+def _nearest_in(partitions: dict[int, "_Partition"], queries: pa.RecordBatch, k: int) -> Batches:
+    """Each query's ``k`` nearest rows among those of ``partitions`` that it wants."""
+    owners, best = owners_of(queries["wanted"].value_lengths().to_numpy()), []
+    points = queries.select(["vec_id", "vector"])
+    for number, places in _places_by_value(queries["wanted"].flatten().to_numpy()):
+        for first in range(0, len(places), _QUERIES_PER_STEP) if number in partitions else ():
+            asking = points.take(owners[places[first : first + _QUERIES_PER_STEP]])
+            best.append(partitions[number].nearest(asking))
+        if len(best) * _QUERIES_PER_STEP > max(4 * len(queries), _PAIRS_PER_STEP):
+            best = [_first_per_query(gathered(best), k)]
+    if best:
+        yield _first_per_query(gathered(best), k)
+
+
+def _first_per_query(found: pa.RecordBatch, k: int) -> pa.RecordBatch:
+    ranked = found.sort_by([(name, "ascending") for name in ("query_id", "score", "vec_id")])
+    return ranked.filter(places_of(run_lengths(ranked["query_id"].to_numpy())) < k)
+
+
+def _places_by_value(values: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
+    order = np.argsort(values, stable=True)
+    starts = run_starts(values[order])
+    return zip(values[order[starts]].tolist(), np.split(order, starts[1:]))
 
 
-class _Cell:
+class _Partition:
     """Of ``rows`` in the order of their ids, those that can be among any query's ``k`` nearest."""
 
     def __init__(self, rows: pa.RecordBatch, k: int):

@@ -1,14 +1,16 @@
 """Learning a partition of vector space from a sample (Dong, Indyk, Razenshteyn and Wagner, 2020).
 
 The sample's neighbour graph is cut into equal parts that few edges cross. A softmax classifier then
-learns in which parts a point's neighbours lie, and so extends the cut to any vector.
+learns in which parts a point's neighbours lie, and so extends the cut to any vector. One bounded
+sample supports only so many parts, so large ones are split again by routers of their own.
 """
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
 import numpy as np
 
-from fleetloom.llm.arrays import places_of
+from fleetloom.llm.arrays import offsets_of, places_of
 from fleetloom.llm.descent import minimize
 
 _GRAPH_DEGREE = 10
@@ -43,12 +45,45 @@ class Router:
         return self.weights.shape[1]
 
     def scores(self, vectors: np.ndarray) -> np.ndarray:
-        """Per vector and partition, a number that rises with the chance of neighbours there."""
-        return _inputs(vectors, self.centre, self.scale) @ self.weights
+        """Per vector and partition, the log of the share of its neighbours expected there."""
+        logits = _inputs(vectors, self.centre, self.scale) @ self.weights
+        logits -= logits.max(axis=1, keepdims=True)
+        return logits - np.log(np.exp(logits).sum(axis=1, keepdims=True))
 
-    def ranking(self, vectors: np.ndarray) -> np.ndarray:
-        """For each vector, all partitions from the most probable to the least."""
-        return np.argsort(-self.scores(vectors), axis=1, stable=True)
+
+@dataclass(frozen=True)
+class NestedRouter:
+    """A ``top`` router, and for each of its partitions the router that splits it, or None."""
+
+    top: Router
+    inner: Sequence[Router | None]
+
+    @property
+    def firsts(self) -> np.ndarray:
+        """The first partition within each of the top's, followed by the number of all."""
+        return offsets_of([router.partitions if router else 1 for router in self.inner])
+
+    def file(self, vectors: np.ndarray) -> np.ndarray:
+        """Each vector's partition: the most probable one at each level."""
+        outer = self.top.scores(vectors).argmax(axis=1)
+        partitions = self.firsts[outer]
+        for number in np.unique(outer):
+            if router := self.inner[number]:
+                within = outer == number
+                partitions[within] += router.scores(vectors[within]).argmax(axis=1)
+        return partitions
+
+    def scores(self, vectors: np.ndarray) -> np.ndarray:
+        """Like ``Router.scores`` over both levels, except that each vector's best score is 0."""
+        outer = self.top.scores(vectors)
+        scores = np.hstack(
+            [
+                outer[:, [number]] + (router.scores(vectors) if router else 0)
+                for number, router in enumerate(self.inner)
+            ]
+        )
+        scores[np.arange(len(vectors)), scores.argmax(axis=1)] = 0
+        return scores
 
 
 def neighbour_graph(points: np.ndarray, degree: int) -> np.ndarray:

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from fleetloom.llm.neighbours import nearest_neighbours
+from fleetloom.llm.neighbours import VectorIndex, nearest_neighbours
 from fleetloom.llm.queries import nearest_embeddings, read_table
 from fleetloom.llm.router import balanced_parts, neighbour_graph
 from tests.llm.corpus import table, with_clashes
@@ -59,7 +59,7 @@ def test_the_sample_corpus_reaches_the_recall_it_reports(spark, sample_data):
 
 
 def test_odd_vectors(spark):
-    unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf], [1.0, 1.0, 1.0]]
+    unusable = [None, [], [0.0, -0.0], [1.0, None], [np.nan, 1.0], [1.0, -np.inf]]
     usable = [
         (0, [1.0, 0.0]),
         (2, [1.0, 2.0]),
@@ -82,6 +82,28 @@ def test_odd_vectors(spark):
     ]
 
 
+def test_each_length_of_vector_is_searched_apart(spark):
+    stored = [(0, [1.0]), (1, [4.0]), (100, [1.0, 1.0]), (101, [1.0, 3.0]), (7, [1.0, 1.0, 1.0])]
+    vectors = table(spark, stored, SCHEMA)
+    found = nearest_neighbours(vectors, vectors.where("vec_id % 100 = 0"))
+    assert rows(found, "query_id", "vec_id", "score") == [(0, 1, 3.0), (100, 101, 2.0)]
+
+
+def test_four_times_the_rows_at_most_double_those_scanned_with_one_sample_size(spark):
+    def scanned_per_query(count: int) -> float:
+        random = np.random.default_rng(3)
+        centres = 20 * random.standard_normal((count // 50, 12))
+        noise = random.standard_normal((count, 12))
+        points = (centres[np.arange(count) % len(centres)] + noise).astype(np.float32)
+        vectors = table(spark, enumerate(points.tolist()), "vec_id long, vector array<float>")
+        index = VectorIndex.build(vectors, count, 10, sample_size=2048, cell_rows=16_000)
+        measured = index.calibrate(vectors, 200, 10, 0.95)
+        assert measured.recall >= 0.9 and len(index.sizes) > count**0.5 / 2
+        return measured.rows_scanned
+
+    assert scanned_per_query(80_000) <= 2 * scanned_per_query(20_000)
+
+
 def test_ties_among_many_copies_go_to_the_smallest_other_ids(spark):
     ids = [0] * 30 + [1] * 4 + list(range(2, 60))
     vectors = table(spark, [(vec_id, [1.0, 2.0]) for vec_id in ids], SCHEMA)
