@@ -67,14 +67,14 @@ def compact_stored_tables(
 ) -> DataFrame:
     """Bring the archives up to date, merge their small files, and describe each stored month.
 
-    ``files_after`` and ``bytes_after`` cover all that is left in storage. That includes superseded
+    Files and bytes, before and after, cover all that is in storage. That includes superseded
     files of earlier calls, which a job never deletes; the command 'show_old_copies' lists them.
     """
     target = Warehouse(spark, warehouse)
 
     def compacted(source: str, ledger: Ledger) -> DataFrame:
         table = update_archive(landing, target, ledger, source)
-        before = file_sizes(spark, table.folders())
+        before = file_sizes(spark, table.folders() + table.superseded())
         with ledger.step(f"archive_{source}", "compact") as step:
             step.row_count = compact(table, target_file_mb)
         left = free_old_copies(table, ledger, f"archive_{source}")

@@ -107,7 +107,7 @@ def _erase(warehouse: Warehouse, ledger: Ledger, source: str) -> None:
             old = reader.parquet(*[copy.folder for copy in left], recursiveFileLookup=True)
             if remaining := join_purged(old, warehouse, source, "left_semi").count():
                 step.status_code = FAILED
-                step.message = f"{remaining} purged rows are still to be removed. {describe(left)}"
+                step.message = f"{describe(left)}. {remaining} purged rows are still to be removed"
 
 
 def _remember(doomed: DataFrame, warehouse: Warehouse, source: str) -> None:

@@ -22,6 +22,11 @@ class Location:
         """The enclosing folder."""
         return Location(self.spark, self.path.rpartition("/")[0])
 
+    @property
+    def name(self) -> str:
+        """The last part of the path."""
+        return self.path.rpartition("/")[2]
+
     def exists(self) -> bool:
         """Whether anything is at this path."""
         return self._files.exists(self._hadoop_path)

@@ -42,6 +42,5 @@ def device_overview(spark: SparkSession, landing: str, warehouse: str | None = N
     overview = join_facets(active, [alerts], "uid")
     counts = [name for name, kind in overview.dtypes if kind == "bigint"]
 
-    table = Warehouse(spark, warehouse).table("marts.device_overview")
-    table.replace(overview.fillna(0, counts))
-    return table.read()
+    target, filled = Warehouse(spark, warehouse), overview.fillna(0, counts)
+    return target.replace_table("marts.device_overview", filled, "device_overview")

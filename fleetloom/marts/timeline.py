@@ -54,8 +54,8 @@ def device_timeline(spark: SparkSession, landing: str, warehouse: str | None = N
             "last_patch_id": F.expr("IF(kind = 'activity' AND label = 'patch', entry_id, NULL)")
         },
     )
-    table = Warehouse(spark, warehouse).table("marts.device_timeline")
-    table.replace(
-        timeline.select("uid", "seq", "site_uid", *_ORDER, "label", "open_alerts", "last_patch_id")
+    return Warehouse(spark, warehouse).replace_table(
+        "marts.device_timeline",
+        timeline.select("uid", "seq", "site_uid", *_ORDER, "label", "open_alerts", "last_patch_id"),
+        "device_timeline",
     )
-    return table.read()

@@ -21,6 +21,7 @@ def spread(documents: DataFrame) -> DataFrame:
     at scale, nothing is shuffled.
     """
     cores = documents.sparkSession.sparkContext.defaultParallelism
-    if documents.isStreaming or len(documents.inputFiles()) >= cores:
+    # The files are counted in the JVM, as fetching their names takes a call for each.
+    if documents.isStreaming or len(documents._jdf.inputFiles()) >= cores:
         return documents
     return documents.repartition(cores)

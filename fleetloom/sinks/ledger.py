@@ -12,7 +12,6 @@ from datetime import UTC, date, datetime
 from uuid import uuid4
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from fleetloom.functions.times import in_utc
 from fleetloom.location import Location
@@ -45,7 +44,8 @@ class Ledger:
     def __init__(self, location: Location, clock: datetime):
         self.clock = in_utc(clock)
         self._location = location
-        self._run = f"{self.clock:%Y%m%dT%H%M%S%f}"
+        self._day = f"{self.clock:%Y%m%d}"
+        self._run = f"{self._day}T{self.clock:%H%M%S%f}"
         self._loose = self._new_folder()
 
     @contextmanager
@@ -67,8 +67,8 @@ class Ledger:
 
     def read(self) -> DataFrame:
         """This run's entries so far, those of earlier attempts included."""
-        entries = read_entries(self._location, self.clock.date(), self.clock.date())
-        return entries.where(F.col("run_clock") == F.lit(self.clock))
+        attempts = self._location.matches(f"{self._run}-*", f"{self._day}/{self._run}-*")
+        return _entries_in(self._location, attempts)
 
     def roll_up(self) -> None:
         """Put the entries that this object has written into one Parquet file; no step may be open.
@@ -77,7 +77,7 @@ class Ledger:
         """
         loose, self._loose = self._loose, self._new_folder()
         if loose.exists():
-            target = self._location / f"{self.clock:%Y%m%d}" / loose.path.rpartition("/")[2]
+            target = self._location / self._day / loose.name
             loose.spark.read.json(loose.path, LEDGER_SCHEMA).coalesce(1).write.parquet(target.path)
             loose.remove()
 
@@ -91,11 +91,16 @@ class Ledger:
 
 def read_entries(location: Location, since: date = date.min, until: date = date.max) -> DataFrame:
     """The entries of the runs of these days, both included. No other day's file is opened."""
-    paths = [
-        (location / name).path
-        for name in location.names("[0-9]*")
-        if since <= date.fromisoformat(name[:8]) <= until
-    ]
+    folders = [one for one in location.names("[0-9]*") if since <= _day_of(one) <= until]
+    return _entries_in(location, folders)
+
+
+def _day_of(folder: str) -> date:
+    return date.fromisoformat(folder.partition("T")[0])
+
+
+def _entries_in(location: Location, folders: list[str]) -> DataFrame:
+    paths = [(location / folder).path for folder in folders]
 
     def of_type(file_type: str) -> DataFrame:
         options = {"recursiveFileLookup": True, "pathGlobFilter": f"*.{file_type}"}

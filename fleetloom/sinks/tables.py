@@ -177,12 +177,12 @@ class Table:
     def free_superseded(self) -> list[str]:
         """Delete the superseded folders that the running job wrote, and return the others."""
         unused = set(self.superseded())
-        for folder in self._own_writes:
-            if folder.path in unused:
+        # A write is listed after its own subfolders, so it is empty by the time they have all gone.
+        for folder in list(self._own_writes):
+            is_write = folder.parent.path == self.location.path
+            if folder.path in unused or (is_write and not folder.names("[^_.]*")):
                 folder.remove()
-        for write in self._own_writes:
-            if write.parent.path == self.location.path and not write.names("[^_.]*"):
-                write.remove()
+                self._own_writes.remove(folder)
         return self.superseded()
 
     def _folders_holding(self, version: dict, rows: DataFrame, keys: Sequence[str]) -> list[str]:

@@ -13,6 +13,7 @@ from fleetloom.session import materialize, shared_folder
 from fleetloom.sinks.indexed import IndexedTable
 from fleetloom.sinks.keyed import KEYS_FILE, KeyedTable
 from fleetloom.sinks.ledger import Ledger, read_entries
+from fleetloom.sinks.retention import free_old_copies
 from fleetloom.sinks.snapshots import Snapshots, Source
 from fleetloom.sinks.tables import Filing, Table
 from fleetloom.sinks.views import move_names
@@ -47,9 +48,18 @@ class Warehouse:
 
     def table_names(self) -> list[str]:
         """The names of all tables that have been written."""
-        found = (self.root / "tables").matches("*/*/versions")
+        found = (self.root / "tables").matches("*/[^_]*/versions")
         return [path.removesuffix("/versions").replace("/", ".") for path in found]
 
+    def replace_table(self, name: str, rows: DataFrame, job_name: str) -> DataFrame:
+        """Replace a table as a run of its own, which records its old copies; return the rows."""
+        table = self.table(name)
+        with self.run() as ledger:
+            with ledger.step(job_name, "replace_table") as step:
+                step.row_count = table.replace(rows)
+            free_old_copies(table, ledger, job_name)
+        return table.read()
+
     def snapshots(self, source: Source, file_type: str = "parquet") -> Snapshots:
         """The dated snapshots of ``source``."""
         return Snapshots(self.root / "snapshots", source, file_type)

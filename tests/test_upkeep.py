@@ -128,8 +128,8 @@ def test_a_purge_fails_while_an_earlier_calls_file_holds_its_rows_but_a_device_m
     [(job_name, message)] = rows(
         warehouse.ledger_entries().where("status_code = 500"), "job_name", "message"
     )
-    assert job_name == "archive_device_snapshots" and message.startswith("1 purged rows")
-    assert message.endswith(f"{copy.files} files, {copy.bytes} bytes")
+    assert job_name == "archive_device_snapshots"
+    assert f"{copy.files} files, {copy.bytes} bytes. 1 purged rows" in message
 
     landing.add("device_snapshots", device("gone", deleted=True), device("gone", 7))
     update_archive(landing.path, warehouse, warehouse.ledger(), "device_snapshots")
