@@ -37,11 +37,15 @@ class Location:
 
     def matches(self, *patterns: str) -> list[str]:
         """The paths below this folder that match each of the globs, relative to it."""
-        return [
-            "/".join(status.getPath().toString().split("/")[-1 - pattern.count("/") :])
-            for pattern in patterns
-            for status in self._glob(pattern)
-        ]
+        relative = []
+        for pattern in patterns:
+            if found := self._glob(pattern):
+                # Joined in the JVM, since fetching a path from there takes several calls.
+                paths = self._java("org.apache.hadoop.fs.FileUtil").stat2Paths(found)
+                listed = self._java("scala.runtime.ScalaRunTime").genericWrapArray(paths)
+                parts = (path.split("/") for path in listed.mkString("\0").split("\0"))
+                relative += ["/".join(path[-1 - pattern.count("/") :]) for path in parts]
+        return relative
 
     def size(self) -> tuple[int, int]:
         """The number and the bytes of all files below this folder."""

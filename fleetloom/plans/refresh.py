@@ -55,11 +55,11 @@ class Refresh:
                 try:
                     with ledger.failures(job.name, _WHOLE_JOB):
                         inputs = self._inputs_digest(job, landing, warehouse, finished)
-                        if is_done := inputs == earlier.get(job.name):
+                        if is_done := _state(job, warehouse, inputs) == earlier.get(job.name):
                             self._publish(job, warehouse)
                     if not is_done:
                         self._run_job(job, landing, warehouse, ledger, inputs)
-                    finished[job.name] = inputs
+                    finished[job.name] = _state(job, warehouse, inputs)
                 except Exception:
                     logger.exception("%s failed", job.name)
 
@@ -103,7 +103,7 @@ class Refresh:
                 rows = job.run(landing, warehouse, ledger, ledger.clock.date(), self.newest_only)
                 entry.row_count = rows.count()
             self._publish(job, warehouse)
-            entry.inputs = inputs
+            entry.inputs = _state(job, warehouse, inputs)
             if left := old_copies(warehouse.table(job.table)):
                 entry.message = describe(left)
 
@@ -127,7 +127,7 @@ def refresh_warehouse(
     """Run all staging jobs side by side, then the marts, and return one ledger row per job.
 
     ``clock`` names the run and gives the marts their as-of date. Starting again with the same clock
-    resumes: a finished job is skipped, unless its landed files or these options have changed. A
+    resumes: a finished job is skipped, unless its input files, table or options have changed. A
     failed job gets status 500, keeps its old table and holds back the marts that need it, while all
     others go on. ``only`` runs one job, with whatever it needs. ``restage`` names pulls to stage
     anew, for instance after a rule has changed. ``pulled_before`` leaves later pulls for another
@@ -142,6 +142,13 @@ def refresh_warehouse(
     return refresh.run(landing, Warehouse(spark, warehouse))
 
 
+def _state(job: StagingJob | Mart, warehouse: Warehouse, inputs: str) -> str:
+    """A job is finished only while its table is as it left it, and not lost or restored since."""
+    table = warehouse.table(job.table)
+    writes = [folder.rpartition("/")[2] for folder in table.folders()] if table.exists() else []
+    return sha256(repr([inputs, writes]).encode()).hexdigest()
+
+
 def _selected(only: str | None) -> tuple[Collection[StagingJob], Collection[Mart]]:
     if only is None:
         return STAGING_JOBS, MARTS

@@ -1,8 +1,9 @@
 """Merging the small files of a stored table without changing a row."""
 
 import json
+import re
 from collections.abc import Sequence
-from itertools import accumulate
+from itertools import accumulate, count
 from math import ceil
 
 from pyspark.sql import DataFrame, SparkSession
@@ -14,13 +15,14 @@ from fleetloom.sinks.tables import FILED, Table, filed_under, filing_value
 TARGET_FILE_MB = 128.0
 
 _COMPACTED = "compacted"
+_FOLDERS_PER_BUNDLE = 32
 
 
 def file_sizes(spark: SparkSession, folders: Sequence[str]) -> dict[str, tuple[int, int]]:
     """The number and the bytes of the data files in ``folders``, by what they are filed under."""
     files = spark.read.format("binaryFile").load(list(folders), recursiveFileLookup=True)
     sizes = files.groupBy(filing_value("path")).agg(F.count("*"), F.sum("length"))
-    return {value: (count, size) for value, count, size in sizes.collect()}
+    return {value: (number, size) for value, number, size in sizes.collect()}
 
 
 def compact(table: Table, target_file_mb: float = TARGET_FILE_MB) -> int:
@@ -54,6 +56,23 @@ def compact(table: Table, target_file_mb: float = TARGET_FILE_MB) -> int:
     return table.rearrange(chosen, dealt, _COMPACTED, _verify)
 
 
+def bundle_appends(table: Table) -> None:
+    """Keep the folders few in a table that has no filing and is appended to again and again.
+
+    Every 32 appends become one bundle, every 32 bundles a larger one, and so on. A row is thus
+    rewritten only a handful of times, however long the table lives.
+    """
+    for level in count():
+        label = f"-bundle{level}" if level else ""
+        alike = [one for one in table.folders() if re.search(f"/write-[0-9a-f]+{label}$", one)]
+        if len(alike) < _FOLDERS_PER_BUNDLE:
+            return
+        if not level:
+            # What the bundle before this one superseded has had time to lose its readers.
+            table.free_superseded()
+        table.rearrange(alike, lambda rows: rows.hint("rebalance"), f"bundle{level + 1}", _verify)
+
+
 def _verify(old: DataFrame, new: DataFrame) -> None:
     row = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
     digest = [F.count("*"), F.sum(F.xxhash64(row).cast("decimal(38, 0)"))]

@@ -16,12 +16,11 @@ from pyspark.sql import functions as F
 
 from fleetloom.location import Location
 from fleetloom.session import materialize, materialize_with_totals
+from fleetloom.sinks.compaction import bundle_appends
 from fleetloom.sinks.tables import Table
 from fleetloom.sources.arrivals import list_files, pulls_by_file, read_files
 from fleetloom.sources.landing import of_pulls, read_landed
 
-_MAX_FOLDERS = 32
-
 # Per file and pull, ``stamp`` is that of the file as it is now and ``consumed`` the one it had.
 _IS_UNSEEN = "stamp IS NOT NULL AND NOT stamp <=> consumed"
 _IS_EXPIRED = "consumed IS NOT NULL AND is_gone"
@@ -70,11 +69,8 @@ class Arrivals:
             "pull",
             f"IF({is_taken}, {edition}L, NULL) AS edition",
         )
-        manifest = self.manifest
-        if manifest.exists() and len(manifest.folders()) >= _MAX_FOLDERS:
-            manifest.replace(manifest.read().union(rows).hint("rebalance"))
-        else:
-            manifest.append(rows)
+        self.manifest.append(rows)
+        bundle_appends(self.manifest)
 
 
 def find_arrivals(

@@ -1,17 +1,17 @@
 """Lasting SQL names for stored tables.
 
-A name is a view in Spark's catalog over the table's current folders, so no row is copied. The table
-remembers its names, and every commit moves them on in one step, before any old copy is freed.
+A name is a view in Spark's catalog over the table's current folders, so no row is copied. The
+warehouse remembers the names, and every commit moves them on at once, before any old copy is freed.
 """
 
 from urllib.parse import quote, unquote
 
 from pyspark.sql.types import StructType
 
+from fleetloom.location import Location
 from fleetloom.sinks.keyed import CHANGE, REMOVED, KeyedTable
 from fleetloom.sinks.tables import Table
 
-_NAMES = "names"
 _SUFFIX = ".view"
 
 
@@ -19,12 +19,12 @@ def add_name(table: Table, name: str) -> None:
     """From now on, keep the view ``name`` on the table's current rows."""
     _show(table, [name])
     if name not in names_of(table):
-        (table.location / _NAMES / f"{quote(name, safe='')}{_SUFFIX}").create_text("")
+        (_names_folder(table) / f"{quote(name, safe='')}{_SUFFIX}").create_text("")
 
 
 def names_of(table: Table) -> list[str]:
     """The names that the table has been given."""
-    files = table.location.names(f"{_NAMES}/*{_SUFFIX}")
+    files = _names_folder(table).names(f"*{_SUFFIX}")
     return [unquote(file.removesuffix(_SUFFIX)) for file in files]
 
 
@@ -34,6 +34,11 @@ def move_names(table: Table) -> None:
         _show(table, names)
 
 
+def _names_folder(table: Table) -> Location:
+    """Beside the table's own folder, so that a lost table has its names again once restored."""
+    return table.location.parent / "_names" / table.location.name
+
+
 def _show(table: Table, names: list[str]) -> None:
     spark, query = table.location.spark, _current_rows(table)
     for name in names:

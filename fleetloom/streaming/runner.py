@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter
 
+from fleetloom.sinks.compaction import bundle_appends
 from fleetloom.sinks.keyed import KeyedTable
 from fleetloom.sinks.tables import Table
 from fleetloom.sinks.warehouse import Warehouse
@@ -109,6 +110,7 @@ def append_once(table: Table, rows: DataFrame, batch_id: int) -> None:
     """``Table.append``, unless this batch was already committed before a stop."""
     if _is_due(table, batch_id, rows):
         table.append(rows, {"batch": batch_id})
+        bundle_appends(table)
 
 
 def upsert_once(

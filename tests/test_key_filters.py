@@ -1,14 +1,17 @@
 """Bloom filters, and the tables that look keys up through them."""
 
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
 
 from fleetloom.operators.bloom import KEYS_PER_BLOCK, bloom_filters, groups_that_may_hold
 from fleetloom.session import materialize
+from fleetloom.sinks import compaction
 from fleetloom.sinks.compaction import compact
 from fleetloom.sinks.tables import Filing
+from fleetloom.streaming.repeats import appending_new_events
 from tests.support.faults import spoil
 from tests.support.landing import rows
 
@@ -65,3 +68,14 @@ def test_keys_are_found_after_an_empty_write_a_wider_type_and_compacting(spark,
     compact(table)
     assert rows(table.unseen(spark.range(4), ["id"])) == [(3,)]
     assert rows(table.read()) == [(0,), (1,), (2,)]
+
+
+def test_batches_are_bundled_level_by_level_and_their_ids_stay_known(spark, warehouse):
+    table, folders = warehouse.indexed_table("test.events"), []
+    with patch.object(compaction, "_FOLDERS_PER_BUNDLE", 2):
+        for batch in (0, 1, 1, 2, 3, 4):
+            events = spark.range(batch + 1).withColumn("pulled_at", F.lit(batch))
+            appending_new_events(table)(events, batch)
+            folders.append(len(table.folders()))
+    assert folders == [1, 1, 1, 2, 1, 2]
+    assert rows(table.read()) == [(number, number) for number in range(5)]

@@ -11,7 +11,7 @@ from fleetloom.cli import show_snapshots
 from fleetloom.history.archives import update_archive
 from fleetloom.location import Location
 from fleetloom.plans.refresh import refresh_warehouse
-from fleetloom.sinks import manifest
+from fleetloom.sinks import compaction
 from fleetloom.sinks.tables import Table
 from fleetloom.sources import arrivals
 from fleetloom.staging.accounts import ACCOUNT, stage_account
@@ -77,7 +77,7 @@ def test_files_with_odd_names_are_read_by_name_or_not_and_a_long_manifest_is_mer
     landing, warehouse, run, most_named
 ):
     with patch.object(arrivals, "MAX_NAMED_FILES", most_named):
-        with patch.object(manifest, "_MAX_FOLDERS", 1):
+        with patch.object(compaction, "_FOLDERS_PER_BUNDLE", 2):
             for day in range(2):
                 for name in ("a [1]", "b{%20}*"):
                     file = landing.add("account_pages", page({"name": name}, day))

@@ -1,10 +1,12 @@
 """Restoring staging tables from their snapshots. The damage is made up for the tests."""
 
+import shutil
 from pathlib import Path
 
 import pytest
 
 from fleetloom.location import Location
+from fleetloom.plans.refresh import refresh_warehouse
 from fleetloom.plans.restore import restore_staging_tables
 from fleetloom.staging.accounts import ACCOUNT, stage_account
 from fleetloom.staging.devices import DEVICES
@@ -59,6 +61,18 @@ def test_missing_tables_get_their_usual_layout_and_landed_devices_win_a_tie(
     assert rows(devices, "page_id", "source_subject") == [(None, "devices")]
 
 
+def test_a_lost_tables_name_shows_the_restored_rows_until_the_same_refresh_runs_again(
+    spark, landing, warehouse, run
+):
+    landing.add("account_pages", page({"uid": "old"}), page({"uid": "new"}, 1))
+    run(refresh_warehouse, only="stage_account", publish=True)
+    shutil.rmtree(warehouse.table("staging.account").location.path)
+    run(restore_staging_tables, restore_time=at(), jobs=["stage_account"], snapshot_first=False)
+    assert rows(spark.table("staging.account"), "uid") == [("old",)]
+    run(refresh_warehouse, only="stage_account")
+    assert rows(spark.table("staging.account"), "uid") == [("new",)]
+
+
 def test_a_job_without_snapshots_cannot_be_asked_for(run):
     with pytest.raises(ValueError, match="stage_os_lifecycle; choose from stage_account"):
         run(restore_staging_tables, jobs=["stage_os_lifecycle"])
