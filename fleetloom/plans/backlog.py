@@ -61,6 +61,10 @@ class Backlog:
         draft = self.draft(rows, record_key)
         self.snapshots.publish(draft, self.receipts(draft))
 
+    def is_shared(self, second: int | None) -> bool:
+        """Whether several pulls were made within this second, and so share one snapshot."""
+        return len(_within(self.arrivals.leading | self.arrivals.known, [second])) > 1
+
     def _record_files(self) -> None:
         if self.due:
             self.arrivals.record(_within(self.arrivals.leading, self.due), self.edition)

@@ -38,7 +38,13 @@ class Mart:
         return f"marts.{self.dataset}"
 
     def run(
-        self, landing: str, warehouse: Warehouse, ledger: Ledger, as_of: date, newest_only: bool
+        self,
+        landing: str,
+        warehouse: Warehouse,
+        ledger: Ledger,
+        as_of: date,
+        newest_only: bool = False,
+        progress: Mapping | None = None,
     ) -> DataFrame:
         """Replace the table, from all landed pulls or from each input's newest alone."""
         with ledger.step(self.name, "replace_table") as step:
@@ -46,7 +52,7 @@ class Mart:
             inputs = [staged_rows(job, landing, warehouse, newest_only) for job in self.inputs]
             rows = self.transform(*inputs, as_of=as_of)
             labelled = rows.toDF(*[self.labels.get(name, name) for name in rows.columns])
-            step.row_count = table.replace(labelled)
+            step.row_count = table.replace(labelled, progress)
         free_old_copies(table, ledger, self.name)
         return table.read().toDF(*rows.columns)
 

@@ -13,7 +13,7 @@ from fleetloom.sinks.ledger import Ledger
 from fleetloom.sinks.retention import free_old_copies
 from fleetloom.sinks.snapshots import LINEAGE_COLUMNS, Draft, Source
 from fleetloom.sinks.warehouse import Warehouse
-from fleetloom.sources.landing import read_landed
+from fleetloom.sources.landing import of_pulls, pull_times, read_landed
 from fleetloom.sources.schemas import LANDED_SCHEMAS
 
 
@@ -208,4 +208,6 @@ class SnapshotJob(StagingJob):
             rows = snapshots.read_draft(draft, newest)
         else:
             rows = snapshots.read_for_merge(draft.schema, [newest])
+        if backlog.is_shared(newest):
+            rows = of_pulls(rows, pull_times(rows)[-1:])
         return table.prepare_replace(rows.withColumnsRenamed(dict(self.table_renames)), wanted)

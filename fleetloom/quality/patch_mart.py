@@ -10,6 +10,7 @@ from fleetloom.marts.patch_events import LABELS, PATCH_EVENT_MART
 from fleetloom.operators.joins import skew_join
 from fleetloom.plans.marts import staged_rows
 from fleetloom.sinks.warehouse import Warehouse
+from fleetloom.sources.arrivals import listing_digest
 from fleetloom.sources.landing import read_landed
 from fleetloom.staging.activity import with_activity_date
 
@@ -29,14 +30,16 @@ def reconcile_patch_mart(
 
     The ``outcome`` is the first step that lost it: 'undated', 'late' for every pull's lookback,
     'no_device_uid', 'unknown_device', or 'no_lifecycle_row' for the device's build; else 'kept'.
-    The stored mart is audited as it is, so run this right after a refresh. It is built first only
-    if the warehouse has none.
+    A mart that another job has stored is audited as it is, so run this right after a refresh.
+    Without one, this job builds the mart, and builds it again whenever the landed files change.
     """
     target = Warehouse(spark, warehouse)
     table = target.table(PATCH_EVENT_MART.table)
-    if not table.exists():
+    feeds = [feed for job in PATCH_EVENT_MART.inputs for feed in job.inputs]
+    basis = {"landed": listing_digest(spark, landing, feeds)}
+    if not table.exists() or table.progress() not in ({}, basis):
         with target.run() as ledger:
-            PATCH_EVENT_MART.run(landing, target, ledger, as_of, newest_only=False)
+            PATCH_EVENT_MART.run(landing, target, ledger, as_of, progress=basis)
     staged, devices = (staged_rows(job, landing, target) for job in PATCH_EVENT_MART.inputs[:2])
     logs = read_landed(spark, landing, "activity_logs")
     mart = table.read().withColumnRenamed(LABELS["activity_id"], "activity_id")

@@ -12,9 +12,10 @@ from fleetloom.marts.patch_events import mart_patch_events
 from fleetloom.marts.sql_file import mart_from_sql_file
 from fleetloom.plans.marts import Mart
 from fleetloom.plans.refresh import refresh_warehouse
+from fleetloom.quality.patch_mart import reconcile_patch_mart
 from fleetloom.staging.devices import stage_devices
 from tests.support.faults import Stopped, failing, files_below
-from tests.support.landing import at, device, event, feed, millis, page, rows
+from tests.support.landing import at, device, event, feed, millis, page, rows, seconds
 
 
 @pytest.fixture(autouse=True)
@@ -78,6 +79,32 @@ def test_patch_events_fan_out_over_editions_and_come_back_slowest_first(warehous
     }
 
 
+def test_every_patch_event_is_accounted_for_in_the_mart_as_it_is_stored(landing, warehouse, run):
+    assert set(rows(run(reconcile_patch_mart).drop("activity_id"))) == {("known", 1, 3, "kept")}
+    landing.add("device_pages", page({"devices": [{"uid": "other"}]}, page_no=1))
+    landing.add(
+        "activity_logs",
+        event("a", 9, {"device.uid": "of a late copy"}, date_s=seconds()),
+        event("b", 1, {"device.uid": "other"}),
+        event("c", 1, {"device.uid": "Known"}),
+        event("d", details='{"device.uid": "known"'),
+        event("e", 9, date_s=seconds()),
+        event("f", date_s=millis()),
+        event("no patch", category="job"),
+    )
+    assert rows(run(reconcile_patch_mart)) == [
+        ("a", "known", 1, 3, "kept"),
+        ("b", "other", 2, 0, "no_lifecycle_row"),
+        ("c", "Known", 0, 0, "unknown_device"),
+        ("d", None, 0, 0, "no_device_uid"),
+        ("e", None, 0, 0, "late"),
+        ("f", None, 0, 0, "undated"),
+    ]
+    mart = warehouse.table("marts.patch_events")
+    mart.replace(mart.read().limit(1))
+    assert rows(run(reconcile_patch_mart).where("outcome = 'kept'"), "mart_rows") == [(1,)]
+
+
 def test_the_bundled_sql_mart(warehouse, run):
     run(mart_from_sql_file, as_of=date(2026, 1, 1))
     stored = warehouse.table("marts.client_patch_compliance").read()

@@ -59,6 +59,13 @@ def test_pulls_get_snapshots_and_the_table_holds_the_newest(landing, warehouse,
     ]
 
 
+def test_of_two_pulls_within_a_second_the_table_holds_the_later(landing, warehouse, run):
+    later = page({"name": "later"}, pulled_at=at(milliseconds=1))
+    landing.add("account_pages", page({"name": "earlier"}), later)
+    assert run(stage_account).count() == 2
+    assert rows(warehouse.table("staging.account").read(), "name") == [("later",)]
+
+
 def test_a_later_run_stages_only_what_is_new(landing, warehouse, run):
     landing.add("account_pages", page({"name": "newest"}, 5), page("{", 6))
     run(stage_account)

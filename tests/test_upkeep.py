@@ -1,6 +1,7 @@
 """Compacting and purging the archives, and keeping the current fleet published."""
 
 import os
+from functools import partial
 from pathlib import Path
 
 import pytest
@@ -13,8 +14,10 @@ from fleetloom.history.archives import (
 )
 from fleetloom.history.purge import LOG, purge_offboarded_devices
 from fleetloom.marts.current_fleet import PUBLISHED, publish_current_fleet
-from fleetloom.sinks.retention import old_copies
+from fleetloom.session import concurrently
+from fleetloom.sinks.retention import describe, old_copies
 from fleetloom.sinks.tables import Table
+from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.sources.landing import read_landed
 from tests.support.compare import differences, expected_rows
 from tests.support.faults import Stopped, failing, files_below
@@ -136,6 +139,29 @@ def test_a_purge_fails_while_an_earlier_calls_file_holds_its_rows_but_a_device_m
     assert rows(table.read(), "uid", "pulled_at") == [("gone", at(7)), ("kept", at(0))]
 
 
+def test_five_separate_calls_give_fresh_results_and_report_old_copies(spark, landing, tmp_path):
+    tables = {
+        compact_stored_tables: "archive.device_snapshots",
+        purge_offboarded_devices: "archive.device_snapshots",
+        publish_current_fleet: PUBLISHED,
+    }
+
+    def call(job):
+        return job(spark, landing.path, str(tmp_path / job.__name__))
+
+    for day in range(5):
+        fleet = [device(f"pc {n}", day, id=n, deleted=n == day) for n in range(day, 9)]
+        landing.add("device_snapshots", *fleet)
+        months, *results = concurrently(spark, *[partial(call, job) for job in tables])
+    assert rows(months, "row_count", "files_before", "files_after") == [(35, 5, 5)]
+    for job, result in zip(list(tables)[1:], results):
+        assert differences(result.toArrow(), expected_rows(job.__name__, landing.path)) == ""
+    for job, table in tables.items():
+        warehouse = Warehouse(spark, str(tmp_path / job.__name__))
+        told = [message for (message,) in rows(warehouse.ledger_entries(), "message")]
+        assert describe(old_copies(warehouse.table(table))) in told
+
+
 @pytest.mark.parametrize(
     ("corrected", "in_place", "shown"),
     [({"devices": [{"uid": "x"}]}, False, "x"), ('{"devices": [', True, "archived")],
