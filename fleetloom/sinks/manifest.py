@@ -1,7 +1,7 @@
 """The manifest of the landed files that a job has consumed, and what has arrived since.
 
 It is a Parquet table with a row per file and pull, which a run joins with the landing folder's
-listing. Only the pulls and the names of the files to read reach the driver, so neither its work nor
+listing. Only the pulls and a bounded number of file names reach the driver, so neither its work nor
 any plan grows with the files that were consumed before.
 
 A run adds its rows before it commits its output, under a new *edition*. They count as consumed only
@@ -115,11 +115,12 @@ def _compared(recorded: DataFrame, landing: str, feeds: Sequence[str]) -> DataFr
     opened = unknown.join(contents, "path", "left").withColumn("is_new", F.lit(True))
     return (
         recorded.unionByName(opened, allowMissingColumns=True)
-        .join(listed.selectExpr("path", "stamp AS listed"), "path", "left")
+        .join(listed.selectExpr("path", "stamp AS listed", "modified AS listed_at"), "path", "left")
         .groupBy("feed", "path", "pull")
         .agg(
             F.expr("max(IF(stamp = listed, stamp, NULL)) AS stamp"),
             F.expr("max_by(stamp, IF(is_consumed, edition, NULL)) AS consumed"),
+            F.expr("max(listed_at) AS modified"),
             F.expr("bool_and(listed IS NULL) AS is_gone"),
             F.expr("bool_or(is_new IS TRUE) AS is_new"),
         )

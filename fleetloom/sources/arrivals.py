@@ -12,19 +12,21 @@ from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.sources.landing import read_landed
 from fleetloom.sources.schemas import LANDED_SCHEMAS
 
-MAX_NAMED_FILES = 20_000
+# Spark looks each named file up in a task of its own, which pays off only for a few.
+MAX_NAMED_FILES = 256
 
 _PATH = "_metadata.file_path AS path"
 _STAMP = "xxhash64(_metadata.file_size, _metadata.file_modification_time) AS stamp"
+_MODIFIED = "unix_millis(_metadata.file_modification_time)"
 _PULL = "unix_micros(pulled_at) AS pull"
 
 
 def list_files(spark: SparkSession, landing: str, feeds: Iterable[str]) -> DataFrame:
-    """Each file's ``feed``, ``path`` and a ``stamp`` of its size and time. No file is opened."""
+    """Each file's ``feed``, ``path``, time ``modified``, and a ``stamp`` of that and its size."""
 
     def listed(feed: str) -> DataFrame:
         files = spark.read.load(f"{landing}/{feed}.parquet", "binaryFile", recursiveFileLookup=True)
-        return files.selectExpr(f"'{feed}' AS feed", _PATH, _STAMP)
+        return files.selectExpr(f"'{feed}' AS feed", _PATH, _STAMP, f"{_MODIFIED} AS modified")
 
     return reduce(DataFrame.union, map(listed, feeds))
 
@@ -36,7 +38,7 @@ def listing_digest(spark: SparkSession, landing: str, feeds: Iterable[str]) -> i
 
 
 def pulls_by_file(feeds: Sequence[str], landed: Sequence[DataFrame]) -> DataFrame:
-    """Like ``list_files`` with a row per ``pull`` that a file holds, in epoch microseconds."""
+    """Each file's ``feed``, ``path`` and ``stamp`` with each ``pull`` in it, in microseconds."""
     parts = [
         rows.selectExpr(f"'{feed}' AS feed", _PATH, _STAMP, _PULL)
         for feed, rows in zip(feeds, landed)
@@ -45,14 +47,17 @@ def pulls_by_file(feeds: Sequence[str], landed: Sequence[DataFrame]) -> DataFram
 
 
 def read_files(landing: str, feeds: Sequence[str], files: DataFrame) -> list[DataFrame]:
-    """Each feed, narrowed to ``files`` unless those are too many to name; callers still filter."""
+    """Each feed, narrowed to ``files`` or, if those are many, to all files of their period."""
     spark = files.sparkSession
     named = files.select("feed", "path").distinct().limit(MAX_NAMED_FILES + 1).collect()
+    if len(named) > MAX_NAMED_FILES:
+        first, last = files.agg(F.min("modified"), F.max("modified")).first()
+        is_in_period = f"{_MODIFIED} >= {first} AND {_MODIFIED} <= {last}"
+        return [read_landed(spark, landing, feed).where(is_in_period) for feed in feeds]
 
     def narrowed(feed: str) -> DataFrame:
         paths = [path for owner, path in named if owner == feed]
-        is_one_file = len(paths) == 1 and paths[0].endswith(f"/{feed}.parquet")
-        if len(named) > MAX_NAMED_FILES or is_one_file:
+        if len(paths) == 1 and paths[0].endswith(f"/{feed}.parquet"):
             return read_landed(spark, landing, feed)
         literal = [re.sub(r"[][{}*?\\]", r"\\\g<0>", unquote(path)) for path in paths]
         base = {"basePath": f"{landing}/{feed}.parquet"} if paths else {}

@@ -90,6 +90,21 @@ def test_files_with_odd_names_are_read_by_name_or_not_and_a_long_manifest_is_mer
     assert files_below(f"{warehouse.root.path}/snapshots") == stored
 
 
+def test_many_new_files_are_read_without_opening_older_ones(landing, warehouse):
+    def load() -> int:
+        table = update_archive(landing.path, warehouse, warehouse.ledger(), "activity_logs")
+        return table.read().count()
+
+    next(Path(landing.path, "activity_logs.parquet").iterdir()).unlink()
+    old = landing.add("activity_logs", event("old"))
+    load()
+    spoil(old)
+    for name in "ab":
+        landing.add("activity_logs", event(name, 1))
+    with patch.object(arrivals, "MAX_NAMED_FILES", 1):
+        assert load() == 3
+
+
 def test_a_lost_manifest_loses_no_row_of_an_expired_file(landing, warehouse, run):
     expiring = landing.add("account_pages", page({"name": "expired"}))
     landing.add("account_pages", page({"name": "present"}))
