@@ -49,7 +49,7 @@ def pending_runs(
         is_consumed = " AND ".join([f"edition <= {committed}", *tests])
         return recorded.withColumn("is_consumed", F.expr(is_consumed))
 
-    manifest = table.location.parent / "_manifests" / table.location.name
+    manifest = table.location.parent / "_manifests" / f"{table.location.name}.files"
     arrivals = find_arrivals(manifest, landing, feeds, mark_consumed)
     pulls, edition = sorted(arrivals.unseen), max(arrivals.manifest.version(), committed) + 1
     if not pulls and table.exists():
