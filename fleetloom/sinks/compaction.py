@@ -44,6 +44,9 @@ def compact(table: Table, target_file_mb: float = TARGET_FILE_MB) -> int:
 
     def dealt(rows: DataFrame) -> DataFrame:
         """One task for each wanted file."""
+        if isinstance(table, KeyedTable):
+            keys = table.keys()
+            return rows.repartitionByRange(sum(wanted.values()), *keys).sortWithinPartitions(*keys)
         tasks = dict(zip(wanted, zip(accumulate(wanted.values(), initial=0), wanted.values())))
         value = filing_value("_metadata.file_path")
         own = F.from_json(F.lit(json.dumps(tasks)), "map<string, array<int>>")[value]

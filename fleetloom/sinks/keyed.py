@@ -3,6 +3,7 @@
 The first folder is the *base*. Each later write appends its changes as a *delta*, and reading lets
 every key's newest change win. Deltas are folded together once enough have piled up, and into the
 base once they outweigh it. So a row is rewritten only when the folder that holds it doubles.
+Files are sorted by key, so that the rows of a few keys can be read without the rest.
 """
 
 import json
@@ -13,6 +14,8 @@ from pyspark.sql import functions as F
 
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
+from fleetloom.operators.lookup import SMALL_PAGES, rows_with_values
+from fleetloom.session import materialize_with_totals
 from fleetloom.sinks.tables import Table, folders_of
 
 KEYS_FILE = "keys.json"
@@ -20,12 +23,15 @@ CHANGE = "_change"
 REMOVED = "_removed"
 
 _FOLDERS_PER_FOLD = 8
+_ROWS_FOR_ONE_TASK = 50_000
 _SIZES = "folder_rows"
 
 
 class KeyedTable(Table):
     """A table that changes by ``upsert`` alone. Null is a key value like any other."""
 
+    _file_options = SMALL_PAGES
+
     def keys(self) -> list[str]:
         """The columns that name a row."""
         return json.loads((self.location / KEYS_FILE).read_text())
@@ -33,9 +39,14 @@ class KeyedTable(Table):
     def read(self) -> DataFrame:
         """The current rows. While the deltas' keys are few, the base is not shuffled."""
         version = self._committed()
-        return self._resolved(version, folders_of(version)).where(~F.col(REMOVED)).drop(
-            CHANGE, REMOVED
-        )
+        return _unmarked(self._resolved(version, folders_of(version)))
+
+    def look_up(self, wanted: DataFrame) -> DataFrame:
+        """The current rows whose first key column has a value that ``wanted`` has there too."""
+        version, keys = self._committed(), self.keys()
+        stored, count = self._read(version, folders_of(version)), sum(version["progress"][_SIZES])
+        found = rows_with_values(stored, count, wanted.select(keys[0]))
+        return _unmarked(latest(found, keys, [CHANGE]))
 
     def upsert(
         self,
@@ -51,7 +62,10 @@ class KeyedTable(Table):
         self._declare(list(keys))
         version = self._current()
         marks = {CHANGE: F.lit(self.version() + 1), REMOVED: F.expr(f"({removed}) IS TRUE")}
-        count = self._add(version, rows.withColumns(marks), len(folders_of(version)), progress)
+        delta = rows.withColumns(marks)
+        if version:
+            delta = self._read(version, []).unionByName(delta, allowMissingColumns=True)
+        count = self._add(version, _sorted_once(delta, keys), len(folders_of(version)), progress)
         if newest := _due_for_folding(self.progress()[_SIZES]):
             # What the fold before this one superseded has had time to lose its readers.
             self.free_superseded()
@@ -68,7 +82,7 @@ class KeyedTable(Table):
         rows = self._resolved(version, folders[untouched:])
         # A removal must stay for as long as an older folder may hold its key.
         rows = rows if untouched else rows.where(~F.col(REMOVED))
-        return self._add(version, rows, untouched, version["progress"])
+        return self._add(version, rows.orderBy(*self.keys()), untouched, version["progress"])
 
     def _resolved(self, version: dict, folders: Sequence[str]) -> DataFrame:
         rows = self._read(version, folders[:1])
@@ -81,9 +95,7 @@ class KeyedTable(Table):
 
     def _add(self, version: dict, rows: DataFrame, after: int, progress: Mapping | None) -> int:
         """Commit ``rows`` as the folder that follows the first ``after`` folders."""
-        if version:
-            rows = self._read(version, []).unionByName(rows, allowMissingColumns=True)
-        written, count = self._store(rows.hint("rebalance"), [], even_if_empty=not after)
+        written, count = self._store(rows, [], even_if_empty=not after)
         sizes = version.get("progress", {}).get(_SIZES, [])[:after] + [count] * len(written)
         kept = folders_of(version)[:after]
         self._commit(version, rows.schema, kept, written, {**(progress or {}), _SIZES: sizes})
@@ -101,6 +113,18 @@ class KeyedTable(Table):
         raise TypeError(f"The table at {self.location.path} changes only by upsert")
 
 
+def _sorted_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """``rows`` in key order. A sort samples its input first, which would compute a batch twice."""
+    rows, totals = materialize_with_totals(rows, count="count(*)")
+    if totals["count"] <= _ROWS_FOR_ONE_TASK:
+        return rows.coalesce(1).sortWithinPartitions(*keys)
+    return rows.orderBy(*keys)
+
+
+def _unmarked(changes: DataFrame) -> DataFrame:
+    return changes.where(~F.col(REMOVED)).drop(CHANGE, REMOVED)
+
+
 def _due_for_folding(sizes: Sequence[int]) -> int:
     """How many of the newest folders to fold: all from the first that the later ones outweigh."""
     if len(sizes) > 2 and sum(sizes[1:]) >= 2 * sizes[0]:

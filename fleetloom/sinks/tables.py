@@ -48,6 +48,8 @@ class Table:
     number. It is committed together with the rows, which is what makes replays harmless.
     """
 
+    _file_options: Mapping[str, str] | None = None
+
     def __init__(
         self,
         location: Location,
@@ -230,7 +232,7 @@ class Table:
     ) -> tuple[list[str], int]:
         name = f"write-{uuid4().hex}{label}"
         target = self.location / name
-        count = write_counted(rows, target, split_by)
+        count = write_counted(rows, target, split_by, options=self._file_options)
         if not count and (split_by or not even_if_empty):
             target.remove()
             return [], 0

@@ -5,14 +5,51 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from fleetloom.operators.lookup import ROWS_PER_PAGE
 from fleetloom.sinks.compaction import compact
 from fleetloom.sinks.keyed import KeyedTable
-from tests.support.faults import Stopped, failing, files_below, rows_below
+from tests.support.faults import Stopped, failing, files_below, rows_below, session_settings
 from tests.support.landing import rows
 
 CHANGES = "key int, value int"
 
 
+def looked_up(table: KeyedTable, sites: list[str | None]) -> tuple[set[int], int]:
+    """The ids stored under ``sites``, and how many rows were read from the files to find them."""
+    spark = table.location.spark
+    with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
+        found = table.look_up(spark.createDataFrame(zip(sites), "site string"))
+        ids = {row.id for row in found.collect()}
+        scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    return ids, scan.metrics().apply("numOutputRows").value()
+
+
+@pytest.mark.parametrize("size", [30_000, 300_000])
+def test_a_look_up_reads_a_few_pages_whatever_the_size_of_the_table(spark, warehouse, size):
+    table, keys = warehouse.keyed_table("test.alerts"), ["site", "id"]
+    alerts = spark.range(size).selectExpr("reverse(string(nullif(id DIV 10, 0))) AS site", "id")
+    table.upsert(alerts, keys)
+    table.upsert(alerts.where("id IN (0, 1, 70, 71)"), keys, removed="id % 2 = 0")
+    numbers = range(0, 105, 7)
+    sites = [str(number)[::-1] if number else None for number in numbers] + ["absent"]
+    expected = {10 * number + place for number in numbers for place in range(10)} - {0, 70}
+    for _ in ("with a delta", "compacted"):
+        ids, read = looked_up(table, sites)
+        # A site's rows may lie on both sides of a page's edge.
+        assert ids == expected and len(ids) <= read <= 2 * ROWS_PER_PAGE * len(sites)
+        compact(table)
+
+
+def test_values_that_cannot_be_spelled_out_are_found_by_a_join(spark, warehouse):
+    # One key is made up of broken UTF-8 for the test.
+    site = "CASE id WHEN 0 THEN NULL WHEN 1 THEN string(X'FF') ELSE string(id) END AS site"
+    table, alerts = warehouse.keyed_table("test.alerts"), spark.range(3000).selectExpr(site, "id")
+    table.upsert(alerts, ["site"])
+    for count in (0, 2, 1000):
+        found = table.look_up(alerts.where(F.col("id") < count))
+        assert rows(found, "id") == [(number,) for number in range(count)]
+
+
 def test_any_series_of_changes_reads_like_a_dictionary(spark, warehouse):
     random, table = Random(1), warehouse.keyed_table("test.values")
     expected = {key: 0 for key in [None, *range(39)]}
