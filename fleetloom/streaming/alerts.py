@@ -12,6 +12,7 @@ from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, upsert_once
 from fleetloom.streaming.state import latest_so_far
 
 _ALERT = ["alert_uid"]
+_ALERT_AT_SITE = ["site_uid", "alert_uid"]
 _GROUP = ["site_uid", "priority"]
 _IS_OPEN = "feed = 'open'"
 
@@ -22,8 +23,9 @@ def stream_open_alerts(
     """Keep a count of the open alerts per client and priority in 'live.open_alerts'.
 
     The stream's state remembers every alert's latest copy, so that an older one that arrives late
-    cannot reopen it. The open ones are kept in 'live.alerts'. A batch writes only its own alerts,
-    and counts again only the groups that they enter or leave.
+    cannot reopen it, and the sites that have listed it. The open ones are kept in 'live.alerts' by
+    site. A batch looks up the sites of its own alerts, writes only those alerts, and counts again
+    only the groups that they enter or leave.
     """
     job = StreamJob("open_alerts", Warehouse(spark, warehouse), pace)
     still_open = job.warehouse.keyed_table("live.alerts")
@@ -33,21 +35,26 @@ def stream_open_alerts(
         .select(*_ALERT, *COPY_ORDER, *_GROUP, "muted", "raised_at")
         .replace(MISSING, None, "priority")
     )
+    # Within a struct, a missing site is collected too.
+    sites = F.collect_set(F.struct("site_uid"))
 
     def update(batch: DataFrame, batch_id: int) -> None:
         changes = materialize(batch)
-        before = still_open.read() if still_open.exists() else changes.limit(0)
+        opened = changes.where(_IS_OPEN).drop("sites")
+        before = opened.limit(0)
+        if still_open.exists():
+            before = materialize(still_open.look_up(changes.select(F.inline("sites"))))
         changed = broadcast_if_small(changes.select(*_ALERT))
-        replaced = materialize(skew_join(before, changed, _ALERT, "left_semi"))
+        replaced = skew_join(before, changed, _ALERT, "left_semi")
         unchanged = skew_join(before, changed, _ALERT, "left_anti")
-        opened = changes.where(_IS_OPEN)
-        closed = skew_join(changes.where(f"NOT {_IS_OPEN}"), replaced, _ALERT, "left_semi")
+        gone = skew_join(replaced, opened, _ALERT_AT_SITE, "left_anti", match_nulls=True)
+        delta = opened.unionByName(gone.select(*_ALERT_AT_SITE), allowMissingColumns=True)
         # The counts go first, since a replay can work them out only from the alerts as they were.
         recounted = _recounted(unchanged, opened, replaced)
         upsert_once(counts, recounted, batch_id, _GROUP, removed="open_alerts = 0")
-        upsert_once(still_open, opened.union(closed), batch_id, _ALERT, removed=f"NOT {_IS_OPEN}")
+        upsert_once(still_open, delta, batch_id, _ALERT_AT_SITE, removed="feed IS NULL")
 
-    return job.maintain(counts, latest_so_far(copies, "alert_uid", COPY_ORDER), update)
+    return job.maintain(counts, latest_so_far(copies, "alert_uid", COPY_ORDER, sites=sites), update)
 
 
 def _recounted(unchanged: DataFrame, opened: DataFrame, replaced: DataFrame) -> DataFrame:

@@ -4,8 +4,9 @@ from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from threading import Lock
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import Column, DataFrame, SparkSession
+
+from fleetloom.operators.dedupe import latest_with_totals
 
 _ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
@@ -30,7 +31,9 @@ def state_on_disk(spark: SparkSession) -> Iterator[None]:
                 spark.conf.unset(key)
 
 
-def latest_so_far(copies: DataFrame, key: str, order: Sequence[str]) -> DataFrame:
-    """For each ``key`` that a batch touches, its greatest copy in ``order`` of any batch."""
-    winner = F.max_by(F.struct(*copies.drop(key).columns), F.struct(*order))
-    return copies.groupBy(key).agg(winner.alias("_latest")).select(key, "_latest.*")
+def latest_so_far(copies: DataFrame, key: str, order: Sequence[str], **totals: Column) -> DataFrame:
+    """For each ``key`` that a batch touches, its greatest copy in ``order`` of any batch.
+
+    ``totals`` are further aggregates over all of the key's copies so far.
+    """
+    return latest_with_totals(copies, [key], order, **totals)

@@ -234,4 +234,20 @@ def test_a_batch_of_alerts_writes_only_its_alerts_and_groups_even_if_stopped(
     changed = run(stream_open_alerts).where("open_alerts != 10")
     assert rows(changed, "site_uid", "open_alerts") == [("0", 9), ("1", 11), ("2", 9)]
     written = [warehouse.table(f"live.{name}").location.path for name in ("alerts", "open_alerts")]
-    assert list(map(rows_below, written)) == [1000 + 2, 100 + 3]
+    # The alert that moved is written twice: it leaves one site and enters another.
+    assert list(map(rows_below, written)) == [1000 + 3, 100 + 3]
+
+
+def test_an_alert_that_wanders_between_sites_is_open_at_one_at_a_time(landing, warehouse, run):
+    def at_site(name: str, site: str | None, day: int, **fields) -> dict:
+        return alert(name, day, alert_source_info={"site_uid": site}, **fields)
+
+    landing.add("alert_feed", *[at_site(f"old {n}", "busy", 0) for n in range(2000)])
+    for day, site in enumerate([None, "north", None, "south"], start=1):
+        landing.add("alert_feed", at_site("wanderer", site, day))
+    quiet = "site_uid IS DISTINCT FROM 'busy'"
+    counts = run(stream_open_alerts, pace=FILE_BY_FILE).where(quiet)
+    assert rows(counts, "site_uid", "open_alerts", "oldest_raised_at") == [("south", 1, at(4))]
+    landing.add("alert_feed", at_site("wanderer", "west", 5, feed="resolved"))
+    assert rows(run(stream_open_alerts), "site_uid", "open_alerts") == [("busy", 2000)]
+    assert warehouse.table("live.alerts").read().where(quiet).isEmpty()
