@@ -95,6 +95,10 @@ class Location:
         """Delete this with all that is in it. Only for what the running job has itself created."""
         self._files.delete(self._hadoop_path, True)
 
+    def remove_at_exit(self) -> None:
+        """``remove`` this once the application ends, when no frame can need it any more."""
+        self._files.deleteOnExit(self._hadoop_path)
+
     def _glob(self, pattern: str):
         return self._files.globStatus((self / pattern)._hadoop_path) or []
 
