@@ -8,6 +8,9 @@ dimension and of every sum of two, from which the polarisation identity
 
 gives each covariance. Tasks add up their own rows, so only those sums are shuffled, and the driver
 holds one matrix for each length of vector.
+
+Rounding that matrix to doubles would blur the variances that are tiny beside the largest, as all
+others are once a single vector is huge. Those are solved for again from the exact matrix.
 """
 
 from collections import defaultdict
@@ -28,6 +31,9 @@ from fleetloom.llm.vectors import list_array, matrices_by_length
 _ENTRY_LIMIT = 2**62
 _LIMB_BITS = 62
 _ROWS_PER_STEP = 1024
+_EPSILON = np.finfo(float).eps
+# Down to this share of the largest variance, one decomposition gives half of all digits.
+_WELL_RESOLVED = _EPSILON**0.5
 _WHITENED = pa.struct({"whitened": pa.list_(pa.float64()), "deviation": pa.decimal128(38)})
 
 
@@ -208,10 +214,10 @@ def _exact_totals(
     }
 
 
-def _limbs(values: np.ndarray) -> Iterator[np.ndarray]:
-    while _largest(values) >> _LIMB_BITS:
-        yield (values % 2**_LIMB_BITS).astype(np.int64)
-        values = values >> _LIMB_BITS
+def _limbs(values: np.ndarray, bits: int = _LIMB_BITS) -> Iterator[np.ndarray]:
+    while _largest(values) >> bits:
+        yield (values % 2**bits).astype(np.int64)
+        values = values >> bits
     yield values.astype(np.int64)
 
 
@@ -238,6 +244,7 @@ def _squared_pair_sums(centres: Mapping[int, Centre], vectors: np.ndarray) -> np
 
 
 def _polarised(centre: Centre, squares: np.ndarray) -> np.ndarray:
+    """The covariance times twice the squared count, which is whole."""
     count, rest = centre.count, centre.rest
     first, second = np.triu_indices(len(rest))
     alone = first == second
@@ -245,20 +252,41 @@ def _polarised(centre: Centre, squares: np.ndarray) -> np.ndarray:
     variances = count * squares - np.where(alone, rest[first], rest[first] + rest[second]) ** 2
     single = variances[alone]
     doubled = np.where(alone, 2 * variances, variances - single[first] - single[second])
-    covariance = np.empty((len(rest), len(rest)))
-    covariance[first, second] = covariance[second, first] = doubled / (2 * count**2)
-    return covariance
+    exact = np.empty((len(rest), len(rest)), object)
+    exact[first, second] = exact[second, first] = doubled
+    return exact
 
 
-def _principal_axes(centre: Centre, covariance: np.ndarray, components: int) -> Whitening:
+def _principal_axes(centre: Centre, exact: np.ndarray, components: int) -> Whitening:
+    divisor, wanted = 2 * centre.count**2, min(components, centre.count - 1, len(exact))
+    covariance = (exact / divisor).astype(float)
     variances, axes = np.linalg.eigh(covariance)
-    noise = variances[-1] * len(covariance) * np.finfo(float).eps
-    chosen = np.flatnonzero(variances > noise)[::-1][: min(components, centre.count - 1)]
+    blurred, noise = np.count_nonzero(variances < variances[-1] * _WELL_RESOLVED), 0.0
+    if len(exact) - blurred < wanted:
+        span = axes[:, :blurred]
+        variances[:blurred], turn = np.linalg.eigh(span.T @ _exact_product(exact, span) / divisor)
+        axes[:, :blurred] = span @ turn
+        # The span is tilted by rounding, so a trace of the larger variances shows in it.
+        tilt = (_EPSILON * variances[-1]) ** 2 / variances[blurred]
+        noise = 100 * len(exact) * (tilt + _EPSILON * abs(variances[blurred - 1]))
+    chosen = np.flatnonzero(variances > noise)[::-1][:wanted]
     axes = axes[:, chosen]
     signs = np.sign(axes[np.abs(axes).argmax(axis=0), np.arange(len(chosen))])
     return Whitening(centre, covariance, axes * signs, variances[chosen])
 
 
+def _exact_product(whole: np.ndarray, axes: np.ndarray) -> np.ndarray:
+    """``whole @ axes`` without cancellation, from limbs so short that doubles multiply exactly."""
+    bits, scale = (53 - len(axes).bit_length()) // 2, 2**62
+    parts = [limb.astype(float) for limb in _limbs(np.rint(axes * scale).astype(np.int64), bits)]
+    total = sum(
+        (limb.astype(float) @ part).astype(np.int64).astype(object) << bits * (place + other)
+        for place, limb in enumerate(_limbs(whole, bits))
+        for other, part in enumerate(parts)
+    )
+    return (total / scale).astype(float)
+
+
 def _largest(values: np.ndarray) -> int:
     return int(np.abs(values).max())
 

@@ -37,6 +37,23 @@ def test_the_covariance_is_exact_whatever_the_offset_size_and_partitioning(spark
         assert model.covariance.tolist() == plain_covariance(listed).tolist()
 
 
+@pytest.mark.parametrize("size", [10**8, 10**11])
+def test_one_huge_vector_neither_hides_nor_blurs_the_other_axes(spark, size):
+    ordinary = correlated(400, 6, 9)
+    # The last dimension repeats the first, so one direction has no variance at all.
+    listed = [[*row, row[0]] for row in [*ordinary, [size * (n + 1) for n in range(6)]]]
+    given = vectors(spark, listed)
+    models = fit_whitening(given)
+    assert len(models[7].variances) == 6
+    assert identity_error(whiten(given, models)) < 1e-5
+
+    # Across the huge vector's own direction, only the ordinary ones vary.
+    matrix = np.array(listed, float)
+    across = np.linalg.svd(matrix[-1:])[2][1:]
+    spread = np.cov(across @ matrix[:-1].T, bias=True) * 400 / 401
+    assert models[7].variances[1:] == pytest.approx(np.linalg.eigvalsh(spread)[:0:-1], rel=1e-6)
+
+
 @pytest.mark.parametrize("spread", [20, 1e11])
 def test_whitened_rows_equal_a_plain_projection(spark, spread):
     listed = correlated(300, 12, spread, 10**15)
