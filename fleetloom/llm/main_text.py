@@ -2,7 +2,8 @@
 
 Each task aligns the pages it reads into one wrapper per host (see ``wrappers``). Those are aligned
 in turn, first within salted groups and then per host, so no host's pages ever meet in one task. A
-second pass reads each page through its host's wrapper (see ``article_slots``).
+second pass reads each page through its host's wrapper (see ``article_slots``). The wrappers of the
+busiest hosts reach each worker once. Only those that do not fit beside them are joined to pages.
 """
 
 from collections.abc import Iterable
@@ -18,12 +19,14 @@ from fleetloom.llm.html_tokens import Page
 from fleetloom.llm.tasks import Batches, map_batches, map_groups, slices, whole_text
 from fleetloom.llm.url_filter import url_parts
 from fleetloom.llm.wrappers import Term, generalize, trim
-from fleetloom.operators.joins import broadcast_if_small, skew_join
+from fleetloom.operators.joins import MAX_BROADCAST_BYTES, broadcast_if_small, skew_join
+from fleetloom.session import materialize
 
 _WRAPPERS = "host string, pages long, wrapper string"
 _SALTS = 256
 _HOSTS_IN_MEMORY = 256
 _PAGES_PER_TRIM = 16
+_ENTRY_OVERHEAD_BYTES = 150
 
 
 def infer_wrappers(
@@ -49,20 +52,41 @@ def extract_main_text(
     markup. Copies of a page each get its text, and an empty table stays empty. A ``text`` column is
     replaced, and all others are kept.
     """
+    shared = materialize(infer_wrappers(pages, url_column, html_column).where("pages > 1"))
+    busiest, others = _split_by_traffic(shared)
+    by_host = pages.sparkSession.sparkContext.broadcast(busiest)
 
-    def extract(htmls: pa.Array, wrappers: pa.Array) -> pa.Array:
+    def extract(htmls: pa.Array, hosts: pa.Array, joined: pa.Array) -> pa.Array:
+        wrappers = map(by_host.value.get, hosts.to_pylist(), joined.to_pylist())
         texts = [
-            "\n\n".join(article_blocks(Page(html.as_py()), _loaded(wrapper.as_py())))
+            "\n\n".join(article_blocks(Page(html.as_py()), _loaded(wrapper)))
             for html, wrapper in zip(htmls, wrappers)
         ]
         return pa.array(texts, pa.string())
 
     host, wrapper = (f"{name}_{uuid4().hex}" for name in ("host", "wrapper"))
-    shared = infer_wrappers(pages, url_column, html_column).where("pages > 1")
-    known = broadcast_if_small(shared.select("host", "wrapper").toDF(host, wrapper))
     located = pages.withColumn(host, whole_text(url_parts(F.col(url_column))["host"]))
-    text = F.arrow_udf(extract, "string").asNondeterministic()(whole_text(html_column), wrapper)
-    return skew_join(located, known, [host], "left").withColumn("text", text).drop(host, wrapper)
+    if others is None:
+        located = located.withColumn(wrapper, F.lit(None).cast("string"))
+    else:
+        located = skew_join(located, broadcast_if_small(others.toDF(host, wrapper)), [host], "left")
+    read = F.arrow_udf(extract, "string").asNondeterministic()
+    text = read(whole_text(html_column), host, wrapper)
+    return located.withColumn("text", text).drop(host, wrapper)
+
+
+def _split_by_traffic(wrappers: DataFrame) -> tuple[dict[str, str], DataFrame | None]:
+    """The wrappers of the hosts with most pages, as far as a broadcast holds, and any others."""
+    magnitude = F.length(F.bin("pages"))
+    size = F.octet_length("host") + F.octet_length("wrapper") + _ENTRY_OVERHEAD_BYTES
+    room, left_out = MAX_BROADCAST_BYTES, 0
+    for band, needed in sorted(wrappers.groupBy(magnitude).agg(F.sum(size)).collect())[::-1]:
+        if (room := room - needed) < 0:
+            left_out = band
+            break
+    busiest = dict(wrappers.where(magnitude > left_out).select("host", "wrapper").collect())
+    others = wrappers.where(magnitude <= left_out).select("host", "wrapper")
+    return busiest, others if left_out else None
 
 
 def _align_pages(batches: Batches) -> Batches:

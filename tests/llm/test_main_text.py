@@ -4,9 +4,11 @@ import re
 import time
 from html import unescape
 from random import Random
+from unittest.mock import patch
 
 import pytest
 
+from fleetloom.llm import main_text
 from fleetloom.llm.article_slots import article_blocks
 from fleetloom.llm.html_tokens import Page
 from fleetloom.llm.main_text import extract_main_text, infer_wrappers
@@ -261,6 +263,22 @@ def test_the_text_does_not_depend_on_the_partitions(spark):
         assert rows(extract_main_text(frame), "url", "text") == expected
 
 
+def test_wrappers_that_do_not_fit_in_the_broadcast_are_joined_instead(spark, capsys):
+    random, hosts = Random(5), ["busy"] * 40 + ["quiet"] * 20
+    pages = [(f"https://{host}.example/", *made_up_page("flat", random)) for host in hosts]
+    frame = table(spark, [page[:2] for page in pages], "url string, html string")
+    expected = sorted(("\n\n".join(blocks),) for *_, blocks in pages)
+    assert all(article_blocks(Page(html), None) != blocks for _, html, blocks in pages)
+
+    # There is room for both wrappers, for one, and for none.
+    for room, is_joined in [(2**20, False), (1000, True), (0, True)]:
+        with patch.object(main_text, "MAX_BROADCAST_BYTES", room):
+            extracted = extract_main_text(frame)
+        assert rows(extracted, "text") == expected
+        extracted.explain()
+        assert ("Join" in capsys.readouterr().out) == is_joined
+
+
 def test_hosts_odd_pages_and_copies(spark):
     pages = [
         (f"http://{layout}.test/{seed}", *made_up_page(layout, Random(seed)))
