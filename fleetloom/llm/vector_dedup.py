@@ -83,6 +83,18 @@ def link_near_vectors(
     return _components(keyed, nodes, materialize(links))
 
 
+def drop_near_vectors(rows: DataFrame, id_column: str = "vec_id", **options) -> DataFrame:
+    """The rows that ``link_near_vectors`` keeps with these ``options``, with all their columns.
+
+    Rows that share an id, repeated ones among them, all stay if any is kept. So do those with a
+    null id or label or an unusable vector, and an empty table stays empty.
+    """
+    marks = link_near_vectors(rows, id_column, **options)
+    by_id = marks.groupBy("vec_id").agg(F.bool_or("kept").alias("kept"))
+    dropped = broadcast_if_small(by_id.where("NOT kept").select("vec_id"))
+    return rows.join(dropped, rows[id_column] == dropped["vec_id"], "left_anti")
+
+
 def _keyed(rows: DataFrame, id_column: str, vector_column: str, label: str | None) -> DataFrame:
     """Add the ``family`` that a vector is compared within, and a 128-bit ``digest`` if usable."""
     named = rows.select(

@@ -10,7 +10,7 @@ from fleetloom.llm import vector_dedup
 from fleetloom.llm.binary_codes import Codes, encode
 from fleetloom.llm.queries import near_copy_embeddings
 from fleetloom.llm.vector_buckets import Search
-from fleetloom.llm.vector_dedup import link_near_vectors
+from fleetloom.llm.vector_dedup import drop_near_vectors, link_near_vectors
 from fleetloom.llm.vectors import unit_rows
 from tests.llm.corpus import table, with_clashes
 from tests.support.landing import rows
@@ -143,6 +143,15 @@ def test_odd_vectors_null_keys_repeated_rows_and_clashing_columns(spark):
         link_near_vectors(given, threshold=0)
 
 
+def test_dropping_keeps_the_first_of_each_component_with_all_its_columns(spark):
+    staying = [*[(1, [1.0, 0.0], 0)] * 2, (4, [1.0, 0.0], 1), (5, None, 0), (None, [1.0, 0.0], 0)]
+    # The last is linked to the first only through the one before it.
+    going = [(2, [1.0, 0.3], 0), (3, [1.0, 0.7], 0)]
+    given = with_clashes(table(spark, staying + going, SCHEMA))
+    kept = drop_near_vectors(given, label_column="label")
+    assert rows(kept) == rows(with_clashes(table(spark, staying, SCHEMA)))
+
+
 def test_the_corpus_embeddings_equal_brute_force(spark, sample_data):
     folder = f"{sample_data}/sf0.01"
     given = spark.read.parquet(f"{folder}/embeddings.parquet").orderBy("vec_id").collect()
