@@ -8,6 +8,7 @@ from pyspark.errors import AnalysisException
 
 from fleetloom.llm.queries import whitened_embeddings
 from fleetloom.llm.whitening import fit_whitening, fixed_point, identity_error, whiten
+from fleetloom.llm.whitening_files import load_whitening, save_whitening
 from tests.llm.corpus import CLASHING, table, with_clashes
 
 
@@ -54,6 +55,17 @@ def test_one_huge_vector_neither_hides_nor_blurs_the_other_axes(spark, size):
     assert models[7].variances[1:] == pytest.approx(np.linalg.eigvalsh(spread)[:0:-1], rel=1e-6)
 
 
+def test_a_saved_whitening_gives_later_vectors_the_same_coordinates(spark, tmp_path):
+    models = fit_whitening(vectors(spark, [*correlated(50, 4, 9, 10**18), [1, 2]]))
+    save_whitening(spark, models, path := str(tmp_path / "whitening.json"))
+    loaded, later = load_whitening(spark, path), np.array(correlated(9, 4, 9, 10**18))
+    assert loaded[4].apply(later) == pytest.approx(models[4].apply(later), rel=1e-12)
+    assert loaded[4].deviations(later).tolist() == models[4].deviations(later).tolist()
+    assert loaded[2].apply(np.array([[3, 4]])).shape == (1, 0)
+    with pytest.raises(FileExistsError):
+        save_whitening(spark, {}, path)
+
+
 @pytest.mark.parametrize("spread", [20, 1e11])
 def test_whitened_rows_equal_a_plain_projection(spark, spread):
     listed = correlated(300, 12, spread, 10**15)
