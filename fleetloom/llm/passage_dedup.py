@@ -36,6 +36,7 @@ from fleetloom.llm.tasks import (
     shuffle_partitions,
     slices,
 )
+from fleetloom.location import Location
 from fleetloom.session import materialize_with_totals, shared_folder
 
 _UNIQUE, _SHARED, _HOT = range(3)
@@ -65,7 +66,7 @@ def remove_repeated_passages(
 
     A task holds about ``block_bytes`` of text (or one longer text), or ``bucket_pieces`` pieces. An
     anchor is hot beyond ``hot_anchor`` pieces. None of the three changes the result. An empty table
-    gives no rows.
+    gives no rows. The blocks stay in the shared folder until the application ends.
     """
     passages, tasks = Passages(min_length), shuffle_partitions(docs)
     texts = docs.select(
@@ -138,14 +139,16 @@ def _store_blocks(texts: DataFrame, block_bytes: int) -> DataFrame:
             )
 
     spark, name = texts.sparkSession, f"blocks_{uuid4().hex}"
+    folder = Location(spark, shared_folder(spark)) / name
     packed = "doc_ids array<long>, lengths array<long>, n_bytes long, content binary"
     (
         map_batches(texts, pack, packed)
         .withColumn("block", F.monotonically_increasing_id())
         .write.bucketBy(shuffle_partitions(texts), "block")
         .option("parquet.page.size.row.check.min", 1)
-        .saveAsTable(name, "parquet", path=f"{shared_folder(spark)}/{name}")
+        .saveAsTable(name, "parquet", path=folder.path)
     )
+    folder.remove_at_exit()
     stored = spark.table(name)
     # The frame keeps the files and their bucketing, so the catalog need not keep the name.
     spark.sql(f"DROP TABLE {name}")
