@@ -21,17 +21,22 @@ _VALUES_PER_LIST = 10
 
 
 def rows_with_values(stored: DataFrame, stored_rows: int, wanted: DataFrame) -> DataFrame:
-    """The ``stored`` rows that have a value of the single column of ``wanted``, null included.
+    """The ``stored`` rows that agree with a row of ``wanted``, whose columns lead their sort order.
 
-    Few values cost about a page of each file that may hold them. Too many to spell out, or to leave
-    any of the ``stored_rows`` unread, are joined with a scan instead, which gives the same rows.
+    Null is a value like any other. Few values cost about a page of each file that may hold them,
+    even where the first column's value fills many pages. Too many to spell out, or to leave any of
+    the ``stored_rows`` unread, are joined with a scan instead, which gives the same rows.
     """
-    [name], wanted = wanted.columns, wanted.distinct()
-    if most := min(_MAX_SPELLED_VALUES, stored_rows // ROWS_PER_PAGE):
-        values = [value for (value,) in wanted.limit(most + 1).collect()]
-        if len(values) <= most and all(map(_survives_collecting, values)):
-            return stored.where(_is_one_of(F.col(name), values))
-    return skew_join(stored, broadcast_if_small(wanted), [name], "left_semi", match_nulls=True)
+    most = min(_MAX_SPELLED_VALUES, stored_rows // ROWS_PER_PAGE)
+    for name in wanted.columns if most else ():
+        values = [value for (value,) in wanted.select(name).distinct().limit(most + 1).collect()]
+        if len(values) > most or not all(map(_survives_collecting, values)):
+            break
+        stored = stored.where(_is_one_of(F.col(name), values))
+        if len(wanted.columns) == 1:
+            return stored
+    exact = broadcast_if_small(wanted.distinct())
+    return skew_join(stored, exact, wanted.columns, "left_semi", match_nulls=True)
 
 
 def _survives_collecting(value: object) -> bool:

@@ -8,6 +8,7 @@ Files are sorted by key, so that the rows of a few keys can be read without the
 
 import json
 from collections.abc import Mapping, Sequence
+from itertools import takewhile
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -42,10 +43,12 @@ class KeyedTable(Table):
         return _unmarked(self._resolved(version, folders_of(version)))
 
     def look_up(self, wanted: DataFrame) -> DataFrame:
-        """The current rows whose first key column has a value that ``wanted`` has there too."""
+        """The current rows that match a row of ``wanted`` in the leading key columns it has."""
         version, keys = self._committed(), self.keys()
+        if not (leading := list(takewhile(lambda key: key in wanted.columns, keys))):
+            raise ValueError(f"A look-up needs at least the first key column, {keys[0]}")
         stored, count = self._read(version, folders_of(version)), sum(version["progress"][_SIZES])
-        found = rows_with_values(stored, count, wanted.select(keys[0]))
+        found = rows_with_values(stored, count, wanted.select(*leading))
         return _unmarked(latest(found, keys, [CHANGE]))
 
     def upsert(
@@ -113,6 +116,16 @@ class KeyedTable(Table):
         raise TypeError(f"The table at {self.location.path} changes only by upsert")
 
 
+class UnkeyedTable(Table):
+    """A table that had no keys when it was opened. If it was new, an upsert may since have come."""
+
+    def read(self) -> DataFrame:
+        """The current rows, however the table has been written by now."""
+        if (self.location / KEYS_FILE).exists():
+            return KeyedTable(self.location, None, []).read()
+        return super().read()
+
+
 def _sorted_once(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``rows`` in key order. A sort samples its input first, which would compute a batch twice."""
     rows, totals = materialize_with_totals(rows, count="count(*)")

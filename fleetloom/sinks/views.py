@@ -49,20 +49,32 @@ def _show(table: Table, names: list[str]) -> None:
 
 
 def _current_rows(table: Table) -> str:
-    schema = table.schema()
-    stored = _stored_rows(table, schema)
-    if not isinstance(table, KeyedTable):
-        return stored
-    shown = ", ".join(_quoted(name) for name in schema.names if name not in (CHANGE, REMOVED))
-    by_key = f"PARTITION BY {', '.join(map(_quoted, table.keys()))} ORDER BY {CHANGE} DESC"
-    ranked = f"SELECT *, row_number() OVER ({by_key}) AS _rank FROM ({stored})"
-    return f"SELECT {shown} FROM ({ranked}) WHERE _rank = 1 AND NOT {REMOVED}"
+    if isinstance(table, KeyedTable):
+        return _resolved_rows(table, table.schema())
+    return _stored_rows(table, table.schema(), table.folders())
 
 
-def _stored_rows(table: Table, schema: StructType) -> str:
-    """A query for the rows of all current folders. A column that no file has yet is null."""
+def _resolved_rows(table: KeyedTable, schema: StructType) -> str:
+    """Only the deltas are ranked, so the base is never sorted and often not even shuffled."""
+    base, *deltas = table.folders()
+    shown = ", ".join(_quoted(name) for name in schema.names if name not in (CHANGE, REMOVED))
+    unchanged = f"SELECT {shown} FROM ({_stored_rows(table, schema, [base])}) base"
+    if not deltas:
+        return f"{unchanged} WHERE NOT {REMOVED}"
+    keys, changes = list(map(_quoted, table.keys())), _stored_rows(table, schema, deltas)
+    same_key = " AND ".join(f"base.{key} <=> changes.{key}" for key in keys)
+    by_key = f"PARTITION BY {', '.join(keys)} ORDER BY {CHANGE} DESC"
+    ranked = f"SELECT *, row_number() OVER ({by_key}) AS _rank FROM ({changes})"
+    return (
+        f"{unchanged} ANTI JOIN ({changes}) changes ON {same_key} WHERE NOT {REMOVED}"
+        f" UNION ALL SELECT {shown} FROM ({ranked}) WHERE _rank = 1 AND NOT {REMOVED}"
+    )
+
+
+def _stored_rows(table: Table, schema: StructType, paths: list[str]) -> str:
+    """A query for the rows of some current folders. A column that no file has yet is null."""
     root = table.location.path
-    folders = [path.removeprefix(f"{root}/") for path in table.folders()]
+    folders = [path.removeprefix(f"{root}/") for path in paths]
     source, present = "range(0)", []
     if folders:
         # Only separate writes can differ in their columns, and comparing opens every file.

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from fleetloom.location import Location
 from fleetloom.session import materialize, shared_folder
 from fleetloom.sinks.indexed import IndexedTable
-from fleetloom.sinks.keyed import KEYS_FILE, KeyedTable
+from fleetloom.sinks.keyed import KEYS_FILE, KeyedTable, UnkeyedTable
 from fleetloom.sinks.ledger import Ledger, read_entries
 from fleetloom.sinks.retention import free_old_copies
 from fleetloom.sinks.snapshots import Snapshots, Source
@@ -35,7 +35,7 @@ class Warehouse:
     def table(self, name: str, filing: Filing | None = None) -> Table:
         """The table named ``layer.table``, such as 'marts.devices'."""
         location = self._table_location(name)
-        kind = KeyedTable if (location / KEYS_FILE).exists() else Table
+        kind = KeyedTable if (location / KEYS_FILE).exists() else UnkeyedTable
         return kind(location, filing, self._own_writes, move_names)
 
     def keyed_table(self, name: str) -> KeyedTable:

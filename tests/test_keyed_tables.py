@@ -1,5 +1,6 @@
 """Tables that take changes as deltas."""
 
+from collections.abc import Iterable
 from random import Random
 
 import pytest
@@ -8,17 +9,18 @@ from pyspark.sql import functions as F
 from fleetloom.operators.lookup import ROWS_PER_PAGE
 from fleetloom.sinks.compaction import compact
 from fleetloom.sinks.keyed import KeyedTable
+from fleetloom.sinks.views import add_name
 from tests.support.faults import Stopped, failing, files_below, rows_below, session_settings
 from tests.support.landing import rows
 
 CHANGES = "key int, value int"
 
 
-def looked_up(table: KeyedTable, sites: list[str | None]) -> tuple[set[int], int]:
-    """The ids stored under ``sites``, and how many rows were read from the files to find them."""
+def looked_up(table: KeyedTable, keys: Iterable[tuple], schema: str) -> tuple[set[int], int]:
+    """The ids stored under ``keys``, and how many rows were read from the files to find them."""
     spark = table.location.spark
     with session_settings(spark, {"spark.sql.adaptive.enabled": "false"}):
-        found = table.look_up(spark.createDataFrame(zip(sites), "site string"))
+        found = table.look_up(spark.createDataFrame(keys, schema))
         ids = {row.id for row in found.collect()}
         scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
     return ids, scan.metrics().apply("numOutputRows").value()
@@ -34,12 +36,41 @@ def test_a_look_up_reads_a_few_pages_whatever_the_size_of_the_table(spark, wareh
     sites = [str(number)[::-1] if number else None for number in numbers] + ["absent"]
     expected = {10 * number + place for number in numbers for place in range(10)} - {0, 70}
     for _ in ("with a delta", "compacted"):
-        ids, read = looked_up(table, sites)
+        ids, read = looked_up(table, zip(sites), "site string")
         # A site's rows may lie on both sides of a page's edge.
         assert ids == expected and len(ids) <= read <= 2 * ROWS_PER_PAGE * len(sites)
         compact(table)
 
 
+def test_whole_keys_are_found_without_reading_their_busy_site(spark, warehouse):
+    table = warehouse.keyed_table("test.alerts")
+    alerts = spark.range(45_000).selectExpr("IF(id % 3 = 0, NULL, 'busy') AS site", "id")
+    table.upsert(alerts, ["site", "id"])
+    # The last two pair a stored site with an id of the other.
+    keys = [("busy", 1), ("busy", 40_000), (None, 30_000), (None, 20_000), ("busy", 9)]
+    ids, read = looked_up(table, keys, "site string, id long")
+    assert ids == {1, 40_000, 30_000} and read <= 2 * ROWS_PER_PAGE * len(keys)
+    with pytest.raises(ValueError, match="first key column"):
+        table.look_up(spark.range(1))
+
+
+def test_a_name_shows_the_current_rows_and_ranks_only_the_deltas(spark, warehouse):
+    table, name = warehouse.keyed_table("test.values"), "keyed_test.values"
+
+    def change(changes: list[tuple]) -> str:
+        table.upsert(spark.createDataFrame(changes, CHANGES), ["key"], removed="value IS NULL")
+        add_name(table, name)
+        assert rows(spark.table(name)) == rows(table.read())
+        return spark.table(name)._jdf.queryExecution().executedPlan().toString()
+
+    assert "Exchange" not in change([(None, 0), (99, None), *[(key, 0) for key in range(20)]])
+    change([(None, 1), (1, None), (2, 1), (50, 1)])
+    plan = change([(1, 2), (2, None), (3, None)])
+    of_base, _, of_deltas = plan.partition("Window")
+    assert "Exchange hashpartitioning" in of_deltas and "Exchange hashpartitioning" not in of_base
+    assert rows(spark.table(name).where("value > 0")) == [(None, 1), (1, 2), (50, 1)]
+
+
 def test_values_that_cannot_be_spelled_out_are_found_by_a_join(spark, warehouse):
     # One key is made up of broken UTF-8 for the test.
     site = "CASE id WHEN 0 THEN NULL WHEN 1 THEN string(X'FF') ELSE string(id) END AS site"
