@@ -5,16 +5,19 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.alerts import MISSING
 from fleetloom.operators.joins import broadcast_if_small, skew_join
-from fleetloom.session import materialize
+from fleetloom.session import materialize, materialize_with_totals
+from fleetloom.sinks.keyed import KeyedTable
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.alerts import COPY_ORDER, flatten_alerts
-from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, upsert_once
+from fleetloom.streaming.runner import CATCH_UP, Pace, StreamJob, has_taken, upsert_once
 from fleetloom.streaming.state import latest_so_far
 
 _ALERT = ["alert_uid"]
 _ALERT_AT_SITE = ["site_uid", "alert_uid"]
 _GROUP = ["site_uid", "priority"]
+_COUNTS = ["open_alerts", "muted_alerts"]
 _IS_OPEN = "feed = 'open'"
+_LOSES_OLDEST = "leaving = oldest AND (entering <= oldest) IS NOT TRUE"
 
 
 def stream_open_alerts(
@@ -24,8 +27,8 @@ def stream_open_alerts(
 
     The stream's state remembers every alert's latest copy, so that an older one that arrives late
     cannot reopen it, and the sites that have listed it. The open ones are kept in 'live.alerts' by
-    site. A batch looks up the sites of its own alerts, writes only those alerts, and counts again
-    only the groups that they enter or leave.
+    site. A batch looks up and writes only its own alerts, and moves the stored counts by those that
+    enter or leave a group. A site's other alerts are read only when a group loses its oldest.
     """
     job = StreamJob("open_alerts", Warehouse(spark, warehouse), pace)
     still_open = job.warehouse.keyed_table("live.alerts")
@@ -41,33 +44,63 @@ def stream_open_alerts(
     def update(batch: DataFrame, batch_id: int) -> None:
         changes = materialize(batch)
         opened = changes.where(_IS_OPEN).drop("sites")
-        before = opened.limit(0)
+        replaced = opened.limit(0)
         if still_open.exists():
-            before = materialize(still_open.look_up(changes.select(F.inline("sites"))))
-        changed = broadcast_if_small(changes.select(*_ALERT))
-        replaced = skew_join(before, changed, _ALERT, "left_semi")
-        unchanged = skew_join(before, changed, _ALERT, "left_anti")
+            replaced = materialize(still_open.look_up(changes.select(F.inline("sites"), *_ALERT)))
         gone = skew_join(replaced, opened, _ALERT_AT_SITE, "left_anti", match_nulls=True)
         delta = opened.unionByName(gone.select(*_ALERT_AT_SITE), allowMissingColumns=True)
         # The counts go first, since a replay can work them out only from the alerts as they were.
-        recounted = _recounted(unchanged, opened, replaced)
-        upsert_once(counts, recounted, batch_id, _GROUP, removed="open_alerts = 0")
+        if not has_taken(counts, batch_id):
+            moved = _moved_counts(counts, still_open, opened, replaced)
+            upsert_once(counts, moved, batch_id, _GROUP, removed="open_alerts = 0")
         upsert_once(still_open, delta, batch_id, _ALERT_AT_SITE, removed="feed IS NULL")
 
     return job.maintain(counts, latest_so_far(copies, "alert_uid", COPY_ORDER, sites=sites), update)
 
 
-def _recounted(unchanged: DataFrame, opened: DataFrame, replaced: DataFrame) -> DataFrame:
+def _moved_counts(
+    counts: KeyedTable, still_open: KeyedTable, opened: DataFrame, replaced: DataFrame
+) -> DataFrame:
     """The new counts of each group that has an ``opened`` or ``replaced`` alert, even if zero."""
-    touched = broadcast_if_small(opened.unionByName(replaced).select(*_GROUP).distinct())
-    return (
-        skew_join(unchanged, touched, _GROUP, "left_semi", match_nulls=True)
-        .unionByName(opened)
-        .unionByName(replaced.select(*_GROUP), allowMissingColumns=True)
-        .groupBy(*_GROUP)
-        .agg(
-            F.count("alert_uid").alias("open_alerts"),
-            F.count_if("muted").alias("muted_alerts"),
-            F.min("raised_at").alias("oldest_raised_at"),
-        )
+    if not still_open.exists():
+        return _totals(_tallies(opened, 1, "oldest_raised_at"))
+    steps = _tallies(opened, 1, "entering").unionByName(_tallies(replaced, -1, "leaving"), True)
+    stored = counts.look_up(steps).withColumnRenamed("oldest_raised_at", "oldest")
+    moved, found = materialize_with_totals(
+        _totals(steps.unionByName(stored, True)).selectExpr(
+            *_GROUP,
+            *_COUNTS,
+            "least(entering, nullif(oldest, leaving)) AS oldest_raised_at",
+            f"open_alerts > 0 AND {_LOSES_OLDEST} AS is_unsure",
+        ),
+        unsure="count_if(is_unsure)",
+    )
+    if not found["unsure"]:
+        return moved.drop("is_unsure")
+    staying = _staying(still_open, moved.where("is_unsure").select(*_GROUP), replaced)
+    return _totals(moved.drop("is_unsure").unionByName(_tallies(staying, 0, "oldest_raised_at")))
+
+
+def _staying(still_open: KeyedTable, groups: DataFrame, replaced: DataFrame) -> DataFrame:
+    """The stored alerts of ``groups`` that the batch leaves as they are."""
+    at_sites = still_open.look_up(groups.select("site_uid"))
+    alerts = skew_join(at_sites, broadcast_if_small(groups), _GROUP, "left_semi", match_nulls=True)
+    return skew_join(alerts, broadcast_if_small(replaced.select(*_ALERT)), _ALERT, "left_anti")
+
+
+def _tallies(alerts: DataFrame, step: int, time_column: str) -> DataFrame:
+    """What each alert adds to the counts of its group, and when it was raised."""
+    return alerts.selectExpr(
+        *_GROUP,
+        f"{step}L AS open_alerts",
+        f"IF(muted, {step}L, 0L) AS muted_alerts",
+        f"raised_at AS {time_column}",
+    )
+
+
+def _totals(tallies: DataFrame) -> DataFrame:
+    """Per group, the sums of the counts and the least of each time."""
+    measures = [name for name in tallies.columns if name not in _GROUP]
+    return tallies.groupBy(*_GROUP).agg(
+        *[(F.sum if name in _COUNTS else F.min)(name).alias(name) for name in measures]
     )

@@ -3,6 +3,8 @@
 import time
 from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
+from random import Random
+from unittest.mock import patch
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -10,6 +12,7 @@ from pyspark.errors import StreamingQueryException
 from fleetloom.catalog import JOBS
 from fleetloom.sinks.keyed import KeyedTable
 from fleetloom.sinks.tables import Table
+from fleetloom.streaming import alerts as alert_streams
 from fleetloom.streaming.activity import stream_activity_dedup, stream_late_activity
 from fleetloom.streaming.alerts import stream_open_alerts
 from fleetloom.streaming.devices import stream_device_latest, stream_device_pages
@@ -251,3 +254,40 @@ def test_an_alert_that_wanders_between_sites_is_open_at_one_at_a_time(landing, w
     landing.add("alert_feed", at_site("wanderer", "west", 5, feed="resolved"))
     assert rows(run(stream_open_alerts), "site_uid", "open_alerts") == [("busy", 2000)]
     assert warehouse.table("live.alerts").read().where(quiet).isEmpty()
+
+
+def test_a_busy_site_is_read_only_when_a_group_loses_its_oldest_alert(landing, run):
+    def raised(number: int, day: int, **fields) -> dict:
+        return alert(f"alert {number}", day, timestamp_ms=1000 * seconds(minutes=number), **fields)
+
+    def counted() -> list[tuple]:
+        oldest = "unix_seconds(oldest_raised_at)"
+        return rows(run(stream_open_alerts).selectExpr("open_alerts", "muted_alerts", oldest))
+
+    landing.add("alert_feed", *[raised(number, 1) for number in range(2000)])
+    counted()
+    with patch.object(alert_streams, "_staying", wraps=alert_streams._staying) as read_site:
+        landing.add("alert_feed", raised(0, 2, muted=True), raised(1, 2, feed="resolved"))
+        assert (counted(), read_site.call_count) == ([(1999, 1, seconds())], 0)
+        landing.add("alert_feed", raised(0, 3, feed="resolved"), raised(5000, 3))
+        assert (counted(), read_site.call_count) == ([(1999, 0, seconds(minutes=2))], 1)
+
+
+def test_moved_counts_equal_a_recount_after_every_batch(landing, run):
+    random = Random(3)
+    for day in (1, 2, 5, 3, 6):
+        copies = [
+            alert(
+                f"alert {number}",
+                day,
+                feed=random.choice(["open", "open", "resolved"]),
+                priority=random.choice(["High", "nan", None]),
+                muted=random.choice([True, False, None]),
+                timestamp_ms=random.choice([None, *[1000 * seconds(minutes=n) for n in range(6)]]),
+                alert_source_info={"site_uid": random.choice([None, *"abcdefg"])},
+            )
+            for number in random.sample(range(80), 30)
+        ]
+        landing.add("alert_feed", *copies)
+        counts = run(stream_open_alerts).toArrow()
+        assert differences(counts, expected_rows("stream_open_alerts", landing.path)) == ""
