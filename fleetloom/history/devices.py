@@ -29,12 +29,13 @@ def device_pull_upsert(
     """Merge the landed device pull into 'history.current_devices' and tell what changed.
 
     The table starts out from the archive. ``change`` is 'inserted', 'updated', 'unchanged',
-    'absent' from the pull, or 'outdated' if the table is at least as new. No device is removed.
+    'absent' from the pull, or 'outdated' if the table is at least as new. No device is removed,
+    and only those that the pull brings up to date are written, however large the fleet.
     """
-    table = Warehouse(spark, warehouse).table("history.current_devices")
+    table = Warehouse(spark, warehouse).keyed_table("history.current_devices")
     if not table.exists():
         archive = _current_state(read_landed(spark, landing, "device_snapshots"), ["pulled_at"])
-        table.replace(archive)
+        table.upsert(archive, ["uid"])
     listed = device_records_from_pages(read_landed(spark, landing, "device_pages"))
     pulled = _current_state(listed, ["pulled_at", "page_id", "item_no"])
 
@@ -57,8 +58,9 @@ def device_pull_upsert(
         )
         .select("uid", "change", "pulled_at", "state.*")
     )
-    if not changes.where("change NOT IN ('absent', 'outdated')").isEmpty():
-        table.replace(changes.drop("change"))
+    newer = changes.where("change NOT IN ('absent', 'outdated')").drop("change")
+    if not newer.isEmpty():
+        table.upsert(newer, ["uid"])
     return changes
 
 

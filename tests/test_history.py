@@ -20,7 +20,7 @@ from fleetloom.sources.landing import read_landed
 from fleetloom.staging.devices import flatten_devices
 from tests.support.awkward import Awkward, camel_case
 from tests.support.compare import differences, expected_rows
-from tests.support.faults import Stopped, failing, files_below, spoil
+from tests.support.faults import Stopped, failing, files_below, rows_below, spoil
 from tests.support.landing import alert, at, device, event, page, rows, seconds
 
 
@@ -198,6 +198,20 @@ def test_a_device_pull_merges_once_and_survives_a_stop(landing, warehouse, run):
     assert files_below(table.location.path) == merged and table.read().count() == 5
 
 
+def test_a_pull_of_some_devices_writes_only_those(landing, warehouse, run):
+    landing.add("device_snapshots", *[device(f"pc {n}") for n in range(20_000)])
+    run(device_pull_upsert)
+    table = warehouse.table("history.current_devices")
+    before = files_below(table.location.path)
+    listed = [{"uid": f"pc {n}", "hostname": "new"} for n in range(0, 20_000, 100)]
+    landing.add("device_pages", page({"devices": listed}, 1))
+    changes = run(device_pull_upsert).groupBy("change").count()
+    assert rows(changes) == [("absent", 19_800), ("updated", 200)]
+    assert rows(table.read().groupBy("hostname").count()) == [(None, 19_800), ("NEW", 200)]
+    assert before.items() <= files_below(table.location.path).items()
+    assert rows_below(table.location.path) == 20_200
+
+
 def test_incomplete_listings_never_replace_published_sites(landing, warehouse, run):
     def sites(*uids, more=None):
         return {"pageDetails": {"nextPageUrl": more}, "sites": [{"uid": uid} for uid in uids]}
