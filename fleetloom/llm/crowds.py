@@ -1,0 +1,162 @@
+"""Counting the links within a large group of near copies, from how each differs from its middle.
+
+A *crowd* is the nodes that are at least half alike with one *centre*, a set of c shingles. Two that
+lack m and m' of those share c - m - m' shingles, plus one for each difference that both have. So
+whole sets need not travel, and the choice of the centre only decides how much work is saved.
+
+- With e and e' added shingles, their similarity is at least (c - m - m') / (c + e + e'). That
+  reaches the threshold t if each has 2 (m + t e) < (1 - t) c. Those nodes are the *core*, whose
+  links follow from its size.
+- A shingle that only one node adds matters just by its count. Nodes that are equal but for such
+  shingles, like the fillings of one template, are of one *kind* and have the same links.
+- Only the kinds outside the core are compared, with all other kinds, in tiles of bounded size.
+"""
+
+from functools import partial
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from fleetloom.llm.arrays import united
+from fleetloom.llm.shingles import overlap_strips
+from fleetloom.llm.tasks import Batches, gathered, map_groups
+from fleetloom.operators.costly import with_columns_once
+from fleetloom.operators.dedupe import top_per_key
+from fleetloom.operators.joins import broadcast_if_small, skew_join
+from fleetloom.session import materialize
+
+LINKS = "node long, peer long, links long"
+
+_VOTERS_PER_CENTRE = 15
+_MIN_LIKENESS = 0.5
+_DIFFERENCES_PER_BLOCK = 500_000
+_SHAPE = ["centre", "size", "lacking", "differences"]
+
+
+def find_crowds(groups: DataFrame, threshold: float) -> DataFrame:
+    """Of the nodes proposed for each ``crowd``, those that belong to it, with their differences.
+
+    The centre is the ``shingles`` that most of the first few by ``precedence`` hold. By the
+    triangle inequality, a node that ``is_inner`` links to none that its crowd has turned down.
+    """
+    voters = top_per_key(groups, ["crowd"], ["precedence"], _VOTERS_PER_CENTRE, "voter")
+    centres = broadcast_if_small(
+        voters.select("crowd", F.explode("shingles").alias("shingle"))
+        .groupBy("crowd", "shingle")
+        .count()
+        .where(F.col("count") > _VOTERS_PER_CENTRE / 2)
+        .groupBy("crowd")
+        .agg(F.collect_list("shingle").alias("centre"))
+    )
+    compared = with_columns_once(
+        skew_join(groups, centres, ["crowd"]),
+        lacked=F.array_except("centre", "shingles"),
+        added=F.array_except("shingles", "centre"),
+    )
+    centre, lacked, added = map(F.size, ["centre", "lacked", "added"])
+    likeness = (centre - lacked) / (centre + added)
+    return compared.where(likeness >= _MIN_LIKENESS).select(
+        "node",
+        "crowd",
+        "copies",
+        "lacked",
+        "added",
+        centre.alias("centre"),
+        F.size("shingles").alias("size"),
+        (2 * (lacked + threshold * added) < (1 - threshold) * centre).alias("in_core"),
+        (likeness - _MIN_LIKENESS > 1 - threshold).alias("is_inner"),
+    )
+
+
+def crowd_links(crowds: DataFrame, threshold: float, block_rows: int) -> DataFrame:
+    """Rows that connect each ``node`` to a ``peer``, and add up to its ``links`` in its crowd."""
+    members = materialize(_with_kinds(crowds))
+    kinds = materialize(
+        members.groupBy("kind", "crowd", "in_core", *_SHAPE).agg(
+            F.min("node").alias("node"), F.sum("copies").alias("copies")
+        )
+    )
+    seats = _seats(kinds, block_rows)
+    compared = map_groups(seats, "tile", partial(_compare, threshold), LINKS, ["side"])
+    between = materialize(compared.unionByName(_core_links(kinds.where("in_core"))))
+
+    degrees = between.groupBy("node").agg(F.sum("links").alias("links"))
+    common = F.expr("centre - 2 * lacking + size(differences)")
+    twins = F.when(common / (2 * F.col("size") - common) >= threshold, F.col("copies"))
+    answers = kinds.join(degrees, "node", "left").select(
+        "kind", F.col("node").alias("peer"), "links", twins.alias("twins")
+    )
+    counted = skew_join(members.select("node", "kind", "copies"), answers, ["kind"]).selectExpr(
+        "node", "peer", "zeroifnull(links) + zeroifnull(twins - copies) AS links"
+    )
+    return materialize(counted.where("links > 0").union(between.selectExpr("node", "peer", "0L")))
+
+
+def _with_kinds(crowds: DataFrame) -> DataFrame:
+    """Keep the ``differences`` that another node may share, and name each ``kind`` by a digest."""
+    additions = crowds.select("node", "crowd", F.explode("added").alias("shingle"))
+    repeated = additions.groupBy("crowd", "shingle").count().where("count > 1")
+    shared = (
+        skew_join(additions, repeated, ["crowd", "shingle"], "left_semi")
+        .groupBy("node")
+        .agg(F.collect_list("shingle").alias("shared"))
+    )
+    halves = [F.xxhash64(F.lit(half), "crowd", *_SHAPE).alias(half) for half in ("high", "low")]
+    return (
+        crowds.join(shared, "node", "left")
+        .withColumn("lacking", F.size("lacked"))
+        .withColumn("differences", F.expr("sort_array(concat(lacked, coalesce(shared, array())))"))
+        .select("node", "crowd", "copies", "in_core", *_SHAPE, F.struct(*halves).alias("kind"))
+    )
+
+
+def _core_links(core: DataFrame) -> DataFrame:
+    totals = core.groupBy("crowd").agg(F.min("node").alias("peer"), F.sum("copies").alias("total"))
+    return skew_join(core, totals, ["crowd"]).selectExpr("node", "peer", "total - copies AS links")
+
+
+def _seats(kinds: DataFrame, block_rows: int) -> DataFrame:
+    """Seat each kind with every block it must meet. ``tight`` blocks meet only the ``loose``."""
+    in_core, drawn, other = F.col("in_core"), F.xxhash64("node"), F.col("other")
+    load = F.greatest(F.lit(1 / block_rows), F.size("differences") / _DIFFERENCES_PER_BLOCK)
+    blocks = kinds.groupBy("crowd").agg(
+        F.ceil(F.sum(load * in_core.cast("int"))).alias("tight"),
+        F.ceil(F.sum(load * (~in_core).cast("int"))).alias("loose"),
+    )
+    tight, loose = F.col("tight"), F.col("loose")
+    own = F.when(in_core, loose + F.pmod(drawn, tight)).otherwise(F.pmod(drawn, loose))
+    last = F.when(in_core, loose).otherwise(loose + tight) - 1
+    return (
+        skew_join(kinds, broadcast_if_small(blocks.where(loose > 0)), ["crowd"])
+        .withColumn("other", F.explode(F.sequence(F.lit(0), last)))
+        .select(
+            "node",
+            "copies",
+            *_SHAPE,
+            F.xxhash64("crowd", F.least(own, other), F.greatest(own, other)).alias("tile"),
+            F.signum(own - other).cast("int").alias("side"),
+        )
+    )
+
+
+def _compare(threshold: float, batches: Batches) -> Batches:
+    """Per linked kind, the documents it links to here, and a ``peer`` common to its component."""
+    tile = gathered(batches)
+    nodes, copies, centre, size, lacking = (
+        tile[name].to_numpy() for name in ("node", "copies", "centre", "size", "lacking")
+    )
+    first_right, end_of_left = np.searchsorted(tile["side"].to_numpy(), [0, 1])
+    left, right = tile["differences"][:end_of_left], tile["differences"][first_right:]
+    columns = np.arange(first_right, len(tile))
+    links, roots = np.zeros(len(tile), np.int64), np.arange(len(tile))
+    for rows, shared in overlap_strips(left, right):
+        common = (centre - lacking)[rows, None] - lacking[columns] + shared
+        linked = common / (size[rows, None] + size[columns] - common) >= threshold
+        linked &= rows[:, None] < columns
+        links[rows] += linked @ copies[columns]
+        links[columns] += copies[rows] @ linked
+        row, column = np.nonzero(linked)
+        roots = united(roots, rows[row], columns[column])
+    yield pa.record_batch({"node": nodes, "peer": nodes[roots], "links": links}).filter(links > 0)

@@ -8,10 +8,11 @@ side.
 
 Sketches rule out most pairs of a tile, and only the texts of the others are read again and compared
 exactly. A pair is judged in just one of the leaves it shares. A tile reports per node how many
-links it has and one node it is connected to, so pairs are never written out. The tight middle of a
-large group of near copies is a *core*, whose links follow from its size without any comparison.
+links it has and one node it is connected to, so pairs are never written out. A large group of near
+copies is taken out of its leaves as a *crowd*, whose links are counted once (see ``crowds``).
 """
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from functools import partial, reduce
 from math import ceil, comb
@@ -21,6 +22,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.llm.crowds import LINKS, crowd_links, find_crowds
 from fleetloom.llm.documents import keep_marked, text_key
 from fleetloom.llm.shingles import (
     SKETCH_TOKENS,
@@ -31,17 +33,17 @@ from fleetloom.llm.shingles import (
     sketch_agreements,
 )
 from fleetloom.llm.tasks import Batches, gathered, map_groups, map_texts
-from fleetloom.operators.costly import with_columns_once
-from fleetloom.operators.dedupe import top_per_key
 from fleetloom.operators.graphs import connected_components
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.session import materialize, materialize_with_totals
 
 _SHINGLES_PER_BLOCK = 500_000
-_VOTERS_PER_CENTRE = 15
+# Differences are far smaller than whole sets, so a block of a crowd holds this many buckets.
+_BUCKETS_PER_CROWD_BLOCK = 4
+_MIN_CROWDED_SHARE = 0.1
+_IS_LARGE = "blocks > 2"
 _SEAT = ["tile", "side", "earlier"]
 _SEATS = "node long, tile long, side int, earlier array<long>"
-_LINKS = "node long, peer long, links long"
 
 
 @dataclass(frozen=True)
@@ -100,9 +102,10 @@ def link_near_copies(
     and a true one is found with at least the chance ``recall``, which rises fast with the
     similarity.
 
-    In a large group of near copies, each member that is too far from the middle for its core is
-    compared with all others. Without ``count_links`` there is no n_links, and the same classes are
-    found without comparing any members that are known to be connected.
+    A large group of near copies takes linear time if it is tight or made from a template. Looser
+    members that all differ in other places are compared with the rest, by those differences alone.
+    Without ``count_links`` there is no n_links, and the same classes are found without comparing
+    any members that are known to be connected.
 
     A text under ``width`` words is one shingle, and one of any length is compared whole.
     Null and empty texts link to nothing. Repeated rows
@@ -126,21 +129,23 @@ def link_near_copies(
         .withColumn("node", F.monotonically_increasing_id())
     )
 
-    def judge(seated: DataFrame, cores: DataFrame | None = None) -> DataFrame:
+    def judge(seated: DataFrame, crowds: DataFrame | None = None) -> DataFrame:
         screen = partial(_screen, threshold, plan.min_agreement)
-        suspects = map_groups(_tiles(seated, nodes, cores), "tile", screen, _SEATS)
+        suspects = map_groups(_tiles(seated, nodes, crowds), "tile", screen, _SEATS)
         with_sets = _with_shingles(suspects, nodes, texts, width)
-        return materialize(map_groups(with_sets, "tile", partial(_verify, threshold), _LINKS))
+        return materialize(map_groups(with_sets, "tile", partial(_verify, threshold), LINKS))
+
+    def crowds_among(groups: DataFrame) -> DataFrame:
+        return find_crowds(materialize(_shingled(groups, nodes, texts, width)), threshold)
 
     leaves = _leaves(nodes, plan, bucket_size)
-    small, large = leaves.where("blocks <= 2"), leaves.where("blocks > 2")
+    small, large = leaves.where(f"NOT {_IS_LARGE}"), leaves.where(_IS_LARGE)
     if large.isEmpty():
         links = judge(_seated(small))
     elif count_links:
-        cores = materialize(_cores(large, nodes, texts, width, threshold))
-        around = _seated_around_core(large, cores.selectExpr("node", "core AS component"))
-        seated = _seated(small).unionByName(around, allowMissingColumns=True)
-        links = judge(seated, cores).union(_core_links(cores))
+        crowds = _crowds(large, crowds_among, bucket_size)
+        links = judge(_seated_beside_crowds(small, large, crowds, bucket_size), crowds)
+        links = links.union(crowd_links(crowds, threshold, _BUCKETS_PER_CROWD_BLOCK * bucket_size))
     else:
         links = judge(_seated(leaves))
         known = connected_components(links.select("node", "peer"))
@@ -169,8 +174,6 @@ def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
 
     # A split multiplies a bucket's pairs by its branches and by the squared share that stays.
     is_leaf = F.expr(f"members <= {bucket_size} OR members * sqrt({plan.branches}) >= before")
-    load = F.greatest(F.col("members") / bucket_size, F.col("shingles") / _SHINGLES_PER_BLOCK)
-    blocks = F.ceil(load).alias("blocks")
     buckets = nodes.selectExpr(
         "*", f"explode(sequence(0, {plan.runs - 1})) AS run", "-1 AS turn", "0L AS path"
     ).withColumn("members", F.lit(float("inf")))
@@ -183,54 +186,67 @@ def _leaves(nodes: DataFrame, plan: SearchPlan, bucket_size: int) -> DataFrame:
             F.col("members").alias("before"),
             F.inline(F.array(*map(branch, range(plan.branches)))),
         )
-        sizes = split.groupBy("path").agg(
-            F.count("*").alias("members"), F.sum("size").alias("shingles")
-        )
         placed, totals = materialize_with_totals(
-            skew_join(split, sizes.where("members > 1"), ["path"]).withColumn("is_leaf", is_leaf),
+            _measured(split, bucket_size).withColumn("is_leaf", is_leaf),
             open="count_if(NOT is_leaf)",
         )
-        leaves.append(placed.where("is_leaf").select("node", "path", "members", blocks))
+        leaves.append(placed.where("is_leaf").select("node", "size", "path", "members", "blocks"))
         if not totals["open"]:
             return reduce(DataFrame.union, leaves)
         buckets = placed.where("NOT is_leaf").join(nodes.select("node", "sketch"), "node")
 
 
-def _cores(
-    large: DataFrame, nodes: DataFrame, texts: DataFrame, width: int, threshold: float
-) -> DataFrame:
-    """The nodes that provably link to all others of their ``core``, with their ``copies``.
+def _measured(places: DataFrame, bucket_size: int) -> DataFrame:
+    """Count the ``members`` and ``blocks`` of each path anew, and drop the nodes that are alone."""
+    members = F.count("*")
+    load = F.greatest(members / bucket_size, F.sum("size") / _SHINGLES_PER_BLOCK)
+    sizes = places.groupBy("path").agg(members.alias("members"), F.ceil(load).alias("blocks"))
+    return skew_join(places.drop("members", "blocks"), sizes.where("members > 1"), ["path"])
 
-    Nodes that share ``large`` leaves form a group, whose *centre* is the c shingles that most of a
-    few members hold. Two members that lack m and m' of those and add e and e' have a similarity of
-    at least (c - m - m') / (c + e + e'). That reaches the threshold t whenever each of them has
-    2 (m + t e) < (1 - t) c. So the choice of the centre only decides how much work is saved.
-    """
+
+def _crowds(
+    large: DataFrame, crowds_among: Callable[[DataFrame], DataFrame], bucket_size: int
+) -> DataFrame:
+    """Take a crowd from each group of ``large`` leaves, and again while that thins them out."""
+    found = []
+    while True:
+        groups, proposed = materialize_with_totals(_groups(large, len(found)), nodes="count(*)")
+        crowds, taken = materialize_with_totals(crowds_among(groups), nodes="count(*)")
+        # A later centre has not been held against the nodes of earlier crowds.
+        found.append(crowds.withColumn("is_inner", F.lit(False)) if found else crowds)
+        rest = _measured(large.join(crowds, "node", "left_anti"), bucket_size)
+        large, left = materialize_with_totals(rest.where(_IS_LARGE), places="count(*)")
+        if not left["places"] or taken["nodes"] < _MIN_CROWDED_SHARE * proposed["nodes"]:
+            return reduce(DataFrame.union, found)
+
+
+def _groups(large: DataFrame, attempt: int) -> DataFrame:
+    """Propose a crowd for the nodes that ``large`` leaves connect, centred in the largest."""
     firsts = large.groupBy("path").agg(F.min("node").alias("peer"))
     components = connected_components(skew_join(large, firsts, ["path"]).select("node", "peer"))
-    # Cores get negative numbers, which no node outside of them has.
-    groups = large.select("node").distinct().join(components, "node", "left")
-    groups = groups.selectExpr("node", "~coalesce(component, node) AS core")
-    members = materialize(_shingled(groups, nodes, texts, width))
-    voters = top_per_key(members, ["core"], [F.xxhash64("claim")], _VOTERS_PER_CENTRE, "voter")
-    centres = broadcast_if_small(
-        voters.select("core", F.explode("shingles").alias("shingle"))
-        .groupBy("core", "shingle")
-        .count()
-        .where(F.col("count") > _VOTERS_PER_CENTRE / 2)
-        .groupBy("core")
-        .agg(F.collect_list("shingle").alias("centre"))
+    largest = F.min(F.struct((-F.col("members")).alias("rank"), "path")).alias("leaf")
+    return (
+        large.groupBy("node")
+        .agg(largest)
+        .join(components, "node", "left")
+        .selectExpr(
+            "node",
+            f"xxhash64({attempt}, coalesce(component, node)) AS crowd",
+            "struct(leaf, xxhash64(node) AS lot) AS precedence",
+        )
     )
-    common, centre = F.col("common"), F.size("centre")
-    distance = centre - common + threshold * (F.size("shingles") - common)
-    shared = F.size(F.array_intersect("shingles", "centre"))
-    measured = with_columns_once(skew_join(members, centres, ["core"]), common=shared)
-    return measured.where(2 * distance < (1 - threshold) * centre).select("node", "core", "copies")
 
 
-def _core_links(cores: DataFrame) -> DataFrame:
-    totals = cores.groupBy("core").agg(F.min("node").alias("peer"), F.sum("copies").alias("total"))
-    return skew_join(cores, totals, ["core"]).selectExpr("node", "peer", "total - copies AS links")
+def _seated_beside_crowds(
+    small: DataFrame, large: DataFrame, crowds: DataFrame, bucket_size: int
+) -> DataFrame:
+    """Seat the nodes of all leaves as far as they may have a link there that no crowd counts."""
+    belonging = crowds.selectExpr("node", "crowd AS component")
+    shares = small.join(belonging, "node").groupBy("path", "members", "component").count()
+    mixed = small.join(shares.where("count = members").select("path"), "path", "left_anti")
+    rims = _measured(large.join(crowds.where("is_inner"), "node", "left_anti"), bucket_size)
+    around = _seated_around_core(rims, belonging)
+    return _seated(mixed).unionByName(around, allowMissingColumns=True)
 
 
 def _seated(leaves: DataFrame) -> DataFrame:
@@ -258,16 +274,17 @@ def _seated_around_core(leaves: DataFrame, components: DataFrame) -> DataFrame:
     return skew_join(labelled, cores, ["path"]).where(outer > 0).withColumns(seats)
 
 
-def _tiles(seated: DataFrame, nodes: DataFrame, cores: DataFrame | None) -> DataFrame:
+def _tiles(seated: DataFrame, nodes: DataFrame, crowds: DataFrame | None) -> DataFrame:
     """Give a node a seat in the tile of its own block with each block that it meets.
 
     A seat lists the node's ``earlier`` leaves, largest first, so that a tile can skip their pairs.
-    Its core, if it has one, counts as the earliest.
+    Its crowd, if it has one, counts as the earliest.
     """
-    described, core = nodes.select("node", "size", "sketch"), F.lit(None).cast("long")
-    if cores is not None:
-        described, core = described.join(cores, "node", "left"), F.col("core")
-    earlier = F.concat(F.array_compact(F.array(core)), F.slice("leaves.path", 1, F.col("place")))
+    described, crowd = nodes.select("node", "size", "sketch"), F.lit(None).cast("long")
+    if crowds is not None:
+        described = described.join(crowds.select("node", "crowd"), "node", "left")
+        crowd = F.col("crowd")
+    earlier = F.concat(F.array_compact(F.array(crowd)), F.slice("leaves.path", 1, F.col("place")))
     leaf = F.struct((-F.col("members")).alias("rank"), "path", "own", "first", "last")
     own, other = F.col("leaf.own"), F.col("other")
     return (

@@ -8,7 +8,15 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from fleetloom.llm.arrays import opens_run, owners_of, run_lengths, scrambled
+from fleetloom.llm.arrays import (
+    offsets_of,
+    opens_run,
+    owners_of,
+    places_of,
+    run_lengths,
+    run_starts,
+    scrambled,
+)
 from fleetloom.llm.words import Words
 
 SKETCH_TOKENS = 64
@@ -18,6 +26,7 @@ TOKEN_BYTES = 4
 _PERMUTATIONS = scrambled(np.arange(1, SKETCH_TOKENS + 1, dtype=np.uint64))[:, None] | np.uint64(1)
 _WORD_STEP = np.uint64(0x9E3779B97F4A7C15)
 _CHUNK = 2048
+_CELLS_PER_STRIP = 2**19
 
 
 def shingle_sets(texts: pa.Array, width: int) -> Iterator[np.ndarray]:
@@ -84,3 +93,24 @@ def overlaps(sets: pa.ListArray) -> np.ndarray:
         holds[rows[cells], columns[cells] - first] = 1
         common += holds @ holds.T
     return common
+
+
+def overlap_strips(
+    ours: pa.ListArray, theirs: pa.ListArray
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """A few rows of ``ours`` at a time, and how many values each shares with each of ``theirs``.
+
+    Matches are found through an index, which beats ``overlaps`` for many sets that share little.
+    """
+    values, asked = theirs.flatten().to_numpy(), ours.flatten().to_numpy()
+    order, lengths = np.argsort(values), ours.value_lengths().to_numpy()
+    holders = owners_of(theirs.value_lengths().to_numpy())[order]
+    first, end = (np.searchsorted(values[order], asked, side) for side in ("left", "right"))
+    bounds, askers, matches = offsets_of(lengths), owners_of(lengths), end - first
+    work = offsets_of(matches)[bounds[:-1]] + np.arange(len(ours)) * len(theirs)
+    for start, stop in pairwise([*run_starts(work // _CELLS_PER_STRIP), len(ours)]):
+        part, rows = slice(bounds[start], bounds[stop]), np.arange(start, stop)
+        hits = np.repeat(first[part], matches[part]) + places_of(matches[part])
+        cells = np.repeat(askers[part] - start, matches[part]) * len(theirs) + holders[hits]
+        counts = np.bincount(cells, minlength=len(rows) * len(theirs))
+        yield rows, counts.reshape(len(rows), len(theirs))

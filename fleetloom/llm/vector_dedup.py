@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from fleetloom.llm.arrays import united
 from fleetloom.llm.binary_codes import CODE_COLUMNS, CODE_SCHEMA, Codes, encode
 from fleetloom.llm.tasks import Batches, gathered, map_batches, map_groups
 from fleetloom.llm.vector_buckets import Search
@@ -263,21 +264,11 @@ def _verify(search: Search, batches: Batches) -> Batches:
         links[rows] += linked @ copies[columns]
         links[columns] += copies[rows] @ linked
         row, column = np.nonzero(linked)
-        roots = _united(roots, rows[row], columns[column])
+        roots = united(roots, rows[row], columns[column])
     nodes = tile["node"].to_numpy()
     yield pa.record_batch({"node": nodes, "peer": nodes[roots], "links": links}).filter(links > 0)
 
 
-def _united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Each row's root once the given pairs are connected too."""
-    while (apart := roots[ones] != roots[others]).any():
-        ones, others = roots[ones[apart]], roots[others[apart]]
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-    return roots
-
-
 def _components(keyed: DataFrame, nodes: DataFrame, links: DataFrame) -> DataFrame:
     degrees = links.groupBy("node").agg(F.sum("links").alias("links"))
     members = materialize(

@@ -8,10 +8,10 @@ import numpy as np
 import pyarrow as pa
 import pytest
 
-from fleetloom.llm import jaccard_join
+from fleetloom.llm import crowds, jaccard_join, shingles
 from fleetloom.llm.jaccard_join import SearchPlan, drop_near_copies, link_near_copies
 from fleetloom.llm.queries import near_copy_classes, read_table
-from fleetloom.llm.shingles import SKETCH_TOKENS, signatures, sketch_agreements
+from fleetloom.llm.shingles import SKETCH_TOKENS, overlap_strips, signatures, sketch_agreements
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support.landing import rows
 
@@ -76,6 +76,46 @@ def test_a_tight_group_is_counted_exactly_without_seats_in_large_tiles(spark):
     assert fetch.call_args.args[0].count() < size / 10
 
 
+def test_fillings_of_a_template_are_compared_as_a_few_kinds(spark):
+    def filled(doc_id: int) -> str:
+        slots = [(20,), (20, 40), (20, 21), (10, 30, 50)][doc_id % 4]
+        return " ".join(f"slot{doc_id}" if n in slots else f"w{n}" for n in range(70))
+
+    docs = [(doc_id, filled(doc_id)) for doc_id in range(800)]
+    docs += [(800 + doc_id, filled(doc_id)) for doc_id in range(4)]
+    with patch.object(crowds, "map_groups", wraps=crowds.map_groups) as compare:
+        found = rows(link_near_copies(documents(spark, docs), bucket_size=32), *COLUMNS)
+    assert found == brute_force(docs)
+    assert 0 < compare.call_args.args[0].count() <= 8
+
+
+def test_loose_crowds_that_share_leaves_and_fray_into_outsiders(spark):
+    random = Random(21)
+    notice, texts = prose(random, 90), []
+    for size in (260, 140):
+        base = f"{notice} {prose(random, 50)}"
+        texts += [edited(random, base, random.randrange(1, 5)) for _ in range(size)]
+        # Each step links to the one before, and leads further out of the crowd.
+        for text in texts[-6:]:
+            texts += [text := edited(random, text, 2) for _ in range(8)]
+    docs = list(enumerate(texts + texts[::40]))
+    with patch.object(jaccard_join, "crowd_links", wraps=crowds.crowd_links) as count:
+        found = rows(link_near_copies(documents(spark, docs), bucket_size=16), *COLUMNS)
+    assert found == brute_force(docs)
+    assert count.call_args.args[0].groupBy("crowd").count().where("count > 100").count() == 2
+
+
+@pytest.mark.parametrize("sizes", [(40, 30), (0, 3), (3, 0)])
+def test_overlaps_in_strips_equal_set_intersections(sizes):
+    random = Random(2)
+    sides = [[random.sample(range(20), random.randrange(9)) for _ in range(n)] for n in sizes]
+    with patch.object(shingles, "_CELLS_PER_STRIP", 200):
+        strips = overlap_strips(*[pa.array(side, pa.list_(pa.int64())) for side in sides])
+        found = [pair for places, counts in strips for pair in zip(places, counts.tolist())]
+    expected = [[len({*ours} & {*theirs}) for theirs in sides[1]] for ours in sides[0]]
+    assert found == list(enumerate(expected))
+
+
 def test_pairs_right_at_the_threshold_are_found_and_those_below_are_not(spark):
     texts = [counted(100 * n, 100 * n + size) for n in range(300) for size in (54, 44 - n % 2)]
     found = rows(link_near_copies(documents(spark, enumerate(texts))), *COLUMNS)
