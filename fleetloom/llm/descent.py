@@ -21,3 +21,21 @@ def minimize(
         direction = mean / (1 - 0.9**step) / (np.sqrt(square / (1 - 0.95**step)) + 1e-9)
         values = np.maximum(values - rate * (1 - (step - 1) / steps) * direction, floor)
     return values
+
+
+def minimize_by_signs(
+    gradient: Callable[[np.ndarray], np.ndarray], start: np.ndarray, steps: int, floor: np.ndarray
+) -> np.ndarray:
+    """Follow resilient descent (after Riedmiller and Braun, 1993), which needs few gradients.
+
+    Each value has its own stride, which grows while its slope keeps its sign and halves when that
+    turns. As only signs count, the order in which a gradient was summed hardly ever matters.
+    """
+    values, strides, before = start, np.full(len(start), 0.3), 0
+    for _ in range(steps):
+        signs = np.sign(gradient(values))
+        signs[(values <= floor) & (signs > 0)] = 0
+        goes_on, has_turned = signs * before > 0, signs * before < 0
+        strides = np.minimum(strides * np.select([goes_on, has_turned], [1.2, 0.5], 1), 1)
+        values, before = np.maximum(values - strides * signs, floor), signs * ~has_turned
+    return values

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.llm.arrays import offsets_of, opens_run, owners_of, sigmoid
-from fleetloom.llm.descent import minimize
+from fleetloom.llm.descent import minimize_by_signs
 from fleetloom.llm.tasks import Batches, map_batches, map_texts, slices, whole_text
 from fleetloom.llm.words import Words
 from fleetloom.session import materialize, materialize_with_totals
@@ -35,6 +35,7 @@ _SENTENCE_BIAS = -2.0
 _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 3
 _TRAINING_SLICE_BYTES = 2**20
+_TRAINING_STEPS = 40
 
 
 @dataclass(frozen=True)
@@ -76,10 +77,10 @@ def fit_toxicity(
 ) -> ToxicityModel:
     """Learn from ``labels``: ids with a ``toxic`` of 0 or 1, of which ``max_labels`` are sampled.
 
-    Spark finds all telling cues of those texts and reduces each text to them; only that is
-    collected. ``sparsity`` is the L1 penalty on cues that may be chance. Null ids and labels are
-    ignored, copies of a text count once, and where labels disagree toxic wins. Without toxic
-    examples every text scores low.
+    Spark finds all telling cues of those texts and reduces each text to them. The examples stay on
+    the executors, which return only the sums of their gradients. ``sparsity`` is the L1 penalty on
+    cues that may be chance. Null ids and labels are ignored, copies of a text count once, and where
+    labels disagree toxic wins. Without toxic examples every text scores low.
     """
     sample = (
         labels.select(F.col(id_column).alias("doc_id"), F.col("toxic").cast("int"))
@@ -101,11 +102,8 @@ def fit_toxicity(
     bag = map_texts(
         docs.sparkSession, "text", partial(_bags, cues), "array<struct<sentence: int, cue: int>>"
     )
-    bags = examples.select(F.xxhash64("text").alias("order"), "toxic", bag.alias("bag")).toArrow()
-    bags = bags.sort_by("order")
-    weights, leak = _fit_noisy_or(
-        bags["bag"].combine_chunks(), bags["toxic"].to_numpy(), len(cues), sparsity
-    )
+    bags = materialize(examples.select("toxic", bag.alias("bag")).hint("rebalance"))
+    weights, leak = _fit_noisy_or(bags, len(cues), sparsity)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
 
 
@@ -218,30 +216,42 @@ def _hazard(lift: np.ndarray) -> np.ndarray:
     return np.logaddexp(0, _SENTENCE_BIAS + lift) - np.logaddexp(0, _SENTENCE_BIAS)
 
 
-def _fit_noisy_or(
-    bags: pa.ListArray, toxic: np.ndarray, n_cues: int, sparsity: float
-) -> tuple[np.ndarray, float]:
+def _fit_noisy_or(bags: DataFrame, n_cues: int, sparsity: float) -> tuple[np.ndarray, float]:
     """The cue weights and the leak that make the labels most likely."""
-    text = bags.value_parent_indices().to_numpy()
-    sentence, cue = (field.to_numpy().astype(np.intp) for field in bags.flatten().flatten())
-    opens = opens_run(text, sentence)
-    sentence, text = np.cumsum(opens) - 1, text[opens]
 
     def gradient(values: np.ndarray) -> np.ndarray:
-        weights, leak = values[:-1], values[-1]
-        lift = np.bincount(sentence, weights[cue])
-        total = np.bincount(text, _hazard(lift), len(toxic)) + np.logaddexp(0, leak)
-        by_total = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
-        by_lift = by_total[text] * sigmoid(_SENTENCE_BIAS + lift)
+        sums = map_batches(bags, partial(_sum_slopes, values), "place long, slope double").toArrow()
+        slopes = np.bincount(sums["place"].to_numpy(), sums["slope"].to_numpy(), len(values))
         # One imagined clean text keeps the leak low where there are no examples.
-        by_leak = (by_total.sum() + 1) * sigmoid(leak)
-        return np.append(np.bincount(cue, by_lift[sentence], n_cues) + sparsity, by_leak)
+        return slopes + np.append(np.full(n_cues, sparsity), sigmoid(values[-1]))
 
     start, floor = np.append(np.ones(n_cues), -5.0), np.append(np.zeros(n_cues), -12.0)
-    values = minimize(gradient, start, steps=300, rate=0.2, floor=floor)
+    values = minimize_by_signs(gradient, start, _TRAINING_STEPS, floor)
     return values[:-1], float(values[-1])
 
 
+def _sum_slopes(values: np.ndarray, batches: Batches) -> Batches:
+    slopes = np.zeros_like(values)
+    for bags in batches:
+        slopes += _slopes(values[:-1], values[-1], bags)
+    yield pa.record_batch({"place": np.flatnonzero(slopes), "slope": slopes[slopes != 0]})
+
+
+def _slopes(weights: np.ndarray, leak: float, bags: pa.RecordBatch) -> np.ndarray:
+    """The gradient of minus the log likelihood of some examples, by each weight and by the leak."""
+    toxic = bags["toxic"].to_numpy(zero_copy_only=False)
+    text = owners_of(bags["bag"].value_lengths().to_numpy())
+    sentence, cue = (field.to_numpy().astype(np.intp) for field in bags["bag"].flatten().flatten())
+    opens = opens_run(text, sentence)
+    sentence, text = np.cumsum(opens) - 1, text[opens]
+    lift = np.bincount(sentence, weights[cue])
+    total = np.bincount(text, _hazard(lift), len(toxic)) + np.logaddexp(0, leak)
+    by_total = np.where(toxic, np.exp(-total) / np.expm1(-total), 1.0)
+    by_lift = by_total[text] * sigmoid(_SENTENCE_BIAS + lift)
+    by_weight = np.bincount(cue, by_lift[sentence], len(weights))
+    return np.append(by_weight, by_total.sum() * sigmoid(leak))
+
+
 def _judgement(
     docs: DataFrame, model: ToxicityModel, text_column: str, sentence_threshold: float
 ) -> Column:

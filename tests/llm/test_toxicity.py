@@ -4,8 +4,10 @@ import math
 import re
 from random import Random
 
+import numpy as np
 import pytest
 
+from fleetloom.llm import toxicity
 from fleetloom.llm.queries import is_held_out, read_table, toxicity_scores
 from fleetloom.llm.toxicity import drop_toxic, fit_toxicity, score_toxicity
 from tests.llm.corpus import documents, prose, table, with_clashes
@@ -60,6 +62,30 @@ def test_scores_equal_a_plain_noisy_or_over_sentences(spark, model):
     assert [score for _, score in scored] == pytest.approx(list(map(plain_score, texts)))
 
 
+def test_gradients_summed_over_partitions_reach_the_plain_optimum(spark):
+    random, examples = Random(15), []
+    for _ in range(300):
+        bag = sorted((random.randrange(3), random.randrange(5)) for _ in range(random.randrange(4)))
+        chance = max([0.05, *((0.9, 0.6, 0.3, 0, 0)[cue] for _, cue in bag)])
+        examples.append((random.random() < chance, bag))
+
+    def plain_loss(values: np.ndarray) -> float:
+        *weights, leak = values
+        loss = sum(weights) + math.log(1 + math.exp(leak))
+        for toxic, bag in examples:
+            harmless = 1 / (1 + math.exp(leak))
+            for sentence in range(3):
+                lift = sum(weights[cue] for place, cue in bag if place == sentence)
+                harmless *= (1 + math.exp(-2)) / (1 + math.exp(lift - 2))
+            loss -= math.log(1 - harmless if toxic else harmless)
+        return loss
+
+    bags = table(spark, examples, "toxic boolean, bag array<struct<sentence: int, cue: int>>")
+    fitted = np.append(*toxicity._fit_noisy_or(bags, n_cues=5, sparsity=1.0))
+    nearby = [fitted + step for step in np.vstack([np.eye(6), -np.eye(6)]) / 20]
+    assert plain_loss(fitted) < min(plain_loss(one) for one in nearby if min(one[:-1]) >= 0)
+
+
 def test_odd_documents(spark, model):
     long = prose(Random(13), 200_000)
     docs = [(1, None), (2, ""), (3, "?!\n"), (None, long), (4, f"{long} snarq snarq")] * 2
