@@ -23,7 +23,9 @@ FLOW_TAGS = frozenset(
 MAX_WITNESSES = 8
 
 _MAX_NAMESAKES = 12
-_MAX_TERMS = 1500
+_TERMS_BEFORE_TRIMMING = 1500
+# A term that comes once in this many pages, and at least twice, is part of a template.
+_PAGES_PER_TEMPLATE_TERM = 64
 
 
 @dataclass(slots=True, eq=False)
@@ -143,11 +145,17 @@ def fold(terms: list[Term]) -> list[Term]:
 
 
 def trim(wrapper: Term) -> None:
-    """Forget the rarest terms of an overgrown wrapper. Pages are judged by themselves in those."""
+    """Forget the rarest terms of an overgrown wrapper. Pages are judged by themselves in those.
+
+    Templates stay whole, however large. So a wrapper grows with the size of its pages, and not with
+    their number.
+    """
     counts = sorted((term.count for term in wrapper.walk()), reverse=True)
-    if len(counts) > _MAX_TERMS:
+    if len(counts) > _TERMS_BEFORE_TRIMMING:
+        of_template = max(2, wrapper.count / _PAGES_PER_TEMPLATE_TERM)
+        needed = min(counts[_TERMS_BEFORE_TRIMMING] + 1, of_template)
         for term in wrapper.walk():
-            term.children = [one for one in term.children if one.count > counts[_MAX_TERMS]]
+            term.children = [one for one in term.children if one.count >= needed]
 
 
 def _absorb(term: Term, other: Term, pending: _Pending) -> None:

@@ -3,6 +3,7 @@
 import re
 import time
 from html import unescape
+from itertools import product
 from random import Random
 from unittest.mock import patch
 
@@ -122,6 +123,17 @@ def test_a_wrapper_does_not_grow_without_end():
     assert wrapper.expression() == "<html> <p> #slot </p> </html>"
 
 
+def test_a_template_of_thousands_of_boxes_is_not_forgotten():
+    names = map("".join, product("bcdfghjklm", repeat=3))
+    boxes = "".join(f"<div class=x{name}>{name}</div>" for name in names)
+    articles = [[prose(Random(10 * seed + n), 30) for n in range(3)] for seed in range(10)]
+    frame = "<div class=k2>{}</div><div class=m1><h1>{}</h1><p>{}</p><p>{notice}</p><p>{}</p></div>"
+    pages = [frame.format(boxes, *blocks, notice=NOTICE) for blocks in articles]
+    trim(wrapper := wrapper_of(*pages))
+    assert sum(1 for _ in wrapper.walk()) > 2000
+    assert [article_blocks(Page(html), wrapper) for html in pages] == articles
+
+
 @pytest.mark.parametrize("layout", LAYOUTS)
 def test_articles_are_found_whole_in_every_layout(layout):
     pages = [made_up_page(layout, Random(seed)) for seed in range(60)]
