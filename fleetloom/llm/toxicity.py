@@ -36,6 +36,7 @@ _MIN_TOXIC_TEXTS = 2
 _MIN_LIFT = 3
 _TRAINING_SLICE_BYTES = 2**20
 _TRAINING_STEPS = 40
+_CUES_PER_TASK = 250_000
 
 
 @dataclass(frozen=True)
@@ -102,7 +103,11 @@ def fit_toxicity(
     bag = map_texts(
         docs.sparkSession, "text", partial(_bags, cues), "array<struct<sentence: int, cue: int>>"
     )
-    bags = materialize(examples.select("toxic", bag.alias("bag")).hint("rebalance"))
+    bags, found = materialize_with_totals(
+        examples.select("toxic", bag.alias("bag")), cues="sum(size(bag))"
+    )
+    # Every step reads all bags, so nearly empty tasks would cost more than the work in them.
+    bags = materialize(bags.coalesce(1 + (found["cues"] or 0) // _CUES_PER_TASK))
     weights, leak = _fit_noisy_or(bags, len(cues), sparsity)
     return ToxicityModel(cues.filter(weights > 0), weights[weights > 0], leak)
 
