@@ -38,16 +38,6 @@ def run_lengths(*columns: np.ndarray) -> np.ndarray:
     return np.diff(run_starts(*columns), append=len(columns[0]))
 
 
-def united(roots: np.ndarray, ones: np.ndarray, others: np.ndarray) -> np.ndarray:
-    """Each row's root once the given pairs are connected too."""
-    while (apart := roots[ones] != roots[others]).any():
-        ones, others = roots[ones[apart]], roots[others[apart]]
-        np.minimum.at(roots, np.maximum(ones, others), np.minimum(ones, others))
-        while not np.array_equal(roots, roots[roots]):
-            roots = roots[roots]
-    return roots
-
-
 def scrambled(values: np.ndarray) -> np.ndarray:
     """A one-to-one mix of 64-bit values, with the constants of the SplitMix64 generator."""
     values = (values ^ (values >> 30)) * np.uint64(0xBF58476D1CE4E5B9)
