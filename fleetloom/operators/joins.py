@@ -41,15 +41,24 @@ def skew_join(
     return left.join(right.withColumnsRenamed(twins), on, how).drop(*twins.values())
 
 
+def by_shuffle(frame: DataFrame) -> DataFrame:
+    """Mark ``frame`` for a sort-merge join, however small Spark takes either side to be.
+
+    Spark guesses sizes from compressed files and takes no account of exploded rows, so it can send
+    a gigabyte through the driver and into every task in the belief that it is a few megabytes.
+    """
+    return frame.hint("merge")
+
+
 def broadcast_if_small(frame: DataFrame, max_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
     """Compute ``frame`` now, and mark it for broadcast if its measured size allows.
 
     Adaptive execution would come to the same join, but only after shuffling the other side. A frame
-    that turns out larger comes back unmarked, and is joined by shuffle.
+    that turns out larger is joined ``by_shuffle``. Either way, the other side is not broadcast.
     """
     size = f"sum(octet_length(to_json(struct(*))) + {_ROW_OVERHEAD_BYTES})"
     measured, totals = materialize_with_totals(frame, size=size)
-    return F.broadcast(measured) if (totals["size"] or 0) <= max_bytes else measured
+    return F.broadcast(measured) if (totals["size"] or 0) <= max_bytes else by_shuffle(measured)
 
 
 def join_facets(base: DataFrame, facets: Sequence[DataFrame], key: str) -> DataFrame:

@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import HOUR, floor_time
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import by_shuffle, skew_join
 from fleetloom.session import materialize
 
 
@@ -42,7 +42,7 @@ def with_running(
     before, here = F.col("_before"), F.col("_here")
     carried = cells.select(key, "_cell", so_far(earlier).alias("_before"))
     return (
-        skew_join(steps, carried, [key, "_cell"])
+        skew_join(steps, by_shuffle(carried), [key, "_cell"])
         .withColumn("_here", so_far(in_cell.rowsBetween(Window.unboundedPreceding, 0)))
         .withColumns({name: before[name] + here[name] for name in sums})
         .withColumns({name: F.coalesce(here[name], before[name]) for name in lasts})

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.alerts import OFFLINE_CLASS
 from fleetloom.functions.times import DEFAULT_CLOCK, MILLIS_PER_DAY, in_utc, utc_day
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.running import with_running
 from fleetloom.staging.alerts import latest_alerts
 from fleetloom.staging.devices import device_history
@@ -50,7 +50,7 @@ def _readings(spark: SparkSession, landing: str, clock: datetime) -> DataFrame:
     pulls = records.select(*pull).distinct().withColumn("until", F.least(next_pull, end))
     first, last = (F.trunc(utc_day(time), "month") for time in ("pulled_at", "until"))
     later = F.explode(F.sequence(F.lit(0), F.months_between(last, first).cast("int")))
-    periods = (
+    periods = broadcast_if_small(
         pulls.where("pulled_at < until")
         .withColumn("later", later)
         .withColumn("month", F.add_months(first, F.col("later")))

@@ -2,8 +2,8 @@
 
 import io
 import re
-from collections.abc import Callable
-from contextlib import redirect_stdout
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager, redirect_stdout
 from unittest.mock import patch
 
 import pytest
@@ -16,6 +16,7 @@ from fleetloom.operators.costly import spread
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.numbering import number_rows
+from fleetloom.reports.availability import site_availability
 from fleetloom.reports.devices import device_os_parse
 from fleetloom.reports.patches import maintenance_window_adherence, patch_rollout_curve
 from fleetloom.session import BROADCAST_BY_GUESS, BROADCAST_BY_MEASURE, SAFEGUARDS, apply_safeguards
@@ -70,6 +71,25 @@ def test_a_side_is_broadcast_only_within_its_size_limit(spark):
         assert "Broadcast" not in joined(1_000)
 
 
+@contextmanager
+def misjudged_sizes(spark) -> Iterator[None]:
+    """Have Spark guess that everything is small, while everything measures as large."""
+    with session_settings(spark, {BROADCAST_BY_GUESS: "1000PB", BROADCAST_BY_MEASURE: "-1"}):
+        with patch.object(broadcast_if_small, "__defaults__", (-1,)):
+            yield
+
+
+def test_a_side_measured_as_large_is_not_broadcast_on_a_guess(spark):
+    with misjudged_sizes(spark):
+        joined = skew_join(spark.range(9), broadcast_if_small(spark.range(99)), ["id"])
+        assert "Broadcast" not in plan(joined)
+
+
+def test_availability_broadcasts_neither_records_nor_running_totals_on_a_guess(spark, awkward):
+    with misjudged_sizes(spark):
+        assert "Broadcast" not in all_plans(spark, lambda: site_availability(spark, awkward))
+
+
 def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward):
     above, _, below = plan(patch_rollout_curve(spark, awkward)).rpartition("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below)
