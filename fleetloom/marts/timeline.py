@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fleetloom.operators.joins import skew_join
+from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.running import with_running
-from fleetloom.session import materialize
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.activity import latest_events
 from fleetloom.staging.alerts import latest_alerts
@@ -20,7 +19,7 @@ def device_timeline(spark: SparkSession, landing: str, warehouse: str | None = N
     Every entry tells how many alerts were open and which patch came last, for triage. An alert that
     is resolved without a later time of its own counts as resolved at once.
     """
-    devices = materialize(
+    devices = broadcast_if_small(
         latest_devices(spark, landing).selectExpr("uid", "site_uid", "id AS device_id")
     )
     events = latest_events(spark, landing).selectExpr(

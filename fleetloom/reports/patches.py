@@ -9,7 +9,7 @@ from fleetloom.functions.patches import TEXT_FACTS, failure_rate, outcome_counts
 from fleetloom.functions.times import DAY, MILLIS_PER_MINUTE, elapsed_millis, utc_day
 from fleetloom.functions.zones import known_zone, local_hour
 from fleetloom.operators.dedupe import top_per_key
-from fleetloom.operators.joins import as_of_join, skew_join
+from fleetloom.operators.joins import as_of_join, by_shuffle, skew_join
 from fleetloom.operators.nearby import count_nearby
 from fleetloom.operators.percentiles import exact_percentiles
 from fleetloom.session import materialize
@@ -182,7 +182,7 @@ def maintenance_window_adherence(
     )
     hours_open = F.pmod(local_hour("install_start", F.col("zone")) - opens_at_hour, F.lit(24))
     return (
-        skew_join(starts.dropna(), devices, ["uid"])
+        skew_join(starts.dropna(), by_shuffle(devices), ["uid"])
         .withColumn("inside", hours_open < window_hours)
         .groupBy("site_uid")
         .agg(

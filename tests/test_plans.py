@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.times import DEFAULT_AS_OF
 from fleetloom.marts.patch_events import PATCH_EVENT_MART
+from fleetloom.marts.timeline import device_timeline
 from fleetloom.operators.costly import spread
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
@@ -90,6 +91,12 @@ def test_availability_broadcasts_neither_records_nor_running_totals_on_a_guess(s
         assert "Broadcast" not in all_plans(spark, lambda: site_availability(spark, awkward))
 
 
+@pytest.mark.parametrize("job", [maintenance_window_adherence, device_timeline])
+def test_neither_events_nor_their_devices_are_broadcast_on_a_guess(spark, awkward, job):
+    with misjudged_sizes(spark):
+        assert "Broadcast" not in all_plans(spark, lambda: job(spark, awkward))
+
+
 def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward):
     above, _, below = plan(patch_rollout_curve(spark, awkward)).rpartition("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below)
