@@ -98,4 +98,5 @@ def as_of_join(
     at, until = F.col(event_time), F.col("_until")
     covers = (F.col(state_time) <= at) & (until.isNull() | (at < until))
     placed = events.withColumn("_period", F.least(period_of(event_time), final_period))
-    return skew_join(placed, in_force, [key, "_period"], "left", covers).drop("_period", "_until")
+    joined = skew_join(placed, by_shuffle(in_force), [key, "_period"], "left", covers)
+    return joined.drop("_period", "_until")

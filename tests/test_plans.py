@@ -19,7 +19,11 @@ from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.numbering import number_rows
 from fleetloom.reports.availability import site_availability
 from fleetloom.reports.devices import device_os_parse
-from fleetloom.reports.patches import maintenance_window_adherence, patch_rollout_curve
+from fleetloom.reports.patches import (
+    maintenance_window_adherence,
+    patch_events_point_in_time,
+    patch_rollout_curve,
+)
 from fleetloom.session import BROADCAST_BY_GUESS, BROADCAST_BY_MEASURE, SAFEGUARDS, apply_safeguards
 from fleetloom.sources.landing import of_pulls, read_landed
 from fleetloom.staging.activity import PATCH_ACTIVITY, flatten_activity, with_details
@@ -97,6 +101,11 @@ def test_neither_events_nor_their_devices_are_broadcast_on_a_guess(spark, awkwar
         assert "Broadcast" not in all_plans(spark, lambda: job(spark, awkward))
 
 
+def test_past_device_states_are_not_broadcast_on_a_guess(spark, awkward):
+    with misjudged_sizes(spark):
+        assert "Broadcast" not in plan(patch_events_point_in_time(spark, awkward))
+
+
 def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward):
     above, _, below = plan(patch_rollout_curve(spark, awkward)).rpartition("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below)
