@@ -11,6 +11,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import DEFAULT_AS_OF
+from fleetloom.learning.patches import learn_install_minutes, learn_patch_failure_risk
+from fleetloom.learning.training import Predictor
 from fleetloom.marts.patch_events import PATCH_EVENT_MART
 from fleetloom.marts.timeline import device_timeline
 from fleetloom.operators.costly import spread
@@ -106,6 +108,12 @@ def test_past_device_states_are_not_broadcast_on_a_guess(spark, awkward):
         assert "Broadcast" not in plan(patch_events_point_in_time(spark, awkward))
 
 
+@pytest.mark.parametrize("job", [learn_patch_failure_risk, learn_install_minutes])
+def test_no_feature_of_a_patch_model_is_broadcast_on_a_guess(spark, awkward, job):
+    with misjudged_sizes(spark), patch.object(Predictor, "run", lambda _, examples, __: examples):
+        assert "Broadcast" not in all_plans(spark, lambda: job(spark, awkward))
+
+
 def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward):
     above, _, below = plan(patch_rollout_curve(spark, awkward)).rpartition("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below)
