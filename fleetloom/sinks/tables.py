@@ -25,6 +25,10 @@ FILED = "filed_on"
 _NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
 _FOLDER_OF_FILE = f".*/(write-[^/]+(?:/{FILED}=([^/]+))?)/"
 
+# Rows to delete are listed per block of a file, which keeps each list short to search.
+_BLOCK = ["_in_file", "_in_block"]
+_ROWS_PER_BLOCK = 4096
+
 
 @dataclass(frozen=True)
 class Filing:
@@ -32,7 +36,7 @@ class Filing:
 
     With ``follows_key``, the value depends on the merge key alone, so a merge knows its folders
     without looking for the keys. Else rows that meet the SQL condition ``final`` are passed over.
-    With ``apart``, a write gives each value of that column files of its own.
+    With ``apart``, a write of new rows gives each value of that column files of its own.
     """
 
     by: Column
@@ -142,12 +146,28 @@ class Table:
         return self._write(version, combine(incoming), untouched, progress)()
 
     def delete(self, keys: DataFrame) -> int:
-        """Drop the rows that match a row of ``keys``, rewriting only the folders that hold any."""
+        """Drop the rows that match a row of ``keys``, rewriting only the folders that hold any.
+
+        Only the key columns are joined, to find the places of those rows in their files. The rest
+        stay filed as they are, so they are not shuffled while the places are few enough to
+        broadcast, and only once otherwise.
+        """
         version = self._committed()
         touched = self._folders_holding(version, keys, keys.columns)
-        rest = skew_join(self._read(version, touched), keys, keys.columns, "left_anti")
         untouched = sorted(set(folders_of(version)) - set(touched))
-        return self._write(version, rest, untouched, version["progress"])()
+        stored = self._read(version, touched)
+        places = _places_of(stored, keys)
+        values = sorted(set(map(filed_under, touched)))
+        if not (self.filing and all(values)):
+            return self._write(version, _without(stored, places), untouched, version["progress"])()
+        written, total = [], 0
+        for value in values:
+            old = self._read(version, [one for one in touched if filed_under(one) == value])
+            folders, count = self._store(_without(old, places), [], under=value)
+            written += folders
+            total += count
+        self._commit(version, stored.schema, untouched, written, version["progress"])
+        return total
 
     def rearrange(
         self,
@@ -228,17 +248,25 @@ class Table:
         return commit
 
     def _store(
-        self, rows: DataFrame, split_by: list[str], label: str = "", even_if_empty: bool = True
+        self,
+        rows: DataFrame,
+        split_by: list[str],
+        label: str = "",
+        even_if_empty: bool = True,
+        under: str = "",
     ) -> tuple[list[str], int]:
+        """Rows that are all filed ``under`` one value need no ``split_by``, and so no sort."""
         name = f"write-{uuid4().hex}{label}"
         target = self.location / name
-        count = write_counted(rows, target, split_by, options=self._file_options)
-        if not count and (split_by or not even_if_empty):
+        is_filed = bool(split_by or under)
+        into = target / f"{FILED}={under}" if under else target
+        count = write_counted(rows, into, split_by, options=self._file_options)
+        if not count and (is_filed or not even_if_empty):
             target.remove()
             return [], 0
-        values = [f"{name}/{value}" for value in target.names(f"{FILED}=*")] if split_by else []
+        values = [f"{name}/{value}" for value in target.names(f"{FILED}=*")] if is_filed else []
         self._own_writes += [self.location / folder for folder in (*values, name)]
-        return values if split_by else [name], count
+        return values if is_filed else [name], count
 
     def _commit(
         self,
@@ -307,6 +335,28 @@ def filing_value(file_path: str) -> Column:
     return F.regexp_extract(file_path, _FOLDER_OF_FILE, 2)
 
 
+def _with_places(stored: DataFrame) -> DataFrame:
+    return stored.selectExpr(
+        "*",
+        "_metadata.file_path AS _in_file",
+        f"_metadata.row_index DIV {_ROWS_PER_BLOCK} AS _in_block",
+        f"int(_metadata.row_index % {_ROWS_PER_BLOCK}) AS _place",
+    )
+
+
+def _places_of(stored: DataFrame, keys: DataFrame) -> DataFrame:
+    """Per block of a file, the ``_places`` of the rows that match a row of ``keys``."""
+    matches = skew_join(_with_places(stored), broadcast_if_small(keys), keys.columns, "left_semi")
+    places = matches.groupBy(*_BLOCK).agg(F.collect_list("_place").alias("_places"))
+    return broadcast_if_small(places)
+
+
+def _without(stored: DataFrame, places: DataFrame) -> DataFrame:
+    is_listed = F.array_contains("_places", F.col("_place"))
+    rest = skew_join(_with_places(stored), places, _BLOCK, "left_anti", is_listed)
+    return rest.drop(*_BLOCK, "_place")
+
+
 def _from_day(folders: list[str], day: date) -> list[str]:
     # The name for no day sorts after all dates.
     return [folder for folder in folders if filed_under(folder) >= day.isoformat()]

@@ -3,7 +3,7 @@
 import io
 import re
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager, redirect_stdout
+from contextlib import contextmanager, nullcontext, redirect_stdout
 from unittest.mock import patch
 
 import pytest
@@ -27,10 +27,12 @@ from fleetloom.reports.patches import (
     patch_rollout_curve,
 )
 from fleetloom.session import BROADCAST_BY_GUESS, BROADCAST_BY_MEASURE, SAFEGUARDS, apply_safeguards
+from fleetloom.sinks import tables
 from fleetloom.sources.landing import of_pulls, read_landed
 from fleetloom.staging.activity import PATCH_ACTIVITY, flatten_activity, with_details
 from fleetloom.staging.alerts import ALERTS
 from tests.support.faults import session_settings
+from tests.support.landing import rows
 
 
 def plan(frame: DataFrame) -> str:
@@ -114,6 +116,27 @@ def test_no_feature_of_a_patch_model_is_broadcast_on_a_guess(spark, awkward, job
         assert "Broadcast" not in all_plans(spark, lambda: job(spark, awkward))
 
 
+@pytest.mark.parametrize("shuffles", [0, 1])
+def test_a_delete_shuffles_the_other_rows_only_if_too_many_go(spark, warehouse, shuffles):
+    table = warehouse.table("test.days", tables.Filing(F.col("day")))
+    stored = spark.range(40_000).selectExpr(
+        "id",
+        "nullif(id % 1000, 7) AS key",
+        "date_from_unix_date(int(IF(key = 2, 9, nullif(id % 3, 0)))) AS day",
+    )
+    table.append(stored, {"step": 1})
+    keys = spark.createDataFrame([(2,), (5,), (5,), (96,), (None,), (-1,)], "key long")
+    with misjudged_sizes(spark) if shuffles else nullcontext():
+        with patch.object(tables, "write_counted", wraps=tables.write_counted) as writes:
+            assert table.delete(keys) == 39_880
+        for write in writes.call_args_list:
+            steps = re.findall(r" (Exchange|Sort) ", plan(write.args[0]))
+            assert steps == ["Sort", "Exchange"] * 2 * shuffles
+    assert rows(table.read()) == rows(stored.where("key IS NULL OR key NOT IN (2, 5, 96)"))
+    assert (writes.call_count, len(table.folders()), table.progress()) == (4, 3, {"step": 1})
+    assert table.free_superseded() == []
+
+
 def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward):
     above, _, below = plan(patch_rollout_curve(spark, awkward)).rpartition("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below)
