@@ -18,22 +18,25 @@ def count_nearby(
 
     An event counts for two stretches of moments, one on each side of it. Each stretch becomes a
     step up where it begins and a step down where it ends, and a running sum reads off the counts.
-    Time is cut into cells of length ``reach`` that are summed independently, and steps are merged
-    per second, so a busy key is split by cell and its events shrink to one row a second at most.
+    Time is cut into cells of length ``reach`` that are summed independently, so a busy key is split
+    by cell. Events are counted per second before they become steps, which bounds the rows of a cell
+    and spares a task from holding six steps for each event that it reads.
     """
     width = reach // SECOND
     second = F.unix_seconds(time)
     next_or_same = second + (floor_time(time, SECOND) < F.col(time)).cast("int")
-    stretches = events.select(
-        key, F.posexplode(F.array(second + 1, next_or_same - width)).alias("_side", "_from")
+    stretches = (
+        events.groupBy(key, (second + 1).alias("_later"), (next_or_same - width).alias("_earlier"))
+        .agg(F.count("*").alias("_events"))
+        .select(key, "_events", F.posexplode(F.array("_later", "_earlier")).alias("_side", "_from"))
     )
 
     # A stretch ends in the cell after the one it begins in, so it steps up again at that border.
     start = F.col("_from")
     border = start - F.pmod(start, F.lit(width)) + width
-    step = F.when(F.col("_edge") < 2, 1).otherwise(-1)
+    step = F.when(F.col("_edge") < 2, 1).otherwise(-1) * F.col("_events")
     steps = stretches.select(
-        key, "_side", F.posexplode(F.array(start, border, start + width)).alias("_edge", "_second")
+        "*", F.posexplode(F.array(start, border, start + width)).alias("_edge", "_second")
     ).select(
         key,
         "_second",
@@ -44,14 +47,12 @@ def count_nearby(
 
     labels = [name for name in moments.columns if name != time]
     sides = ["events_before", "events_after"]
-    probes = moments.select(
-        *labels, second.alias("_second"), F.lit(1).alias("copies"), *map(F.lit(0).alias, sides)
+    probes = moments.groupBy(*labels, second.alias("_second")).agg(
+        F.count("*").alias("copies"), *map(F.lit(0).alias, sides)
     )
     so_far = Window.partitionBy(key, F.floor(F.col("_second") / width)).orderBy("_second")
     return (
         probes.unionByName(steps, allowMissingColumns=True)
-        .groupBy(*labels, "_second")
-        .agg(*[F.sum(name).alias(name) for name in ["copies", *sides]])
         .withColumns({name: F.sum(name).over(so_far) for name in sides})
         .where("copies > 0")
         .withColumn(time, F.timestamp_seconds("_second"))

@@ -10,7 +10,7 @@ import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from fleetloom.functions.times import DEFAULT_AS_OF
+from fleetloom.functions.times import DEFAULT_AS_OF, HOUR
 from fleetloom.learning.patches import learn_install_minutes, learn_patch_failure_risk
 from fleetloom.learning.training import Predictor
 from fleetloom.marts.patch_events import PATCH_EVENT_MART
@@ -18,6 +18,7 @@ from fleetloom.marts.timeline import device_timeline
 from fleetloom.operators.costly import spread
 from fleetloom.operators.dedupe import latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
+from fleetloom.operators.nearby import count_nearby
 from fleetloom.operators.numbering import number_rows
 from fleetloom.reports.availability import site_availability
 from fleetloom.reports.devices import device_os_parse
@@ -137,6 +138,15 @@ def test_a_delete_shuffles_the_other_rows_only_if_too_many_go(spark, warehouse,
     assert table.free_superseded() == []
 
 
+def test_nearby_events_are_merged_before_they_multiply_into_steps(spark):
+    moments = spark.range(2).selectExpr("'pc' AS key", "timestamp_seconds(id * 9) AS at")
+    burst = spark.range(1, 5001).selectExpr("'pc' AS key", "timestamp_millis(id) AS at")
+    counted = count_nearby(moments, burst, "key", "at", HOUR)
+    assert "Aggregate" not in plan(counted).partition("Union")[0]
+    assert "partial_count" in plan(counted).rpartition("Generate")[2]
+    assert rows(counted, "events_before", "events_after") == [(0, 5000), (5000, 0)]
+
+
 def test_copies_are_dropped_and_details_parsed_before_the_shuffle(spark, awkward):
     above, _, below = plan(patch_rollout_curve(spark, awkward)).rpartition("Exchange")
     assert re.search(r"WindowGroupLimit .* Partial", below)
