@@ -6,7 +6,7 @@ from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 
-from fleetloom.plans.staging import SnapshotJob, StagingJob
+from fleetloom.plans.staging import SnapshotJob, Staged, StagingJob
 from fleetloom.session import materialize
 from fleetloom.sinks.ledger import Ledger
 from fleetloom.sinks.retention import free_old_copies
@@ -45,7 +45,7 @@ class Mart:
         as_of: date,
         newest_only: bool = False,
         progress: Mapping | None = None,
-    ) -> DataFrame:
+    ) -> Staged:
         """Replace the table, from all landed pulls or from each input's newest alone."""
         with ledger.step(self.name, "replace_table") as step:
             table = warehouse.table(self.table)
@@ -54,7 +54,7 @@ class Mart:
             labelled = rows.toDF(*[self.labels.get(name, name) for name in rows.columns])
             step.row_count = table.replace(labelled, progress)
         free_old_copies(table, ledger, self.name)
-        return table.read().toDF(*rows.columns)
+        return Staged(step.row_count, lambda: table.read().toDF(*rows.columns))
 
     def run_alone(
         self, spark: SparkSession, landing: str, root: str | None, as_of: date, newest_only: bool
@@ -62,7 +62,7 @@ class Mart:
         """Run outside a refresh, in the warehouse at ``root``."""
         warehouse = Warehouse(spark, root)
         with warehouse.run() as ledger:
-            return self.run(landing, warehouse, ledger, as_of, newest_only)
+            return self.run(landing, warehouse, ledger, as_of, newest_only).read()
 
 
 def staged_rows(

@@ -12,6 +12,7 @@ from fleetloom.plans.marts import Mart
 from fleetloom.plans.refresh import MARTS, Refresh
 from fleetloom.plans.staging import SnapshotJob, StagingJob
 from fleetloom.session import materialize
+from fleetloom.sinks.footers import rows_in_folders
 from fleetloom.sinks.ledger import FAILED
 from fleetloom.sinks.warehouse import Warehouse
 from fleetloom.staging.catalog import STAGING_JOBS
@@ -31,7 +32,7 @@ def publish_warehouse_catalog(
     A new warehouse is refreshed three times: with the pulls before the day ``as_of``, with all of
     them, and once more replacing every table. One that has marts already gets only the last, as its
     readers must not be shown older rows again. After each refresh, ``row_count`` is counted through
-    the name, and ``stored_rows`` in all of the table's files.
+    the name, and ``stored_rows`` from the footers of all of the table's files.
 
     The two are equal unless earlier calls have left old copies, which a job never deletes. The
     ledger then gives their files and bytes. A name is ``prefix`` plus 'staging.devices' or the
@@ -56,24 +57,29 @@ def publish_warehouse_catalog(
 
 
 def _audit(warehouse: Warehouse, prefix: str) -> DataFrame:
-    tallies = reduce(DataFrame.union, [_tallies(job, warehouse, prefix) for job in _JOBS])
-    return tallies.groupBy("job_name", "table_name").agg(
+    stored = rows_in_folders(warehouse.spark, {job.name: _writes(job, warehouse) for job in _JOBS})
+    tallies = [_tallies(job, warehouse, prefix, stored[job.name]) for job in _JOBS]
+    by_table = reduce(DataFrame.union, tallies).groupBy("job_name", "table_name")
+    return by_table.agg(
         F.max("pulled_at").alias("pulled_at"),
         F.count_if("is_named").alias("row_count"),
-        F.count_if(~F.col("is_named")).alias("stored_rows"),
+        F.sum("stored_rows").alias("stored_rows"),
     )
 
 
-def _tallies(job: StagingJob | Mart, warehouse: Warehouse, prefix: str) -> DataFrame:
-    """A row for each row under the name, one for each in storage, and one that is neither."""
-    spark, name, folder = warehouse.spark, prefix + job.table, warehouse.table(job.table).location
+def _writes(job: StagingJob | Mart, warehouse: Warehouse) -> list[str]:
+    """All folders that the job's table has in storage, old copies included."""
+    folder = warehouse.table(job.table).location
+    return [(folder / write).path for write in folder.names("write-*")]
+
+
+def _tallies(job: StagingJob | Mart, warehouse: Warehouse, prefix: str, stored: int) -> DataFrame:
+    """A row for each row under the name, and one more with the number of ``stored`` rows."""
+    spark, name = warehouse.spark, prefix + job.table
     pulled_at = "pulled_at" if isinstance(job, SnapshotJob) else "timestamp(NULL) AS pulled_at"
-    writes = [(folder / write).path for write in folder.names("write-*")]
-    stored = spark.read.schema("_none int").parquet(*writes, recursiveFileLookup=True)
     return (
         spark.table(name)
-        .selectExpr(pulled_at, "true AS is_named")
-        .union(stored.selectExpr("NULL", "false"))
-        .union(spark.sql("SELECT NULL, NULL"))
+        .selectExpr(pulled_at, "true AS is_named", "0L AS stored_rows")
+        .union(spark.sql(f"SELECT NULL, false, {stored}L"))
         .withColumns({"job_name": F.lit(job.name), "table_name": F.lit(name)})
     )

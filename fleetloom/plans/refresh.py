@@ -15,7 +15,7 @@ from fleetloom.marts.devices import DEVICE_MART
 from fleetloom.marts.patch_events import PATCH_EVENT_MART
 from fleetloom.operators.dedupe import latest
 from fleetloom.plans.marts import Mart
-from fleetloom.plans.staging import StagingJob
+from fleetloom.plans.staging import SnapshotJob, Staged, StagingJob
 from fleetloom.session import concurrently
 from fleetloom.sinks.ledger import SUCCEEDED, Ledger
 from fleetloom.sinks.publish import publish_to_catalog
@@ -47,6 +47,7 @@ class Refresh:
     def run(self, landing: str, warehouse: Warehouse) -> DataFrame:
         """Run the jobs that are due, and return the ledger's last row for each job."""
         finished: dict[str, str] = {}
+        results: dict[str, Staged] = {}
         with warehouse.run(self.clock) as ledger:
             succeeded = _last_attempts(ledger).where(F.col("status_code") == SUCCEEDED)
             earlier = {} if self.rebuild else dict(succeeded.select("job_name", "inputs").collect())
@@ -58,22 +59,24 @@ class Refresh:
                         if is_done := _state(job, warehouse, inputs) == earlier.get(job.name):
                             self._publish(job, warehouse)
                     if not is_done:
-                        self._run_job(job, landing, warehouse, ledger, inputs)
+                        results[job.name] = self._run_job(job, landing, warehouse, ledger, inputs)
                     finished[job.name] = _state(job, warehouse, inputs)
                 except Exception:
                     logger.exception("%s failed", job.name)
 
             for jobs in _selected(self.only):
-                attempts = [partial(attempt, self._set_up(job)) for job in jobs]
+                attempts = [partial(attempt, self._set_up(job, results)) for job in jobs]
                 concurrently(warehouse.spark, *attempts)
         is_mart = F.col("job_name").isin([mart.name for mart in MARTS])
         layer = F.when(is_mart, "mart").otherwise("staging").alias("layer")
         shown = ["job_name", layer, "status_code", "row_count", "message"]
         return _last_attempts(ledger).select(*shown)
 
-    def _set_up(self, job: StagingJob | Mart) -> StagingJob | Mart:
+    def _set_up(self, job: StagingJob | Mart, results: dict[str, Staged]) -> StagingJob | Mart:
         if isinstance(job, Mart):
-            return replace(job, inputs=tuple(map(self._set_up, job.inputs)))
+            return replace(job, inputs=tuple(self._set_up(one, results) for one in job.inputs))
+        if isinstance(job, SnapshotJob) and job.name in results:
+            job = replace(job, landed_pulls=results[job.name].pulls)
         return replace(job, pulled_before=self.pulled_before, rebuild=self.rebuild)
 
     def _inputs_digest(
@@ -95,17 +98,18 @@ class Refresh:
         warehouse: Warehouse,
         ledger: Ledger,
         inputs: str,
-    ) -> None:
+    ) -> Staged:
         with ledger.step(job.name, _WHOLE_JOB) as entry:
             if isinstance(job, StagingJob):
-                entry.row_count = job.run(landing, warehouse, ledger, self.restage).row_count
+                result = job.run(landing, warehouse, ledger, self.restage)
             else:
-                rows = job.run(landing, warehouse, ledger, ledger.clock.date(), self.newest_only)
-                entry.row_count = rows.count()
+                result = job.run(landing, warehouse, ledger, ledger.clock.date(), self.newest_only)
+            entry.row_count = result.row_count
             self._publish(job, warehouse)
             entry.inputs = _state(job, warehouse, inputs)
             if left := old_copies(warehouse.table(job.table)):
                 entry.message = describe(left)
+        return result
 
     def _publish(self, job: StagingJob | Mart, warehouse: Warehouse) -> None:
         if self.publish:

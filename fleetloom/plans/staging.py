@@ -19,10 +19,14 @@ from fleetloom.sources.schemas import LANDED_SCHEMAS
 
 @dataclass(frozen=True)
 class Staged:
-    """The staged rows of all landed pulls: their number, and how to ``read`` them if need be."""
+    """The rows that a job has stored: their number, and how to ``read`` them if need be.
+
+    A job that keeps snapshots also tells the landed ``pulls`` that it found.
+    """
 
     row_count: int
     read: Callable[[], DataFrame]
+    pulls: Collection[int] | None = None
 
 
 @dataclass(frozen=True)
@@ -113,6 +117,7 @@ class SnapshotJob(StagingJob):
     ``rejects`` takes the newly staged rows and then the landed inputs, and returns what to
     quarantine. ``table_renames`` applies to the table but not to the snapshots. If the staged
     columns depend on the data, ``transform`` gets the table that lists them as ``registry``.
+    ``landed_pulls`` are those that a run has just found, which ``stored`` need not look for again.
     """
 
     record_key: tuple[str, ...] = ("page_id",)
@@ -120,13 +125,15 @@ class SnapshotJob(StagingJob):
     rejects: Callable[..., DataFrame] | None = None
     table_renames: Mapping[str, str] = field(default_factory=dict)
     registry: str | None = None
+    landed_pulls: Collection[int] | None = None
 
     def stored(self, landing: str, warehouse: Warehouse) -> DataFrame:
         """The snapshots of the pulls that are in the landing folder; older ones are left out."""
         undo = {renamed: name for name, renamed in self.table_renames.items()}
         schema = warehouse.table(self.table).read().withColumnsRenamed(undo).schema
-        backlog = self._backlog(landing, warehouse)
-        return backlog.snapshots.read(schema, backlog.pulls)
+        if (pulls := self.landed_pulls) is None:
+            pulls = self._backlog(landing, warehouse).pulls
+        return warehouse.snapshots(self.source).read(schema, pulls)
 
     def run(
         self, landing: str, warehouse: Warehouse, ledger: Ledger, restage: Collection[datetime] = ()
@@ -150,9 +157,9 @@ class SnapshotJob(StagingJob):
             else:
                 replacing.row_count, replacing.message = 0, "No newer pull; kept the old table"
         free_old_copies(warehouse.table(self.table), ledger, self.name)
-        receipts = backlog.stored | receipts
-        row_count = sum(receipts[pull].row_count for pull in backlog.pulls)
-        return Staged(row_count, lambda: backlog.snapshots.read(draft.schema, backlog.pulls))
+        receipts, pulls = backlog.stored | receipts, backlog.pulls
+        row_count = sum(receipts[pull].row_count for pull in pulls)
+        return Staged(row_count, lambda: backlog.snapshots.read(draft.schema, pulls), pulls)
 
     def snapshot(self, landing: str, warehouse: Warehouse, ledger: Ledger) -> None:
         """Like ``run``, but leave the staging table alone."""

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 from fleetloom.functions.times import utc_text
 from fleetloom.location import Location
 from fleetloom.session import concurrently
+from fleetloom.sinks.footers import rows_by_partition
 from fleetloom.sinks.tables import write_counted
 
 LINEAGE_COLUMNS = ["source_product", "source_subject", "source_origin", "utc_extraction_datetime"]
@@ -151,6 +152,8 @@ class Snapshots:
         """The rows of each of a draft's pulls."""
         if len(draft.pulls) < 2:
             return dict.fromkeys(draft.pulls, draft.row_count)
+        if self._file_type == "parquet":
+            return rows_by_partition(self._root.spark, draft.location.path, "pull")
         files = self.read_draft(draft).groupBy(F.col("_metadata.file_path").alias("file")).count()
         pull = F.regexp_extract("file", r"/pull=(-?\d+)/[^/]+$", 1).cast("long")
         return dict(files.groupBy(pull).sum("count").collect())
