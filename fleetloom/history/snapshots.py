Shuffle snapshot rows once in restore_staging_tables

Symptom: restore_staging_tables shuffled seven times its input, because events, alerts and devices were shuffled once to drop copies and again, after parsing, to bring each pull together.
Evidence: the profiler on 0.09 GB gave 658 MB of shuffle written and read, 351 MB of it in the second shuffles. Later in the same call, after these figures, it stops at 1,500 MB of driver memory, before and after.
Fix: With several pulls due, a scan of the key columns sizes each pull, and one evenly dealt shuffle both drops copies and groups the pulls. Tasks grow with the input splits, a record with very many copies is thinned out first, and no table is newly broadcast.
Effect, together with 2 more commits on this code: at 1 GB of input CPU 1941 -> 1808 s, shuffle 6.61 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.48 GB, longest task 16 -> 13 s, peak JVM execution memory of a task 411 -> 243 MB; at 6 GB of input CPU 7035 -> 6695 s, shuffle 40.27 -> 16.47 GB, spill 0.00 -> 0.00 GB, read 12.57 -> 14.87 GB, longest task 34 -> 37 s, peak JVM execution memory of a task 721 -> 554 MB; with hot keys, at 1 GB of input CPU 1859 -> 1793 s, shuffle 6.60 -> 2.65 GB, spill 0.00 -> 0.00 GB, read 2.08 -> 2.48 GB, longest task 15 -> 13 s, peak JVM execution memory of a task 411 -> 243 MB.

@@ -57,8 +57,9 @@ def backfill_device_snapshots(
     """
     snapshots = Warehouse(spark, warehouse).snapshots(ARCHIVE)
     backlog = find_backlog(landing, _FEEDS, snapshots, "backfill_device_snapshots", restage)
-    rows = ARCHIVE.stamp(staged_devices(drop_copies(*backlog.inputs, ["uid", "pulled_at"])))
-    backlog.publish(rows, ["uid"])
+    records = backlog.without_copies(*backlog.inputs, ["uid", "pulled_at"])
+    rows = ARCHIVE.stamp(staged_devices(records))
+    backlog.publish(rows, ["uid"], is_by_pull=True)
     return (
         snapshots.read(rows.schema, backlog.pulls)
         .groupBy("pulled_at", snapshots.path_of_row().alias("snapshot_path"))

@@ -89,7 +89,7 @@ def patch_dashboard(
 
 
 # Where events are staged on the fly, only the copies that the dashboard shows need to be.
-_EVENTS = replace(PATCH_ACTIVITY, transform=latest_patch_events)
+_EVENTS = replace(PATCH_ACTIVITY, transform=latest_patch_events, drops_copies=False)
 
 PATCH_EVENT_MART = Mart("patch_events", (_EVENTS, DEVICES, OS_LIFECYCLE), patch_dashboard, LABELS)
 

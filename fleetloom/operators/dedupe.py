@@ -4,11 +4,13 @@ Spark applies a rank limit on both sides of the shuffle, so each task sends at m
 a key and even a key with billions of copies never gathers in one place.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+DropCopies = Callable[[DataFrame, Sequence[str]], DataFrame]
+
 
 def top_per_key(
     frame: DataFrame, keys: Sequence[str], order: Sequence[Column | str], count: int, rank: str

@@ -3,12 +3,15 @@
 from collections.abc import Collection, Iterable, Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 from hashlib import sha256
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fleetloom.functions.times import SECOND, epoch_second, micros
+from fleetloom.operators.by_pull import drop_copies_by_pull
+from fleetloom.operators.dedupe import drop_copies
 from fleetloom.operators.joins import skew_join
 from fleetloom.session import concurrently
 from fleetloom.sinks.manifest import Arrivals, find_arrivals
@@ -33,10 +36,15 @@ class Backlog:
     partly_expired: list[int]
     inputs: list[DataFrame]
 
-    def draft(self, rows: DataFrame, record_key: Sequence[str]) -> Draft:
+    def without_copies(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """``drop_copies`` for rows of the due pulls, which also brings each pull together."""
+        return drop_copies_by_pull(rows, keys) if len(self.due) > 1 else drop_copies(rows, keys)
+
+    def draft(self, rows: DataFrame, record_key: Sequence[str], is_by_pull: bool = False) -> Draft:
         """Draft the due pulls from ``rows``, and from the stored rows that expired files gave.
 
-        ``record_key`` names, within a pull, the landed record that a row was made from.
+        ``record_key`` names, within a pull, the landed record that a row was made from. Set
+        ``is_by_pull`` if the rows still lie as ``without_copies`` left them.
         """
         if self.partly_expired:
             keys = ["pulled_at", *record_key]
@@ -47,18 +55,18 @@ class Backlog:
             old = self.snapshots.read_for_merge(rows.schema, self.partly_expired)
             kept = skew_join(old, redone.distinct(), keys, "left_anti", match_nulls=True)
             rows = rows.unionByName(kept, allowMissingColumns=True)
-        return concurrently(
-            rows.sparkSession, lambda: self.snapshots.draft(rows, self.due), self._record_files
-        )[0]
+            is_by_pull = False
+        write = partial(self.snapshots.draft, rows, self.due, is_by_pull)
+        return concurrently(rows.sparkSession, write, self._record_files)[0]
 
     def receipts(self, draft: Draft) -> dict[int, Receipt]:
         """What to publish the draft with: a receipt for each due pull, even one without rows."""
         counts = self.snapshots.row_counts(draft)
         return {pull: Receipt(self.recipe, self.edition, counts.get(pull, 0)) for pull in self.due}
 
-    def publish(self, rows: DataFrame, record_key: Sequence[str]) -> None:
+    def publish(self, rows: DataFrame, record_key: Sequence[str], is_by_pull: bool = False) -> None:
         """``draft`` the due pulls and move them into place."""
-        draft = self.draft(rows, record_key)
+        draft = self.draft(rows, record_key, is_by_pull)
         self.snapshots.publish(draft, self.receipts(draft))
 
     def is_shared(self, second: int | None) -> bool:

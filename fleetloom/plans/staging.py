@@ -117,6 +117,7 @@ class SnapshotJob(StagingJob):
     ``rejects`` takes the newly staged rows and then the landed inputs, and returns what to
     quarantine. ``table_renames`` applies to the table but not to the snapshots. If the staged
     columns depend on the data, ``transform`` gets the table that lists them as ``registry``.
+    With ``drops_copies``, it gets the function ``without_copies`` to use as its last shuffle.
     ``landed_pulls`` are those that a run has just found, which ``stored`` need not look for again.
     """
 
@@ -125,6 +126,7 @@ class SnapshotJob(StagingJob):
     rejects: Callable[..., DataFrame] | None = None
     table_renames: Mapping[str, str] = field(default_factory=dict)
     registry: str | None = None
+    drops_copies: bool = False
     landed_pulls: Collection[int] | None = None
 
     def stored(self, landing: str, warehouse: Warehouse) -> DataFrame:
@@ -177,9 +179,11 @@ class SnapshotJob(StagingJob):
     ) -> tuple[Backlog, Draft]:
         with ledger.step(self.name, "transform") as step:
             backlog = self._backlog(landing, warehouse, restage)
-            tables = {"registry": warehouse.table(self.registry)} if self.registry else {}
-            rows = self.source.stamp(self.transform(*backlog.inputs, **tables))
-            draft = backlog.draft(rows, self.record_key)
+            options = {"registry": warehouse.table(self.registry)} if self.registry else {}
+            if self.drops_copies:
+                options["without_copies"] = backlog.without_copies
+            rows = self.source.stamp(self.transform(*backlog.inputs, **options))
+            draft = backlog.draft(rows, self.record_key, is_by_pull=self.drops_copies)
             step.row_count = draft.row_count
         return backlog, draft
 

@@ -137,11 +137,14 @@ class Snapshots:
         """The rows of a draft, or of one of its pulls."""
         return self._load([draft.location if pull is None else draft.folder(pull)], draft.schema)
 
-    def draft(self, rows: DataFrame, pulls: Collection[int]) -> Draft:
-        """Write ``rows``, which are all of ``pulls``, out of sight and split by pull."""
+    def draft(self, rows: DataFrame, pulls: Collection[int], is_by_pull: bool = False) -> Draft:
+        """Write ``rows``, which are all of ``pulls``, out of sight and split by pull.
+
+        With ``is_by_pull``, each pull's rows are together already, and are not shuffled again.
+        """
         location = self._root / "_drafts" / uuid4().hex
         by_pull = rows.withColumn("pull", F.unix_seconds("pulled_at"))
-        if len(pulls) > 1:
+        if len(pulls) > 1 and not is_by_pull:
             by_pull = by_pull.hint("rebalance", "pull")
         options = FILE_TYPES[self._file_type]
         count = write_counted(by_pull, location, ["pull"], self._file_type, options)

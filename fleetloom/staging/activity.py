@@ -14,7 +14,7 @@ from fleetloom.functions.patches import (
 )
 from fleetloom.functions.text import extract, null_if_in
 from fleetloom.functions.times import DAY, from_epoch_seconds, micros, micros_between
-from fleetloom.operators.dedupe import drop_copies, latest
+from fleetloom.operators.dedupe import DropCopies, drop_copies, latest
 from fleetloom.operators.json_fields import (
     Field,
     epoch_millis,
@@ -193,8 +193,8 @@ def _broken_details(staged: DataFrame, _: DataFrame) -> DataFrame:
 
 
 def _staging_job(parse: Callable[[DataFrame], DataFrame], category: str, days: int) -> SnapshotJob:
-    def transform(logs: DataFrame) -> DataFrame:
-        return parse(drop_copies(recent_events(logs, category, days), ["id", "pulled_at"]))
+    def transform(logs: DataFrame, without_copies: DropCopies = drop_copies) -> DataFrame:
+        return parse(without_copies(recent_events(logs, category, days), ["id", "pulled_at"]))
 
     return SnapshotJob(
         dataset=f"{category}_activity",
@@ -204,6 +204,7 @@ def _staging_job(parse: Callable[[DataFrame], DataFrame], category: str, days: i
         record_key=("id",),
         parameters=f"rules={parse.__name__}, lookback_days={days}",
         rejects=_broken_details,
+        drops_copies=True,
     )
 
 

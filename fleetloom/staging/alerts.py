@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from fleetloom.functions.alerts import MISSING, response_actions_json
 from fleetloom.functions.times import SECOND, floor_time, from_epoch_millis, micros, micros_between
-from fleetloom.operators.dedupe import drop_copies, latest
+from fleetloom.operators.dedupe import DropCopies, drop_copies, latest
 from fleetloom.operators.joins import broadcast_if_small, skew_join
 from fleetloom.operators.json_fields import (
     epoch_millis,
@@ -152,13 +152,15 @@ def widen_context(alerts: DataFrame, registry: Table | None = None) -> DataFrame
     return with_context_columns(parsed, context_columns(parsed, registry))
 
 
-def staged_alerts(feed: DataFrame, registry: Table | None = None) -> DataFrame:
+def staged_alerts(
+    feed: DataFrame, registry: Table | None = None, without_copies: DropCopies = drop_copies
+) -> DataFrame:
     """The open and the recently resolved alerts of each pull, flat and with a widened context."""
     alerts = flatten_alerts(feed)
     current = with_page_cut(alerts, resolved_pages(alerts)).where(
         "feed = 'open' OR feed = 'resolved' AND kept"
     )
-    distinct = drop_copies(current.drop("kept"), ["alert_uid", *COPY_ORDER])
+    distinct = without_copies(current.drop("kept"), ["alert_uid", *COPY_ORDER])
     return (
         with_context(distinct, "alert_class", "last_triggered")
         .withColumnRenamed("device_name", "hostname")
@@ -180,6 +182,7 @@ ALERTS = SnapshotJob(
     transform=staged_alerts,
     record_key=("alert_uid", "feed", "page_no"),
     registry=REGISTRY,
+    drops_copies=True,
 )
 
 
