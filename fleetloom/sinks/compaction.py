@@ -2,13 +2,14 @@
 
 import json
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from itertools import accumulate, count
 from math import ceil
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
+from fleetloom.sinks.footers import rows_in_folders
 from fleetloom.sinks.keyed import KeyedTable
 from fleetloom.sinks.tables import FILED, Table, filed_under, filing_value
 
@@ -56,7 +57,10 @@ def compact(table: Table, target_file_mb: float = TARGET_FILE_MB) -> int:
         return placed if all(wanted) else placed.drop(FILED)
 
     chosen = [folder for folder in folders if filed_under(folder) in wanted]
-    return table.rearrange(chosen, dealt, _COMPACTED, _verify)
+    if isinstance(table, KeyedTable):
+        # A range shuffle samples its input first, so a digest on the way would take each row twice.
+        return table.rearrange(chosen, dealt, _COMPACTED, _verify)
+    return _rewrite_in_one_read(table, chosen, dealt)
 
 
 def bundle_appends(table: Table) -> None:
@@ -76,8 +80,31 @@ def bundle_appends(table: Table) -> None:
         table.rearrange(alike, lambda rows: rows.hint("rebalance"), f"bundle{level + 1}", _verify)
 
 
-def _verify(old: DataFrame, new: DataFrame) -> None:
-    row = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
-    digest = [F.count("*"), F.sum(F.xxhash64(row).cast("decimal(38, 0)"))]
-    if old.agg(*digest).first() != new.agg(*digest).first():
+def _rewrite_in_one_read(
+    table: Table, folders: Sequence[str], deal: Callable[[DataFrame], DataFrame]
+) -> int:
+    """Take the digest of the old rows as the rewrite reads them, before they are dealt."""
+    observation = Observation()
+    stored = rows_in_folders(table.location.spark, {"old": folders})["old"]
+
+    def observed(old: DataFrame) -> DataFrame:
+        return deal(old.observe(observation, *_digest()))
+
+    def verify(old: DataFrame, new: DataFrame) -> None:
+        # The digest counts only if it took in each row once; a task that ran again adds its twice.
+        is_whole = stored > 0 and observation.get["rows"] == stored
+        _verify(old, new, observation.get if is_whole else None)
+
+    return table.rearrange(folders, observed, _COMPACTED, verify)
+
+
+def _verify(old: DataFrame, new: DataFrame, old_digest: dict | None = None) -> None:
+    old_digest = old_digest or old.agg(*_digest()).first().asDict()
+    if old_digest != new.agg(*_digest()).first().asDict():
         raise RuntimeError("The rewritten files do not hold the same rows; the table is unchanged")
+
+
+def _digest() -> list[Column]:
+    row = F.to_json(F.struct("*"), {"timestampFormat": "yyyy-MM-dd HH:mm:ss.SSSSSSXXX"})
+    hashes = F.sum(F.xxhash64(row).cast("decimal(38, 0)"))
+    return [F.count("*").alias("rows"), hashes.alias("hashes")]
